@@ -1,28 +1,11 @@
 """Comparing a query's result with the SQL that defines it."""
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tickerloom import queries
-
-
-def all_queries() -> dict[str, Callable]:
-    """Every public function of the ``queries`` package that takes a session and data."""
-    modules = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith(("_", "open_")) and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
-    }
-
 
 def run_sql(folder: Path, statement: str):
     """The result of DuckDB SQL over the Parquet tables of a folder, as an Arrow table."""

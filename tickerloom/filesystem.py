@@ -47,7 +47,8 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(self.path(name))
+            error = FileExistsError if self._files.exists(final) else OSError
+            raise error(f"could not create {self.path(name)}")
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._resolve(pattern)) or []

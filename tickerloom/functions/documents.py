@@ -21,20 +21,22 @@ def is_json(text: ColumnOrName) -> Column:
     size = F.octet_length(text)
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"size":'), size.cast("string"), F.lit("}"))
     reaches_end = F.from_json(envelope, "size int", _STRICT)["size"] == size
-    # Text such as [1],"a":2 would pass as two fields of the envelope, but cannot pass as one element of an array.
-    may_add_fields = text.rlike(r'[\]}]\s*,\s*"')
+    # Text such as [1],"a":2 would pass as two fields of the envelope, but not as one element of an array.
     is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(reaches_end & (~may_add_fields | is_one_element), F.lit(False))
+    has_usual_form = text.startswith("[{") & text.endswith("}]")
+    return F.coalesce(reaches_end & (has_usual_form | is_one_element), F.lit(False))
 
 
 def opens_array(json_text: ColumnOrName) -> Column:
-    """Whether valid JSON is an array."""
-    return as_column(json_text).rlike(r"^\s*\[")
+    """Whether valid JSON is an array. The prefix test spares most bodies the decoding that a pattern needs."""
+    text = as_column(json_text)
+    return text.startswith("[") | text.rlike(r"^\s*\[")
 
 
 def is_empty_array(json_text: ColumnOrName) -> Column:
     """Whether valid JSON is an array without elements."""
-    return as_column(json_text).rlike(r"^\s*\[\s*\]")
+    text = as_column(json_text)
+    return ~text.startswith("[{") & text.rlike(r"^\s*\[\s*\]")
 
 
 def array_length(text: ColumnOrName) -> Column:
@@ -42,17 +44,21 @@ def array_length(text: ColumnOrName) -> Column:
     return F.when(is_json(text), F.json_array_length(text))
 
 
-def parse_objects(json_array: ColumnOrName, fields: Sequence[str]) -> Column:
-    """Read a JSON array as structs of text fields, one struct per element.
+def parse_array(json_array: ColumnOrName, element: str) -> Column:
+    """Read a JSON array as structs of the SQL type ``element``, one struct per element.
 
-    Fields are text so that one mistyped value costs only itself. An element that is no object would fail the whole
-    array; such arrays are read again element by element, which keeps every other element in its place.
+    An element that is no object would fail the whole array. Such arrays are read again element by element, which keeps
+    every other element in its place.
     """
-    element = "struct<" + ",".join(f"`{field}`:string" for field in fields) + ">"
     one_by_one = F.transform(F.from_json(json_array, "array<string>"), lambda text: F.from_json(text, element))
     return F.coalesce(F.from_json(json_array, f"array<{element}>"), one_by_one)
 
 
+def parse_objects(json_array: ColumnOrName, fields: Sequence[str]) -> Column:
+    """``parse_array`` with all ``fields`` as text, so that one mistyped value costs only itself."""
+    return parse_array(json_array, f"struct<{', '.join(f'`{field}`:string' for field in fields)}>")
+
+
 def keep_number_spelling(json_text: ColumnOrName, fields: Sequence[str]) -> Column:
     """Put quotes around the numbers of some fields, because the parser would respell 12.50 as 12.5."""
     names = "|".join(re.escape(field) for field in fields)

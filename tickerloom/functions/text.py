@@ -3,18 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName
+from tickerloom.functions import ColumnOrName, as_column
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space, which includes tabs, line breaks and no-break spaces, at either end of a text.
+_SURROUNDING_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
-    """Remove surrounding white space of any kind; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding white space of any kind; ``trim`` removes only plain spaces.
+
+    Nearly all texts begin and end with a visible ASCII character, and those skip the pattern.
+    """
+    text = as_column(text)
+    is_bare = _starts_visibly(text) & _starts_visibly(text.substr(-1, 1))
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, ""))
+
+
+def has_content(text: ColumnOrName) -> Column:
+    """Whether text is more than white space; null for null."""
+    text = as_column(text)
+    return _starts_visibly(text) | text.rlike(r"(?U)\S")
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
 
 
 def normal_ticker(text: ColumnOrName) -> Column:

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from tickerloom.functions import all_that_apply
 from tickerloom.functions.numbers import is_digits, parse_year, within
 from tickerloom.functions.text import normal_ticker
+from tickerloom.operators.frames import union_tagged
+
+PRIMARY_KEY = "primary_key"
+FOREIGN_KEY = "foreign_key"
+YEAR_RANGE = "year_range"
+YEAR_UNREADABLE = "year_unreadable"
+QUARTER_RANGE = "quarter_range"
 
-PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE, QUARTER_RANGE = "primary_key", "foreign_key", "year_range", "quarter_range"
 QUARTERS = range(1, 5)
 
 
+class RuleViolationError(Exception):
+    """A table breaks a rule. If it was being changed, nothing of that change was published."""
+
+
 def bad_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that have a null part (``null_key``) or more than one row (``duplicate``), with their ``row_count``."""
     has_null = " OR ".join(f"{name} IS NULL" for name in key)
@@ -43,61 +53,50 @@ def periods_out_of_range(rows: DataFrame, years: range) -> DataFrame:
 
     Null periods pass.
     """
-    readable = is_digits("year")
-    rules = {
-        "year_unreadable": ~readable,
-        YEAR_RANGE: readable & ~F.coalesce(within(parse_year("year"), years), F.lit(False)),
-    }
-    if dict(rows.dtypes)["year"] != "string":
+    if dict(rows.dtypes)["year"] == "string":
+        in_range = F.coalesce(within(parse_year("year"), years), F.lit(False))
+        rules = {YEAR_UNREADABLE: ~is_digits("year"), YEAR_RANGE: is_digits("year") & ~in_range}
+    else:
         rules = {YEAR_RANGE: ~within("year", years)}
     found = F.col("year").cast("string")
     if "quarter" in rows.columns:
         rules[QUARTER_RANGE] = ~within("quarter", QUARTERS)
         found = F.when(F.col("rule") == QUARTER_RANGE, F.col("quarter").cast("string")).otherwise(found)
-    return rows.withColumn("rule", F.explode(all_that_apply(rules))).withColumn("found", found).drop("year", "quarter")
+    return rows.withColumn("rule", F.explode(all_that_apply(rules))).withColumn("found", found)
 
 
 def rejected_values(feed: DataFrame, required: Collection[str], length_limits: Mapping[str, int]) -> DataFrame:
     """Feed values that a table would refuse: null in a ``required`` column, or text over its limit in code points."""
-    violations = [
-        f"IF({name} IS NULL, struct({name!r} AS column_name, 'required' AS rule, int(NULL) AS chars), NULL)"
-        for name in required
-    ] + [
-        f"IF(length({name}) > {limit}, struct({name!r} AS column_name, 'too_long' AS rule, length({name}) AS chars), NULL)"
-        for name, limit in length_limits.items()
-    ]
-    breaks_any = [f"{name} IS NULL" for name in required] + [f"length({n}) > {size}" for n, size in length_limits.items()]
+    tests = [(name, "required", f"{name} IS NULL") for name in required]
+    tests += [(name, "too_long", f"length({name}) > {limit}") for name, limit in length_limits.items()]
+    outcomes = ", ".join(f"{name!r}, {rule!r}, length(string({name})), {broken}" for name, rule, broken in tests)
     return (
-        feed.where(" OR ".join(breaks_any))
-        .selectExpr("ingest_seq", f"inline(array_compact(array({', '.join(violations)})))")
+        feed.where(" OR ".join(broken for _, _, broken in tests))
+        .selectExpr("ingest_seq", f"stack({len(tests)}, {outcomes}) AS (column_name, rule, chars, broken)")
+        .where("broken")
+        .drop("broken")
         .distinct()
     )
 
 
-def broken_rules(
-    rows: DataFrame, key: Sequence[str], rules: Collection[str], companies: DataFrame, years: range
-) -> DataFrame:
-    """One row per key of a table, with its ``row_count`` and the array ``broken`` of the ``rules`` that it breaks.
-
-    All rules concern the key alone, so only key columns are read and the table is aggregated once.
-    """
-    conditions = {
-        PRIMARY_KEY: F.expr(" OR ".join(["row_count > 1", *[f"{name} IS NULL" for name in key]])),
-        FOREIGN_KEY: F.expr("ticker IS NOT NULL AND is_company IS NULL"),
-        YEAR_RANGE: ~within("year", years),
-        QUARTER_RANGE: ~within("quarter", QUARTERS),
+def violating_rows(rows: DataFrame, key: Sequence[str], companies: DataFrame, years: range) -> DataFrame:
+    """One row per row and ``rule`` that it breaks: the primary ``key``, the company list or the year range."""
+    whole_key = F.struct(*key).alias("whole_key")
+    by_rule = {
+        PRIMARY_KEY: rows.select("*", whole_key).join(bad_keys(rows, key).select(whole_key), "whole_key", "left_semi"),
+        FOREIGN_KEY: rows.where("ticker IS NOT NULL").join(companies, "ticker", "left_anti"),
+        YEAR_RANGE: rows.where(~within("year", years)),
     }
-    known = companies.select("ticker").distinct().withColumn("is_company", F.lit(True))
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("row_count"))
-        .join(known, "ticker", "left")
-        .select(*key, "row_count", all_that_apply({rule: conditions[rule] for rule in rules}).alias("broken"))
-    )
+    return union_tagged("rule", {rule: broken.select(*rows.columns) for rule, broken in by_rule.items()})
 
 
-def violating_rows(rows: DataFrame, checked_keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per row and ``rule`` that its key breaks according to ``broken_rules``."""
-    bad = checked_keys.where("size(broken) > 0").select(F.struct(*key).alias("whole_key"), "broken")
-    matched = rows.withColumn("whole_key", F.struct(*key)).join(bad, "whole_key")
-    return matched.select(*rows.columns, F.explode("broken").alias("rule"))
+def require_rules(name: str, keys: DataFrame, rules: Collection[str], companies: DataFrame, years: range) -> None:
+    """Raise ``RuleViolationError``, with an example, if the key columns of the table ``name`` break a rule."""
+    finders = {
+        PRIMARY_KEY: lambda: bad_keys(keys, keys.columns),
+        FOREIGN_KEY: lambda: keys.select("ticker").distinct().dropna().join(companies, "ticker", "left_anti"),
+        YEAR_RANGE: lambda: periods_out_of_range(keys, years),
+    }
+    examples = {rule: finders[rule]().selectExpr("to_json(struct(*)) AS example") for rule in rules}
+    if found := union_tagged("rule", examples).agg(F.min(F.struct("rule", "example"))).first()[0]:
+        raise RuleViolationError(f"{name} breaks {found.rule}, for example at {found.example}")

@@ -86,7 +86,7 @@ def income_panel(archive: DataFrame, templates: Templates) -> DataFrame:
         archive.select(*QUARTER_KEY, F.inline_outer(parse_objects("data", ["name", "values"])))
         .withColumn("label", strip_white_space("name"))
         .join(template, "label", "left")
-        .select(*QUARTER_KEY, "ordinal", F.explode_outer(parse_entries()).alias("entry"))
+        .select(*QUARTER_KEY, "ordinal", F.explode_outer(parse_entries("values", ["year", "quarter"])).alias("entry"))
         .withColumn("value", F.expr("IF(entry.year = year AND entry.quarter = quarter, entry.value, NULL)"))
     )
     return values.groupBy(*QUARTER_KEY).agg(

@@ -52,9 +52,9 @@ def undated(quotes: DataFrame) -> DataFrame:
     return quotes.where("date IS NULL").select("ingest_seq", "position", "ticker", "quote")
 
 
-def flatten_quotes(responses: DataFrame, volume_key: str = VOLUME_KEY) -> DataFrame:
-    """The bars of all usable responses. A day that is quoted several times keeps all its rows."""
-    return dated(parse_quotes(distinct_usable(responses), volume_key))
+def quoted_bars(responses: DataFrame, volume_key: str = VOLUME_KEY) -> DataFrame:
+    """The bars of all usable responses, without a shuffle. Repeated days and redeliveries keep all their rows."""
+    return dated(parse_quotes(usable(responses), volume_key))
 
 
 def history_documents(responses: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def polled_bars(responses: DataFrame, complete_only: bool = False) -> DataFrame:
 
     With ``complete_only``, a quote that lacks a price or volume key is skipped. A key holding null counts as present.
     """
-    polls = distinct_usable(of_request(responses, TODAY))
+    polls = usable(of_request(responses, TODAY))
     if complete_only:
         present = F.json_object_keys(F.get_json_object("data", "$[0]"))
         polls = polls.where(F.array_size(F.array_except(F.lit([*PRICE_KEYS.values(), VOLUME_KEY]), present)) == 0)
@@ -102,7 +102,7 @@ def polled_bars(responses: DataFrame, complete_only: bool = False) -> DataFrame:
 
 def fold_polls(polls: DataFrame) -> DataFrame:
     """One bar per ticker and day: open, high and low of the first poll, close and volume of the last."""
-    return polls.groupBy("ticker", "date").agg(
+    return polls.distinct().groupBy("ticker", "date").agg(
         *[F.min_by(name, "ingest_seq").alias(name) for name in ("open", "high", "low")],
         *[F.max_by(name, "ingest_seq").alias(name) for name in ("close", "volume")],
         F.count("*").alias("polls"),

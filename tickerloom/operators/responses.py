@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies
 from tickerloom.functions.documents import is_empty_array, is_json, opens_array
-from tickerloom.functions.text import normal_ticker
+from tickerloom.functions.text import has_content, normal_ticker
 from tickerloom.operators.frames import with_costly_column
 from tickerloom.operators.merge import drop_redeliveries
 from tickerloom.operators.tickers import with_normal_ticker
@@ -48,25 +48,25 @@ def distinct_usable(responses: DataFrame) -> DataFrame:
 
 
 def inspect(responses: DataFrame) -> DataFrame:
-    """Each response once with its ``problem``, of which a blank ticker is the first."""
-    inspected = with_problem(drop_redeliveries(responses))
-    return inspected.withColumn("ticker", F.nullif(normal_ticker("ticker"), F.lit(""))).withColumn(
-        "problem", F.expr("IF(ticker IS NULL, 'no_ticker', problem)")
-    )
+    """Every response with its ``problem``, of which a blank ticker is the first. Nothing is shuffled."""
+    named = with_problem(responses).withColumn("ticker", F.when(has_content("ticker"), normal_ticker("ticker")))
+    return named.withColumn("problem", F.expr("IF(ticker IS NULL, 'no_ticker', problem)"))
 
 
 def failures_with_recovery(inspected: DataFrame, request: Sequence[str]) -> DataFrame:
-    """The failed responses; ``recovered`` tells whether the same ``request`` got a usable response later.
+    """Each failed response once, with its ``reason`` and whether the same ``request`` was ``recovered`` later.
 
     The request columns are compared as one struct, in which nulls match nulls.
     """
-    keyed = inspected.withColumn("same_request", F.struct("ticker", *request))
-    successes = keyed.where("problem IS NULL").groupBy("same_request").agg(F.max("ingest_seq").alias("last_success"))
+    keyed = inspected.select("ingest_seq", "problem", F.struct("ticker", *request).alias("asked"))
+    successes = keyed.where("problem IS NULL").groupBy("asked").agg(F.max("ingest_seq").alias("last_success"))
     return (
         keyed.where("problem IS NOT NULL")
-        .join(successes, "same_request", "left")
-        .withColumn("recovered", F.expr("coalesce(last_success > ingest_seq, false)"))
-        .drop("same_request", "last_success")
+        .distinct()
+        .join(successes, "asked", "left")
+        .selectExpr(
+            "ingest_seq", "asked.ticker", "problem AS reason", "coalesce(last_success > ingest_seq, false) AS recovered"
+        )
     )
 
 

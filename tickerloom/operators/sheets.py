@@ -1,7 +1,7 @@
 """The shapes of a statement, and conversions between them.
 
-- A *sheet* is one statement of one ticker and period, with a map ``amounts`` from item to value. It is the compact
-  form in which statements are shuffled.
+- A *sheet* is one statement of one ticker and period, with a map ``amounts`` from the ordinal of a template line
+  to its value. It is the compact form in which statements are shuffled.
 - *Lines* have one row per template line of a sheet.
 - A *panel* has one row per ticker and period and one column per item. The warehouse stores panels.
 - A *matrix* has one row per ticker and template line and one column per year, for reading.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
+from tickerloom.functions.arrays import mean_by_key
 from tickerloom.functions.documents import to_document
 from tickerloom.templates import Templates
 
@@ -20,31 +21,39 @@ ANNUAL_KEY = ("ticker", "year")
 
 
 def collect_amounts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather rows of ``item`` and ``value`` into one sheet per key, averaging the values of an item.
+    """Gather rows of ``ordinal`` and ``value`` into one sheet per key, averaging the values of an ordinal.
 
-    Rows with a null item add no amount, but they do make their sheet exist and count towards ``has_values``.
+    Rows with a null ordinal add no amount, but they do make their sheet exist and count towards ``has_values``.
     """
-    means = values.groupBy(*keys, "item").agg(F.avg("value").alias("value"))
-    return means.groupBy(*keys).agg(
-        F.expr("map_from_entries(collect_list(struct(item, value)) FILTER (WHERE item IS NOT NULL)) AS amounts"),
+    gathered = values.groupBy(*keys).agg(
+        F.expr("collect_list(struct(ordinal, value)) FILTER (WHERE ordinal IS NOT NULL) AS cells"),
         F.expr("count(value) > 0 AS has_values"),
     )
+    return gathered.select(*keys, F.map_from_entries(mean_by_key("cells", "ordinal")).alias("amounts"), "has_values")
 
 
-def to_panel(sheets: DataFrame, items: Sequence[str], keys: Sequence[str] = ANNUAL_KEY) -> DataFrame:
-    return sheets.selectExpr(*keys, *[f"amounts[{item!r}] AS {quoted(item)}" for item in items])
+def to_panel(sheets: DataFrame, templates: Templates, items: Sequence[str]) -> DataFrame:
+    """One row per sheet, with a column for each of the ``items``; it is null in statements that lack the item."""
 
+    def amount(item: str) -> str:
+        ordinals = " ".join(f"WHEN {line.statement!r} THEN {line.ordinal}" for line in templates.lines_of_item(item))
+        return f"amounts[CASE statement {ordinals} END] AS {quoted(item)}"
 
-def from_panel(panel: DataFrame, statement: str, items: Sequence[str], keys: Sequence[str] = ANNUAL_KEY) -> DataFrame:
-    amounts = ", ".join(f"{item!r}, {quoted(item)}" for item in items)
-    return panel.selectExpr(*keys, f"{statement!r} AS statement", f"map({amounts}) AS amounts")
+    return sheets.selectExpr(*ANNUAL_KEY, *map(amount, items))
+
+
+def from_panel(panel: DataFrame, templates: Templates, statement: str) -> DataFrame:
+    """One sheet of ``statement`` per row of a panel."""
+    lines = [line for line in templates.lines(statement) if line.item in panel.columns]
+    amounts = ", ".join(f"{line.ordinal}, {quoted(line.item)}" for line in lines)
+    return panel.selectExpr(*ANNUAL_KEY, f"{statement!r} AS statement", f"map({amounts}) AS amounts")
 
 
 def to_lines(sheets: DataFrame, templates: Templates) -> DataFrame:
     """Every line of each sheet's template, as ``ordinal, item, label, value``; the value is null where absent."""
     keys = [name for name in sheets.columns if name != "amounts"]
-    return sheets.join(templates.lookup(sheets.sparkSession), "statement").selectExpr(
-        *keys, "ordinal", "item", "label", "amounts[item] AS value"
+    return sheets.select("*", templates.explode_lines()).selectExpr(
+        *keys, "ordinal", "item", "label", "amounts[ordinal] AS value"
     )
 
 
@@ -56,9 +65,9 @@ def to_matrix(sheets: DataFrame, templates: Templates, years: range) -> DataFram
     side_by_side = sheets.groupBy("ticker", "statement").agg(
         *[F.expr(f"first(amounts) FILTER (WHERE year = {year}) AS y{year}") for year in years]
     )
-    return side_by_side.join(templates.lookup(sheets.sparkSession), "statement").selectExpr(
+    return side_by_side.select("*", templates.explode_lines()).selectExpr(
         *("ticker", "statement", "ordinal", "item", "label", "is_heading", "heading"),
-        *[f"y{year}[item] AS y{year}" for year in years],
+        *[f"y{year}[ordinal] AS y{year}" for year in years],
     )
 
 
@@ -78,6 +87,6 @@ def to_documents(panel: DataFrame, templates: Templates, statement: str) -> Data
         )
         for line in templates.lines(statement)
     ]
-    return per_ticker.select(
-        "ticker", F.size("history").alias("years"), "null_values", to_document(F.array(*lines)).alias("data")
-    )
+    # JSON has no infinity, and Spark would write one as text. A number too large for a double reads back as one.
+    data = F.regexp_replace(to_document(F.array(*lines)), '"value":"(?<sign>-?)Infinity"', '"value":${sign}1e999')
+    return per_ticker.select("ticker", F.size("history").alias("years"), "null_values", data.alias("data"))

@@ -28,9 +28,12 @@ def amounts_agree(one: ColumnOrName, other: ColumnOrName) -> Column:
     return F.abs(as_column(one) - as_column(other)) <= TOLERANCE
 
 
-def check_identities(sheets: DataFrame) -> DataFrame:
-    """One row per ticker, year and identity whose items are all known, from balance and cash-flow sheets."""
-    figures = sheets.groupBy(*ANNUAL_KEY).agg(*[F.expr(f"max(amounts[{item!r}]) AS {item}") for item in IDENTITY_ITEMS])
+def check_identities(panel: DataFrame) -> DataFrame:
+    """One row per ticker, year and identity whose items are all known.
+
+    ``panel`` has the ``IDENTITY_ITEMS`` of balance sheets and cash flows, each statement in a row of its own.
+    """
+    figures = panel.groupBy(*ANNUAL_KEY).agg(*[F.max(item).alias(item) for item in IDENTITY_ITEMS])
     sides = ", ".join(f"{rule!r}, {stated}, {' + '.join(parts)}" for rule, (stated, parts) in IDENTITIES.items())
     return (
         figures.selectExpr(*ANNUAL_KEY, f"stack({len(IDENTITIES)}, {sides}) AS (rule, stated, expected)")

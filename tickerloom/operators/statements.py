@@ -4,13 +4,14 @@ A response is an array of lines, each with a label and a value per year. The one
 ticker's newest responses. It partitions by ticker alone, so all later steps stay in the same task.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions import first_that_applies
-from tickerloom.functions.documents import parse_objects, python_literal_to_json
+from tickerloom.functions import ColumnOrName, first_that_applies
+from tickerloom.functions.arrays import mean_by_key
+from tickerloom.functions.documents import parse_array, parse_objects, python_literal_to_json
 from tickerloom.functions.text import strip_white_space
 from tickerloom.operators.responses import usable
 from tickerloom.operators.sheets import collect_amounts
@@ -19,8 +20,6 @@ from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, CASH_INDIRECT
 
 ANNUAL_STATEMENTS = tuple(REPORT_TYPES)
 
-_ENTRY = "struct<year:int,quarter:int,value:double>"
-
 
 def annual_responses(responses: DataFrame, statements: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:
     """The responses to requests for some annual statements, usable or not."""
@@ -54,30 +53,19 @@ def document_lines(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_entries(values: str = "values") -> Column:
-    """The ``year, quarter, value`` entries of a line, whether sent as an array or as a printed Python list."""
-    text = python_literal_to_json(values)
-    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda entry: F.from_json(entry, _ENTRY))
-    return F.coalesce(F.from_json(text, f"array<{_ENTRY}>"), one_by_one)
+def parse_entries(values: ColumnOrName, period: Sequence[str]) -> Column:
+    """The entries of a line, sent as an array or as a printed Python list: the ``period`` fields and a ``value``."""
+    entry = f"struct<{', '.join(f'{name}:int' for name in period)}, value:double>"
+    return parse_array(python_literal_to_json(values), entry)
 
 
 def values_by_year(lines: DataFrame) -> DataFrame:
     """Replace each line's ``values`` by one row per ``year`` with its ``value``, the mean if the year repeats."""
-    mean_per_year = """
-        transform(array_distinct(entries.year), year -> named_struct(
-            'year', year,
-            'quarter', CAST(NULL AS int),
-            'value', aggregate(
-                filter(entries, entry -> entry.year = year AND entry.value IS NOT NULL),
-                named_struct('total', 0D, 'count', 0),
-                (sums, entry) -> named_struct('total', sums.total + entry.value, 'count', sums.count + 1),
-                sums -> try_divide(sums.total, sums.count))))
-    """
     others = [name for name in lines.columns if name != "values"]
     return (
-        lines.select(*others, parse_entries().alias("entries"))
-        .selectExpr(*others, f"IF(size(array_distinct(entries.year)) < size(entries), {mean_per_year}, entries) AS years")
-        .select(*others, F.explode_outer("years").alias("entry"))
+        lines.select(*others, parse_entries("values", ["year"]).alias("entries"))
+        .select(*others, mean_by_key("entries", "year").alias("entries"))
+        .select(*others, F.explode_outer("entries").alias("entry"))
         .select(*others, "entry.year", "entry.value")
         .where("year IS NOT NULL")
     )
@@ -94,21 +82,20 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return values_by_year(named.withColumn("occurrence", F.row_number().over(same_label) - 1))
 
 
-def fit_to_templates(documents: DataFrame, templates: Templates, items: Collection[str] | None = None) -> DataFrame:
+def fit_to_templates(documents: DataFrame, templates: Templates) -> DataFrame:
     """One sheet per document and year: ``ticker, statement, year, ingest_seq, amounts``.
 
     A label that the template repeats matches by occurrence, any other by itself, and lines that match the same item
-    are averaged. Balance years without any value are padding by the source and are dropped. Naming the ``items``
-    that are needed makes the sheets smaller; it does not change which years there are.
+    are averaged. Balance years without any value are padding by the source and are dropped.
     """
     line = flatten_documents(documents).alias("line")
-    template = templates.lookup(documents.sparkSession, items).alias("template")
+    template = templates.lookup(documents.sparkSession).alias("template")
     matches = F.expr(
         "line.report_type = template.report_type AND line.label = template.label"
         " AND (NOT template.repeated OR line.occurrence = template.occurrence)"
     )
     keys = ["ticker", "report_type", "ingest_seq", "year"]
-    matched = line.join(template, matches, "left").select(*[f"line.{key}" for key in keys], "item", "value")
+    matched = line.join(template, matches, "left").select(*[f"line.{key}" for key in keys], "ordinal", "value")
     return (
         collect_amounts(matched, keys)
         .withColumn("statement", statement_name())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies
-from tickerloom.functions.text import normal_ticker
+from tickerloom.functions.text import has_content, normal_ticker
 from tickerloom.operators.frames import union_all, union_tagged
 from tickerloom.operators.merge import keep_last
 
@@ -16,7 +16,7 @@ LISTING_LENGTH_LIMITS = {"symbol": 10, "organ_name": 300, "icb_name3": 200}
 
 def with_normal_ticker(rows: DataFrame, column: str = "ticker") -> DataFrame:
     """Respell a ticker column for matching and drop the rows in which it is blank."""
-    return rows.withColumn(column, normal_ticker(column)).where(f"{column} <> ''")
+    return rows.where(has_content(column)).withColumn(column, normal_ticker(column))
 
 
 def distinct_tickers(rows: DataFrame, column: str = "ticker") -> DataFrame:

@@ -10,10 +10,10 @@ from tickerloom.operators.merge import KEPT, absent_from, keep_last, upsert
 from tickerloom.operators.responses import distinct_usable, usable
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import pending_tickers
-from tickerloom.plans.quarantine import STATEMENTS, quarantine_responses, record_failed_tickers
+from tickerloom.plans.quarantine import quarantine_responses, record_failed_tickers
 from tickerloom.runtime import cached, run_together
 from tickerloom.sources import feeds
-from tickerloom.warehouse.tables import MERGED_PRICE_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
+from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, MERGED_PRICE_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
 
 
 def archive_quarters(context: Context) -> JobResult:
@@ -45,12 +45,12 @@ def merge_refetched_quarters(context: Context, responses: DataFrame | None = Non
     asked = quarterly.quarterly_responses(responses)
     allowed = F.coalesce(within("year", context.settings.years) & within("quarter", QUARTERS), F.lit(False))
     batch = quarterly.archive_rows(keep_last(usable(asked.where(allowed)), QUARTERLY.key))
-    refused = distinct_usable(asked.where(~allowed)).withColumn("problem", F.lit("period_out_of_range"))
+    refused = usable(asked.where(~allowed)).withColumn("problem", F.lit("period_out_of_range"))
     with context.warehouse.change() as change:
         merged, _ = run_together(
             context.spark,
             lambda: change.merge(QUARTERLY, batch, lambda stored, source: upsert(stored, source, QUARTERLY.key)),
-            lambda: quarantine_responses(change, STATEMENTS, refused),
+            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, refused),
         )
     return JobResult(merged.fillna({"action": KEPT}))
 

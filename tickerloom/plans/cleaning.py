@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import cleaning
 from tickerloom.operators.frames import union_all, union_tagged
+from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
 from tickerloom.warehouse.store import Snapshot
@@ -59,12 +60,8 @@ def _losses(before: Snapshot, years: range) -> list[DataFrame]:
         F.count("*").alias("rows_before"),
         (F.count("*") - F.count_distinct(cleaning.clean_ticker())).alias("duplicate_rows"),
     )
-    keys = {
-        table.label: before.read(table).selectExpr("row_seq", "ticker", "CAST(year AS string) AS year")
-        for table in ANNUAL_TABLES
-    }
     nulled = cleaning.clean_keys(before.read(RATIOS), years).agg(
         F.lit(RATIOS.label).alias("table_name"),
         F.sum(cleaning.meaningless_ratio_count(years.start)).alias("ratios_nulled"),
     )
-    return [companies, cleaning.count_key_losses(union_tagged("table_name", keys), years, by="table_name"), nulled]
+    return [companies, cleaning.count_key_losses(datasets.annual_keys(before), years, by="table_name"), nulled]

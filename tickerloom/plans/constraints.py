@@ -5,29 +5,15 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import parse_year
-from tickerloom.operators.checks import (
-    FOREIGN_KEY,
-    PRIMARY_KEY,
-    QUARTER_RANGE,
-    YEAR_RANGE,
-    broken_rules,
-    violating_rows,
-)
+from tickerloom.operators.checks import FOREIGN_KEY, PRIMARY_KEY, YEAR_RANGE, require_rules, violating_rows
 from tickerloom.operators.frames import union_tagged
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
-from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, PRICES, QUARTERLY, RULE_VIOLATIONS
+from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, RULE_VIOLATIONS
 
 ANNUAL_RULES = (PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE)
 
-_RULES = {
-    COMPANIES.name: (PRIMARY_KEY,),
-    QUARTERLY.name: (*ANNUAL_RULES, QUARTER_RANGE),
-    PRICES.name: (PRIMARY_KEY, FOREIGN_KEY),
-    **{table.name: ANNUAL_RULES for table in ANNUAL_TABLES},
-}
-
 
 def apply_constraints(context: Context) -> JobResult:
     """Check key, company and year of the cleaned annual tables, and put these rules in force only if all hold.
@@ -35,21 +21,23 @@ def apply_constraints(context: Context) -> JobResult:
     From then on the warehouse refuses any change that breaks one. The violating rows are written to
     ``ops.rule_violations``; no data row is touched. Returns one row per table and rule.
     """
-    key = ["table_name", "ticker", "year"]
     with context.warehouse.change() as change:
-        rows = datasets.annual_keys(context).withColumn("year", parse_year("year"))
-        checked = broken_rules(rows, key, ANNUAL_RULES, change.read(COMPANIES), context.settings.years)
-        violations = change.replace(RULE_VIOLATIONS, violating_rows(rows, checked, key).hint("rebalance"))
+        rows = datasets.annual_keys(change).withColumn("year", parse_year("year"))
+        broken = violating_rows(rows, ["table_name", "ticker", "year"], change.read(COMPANIES), context.settings.years)
+        violations = change.replace(RULE_VIOLATIONS, broken.hint("rebalance"))
         violation_count = violations.count()
         if violation_count == 0:
             for table in ANNUAL_TABLES:
                 change.enforce(table, ANNUAL_RULES)
 
-    sizes = {table.label: change.read(table).agg(F.count("*").alias("rows_checked")) for table in ANNUAL_TABLES}
+    sizes = {
+        table.label: change.read(table, table.key).agg(F.count("*").alias("rows_checked")) for table in ANNUAL_TABLES
+    }
+    per_rule = violations.groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
     report = (
         union_tagged("table_name", sizes)
         .withColumn("rule", F.explode(F.lit(list(ANNUAL_RULES))))
-        .join(violations.groupBy("table_name", "rule").agg(F.count("*").alias("violations")), ["table_name", "rule"], "left")
+        .join(per_rule, ["table_name", "rule"], "left")
         .fillna({"violations": 0})
         .withColumn("enforced", F.lit(violation_count == 0))
     )
@@ -59,12 +47,13 @@ def apply_constraints(context: Context) -> JobResult:
 def validate_warehouse(context: Context) -> None:
     """Raise ``RuleViolationError`` unless every table has unique keys, known companies and periods in range.
 
-    Rules that are in force have been checked on every write and are not checked again.
+    Tables with rules in force have been checked on every write and are not checked again.
     """
-    snapshot = context.warehouse.snapshot()
-    checks = [
-        partial(snapshot.check, name, rules, context.settings.years)
-        for name, rules in _RULES.items()
-        if name in snapshot.tables and not set(rules).issubset(snapshot.tables[name].rules)
-    ]
+    snapshot, checks = context.warehouse.snapshot(), []
+    companies = snapshot.read(COMPANIES)
+    for table in filter(snapshot.exists, CORE_TABLES):
+        if not snapshot.rules(table):
+            rules = ANNUAL_RULES if "year" in table.key else (PRIMARY_KEY, FOREIGN_KEY)
+            keys = snapshot.read(table, table.key)
+            checks.append(partial(require_rules, table.name, keys, rules, companies, context.settings.years))
     run_together(context.spark, *checks)

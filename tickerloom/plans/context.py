@@ -4,28 +4,29 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.runtime import scratch_folder
 from tickerloom.settings import Settings
-from tickerloom.sources.extract import Extract
 from tickerloom.sources.landing import LandingArea
-from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.store import Tables, Warehouse
 
 
 @dataclass(frozen=True)
 class Context:
-    """The landed feeds, the stored tables and the settings of one run.
-
-    Reports only read, so for them the stored tables may be an ``Extract``. Jobs need a ``Warehouse``.
-    """
+    """The landed feeds, the stored tables and the settings of one run."""
 
     landing: LandingArea
-    warehouse: Warehouse | Extract
+    warehouse: Warehouse
     settings: Settings
 
     @classmethod
-    def open(cls, spark: SparkSession, landing: str, warehouse: str | None, settings: Settings) -> "Context":
-        """Without a ``warehouse`` location, the stored tables are the extract that lies in the landing area."""
-        feeds = LandingArea(spark, landing)
-        return cls(feeds, Warehouse(spark, warehouse, settings.years) if warehouse else Extract(feeds), settings)
+    def open(cls, spark: SparkSession, landing: str, warehouse: str, settings: Settings) -> "Context":
+        return cls(LandingArea(spark, landing), Warehouse(spark, warehouse, settings.years), settings)
+
+    @classmethod
+    def trial(cls, landing: LandingArea, base: Tables | None, settings: Settings) -> "Context":
+        """A context whose warehouse is a new branch of ``base`` in scratch space, or an empty one for None."""
+        spark = landing.spark
+        return cls(landing, Warehouse(spark, scratch_folder(spark, "trial"), settings.years, base), settings)
 
     @property
     def spark(self) -> SparkSession:

@@ -3,7 +3,7 @@
 Those that take ``tickers`` are restricted to them before any document is flattened.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from tickerloom.plans.context import Context
 from tickerloom.sources import feeds
 from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, INCOME
 from tickerloom.warehouse import tables
+from tickerloom.warehouse.store import Tables
 
 
 def company_tickers(context: Context) -> DataFrame:
@@ -35,15 +36,13 @@ def clean_ratios(context: Context) -> DataFrame:
     return cleaning.clean_ratios(context.warehouse.read(tables.RATIOS), context.settings.years)
 
 
-def annual_keys(context: Context) -> DataFrame:
+def annual_keys(stored: Tables) -> DataFrame:
     """``table_name, row_seq, ticker, year`` of every row of the five annual tables, with the year as text."""
-    keys = {
-        table.label: context.warehouse.read(table, ["row_seq", "ticker", "year"]).selectExpr(
-            "row_seq", "ticker", "CAST(year AS string) AS year"
-        )
-        for table in tables.ANNUAL_TABLES
-    }
-    return union_tagged("table_name", keys)
+
+    def keys_of(table: tables.Table) -> DataFrame:
+        return stored.read(table, ["row_seq", *table.key]).selectExpr("row_seq", "ticker", "string(year) AS year")
+
+    return union_tagged("table_name", {table.label: keys_of(table) for table in tables.ANNUAL_TABLES})
 
 
 def price_history(context: Context) -> DataFrame:
@@ -65,29 +64,28 @@ def statement_lines(context: Context, names: Sequence[str] = ANNUAL_STATEMENTS)
 
 
 def statement_sheets(
-    context: Context,
-    names: Sequence[str] = ANNUAL_STATEMENTS,
-    tickers: DataFrame | None = None,
-    items: Collection[str] | None = None,
+    context: Context, names: Sequence[str] = ANNUAL_STATEMENTS, tickers: DataFrame | None = None
 ) -> DataFrame:
     """Those responses fitted to their templates. A direct cash flow counts only where there is no indirect one."""
-    sheets = statements.fit_to_templates(statement_documents(context, names, tickers), context.landing.templates, items)
+    sheets = statements.fit_to_templates(statement_documents(context, names, tickers), context.landing.templates)
     return statements.prefer_indirect(sheets) if CASH_DIRECT in names else sheets
 
 
 def statement_panel(
     context: Context, names: Sequence[str], items: Sequence[str], tickers: DataFrame | None = None
 ) -> DataFrame:
-    return to_panel(statement_sheets(context, names, tickers, items), items)
+    """Some items of those sheets as columns."""
+    return to_panel(statement_sheets(context, names, tickers), context.landing.templates, items)
 
 
 def income_panel(context: Context, tickers: DataFrame | None = None) -> DataFrame:
-    feed = context.landing.read(feeds.INCOME_WIDE)
-    return only_tickers(wide_feeds.income_panel(feed, context.landing.templates, context.settings.finished_years), tickers)
+    """The newest income statement of each ticker and finished year."""
+    feed, years = context.landing.read(feeds.INCOME_WIDE), context.settings.finished_years
+    return only_tickers(wide_feeds.income_panel(feed, context.landing.templates, years), tickers)
 
 
 def income_sheets(context: Context, tickers: DataFrame | None = None) -> DataFrame:
-    return from_panel(income_panel(context, tickers), INCOME, context.landing.templates.items(INCOME))
+    return from_panel(income_panel(context, tickers), context.landing.templates, INCOME)
 
 
 def quarterly_panel(context: Context) -> DataFrame:

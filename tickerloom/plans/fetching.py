@@ -7,10 +7,48 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.frames import ddl
 from tickerloom.operators.quarterly import quarter_grid
+from tickerloom.operators.quotes import BACKFILL, CATCH_UP, TODAY
+from tickerloom.operators.tickers import missing_tickers
+from tickerloom.plans import datasets
+from tickerloom.plans.context import Context, JobResult
+from tickerloom.plans.prices import last_stored_day
 from tickerloom.sources.feeds import QUOTE_RESPONSES, STATEMENT_RESPONSES, Feed
 from tickerloom.sources.fetchers import Fetcher
 from tickerloom.sources.landing import LandingArea
 from tickerloom.templates import QUARTERLY_REPORT_TYPE, REPORT_TYPES
+from tickerloom.warehouse import tables
+
+ANNUAL, QUARTERLY = "annual", "quarterly"
+KINDS = (ANNUAL, QUARTERLY, BACKFILL, CATCH_UP, TODAY)
+
+
+def fetch_what_is_due(context: Context, kind: str, fetcher: Fetcher) -> JobResult:
+    """Fetch one of the ``KINDS`` of response for exactly the companies and days that its loader still needs.
+
+    Returns the landed responses.
+    """
+    landing, settings, stored = context.landing, context.settings, context.warehouse.snapshot()
+    run_date, everyone = settings.run_date, datasets.company_tickers(context)
+
+    def lacking(*targets: tables.Table) -> DataFrame:
+        return missing_tickers(stored.read(tables.COMPANIES), *map(stored.read, targets))
+
+    if kind == ANNUAL:
+        due = lacking(tables.BALANCE).union(lacking(tables.CASH_INDIRECT, tables.CASH_DIRECT)).distinct()
+        landed = fetch_annual_statements(landing, due, run_date.year, fetcher)
+    elif kind == QUARTERLY:
+        landed = fetch_quarters(landing, lacking(tables.QUARTERLY), settings.quarterly_years, fetcher)
+    elif kind == BACKFILL:
+        landed = fetch_quotes(landing, lacking(tables.PRICES), settings.backfill_start, run_date, fetcher, kind)
+    elif kind == CATCH_UP:
+        mark = last_stored_day(stored) or run_date
+        landed = fetch_quotes(landing, everyone.where(F.lit(mark < run_date)), mark, run_date, fetcher, kind)
+    elif kind == TODAY:
+        landed = fetch_quotes(landing, everyone, run_date, run_date, fetcher, kind)
+    else:
+        raise ValueError(f"{kind} is none of {', '.join(KINDS)}")
+    totals = landed.selectExpr("count(*) AS requests", "count_if(NOT answered) AS unanswered").first()
+    return JobResult(landed, totals.asDict())
 
 
 def fetch_quotes(

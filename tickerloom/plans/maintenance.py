@@ -1,0 +1,30 @@
+"""Housekeeping of the warehouse's folders."""
+
+from tickerloom.plans.context import Context
+from tickerloom.warehouse.store import Snapshot
+from tickerloom.warehouse.tables import Table
+
+
+def compact_tables(context: Context, most_folders: int = 8) -> None:
+    """Gather the folders that many appends have left in any table, so that reading it stays cheap. No row changes."""
+    with context.warehouse.change() as change:
+        for table in _published_tables(change):
+            change.compact(table, most_folders)
+
+
+def superseded_folders(snapshot: Snapshot) -> list[str]:
+    """The folders that ``snapshot`` does not use: older versions, and the output of stopped or running jobs.
+
+    The library never deletes them. A retention policy may, once they are older than any job or reader still running.
+    """
+    superseded = []
+    for table in _published_tables(snapshot):
+        home = f"{table.namespace}/{table.short_name}"
+        used = {folder.removeprefix(f"{home}/").partition("/")[0] for folder in snapshot.tables[table.name].folders}
+        unused = [name for name in snapshot.root.names(f"{home}/*") if name not in used]
+        superseded += [snapshot.root.path(f"{home}/{name}") for name in unused]
+    return superseded
+
+
+def _published_tables(snapshot: Snapshot) -> list[Table]:
+    return [Table(name, name, stored.columns, tuple(stored.key)) for name, stored in snapshot.tables.items()]

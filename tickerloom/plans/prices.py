@@ -18,11 +18,11 @@ from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import pending_tickers
-from tickerloom.plans.quarantine import QUOTES, quarantine, quarantine_responses, record_failed_tickers
+from tickerloom.plans.quarantine import quarantine, quarantine_responses, record_failed_tickers
 from tickerloom.runtime import cached, run_together
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
-from tickerloom.warehouse.tables import PRICES, UNDATED_QUOTES, Table
+from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_QUOTES, Table
 
 _LANDING_ORDER = ("ingest_seq", "position")
 
@@ -48,14 +48,14 @@ def backfill_prices(context: Context) -> JobResult:
             context.spark,
             load,
             lambda: quarantine(change, UNDATED_QUOTES, quotes.undated(parsed)),
-            lambda: quarantine_responses(change, QUOTES, inspect(responses)),
+            lambda: quarantine_responses(change, FAILED_QUOTE_RESPONSES, inspect(responses)),
         )
     return JobResult(_mark_added(stored, added), {"pending_tickers": pending_count, "failed_tickers": failed_count})
 
 
 def fill_price_holes(context: Context) -> JobResult:
     """Insert the first landed quote of every company and day that the table lacks. ``added`` marks new rows."""
-    first_quotes = keep_first(quotes.flatten_quotes(context.landing.read(QUOTE_RESPONSES)), BAR_KEY, _LANDING_ORDER)
+    first_quotes = keep_first(quotes.quoted_bars(context.landing.read(QUOTE_RESPONSES)), BAR_KEY, _LANDING_ORDER)
     with context.warehouse.change() as change:
         stored = change.read(PRICES)
         holes = only_tickers(absent_from(stored, first_quotes, BAR_KEY), datasets.company_tickers(context))
@@ -117,13 +117,13 @@ def last_stored_day(snapshot: Snapshot) -> date | None:
     years = snapshot.partitions(PRICES)
     if not years:
         return None
-    return snapshot.read(PRICES, partitions=[max(years, key=int)]).agg(F.max("date")).first()[0]
+    return snapshot.read_partitions(PRICES, [max(years, key=int)]).agg(F.max("date")).first()[0]
 
 
 def _catch_up_quotes(context: Context, volume_key: str) -> DataFrame:
     """The last catch-up quote of each ticker and day up to the run date."""
     responses = quotes.of_request(context.landing.read(QUOTE_RESPONSES), quotes.CATCH_UP)
-    bars = quotes.flatten_quotes(responses, volume_key).where(F.col("date") <= context.settings.run_date)
+    bars = quotes.quoted_bars(responses, volume_key).where(F.col("date") <= context.settings.run_date)
     return keep_last(bars, BAR_KEY, _LANDING_ORDER).select(*BAR_KEY, *BAR_VALUES)
 
 

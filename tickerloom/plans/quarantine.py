@@ -1,5 +1,7 @@
 """Setting aside what cannot be loaded, so that one bad ticker or response never stops a job and is never lost."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,60 +15,50 @@ from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Change
 
-STATEMENTS, QUOTES = "statements", "quotes"
-
-# Per source, its feed and the columns that, with the ticker, make two responses answers to the same request.
-_SOURCES = {
-    STATEMENTS: (feeds.STATEMENT_RESPONSES, ["report_type", "year", "quarter"]),
-    QUOTES: (feeds.QUOTE_RESPONSES, ["request", "end_date"]),
-}
-
 
 def quarantine(change: Change, table: tables.Table, rows: DataFrame) -> DataFrame:
     """Add those rows to a quarantine table that it does not hold yet, so that reruns add nothing. Returns them."""
-    new_rows = absent_from(change.read(table), rows.select(*table.columns), table.key)
-    return change.append(table, new_rows.hint("rebalance"))
+    distinct = rows.select(*table.columns).dropDuplicates(list(table.key))
+    return change.append(table, absent_from(change.read(table), distinct, table.key))
 
 
-def quarantine_responses(change: Change, source: str, inspected: DataFrame) -> DataFrame:
+def quarantine_responses(change: Change, table: tables.Table, inspected: DataFrame) -> DataFrame:
     """Keep the ``inspected`` responses that have a problem, with their bodies."""
-    failed = inspected.where("problem IS NOT NULL").withColumn("feed", F.lit(source))
-    return quarantine(change, tables.FAILED_RESPONSES, failed)
+    return quarantine(change, table, inspected.where("problem IS NOT NULL"))
 
 
 def record_failed_tickers(context: Context, change: Change, job: str, errors: DataFrame) -> int:
     """Make ``ticker, error`` rows the current failure list of a job, and count them."""
-    rows = errors.withColumns({"job": F.lit(job), "run_date": F.lit(context.settings.run_date)})
-    return change.replace_partitions(tables.FAILED_TICKERS, rows.hint("rebalance"), [job]).count()
+    rows = errors.withColumn("run_date", F.lit(context.settings.run_date))
+    return change.replace(tables.failed_tickers(job), rows.hint("rebalance")).count()
 
 
 def quarantine_failed_responses(context: Context) -> JobResult:
     """Quarantine every unusable response of both sources, and report whether a retry made up for it.
 
-    Counts the tickers with a failed response per source.
+    Each body is parsed once and the sound ones are not kept. Counts the tickers with a failed response per source.
     """
 
-    def verdicts(source: str) -> DataFrame:
-        inspected = inspect(context.landing.read(_SOURCES[source][0]))
-        return inspected.withColumn("data", F.expr("IF(problem IS NULL, NULL, data)"))
+    def verdicts(feed: feeds.Feed) -> DataFrame:
+        return inspect(context.landing.read(feed)).withColumn("data", F.expr("IF(problem IS NULL, NULL, data)"))
 
     with (
         context.warehouse.change() as change,
-        cached(verdicts(STATEMENTS)) as of_statements,
-        cached(verdicts(QUOTES)) as of_quotes,
+        cached(verdicts(feeds.STATEMENT_RESPONSES)) as of_statements,
+        cached(verdicts(feeds.QUOTE_RESPONSES)) as of_quotes,
     ):
-        by_source = {STATEMENTS: of_statements, QUOTES: of_quotes}
-        failures = union_tagged(
-            "feed", {source: failures_with_recovery(rows, _SOURCES[source][1]) for source, rows in by_source.items()}
-        )
-        summary = failures.withColumnRenamed("problem", "reason").select(*tables.FAILURE_REPORT.columns)
-        report, _ = run_together(
+        failures = {
+            "statements": failures_with_recovery(of_statements, ["report_type", "year", "quarter"]),
+            "quotes": failures_with_recovery(of_quotes, ["request", "end_date"]),
+        }
+        report, *_ = run_together(
             context.spark,
-            lambda: change.replace(tables.FAILURE_REPORT, summary.hint("rebalance")),
-            lambda: quarantine(change, tables.FAILED_RESPONSES, failures),
+            partial(change.replace, tables.FAILURE_REPORT, union_tagged("feed", failures)),
+            partial(quarantine_responses, change, tables.FAILED_STATEMENT_RESPONSES, of_statements),
+            partial(quarantine_responses, change, tables.FAILED_QUOTE_RESPONSES, of_quotes),
         )
     failed_tickers = dict(report.groupBy("feed").agg(F.count_distinct("ticker")).collect())
-    return JobResult(report, {f"failed_tickers_in_{source}": failed_tickers.get(source, 0) for source in _SOURCES})
+    return JobResult(report, {f"failed_tickers_in_{feed}": failed_tickers.get(feed, 0) for feed in failures})
 
 
 def screen_quotes(context: Context) -> JobResult:

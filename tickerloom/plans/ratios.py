@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import within
+from tickerloom.operators.checks import require_rules
 from tickerloom.operators.cleaning import clean_ratio_values
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.ratios import compute_ratios
@@ -34,5 +35,5 @@ def refresh_ratios(context: Context) -> JobResult:
         inputs = datasets.aligned_inputs(context, tickers=companies)
         ratios = compute_ratios(inputs.where(within("year", settings.years)))
         written = change.replace(RATIOS, clean_ratio_values(ratios, settings.first_year))
-        change.check(RATIOS.name, ANNUAL_RULES, settings.years, companies)
+        require_rules(RATIOS.name, written.select(*RATIOS.key), ANNUAL_RULES, companies, settings.years)
     return JobResult(written)

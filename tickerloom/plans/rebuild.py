@@ -1,6 +1,8 @@
 """Building the whole warehouse from the landed feeds."""
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +10,25 @@ from pyspark.sql import functions as F
 from tickerloom.operators.frames import union_tagged
 from tickerloom.plans import archives, cleaning, companies, constraints, prices, ratios, setup, statements
 from tickerloom.plans.context import Context, JobResult
+from tickerloom.runtime import run_together
 from tickerloom.warehouse.store import Snapshot
 from tickerloom.warehouse.tables import CORE_TABLES, Table
 
 log = logging.getLogger(__name__)
 
-JOBS_IN_ORDER = (
-    setup.set_up_warehouse,
-    companies.update_companies,
-    statements.load_balance_sheets,
-    statements.load_income_statements,
-    statements.load_indirect_cash_flows,
-    statements.load_direct_cash_flows,
-    ratios.load_ratios,
-    archives.archive_quarters,
-    prices.backfill_prices,
-    prices.catch_up_prices,
-    prices.apply_polls,
-    cleaning.clean_warehouse,
-    constraints.apply_constraints,
+Job = Callable[[Context], JobResult]
+
+_FIRST = (setup.set_up_warehouse, companies.update_companies)
+# Each chain of loaders needs only the company list and writes tables of its own, so the chains can overlap.
+_LOADER_CHAINS = (
+    (statements.load_balance_sheets,),
+    (statements.load_income_statements,),
+    (statements.load_indirect_cash_flows, statements.load_direct_cash_flows),
+    (ratios.load_ratios,),
+    (archives.archive_quarters,),
+    (prices.backfill_prices, prices.catch_up_prices, prices.apply_polls),
 )
+_LAST = (cleaning.clean_warehouse, constraints.apply_constraints)
 
 
 def rebuild_warehouse(context: Context) -> JobResult:
@@ -35,8 +36,17 @@ def rebuild_warehouse(context: Context) -> JobResult:
 
     The warehouse remembers the jobs that have finished for this run date, so a stopped run resumes after them.
     """
+    counts = _run_in_order(context, _FIRST)
+    for loaded in run_together(context.spark, *[partial(_run_in_order, context, chain) for chain in _LOADER_CHAINS]):
+        counts |= loaded
+    counts |= _run_in_order(context, _LAST)
+    constraints.validate_warehouse(context)
+    return JobResult(summarize(context.warehouse.snapshot()), counts)
+
+
+def _run_in_order(context: Context, jobs: Sequence[Job]) -> dict[str, float | None]:
     run_date, counts = context.settings.run_date.isoformat(), {}
-    for job in JOBS_IN_ORDER:
+    for job in jobs:
         name = job.__name__
         if context.warehouse.finished_jobs().get(name) == run_date:
             log.info("%s has already finished for %s", name, run_date)
@@ -44,9 +54,8 @@ def rebuild_warehouse(context: Context) -> JobResult:
         result = job(context)
         context.warehouse.mark_finished(name, run_date)
         log.info("%s finished: %s", name, result.counts)
-        counts.update({f"{name}.{what}": count for what, count in result.counts.items()})
-    constraints.validate_warehouse(context)
-    return JobResult(summarize(context.warehouse.snapshot()), counts)
+        counts |= {f"{name}.{what}": count for what, count in result.counts.items()}
+    return counts
 
 
 def summarize(snapshot: Snapshot) -> DataFrame:

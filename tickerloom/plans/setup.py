@@ -1,16 +1,14 @@
 """Starting a warehouse: creating its tables, and taking over those of an existing one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.frames import union_all
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
-from tickerloom.sources.extract import Extract
-from tickerloom.warehouse.store import Warehouse
+from tickerloom.warehouse.store import Tables, Warehouse
 from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, PRICES, QUARTERLY, Table
 
 # The annual tables are created by their first load, because their columns come from the templates.
@@ -41,17 +39,12 @@ def set_up_warehouse(context: Context) -> JobResult:
     )
 
 
-def import_tables(
-    source: Extract | Warehouse,
-    target: Warehouse,
-    tables: Sequence[Table] = CORE_TABLES,
-    prepare: Callable[[Table, DataFrame], DataFrame] | None = None,
-) -> None:
-    """Copy the ``tables`` that ``source`` has into a warehouse, all or none, passing each through ``prepare``."""
+def import_tables(source: Tables, target: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> None:
+    """Copy the ``tables`` that ``source`` has into a warehouse unchanged, all or none, replacing earlier content."""
 
     def copy(table: Table) -> None:
         rows = source.read(table)
-        change.replace(table.with_columns(dict(rows.dtypes)), prepare(table, rows) if prepare else rows)
+        change.replace(table.with_columns(dict(rows.dtypes)), rows)
 
     with target.change() as change:
         run_together(target.spark, *[partial(copy, table) for table in tables if source.exists(table)])

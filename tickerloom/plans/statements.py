@@ -109,7 +109,8 @@ def _with_items(context: Context, table: Table) -> Table:
 
 
 def _panel_of(context: Context, table: Table, sheets: DataFrame) -> DataFrame:
-    return to_panel(sheets.where(F.col("statement") == table.label), context.landing.templates.items(table.label))
+    templates = context.landing.templates
+    return to_panel(sheets.where(F.col("statement") == table.label), templates, templates.items(table.label))
 
 
 def _append_sheets(context: Context, change: Change, table: Table, sheets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tickerloom.operators.frames import union_all, union_tagged
 from tickerloom.operators.quarterly import quarterly_responses
 from tickerloom.operators.tickers import LISTING_LENGTH_LIMITS
 from tickerloom.plans import datasets, quarantine
-from tickerloom.queries.data import Data, open_data, open_trial
+from tickerloom.queries.data import Data, open_data
 from tickerloom.sources.feeds import LISTING, PRICE_FEED, QUOTE_RESPONSES, STATEMENT_RESPONSES
 from tickerloom.warehouse.tables import COMPANIES, QUARTERLY
 
@@ -15,7 +15,7 @@ from tickerloom.warehouse.tables import COMPANIES, QUARTERLY
 def check_primary_key(spark: SparkSession, data: Data) -> DataFrame:
     """Null and repeated keys in the annual tables and in the price feed, compared exactly as written."""
     context = open_data(spark, data)
-    annual = datasets.annual_keys(context).selectExpr("table_name", "ticker", "year AS period")
+    annual = datasets.annual_keys(context.warehouse).selectExpr("table_name", "ticker", "year AS period")
     bars = context.landing.scan(PRICE_FEED).selectExpr(
         f"{PRICE_FEED.name!r} AS table_name", "ticker", "CAST(time AS date) AS period"
     )
@@ -31,14 +31,14 @@ def check_foreign_key(spark: SparkSession, data: Data) -> DataFrame:
     context = open_data(spark, data)
     feeds = (STATEMENT_RESPONSES, QUOTE_RESPONSES, PRICE_FEED)
     landed = union_tagged("table_name", {feed.name: context.landing.scan(feed).select("ticker") for feed in feeds})
-    stored = datasets.annual_keys(context).select("table_name", "ticker")
+    stored = datasets.annual_keys(context.warehouse).select("table_name", "ticker")
     return checks.orphans(stored.unionByName(landed), context.warehouse.read(COMPANIES))
 
 
 def check_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """Stored rows and quarterly responses whose year or quarter is unreadable or out of range."""
     context = open_data(spark, data)
-    stored = datasets.annual_keys(context).withColumnRenamed("row_seq", "row_id")
+    stored = datasets.annual_keys(context.warehouse).withColumnRenamed("row_seq", "row_id")
     landed = quarterly_responses(context.landing.scan(STATEMENT_RESPONSES)).selectExpr(
         f"{QUARTERLY.label!r} AS table_name", "ingest_seq AS row_id", "ticker", "year", "quarter"
     )
@@ -64,4 +64,4 @@ def check_required_and_length(spark: SparkSession, data: Data) -> DataFrame:
 
 def load_failures(spark: SparkSession, data: Data) -> DataFrame:
     """Trial quarantine of every unusable response: its reason, and whether a retry made up for it."""
-    return quarantine.quarantine_failed_responses(open_trial(spark, data)).rows
+    return quarantine.quarantine_failed_responses(open_data(spark, data)).rows

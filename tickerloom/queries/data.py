@@ -1,17 +1,14 @@
-"""Opening the data of a query."""
+"""What the queries share: opening their data, and shaping the outcome of trial runs."""
 
-from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.plans.context import Context
-from tickerloom.plans.setup import import_tables
-from tickerloom.runtime import scratch_folder
+from tickerloom.plans.context import Context, JobResult
 from tickerloom.settings import Settings
-from tickerloom.warehouse.store import Warehouse
-from tickerloom.warehouse.tables import Table
+from tickerloom.sources.extract import Extract
+from tickerloom.sources.landing import LandingArea
 
 Data = str | Context
 
@@ -22,21 +19,25 @@ PREVIOUS_LOAD = date(2025, 10, 24)
 
 
 def open_data(spark: SparkSession, data: Data) -> Context:
-    """``data`` for reading."""
-    return data if isinstance(data, Context) else Context.open(spark, data, None, DEFAULT_SETTINGS)
+    """The feeds of ``data`` and a branch of its stored tables, which jobs may change freely."""
+    if isinstance(data, Context):
+        return Context.trial(data.landing, data.warehouse.snapshot(), data.settings)
+    landing = LandingArea(spark, data)
+    return Context.trial(landing, Extract(landing), DEFAULT_SETTINGS)
 
 
-def open_trial(
-    spark: SparkSession, data: Data, *tables: Table, prepare: Callable[[Table, DataFrame], DataFrame] | None = None
-) -> Context:
-    """``data`` for a trial run: the same feeds, and a new scratch warehouse with copies of some stored ``tables``."""
+def open_feeds(spark: SparkSession, data: Data) -> Context:
+    """The feeds of ``data`` and an empty warehouse."""
     context = open_data(spark, data)
-    scratch = Warehouse(spark, scratch_folder(spark, "trial"), context.settings.years)
-    import_tables(context.warehouse, scratch, tables, prepare)
-    return replace(context, warehouse=scratch)
+    return Context.trial(context.landing, None, context.settings)
 
 
 def split_by_fetch_day(responses: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The responses fetched before a day began, and those fetched since."""
     before = f"fetched_at < TIMESTAMP_NTZ '{day.isoformat()}'"
     return responses.where(before), responses.where(f"NOT {before}")
+
+
+def added_rows(load: JobResult) -> DataFrame:
+    """The rows that a load added to an annual table, with the year as a number even if the table is not cleaned yet."""
+    return load.rows.drop("row_seq").withColumn("year", F.col("year").cast("int"))

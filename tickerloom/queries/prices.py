@@ -10,15 +10,14 @@ from tickerloom.operators import price_quality, prices, quotes
 from tickerloom.operators.prices import BAR_KEY, BAR_VALUES
 from tickerloom.plans import archives, datasets, quarantine
 from tickerloom.plans import prices as jobs
-from tickerloom.plans.context import Context
-from tickerloom.queries.data import PREVIOUS_LOAD, Data, open_data, open_trial, split_by_fetch_day
+from tickerloom.queries.data import PREVIOUS_LOAD, Data, open_data, split_by_fetch_day
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.warehouse.tables import COMPANIES, PRICES
 
 
 def flatten_quotes(spark: SparkSession, data: Data) -> DataFrame:
     """Every landed quote with a valid day as a typed bar; the others are quarantined."""
-    return quarantine.screen_quotes(open_trial(spark, data)).rows
+    return quarantine.screen_quotes(open_data(spark, data)).rows
 
 
 def quote_lookup(spark: SparkSession, data: Data, day: date = date(2024, 12, 5)) -> DataFrame:
@@ -88,36 +87,32 @@ def price_high_water_mark(spark: SparkSession, data: Data) -> DataFrame:
 
 def price_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Trial backfill of companies without prices: the price table afterwards, with the new rows marked."""
-    return jobs.backfill_prices(_price_trial(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "added")
+    return jobs.backfill_prices(open_data(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "added")
 
 
 def insert_ignore_prices(spark: SparkSession, data: Data) -> DataFrame:
     """Trial filling of holes from all landed quotes: the price table afterwards, with the new rows marked."""
-    return jobs.fill_price_holes(_price_trial(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "added")
+    return jobs.fill_price_holes(open_data(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "added")
 
 
 def price_catch_up(spark: SparkSession, data: Data) -> DataFrame:
     """Trial catch-up from the table's last day: the price table afterwards, with each row's action."""
-    return jobs.catch_up_prices(_price_trial(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "action")
+    return jobs.catch_up_prices(open_data(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "action")
 
 
 def price_catch_up_per_ticker(spark: SparkSession, data: Data) -> DataFrame:
     """Trial catch-up from each ticker's own last day: the price table afterwards, with each row's action."""
-    return jobs.catch_up_each_ticker(open_trial(spark, data, PRICES)).rows.select(*BAR_KEY, *BAR_VALUES, "action")
+    return jobs.catch_up_each_ticker(open_data(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "action")
 
 
 def price_update_today(spark: SparkSession, data: Data) -> DataFrame:
     """Trial application of the same-day polls: the price table afterwards, with the number of polls per row."""
-    return jobs.apply_polls(_price_trial(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "polls")
+    return jobs.apply_polls(open_data(spark, data)).rows.select(*BAR_KEY, *BAR_VALUES, "polls")
 
 
 def upsert_payload_keep_ts(spark: SparkSession, data: Data, previous_load: date = PREVIOUS_LOAD) -> DataFrame:
     """Trial merge of the history documents in two batches: per ticker the newest, with the first one's load time."""
-    trial = open_trial(spark, data)
+    trial = open_data(spark, data)
     earlier, later = split_by_fetch_day(trial.landing.read(QUOTE_RESPONSES), previous_load)
     archives.merge_price_documents(trial, earlier)
     return archives.merge_price_documents(trial, later).rows.select("ticker", "data", "inserted_at", "versions")
-
-
-def _price_trial(spark: SparkSession, data: Data) -> Context:
-    return open_trial(spark, data, COMPANIES, PRICES)

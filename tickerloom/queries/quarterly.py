@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import quarterly
 from tickerloom.plans import archives, datasets
-from tickerloom.queries.data import PREVIOUS_LOAD, Data, open_data, open_trial, split_by_fetch_day
+from tickerloom.queries.data import PREVIOUS_LOAD, Data, open_data, open_feeds, split_by_fetch_day
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.templates import INCOME
 from tickerloom.warehouse import tables
@@ -21,12 +21,12 @@ def quarter_grid(spark: SparkSession, data: Data) -> DataFrame:
 
 def quarterly_income_archive(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the raw quarterly responses, all or nothing per company: the archive afterwards."""
-    return archives.archive_quarters(open_trial(spark, data, tables.COMPANIES, tables.QUARTERLY)).rows
+    return archives.archive_quarters(open_data(spark, data)).rows
 
 
 def upsert_quarterly_touch(spark: SparkSession, data: Data, previous_load: date = PREVIOUS_LOAD) -> DataFrame:
     """Trial merge of the responses fetched since the previous load into an archive of those fetched before it."""
-    trial = open_trial(spark, data)
+    trial = open_feeds(spark, data)
     archived, refetched = split_by_fetch_day(trial.landing.read(STATEMENT_RESPONSES), previous_load)
     archives.merge_refetched_quarters(trial, archived)
     return archives.merge_refetched_quarters(trial, refetched).rows

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import ratios, sheets, wide_feeds
-from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.operators.ratio_inputs import AVERAGED_ITEMS, is_reported, market_cap
 from tickerloom.operators.timeseries import with_average_balances
 from tickerloom.plans import datasets
 from tickerloom.plans import ratios as jobs
-from tickerloom.queries.data import Data, open_data, open_trial
-from tickerloom.queries.statements import added_rows
+from tickerloom.queries.data import Data, added_rows, open_data
 from tickerloom.sources.feeds import VENDOR_RATIOS
 from tickerloom.templates import BALANCE, RATIO
 from tickerloom.warehouse import tables
@@ -80,19 +78,20 @@ def financial_ratios(spark: SparkSession, data: Data) -> DataFrame:
 
 def financial_ratios_load(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the ratios of companies that have none: the added rows, uncleaned."""
-    return added_rows(jobs.load_ratios(open_trial(spark, data, tables.COMPANIES, tables.RATIOS)))
+    return added_rows(jobs.load_ratios(open_data(spark, data)))
 
 
 def ratio_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Trial refresh of the ratio table: the cleaned ratios of every company."""
-    return jobs.refresh_ratios(open_trial(spark, data, tables.COMPANIES)).rows.drop("row_seq")
+    return jobs.refresh_ratios(open_data(spark, data)).rows.drop("row_seq")
 
 
 def ratio_report_layout(spark: SparkSession, data: Data) -> DataFrame:
     """Each ticker's stored ratios, cleaned, as a report: ratios under their headings, years across."""
     context = open_data(spark, data)
-    stored = sheets.from_panel(datasets.clean_ratios(context).where("ticker IS NOT NULL"), RATIO, RATIO_NAMES)
-    return sheets.to_matrix(stored, context.landing.templates, context.settings.years).drop("statement")
+    templates = context.landing.templates
+    stored = sheets.from_panel(datasets.clean_ratios(context).where("ticker IS NOT NULL"), templates, RATIO)
+    return sheets.to_matrix(stored, templates, context.settings.years).drop("statement")
 
 
 def vendor_ratio_reconciliation(spark: SparkSession, data: Data) -> DataFrame:

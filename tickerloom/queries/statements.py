@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tickerloom.operators import hierarchy, labels, sheets, statement_quality, statements
 from tickerloom.plans import datasets
 from tickerloom.plans import statements as jobs
-from tickerloom.plans.context import JobResult
-from tickerloom.queries.data import Data, open_data, open_trial
+from tickerloom.queries.data import Data, added_rows, open_data
 from tickerloom.runtime import materialize
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.templates import BALANCE, INCOME
-from tickerloom.warehouse import tables
 
 
 def flatten_statements(spark: SparkSession, data: Data) -> DataFrame:
@@ -82,8 +80,8 @@ def statement_rollup(spark: SparkSession, data: Data) -> DataFrame:
 
 def accounting_identities(spark: SparkSession, data: Data) -> DataFrame:
     """Whether balance sheets and cash flows add up, within and across statements: one row per year and identity."""
-    needed = datasets.statement_sheets(open_data(spark, data), items=statement_quality.IDENTITY_ITEMS)
-    return statement_quality.check_identities(needed)
+    context, items = open_data(spark, data), statement_quality.IDENTITY_ITEMS
+    return statement_quality.check_identities(datasets.statement_panel(context, statements.ANNUAL_STATEMENTS, items))
 
 
 def statement_restatements(spark: SparkSession, data: Data) -> DataFrame:
@@ -95,39 +93,31 @@ def statement_restatements(spark: SparkSession, data: Data) -> DataFrame:
 
 def balance_sheet_load(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the balance sheets of companies that have none: the added rows."""
-    return added_rows(jobs.load_balance_sheets(open_trial(spark, data, tables.COMPANIES, tables.BALANCE)))
+    return added_rows(jobs.load_balance_sheets(open_data(spark, data)))
 
 
 def income_statement_load(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the income statements of companies that have none: the added rows."""
-    return added_rows(jobs.load_income_statements(open_trial(spark, data, tables.COMPANIES, tables.INCOME)))
+    return added_rows(jobs.load_income_statements(open_data(spark, data)))
 
 
 def cash_flow_indirect_load(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the indirect cash flows of companies that have no cash flow: the added rows."""
-    trial = open_trial(spark, data, tables.COMPANIES, tables.CASH_INDIRECT, tables.CASH_DIRECT)
-    return added_rows(jobs.load_indirect_cash_flows(trial))
+    return added_rows(jobs.load_indirect_cash_flows(open_data(spark, data)))
 
 
 def cash_flow_direct_load(spark: SparkSession, data: Data) -> DataFrame:
     """Trial load of the direct cash flows of those companies whose indirect report fails: the added rows."""
-    trial = open_trial(spark, data, tables.COMPANIES, tables.CASH_INDIRECT, tables.CASH_DIRECT)
-    return added_rows(jobs.load_direct_cash_flows(trial))
+    return added_rows(jobs.load_direct_cash_flows(open_data(spark, data)))
 
 
 def replace_by_ticker(spark: SparkSession, data: Data) -> DataFrame:
     """Trial refresh of the income table: all its rows afterwards, each with its amounts and where they came from."""
-    trial = open_trial(spark, data, tables.COMPANIES, tables.INCOME)
+    trial = open_data(spark, data)
     amounts = F.array(*trial.landing.templates.items(INCOME)).alias("amounts")
     return jobs.refresh_income_statements(trial).rows.select("ticker", "year", amounts, "origin")
 
 
 def cash_flow_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Trial refresh of both cash-flow tables: the keys that each holds afterwards, and where they came from."""
-    trial = open_trial(spark, data, tables.COMPANIES, tables.CASH_INDIRECT, tables.CASH_DIRECT)
-    return jobs.refresh_cash_flows(trial).rows
-
-
-def added_rows(load: JobResult) -> DataFrame:
-    """The rows that a load added to an annual table, with the year as a number even if the table is not cleaned yet."""
-    return load.rows.drop("row_seq").withColumn("year", F.col("year").cast("int"))
+    return jobs.refresh_cash_flows(open_data(spark, data)).rows

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.queries.data import Data, open_trial
+from tickerloom.queries.data import Data, open_data
 from tickerloom.streaming import health, prices, statements
 from tickerloom.streaming.runner import StreamJob, replay
-from tickerloom.warehouse.tables import COMPANIES, PRICES, Table
 
 BATCHES = 3
 
 
 def stream_price_upsert(spark: SparkSession, data: Data, batches: int = BATCHES) -> DataFrame:
     """The price table after every quote response is merged, with the response that each bar came from."""
-    return _run(spark, data, prices.PRICE_UPSERT, batches, COMPANIES, PRICES)
+    return _run(spark, data, prices.PRICE_UPSERT, batches)
 
 
 def stream_latest_quote(spark: SparkSession, data: Data, batches: int = BATCHES) -> DataFrame:
@@ -35,6 +34,6 @@ def stream_feed_health(spark: SparkSession, data: Data, batches: int = BATCHES)
     return _run(spark, data, health.HOURLY_HEALTH, batches)
 
 
-def _run(spark: SparkSession, data: Data, job: StreamJob, batches: int, *tables: Table) -> DataFrame:
-    trial = open_trial(spark, data, *tables)
+def _run(spark: SparkSession, data: Data, job: StreamJob, batches: int) -> DataFrame:
+    trial = open_data(spark, data)
     return job.catch_up(trial, replay(trial.landing, job.feed, batches))

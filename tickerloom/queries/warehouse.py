@@ -1,14 +1,12 @@
 """The warehouse as a whole: creating, planning, cleaning, constraining and rebuilding it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
 from tickerloom.operators.frames import union_all
 from tickerloom.plans import cleaning, companies, constraints, pending, rebuild, setup
-from tickerloom.queries.data import Data, open_data, open_trial
+from tickerloom.queries.data import Data, open_data, open_feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.catalog import publish_views
 
@@ -19,7 +17,7 @@ def warehouse_setup(spark: SparkSession, data: Data) -> DataFrame:
     They appear in the catalog under ``trial_raw`` and ``trial_analysis_data``, apart from any real warehouse.
     """
     source = open_data(spark, data)
-    trial = open_trial(spark, source)
+    trial = open_feeds(spark, source)
     setup.set_up_warehouse(trial)
     setup.import_tables(source.warehouse, trial.warehouse, [tables.COMPANIES, tables.PRICES])
     described = setup.set_up_warehouse(trial).rows
@@ -29,17 +27,17 @@ def warehouse_setup(spark: SparkSession, data: Data) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, data: Data) -> DataFrame:
     """Trial build of a whole warehouse from the landed feeds: the size and year span of its eight tables."""
-    return rebuild.rebuild_warehouse(open_trial(spark, data)).rows
+    return rebuild.rebuild_warehouse(open_feeds(spark, data)).rows
 
 
 def company_universe(spark: SparkSession, data: Data) -> DataFrame:
     """Trial update of the company list from the listing: the list afterwards, with each row's action."""
-    return companies.update_companies(open_trial(spark, data, tables.COMPANIES)).rows
+    return companies.update_companies(open_data(spark, data)).rows
 
 
 def cascade_delete(spark: SparkSession, data: Data) -> DataFrame:
     """Trial removal of delisted companies with all their facts: rows per table and ticker, before and after."""
-    return companies.remove_delisted(open_trial(spark, data, *tables.CORE_TABLES)).rows
+    return companies.remove_delisted(open_data(spark, data)).rows
 
 
 def pending_tickers(spark: SparkSession, data: Data) -> DataFrame:
@@ -70,17 +68,17 @@ def clean_statements(spark: SparkSession, data: Data) -> DataFrame:
 
 def clean_warehouse(spark: SparkSession, data: Data) -> DataFrame:
     """Trial cleaning of all tables: an account of every row."""
-    return cleaning.clean_warehouse(open_trial(spark, data, *cleaning.CLEANED_TABLES)).rows
+    return cleaning.clean_warehouse(open_data(spark, data)).rows
 
 
 def apply_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the annual tables, once cleaned, could have their rules put in force: one row per table and rule."""
-    source = open_data(spark, data)
-    clean = partial(cleaning.cleaned, years=source.settings.years)
-    return constraints.apply_constraints(open_trial(spark, source, *cleaning.CLEANED_TABLES, prepare=clean)).rows
+    trial = open_data(spark, data)
+    cleaning.clean_tables(trial)
+    return constraints.apply_constraints(trial).rows
 
 
 def _clean(spark: SparkSession, data: Data, *chosen: tables.Table) -> list[DataFrame]:
-    trial = open_trial(spark, data, *chosen)
+    trial = open_data(spark, data)
     cleaning.clean_tables(trial, chosen)
     return [trial.warehouse.read(table) for table in chosen]

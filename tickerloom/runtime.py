@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -12,21 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Defaults that suit these jobs. Results do not depend on them.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A megabyte of compressed JSON is a second of parsing, so small shuffles are still worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Split a hot key of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached intermediate results, and the files written from them, shrink to fit their data.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams and the rebuild run the same plans again and again; the default of 100 would evict their code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "tickerloom") -> SparkSession:
-    """The session for a command-line run; the master and all sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``SESSION_DEFAULTS`` and any other ``settings``. Master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName("tickerloom").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the session's checkpoint folder, which every executor can reach.
 
-    Only a single-process session may leave that setting unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
         root = context.getCheckpointDir()

@@ -25,7 +25,7 @@ _DUMPS = {
 
 
 class Extract:
-    """Reads the dumps that lie beside the feeds in the shape of warehouse tables, like a warehouse that is read-only."""
+    """Reads the dumps in a folder in the shape of warehouse tables."""
 
     def __init__(self, folder: LandingArea):
         self._folder = folder
@@ -39,8 +39,10 @@ class Extract:
             return empty_frame(self._folder.spark, table.columns).select(*columns or "*")
         rows = self._folder.scan(_DUMPS[table.name])
         if _DUMPS[table.name] == _STATEMENTS:
-            needs_items = not columns or not set(columns).issubset(table.columns)
+            needs_items = not columns or not set(columns).issubset(_STATEMENTS.columns)
             items = self._folder.templates.items(table.label) if needs_items else []
             amounts = [f"get(amounts, {index}) AS {quoted(item)}" for index, item in enumerate(items)]
-            rows = rows.where(F.col("statement") == table.label).selectExpr(*table.columns, *amounts)
+            rows = rows.where(F.col("statement") == table.label).selectExpr("row_seq", *table.key, *amounts)
+        absent = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in rows.columns}
+        rows = rows.withColumns(absent) if absent else rows
         return rows.select(*columns) if columns else rows

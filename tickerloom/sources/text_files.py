@@ -9,19 +9,21 @@ from tickerloom.functions import quoted
 from tickerloom.functions.text import strip_white_space
 from tickerloom.operators.frames import Columns, ddl
 
+# A code point that Unicode reserves for never occurring in text. It switches off options that cannot be left empty.
+_NONCHARACTER = chr(0xFDD0)
+
 # RFC 4180 quoting, with nothing trimmed. A fixed line separator keeps carriage returns inside values.
 _LOSSLESS_CSV = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NONCHARACTER,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-# Null is written as nothing and empty text as "". The reader keeps them apart only if it is told of some other null
-# marker, so it is given one made of code points that Unicode reserves for never occurring in text.
-_UNUSED_NULL_MARKER = "".join(map(chr, range(0xFDD0, 0xFDD8)))
+# Null is written as nothing and empty text as "". The reader keeps them apart only if it has some other null marker.
+_CSV_READING = {**_LOSSLESS_CSV, "multiLine": True, "nullValue": _NONCHARACTER}
 
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -36,8 +38,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """Read CSV files with declared columns. A wrong header or an unreadable row fails the read."""
-    reader = spark.read.schema(ddl(columns)).options(**_LOSSLESS_CSV)
-    return reader.csv(folder, multiLine=True, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(ddl(columns)).options(**_CSV_READING)
+    return reader.csv(folder, enforceSchema=False, mode="FAILFAST")
 
 
 def write_json(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -57,10 +59,8 @@ def read_two_level_csv(spark: SparkSession, folder: str, columns: Columns) -> Da
     header is recognised by holding the first three declared names. Integers may be written like ``2021.0``.
     """
     cells = {f"cell_{index}": "string" for index in range(len(columns) + _SPARE_COLUMNS)}
-    reader = spark.read.schema(ddl(cells)).options(**_LOSSLESS_CSV)
-    lines = reader.csv(folder, multiLine=True, nullValue=_UNUSED_NULL_MARKER).selectExpr(
-        "_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells"
-    )
+    reader = spark.read.schema(ddl(cells)).options(**_CSV_READING)
+    lines = reader.csv(folder).selectExpr("_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells")
     names = F.transform("cells", lambda cell: strip_white_space(cell))
     is_header = F.size(F.array_except(F.lit(list(columns)[:3]), names)) == 0
     places = ", ".join(f"int(array_position(names, {name!r})) - 1" for name in columns)

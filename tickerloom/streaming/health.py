@@ -47,7 +47,7 @@ def count_responses(context: Context, responses: DataFrame) -> None:
     counts = [F.expr(count).alias(name) for name, count in _COUNTS.items()]
     outcomes = with_problem(responses).select("ingest_seq", clock_hour("fetched_at").alias("hour_start"), "request", *counts)
     with context.warehouse.change() as change, cached(drop_redeliveries(outcomes)) as batch:
-        counted = change.read(COUNTED_RESPONSES, partitions=change.partitions_touched(COUNTED_RESPONSES, batch))
+        counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, batch))
         new = change.append(COUNTED_RESPONSES, absent_from(counted, batch, COUNTED_RESPONSES.key))
         change.merge(FEED_HEALTH, _add_up(new), _add_up)
 

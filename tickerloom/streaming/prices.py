@@ -11,11 +11,11 @@ from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context
 from tickerloom.plans.prices import merge_bars
-from tickerloom.plans.quarantine import QUOTES, quarantine_responses
+from tickerloom.plans.quarantine import quarantine_responses
 from tickerloom.runtime import cached, run_together
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.streaming.runner import StreamJob
-from tickerloom.warehouse.tables import PRICES, Table
+from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, Table
 
 # The price table with the response that each bar came from, which is null for bars of the batch jobs.
 TRACED_PRICES = PRICES.with_columns({"ingest_seq": "bigint"})
@@ -54,7 +54,7 @@ def merge_quotes(context: Context, responses: DataFrame) -> None:
         run_together(
             context.spark,
             lambda: merge_bars(change, TRACED_PRICES, bars, version="ingest_seq"),
-            lambda: quarantine_responses(change, QUOTES, inspected),
+            lambda: quarantine_responses(change, FAILED_QUOTE_RESPONSES, inspected),
         )
 
 

@@ -8,11 +8,11 @@ from tickerloom.operators.merge import keep_last
 from tickerloom.operators.responses import inspect
 from tickerloom.operators.sheets import to_lines
 from tickerloom.plans.context import Context
-from tickerloom.plans.quarantine import STATEMENTS, quarantine_responses
+from tickerloom.plans.quarantine import quarantine_responses
 from tickerloom.runtime import cached, run_together
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.streaming.runner import StreamJob
-from tickerloom.warehouse.tables import BY_TICKER_SHARD, Table
+from tickerloom.warehouse.tables import BY_TICKER_SHARD, FAILED_STATEMENT_RESPONSES, Table
 
 # All years of a statement are one row, so a newer response replaces them together. A response without any year keeps
 # its row to hold off older ones, and a direct cash flow is kept in case a later indirect one comes without figures.
@@ -23,7 +23,7 @@ CURRENT_STATEMENTS = Table(
         "ticker": "string",
         "statement": "string",
         "ingest_seq": "bigint",
-        "sheets": "array<struct<year:int,amounts:map<string,double>>>",
+        "sheets": "array<struct<year:int,amounts:map<int,double>>>",
     },
     key=("ticker", "statement"),
     partition_by=BY_TICKER_SHARD,
@@ -48,7 +48,7 @@ def refresh_statements(context: Context, responses: DataFrame) -> None:
         run_together(
             context.spark,
             lambda: change.merge(CURRENT_STATEMENTS, fresh, newer_of),
-            lambda: quarantine_responses(change, STATEMENTS, inspected),
+            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
         )
 
 

@@ -1,11 +1,12 @@
 """The standard lines of each statement: which label is which item, and in what order they are shown."""
 
-from collections import Counter
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BALANCE = "balance"
@@ -30,12 +31,11 @@ _LOOKUP_SCHEMA = pa.schema(
         "item": pa.string(),
         "label": pa.string(),
         "occurrence": pa.int32(),
-        "is_heading": pa.bool_(),
         "report_type": pa.int32(),
         "repeated": pa.bool_(),
-        "heading": pa.string(),
     }
 )
+_LINE_TYPE = "struct<ordinal:int, item:string, label:string, is_heading:boolean, heading:string>"
 
 
 @dataclass(frozen=True, order=True)
@@ -70,6 +70,13 @@ class Templates:
     def items(self, statement: str) -> list[str]:
         return [line.item for line in self.lines(statement)]
 
+    def lines_of_item(self, item: str) -> list[TemplateLine]:
+        """The lines of an item in all statements that have it. Raises ``KeyError`` if none does."""
+        lines = [line for line in self._lines if line.item == item]
+        if not lines:
+            raise KeyError(f"no template has the item {item}")
+        return lines
+
     def label(self, statement: str, item: str) -> str:
         return {line.item: line.label for line in self.lines(statement)}[item]
 
@@ -78,18 +85,21 @@ class Templates:
         counts = Counter(line.label for line in self.lines(statement))
         return [label for label, count in counts.items() if count > 1]
 
-    def lookup(self, spark: SparkSession, items: Collection[str] | None = None) -> DataFrame:
-        """The lines, or only those of some items, as a broadcast table.
-
-        Each also has its statement's ``report_type``, whether its label is ``repeated``, and the item of the
-        ``heading`` that it stands under.
-        """
-        rows = []
-        for statement in dict.fromkeys(line.statement for line in self._lines):
-            repeated, heading = self.repeated_labels(statement), None
-            for line in self.lines(statement):
-                heading = line.item if line.is_heading else heading
-                if items is None or line.item in items:
-                    extras = {"report_type": REPORT_TYPES.get(statement), "repeated": line.label in repeated}
-                    rows.append({**asdict(line), **extras, "heading": heading})
+    def lookup(self, spark: SparkSession) -> DataFrame:
+        """The lines as a broadcast table, with their statement's ``report_type`` and whether the label is ``repeated``."""
+        counts = Counter((line.statement, line.label) for line in self._lines)
+        rows = [
+            vars(line) | {"report_type": REPORT_TYPES.get(line.statement), "repeated": counts[line.statement, line.label] > 1}
+            for line in self._lines
+        ]
         return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _LOOKUP_SCHEMA)))
+
+    def explode_lines(self) -> Column:
+        """A generator of the lines of each row's ``statement``, each with the item of the ``heading`` above it."""
+        by_statement, headings = defaultdict(list), {}
+        for line in self._lines:
+            if line.is_heading:
+                headings[line.statement] = line.item
+            by_statement[line.statement].append(vars(line) | {"heading": headings.get(line.statement)})
+        constant = F.from_json(F.lit(json.dumps(by_statement)), f"map<string, array<{_LINE_TYPE}>>")
+        return F.inline(constant[F.col("statement")])

@@ -10,13 +10,17 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as published. ``folders`` are relative to the warehouse; ``rules`` are the constraints in force."""
+    """A table as published. ``folders`` are relative to the warehouse; ``rules`` are the constraints in force.
+
+    In a branch, ``inherited`` is a SQL condition for the rows of the base's table that are still part of this one.
+    """
 
     columns: dict[str, str]
     key: list[str]
-    partition_by: str | None = None
+    partition_by: str = ""
     folders: list[str] = field(default_factory=list)
     rules: list[str] = field(default_factory=list)
+    inherited: str = ""
 
 
 @dataclass(frozen=True)

@@ -5,79 +5,98 @@ all of it visible together. Published files are never changed or removed. So a j
 replaces, a job that stops at any point leaves the tables as they were, and a DataFrame keeps the version it read.
 """
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
 from tickerloom.functions import quoted
-from tickerloom.operators.checks import broken_rules
-from tickerloom.operators.frames import Columns, ddl, empty_frame
+from tickerloom.operators.checks import require_rules
+from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
 from tickerloom.runtime import cached
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
-from tickerloom.warehouse.tables import COMPANIES, Table
+from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, Table
 
-# The number of partitions that a table sharded by ticker gets when it is created.
+# The number of partitions that a table sharded by ticker gets when it is created; by default, one per core.
 SHARDS_SETTING = "spark.tickerloom.shards"
 
 _PARTITION = "part"
 
 
-class RuleViolationError(Exception):
-    """A table breaks a rule. If it was part of a change, nothing of that change was published."""
-
-
 class ConcurrentChangeError(Exception):
     """Another job changed the same table first; nothing of this change was published, and it can be run again."""
 
 
+class Tables(Protocol):
+    """Anything that stored tables can be read from."""
+
+    def exists(self, table: Table) -> bool: ...
+
+    def read(self, table: Table, columns: Sequence[str] = ()) -> DataFrame: ...
+
+
 class Snapshot:
     """The tables of one manifest."""
 
-    def __init__(self, spark: SparkSession, root: Folder, tables: dict[str, StoredTable]):
-        self.spark = spark
-        self.root = root
+    def __init__(self, warehouse: "Warehouse", tables: dict[str, StoredTable]):
+        self.spark = warehouse.spark
+        self.root = warehouse.root
+        self.base = warehouse.base
         self.tables = tables
 
     def exists(self, table: Table) -> bool:
-        return table.name in self.tables
+        return table.name in self.tables or self._is_untouched_in_base(table)
 
-    def read(self, table: Table, columns: Sequence[str] = (), partitions: Collection | None = None) -> DataFrame:
-        """A table, or some of its columns or partitions. A table that does not exist reads as empty."""
-        stored = self._stored(table)
-        rows = self._scan(stored.columns, _folders_of(stored, partitions))
+    def read(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
+        """A table, or some of its columns. A table that does not exist reads as empty."""
+        if self._is_untouched_in_base(table):
+            return self.base.read(table, columns)
+        rows = self._rows(table, self._stored(table))
         return rows.select(*columns) if columns else rows
 
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        return self._rows(table, _select_partitions(self._stored(table), partitions, wanted=True))
+
+    def rules(self, table: Table) -> list[str]:
+        """The rules in force for a table."""
+        return self.tables[table.name].rules if table.name in self.tables else []
+
     def partitions(self, table: Table) -> set[str]:
         """The partitions of a table that hold rows."""
-        return {_partition_of(folder) for folder in self._stored(table).folders}
-
-    def partitions_touched(self, table: Table, rows: DataFrame) -> list[str]:
-        """The partitions of a table that ``rows`` belong in: at most one value per year, job or shard."""
-        values = rows.selectExpr(f"CAST({self._stored(table).partition_by} AS string)").distinct()
-        return [value for (value,) in values.collect()]
-
-    def check(self, name: str, rules: Collection[str], years: range, companies: DataFrame | None = None) -> None:
-        """Raise ``RuleViolationError`` if the named table breaks a rule. ``companies`` defaults to the stored list."""
-        stored = self.tables[name]
-        companies = self.read(COMPANIES) if companies is None else companies
-        checked = broken_rules(self._scan(stored.columns, stored.folders), stored.key, rules, companies, years)
-        if example := checked.where("size(broken) > 0").first():
-            key = {column: example[column] for column in stored.key}
-            raise RuleViolationError(f"{name} breaks {' and '.join(example.broken)} at {key}")
+        stored = self._stored(table)
+        if stored.inherited:
+            return self.partitions_touched(table, self.read(table))
+        return set(map(_partition_of, stored.folders))
+
+    def partitions_touched(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions of a table that ``rows`` belong in: at most one value per year, month or shard."""
+        values = rows.selectExpr(f"string({self._stored(table).partition_by})").distinct()
+        return {value for (value,) in values.collect()}
+
+    def _is_untouched_in_base(self, table: Table) -> bool:
+        return table.name not in self.tables and self.base is not None and self.base.exists(table)
 
     def _stored(self, table: Table) -> StoredTable:
-        """The table as published, plus any newly declared columns, which are null in its older folders."""
+        """The table as published or as it would be created. Newly declared columns are null in older folders."""
         if stored := self.tables.get(table.name):
             added = {name: sql_type for name, sql_type in table.columns.items() if name not in stored.columns}
             return replace(stored, columns={**stored.columns, **added})
         shards = self.spark.conf.get(SHARDS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        partition_by = table.partition_by and table.partition_by.format(shards=int(shards))
-        return StoredTable(dict(table.columns), list(table.key), partition_by)
+        new = StoredTable(dict(table.columns), list(table.key), (table.partition_by or "").format(shards=int(shards)))
+        if self._is_untouched_in_base(table):
+            return replace(new, columns=dict(self.base.read(table).dtypes), inherited="true")
+        return new
+
+    def _rows(self, table: Table, stored: StoredTable) -> DataFrame:
+        own = self._scan(stored.columns, stored.folders)
+        return union_all([own, self.base.read(table).where(stored.inherited)]) if stored.inherited else own
 
     def _scan(self, columns: Columns, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -98,21 +117,14 @@ class Change(Snapshot):
         self.tables[table.name] = self._stored(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if need be. Returns the added rows."""
-        return self.replace_partitions(table, rows, partitions=())
+        """Add rows, cast to the stored types, creating the table if need be. Returns the added rows."""
+        return self._write(table, self._stored(table), rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows."""
         stored, types = self._stored(table), dict(rows.dtypes)
-        columns = {name: types.get(name, declared) for name, declared in stored.columns.items()}
-        return self._write(table, replace(stored, columns=columns, folders=[]), rows)
-
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> DataFrame:
-        """Drop some partitions and add rows, cast to the stored types. Returns the added rows."""
-        stored = self._stored(table)
-        dropped = set(_folders_of(stored, partitions))
-        kept = [folder for folder in stored.folders if folder not in dropped]
-        return self._write(table, replace(stored, folders=kept), rows)
+        columns = {name: types.get(name, sql_type) for name, sql_type in stored.columns.items()}
+        return self._write(table, replace(stored, columns=columns, folders=[], inherited=""), rows)
 
     def merge(self, table: Table, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the partitions that ``source`` touches as ``combine(their rows, source)``. Returns the whole table.
@@ -121,23 +133,27 @@ class Change(Snapshot):
         """
         with cached(source):
             touched = self.partitions_touched(table, source)
-            untouched = self.read(table, partitions=self.partitions(table).difference(touched))
-            merged = combine(self.read(table, partitions=touched), source)
-            written = self.replace_partitions(table, merged, touched) if touched else merged.where("false")
-        return untouched.unionByName(written, allowMissingColumns=True)
+            others = _select_partitions(self._stored(table), touched, wanted=False)
+            merged = combine(self.read_partitions(table, touched), source)
+            written = self._write(table, others, merged) if touched else merged.where("false")
+        return union_all([self._rows(table, others), written])
+
+    def compact(self, table: Table, most_folders: int) -> None:
+        """Rewrite each partition that appends have spread over more than ``most_folders`` folders."""
+        stored = self._stored(table)
+        sizes = Counter(map(_partition_of, stored.folders))
+        crowded = [folder for folder in stored.folders if sizes[_partition_of(folder)] > most_folders]
+        if crowded:
+            others = replace(stored, folders=[folder for folder in stored.folders if folder not in crowded])
+            self._write(table, others, self._scan(stored.columns, crowded))
 
     def enforce(self, table: Table, rules: Collection[str]) -> None:
         """Put rules in force for all later changes. The caller has checked that the table keeps them."""
         stored = self._stored(table)
         self.tables[table.name] = replace(stored, rules=sorted({*stored.rules, *rules}))
 
-    def audit(self, rewritten: Collection[str], years: range) -> None:
-        """Check the rules in force on the rewritten tables. A new company list can break those of any table."""
-        for name, stored in self.tables.items():
-            if stored.rules and (name in rewritten or COMPANIES.name in rewritten):
-                self.check(name, stored.rules, years)
-
     def _write(self, table: Table, stored: StoredTable, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new folder and make the table ``stored`` plus that folder."""
         given = dict(rows.dtypes)
         columns = {**stored.columns, **{name: kind for name, kind in given.items() if name not in stored.columns}}
         values = {name: quoted(name) if name in given else table.defaults.get(name, "NULL") for name in columns}
@@ -146,8 +162,9 @@ class Change(Snapshot):
         # Sorting by key lets a reader of one ticker skip most row groups.
         folder = f"{table.namespace}/{table.short_name}/{uuid.uuid4().hex}"
         if stored.partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(stored.partition_by)).sortWithinPartitions(_PARTITION, *stored.key)
-            rows.write.partitionBy(_PARTITION).parquet(self.root.path(folder))
+            rows = rows.withColumn(_PARTITION, F.expr(stored.partition_by))
+            writer = rows.sortWithinPartitions(_PARTITION, *stored.key).write.partitionBy(_PARTITION)
+            writer.parquet(self.root.path(folder))
             folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{_PARTITION}=*")]
         else:
             rows.sortWithinPartitions(*stored.key).write.parquet(self.root.path(folder))
@@ -157,15 +174,21 @@ class Change(Snapshot):
 
 
 class Warehouse:
-    """The tables under one location. ``years`` is the range that a year rule allows at the time of this run."""
+    """The tables under one location. ``years`` is the range that a year rule allows at the time of this run.
+
+    With a ``base``, the warehouse is a branch for trial runs: its tables start out as those of the base, which is only
+    ever read, and the location receives just what jobs write.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, years: range):
+    def __init__(self, spark: SparkSession, location: str, years: range, base: Tables | None = None):
         self.spark = spark
         self.root = Folder(spark, location)
+        self.base = base
         self._years = years
+        self._publishing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, load_manifest(self.root).tables)
+        return Snapshot(self, load_manifest(self.root).tables)
 
     def exists(self, table: Table) -> bool:
         return self.snapshot().exists(table)
@@ -176,35 +199,51 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """A block whose writes are audited and published together when it ends without an error."""
-        base = load_manifest(self.root).tables
-        change = Change(self.spark, self.root, dict(base))
+        before = load_manifest(self.root).tables
+        change = Change(self, dict(before))
         yield change
+        changed = {name: stored for name, stored in change.tables.items() if stored != before.get(name)}
 
-        changed = {name: stored for name, stored in change.tables.items() if stored != base.get(name)}
-        if not changed:
-            return
-        rewritten = [name for name in changed if name not in base or base[name].folders != changed[name].folders]
-        change.audit(rewritten, self._years)
-        latest = load_manifest(self.root)
-        if conflicts := [name for name in changed if latest.tables.get(name) != base.get(name)]:
-            raise ConcurrentChangeError(f"changed meanwhile by another job: {', '.join(conflicts)}")
-        save_manifest(self.root, Manifest(latest.version + 1, {**latest.tables, **changed}, latest.finished_jobs))
+        def with_changes(latest: Manifest) -> Manifest:
+            if conflicts := [name for name in changed if latest.tables.get(name) != before.get(name)]:
+                raise ConcurrentChangeError(f"changed meanwhile by another job: {', '.join(conflicts)}")
+            return replace(latest, tables={**latest.tables, **changed})
+
+        if changed:
+            self._audit(change, before)
+            self._publish(with_changes)
 
     def finished_jobs(self) -> dict[str, str]:
         """The run date, in ISO form, for which each job last finished."""
         return load_manifest(self.root).finished_jobs
 
     def mark_finished(self, job: str, run_date: str) -> None:
-        latest = load_manifest(self.root)
-        save_manifest(self.root, Manifest(latest.version + 1, latest.tables, {**latest.finished_jobs, job: run_date}))
+        self._publish(lambda latest: replace(latest, finished_jobs={**latest.finished_jobs, job: run_date}))
+
+    def _audit(self, change: Change, before: dict[str, StoredTable]) -> None:
+        """Check the rules that were in force on each changed table. A new company list can break those of any."""
+        for table in CORE_TABLES:
+            rules = before[table.name].rules if table.name in before else []
+            if rules and any(change.tables.get(name) != before.get(name) for name in (table.name, COMPANIES.name)):
+                require_rules(table.name, change.read(table, table.key), rules, change.read(COMPANIES), self._years)
+
+    def _publish(self, update: Callable[[Manifest], Manifest]) -> None:
+        """Save ``update(newest manifest)`` as the next version, starting over if another process was faster."""
+        with self._publishing:
+            while True:
+                latest = load_manifest(self.root)
+                with suppress(FileExistsError):
+                    return save_manifest(self.root, replace(update(latest), version=latest.version + 1))
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
-def _folders_of(stored: StoredTable, partitions: Collection | None) -> list[str]:
-    if partitions is None:
-        return stored.folders
-    wanted = set(map(str, partitions))
-    return [folder for folder in stored.folders if _partition_of(folder) in wanted]
+def _select_partitions(stored: StoredTable, partitions: Collection[str], wanted: bool) -> StoredTable:
+    """The part of a table that lies in some ``partitions`` or, if they are not ``wanted``, outside them."""
+    folders = [folder for folder in stored.folders if (_partition_of(folder) in partitions) == wanted]
+    listed = ", ".join(map(repr, sorted(partitions)))
+    inside = f"array_contains(array({listed}), string({stored.partition_by}))"
+    inherited = stored.inherited and f"{stored.inherited} AND {inside} = {wanted}"
+    return replace(stored, folders=folders, inherited=inherited)

@@ -102,28 +102,22 @@ MERGED_PRICE_RESPONSES = Table(
     "ops.merged_price_responses", "merged_price_responses", {"ingest_seq": "bigint"}, key=("ingest_seq",)
 )
 
+
+def failed_tickers(job: str) -> Table:
+    """The tickers that a job could not load in its last run. Each job has its own, so that jobs never contend."""
+    columns = {"ticker": "string", "error": "string", "run_date": "date"}
+    return Table(f"ops.failures_of_{job}", f"failures_of_{job}", columns, key=("ticker",))
+
+
+def _failed_responses(name: str) -> Table:
+    response = {"fetched_at": "timestamp_ntz", "status": "int", "data": "string"}
+    columns = {"ingest_seq": "bigint", "ticker": "string", "problem": "string", **response}
+    return Table(f"ops.{name}", name, columns, key=("ingest_seq",))
+
+
 # What the jobs could not load, kept for the people who run them.
-FAILED_TICKERS = Table(
-    "ops.failed_tickers",
-    "failed_tickers",
-    {"job": "string", "ticker": "string", "error": "string", "run_date": "date"},
-    key=("job", "ticker"),
-    partition_by="job",
-)
-FAILED_RESPONSES = Table(
-    "ops.failed_responses",
-    "failed_responses",
-    {
-        "feed": "string",
-        "ingest_seq": "bigint",
-        "ticker": "string",
-        "problem": "string",
-        "fetched_at": "timestamp_ntz",
-        "status": "int",
-        "data": "string",
-    },
-    key=("feed", "ingest_seq"),
-)
+FAILED_STATEMENT_RESPONSES = _failed_responses("failed_statement_responses")
+FAILED_QUOTE_RESPONSES = _failed_responses("failed_quote_responses")
 FAILURE_REPORT = Table(
     "ops.failure_report",
     "failure_report",
