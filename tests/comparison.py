@@ -1,6 +1,8 @@
 """Comparing a query's result with the SQL that defines it."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,16 @@ def assert_matches_sql(result: DataFrame, folder: Path, statement: str) -> None:
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+def compare_all(spark, folder: Path, queries: dict[str, Callable], statements: dict[str, str]) -> dict[str, Future]:
+    """The finished comparison of each statement with the query of its name. One small query leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(queries[name](spark, str(folder)), folder, statements[name])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in statements}
+
+
 def _sorted_rows(table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     exact = [index for index, kind in enumerate(table.schema.types) if "double" not in str(kind)]

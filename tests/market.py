@@ -21,6 +21,7 @@ from tickerloom.templates import TemplateLine, Templates
 from tickerloom.warehouse import tables
 
 SETTINGS = Settings(run_date=date(2025, 11, 4))
+ALL_FEEDS = [value for value in vars(feeds).values() if isinstance(value, feeds.Feed)]
 
 _INCOME_SOURCES = {
     "net_revenue": "net_sales",
@@ -62,7 +63,9 @@ _DEFAULTS = {
 
 def arrow_table(columns: Columns | str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, columns: Columns | str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -113,7 +116,7 @@ class Market:
         self.spark = spark
         self.folder = folder / "landing"
         self._numbers = count(1)
-        for feed in feeds.ALL_FEEDS:
+        for feed in ALL_FEEDS:
             self.land(feed)
         self.land(feeds.LINE_TEMPLATES, *map(vars, TEMPLATE_LINES))
         self.context = Context.open(spark, str(self.folder), str(folder / "warehouse"), SETTINGS)

@@ -35,7 +35,9 @@ def test_tickers_lose_every_kind_of_white_space(check):
 
 
 def test_label_suffixes(check):
-    check(text.label_suffix("x"), {"x": -1, "x_2": 2, "x_010": 10, "x_1_2": -1, "x_": -1, "x_1234567890": -1, "x_2\n": -1})
+    check(
+        text.label_suffix("x"), {"x": -1, "x_2": 2, "x_010": 10, "x_1_2": -1, "x_": -1, "x_1234567890": -1, "x_2\n": -1}
+    )
     check(text.label_stem("x"), {"x": "x", "x_1_2": "x", "_3": ""})
 
 
@@ -71,11 +73,15 @@ def test_years_are_digits_alone(check):
 def test_volumes_are_formatted_twelve_wide(check):
     shown = {0.0: "0", -0.4: "0", 2.5: "2", 1234.5: "1,234", -1500.0: "-1,500", 999_999_999.0: "999,999,999"}
     shown |= {999_999_999.5: "###,###,###", -5e9: "-###,###,###"}
-    check(numbers.format_volume("x"), {None: None} | {volume: text.rjust(12) for volume, text in shown.items()}, "double")
+    check(
+        numbers.format_volume("x"), {None: None} | {volume: text.rjust(12) for volume, text in shown.items()}, "double"
+    )
 
 
 def test_only_real_iso_days_are_read(check):
-    invalid = dict.fromkeys(["2025-02-30T00:00:00", "04/11/2025", "2025-1-4", "2025-11-04 10:00", "0000-01-01", "", None])
+    invalid = dict.fromkeys(
+        ["2025-02-30T00:00:00", "04/11/2025", "2025-1-4", "2025-11-04 10:00", "0000-01-01", "", None]
+    )
     check(dates.parse_day("x"), {"2024-02-29T23:59:00": date(2024, 2, 29), "2025-11-04": date(2025, 11, 4), **invalid})
 
 

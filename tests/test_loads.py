@@ -97,7 +97,9 @@ def test_the_archive_takes_each_company_whole_or_not_at_all(market):
     )
     archive = archives.archive_quarters(market.context).rows
     assert rows_of(archive, "ticker", "quarter") == [("AAA", 1)]
-    assert market.stored(tables.failed_tickers("archive_quarters"), "ticker", "error") == [("BAD", "2024 Q2: malformed")]
+    assert market.stored(tables.failed_tickers("archive_quarters"), "ticker", "error") == [
+        ("BAD", "2024 Q2: malformed")
+    ]
 
     market.land(feeds.STATEMENT_RESPONSES, quarter("BAD", 2024, 2), quarter("AAA", 2024, 2))
     archive = archives.archive_quarters(market.context).rows
@@ -111,7 +113,8 @@ def test_refetched_quarters_get_a_new_load_time_and_bad_periods_are_refused(mark
     )
     periods = [(2024, 1), (2024, 2), (2024, 5), (2026, 1), (None, 1)]
     market.land(feeds.STATEMENT_RESPONSES, *[quarter("AAA", *period, fetched_at=new) for period in periods])
-    assert rows_of(archives.merge_refetched_quarters(market.context).rows, "year", "quarter", "inserted_at", "action") == [
+    archive = archives.merge_refetched_quarters(market.context).rows
+    assert rows_of(archive, "year", "quarter", "inserted_at", "action") == [
         (2023, 1, old, "kept"),
         (2024, 1, new, "updated"),
         (2024, 2, new, "inserted"),
@@ -129,7 +132,13 @@ def test_trailing_sums_cross_year_ends_but_never_gaps(spark, market):
 
 def test_cleaning_accounts_for_every_row_and_skips_missing_tables(market):
     market.store(tables.COMPANIES, {"ticker": " aaa", "company_name": "no"}, {"ticker": "AAA", "company_name": " ĐÁ "})
-    rows = [("AAA", "2019", 0.0), ("aaa ", " 2019", 0.0), ("AAA", "FY2020", 1.0), (None, "2020", 0.0), (None, "2020", 0.0)]
+    rows = [
+        ("AAA", "2019", 0.0),
+        ("aaa ", " 2019", 0.0),
+        ("AAA", "FY2020", 1.0),
+        (None, "2020", 0.0),
+        (None, "2020", 0.0),
+    ]
     market.store(
         tables.RATIOS.with_columns({"year": "string"}),
         *[{"row_seq": n, "ticker": ticker, "year": year, "roaa": roaa} for n, (ticker, year, roaa) in enumerate(rows)],
@@ -156,7 +165,9 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_jobs(market, monkeyp
     market.land(feeds.LISTING, {"symbol": "AAA"})
     market.land(feeds.INCOME_WIDE, {"ticker": "AAA", "year": 2020, "net_sales": 1.0})
     market.land(feeds.VENDOR_RATIOS, *[{"ticker": "AAA", "year": year, "pe": 1.0} for year in (2012, 2020)])
-    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 1, statement(("inventory", {2020: 1}))), quarter("AAA", 2021, 1))
+    market.land(
+        feeds.STATEMENT_RESPONSES, annual("AAA", 1, statement(("inventory", {2020: 1}))), quarter("AAA", 2021, 1)
+    )
     market.land(
         feeds.QUOTE_RESPONSES,
         quotes("AAA", "backfill", quote("2024-01-02", 1)),

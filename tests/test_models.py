@@ -93,7 +93,10 @@ def test_planted_errors_are_found_and_named(spark, market):
     scored = industries.ratio_anomalies(spark, market.context)
 
     errors = {row.ticker: row for row in scored.where("likely_error").collect()}
-    assert {ticker: row.suspect_ratio for ticker, row in errors.items()} == {"T1": "pb", f"T{strongest}": "gross_margin"}
+    assert {ticker: row.suspect_ratio for ticker, row in errors.items()} == {
+        "T1": "pb",
+        f"T{strongest}": "gross_margin",
+    }
     assert errors["T1"].expected_value == pytest.approx(60 + 10 * factors[1, 0], abs=3)
     assert rows_of(scored.where("ticker = 'BLANK'"), "ratios_known", "score", "suspect_ratio") == [(0, 0, None)]
 
@@ -104,7 +107,9 @@ def test_an_empty_ratio_table_has_no_anomalies(spark, market):
 
 def test_approximate_quantiles_are_values_of_nearly_the_right_rank(spark, data_root):
     folder, groups = data_root / "sf0.1", defaultdict(list)
-    for cell in run_sql(folder, f"{sql.definition('clean_ratio_cells')} WHERE value IS NOT NULL ORDER BY value").to_pylist():
+    for cell in run_sql(
+        folder, f"{sql.definition('clean_ratio_cells')} WHERE value IS NOT NULL ORDER BY value"
+    ).to_pylist():
         groups[cell["year"], cell["ratio"]].append(cell["value"])
 
     found = industries.approx_ratio_quantiles(spark, str(folder)).collect()
@@ -131,9 +136,10 @@ def test_active_tickers_are_exact_in_a_small_market(spark, data_root):
 
 
 def test_the_estimate_for_a_large_market_ignores_repeats_spelling_and_partitioning(spark):
-    feed = spark.range(0, 100_000, 1, 1).selectExpr("concat('T', id) AS ticker", "TIMESTAMP_NTZ '2024-05-02' AS time", "1 AS volume")
+    feed = spark.range(0, 100_000, 1, 1).selectExpr(
+        "concat('T', id) AS ticker", "TIMESTAMP_NTZ '2024-05-02' AS time", "1 AS volume"
+    )
     noisy = feed.union(feed.withColumn("ticker", F.lower("ticker"))).repartition(7)
-    estimates = {
-        row.active_tickers for rows in (feed, noisy) for row in active_tickers(rows, date(2024, 1, 1), date(2025, 1, 1)).collect()
-    }
+    year = (date(2024, 1, 1), date(2024, 12, 31))
+    estimates = {row.active_tickers for rows in (feed, noisy) for row in active_tickers(rows, *year).collect()}
     assert len(estimates) == 1 and estimates.pop() == pytest.approx(100_000, rel=0.05)

@@ -56,7 +56,8 @@ def test_catch_up_starts_at_the_mark_and_leaves_low_alone(market):
     after_one_run = market.stored(tables.PRICES)
     prices.catch_up_prices(market.context)
     assert market.stored(tables.PRICES) == after_one_run
-    assert by_day(prices.catch_up_each_ticker(market.context).rows, "low", "action")["LAG", "2025-01-02"] == (2, "inserted")
+    caught_up = prices.catch_up_each_ticker(market.context).rows
+    assert by_day(caught_up, "low", "action")["LAG", "2025-01-02"] == (2, "inserted")
 
 
 def test_catch_up_writes_nothing_to_an_empty_or_current_table(market):

@@ -89,7 +89,9 @@ def test_as_of_join_takes_the_latest_state_even_if_it_holds_null(spark, events,
         return since, states.get((ticker, since))
 
     state_rows = frame(spark, "ticker string, since int, value int", [(*key, value) for key, value in states.items()])
-    joined = timeseries.join_as_of(frame(spark, "ticker string, time int", events), state_rows, F.col("time"), F.col("since"))
+    joined = timeseries.join_as_of(
+        frame(spark, "ticker string, time int", events), state_rows, F.col("time"), F.col("since")
+    )
     assert rows_of(joined) == [(*event, *latest(*event)) for event in sorted(events)]
 
 

@@ -84,7 +84,9 @@ def land_company(market, ticker, years, balance=None, income=None, supplied=None
     """Land figures that are given per item as one value per year."""
 
     def by_year(figures):
-        return [{"ticker": ticker, "year": year, **{k: v[n] for k, v in figures.items()}} for n, year in enumerate(years)]
+        return [
+            {"ticker": ticker, "year": year, **{k: v[n] for k, v in figures.items()}} for n, year in enumerate(years)
+        ]
 
     market.land(feeds.VENDOR_RATIOS, *by_year(supplied or {"pe": [1.0] * len(years)}))
     if income:
@@ -100,9 +102,8 @@ def loaded(spark, tmp_path_factory) -> Market:
     land_company(market, "WORKED", [2019, 2020], BALANCE, INCOME, SUPPLIED)
     market.land(feeds.STATEMENT_RESPONSES, annual("WORKED", 3, statement(("cfo", {2019: 220_000, 2020: 310_000}))))
     closes = {"2019-12-31": 18.0, "2020-12-30": 32.4, "2020-12-31": math.nan, "2021-03-01": 40.0}
-    market.land(
-        feeds.PRICE_FEED, *[{"ticker": "WORKED", "time": datetime.fromisoformat(d), "close": c} for d, c in closes.items()]
-    )
+    bars = [{"ticker": "WORKED", "time": datetime.fromisoformat(day), "close": close} for day, close in closes.items()]
+    market.land(feeds.PRICE_FEED, *bars)
     years = [2020, 2021, 2022]
     land_company(market, "GROWTH", years, income={"net_sales": [100, None, 150], "parent_share": [-100, -50, -50]})
     land_company(market, "GAP", years, {"total_assets": [100, None, 300]}, {"net_result": [20, 20, 20]})

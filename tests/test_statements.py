@@ -36,7 +36,13 @@ def test_the_newest_usable_response_counts(market):
 
 
 def test_repeated_labels_are_numbered_by_line_whatever_their_years(market):
-    lines = [("cost", {}), ("inventory", {2020: 10}), (" cost\n", {2020: 7}), ("inventory", {2020: 20}), ("cost", {2020: 9})]
+    lines = [
+        ("cost", {}),
+        ("inventory", {2020: 10}),
+        (" cost\n", {2020: 7}),
+        ("inventory", {2020: 20}),
+        ("cost", {2020: 9}),
+    ]
     market.land(STATEMENT_RESPONSES, annual("AAA", 1, statement(*lines, ("Inventory", {2020: 99}))))
     assert known_values(market) == [
         ("AAA", "balance", 2020, "inventory", 15.0),
@@ -95,7 +101,9 @@ def test_the_direct_cash_flow_steps_in_only_without_indirect_rows(spark, market)
 
 
 def test_restatements_compare_each_response_with_the_usable_one_before(spark, market):
-    first, second = statement(("a", {2019: 1, 2020: 1, 2021: None})), statement(("a", {2020: None, 2021: None, 2022: 5}))
+    first, second = statement(("a", {2019: 1, 2020: 1, 2021: None})), statement(
+        ("a", {2020: None, 2021: None, 2022: 5})
+    )
     market.land(
         STATEMENT_RESPONSES,
         annual("AAA", 1, first, ingest_seq=1),
@@ -173,7 +181,9 @@ def trees() -> dict[str, list[dict]]:
 
 
 def documents_of(spark, trees):
-    return frame(spark, "ticker string, report_type int, data string", [(t, 1, json.dumps(b)) for t, b in trees.items()])
+    return frame(
+        spark, "ticker string, report_type int, data string", [(t, 1, json.dumps(b)) for t, b in trees.items()]
+    )
 
 
 def test_parent_chains_match_a_plain_walk(spark, trees):

@@ -24,7 +24,9 @@ def assert_replay_changes_nothing(market, job) -> None:
 def test_a_late_response_never_overwrites_a_newer_one(market):
     market.list_companies("AAA")
     market.store(tables.PRICES, bar("AAA", "2024-01-02", 1.0), bar("AAA", "2025-01-02", 1.0))
-    market.land(QUOTE_RESPONSES, quotes("AAA", "today", quote("2025-01-02", 8), quote("2025-01-02", None), ingest_seq=200))
+    market.land(
+        QUOTE_RESPONSES, quotes("AAA", "today", quote("2025-01-02", 8), quote("2025-01-02", None), ingest_seq=200)
+    )
     PRICE_UPSERT.catch_up(market.context)
 
     late = quotes("AAA", "backfill", quote("2025-01-02", 9), quote("2025-01-03", 3), ingest_seq=100)
@@ -41,7 +43,9 @@ def test_the_board_keeps_the_two_newest_days(market):
     market.land(QUOTE_RESPONSES, poll(4, 40, 5), poll(4, None, 6), poll(1, 10, 1))
     LATEST_QUOTE.catch_up(market.context)
     market.land(QUOTE_RESPONSES, poll(4, 39, 4), poll(3, 30, 9), poll(2, 20, 10))
-    assert rows_of(LATEST_QUOTE.catch_up(market.context)) == [("AAA", date(2025, 11, 4), 40, 100, date(2025, 11, 3), 30)]
+    assert rows_of(LATEST_QUOTE.catch_up(market.context)) == [
+        ("AAA", date(2025, 11, 4), 40, 100, date(2025, 11, 3), 30)
+    ]
     assert_replay_changes_nothing(market, LATEST_QUOTE)
 
 
@@ -59,10 +63,14 @@ def test_a_correction_to_null_brings_back_the_earlier_close(market):
 def test_statements_follow_the_newest_usable_response(market):
     def after(*responses):
         market.land(STATEMENT_RESPONSES, *responses)
-        return rows_of(STATEMENT_REFRESH.catch_up(market.context).where("item = 'cfo'"), "statement", "year", "ingest_seq")
+        return rows_of(
+            STATEMENT_REFRESH.catch_up(market.context).where("item = 'cfo'"), "statement", "year", "ingest_seq"
+        )
 
     def cash_flow(report_type, ingest_seq, *years, **envelope):
-        return annual("AAA", report_type, statement(("cfo", dict.fromkeys(years, 1))), ingest_seq=ingest_seq, **envelope)
+        return annual(
+            "AAA", report_type, statement(("cfo", dict.fromkeys(years, 1))), ingest_seq=ingest_seq, **envelope
+        )
 
     assert after(cash_flow(4, 20, 2020), cash_flow(3, 30, 2019)) == [("cash_indirect", 2020, 20)]
     assert after(cash_flow(4, 25, 2021), cash_flow(4, 40, 2022, status=503)) == [("cash_indirect", 2021, 25)]

@@ -6,19 +6,22 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.market import SETTINGS, annual, bar, frame, quote, quotes, rows_of, statement
-from tickerloom.plans import delivery, fetching, prices
+from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, frame, quote, quotes, rows_of, statement
+from tickerloom.plans import delivery, fetching, prices, setup
 from tickerloom.sources import feeds, text_files
 from tickerloom.sources.database import SETTINGS_PREFIX, configured_database, embedded_database
 from tickerloom.sources.fetchers import calling_fetcher, recorded_fetcher
+from tickerloom.sources.labelled_database import LabelledDatabase
 from tickerloom.sources.landing import LandingArea
+from tickerloom.templates import TemplateLine, Templates
 from tickerloom.warehouse import tables
 
 
 def test_csv_keeps_every_character_and_tells_null_from_empty(spark, tmp_path):
     rng = random.Random(1)
-    awkward = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "đ", "e\N{COMBINING ACUTE ACCENT}", "\N{ROCKET}", "0", "\0"]
+    awkward = "\",\\\n\r \t#'0đ\N{COMBINING ACUTE ACCENT}\N{ROCKET}\0"
     texts = [None, "", '""', "\\N", "null", "007", "a\r\nb"]
     texts += ["".join(rng.choices(awkward, k=rng.randint(1, 5))) for _ in range(3000)]
     columns = {"number": "bigint", "first": "string", "last": "string"}
@@ -41,7 +44,9 @@ def test_json_landing_keeps_microseconds_and_reads_only_the_folders_asked_for(sp
 
 
 def test_each_two_level_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Meta,Meta,Meta,Value\n ingest_seq , ticker,year , pe \n1, aa ,2021.0,1.5\n2,"",,NaN\n')
+    (tmp_path / "a.csv").write_text(
+        'Meta,Meta,Meta,Value\n ingest_seq , ticker,year , pe \n1, aa ,2021.0,1.5\n2,"",,NaN\n'
+    )
     (tmp_path / "b.csv").write_text("Value,,Meta,,\npe,extra,year,ticker,ingest_seq\n,9,2020,year,9007199254740993\n")
     columns = {"ingest_seq": "bigint", "ticker": "string", "year": "int", "pe": "double", "pb": "double"}
     read = text_files.read_two_level_csv(spark, str(tmp_path), columns)
@@ -64,10 +69,27 @@ def test_the_database_gives_back_exactly_what_was_published(spark, market, tmp_p
     market.store(tables.PRICES, odd, bar("AAA", "2020-01-01", math.nan), bar("AAA ", "2020-01-01", -math.inf))
     database = embedded_database(spark, str(tmp_path / "database"))
     for _ in range(2):
-        published = delivery.publish_prices(market.context, database).rows
+        published = delivery.publish_table(market.context, database, tables.PRICES).rows
     assert repr(rows_of(published, *tables.PRICES.columns)) == repr(market.stored(tables.PRICES))
 
 
+def test_a_database_with_labelled_columns_is_taken_over(spark, market, tmp_path):
+    long_label = "1. " + "đ" * 40
+    templates = Templates([*TEMPLATE_LINES, TemplateLine("balance", 99, "goodwill", long_label)])
+    database = embedded_database(spark, str(tmp_path / "database"))
+    dumped = {
+        tables.COMPANIES.name: {"Ticker": "AAA", "Company Name": "a", "Industry Name": "b"},
+        tables.BALANCE.name: {"year": "2020", "cost_1": 2.0, long_label[:33]: 3.0, "Other": 4.0, "Ticker": "AAA"},
+    }
+    for name, row in dumped.items():
+        database.replace_table(name, spark.range(1).select(*[F.lit(value).alias(key) for key, value in row.items()]))
+
+    source = LabelledDatabase(spark, database, templates, [tables.COMPANIES, tables.BALANCE])
+    setup.import_tables(source, market.warehouse)
+    assert market.stored(tables.COMPANIES) == [("AAA", "a", "b")]
+    assert market.stored(tables.BALANCE, "year", "tangible_cost", "leased_cost", "goodwill") == [("2020", None, 2, 3)]
+
+
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     assert configured_database(spark) is None
     session = spark.newSession()
@@ -81,7 +103,9 @@ def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
 
 def test_an_export_is_replaced_by_its_rerun_and_read_by_company(spark, market, tmp_path):
     market.list_companies("AAA", "BBB", "CCC")
-    market.land(feeds.PRICE_FEED, *[{"ticker": t, "time": datetime(2025, 1, 2), "close": 1.0} for t in ("AAA", "BBB", "CCC")])
+    market.land(
+        feeds.PRICE_FEED, *[{"ticker": t, "time": datetime(2025, 1, 2), "close": 1.0} for t in ("AAA", "BBB", "CCC")]
+    )
     location = str(tmp_path / "export")
     delivery.export_bundles(market.context, location)
     market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 3, statement(("cfo", {2020: 0.1}))))

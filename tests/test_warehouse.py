@@ -23,7 +23,9 @@ def test_a_missing_table_reads_as_empty_with_its_declared_columns(market):
 
 def test_a_failed_change_publishes_none_of_its_writes(spark, market):
     market.list_companies("AAA")
-    failing = spark.range(4).select(F.raise_error("lost").cast("string").alias("ticker"), F.current_date().alias("date"))
+    failing = spark.range(4).select(
+        F.raise_error("lost").cast("string").alias("ticker"), F.current_date().alias("date")
+    )
     with pytest.raises(PySparkException), market.warehouse.change() as change:
         change.replace(tables.COMPANIES, frame(spark, "ticker string", [("BBB",)]))
         change.append(tables.PRICES, failing)
@@ -31,6 +33,13 @@ def test_a_failed_change_publishes_none_of_its_writes(spark, market):
     assert not market.warehouse.exists(tables.PRICES)
 
 
+def test_a_row_without_its_key_or_with_a_fifth_quarter_is_refused(market):
+    bad_rows = [(tables.PRICES, {"ticker": "AAA"}), (tables.QUARTERLY, {"ticker": "AAA", "year": 2024, "quarter": 5})]
+    for table, row in bad_rows:
+        with pytest.raises(PySparkException, match="fails the check"):
+            market.store(table, row)
+
+
 def test_a_reader_keeps_the_version_that_it_opened(market):
     market.list_companies("AAA")
     opened = market.warehouse.read(tables.COMPANIES, ["ticker"])
@@ -65,7 +74,9 @@ def test_rules_come_into_force_for_all_tables_or_none(market):
     market.list_companies("AAA")
     market.store(tables.INCOME, {"row_seq": 1, "ticker": "AAA", "year": 2020})
     keys = [("AAA", 2020), ("AAA", 2020), (None, 2020), ("aaa", 2021), ("AAA", 2030)]
-    market.store(tables.RATIOS, *[{"row_seq": n, "ticker": ticker, "year": year} for n, (ticker, year) in enumerate(keys)])
+    market.store(
+        tables.RATIOS, *[{"row_seq": n, "ticker": ticker, "year": year} for n, (ticker, year) in enumerate(keys)]
+    )
 
     report = constraints.apply_constraints(market.context).rows
     assert report.where("NOT enforced").count() == 15
@@ -99,7 +110,9 @@ def test_a_branch_combines_its_own_writes_with_what_it_inherits(spark, market):
     branch = Context.trial(market.context.landing, market.warehouse.snapshot(), market.context.settings).warehouse
     with branch.change() as change:
         change.append(tables.PRICES, frame(spark, tables.PRICES.columns, [bar("BBB", "2023-01-02", 3.0)]))
-        change.merge(tables.PRICES, frame(spark, tables.PRICES.columns, [bar("CCC", "2024-01-02", 4.0)]), lambda _, new: new)
+        change.merge(
+            tables.PRICES, frame(spark, tables.PRICES.columns, [bar("CCC", "2024-01-02", 4.0)]), lambda _, new: new
+        )
     assert rows_of(branch.read(tables.PRICES), "close") == [(1,), (3,), (4,)]
     assert market.stored(tables.PRICES, "close") == [(1,), (2,)]
 
@@ -107,7 +120,9 @@ def test_a_branch_combines_its_own_writes_with_what_it_inherits(spark, market):
 def test_tables_can_be_queried_in_sql(spark, market):
     setup.set_up_warehouse(market.context)
     market.store(tables.PRICES, bar("AAA", "2024-01-02", 1.0), bar("AAA", "2025-01-02", 2.0))
-    market.store(tables.PRICES.with_columns({"ingest_seq": "bigint"}), {**bar("AAA", "2025-01-03", 3.0), "ingest_seq": 7})
+    market.store(
+        tables.PRICES.with_columns({"ingest_seq": "bigint"}), {**bar("AAA", "2025-01-03", 3.0), "ingest_seq": 7}
+    )
     publish_views(market.warehouse.snapshot(), prefix="test_")
     newest = "SELECT date, ingest_seq FROM test_raw.daily_price_history WHERE ticker = 'AAA' ORDER BY date DESC LIMIT 2"
     assert rows_of(spark.sql(newest)) == [(date(2025, 1, 2), None), (date(2025, 1, 3), 7)]

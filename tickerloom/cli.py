@@ -30,15 +30,16 @@ from tickerloom.plans.context import Context, JobResult
 from tickerloom.queries.index import all_queries
 from tickerloom.runtime import build_session
 from tickerloom.settings import Settings
-from tickerloom.sources.database import SETTINGS_PREFIX, configured_database
+from tickerloom.sources.database import SETTINGS_PREFIX, Database, configured_database
 from tickerloom.sources.extract import Extract
 from tickerloom.sources.fetchers import calling_fetcher
-from tickerloom.sources.landing import LandingArea
+from tickerloom.sources.labelled_database import LabelledDatabase
+from tickerloom.sources.landing import FILES_PER_BATCH, LandingArea
 from tickerloom.streaming.health import HOURLY_HEALTH
 from tickerloom.streaming.prices import LATEST_QUOTE, PRICE_UPSERT, YEAR_END_CLOSE
 from tickerloom.streaming.statements import STATEMENT_REFRESH
 from tickerloom.warehouse.catalog import publish_views
-from tickerloom.warehouse.tables import PRICES
+from tickerloom.warehouse.tables import CORE_TABLES
 
 
 def _by_name(*functions: Callable) -> dict[str, Callable]:
@@ -71,6 +72,7 @@ JOBS = _by_name(
     constraints.apply_constraints,
 )
 MODELS = _by_name(learning.forecast_losses, learning.cluster_peers, learning.find_ratio_anomalies)
+TABLES = {table.label: table for table in CORE_TABLES}
 STREAMS = {job.name: job for job in (PRICE_UPSERT, LATEST_QUOTE, YEAR_END_CLOSE, STATEMENT_REFRESH, HOURLY_HEALTH)}
 
 
@@ -90,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, choices: Mapping[str, Callable] | None = None, shows_rows: bool = False):
-        summaries = [f"{choice}\n    {function.__doc__.splitlines()[0]}" for choice, function in (choices or {}).items()]
+        summaries = [f"{key}\n    {choice.__doc__.splitlines()[0]}" for key, choice in (choices or {}).items()]
         added = commands.add_parser(
             name, help=command.__doc__, epilog="\n".join(summaries), formatter_class=argparse.RawTextHelpFormatter
         )
@@ -104,22 +106,24 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add("setup", _set_up)
-    add("import", _import).add_argument("folder", help="folder of the extract")
+    imported = add("import", _import)
+    imported.add_argument("folder", nargs="?", help="folder of an extract; default: the configured database")
+    imported.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
     add("rebuild", _rebuild)
     add("run", _run, JOBS)
     stream = add("stream", _stream, {name: job.apply_batch for name, job in STREAMS.items()})
     stream.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch")
     fetch = add("fetch", _fetch)
     fetch.add_argument("kind", choices=fetching.KINDS)
-    fetch.add_argument("--call", required=True, type=pkgutil.resolve_name, help="module:function that makes one request")
+    fetch.add_argument("--call", required=True, type=pkgutil.resolve_name, help="module:function for one request")
     fetch.add_argument("--connections", type=int, default=8, help="the most requests at a time")
     fetch.add_argument("--pause", type=float, default=0.0, help="seconds that a connection waits between requests")
     add("query", _query, all_queries(), shows_rows=True)
     add("sql", _sql, shows_rows=True).add_argument("statement")
     add("learn", _learn, MODELS, shows_rows=True).add_argument("model_path", help="new folder for the model")
     add("export", _export).add_argument("folder")
-    add("publish", _publish).add_argument("--table", default=PRICES.short_name)
+    add("publish", _publish).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
     add("compact", _compact)
     add("status", _status)
     return parser
@@ -133,7 +137,12 @@ def _set_up(context: Context, _: argparse.Namespace) -> None:
 
 def _import(context: Context, arguments: argparse.Namespace) -> None:
     """take over the tables of an existing warehouse"""
-    setup.import_tables(Extract(LandingArea(context.spark, arguments.folder)), context.warehouse)
+    tables = [TABLES[label] for label in arguments.tables]
+    if arguments.folder:
+        source = Extract(LandingArea(context.spark, arguments.folder))
+    else:
+        source = LabelledDatabase(context.spark, _database(context), context.landing.templates, tables)
+    setup.import_tables(source, context.warehouse, tables)
 
 
 def _rebuild(context: Context, _: argparse.Namespace) -> None:
@@ -180,11 +189,10 @@ def _export(context: Context, arguments: argparse.Namespace) -> None:
 
 
 def _publish(context: Context, arguments: argparse.Namespace) -> None:
-    """replace a table of the configured database by the price history"""
-    database = configured_database(context.spark)
-    if database is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to name the database")
-    delivery.publish_prices(context, database, arguments.table)
+    """replace tables of the configured database by those of the warehouse"""
+    database = _database(context)
+    for label in arguments.tables:
+        delivery.publish_table(context, database, TABLES[label])
 
 
 def _compact(context: Context, _: argparse.Namespace) -> None:
@@ -198,6 +206,13 @@ def _status(context: Context, _: argparse.Namespace) -> None:
     rebuild.summarize(context.warehouse.snapshot()).show()
 
 
+def _database(context: Context) -> Database:
+    database = configured_database(context.spark)
+    if database is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to name the database")
+    return database
+
+
 def _report(result: JobResult) -> DataFrame:
     print(json.dumps(result.counts))
     return result.rows

@@ -19,9 +19,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
-    def create_folder(self, name: str) -> None:
-        self._files.mkdirs(self._resolve(name))
-
     def names(self, pattern: str) -> list[str]:
         """The last components of the paths that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

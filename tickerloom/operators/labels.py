@@ -23,11 +23,12 @@ def natural_order(lines: DataFrame, repeated_labels: Sequence[str]) -> DataFrame
     """Number the ``repeated_labels`` of one statement and rank its lines so that ``x_2`` precedes ``x_10``."""
     label = F.col("label")
     numbered = F.when(label.isin(list(repeated_labels)), number_label(label, "occurrence")).otherwise(label)
+    naturally = Window.partitionBy("ticker").orderBy("stem", "suffix", "position")
     return (
         lines.select("ticker", "position", numbered.alias("numbered_label"))
         .distinct()
         .withColumns({"stem": label_stem("numbered_label"), "suffix": label_suffix("numbered_label")})
-        .withColumn("sort_rank", F.row_number().over(Window.partitionBy("ticker").orderBy("stem", "suffix", "position")))
+        .withColumn("sort_rank", F.row_number().over(naturally))
     )
 
 
@@ -40,13 +41,13 @@ def unknown_labels(lines: DataFrame, templates: Templates) -> DataFrame:
     choices = standard.groupBy("report_type").agg(F.collect_list(F.struct("label", "ordinal", "item")).alias("choices"))
     nearest = """
         array_min(transform(choices, choice ->
-            struct(levenshtein(label, choice.label) AS distance, choice.ordinal, choice.item AS item))) AS nearest
+            struct(levenshtein(label, choice.label) AS distance, choice.ordinal, choice.item AS nearest_item)))
     """
     return (
         lines.join(standard, ["report_type", "label"], "left_anti")
         .groupBy("report_type", "label")
         .agg(F.count_distinct("ticker").alias("tickers"), F.count("value").alias("values_lost"))
         .join(F.broadcast(choices), "report_type", "left")
-        .selectExpr("*", nearest)
-        .selectExpr("report_type", "label", "tickers", "values_lost", "nearest.item AS nearest_item", "nearest.distance")
+        .withColumn("nearest", F.expr(nearest))
+        .selectExpr("report_type", "label", "tickers", "values_lost", "nearest.nearest_item", "nearest.distance")
     )

@@ -1,6 +1,6 @@
 """Quarterly income statements: which quarters to fetch, which to archive, and what the archive says."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies, quoted
@@ -63,7 +63,8 @@ def screen_quarters(responses: DataFrame, tickers: DataFrame, years: range) -> D
     """
     last = keep_last(in_grid(responses, years).drop("report_type"), QUARTER_KEY)
     fatal = F.when(F.col("problem").isin(*_FATAL_PROBLEMS), F.format_string("%d Q%d: %s", "year", "quarter", "problem"))
-    return with_problem(only_tickers(last, tickers)).withColumn("error", F.min(fatal).over(Window.partitionBy("ticker")))
+    first_fatal = F.min(fatal).over(Window.partitionBy("ticker"))
+    return with_problem(only_tickers(last, tickers)).withColumn("error", first_fatal)
 
 
 def accepted_quarters(screened: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def trailing_four_quarters(panel: DataFrame) -> DataFrame:
     calendar = Window.partitionBy("ticker").orderBy("quarter_number")
     twelve_months, year_before = calendar.rangeBetween(-3, 0), calendar.rangeBetween(-4, -4)
 
-    def trailing(item: str):
+    def trailing(item: str) -> Column:
         return F.when(F.count(item).over(twelve_months) == len(QUARTERS), F.sum(item).over(twelve_months))
 
     return panel.withColumn("quarter_number", F.expr("year * 4 + quarter")).select(

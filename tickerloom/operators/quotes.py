@@ -22,6 +22,9 @@ CATCH_UP_VOLUME_KEY = "volume"
 # The kinds of request: a company's whole history, the days since the last load, and a poll during the session.
 BACKFILL, CATCH_UP, TODAY = "backfill", "catch_up", "today"
 
+# The order in which quotes landed: by response, then by place in the response.
+LANDING_ORDER = ("ingest_seq", "position")
+
 
 def of_request(responses: DataFrame, request: str) -> DataFrame:
     return responses.where(F.col("request") == request)
@@ -116,11 +119,9 @@ def look_up_day(responses: DataFrame, day: date) -> DataFrame:
     # A plain text search spares most bodies the parser. Only an escape could hide the day from it.
     body = F.col("data")
     candidates = distinct_usable(responses.where(body.contains(day.isoformat()) | body.contains("\\u00")))
-    return (
-        _elements(candidates, keep_number_spelling("data", keys), keys)
-        .where(day_text("quote.date") == day.isoformat())
-        .selectExpr("ticker", "ingest_seq", "position", *[f"quote.{key} AS {name}_text" for name, key in fields.items()])
-    )
+    quotes = _elements(candidates, keep_number_spelling("data", keys), keys)
+    texts = [f"quote.{key} AS {name}_text" for name, key in fields.items()]
+    return quotes.where(day_text("quote.date") == day.isoformat()).selectExpr("ticker", *LANDING_ORDER, *texts)
 
 
 def preview(documents: DataFrame, quotes: int = 5) -> DataFrame:

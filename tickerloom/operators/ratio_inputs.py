@@ -7,6 +7,7 @@ skip the years for which the vendor supplies nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import nan_to_null
 from tickerloom.operators.sheets import ANNUAL_KEY
 from tickerloom.operators.timeseries import with_average_balances, with_growth
 
@@ -50,7 +51,7 @@ def align_on_year(supplied: DataFrame, *panels: DataFrame) -> DataFrame:
 
 
 def market_cap() -> Column:
-    return F.col("share_price") * F.col("shares")
+    return nan_to_null(F.col("share_price") * F.col("shares"))
 
 
 def is_reported() -> Column:

@@ -150,7 +150,7 @@ def daily_valuation(bars: DataFrame, figures: DataFrame, par_value: float, price
     )
     prices = bars.select("ticker", "date", (F.col("close") * price_unit).alias("share_price"))
     valued = join_as_of(prices, fiscal_years, F.year("date"), F.col("fiscal_year") + 1)
-    return valued.withColumn("market_cap", nan_to_null(market_cap())).select(
+    return valued.withColumn("market_cap", market_cap()).select(
         "ticker",
         "date",
         "fiscal_year",

@@ -63,11 +63,11 @@ def to_matrix(sheets: DataFrame, templates: Templates, years: range) -> DataFram
     Years are put side by side while the amounts are still maps, so the lines are never shuffled.
     """
     side_by_side = sheets.groupBy("ticker", "statement").agg(
-        *[F.expr(f"first(amounts) FILTER (WHERE year = {year}) AS y{year}") for year in years]
+        F.map_from_entries(F.collect_list(F.struct("year", "amounts"))).alias("by_year")
     )
     return side_by_side.select("*", templates.explode_lines()).selectExpr(
         *("ticker", "statement", "ordinal", "item", "label", "is_heading", "heading"),
-        *[f"y{year}[ordinal] AS y{year}" for year in years],
+        *[f"by_year[{year}][ordinal] AS y{year}" for year in years],
     )
 
 

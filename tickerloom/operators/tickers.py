@@ -19,9 +19,9 @@ def with_normal_ticker(rows: DataFrame, column: str = "ticker") -> DataFrame:
     return rows.where(has_content(column)).withColumn(column, normal_ticker(column))
 
 
-def distinct_tickers(rows: DataFrame, column: str = "ticker") -> DataFrame:
+def distinct_tickers(rows: DataFrame) -> DataFrame:
     """The tickers that occur in ``rows``, each once in its normal spelling."""
-    return with_normal_ticker(rows.selectExpr(f"{column} AS ticker")).distinct()
+    return with_normal_ticker(rows.select("ticker")).distinct()
 
 
 def only_tickers(rows: DataFrame, tickers: DataFrame | None) -> DataFrame:
@@ -58,7 +58,7 @@ def pending_by_loader(companies: DataFrame, targets: Mapping[str, DataFrame]) ->
 
 def exchange_tickers(members: DataFrame, exchanges: Sequence[str]) -> DataFrame:
     """The tickers that trade on at least one of the exchanges."""
-    return distinct_tickers(members.where(F.col("exchange").isin(*exchanges)), "symbol")
+    return members.where(F.col("exchange").isin(*exchanges)).select(normal_ticker("symbol").alias("ticker")).distinct()
 
 
 def eligible_listing(listing: DataFrame, listed: DataFrame, excluded_types: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
 from tickerloom.functions.numbers import is_finite, within
-from tickerloom.operators.merge import drop_redeliveries, keep_last
+from tickerloom.operators.merge import keep_last
 from tickerloom.operators.sheets import ANNUAL_KEY
 from tickerloom.operators.tickers import with_normal_ticker
 from tickerloom.templates import INCOME, Templates
@@ -41,15 +41,15 @@ def vendor_metrics(feed: DataFrame) -> list[str]:
 
 def melt_vendor_ratios(feed: DataFrame) -> DataFrame:
     """One row per delivered row and metric, with NaN as null."""
-    melted = drop_redeliveries(feed).unpivot(["ingest_seq", *ANNUAL_KEY], vendor_metrics(feed), "metric", "value")
+    melted = feed.distinct().unpivot(["ingest_seq", *ANNUAL_KEY], vendor_metrics(feed), "metric", "value")
     return melted.selectExpr("ingest_seq", "metric", *ANNUAL_KEY, "nanvl(value, NULL) AS value")
 
 
 def vendor_means(feed: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per ticker and year, the mean of each metric over the vendor's revisions."""
+    """Per ticker and year, the mean of each metric over the vendor's revisions, each counted once."""
     known = with_normal_ticker(feed.where("year IS NOT NULL")).select("ingest_seq", *ANNUAL_KEY, *metrics)
     means = [F.expr(f"avg(nanvl({name}, NULL)) AS {name}") for name in metrics]
-    return drop_redeliveries(known).groupBy(*ANNUAL_KEY).agg(*means)
+    return known.distinct().groupBy(*ANNUAL_KEY).agg(*means)
 
 
 def supplied_ratios(feed: DataFrame, skipped_years: range) -> DataFrame:

@@ -51,7 +51,8 @@ def clean_warehouse(context: Context) -> JobResult:
         "table_name", {table.label: after.read(table).agg(F.count("*").alias("rows_after")) for table in CLEANED_TABLES}
     )
     entries = union_all([survivors, *_losses(before, context.settings.years)])
-    return JobResult(entries.groupBy("table_name").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _ACCOUNT]))
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _ACCOUNT]
+    return JobResult(entries.groupBy("table_name").agg(*totals))
 
 
 def _losses(before: Snapshot, years: range) -> list[DataFrame]:

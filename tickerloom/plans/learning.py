@@ -8,7 +8,7 @@ from tickerloom.models import anomalies, losses, peers
 from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, save
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,8 @@ def cluster_peers(context: Context, model_path: str, clusters: int = 8) -> JobRe
     """Each company's peer cluster and its distance from the cluster's centre. The centres are saved as Parquet."""
     features = materialize(peers.rank_features(datasets.clean_ratios(context)), "peer-features")
     assigned = peers.assign_clusters(features, clusters)
-    centres = peers.cluster_centres(assigned)
-    centres.write.parquet(model_path)
-    return JobResult(peers.with_distance(assigned, context.spark.read.schema(centres.schema).parquet(model_path)))
+    centres = save(peers.cluster_centres(assigned), model_path)
+    return JobResult(peers.with_distance(assigned, centres))
 
 
 def find_ratio_anomalies(context: Context, model_path: str) -> JobResult:
@@ -43,6 +42,5 @@ def find_ratio_anomalies(context: Context, model_path: str) -> JobResult:
     ratios = materialize(named.join(industries, "ticker", "left"), "ratios-by-industry")
     scales = anomalies.market_scales(ratios, RATIO_NAMES)
     standardised = anomalies.standardise(ratios, scales)
-    profiles = anomalies.learn_profiles(standardised)
-    profiles.write.parquet(model_path)
-    return JobResult(anomalies.score(standardised, context.spark.read.schema(profiles.schema).parquet(model_path), scales))
+    profiles = save(anomalies.learn_profiles(standardised), model_path)
+    return JobResult(anomalies.score(standardised, profiles, scales))

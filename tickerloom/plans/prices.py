@@ -24,8 +24,6 @@ from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_QUOTES, Table
 
-_LANDING_ORDER = ("ingest_seq", "position")
-
 
 def backfill_prices(context: Context) -> JobResult:
     """Load the history of companies without any bar from their newest usable document. ``added`` marks new rows."""
@@ -55,7 +53,8 @@ def backfill_prices(context: Context) -> JobResult:
 
 def fill_price_holes(context: Context) -> JobResult:
     """Insert the first landed quote of every company and day that the table lacks. ``added`` marks new rows."""
-    first_quotes = keep_first(quotes.quoted_bars(context.landing.read(QUOTE_RESPONSES)), BAR_KEY, _LANDING_ORDER)
+    quoted = quotes.quoted_bars(context.landing.read(QUOTE_RESPONSES))
+    first_quotes = keep_first(quoted, BAR_KEY, quotes.LANDING_ORDER)
     with context.warehouse.change() as change:
         stored = change.read(PRICES)
         holes = only_tickers(absent_from(stored, first_quotes, BAR_KEY), datasets.company_tickers(context))
@@ -124,7 +123,7 @@ def _catch_up_quotes(context: Context, volume_key: str) -> DataFrame:
     """The last catch-up quote of each ticker and day up to the run date."""
     responses = quotes.of_request(context.landing.read(QUOTE_RESPONSES), quotes.CATCH_UP)
     bars = quotes.quoted_bars(responses, volume_key).where(F.col("date") <= context.settings.run_date)
-    return keep_last(bars, BAR_KEY, _LANDING_ORDER).select(*BAR_KEY, *BAR_VALUES)
+    return keep_last(bars, BAR_KEY, quotes.LANDING_ORDER).select(*BAR_KEY, *BAR_VALUES)
 
 
 def _mark_added(stored: DataFrame, added: DataFrame) -> DataFrame:

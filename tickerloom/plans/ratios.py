@@ -22,7 +22,8 @@ def load_ratios(context: Context) -> JobResult:
     """
     with context.warehouse.change() as change, pending_tickers(change, RATIOS) as (pending, pending_count):
         added = change.append(RATIOS, compute_ratios(datasets.aligned_inputs(context, tickers=pending)))
-        errors = absent_from(added, pending, ["ticker"]).withColumn("error", F.lit("the vendor supplies no usable year"))
+        error = F.lit("the vendor supplies no usable year")
+        errors = absent_from(added, pending, ["ticker"]).withColumn("error", error)
         failed_count = record_failed_tickers(context, change, "load_ratios", errors)
     return JobResult(added, {"pending_tickers": pending_count, "failed_tickers": failed_count})
 

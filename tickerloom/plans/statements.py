@@ -5,6 +5,8 @@ list, so after a stop no company is half-written and a rerun finds exactly the c
 replaces the rows of every company for which the feeds have a statement.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def _append_sheets(context: Context, change: Change, table: Table, sheets: DataF
     return change.append(_with_items(context, table), _panel_of(context, table, sheets))
 
 
-def _explain(context: Context, failed: DataFrame, statements) -> DataFrame:
+def _explain(context: Context, failed: DataFrame, statements: Sequence[str]) -> DataFrame:
     return explain_failures(failed, annual_responses(context.landing.scan(feeds.STATEMENT_RESPONSES), statements))
 
 

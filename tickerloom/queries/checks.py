@@ -1,6 +1,7 @@
 """Integrity of the stored tables and of the feeds before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.operators import checks
 from tickerloom.operators.frames import union_all, union_tagged
@@ -19,11 +20,8 @@ def check_primary_key(spark: SparkSession, data: Data) -> DataFrame:
     bars = context.landing.scan(PRICE_FEED).selectExpr(
         f"{PRICE_FEED.name!r} AS table_name", "ticker", "CAST(time AS date) AS period"
     )
-    key = ["table_name", "ticker", "period"]
-    return union_all(
-        checks.bad_keys(rows, key).selectExpr("table_name", "ticker", "string(period) AS period", "row_count", "problem")
-        for rows in (annual, bars)
-    )
+    found = [checks.bad_keys(keys, keys.columns) for keys in (annual, bars)]
+    return union_all(rows.withColumn("period", F.col("period").cast("string")) for rows in found)
 
 
 def check_foreign_key(spark: SparkSession, data: Data) -> DataFrame:

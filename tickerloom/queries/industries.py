@@ -8,7 +8,7 @@ from tickerloom.operators.ratio_inputs import market_cap
 from tickerloom.operators.ratios import Input
 from tickerloom.plans import datasets, learning
 from tickerloom.queries.data import Data, open_data
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import materialize, scratch_folder
 from tickerloom.sources.feeds import LISTING
 
 
@@ -23,7 +23,8 @@ def industry_leaders(spark: SparkSession, data: Data, count: int = 5) -> DataFra
     """The largest companies by market value in every industry and year, with their share of the industry."""
     context = open_data(spark, data)
     inputs = datasets.aligned_inputs(context, Input.BALANCE | Input.PRICES)
-    values = inputs.select("ticker", "year", market_cap().alias("market_cap"))
+    # The ranking and the industry totals both need these values, and neither should parse the statements again.
+    values = materialize(inputs.select("ticker", "year", market_cap().alias("market_cap")), "market-values")
     return industries.leaders(industries.with_industry(values, datasets.clean_companies(context)), count)
 
 

@@ -9,7 +9,6 @@ from tickerloom.plans import archives, datasets
 from tickerloom.queries.data import PREVIOUS_LOAD, Data, open_data, open_feeds, split_by_fetch_day
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.templates import INCOME
-from tickerloom.warehouse import tables
 
 
 def quarter_grid(spark: SparkSession, data: Data) -> DataFrame:

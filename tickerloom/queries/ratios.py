@@ -106,8 +106,8 @@ def daily_valuation(spark: SparkSession, data: Data) -> DataFrame:
     context = open_data(spark, data)
     balance = datasets.statement_panel(context, [BALANCE], ["charter_capital", "owners_equity"])
     figures = balance.join(datasets.income_panel(context), list(sheets.ANNUAL_KEY))
-    settings = context.settings
-    return ratios.daily_valuation(context.warehouse.read(tables.PRICES), figures, settings.par_value, settings.price_unit)
+    bars, settings = context.warehouse.read(tables.PRICES), context.settings
+    return ratios.daily_valuation(bars, figures, settings.par_value, settings.price_unit)
 
 
 def _family(spark: SparkSession, data: Data, family: ratios.Family) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Every line with itself and each line above it, until the chain ends or comes back to a line that it has visited.
 -- uses: line_parents
 WITH RECURSIVE walk AS (
-    SELECT ticker, report_type, position, position AS reached, parent, parent_id, [position] AS visited FROM line_parents
+    SELECT ticker, report_type, position, position AS reached, parent, parent_id, [position] AS visited
+    FROM line_parents
     UNION ALL
     SELECT w.ticker, w.report_type, w.position, p.position, p.parent, p.parent_id, list_append(w.visited, p.position)
     FROM walk w

@@ -1,4 +1,4 @@
 -- The tickers of the two main exchanges.
-SELECT DISTINCT ticker
-FROM (SELECT upper(regexp_replace(symbol, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS ticker, exchange FROM exchange_members)
-WHERE ticker <> '' AND exchange IN ('HOSE', 'HNX')
+SELECT DISTINCT upper(regexp_replace(symbol, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS ticker
+FROM exchange_members
+WHERE symbol IS NOT NULL AND exchange IN ('HOSE', 'HNX')

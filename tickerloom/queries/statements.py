@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import hierarchy, labels, sheets, statement_quality, statements
+from tickerloom.operators.frames import union_all
 from tickerloom.plans import datasets
 from tickerloom.plans import statements as jobs
 from tickerloom.queries.data import Data, added_rows, open_data
@@ -34,8 +35,9 @@ def income_lines(spark: SparkSession, data: Data) -> DataFrame:
 def statement_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticker's statements laid out for reading: template lines down, years across."""
     context = open_data(spark, data)
-    every_sheet = datasets.statement_sheets(context).drop("ingest_seq").unionByName(datasets.income_sheets(context))
-    return sheets.to_matrix(every_sheet, context.landing.templates, context.settings.years).drop("is_heading", "heading")
+    sources = (datasets.statement_sheets(context), datasets.income_sheets(context))
+    matrices = [sheets.to_matrix(source, context.landing.templates, context.settings.years) for source in sources]
+    return union_all(matrices).drop("is_heading", "heading")
 
 
 def serialize_statements(spark: SparkSession, data: Data) -> DataFrame:

@@ -48,13 +48,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to scratch space and read them back, so that they are computed once and outlive any executor."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def save(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them read back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Save ``rows`` in scratch space, so that they are computed once and outlive any executor."""
+    return save(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are recomputed."""

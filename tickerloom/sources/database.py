@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
+from tickerloom.functions.numbers import is_finite
 
 SETTINGS_PREFIX = "spark.tickerloom.jdbc."
 
@@ -28,8 +30,7 @@ class Database:
 
     def replace_table(self, name: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the content of a table. ``column_types`` overrides the SQL types of some columns."""
-        doubles = [column for column, sql_type in rows.dtypes if sql_type == "double"]
-        writer = _set_aside_non_finite(rows, doubles).write.format("jdbc").options(**self._connection())
+        writer = _set_aside_non_finite(rows).write.format("jdbc").options(**self._connection())
         if column_types:
             declared = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
@@ -69,24 +70,22 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     return Database(f"jdbc:derby:{path};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
-def _set_aside_non_finite(rows: DataFrame, doubles: list[str]) -> DataFrame:
-    if not doubles:
+def _doubles(rows: DataFrame) -> dict[str, Column]:
+    return {name: F.col(quoted(name)) for name, sql_type in rows.dtypes if sql_type == "double"}
+
+
+def _set_aside_non_finite(rows: DataFrame) -> DataFrame:
+    if not (doubles := _doubles(rows)):
         return rows
-    is_odd = {name: f"NOT abs({quoted(name)}) < double('inf')" for name in doubles}
-    columns = [
-        f"IF({is_odd[name]}, NULL, {quoted(name)}) AS {quoted(name)}" if name in is_odd else quoted(name)
-        for name in rows.columns
-    ]
-    spelled = ", ".join(f"IF({odd}, string({quoted(name)}), NULL) AS {quoted(name)}" for name, odd in is_odd.items())
-    note = f"IF({' OR '.join(is_odd.values())}, to_json(struct({spelled})), NULL) AS {NON_FINITE_COLUMN}"
-    return rows.selectExpr(*columns, note)
+    odd = [F.when(~is_finite(value), value.cast("string")).alias(name) for name, value in doubles.items()]
+    note = F.when(F.coalesce(*odd).isNotNull(), F.to_json(F.struct(*odd)))
+    finite = {name: F.when(is_finite(value), value) for name, value in doubles.items()}
+    return rows.withColumns({**finite, NON_FINITE_COLUMN: note})
 
 
 def _restore_non_finite(rows: DataFrame) -> DataFrame:
     if NON_FINITE_COLUMN not in rows.columns:
         return rows
-    columns = [
-        f"coalesce({quoted(name)}, double(spelled[{name!r}])) AS {quoted(name)}" if sql_type == "double" else quoted(name)
-        for name, sql_type in rows.drop(NON_FINITE_COLUMN).dtypes
-    ]
-    return rows.selectExpr("*", f"from_json({NON_FINITE_COLUMN}, 'map<string,string>') AS spelled").selectExpr(*columns)
+    spelled = F.from_json(NON_FINITE_COLUMN, "map<string,string>")
+    restored = {name: F.coalesce(value, spelled[name].cast("double")) for name, value in _doubles(rows).items()}
+    return rows.withColumns(restored).drop(NON_FINITE_COLUMN)

@@ -40,7 +40,13 @@ STATEMENT_RESPONSES = Feed(
 )
 QUOTE_RESPONSES = Feed(
     "quote_payloads",
-    {"ingest_seq": "bigint", "ticker": "string", "request": "string", **_all("date", "start_date end_date"), **_RESPONSE},
+    {
+        "ingest_seq": "bigint",
+        "ticker": "string",
+        "request": "string",
+        **_all("date", "start_date end_date"),
+        **_RESPONSE,
+    },
 )
 INCOME_WIDE = Feed(
     "income_wide",
@@ -99,14 +105,3 @@ LINE_TEMPLATES = Feed(
         "source_column": "string",
     },
 )
-
-ALL_FEEDS = (
-    LISTING,
-    EXCHANGE_MEMBERS,
-    STATEMENT_RESPONSES,
-    QUOTE_RESPONSES,
-    INCOME_WIDE,
-    VENDOR_RATIOS,
-    PRICE_FEED,
-    LINE_TEMPLATES,
-)

@@ -12,6 +12,7 @@ from tickerloom.sources.feeds import LINE_TEMPLATES, VENDOR_RATIOS, Feed
 from tickerloom.templates import Templates
 
 FORMATS = ("parquet", "json", "csv")
+FILES_PER_BATCH = 2_000
 
 
 class LandingArea:
@@ -57,11 +58,9 @@ class LandingArea:
             return rows.repartition(cores, "ingest_seq")
         return rows
 
-    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The files that appear in a feed's Parquet folder, as a stream."""
-        reader = self.spark.readStream.schema(ddl(feed.columns))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The files that appear in a feed's Parquet folder, as a stream. A backlog is worked off in several batches."""
+        reader = self.spark.readStream.schema(ddl(feed.columns)).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(feed))
 
     def land(self, feed: Feed, rows: DataFrame, file_format: str = "parquet") -> None:

@@ -62,7 +62,8 @@ def read_two_level_csv(spark: SparkSession, folder: str, columns: Columns) -> Da
     reader = spark.read.schema(ddl(cells)).options(**_CSV_READING)
     lines = reader.csv(folder).selectExpr("_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells")
     names = F.transform("cells", lambda cell: strip_white_space(cell))
-    is_header = F.size(F.array_except(F.lit(list(columns)[:3]), names)) == 0
+    markers = list(columns)[:3]
+    is_header = F.array_join("cells", ",").contains(markers[0]) & (F.size(F.array_except(F.lit(markers), names)) == 0)
     places = ", ".join(f"int(array_position(names, {name!r})) - 1" for name in columns)
     layouts = (
         lines.where(is_header)

@@ -45,7 +45,8 @@ COUNTED_RESPONSES = Table(
 def count_responses(context: Context, responses: DataFrame) -> None:
     """Add the responses of a batch that have not been counted before to the counts of their own hours."""
     counts = [F.expr(count).alias(name) for name, count in _COUNTS.items()]
-    outcomes = with_problem(responses).select("ingest_seq", clock_hour("fetched_at").alias("hour_start"), "request", *counts)
+    hour_start = clock_hour("fetched_at").alias("hour_start")
+    outcomes = with_problem(responses).select("ingest_seq", hour_start, "request", *counts)
     with context.warehouse.change() as change, cached(drop_redeliveries(outcomes)) as batch:
         counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, batch))
         new = change.append(COUNTED_RESPONSES, absent_from(counted, batch, COUNTED_RESPONSES.key))

@@ -21,12 +21,8 @@ from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, Table
 TRACED_PRICES = PRICES.with_columns({"ingest_seq": "bigint"})
 
 # The winning poll of each ticker's two newest polled days. No older poll can ever reach the board.
-NEWEST_POLLS = Table(
-    "live.newest_polls",
-    "newest_polls",
-    {"ticker": "string", "date": "date", "close": "double", "volume": "bigint", "ingest_seq": "bigint", "position": "int"},
-    key=("ticker", "position"),
-)
+_POLL = {"ticker": "string", "date": "date", "close": "double", "volume": "bigint", "ingest_seq": "bigint"}
+NEWEST_POLLS = Table("live.newest_polls", "newest_polls", {**_POLL, "position": "int"}, key=("ticker", "position"))
 
 # Every day is kept, because a correction that nulls a year's last close brings back the day before.
 DAILY_CLOSES = Table(
@@ -49,7 +45,7 @@ def merge_quotes(context: Context, responses: DataFrame) -> None:
     """Upsert the companies' bars of a batch into the price table, and quarantine its failed responses."""
     with context.warehouse.change() as change, cached(inspect(responses)) as inspected:
         quoted = quotes.dated(quotes.parse_quotes(inspected.where("problem IS NULL")))
-        newest = keep_last(quoted, BAR_KEY, ["ingest_seq", "position"]).select(*TRACED_PRICES.columns)
+        newest = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).select(*TRACED_PRICES.columns)
         bars = only_tickers(newest, datasets.company_tickers(context))
         run_together(
             context.spark,
@@ -64,10 +60,9 @@ def read_prices(context: Context) -> DataFrame:
 
 def update_board(context: Context, responses: DataFrame) -> None:
     """Let the same-day polls of a batch compete with the stored ones for each ticker's two newest days."""
-    columns = [name for name in NEWEST_POLLS.columns if name != "position"]
-    polls = quotes.polled_bars(responses).where("close IS NOT NULL").select(*columns)
+    polls = quotes.polled_bars(responses).where("close IS NOT NULL").select(*_POLL)
     with context.warehouse.change() as change:
-        per_day = keep_last(polls.unionByName(change.read(NEWEST_POLLS, columns)), BAR_KEY)
+        per_day = keep_last(polls.unionByName(change.read(NEWEST_POLLS, list(_POLL))), BAR_KEY)
         change.replace(NEWEST_POLLS, prices.newest_bars(per_day, count=2))
 
 

@@ -86,12 +86,11 @@ class Templates:
         return [label for label, count in counts.items() if count > 1]
 
     def lookup(self, spark: SparkSession) -> DataFrame:
-        """The lines as a broadcast table, with their statement's ``report_type`` and whether the label is ``repeated``."""
-        counts = Counter((line.statement, line.label) for line in self._lines)
-        rows = [
-            vars(line) | {"report_type": REPORT_TYPES.get(line.statement), "repeated": counts[line.statement, line.label] > 1}
-            for line in self._lines
-        ]
+        """The lines as a broadcast table, each with its ``report_type`` and whether its label is ``repeated``."""
+        counts, rows = Counter((line.statement, line.label) for line in self._lines), []
+        for line in self._lines:
+            repeated = counts[line.statement, line.label] > 1
+            rows.append(vars(line) | {"report_type": REPORT_TYPES.get(line.statement), "repeated": repeated})
         return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _LOOKUP_SCHEMA)))
 
     def explode_lines(self) -> Column:

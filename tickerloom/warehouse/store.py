@@ -22,7 +22,7 @@ from tickerloom.operators.checks import require_rules
 from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
 from tickerloom.runtime import cached
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
-from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, Table
+from tickerloom.warehouse.tables import BY_TICKER_SHARD, COMPANIES, CORE_TABLES, Table
 
 # The number of partitions that a table sharded by ticker gets when it is created; by default, one per core.
 SHARDS_SETTING = "spark.tickerloom.shards"
@@ -154,23 +154,22 @@ class Change(Snapshot):
 
     def _write(self, table: Table, stored: StoredTable, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a new folder and make the table ``stored`` plus that folder."""
-        given = dict(rows.dtypes)
-        columns = {**stored.columns, **{name: kind for name, kind in given.items() if name not in stored.columns}}
-        values = {name: quoted(name) if name in given else table.defaults.get(name, "NULL") for name in columns}
-        rows = rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()])
-
-        # Sorting by key lets a reader of one ticker skip most row groups.
+        rows = _conform(rows, table, stored.columns)
         folder = f"{table.namespace}/{table.short_name}/{uuid.uuid4().hex}"
+        # Sorting by key lets a reader of one ticker skip most row groups.
         if stored.partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(stored.partition_by))
-            writer = rows.sortWithinPartitions(_PARTITION, *stored.key).write.partitionBy(_PARTITION)
+            placed = rows.withColumn(_PARTITION, F.expr(stored.partition_by))
+            if table.partition_by == BY_TICKER_SHARD:
+                # There may be thousands of shards, and without this every task would write a file to each.
+                placed = placed.hint("rebalance", _PARTITION)
+            writer = placed.sortWithinPartitions(_PARTITION, *stored.key).write.partitionBy(_PARTITION)
             writer.parquet(self.root.path(folder))
             folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{_PARTITION}=*")]
         else:
             rows.sortWithinPartitions(*stored.key).write.parquet(self.root.path(folder))
             folders = [folder]
         self.tables[table.name] = replace(stored, folders=stored.folders + folders)
-        return self._scan(columns, folders)
+        return self._scan(dict(rows.dtypes), folders)
 
 
 class Warehouse:
@@ -236,6 +235,21 @@ class Warehouse:
                     return save_manifest(self.root, replace(update(latest), version=latest.version + 1))
 
 
+def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
+    """``rows`` with all ``columns`` in their types and then their own others; a row that fails the check raises."""
+    given = rows.columns
+    values = {name: quoted(name) if name in given else table.defaults.get(name, "NULL") for name in columns}
+    conformed = rows.selectExpr(
+        *[f"CAST({values[name]} AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items()],
+        *[quoted(name) for name in given if name not in columns],
+    )
+    if not table.row_check:
+        return conformed
+    # As a filter, the check could be pushed down to rows that are never written.
+    refusal = F.raise_error(f"a row of {table.name} fails the check {table.row_check}")
+    return conformed.withColumn(table.key[0], F.when(F.expr(table.row_check), F.col(table.key[0])).otherwise(refusal))
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 

@@ -13,7 +13,8 @@ class Table:
     """A keyed table.
 
     ``label`` is its short name in reports. ``partition_by`` is a SQL expression; a merge rewrites only the partitions
-    that it touches. ``defaults`` are SQL expressions for columns that a writer leaves out.
+    that it touches. ``defaults`` are SQL expressions for columns that a writer leaves out. ``row_check`` is a SQL
+    condition that every row must meet as it is written.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     key: tuple[str, ...]
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    row_check: str | None = None
 
     @property
     def namespace(self) -> str:
@@ -39,7 +41,6 @@ class Table:
 BY_TICKER_SHARD = "pmod(xxhash64(ticker), {shards})"
 
 _BAR = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
-_LOADED_NOW = {"inserted_at": "localtimestamp()"}
 
 
 def _annual(name: str, label: str) -> Table:
@@ -53,6 +54,7 @@ COMPANIES = Table(
     "companies",
     {"ticker": "string", "company_name": "string", "industry_name": "string"},
     key=("ticker",),
+    row_check="ticker IS NOT NULL",
 )
 
 # The statement tables get one more column per template item when they are first written.
@@ -68,7 +70,8 @@ QUARTERLY = Table(
     {"ticker": "string", "year": "int", "quarter": "int", "data": "string", "inserted_at": "timestamp_ntz"},
     key=("ticker", "year", "quarter"),
     partition_by="year",
-    defaults=_LOADED_NOW,
+    defaults={"inserted_at": "localtimestamp()"},
+    row_check="ticker IS NOT NULL AND year IS NOT NULL AND quarter BETWEEN 1 AND 4",
 )
 PRICES = Table(
     "raw.daily_price_history",
@@ -76,6 +79,7 @@ PRICES = Table(
     {"ticker": "string", **_BAR, "date": "date"},
     key=("ticker", "date"),
     partition_by="year(date)",
+    row_check="ticker IS NOT NULL AND date IS NOT NULL",
 )
 
 STATEMENT_TABLES = (BALANCE, INCOME, CASH_INDIRECT, CASH_DIRECT)
