@@ -69,6 +69,14 @@ def test_a_failed_ticker_is_recorded_and_loaded_by_a_later_run(market):
     assert market.stored(tables.BALANCE, "ticker", "year", "inventory") == [("AAA", 2021, 2), ("BBB", 2020, 1)]
 
 
+def test_a_year_that_the_rules_refuse_does_not_block_a_load(market):
+    market.list_companies("AAA")
+    constraints.apply_constraints(market.context)
+    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 1, statement(("inventory", {2018: 1, 2019: 2}))))
+    statements.load_balance_sheets(market.context)
+    assert market.stored(tables.BALANCE, "year", "inventory") == [(2019, 2)]
+
+
 def test_a_company_is_in_one_cash_flow_table_and_moves_with_its_method(market):
     market.list_companies("AAA", "BBB", "CCC")
     body = statement(("cfo", {2020: 1}))

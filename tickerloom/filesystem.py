@@ -47,6 +47,10 @@ class Folder:
             error = FileExistsError if self._files.exists(final) else OSError
             raise error(f"could not create {self.path(name)}")
 
+    def remove(self) -> None:
+        """Delete the folder with all its content. Only for scratch folders that the caller has just made."""
+        self._files.delete(self._hadoop_path(self.location), True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._resolve(pattern)) or []
 

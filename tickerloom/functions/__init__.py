@@ -3,12 +3,29 @@
 None of them raises on bad data or depends on ANSI mode or the session time zone.
 """
 
+from collections.abc import Callable, Hashable
+from functools import cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build an expression only once for the same column names.
+
+    Each operator in it costs a dozen calls into the JVM, and a stream builds the same plan for every batch.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def build_or_reuse(*arguments) -> Column:
+        return (remembered if all(isinstance(argument, Hashable) for argument in arguments) else build)(*arguments)
+
+    return build_or_reuse
+
+
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, as_column
+from tickerloom.functions import ColumnOrName, as_column, reusable
 
 # How days are written in exports and in previews.
 EXPORT_DAY_FORMAT = "dd-MM-yyyy"
@@ -15,6 +15,7 @@ def day_text(timestamp_text: ColumnOrName) -> Column:
     return F.substring_index(timestamp_text, "T", 1)
 
 
+@reusable
 def parse_day(timestamp_text: ColumnOrName) -> Column:
     """The day of an ISO date or timestamp; null unless it is a real day written as yyyy-MM-dd."""
     well_formed = as_column(timestamp_text).rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T|\z)")

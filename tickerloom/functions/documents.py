@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, as_column
+from tickerloom.functions import ColumnOrName, as_column, reusable
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,6 +44,7 @@ def array_length(text: ColumnOrName) -> Column:
     return F.when(is_json(text), F.json_array_length(text))
 
 
+@reusable
 def parse_array(json_array: ColumnOrName, element: str) -> Column:
     """Read a JSON array as structs of the SQL type ``element``, one struct per element.
 
@@ -65,6 +66,7 @@ def keep_number_spelling(json_text: ColumnOrName, fields: Sequence[str]) -> Colu
     return F.regexp_replace(json_text, rf'("(?:{names})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
 
 
+@reusable
 def python_literal_to_json(text: ColumnOrName) -> Column:
     """Make a printed Python list of dicts readable: Spark accepts its single quotes, but not ``None`` or ``nan``."""
     text = as_column(text)

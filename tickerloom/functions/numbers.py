@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, as_column
+from tickerloom.functions import ColumnOrName, as_column, reusable
 
 # A cast alone would also accept NaN, Infinity and Java literals such as 12d.
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
@@ -24,6 +24,7 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
+@reusable
 def within(value: ColumnOrName, bounds: range) -> Column:
     return as_column(value).between(bounds.start, bounds.stop - 1)
 
@@ -61,12 +62,14 @@ def signed_log(value: ColumnOrName) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+@reusable
 def parse_decimal(text: ColumnOrName) -> Column:
     """A decimal number as a double; null for anything else, such as ``n/a`` or ``12,5``."""
     text = as_column(text)
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+@reusable
 def parse_volume(text: ColumnOrName) -> Column:
     """A decimal number rounded half away from zero to 64 bits; null if it is unreadable or does not fit."""
     text = as_column(text)
@@ -78,6 +81,7 @@ def is_digits(text: ColumnOrName) -> Column:
     return as_column(text).cast("string").rlike(r"^ *[0-9]+ *\z")
 
 
+@reusable
 def parse_year(text: ColumnOrName) -> Column:
     """A stored year as an integer; null for spellings such as ``2020.0`` and ``FY2020``."""
     return F.when(is_digits(text), as_column(text).try_cast("int"))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, as_column
+from tickerloom.functions import ColumnOrName, as_column, reusable
 
 # Unicode white space, which includes tabs, line breaks and no-break spaces, at either end of a text.
 _SURROUNDING_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
 
+@reusable
 def strip_white_space(text: ColumnOrName) -> Column:
     """Remove surrounding white space of any kind; ``trim`` removes only plain spaces.
 
@@ -19,6 +20,7 @@ def strip_white_space(text: ColumnOrName) -> Column:
     return F.when(is_bare, text).otherwise(F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, ""))
 
 
+@reusable
 def has_content(text: ColumnOrName) -> Column:
     """Whether text is more than white space; null for null."""
     text = as_column(text)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import first_that_applies
+from tickerloom.functions import first_that_applies, reusable
 from tickerloom.functions.documents import is_empty_array, is_json, opens_array
 from tickerloom.functions.text import has_content, normal_ticker
 from tickerloom.operators.frames import with_costly_column
@@ -17,6 +17,11 @@ HTTP_OK = 200
 
 def with_problem(responses: DataFrame) -> DataFrame:
     """Add ``problem``: why a response cannot be used, or null for status 200 with a non-empty JSON array."""
+    return with_costly_column(responses, "problem", _problem())
+
+
+@reusable
+def _problem() -> Column:
     status = F.col("status")
     problems = {
         "no_answer": status.isNull(),
@@ -25,7 +30,7 @@ def with_problem(responses: DataFrame) -> DataFrame:
         "not_array": ~opens_array("data"),
         "empty": is_empty_array("data"),
     }
-    return with_costly_column(responses, "problem", first_that_applies(problems))
+    return first_that_applies(problems)
 
 
 def answered(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tickerloom.operators.responses import distinct_usable, usable
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import pending_tickers
 from tickerloom.plans.quarantine import quarantine_responses, record_failed_tickers
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
 from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, MERGED_PRICE_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
 
@@ -25,7 +25,7 @@ def archive_quarters(context: Context) -> JobResult:
     with (
         context.warehouse.change() as change,
         pending_tickers(change, QUARTERLY) as (pending, pending_count),
-        cached(quarterly.screen_quarters(responses, pending, context.settings.quarterly_years)) as screened,
+        staged(quarterly.screen_quarters(responses, pending, context.settings.quarterly_years)) as screened,
     ):
         _, rejected_count = run_together(
             context.spark,
@@ -64,7 +64,7 @@ def merge_price_documents(context: Context, responses: DataFrame | None = None)
     responses = context.landing.read(feeds.QUOTE_RESPONSES) if responses is None else responses
     with context.warehouse.change() as change:
         backfills = distinct_usable(quotes.of_request(responses, quotes.BACKFILL))
-        with cached(absent_from(change.read(MERGED_PRICE_RESPONSES), backfills, ["ingest_seq"])) as unseen:
+        with staged(absent_from(change.read(MERGED_PRICE_RESPONSES), backfills, ["ingest_seq"])) as unseen:
             run_together(
                 context.spark,
                 lambda: change.merge(PRICE_DOCUMENTS, quotes.document_versions(unseen), quotes.merge_document_versions),

@@ -11,7 +11,7 @@ from tickerloom.operators.tickers import delisted_companies, eligible_listing
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.quarantine import quarantine
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
 from tickerloom.warehouse.store import Snapshot
 from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, REJECTED_LISTING, Table
@@ -45,7 +45,7 @@ def remove_delisted(context: Context) -> JobResult:
 
     with context.warehouse.change() as change:
         before = context.warehouse.snapshot()
-        with cached(delisted_companies(before.read(COMPANIES), datasets.listed_tickers(context))) as removed:
+        with staged(delisted_companies(before.read(COMPANIES), datasets.listed_tickers(context))) as removed:
             removed_count = removed.count()
             affected = [table for table in CORE_TABLES if removed_count and before.exists(table)]
             run_together(context.spark, *[partial(remove_from, table) for table in affected])

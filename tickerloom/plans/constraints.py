@@ -2,15 +2,16 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import parse_year
+from tickerloom.functions.numbers import parse_year, within
 from tickerloom.operators.checks import FOREIGN_KEY, PRIMARY_KEY, YEAR_RANGE, require_rules, violating_rows
 from tickerloom.operators.frames import union_tagged
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
-from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, RULE_VIOLATIONS
+from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, RULE_VIOLATIONS, Table
 
 ANNUAL_RULES = (PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE)
 
@@ -44,6 +45,12 @@ def apply_constraints(context: Context) -> JobResult:
     return JobResult(report, {"violations": violation_count})
 
 
+def admissible_years(context: Context, table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` without the years that a rule in force refuses, so that one company's old year cannot block a load."""
+    in_force = YEAR_RANGE in context.warehouse.snapshot().rules(table)
+    return rows.where(within("year", context.settings.years)) if in_force else rows
+
+
 def validate_warehouse(context: Context) -> None:
     """Raise ``RuleViolationError`` unless every table has unique keys, known companies and periods in range.
 

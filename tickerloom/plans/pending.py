@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tickerloom.operators.frames import union_all
 from tickerloom.operators.tickers import missing_tickers, pending_by_loader
 from tickerloom.plans.context import Context
-from tickerloom.runtime import cached
+from tickerloom.runtime import staged
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Snapshot
 
@@ -26,11 +26,11 @@ LOADER_TARGETS = {
 def pending_tickers(snapshot: Snapshot, *targets: tables.Table) -> Iterator[tuple[DataFrame, int]]:
     """The companies without a row in any of the ``targets``, and their number.
 
-    They are cached and counted first, so the planner knows their true size. If they are few, as on most days, it
+    They are staged first, so the planner knows their true size. If they are few, as on most days, it
     broadcasts them into the feed scans, and the responses of all other tickers are never parsed.
     """
     loaded = [snapshot.read(table, ["ticker"]) for table in targets]
-    with cached(missing_tickers(snapshot.read(tables.COMPANIES), *loaded)) as tickers:
+    with staged(missing_tickers(snapshot.read(tables.COMPANIES), *loaded)) as tickers:
         yield tickers, tickers.count()
 
 

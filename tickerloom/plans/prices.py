@@ -19,7 +19,7 @@ from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import pending_tickers
 from tickerloom.plans.quarantine import quarantine, quarantine_responses, record_failed_tickers
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import run_together, staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_QUOTES, Table
@@ -39,7 +39,7 @@ def backfill_prices(context: Context) -> JobResult:
     with (
         context.warehouse.change() as change,
         pending_tickers(change, PRICES) as (pending, pending_count),
-        cached(quotes.parse_quotes(only_tickers(quotes.history_documents(responses), pending))) as parsed,
+        staged(quotes.parse_quotes(only_tickers(quotes.history_documents(responses), pending))) as parsed,
     ):
         stored = change.read(PRICES)
         (added, failed_count), _, _ = run_together(

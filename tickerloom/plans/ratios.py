@@ -8,7 +8,7 @@ from tickerloom.operators.cleaning import clean_ratio_values
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.ratios import compute_ratios
 from tickerloom.plans import datasets
-from tickerloom.plans.constraints import ANNUAL_RULES
+from tickerloom.plans.constraints import ANNUAL_RULES, admissible_years
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import pending_tickers
 from tickerloom.plans.quarantine import record_failed_tickers
@@ -21,7 +21,8 @@ def load_ratios(context: Context) -> JobResult:
     A missing statement or price only makes the ratios that need it null. A company fails if the vendor has no year.
     """
     with context.warehouse.change() as change, pending_tickers(change, RATIOS) as (pending, pending_count):
-        added = change.append(RATIOS, compute_ratios(datasets.aligned_inputs(context, tickers=pending)))
+        ratios = compute_ratios(datasets.aligned_inputs(context, tickers=pending))
+        added = change.append(RATIOS, admissible_years(context, RATIOS, ratios))
         error = F.lit("the vendor supplies no usable year")
         errors = absent_from(added, pending, ["ticker"]).withColumn("error", error)
         failed_count = record_failed_tickers(context, change, "load_ratios", errors)

@@ -17,10 +17,11 @@ from tickerloom.operators.responses import explain_failures
 from tickerloom.operators.sheets import to_panel
 from tickerloom.operators.statements import annual_responses
 from tickerloom.plans import datasets
+from tickerloom.plans.constraints import admissible_years
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import LOADER_TARGETS, pending_tickers
 from tickerloom.plans.quarantine import record_failed_tickers
-from tickerloom.runtime import cached
+from tickerloom.runtime import staged
 from tickerloom.sources import feeds
 from tickerloom.templates import CASH_FLOWS
 from tickerloom.warehouse.store import Change
@@ -66,7 +67,7 @@ def load_direct_cash_flows(context: Context) -> JobResult:
     with (
         context.warehouse.change() as change,
         pending_tickers(change, *LOADER_TARGETS["cash_flow"]) as (pending, pending_count),
-        cached(datasets.statement_sheets(context, CASH_FLOWS, pending)) as sheets,
+        staged(datasets.statement_sheets(context, CASH_FLOWS, pending)) as sheets,
     ):
         added = _append_sheets(context, change, CASH_DIRECT, sheets)
         errors = _explain(context, absent_from(sheets, pending, ["ticker"]), CASH_FLOWS)
@@ -83,11 +84,11 @@ def refresh_income_statements(context: Context) -> JobResult:
 
 def refresh_balance_sheets(context: Context) -> JobResult:
     """Replace all balance rows of each company that has a usable response, which picks up restatements."""
-    with context.warehouse.change() as change:
-        items = context.landing.templates.items(BALANCE.label)
-        fresh = datasets.statement_panel(context, [BALANCE.label], items, datasets.company_tickers(context))
-        with cached(fresh):
-            return JobResult(_replace_companies(context, change, BALANCE, fresh))
+    with (
+        context.warehouse.change() as change,
+        staged(datasets.statement_sheets(context, [BALANCE.label], datasets.company_tickers(context))) as sheets,
+    ):
+        return JobResult(_replace_companies(context, change, BALANCE, _panel_of(context, BALANCE, sheets)))
 
 
 def refresh_cash_flows(context: Context) -> JobResult:
@@ -98,7 +99,7 @@ def refresh_cash_flows(context: Context) -> JobResult:
     refreshed = []
     with (
         context.warehouse.change() as change,
-        cached(datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))) as sheets,
+        staged(datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))) as sheets,
     ):
         for table in LOADER_TARGETS["cash_flow"]:
             rows = _replace_companies(context, change, table, _panel_of(context, table, sheets), companies=sheets)
@@ -112,7 +113,8 @@ def _with_items(context: Context, table: Table) -> Table:
 
 def _panel_of(context: Context, table: Table, sheets: DataFrame) -> DataFrame:
     templates = context.landing.templates
-    return to_panel(sheets.where(F.col("statement") == table.label), templates, templates.items(table.label))
+    own = admissible_years(context, table, sheets.where(F.col("statement") == table.label))
+    return to_panel(own, templates, templates.items(table.label))
 
 
 def _append_sheets(context: Context, change: Change, table: Table, sheets: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Defaults that suit these jobs. Results do not depend on them.
@@ -19,8 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot key of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let cached intermediate results, and the files written from them, shrink to fit their data.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams and the rebuild run the same plans again and again; the default of 100 would evict their code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than planning the query.
@@ -59,6 +59,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the folder made for it is removed.
+
+    Unlike a cache after a shuffle, staged rows have as many partitions as their size calls for, so that a small batch
+    on a large cluster does not end up as thousands of files.
+    """
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
+    try:
+        yield save(rows, folder.location)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are recomputed."""

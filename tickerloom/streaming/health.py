@@ -8,7 +8,7 @@ from tickerloom.operators.frames import union_all
 from tickerloom.operators.merge import absent_from, drop_redeliveries
 from tickerloom.operators.responses import with_problem
 from tickerloom.plans.context import Context
-from tickerloom.runtime import cached
+from tickerloom.runtime import staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse.tables import Table
@@ -47,7 +47,7 @@ def count_responses(context: Context, responses: DataFrame) -> None:
     counts = [F.expr(count).alias(name) for name, count in _COUNTS.items()]
     hour_start = clock_hour("fetched_at").alias("hour_start")
     outcomes = with_problem(responses).select("ingest_seq", hour_start, "request", *counts)
-    with context.warehouse.change() as change, cached(drop_redeliveries(outcomes)) as batch:
+    with context.warehouse.change() as change, staged(drop_redeliveries(outcomes)) as batch:
         counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, batch))
         new = change.append(COUNTED_RESPONSES, absent_from(counted, batch, COUNTED_RESPONSES.key))
         change.merge(FEED_HEALTH, _add_up(new), _add_up)

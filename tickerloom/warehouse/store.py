@@ -20,7 +20,7 @@ from tickerloom.filesystem import Folder
 from tickerloom.functions import quoted
 from tickerloom.operators.checks import require_rules
 from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
-from tickerloom.runtime import cached
+from tickerloom.runtime import staged
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
 from tickerloom.warehouse.tables import BY_TICKER_SHARD, COMPANIES, CORE_TABLES, Table
 
@@ -131,10 +131,10 @@ class Change(Snapshot):
 
         Other partitions are neither read nor written, and an empty source writes nothing.
         """
-        with cached(source):
-            touched = self.partitions_touched(table, source)
+        with staged(source) as batch:
+            touched = self.partitions_touched(table, batch)
             others = _select_partitions(self._stored(table), touched, wanted=False)
-            merged = combine(self.read_partitions(table, touched), source)
+            merged = combine(self.read_partitions(table, touched), batch)
             written = self._write(table, others, merged) if touched else merged.where("false")
         return union_all([self._rows(table, others), written])
 
