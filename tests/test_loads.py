@@ -39,7 +39,9 @@ def test_the_universe_takes_listed_non_financial_companies(market):
     assert market.stored(tables.REJECTED_LISTING, "ticker", "problem") == [("NEW", "organ_name_too_long")]
 
 
-def test_removing_a_company_removes_its_facts_and_nothing_else(market):
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_removing_a_company_removes_its_facts_and_nothing_else(market, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(companies, "MAX_BROADCAST_TICKERS", broadcast_limit)
     market.list_companies(" aaa", "GONE")
     list_on_exchange(market, "AAA")
     market.store(tables.PRICES, bar(" aaa", "2025-01-02", 1.0), bar("GONE", "2024-01-02", 1.0))
@@ -69,6 +71,16 @@ def test_a_failed_ticker_is_recorded_and_loaded_by_a_later_run(market):
     assert market.stored(tables.BALANCE, "ticker", "year", "inventory") == [("AAA", 2021, 2), ("BBB", 2020, 1)]
 
 
+@pytest.mark.parametrize("limit", [0, 1])
+def test_pending_tickers_are_broadcast_only_if_few_and_loaded_either_way(market, monkeypatch, limit):
+    monkeypatch.setattr(pending, "MAX_BROADCAST_TICKERS", limit)
+    market.list_companies("AAA")
+    market.land(feeds.INCOME_WIDE, *[{"ticker": ticker, "year": 2020} for ticker in (" aaa", "OTHER")])
+    with pending.find_pending(market.context, market.warehouse.snapshot(), tables.INCOME) as found:
+        assert found.context.landing.read(feeds.INCOME_WIDE).count() == (1 if limit else 2)
+    assert rows_of(statements.load_income_statements(market.context).rows, "ticker") == [("AAA",)]
+
+
 def test_a_year_that_the_rules_refuse_does_not_block_a_load(market):
     market.list_companies("AAA")
     constraints.apply_constraints(market.context)

@@ -1,6 +1,8 @@
 """All-or-nothing writes, rules in force, branches and the catalog."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,7 @@ from tests.market import bar, frame, rows_of
 from tickerloom.operators.checks import RuleViolationError
 from tickerloom.plans import constraints, maintenance, setup
 from tickerloom.plans.context import Context
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import scratch_folder, staged
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.catalog import publish_views
 from tickerloom.warehouse.store import ConcurrentChangeError
@@ -140,6 +142,14 @@ def test_compaction_keeps_the_rows_and_leaves_old_folders_to_retention(market):
     assert len(maintenance.superseded_folders(snapshot)) == 3
 
 
+def test_staged_rows_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(InterruptedError), staged(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert folder.is_dir()
+        raise InterruptedError
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

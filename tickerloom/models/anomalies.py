@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.frames import salted_join
+
 # Values beyond this many standard deviations are left out of the profiles, so that errors do not become the norm.
 _TRUSTED_DEVIATION = 4.0
 # Every industry is blended with this many rows' worth of the whole market, which steadies the small ones.
@@ -122,7 +124,8 @@ def score(standardised: DataFrame, profiles: DataFrame, scales: dict[str, Scale]
             for _, rows in batch.groupby(["peer_group", np.arange(len(batch)) // rows_per_solve]):
                 yield judge(rows)
 
-    judged = standardised.join(profiles, "peer_group").mapInPandas(
+    cores = standardised.sparkSession.sparkContext.defaultParallelism
+    judged = salted_join(standardised, profiles, "peer_group", "inner", spread_by=["ticker"], salts=cores).mapInPandas(
         judge_all,
         "ticker string, year int, industry_name string, values array<double>,"
         " ratios_known int, score double, worst int, deviation double, expected double",

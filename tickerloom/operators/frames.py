@@ -1,6 +1,6 @@
 """General DataFrame helpers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,3 +39,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     copy. It does not look through a generator, and exploding a one-element array changes no row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: int
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per key, sending the rows of each key to ``salts`` tasks.
+
+    The columns ``spread_by`` must vary among the rows of a hot key. The lookup is repeated once per salt.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")

@@ -11,7 +11,7 @@ from tickerloom.functions.dates import PREVIEW_DAY_FORMAT, day_text, parse_day
 from tickerloom.functions.documents import keep_number_spelling, parse_objects, to_document
 from tickerloom.functions.numbers import format_volume, parse_decimal, parse_volume
 from tickerloom.operators.frames import union_all
-from tickerloom.operators.merge import keep_last
+from tickerloom.operators.merge import keep_first, keep_last
 from tickerloom.operators.responses import distinct_usable, usable
 
 # The keys of a quote, by the bar column that they fill.
@@ -55,6 +55,12 @@ def undated(quotes: DataFrame) -> DataFrame:
     return quotes.where("date IS NULL").select("ingest_seq", "position", "ticker", "quote")
 
 
+def first_of_each_day(quotes: DataFrame) -> DataFrame:
+    """Of the parsed quotes of one document per ticker, the first of each day and all the undated ones."""
+    told_apart = quotes.withColumn("undated_position", F.expr("IF(date IS NULL, position, NULL)"))
+    return keep_first(told_apart, ["ticker", "date", "undated_position"], ["position"]).drop("undated_position")
+
+
 def quoted_bars(responses: DataFrame, volume_key: str = VOLUME_KEY) -> DataFrame:
     """The bars of all usable responses, without a shuffle. Repeated days and redeliveries keep all their rows."""
     return dated(parse_quotes(usable(responses), volume_key))

@@ -13,6 +13,9 @@ from tickerloom.operators.merge import keep_last
 # The longest text that the company list takes from each listing column.
 LISTING_LENGTH_LIMITS = {"symbol": 10, "organ_name": 300, "icb_name3": 200}
 
+# Tickers have at most ten characters, so this many make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_TICKERS = 500_000
+
 
 def with_normal_ticker(rows: DataFrame, column: str = "ticker") -> DataFrame:
     """Respell a ticker column for matching and drop the rows in which it is blank."""
@@ -27,8 +30,7 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 def only_tickers(rows: DataFrame, tickers: DataFrame | None) -> DataFrame:
     """The rows of some tickers, or all rows for None.
 
-    Apply it after a feed is reduced to its keys, so that a hot ticker cannot skew the join. When the tickers are few
-    enough to broadcast, the optimizer moves the join down to the scan by itself.
+    Apply it after a feed is reduced to its keys, so that a hot ticker cannot skew the join.
     """
     return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")
 

@@ -9,7 +9,7 @@ from tickerloom.operators.checks import QUARTERS
 from tickerloom.operators.merge import KEPT, absent_from, keep_last, upsert
 from tickerloom.operators.responses import distinct_usable, usable
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.plans.pending import pending_tickers
+from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import quarantine_responses, record_failed_tickers
 from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
@@ -21,19 +21,12 @@ def archive_quarters(context: Context) -> JobResult:
 
     Since those companies have no rows, their upsert is an append and no stored document is rewritten.
     """
-    responses = context.landing.read(feeds.STATEMENT_RESPONSES)
-    with (
-        context.warehouse.change() as change,
-        pending_tickers(change, QUARTERLY) as (pending, pending_count),
-        staged(quarterly.screen_quarters(responses, pending, context.settings.quarterly_years)) as screened,
-    ):
-        _, rejected_count = run_together(
-            context.spark,
-            lambda: change.append(QUARTERLY, quarterly.accepted_quarters(screened)),
-            lambda: record_failed_tickers(context, change, "archive_quarters", quarterly.rejected_tickers(screened)),
-        )
-    counts = {"pending_tickers": pending_count, "failed_tickers": rejected_count}
-    return JobResult(context.warehouse.read(QUARTERLY), counts)
+    with context.warehouse.change() as change, find_pending(context, change, QUARTERLY) as pending:
+        responses = pending.context.landing.read(feeds.STATEMENT_RESPONSES)
+        with staged(quarterly.screen_quarters(responses, pending.tickers, context.settings.quarterly_years)) as last:
+            change.append(QUARTERLY, quarterly.accepted_quarters(last))
+            failed_count = record_failed_tickers(context, change, "archive_quarters", quarterly.rejected_tickers(last))
+    return pending.result(context.warehouse.read(QUARTERLY), failed_tickers=failed_count)
 
 
 def merge_refetched_quarters(context: Context, responses: DataFrame | None = None) -> JobResult:
@@ -61,7 +54,7 @@ def merge_price_documents(context: Context, responses: DataFrame | None = None)
     A ticker keeps the load time of its first document. Merged responses are remembered, so batches may overlap, repeat
     or come in any order. Returns the table.
     """
-    responses = context.landing.read(feeds.QUOTE_RESPONSES) if responses is None else responses
+    responses = context.landing.scan(feeds.QUOTE_RESPONSES) if responses is None else responses
     with context.warehouse.change() as change:
         backfills = distinct_usable(quotes.of_request(responses, quotes.BACKFILL))
         with staged(absent_from(change.read(MERGED_PRICE_RESPONSES), backfills, ["ingest_seq"])) as unseen:

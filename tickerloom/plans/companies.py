@@ -5,17 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.frames import union_all
-from tickerloom.operators.merge import absent_from, upsert
-from tickerloom.operators.tickers import delisted_companies, eligible_listing
+from tickerloom.operators.frames import salted_join, union_all
+from tickerloom.operators.merge import upsert
+from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, delisted_companies, eligible_listing
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.quarantine import quarantine
 from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
-from tickerloom.warehouse.store import Snapshot
+from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, REJECTED_LISTING, Table
 
+_SALTS = 64
+
 
 def update_companies(context: Context) -> JobResult:
     """Upsert the non-financial companies of the main exchanges into the company list. Nothing is deleted.
@@ -39,26 +41,32 @@ def remove_delisted(context: Context) -> JobResult:
 
     Returns, per table and ticker, its number of rows before and after.
     """
-
-    def remove_from(table: Table) -> None:
-        change.replace(table, absent_from(removed, before.read(table), ["ticker"]))
-
     with context.warehouse.change() as change:
         before = context.warehouse.snapshot()
         with staged(delisted_companies(before.read(COMPANIES), datasets.listed_tickers(context))) as removed:
-            removed_count = removed.count()
-            affected = [table for table in CORE_TABLES if removed_count and before.exists(table)]
-            run_together(context.spark, *[partial(remove_from, table) for table in affected])
+            count = removed.count()
+            affected = [table for table in CORE_TABLES if count and before.exists(table)]
+            run_together(context.spark, *[partial(_remove, change, table, removed, count) for table in affected])
 
     both = _tickers_of(before, "before").unionByName(_tickers_of(context.warehouse.snapshot(), "after"))
     account = both.groupBy("table_name", "ticker").agg(
         F.expr("count_if(moment = 'before') AS rows_before"), F.expr("count_if(moment = 'after') AS rows_after")
     )
-    return JobResult(account, {"removed_companies": removed_count})
+    return JobResult(account, {"removed_companies": count})
+
+
+def _remove(change: Change, table: Table, tickers: DataFrame, count: int) -> None:
+    """A table that is not cleaned yet may repeat one ticker, or none, in a large part of its rows."""
+    rows = change.read(table)
+    if count <= MAX_BROADCAST_TICKERS:
+        kept = rows.join(F.broadcast(tickers), "ticker", "left_anti")
+    else:
+        kept = salted_join(rows, tickers, "ticker", "left_anti", spread_by=rows.columns, salts=_SALTS)
+    change.replace(table, kept)
 
 
 def _tickers_of(snapshot: Snapshot, moment: str) -> DataFrame:
     return union_all(
-        snapshot.read(table).selectExpr(f"{table.label!r} AS table_name", "ticker", f"{moment!r} AS moment")
+        snapshot.read(table, ["ticker"]).selectExpr(f"{table.label!r} AS table_name", "ticker", f"{moment!r} AS moment")
         for table in CORE_TABLES
     ).where("ticker IS NOT NULL")

@@ -34,7 +34,7 @@ def fetch_what_is_due(context: Context, kind: str, fetcher: Fetcher) -> JobResul
         return missing_tickers(stored.read(tables.COMPANIES), *map(stored.read, targets))
 
     if kind == ANNUAL:
-        due = lacking(tables.BALANCE).union(lacking(tables.CASH_INDIRECT, tables.CASH_DIRECT)).distinct()
+        due = lacking(tables.BALANCE).union(lacking(*tables.CASH_FLOW_TABLES)).distinct()
         landed = fetch_annual_statements(landing, due, run_date.year, fetcher)
     elif kind == QUARTERLY:
         landed = fetch_quarters(landing, lacking(tables.QUARTERLY), settings.quarterly_years, fetcher)

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tickerloom.operators.frames import union_all
-from tickerloom.operators.tickers import missing_tickers, pending_by_loader
-from tickerloom.plans.context import Context
+from tickerloom.operators.merge import absent_from
+from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, missing_tickers, pending_by_loader
+from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import staged
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Snapshot
@@ -16,22 +18,40 @@ from tickerloom.warehouse.store import Snapshot
 LOADER_TARGETS = {
     "balance": (tables.BALANCE,),
     "income": (tables.INCOME,),
-    "cash_flow": (tables.CASH_INDIRECT, tables.CASH_DIRECT),
+    "cash_flow": tables.CASH_FLOW_TABLES,
     "ratio": (tables.RATIOS,),
     "price": (tables.PRICES,),
 }
 
 
+@dataclass(frozen=True)
+class Pending:
+    """The companies that a load has to add, and the context from whose feeds it should read them."""
+
+    tickers: DataFrame
+    count: int
+    context: Context
+
+    def without(self, loaded: DataFrame) -> DataFrame:
+        """The pending tickers that have no row in ``loaded``."""
+        return absent_from(loaded.select("ticker").distinct(), self.tickers, ["ticker"])
+
+    def result(self, rows: DataFrame, **counts: int) -> JobResult:
+        return JobResult(rows, {"pending_tickers": self.count, **counts})
+
+
 @contextmanager
-def pending_tickers(snapshot: Snapshot, *targets: tables.Table) -> Iterator[tuple[DataFrame, int]]:
-    """The companies without a row in any of the ``targets``, and their number.
+def find_pending(context: Context, snapshot: Snapshot, *targets: tables.Table) -> Iterator[Pending]:
+    """The companies without a row in any of the ``targets``.
 
-    They are staged first, so the planner knows their true size. If they are few, as on most days, it
-    broadcasts them into the feed scans, and the responses of all other tickers are never parsed.
+    If they are few, as on most days, they are broadcast into the feed scans, and the responses of all other tickers are
+    neither parsed nor shuffled. Otherwise the load's own join with ``tickers`` drops those after the first aggregation.
     """
     loaded = [snapshot.read(table, ["ticker"]) for table in targets]
     with staged(missing_tickers(snapshot.read(tables.COMPANIES), *loaded)) as tickers:
-        yield tickers, tickers.count()
+        count = tickers.count()
+        landing = context.landing.narrowed_to(tickers) if count <= MAX_BROADCAST_TICKERS else context.landing
+        yield Pending(tickers, count, replace(context, landing=landing))
 
 
 def plan_next_run(context: Context) -> DataFrame:

@@ -17,8 +17,8 @@ from tickerloom.operators.responses import explain_failures, inspect
 from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.plans.pending import pending_tickers
-from tickerloom.plans.quarantine import quarantine, quarantine_responses, record_failed_tickers
+from tickerloom.plans.pending import find_pending
+from tickerloom.plans.quarantine import quarantine, record_failed_tickers
 from tickerloom.runtime import run_together, staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
@@ -27,28 +27,22 @@ from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_
 
 def backfill_prices(context: Context) -> JobResult:
     """Load the history of companies without any bar from their newest usable document. ``added`` marks new rows."""
-    settings = context.settings
-    responses = quotes.of_request(context.landing.read(QUOTE_RESPONSES), quotes.BACKFILL)
-
-    def load() -> tuple[DataFrame, int]:
-        in_range = quotes.dated(parsed).where(F.col("date").between(settings.backfill_start, settings.run_date))
-        bars = change.append(PRICES, keep_first(in_range, BAR_KEY, ["position"]).select(*PRICES.columns))
-        errors = explain_failures(absent_from(bars.select("ticker").distinct(), pending, ["ticker"]), responses)
-        return bars, record_failed_tickers(context, change, "backfill_prices", errors)
-
-    with (
-        context.warehouse.change() as change,
-        pending_tickers(change, PRICES) as (pending, pending_count),
-        staged(quotes.parse_quotes(only_tickers(quotes.history_documents(responses), pending))) as parsed,
-    ):
+    in_range = F.col("date").between(context.settings.backfill_start, context.settings.run_date)
+    with context.warehouse.change() as change, find_pending(context, change, PRICES) as pending:
         stored = change.read(PRICES)
-        (added, failed_count), _, _ = run_together(
-            context.spark,
-            load,
-            lambda: quarantine(change, UNDATED_QUOTES, quotes.undated(parsed)),
-            lambda: quarantine_responses(change, FAILED_QUOTE_RESPONSES, inspect(responses)),
-        )
-    return JobResult(_mark_added(stored, added), {"pending_tickers": pending_count, "failed_tickers": failed_count})
+        responses = quotes.of_request(pending.context.landing.read(QUOTE_RESPONSES), quotes.BACKFILL)
+        failed_responses = only_tickers(inspect(responses).where("problem IS NOT NULL"), pending.tickers)
+        documents = only_tickers(quotes.history_documents(responses), pending.tickers)
+        with staged(quotes.first_of_each_day(quotes.parse_quotes(documents))) as parsed:
+            added, *_ = run_together(
+                context.spark,
+                lambda: change.append(PRICES, parsed.where(in_range).select(*PRICES.columns)),
+                lambda: quarantine(change, UNDATED_QUOTES, quotes.undated(parsed)),
+                lambda: quarantine(change, FAILED_QUOTE_RESPONSES, failed_responses),
+            )
+        errors = explain_failures(pending.without(added), responses)
+        failed_count = record_failed_tickers(context, change, "backfill_prices", errors)
+    return pending.result(_mark_added(stored, added), failed_tickers=failed_count)
 
 
 def fill_price_holes(context: Context) -> JobResult:

@@ -63,7 +63,7 @@ def quarantine_failed_responses(context: Context) -> JobResult:
 
 def screen_quotes(context: Context) -> JobResult:
     """Quarantine the landed quotes that have no valid day. Returns all the others, as typed bars."""
-    parsed = quotes.parse_quotes(distinct_usable(context.landing.read(feeds.QUOTE_RESPONSES)))
+    parsed = quotes.parse_quotes(distinct_usable(context.landing.scan(feeds.QUOTE_RESPONSES)))
     with context.warehouse.change() as change:
         undated = quarantine(change, tables.UNDATED_QUOTES, quotes.undated(parsed))
     return JobResult(quotes.dated(parsed), {"quarantined_quotes": undated.count()})

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import within
 from tickerloom.operators.checks import require_rules
 from tickerloom.operators.cleaning import clean_ratio_values
-from tickerloom.operators.merge import absent_from
 from tickerloom.operators.ratios import compute_ratios
 from tickerloom.plans import datasets
 from tickerloom.plans.constraints import ANNUAL_RULES, admissible_years
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.plans.pending import pending_tickers
+from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import record_failed_tickers
 from tickerloom.warehouse.tables import RATIOS
 
@@ -20,13 +19,12 @@ def load_ratios(context: Context) -> JobResult:
 
     A missing statement or price only makes the ratios that need it null. A company fails if the vendor has no year.
     """
-    with context.warehouse.change() as change, pending_tickers(change, RATIOS) as (pending, pending_count):
-        ratios = compute_ratios(datasets.aligned_inputs(context, tickers=pending))
+    with context.warehouse.change() as change, find_pending(context, change, RATIOS) as pending:
+        ratios = compute_ratios(datasets.aligned_inputs(pending.context, tickers=pending.tickers))
         added = change.append(RATIOS, admissible_years(context, RATIOS, ratios))
-        error = F.lit("the vendor supplies no usable year")
-        errors = absent_from(added, pending, ["ticker"]).withColumn("error", error)
+        errors = pending.without(added).withColumn("error", F.lit("the vendor supplies no usable year"))
         failed_count = record_failed_tickers(context, change, "load_ratios", errors)
-    return JobResult(added, {"pending_tickers": pending_count, "failed_tickers": failed_count})
+    return pending.result(added, failed_tickers=failed_count)
 
 
 def refresh_ratios(context: Context) -> JobResult:

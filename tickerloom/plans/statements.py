@@ -12,51 +12,49 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.cleaning import clean_statement
 from tickerloom.operators.frames import union_all
-from tickerloom.operators.merge import absent_from, replace_groups
+from tickerloom.operators.merge import replace_groups
 from tickerloom.operators.responses import explain_failures
 from tickerloom.operators.sheets import to_panel
 from tickerloom.operators.statements import annual_responses
 from tickerloom.plans import datasets
 from tickerloom.plans.constraints import admissible_years
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.plans.pending import LOADER_TARGETS, pending_tickers
+from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import record_failed_tickers
 from tickerloom.runtime import staged
 from tickerloom.sources import feeds
 from tickerloom.templates import CASH_FLOWS
 from tickerloom.warehouse.store import Change
-from tickerloom.warehouse.tables import BALANCE, CASH_DIRECT, CASH_INDIRECT, INCOME, Table
+from tickerloom.warehouse.tables import BALANCE, CASH_DIRECT, CASH_FLOW_TABLES, CASH_INDIRECT, INCOME, Table
 
 
 def load_balance_sheets(context: Context) -> JobResult:
     """Add the balance sheets of companies that have none."""
-    with context.warehouse.change() as change, pending_tickers(change, BALANCE) as (pending, pending_count):
-        added = _append_sheets(context, change, BALANCE, datasets.statement_sheets(context, [BALANCE.label], pending))
-        errors = _explain(context, absent_from(added, pending, ["ticker"]), [BALANCE.label])
+    with context.warehouse.change() as change, find_pending(context, change, BALANCE) as pending:
+        sheets = datasets.statement_sheets(pending.context, [BALANCE.label], pending.tickers)
+        added = _append_sheets(pending.context, change, BALANCE, sheets)
+        errors = _explain(context, pending.without(added), [BALANCE.label])
         failed_count = record_failed_tickers(context, change, "load_balance_sheets", errors)
-    return JobResult(added, {"pending_tickers": pending_count, "failed_tickers": failed_count})
+    return pending.result(added, failed_tickers=failed_count)
 
 
 def load_income_statements(context: Context) -> JobResult:
     """Add the income statements of companies that have none."""
     years = context.settings.finished_years
-    with context.warehouse.change() as change, pending_tickers(change, INCOME) as (pending, pending_count):
-        added = change.append(_with_items(context, INCOME), datasets.income_panel(context, pending))
-        error = F.lit(f"the income feed has no year from {years.start} to {years.stop - 1}")
-        errors = absent_from(added, pending, ["ticker"]).withColumn("error", error)
+    error = F.lit(f"the income feed has no year from {years.start} to {years.stop - 1}")
+    with context.warehouse.change() as change, find_pending(context, change, INCOME) as pending:
+        panel = datasets.income_panel(pending.context, pending.tickers)
+        added = change.append(_with_items(pending.context, INCOME), panel)
+        errors = pending.without(added).withColumn("error", error)
         failed_count = record_failed_tickers(context, change, "load_income_statements", errors)
-    return JobResult(added, {"pending_tickers": pending_count, "failed_tickers": failed_count})
+    return pending.result(added, failed_tickers=failed_count)
 
 
 def load_indirect_cash_flows(context: Context) -> JobResult:
     """Add the indirect cash flows of companies that have no cash flow. The others are left to the direct load."""
-    with (
-        context.warehouse.change() as change,
-        pending_tickers(change, *LOADER_TARGETS["cash_flow"]) as (pending, pending_count),
-    ):
-        sheets = datasets.statement_sheets(context, [CASH_INDIRECT.label], pending)
-        added = _append_sheets(context, change, CASH_INDIRECT, sheets)
-    return JobResult(added, {"pending_tickers": pending_count})
+    with context.warehouse.change() as change, find_pending(context, change, *CASH_FLOW_TABLES) as pending:
+        sheets = datasets.statement_sheets(pending.context, [CASH_INDIRECT.label], pending.tickers)
+        return pending.result(_append_sheets(pending.context, change, CASH_INDIRECT, sheets))
 
 
 def load_direct_cash_flows(context: Context) -> JobResult:
@@ -66,13 +64,13 @@ def load_direct_cash_flows(context: Context) -> JobResult:
     """
     with (
         context.warehouse.change() as change,
-        pending_tickers(change, *LOADER_TARGETS["cash_flow"]) as (pending, pending_count),
-        staged(datasets.statement_sheets(context, CASH_FLOWS, pending)) as sheets,
+        find_pending(context, change, *CASH_FLOW_TABLES) as pending,
+        staged(datasets.statement_sheets(pending.context, CASH_FLOWS, pending.tickers)) as sheets,
     ):
-        added = _append_sheets(context, change, CASH_DIRECT, sheets)
-        errors = _explain(context, absent_from(sheets, pending, ["ticker"]), CASH_FLOWS)
+        added = _append_sheets(pending.context, change, CASH_DIRECT, sheets)
+        errors = _explain(context, pending.without(sheets), CASH_FLOWS)
         failed_count = record_failed_tickers(context, change, "load_direct_cash_flows", errors)
-    return JobResult(added, {"pending_tickers": pending_count, "failed_tickers": failed_count})
+    return pending.result(added, failed_tickers=failed_count)
 
 
 def refresh_income_statements(context: Context) -> JobResult:
@@ -101,7 +99,7 @@ def refresh_cash_flows(context: Context) -> JobResult:
         context.warehouse.change() as change,
         staged(datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))) as sheets,
     ):
-        for table in LOADER_TARGETS["cash_flow"]:
+        for table in CASH_FLOW_TABLES:
             rows = _replace_companies(context, change, table, _panel_of(context, table, sheets), companies=sheets)
             refreshed.append(rows.select(F.lit(table.label).alias("statement"), *table.key, "origin"))
     return JobResult(union_all(refreshed))

@@ -22,7 +22,7 @@ def flatten_quotes(spark: SparkSession, data: Data) -> DataFrame:
 
 def quote_lookup(spark: SparkSession, data: Data, day: date = date(2024, 12, 5)) -> DataFrame:
     """One day's price fields inside the landed documents, exactly as the source wrote them."""
-    return quotes.look_up_day(open_data(spark, data).landing.read(QUOTE_RESPONSES), day)
+    return quotes.look_up_day(open_data(spark, data).landing.scan(QUOTE_RESPONSES), day)
 
 
 def preview_quotes(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:
@@ -113,6 +113,6 @@ def price_update_today(spark: SparkSession, data: Data) -> DataFrame:
 def upsert_payload_keep_ts(spark: SparkSession, data: Data, previous_load: date = PREVIOUS_LOAD) -> DataFrame:
     """Trial merge of the history documents in two batches: per ticker the newest, with the first one's load time."""
     trial = open_data(spark, data)
-    earlier, later = split_by_fetch_day(trial.landing.read(QUOTE_RESPONSES), previous_load)
+    earlier, later = split_by_fetch_day(trial.landing.scan(QUOTE_RESPONSES), previous_load)
     archives.merge_price_documents(trial, earlier)
     return archives.merge_price_documents(trial, later).rows.select("ticker", "data", "inserted_at", "versions")

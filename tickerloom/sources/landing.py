@@ -1,11 +1,13 @@
 """The landing area: one folder that holds every feed as it was received."""
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
+from tickerloom.functions.text import normal_ticker
 from tickerloom.operators.frames import ddl
 from tickerloom.sources import text_files
 from tickerloom.sources.feeds import LINE_TEMPLATES, VENDOR_RATIOS, Feed
@@ -21,6 +23,13 @@ class LandingArea:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
+        self._wanted: DataFrame | None = None
+
+    def narrowed_to(self, tickers: DataFrame) -> "LandingArea":
+        """The same area, where ``read`` drops all other tickers at the scan. The caller checks that they are few."""
+        narrowed = copy(self)
+        narrowed._wanted = F.broadcast(tickers.selectExpr("ticker AS wanted"))
+        return narrowed
 
     @cached_property
     def templates(self) -> Templates:
@@ -54,9 +63,10 @@ class LandingArea:
         """
         rows = self.scan(feed)
         cores = self.spark.sparkContext.defaultParallelism
-        if feed.has_documents and rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores, "ingest_seq")
-        return rows
+        has_few_splits = feed.has_documents and rows.rdd.getNumPartitions() < cores
+        if self._wanted is not None and "ticker" in feed.columns:
+            rows = rows.join(self._wanted, normal_ticker("ticker") == F.col("wanted"), "left_semi")
+        return rows.repartition(cores) if has_few_splits else rows
 
     def stream(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files that appear in a feed's Parquet folder, as a stream. A backlog is worked off in several batches."""

@@ -82,7 +82,8 @@ PRICES = Table(
     row_check="ticker IS NOT NULL AND date IS NOT NULL",
 )
 
-STATEMENT_TABLES = (BALANCE, INCOME, CASH_INDIRECT, CASH_DIRECT)
+CASH_FLOW_TABLES = (CASH_INDIRECT, CASH_DIRECT)
+STATEMENT_TABLES = (BALANCE, INCOME, *CASH_FLOW_TABLES)
 ANNUAL_TABLES = (*STATEMENT_TABLES, RATIOS)
 FACT_TABLES = (*ANNUAL_TABLES, QUARTERLY, PRICES)
 CORE_TABLES = (COMPANIES, *FACT_TABLES)
