@@ -11,7 +11,7 @@ from tests.market import Market
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """The time zone has daylight saving on purpose: no result may depend on it."""
+    """A session for many short queries. Its time zone has daylight saving on purpose: no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")

@@ -25,7 +25,7 @@ def test_a_warehouse_is_set_up_filled_updated_and_queried(spark, run, data_root,
     assert json.loads(run("run", "apply_polls"))["updated_tickers"] > 0
     assert "2025-11-04" in run("sql", "SELECT max(date) FROM raw.daily_price_history")
     assert "cash_indirect" in run("status")
-    assert run("compact").strip() == ""
+    assert [path.rpartition("/")[2] for path in run("compact").split()] == ["000000000001.json", "000000000002.json"]
 
     ticker = spark.table("raw.daily_price_history").first().ticker
     run("query", "latest_prices", "--ticker", ticker, "--output", tmp_path / "latest")

@@ -10,6 +10,7 @@ from tickerloom.queries import prices as queries
 from tickerloom.settings import Settings
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.warehouse import tables
+from tickerloom.warehouse.store import PRICE_PERIOD_SETTING
 
 
 def by_day(rows, *columns) -> dict:
@@ -51,7 +52,7 @@ def test_catch_up_starts_at_the_mark_and_leaves_low_alone(market):
         ("LAG", "2024-10-01"): (1, 1, None, "kept"),
     }
     surviving = set(folders_before) & set(market.warehouse.snapshot().tables[tables.PRICES.name].folders)
-    assert [folder[-4:] for folder in surviving] == ["2024"]
+    assert [folder.rpartition("=")[2] for folder in surviving] == ["2024-01-01"]
 
     after_one_run = market.stored(tables.PRICES)
     prices.catch_up_prices(market.context)
@@ -60,6 +61,18 @@ def test_catch_up_starts_at_the_mark_and_leaves_low_alone(market):
     assert by_day(caught_up, "low", "action")["LAG", "2025-01-02"] == (2, "inserted")
 
 
+def test_a_price_table_keeps_the_period_that_it_was_created_with(spark, market):
+    market.list_companies("AAA")
+    spark.conf.set(PRICE_PERIOD_SETTING, "month")
+    try:
+        market.store(tables.PRICES, bar("AAA", "2025-09-30", 1.0), bar("AAA", "2025-10-24", 1.0))
+    finally:
+        spark.conf.unset(PRICE_PERIOD_SETTING)
+    market.land(QUOTE_RESPONSES, quotes("AAA", "catch_up", quote("2025-10-23", 9), quote("2025-11-03", 2)))
+    assert rows_of(prices.catch_up_prices(market.context).rows, "close") == [(1,), (1,), (2,)]
+    assert market.warehouse.snapshot().partitions(tables.PRICES) == {"2025-09-01", "2025-10-01", "2025-11-01"}
+
+
 def test_catch_up_writes_nothing_to_an_empty_or_current_table(market):
     market.list_companies("AAA")
     market.land(QUOTE_RESPONSES, quotes("AAA", "catch_up", quote("2025-10-24", 2)))

@@ -39,6 +39,7 @@ from tickerloom.streaming.health import HOURLY_HEALTH
 from tickerloom.streaming.prices import LATEST_QUOTE, PRICE_UPSERT, YEAR_END_CLOSE
 from tickerloom.streaming.statements import STATEMENT_REFRESH
 from tickerloom.warehouse.catalog import publish_views
+from tickerloom.warehouse.manifest import old_manifests
 from tickerloom.warehouse.tables import CORE_TABLES
 
 
@@ -77,6 +78,7 @@ STREAMS = {job.name: job for job in (PRICE_UPSERT, LATEST_QUOTE, YEAR_END_CLOSE,
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
@@ -85,6 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each command's help is the docstring of its function."""
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--landing", required=True, help="folder of the landed feeds")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
@@ -196,9 +199,10 @@ def _publish(context: Context, arguments: argparse.Namespace) -> None:
 
 
 def _compact(context: Context, _: argparse.Namespace) -> None:
-    """gather small folders, and list the folders that are no longer used"""
+    """gather small folders, and list the folders and manifests that are no longer used"""
     maintenance.compact_tables(context)
-    print("\n".join(maintenance.superseded_folders(context.warehouse.snapshot())))
+    snapshot = context.warehouse.snapshot()
+    print(*maintenance.superseded_folders(snapshot), *old_manifests(snapshot.root), sep="\n")
 
 
 def _status(context: Context, _: argparse.Namespace) -> None:

@@ -68,9 +68,9 @@ def keep_number_spelling(json_text: ColumnOrName, fields: Sequence[str]) -> Colu
 
 @reusable
 def python_literal_to_json(text: ColumnOrName) -> Column:
-    """Make a printed Python list of dicts readable: Spark accepts its single quotes, but not ``None`` or ``nan``."""
+    """Make the numbers in a printed Python list readable: Spark accepts its single quotes, but not its constants."""
     text = as_column(text)
-    return F.when(text.contains("'"), F.regexp_replace(text, r"\b(None|nan)\b", "null")).otherwise(text)
+    return F.when(text.contains("'"), F.regexp_replace(text, r"\b(None|nan|True|False)\b", "null")).otherwise(text)
 
 
 def to_document(value: ColumnOrName) -> Column:

@@ -16,6 +16,7 @@ _VOLUME_OVERFLOW = "###,###,###"
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
+    """The sources mean "missing" by NaN."""
     return F.nanvl(value, F.lit(None))
 
 
@@ -26,6 +27,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 @reusable
 def within(value: ColumnOrName, bounds: range) -> Column:
+    """Whether an integer lies in a Python range."""
     return as_column(value).between(bounds.start, bounds.stop - 1)
 
 

@@ -135,6 +135,7 @@ def meaningless_ratio_count(first_year: int) -> Column:
 
 
 def clean_ratios(ratios: DataFrame, years: range) -> DataFrame:
+    """The stored ratio table with clean keys and clean values."""
     return clean_ratio_values(clean_keys(ratios, years), years.start)
 
 

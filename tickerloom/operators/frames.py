@@ -13,6 +13,7 @@ Columns = Mapping[str, str]
 
 
 def ddl(columns: Columns) -> str:
+    """A schema in the text form that readers take."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 

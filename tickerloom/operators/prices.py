@@ -52,6 +52,7 @@ def upsert_bars(
 
 
 def last_dates(bars: DataFrame) -> DataFrame:
+    """Each ticker's ``last_date``."""
     return bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
 
 

@@ -23,6 +23,7 @@ _FATAL_PROBLEMS = ("no_answer", "malformed")
 
 
 def quarterly_responses(responses: DataFrame) -> DataFrame:
+    """The responses to requests for quarterly income, as landed."""
     return responses.where(f"report_type = {QUARTERLY_REPORT_TYPE}")
 
 
@@ -68,10 +69,12 @@ def screen_quarters(responses: DataFrame, tickers: DataFrame, years: range) -> D
 
 
 def accepted_quarters(screened: DataFrame) -> DataFrame:
+    """The usable quarters of the screened tickers that have no error, as archive rows."""
     return archive_rows(screened.where("error IS NULL AND problem IS NULL"))
 
 
 def rejected_tickers(screened: DataFrame) -> DataFrame:
+    """The screened tickers that have an ``error``."""
     return screened.where("error IS NOT NULL").select("ticker", "error").distinct()
 
 

@@ -27,6 +27,7 @@ LANDING_ORDER = ("ingest_seq", "position")
 
 
 def of_request(responses: DataFrame, request: str) -> DataFrame:
+    """The responses to one kind of request."""
     return responses.where(F.col("request") == request)
 
 

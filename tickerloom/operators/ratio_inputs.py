@@ -51,6 +51,7 @@ def align_on_year(supplied: DataFrame, *panels: DataFrame) -> DataFrame:
 
 
 def market_cap() -> Column:
+    """The value of all shares, in the currency of the statements."""
     return nan_to_null(F.col("share_price") * F.col("shares"))
 
 

@@ -39,6 +39,7 @@ def answered(responses: DataFrame) -> DataFrame:
 
 
 def without_problem(responses: DataFrame) -> DataFrame:
+    """The responses with status 200 and a non-empty JSON array."""
     return with_problem(responses).where("problem IS NULL").drop("problem")
 
 

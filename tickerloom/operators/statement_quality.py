@@ -25,6 +25,7 @@ IDENTITY_ITEMS = sorted({item for stated, parts in IDENTITIES.values() for item
 
 
 def amounts_agree(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """Whether two amounts are within the tolerance; null if either is."""
     return F.abs(as_column(one) - as_column(other)) <= TOLERANCE
 
 

@@ -36,6 +36,7 @@ def income_panel(feed: DataFrame, templates: Templates, years: range) -> DataFra
 
 
 def vendor_metrics(feed: DataFrame) -> list[str]:
+    """The columns of the vendor feed that hold figures."""
     return [name for name in feed.columns if name not in _VENDOR_BOOKKEEPING]
 
 

@@ -20,6 +20,7 @@ class Context:
 
     @classmethod
     def open(cls, spark: SparkSession, landing: str, warehouse: str, settings: Settings) -> "Context":
+        """A context for the landing area and the warehouse at these locations."""
         return cls(LandingArea(spark, landing), Warehouse(spark, warehouse, settings.years), settings)
 
     @classmethod

@@ -21,18 +21,22 @@ from tickerloom.warehouse.store import Tables
 
 
 def company_tickers(context: Context) -> DataFrame:
+    """Each company of the stored list once, spelled as feeds are matched."""
     return distinct_tickers(context.warehouse.read(tables.COMPANIES))
 
 
 def listed_tickers(context: Context) -> DataFrame:
+    """The tickers of the main exchanges."""
     return exchange_tickers(context.landing.read(feeds.EXCHANGE_MEMBERS), context.settings.exchanges)
 
 
 def clean_companies(context: Context) -> DataFrame:
+    """The stored company list as cleaning would leave it."""
     return cleaning.clean_companies(context.warehouse.read(tables.COMPANIES))
 
 
 def clean_ratios(context: Context) -> DataFrame:
+    """The stored ratio table as cleaning would leave it."""
     return cleaning.clean_ratios(context.warehouse.read(tables.RATIOS), context.settings.years)
 
 
@@ -85,6 +89,7 @@ def income_panel(context: Context, tickers: DataFrame | None = None) -> DataFram
 
 
 def income_sheets(context: Context, tickers: DataFrame | None = None) -> DataFrame:
+    """The income panel as sheets."""
     return from_panel(income_panel(context, tickers), context.landing.templates, INCOME)
 
 
@@ -96,6 +101,7 @@ def quarterly_panel(context: Context) -> DataFrame:
 
 
 def supplied_ratios(context: Context, tickers: DataFrame | None = None) -> DataFrame:
+    """The vendor's kept metrics per ticker and year."""
     feed = context.landing.read(feeds.VENDOR_RATIOS)
     return only_tickers(wide_feeds.supplied_ratios(feed, context.settings.skipped_vendor_years), tickers)
 

@@ -37,6 +37,7 @@ class Pending:
         return absent_from(loaded.select("ticker").distinct(), self.tickers, ["ticker"])
 
     def result(self, rows: DataFrame, **counts: int) -> JobResult:
+        """The outcome of a load, with the number of pending tickers among its counts."""
         return JobResult(rows, {"pending_tickers": self.count, **counts})
 
 

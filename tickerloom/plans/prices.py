@@ -1,6 +1,6 @@
 """Keeping the price table complete and current.
 
-Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the years
+Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the periods
 that they touch, so the daily cost does not grow with the length of the history.
 """
 
@@ -96,7 +96,7 @@ def apply_polls(context: Context) -> JobResult:
 def merge_bars(
     change: Change, table: Table, bars: DataFrame, update: Sequence[str] | None = None, version: str | None = None
 ) -> DataFrame:
-    """Upsert one bar per key into a table of bars. Returns the table; ``action`` is null in the untouched years."""
+    """Upsert one bar per key into a table of bars. Returns the table; ``action`` is null in untouched periods."""
 
     def combine(stored: DataFrame, source: DataFrame) -> DataFrame:
         earliest = source.agg(F.min("date")).first()[0] or date.max
@@ -106,11 +106,9 @@ def merge_bars(
 
 
 def last_stored_day(snapshot: Snapshot) -> date | None:
-    """The greatest date of the price table, read from its last year alone."""
-    years = snapshot.partitions(PRICES)
-    if not years:
-        return None
-    return snapshot.read_partitions(PRICES, [max(years, key=int)]).agg(F.max("date")).first()[0]
+    """The greatest date of the price table, read from its last partition alone."""
+    last_period = sorted(snapshot.partitions(PRICES))[-1:]
+    return snapshot.read_partitions(PRICES, last_period).agg(F.max("date")).first()[0]
 
 
 def _catch_up_quotes(context: Context, volume_key: str) -> DataFrame:

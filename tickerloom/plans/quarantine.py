@@ -18,6 +18,7 @@ from tickerloom.warehouse.store import Change
 
 def quarantine(change: Change, table: tables.Table, rows: DataFrame) -> DataFrame:
     """Add those rows to a quarantine table that it does not hold yet, so that reruns add nothing. Returns them."""
+    change.compact(table)
     distinct = rows.select(*table.columns).dropDuplicates(list(table.key))
     return change.append(table, absent_from(change.read(table), distinct, table.key))
 

@@ -10,6 +10,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def names() -> list[str]:
+    """The names of all definitions, those of intermediate steps included."""
     return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
 
 

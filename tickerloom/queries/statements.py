@@ -120,6 +120,13 @@ def replace_by_ticker(spark: SparkSession, data: Data) -> DataFrame:
     return jobs.refresh_income_statements(trial).rows.select("ticker", "year", amounts, "origin")
 
 
+def balance_sheet_refresh(spark: SparkSession, data: Data) -> DataFrame:
+    """Trial refresh of the balance table: all its rows afterwards, each with its amounts and where they came from."""
+    trial = open_data(spark, data)
+    amounts = F.array(*trial.landing.templates.items(BALANCE)).alias("amounts")
+    return jobs.refresh_balance_sheets(trial).rows.select("ticker", "year", amounts, "origin")
+
+
 def cash_flow_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Trial refresh of both cash-flow tables: the keys that each holds afterwards, and where they came from."""
     return jobs.refresh_cash_flows(open_data(spark, data)).rows

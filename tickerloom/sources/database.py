@@ -64,7 +64,9 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
-    """A Derby database inside Spark's own process, for trials. Executors in other processes cannot open it."""
+    """A Derby database inside Spark's own process, for trials in local mode."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"executors in other processes cannot open an embedded database; set {SETTINGS_PREFIX}url")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     path = folder.removeprefix("file:")
     return Database(f"jdbc:derby:{path};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

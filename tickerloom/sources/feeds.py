@@ -11,11 +11,14 @@ from tickerloom.operators.wide_feeds import KEPT_METRICS
 
 @dataclass(frozen=True)
 class Feed:
+    """The name of a feed in the landing area, and its columns."""
+
     name: str
     columns: Columns
 
     @property
     def has_documents(self) -> bool:
+        """Whether the rows carry response bodies."""
         return "data" in self.columns
 
 

@@ -33,6 +33,7 @@ class LandingArea:
 
     @cached_property
     def templates(self) -> Templates:
+        """The landed templates, read once."""
         return Templates.from_frame(self.read(LINE_TEMPLATES))
 
     def path(self, feed: Feed, file_format: str = "parquet") -> str:

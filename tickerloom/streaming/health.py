@@ -48,12 +48,14 @@ def count_responses(context: Context, responses: DataFrame) -> None:
     hour_start = clock_hour("fetched_at").alias("hour_start")
     outcomes = with_problem(responses).select("ingest_seq", hour_start, "request", *counts)
     with context.warehouse.change() as change, staged(drop_redeliveries(outcomes)) as batch:
+        change.compact(COUNTED_RESPONSES)
         counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, batch))
         new = change.append(COUNTED_RESPONSES, absent_from(counted, batch, COUNTED_RESPONSES.key))
         change.merge(FEED_HEALTH, _add_up(new), _add_up)
 
 
 def read_health(context: Context) -> DataFrame:
+    """The counts per hour and kind of request."""
     return context.warehouse.read(FEED_HEALTH)
 
 

@@ -55,6 +55,7 @@ def merge_quotes(context: Context, responses: DataFrame) -> None:
 
 
 def read_prices(context: Context) -> DataFrame:
+    """The price table with the response that each bar came from."""
     return context.warehouse.read(TRACED_PRICES, [*BAR_KEY, *BAR_VALUES, "ingest_seq"])
 
 
@@ -83,6 +84,7 @@ def update_yearly_closes(context: Context, feed: DataFrame) -> None:
 
 
 def read_yearly_closes(context: Context) -> DataFrame:
+    """Each ticker's last close per year, and whether that year is finished."""
     return prices.mark_finished_years(context.warehouse.read(YEARLY_CLOSES))
 
 

@@ -46,7 +46,7 @@ class StreamJob:
 def replay(landing: LandingArea, feed: Feed, batches: int) -> DataFrame:
     """A stream that delivers all landed rows of a feed, unchanged, in some ``batches`` and in no particular order."""
     spark, rows = landing.spark, landing.scan(feed)
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) / batches)
+    files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), spark.sparkContext.defaultParallelism)
     copy = LandingArea(spark, scratch_folder(spark, "replay"))
     copy.land(feed, rows.repartition(files_per_batch * batches))
     return copy.stream(feed, files_per_batch)

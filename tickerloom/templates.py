@@ -59,12 +59,14 @@ class Templates:
 
     @classmethod
     def from_frame(cls, lines: DataFrame) -> "Templates":
+        """Templates from a table with the fields of ``TemplateLine``. Raises ``ValueError`` if it is too large."""
         rows = lines.select(*TemplateLine.__annotations__).take(MAX_TEMPLATE_LINES + 1)
         if len(rows) > MAX_TEMPLATE_LINES:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_LINES} lines")
         return cls(TemplateLine(*row) for row in rows)
 
     def lines(self, statement: str) -> list[TemplateLine]:
+        """The lines of a statement, in order."""
         return [line for line in self._lines if line.statement == statement]
 
     def items(self, statement: str) -> list[str]:

@@ -42,6 +42,11 @@ def load_manifest(root: Folder) -> Manifest:
     return Manifest(content["version"], tables, content["finished_jobs"])
 
 
+def old_manifests(root: Folder) -> list[str]:
+    """The paths of all manifests but the newest."""
+    return [root.path(f"{_MANIFESTS}/{name}") for name in root.names(f"{_MANIFESTS}/*.json")[:-1]]
+
+
 def save_manifest(root: Folder, manifest: Manifest) -> None:
     """Publish a version. Raises ``FileExistsError`` if another writer has taken its number."""
     root.write_new_text(f"{_MANIFESTS}/{manifest.version:012d}.json", json.dumps(asdict(manifest), indent=1))

@@ -24,8 +24,11 @@ from tickerloom.runtime import staged
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
 from tickerloom.warehouse.tables import BY_TICKER_SHARD, COMPANIES, CORE_TABLES, Table
 
-# The number of partitions that a table sharded by ticker gets when it is created; by default, one per core.
+# The number of shards of a new table that is partitioned by ticker; by default, one per core.
 SHARDS_SETTING = "spark.tickerloom.shards"
+# The span of one partition of a new price table, which is what a daily update rewrites; by default, the first.
+PRICE_PERIOD_SETTING = "spark.tickerloom.pricePeriod"
+PRICE_PERIODS = ("year", "quarter", "month", "week")
 
 _PARTITION = "part"
 
@@ -62,11 +65,14 @@ class Snapshot:
         return rows.select(*columns) if columns else rows
 
     def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """Some partitions of a table; the folders of the others are not opened."""
         return self._rows(table, _select_partitions(self._stored(table), partitions, wanted=True))
 
     def rules(self, table: Table) -> list[str]:
-        """The rules in force for a table."""
-        return self.tables[table.name].rules if table.name in self.tables else []
+        """The rules in force for a table. A branch of a warehouse has those of its base."""
+        if table.name in self.tables:
+            return self.tables[table.name].rules
+        return self.base.rules(table) if isinstance(self.base, Snapshot) else []
 
     def partitions(self, table: Table) -> set[str]:
         """The partitions of a table that hold rows."""
@@ -76,7 +82,7 @@ class Snapshot:
         return set(map(_partition_of, stored.folders))
 
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[str]:
-        """The partitions of a table that ``rows`` belong in: at most one value per year, month or shard."""
+        """The partitions of a table that ``rows`` belong in: at most one value per period or shard."""
         values = rows.selectExpr(f"string({self._stored(table).partition_by})").distinct()
         return {value for (value,) in values.collect()}
 
@@ -88,10 +94,9 @@ class Snapshot:
         if stored := self.tables.get(table.name):
             added = {name: sql_type for name, sql_type in table.columns.items() if name not in stored.columns}
             return replace(stored, columns={**stored.columns, **added})
-        shards = self.spark.conf.get(SHARDS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        new = StoredTable(dict(table.columns), list(table.key), (table.partition_by or "").format(shards=int(shards)))
+        new = StoredTable(dict(table.columns), list(table.key), _new_partitioning(self.spark, table))
         if self._is_untouched_in_base(table):
-            return replace(new, columns=dict(self.base.read(table).dtypes), inherited="true")
+            return replace(new, columns=dict(self.base.read(table).dtypes), rules=self.rules(table), inherited="true")
         return new
 
     def _rows(self, table: Table, stored: StoredTable) -> DataFrame:
@@ -138,7 +143,7 @@ class Change(Snapshot):
             written = self._write(table, others, merged) if touched else merged.where("false")
         return union_all([self._rows(table, others), written])
 
-    def compact(self, table: Table, most_folders: int) -> None:
+    def compact(self, table: Table, most_folders: int = 16) -> None:
         """Rewrite each partition that appends have spread over more than ``most_folders`` folders."""
         stored = self._stored(table)
         sizes = Counter(map(_partition_of, stored.folders))
@@ -187,6 +192,7 @@ class Warehouse:
         self._publishing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
+        """The tables as they are now. Later changes do not show in it."""
         return Snapshot(self, load_manifest(self.root).tables)
 
     def exists(self, table: Table) -> bool:
@@ -217,12 +223,13 @@ class Warehouse:
         return load_manifest(self.root).finished_jobs
 
     def mark_finished(self, job: str, run_date: str) -> None:
+        """Remember that a job has finished for a run date."""
         self._publish(lambda latest: replace(latest, finished_jobs={**latest.finished_jobs, job: run_date}))
 
     def _audit(self, change: Change, before: dict[str, StoredTable]) -> None:
         """Check the rules that were in force on each changed table. A new company list can break those of any."""
         for table in CORE_TABLES:
-            rules = before[table.name].rules if table.name in before else []
+            rules = Snapshot(self, before).rules(table)
             if rules and any(change.tables.get(name) != before.get(name) for name in (table.name, COMPANIES.name)):
                 require_rules(table.name, change.read(table, table.key), rules, change.read(COMPANIES), self._years)
 
@@ -235,6 +242,14 @@ class Warehouse:
                     return save_manifest(self.root, replace(update(latest), version=latest.version + 1))
 
 
+def _new_partitioning(spark: SparkSession, table: Table) -> str:
+    shards = int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    period = spark.conf.get(PRICE_PERIOD_SETTING, PRICE_PERIODS[0])
+    if period not in PRICE_PERIODS:
+        raise ValueError(f"{PRICE_PERIOD_SETTING} must be one of {', '.join(PRICE_PERIODS)}")
+    return (table.partition_by or "").format(shards=shards, period=period)
+
+
 def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
     """``rows`` with all ``columns`` in their types and then their own others; a row that fails the check raises."""
     given = rows.columns

@@ -34,11 +34,13 @@ class Table:
         return self.name.partition(".")[2]
 
     def with_columns(self, columns: Columns) -> "Table":
+        """The same table with more columns, or with other types for some."""
         return replace(self, columns={**self.columns, **columns})
 
 
-# Spreads tickers evenly over a number of partitions that the warehouse fixes when it creates the table.
+# Partitionings whose grain the warehouse takes from the session when it creates the table, and keeps from then on.
 BY_TICKER_SHARD = "pmod(xxhash64(ticker), {shards})"
+BY_PRICE_PERIOD = "trunc(date, '{period}')"
 
 _BAR = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
 
@@ -78,7 +80,7 @@ PRICES = Table(
     "daily_prices",
     {"ticker": "string", **_BAR, "date": "date"},
     key=("ticker", "date"),
-    partition_by="year(date)",
+    partition_by=BY_PRICE_PERIOD,
     row_check="ticker IS NOT NULL AND date IS NOT NULL",
 )
 
