@@ -22,7 +22,8 @@ def run(spark, data_root, tmp_path, capsys, monkeypatch):
 def test_a_warehouse_is_set_up_filled_updated_and_queried(spark, run, data_root, tmp_path):
     assert "daily_price_history" in run("setup")
     run("import", data_root / "sf0.001")
-    assert json.loads(run("run", "apply_polls"))["updated_tickers"] > 0
+    counts = json.loads(run("run", "apply_polls"))
+    assert counts["inserted"] >= counts["updated_tickers"] > 0
     assert "2025-11-04" in run("sql", "SELECT max(date) FROM raw.daily_price_history")
     assert "cash_indirect" in run("status")
     assert [path.rpartition("/")[2] for path in run("compact").split()] == ["000000000001.json", "000000000002.json"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, frame, quote, quotes, rows_of, statement
 from tickerloom.plans import delivery, fetching, prices, setup
 from tickerloom.sources import feeds, text_files
-from tickerloom.sources.database import SETTINGS_PREFIX, configured_database, embedded_database
+from tickerloom.sources.database import SETTINGS_PREFIX, Database, configured_database, embedded_database
 from tickerloom.sources.fetchers import calling_fetcher, recorded_fetcher
 from tickerloom.sources.labelled_database import LabelledDatabase
 from tickerloom.sources.landing import LandingArea
@@ -73,6 +73,14 @@ def test_the_database_gives_back_exactly_what_was_published(spark, market, tmp_p
     assert repr(rows_of(published, *tables.PRICES.columns)) == repr(market.stored(tables.PRICES))
 
 
+def test_a_table_with_the_wrong_count_is_written_again(spark, tmp_path, monkeypatch):
+    counts = [(6,), (3,)]
+    monkeypatch.setattr(Database, "_ask", lambda *_: counts.pop(0))
+    database = embedded_database(spark, str(tmp_path / "database"))
+    database.replace_table("numbers", spark.range(3))
+    assert counts == [] and database.read_table(spark, "numbers").count() == 3
+
+
 def test_a_database_with_labelled_columns_is_taken_over(spark, market, tmp_path):
     long_label = "1. " + "đ" * 40
     templates = Templates([*TEMPLATE_LINES, TemplateLine("balance", 99, "goodwill", long_label)])

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def test_a_row_without_its_key_or_with_a_fifth_quarter_is_refused(market):
             market.store(table, row)
 
 
+def test_files_are_sorted_by_key(spark, market):
+    days = spark.range(2000).selectExpr("string(id * 7 % 10) AS ticker", "DATE '2025-01-01' - int(id) AS date")
+    with market.warehouse.change() as change:
+        written = change.append(tables.PRICES, days.repartition(2))
+    for path in written.inputFiles():
+        keys = pq.ParquetFile(urlparse(path).path).read(columns=list(tables.PRICES.key))
+        assert keys == keys.sort_by([(name, "ascending") for name in tables.PRICES.key])
+
+
 def test_a_reader_keeps_the_version_that_it_opened(market):
     market.list_companies("AAA")
     opened = market.warehouse.read(tables.COMPANIES, ["ticker"])

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.merge import KEPT
 from tickerloom.plans import (
     archives,
     cleaning,
@@ -155,7 +156,11 @@ def _rebuild(context: Context, _: argparse.Namespace) -> None:
 
 def _run(context: Context, arguments: argparse.Namespace) -> None:
     """run one job"""
-    _report(JOBS[arguments.name](context))
+    result = JOBS[arguments.name](context)
+    if "action" in result.rows.columns:
+        changed = result.rows.where(F.col("action") != KEPT).groupBy("action").count()
+        result.counts.update(dict(changed.collect()))
+    _report(result)
 
 
 def _stream(context: Context, arguments: argparse.Namespace) -> None:

@@ -5,23 +5,28 @@ None of them raises on bad data or depends on ANSI mode or the session time zone
 
 from collections.abc import Callable, Hashable
 from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+_Built = TypeVar("_Built")
 
 
-def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build an expression only once for the same column names.
+def reusable(build: Callable[..., _Built]) -> Callable[..., _Built]:
+    """Build an expression only once per Spark application for the same column names.
 
     Each operator in it costs a dozen calls into the JVM, and a stream builds the same plan for every batch.
     """
-    remembered = cache(build)
+    remembered = cache(lambda _application, *arguments: build(*arguments))
 
     @wraps(build)
-    def build_or_reuse(*arguments) -> Column:
-        return (remembered if all(isinstance(argument, Hashable) for argument in arguments) else build)(*arguments)
+    def build_or_reuse(*arguments) -> _Built:
+        if all(isinstance(argument, Hashable) for argument in arguments):
+            return remembered(SparkContext.getOrCreate(), *arguments)
+        return build(*arguments)
 
     return build_or_reuse
 

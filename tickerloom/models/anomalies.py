@@ -97,7 +97,7 @@ def score(standardised: DataFrame, profiles: DataFrame, scales: dict[str, Scale]
     """
     size, smallest_variance, rows_per_solve = len(scales), _SMALLEST_VARIANCE, _ROWS_PER_SOLVE
 
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+    def score_group(rows: pd.DataFrame) -> pd.DataFrame:
         moments = np.reshape(rows["moments"].iloc[0], (size + 1, size + 1))
         mean = moments[0, 1:]
         variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
@@ -119,19 +119,19 @@ def score(standardised: DataFrame, profiles: DataFrame, scales: dict[str, Scale]
             expected=(values - pull / stiffness)[worst],
         )
 
-    def judge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, rows in batch.groupby(["peer_group", np.arange(len(batch)) // rows_per_solve]):
-                yield judge(rows)
+                yield score_group(rows)
 
     cores = standardised.sparkSession.sparkContext.defaultParallelism
-    judged = salted_join(standardised, profiles, "peer_group", "inner", spread_by=["ticker"], salts=cores).mapInPandas(
-        judge_all,
+    scored = salted_join(standardised, profiles, "peer_group", "inner", spread_by=["ticker"], salts=cores).mapInPandas(
+        score_batches,
         "ticker string, year int, industry_name string, values array<double>,"
         " ratios_known int, score double, worst int, deviation double, expected double",
     )
     expected_values = [f"sinh(expected * {s.spread}D + {s.centre}D) * {s.unit}D" for s in scales.values()]
-    return judged.selectExpr(
+    return scored.selectExpr(
         *("ticker", "year", "industry_name", "ratios_known", "score"),
         f"IF(ratios_known > 0, array({', '.join(map(repr, scales))})[worst], NULL) AS suspect_ratio",
         "values[worst] AS suspect_value",

@@ -7,12 +7,11 @@ filled-in zeros are left in place here; ``operators.cleaning`` turns the meaning
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import Flag, auto
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, as_column
+from tickerloom.functions import ColumnOrName, as_column, reusable
 from tickerloom.functions.numbers import divide, divide_or_null, nan_to_null, round_half_even
 from tickerloom.operators.ratio_inputs import is_reported, market_cap
 from tickerloom.operators.sheets import ANNUAL_KEY
@@ -38,11 +37,6 @@ class Family:
     formulas: Callable[[], dict[str, Column]]
     inputs: Input
 
-    @cached_property
-    def columns(self) -> list[Column]:
-        """The named ratios, in which NaN never appears."""
-        return [nan_to_null(formula).alias(name) for name, formula in self.formulas().items()]
-
 
 def _quotient(numerator: ColumnOrName, divisor: ColumnOrName, places: int = 2) -> Column:
     return round_half_even(divide(numerator, divisor), places)
@@ -139,8 +133,13 @@ FAMILIES = (VALUATION, PROFITABILITY, GROWTH, LIQUIDITY, EFFICIENCY, LEVERAGE, C
 
 
 def compute_ratios(inputs: DataFrame, families: Iterable[Family] = FAMILIES) -> DataFrame:
-    """The ratios of some families for every row of the aligned ``inputs``, in one projection."""
-    return inputs.select(*ANNUAL_KEY, *[ratio for family in families for ratio in family.columns])
+    """The ratios of some families for every row of the aligned ``inputs``, in one projection. NaN never appears."""
+    return inputs.select(*ANNUAL_KEY, *[ratio for family in families for ratio in _named_ratios(family)])
+
+
+@reusable
+def _named_ratios(family: Family) -> tuple[Column, ...]:
+    return tuple(nan_to_null(formula).alias(name) for name, formula in family.formulas().items())
 
 
 def daily_valuation(bars: DataFrame, figures: DataFrame, par_value: float, price_unit: float) -> DataFrame:

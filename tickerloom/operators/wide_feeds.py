@@ -56,7 +56,7 @@ def vendor_means(feed: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def supplied_ratios(feed: DataFrame, skipped_years: range) -> DataFrame:
     """The kept metrics for each ticker and year in which the vendor has any figure. These years get ratios.
 
-    ``has_inventory_days`` is judged over the skipped years too; without it a company has no cash conversion cycle.
+    ``has_inventory_days`` looks at the skipped years too; without it a company has no cash conversion cycle.
     """
     any_figure = " OR ".join(f"nanvl({name}, NULL) IS NOT NULL" for name in vendor_metrics(feed))
     return (

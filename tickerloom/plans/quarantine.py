@@ -10,7 +10,7 @@ from tickerloom.operators.frames import union_tagged
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.responses import distinct_usable, failures_with_recovery, inspect
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import cached, materialize, run_together
 from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Change
@@ -64,7 +64,8 @@ def quarantine_failed_responses(context: Context) -> JobResult:
 
 def screen_quotes(context: Context) -> JobResult:
     """Quarantine the landed quotes that have no valid day. Returns all the others, as typed bars."""
-    parsed = quotes.parse_quotes(distinct_usable(context.landing.scan(feeds.QUOTE_RESPONSES)))
+    responses = distinct_usable(context.landing.scan(feeds.QUOTE_RESPONSES))
+    parsed = materialize(quotes.parse_quotes(responses), "parsed-quotes")
     with context.warehouse.change() as change:
         undated = quarantine(change, tables.UNDATED_QUOTES, quotes.undated(parsed))
     return JobResult(quotes.dated(parsed), {"quarantined_quotes": undated.count()})

@@ -1,5 +1,5 @@
 -- uses: statement_responses, quote_responses
-WITH judged AS (
+WITH classified AS (
     SELECT feed, ingest_seq, ticker, asked,
         CASE WHEN ticker IS NULL THEN 'no_ticker' WHEN status IS NULL THEN 'no_answer'
             WHEN status <> 200 THEN 'http_error' WHEN json_valid(data) IS NOT TRUE THEN 'malformed'
@@ -10,7 +10,7 @@ WITH judged AS (
     )
 )
 SELECT feed, ingest_seq, ticker, reason,
-    EXISTS (FROM judged g WHERE g.reason IS NULL AND g.feed = f.feed AND g.ticker = f.ticker AND g.asked = f.asked
+    EXISTS (FROM classified g WHERE g.reason IS NULL AND g.feed = f.feed AND g.ticker = f.ticker AND g.asked = f.asked
         AND g.ingest_seq > f.ingest_seq) AS recovered
-FROM judged f
+FROM classified f
 WHERE reason IS NOT NULL

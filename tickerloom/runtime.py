@@ -14,8 +14,8 @@ from tickerloom.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Defaults that suit these jobs. Results do not depend on them.
-SESSION_DEFAULTS = {
+# Settings that suit these jobs. Results do not depend on them.
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A megabyte of compressed JSON is a second of parsing, so small shuffles are still worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -29,8 +29,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SESSION_DEFAULTS`` and any other ``settings``. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName("tickerloom").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """A session with ``SESSION_SETTINGS`` and any other ``settings``. Master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName("tickerloom").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

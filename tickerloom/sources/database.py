@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
@@ -14,6 +14,8 @@ SETTINGS_PREFIX = "spark.tickerloom.jdbc."
 # Many databases refuse NaN and infinities. They are stored as nulls and spelled out, as JSON, in this extra column.
 NON_FINITE_COLUMN = "non_finite"
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -29,26 +31,39 @@ class Database:
     quote: str = '"'
 
     def replace_table(self, name: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
-        """Make ``rows`` the content of a table. ``column_types`` overrides the SQL types of some columns."""
-        writer = _set_aside_non_finite(rows).write.format("jdbc").options(**self._connection())
+        """Make ``rows`` the content of a table. ``column_types`` overrides the SQL types of some columns.
+
+        Each task commits its own rows, so one that is lost just after committing would insert them twice. The table is
+        therefore counted afterwards, and written again if the count is wrong.
+        """
+        writer = _set_aside_non_finite(rows).write.format("jdbc").mode("overwrite").options(**self._connection())
+        writer = writer.options(dbtable=name, batchsize=self.batch_size, numPartitions=self.connections)
         if column_types:
             declared = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer.options(dbtable=name, batchsize=self.batch_size, numPartitions=self.connections).mode("overwrite").save()
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.save()
+            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS total FROM {name}")[0] == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
 
     def read_table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel ranges of the number or date column ``split_by`` if one is given."""
         reader = spark.read.format("jdbc").options(**self._connection(), dbtable=name, fetchsize=self.batch_size)
         if split_by:
             column = f"{self.quote}{split_by}{self.quote}"
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}"
-            low, high = spark.read.format("jdbc").options(**self._connection(), query=bounds).load().collect()[0]
+            low, high = self._ask(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}")
             if low is not None:
                 reader = reader.options(
                     partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
                 )
         return _restore_non_finite(reader.load())
 
+    def _ask(self, spark: SparkSession, aggregate_query: str) -> Row:
+        """The one row of a query that the database answers itself."""
+        return spark.read.format("jdbc").options(**self._connection(), query=aggregate_query).load().collect()[0]
+
     def _connection(self) -> dict[str, str]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.options}
 
