@@ -32,14 +32,10 @@ def collect_amounts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gathered.select(*keys, F.map_from_entries(mean_by_key("cells", "ordinal")).alias("amounts"), "has_values")
 
 
-def to_panel(sheets: DataFrame, templates: Templates, items: Sequence[str]) -> DataFrame:
-    """One row per sheet, with a column for each of the ``items``; it is null in statements that lack the item."""
-
-    def amount(item: str) -> str:
-        ordinals = " ".join(f"WHEN {line.statement!r} THEN {line.ordinal}" for line in templates.lines_of_item(item))
-        return f"amounts[CASE statement {ordinals} END] AS {quoted(item)}"
-
-    return sheets.selectExpr(*ANNUAL_KEY, *map(amount, items))
+def to_panel(sheets: DataFrame, templates: Templates, statement: str) -> DataFrame:
+    """The sheets of one ``statement``, with a column for each item of its template."""
+    amounts = [f"amounts[{line.ordinal}] AS {quoted(line.item)}" for line in templates.lines(statement)]
+    return sheets.where(F.col("statement") == statement).selectExpr(*ANNUAL_KEY, *amounts)
 
 
 def from_panel(panel: DataFrame, templates: Templates, statement: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, first_that_applies
+from tickerloom.functions import ColumnOrName, first_that_applies, quoted
 from tickerloom.functions.arrays import mean_by_key
 from tickerloom.functions.documents import parse_array, parse_objects, python_literal_to_json
 from tickerloom.functions.text import strip_white_space
@@ -20,6 +20,8 @@ from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, CASH_INDIRECT
 
 ANNUAL_STATEMENTS = tuple(REPORT_TYPES)
 
+_SHEET_KEY = ("ticker", "report_type", "ingest_seq", "year")
+
 
 def annual_responses(responses: DataFrame, statements: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:
     """The responses to requests for some annual statements, usable or not."""
@@ -82,11 +84,10 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return values_by_year(named.withColumn("occurrence", F.row_number().over(same_label) - 1))
 
 
-def fit_to_templates(documents: DataFrame, templates: Templates) -> DataFrame:
-    """One sheet per document and year: ``ticker, statement, year, ingest_seq, amounts``.
+def match_lines(documents: DataFrame, templates: Templates) -> DataFrame:
+    """Every value of the documents with the ``ordinal`` and ``item`` of its template line, or nulls if there is none.
 
-    A label that the template repeats matches by occurrence, any other by itself, and lines that match the same item
-    are averaged. Balance years without any value are padding by the source and are dropped.
+    A label that the template repeats matches by occurrence, and any other by itself.
     """
     line = flatten_documents(documents).alias("line")
     template = templates.lookup(documents.sparkSession).alias("template")
@@ -94,14 +95,26 @@ def fit_to_templates(documents: DataFrame, templates: Templates) -> DataFrame:
         "line.report_type = template.report_type AND line.label = template.label"
         " AND (NOT template.repeated OR line.occurrence = template.occurrence)"
     )
-    keys = ["ticker", "report_type", "ingest_seq", "year"]
-    matched = line.join(template, matches, "left").select(*[f"line.{key}" for key in keys], "ordinal", "value")
-    return (
-        collect_amounts(matched, keys)
-        .withColumn("statement", statement_name())
-        .where(f"statement <> '{BALANCE}' OR has_values")
-        .select("ticker", "statement", "year", "ingest_seq", "amounts")
-    )
+    keys = [f"line.{key}" for key in _SHEET_KEY]
+    return line.join(template, matches, "left").select(*keys, "ordinal", "item", "value")
+
+
+def fit_to_templates(documents: DataFrame, templates: Templates) -> DataFrame:
+    """One sheet per document and year, with its ``ingest_seq``. Lines that match the same item are averaged."""
+    sheets = _reported_years(collect_amounts(match_lines(documents, templates), _SHEET_KEY))
+    return sheets.select("ticker", "statement", "year", "ingest_seq", "amounts")
+
+
+def pick_items(documents: DataFrame, templates: Templates, items: Sequence[str]) -> DataFrame:
+    """The rows of ``fit_to_templates`` with a few ``items`` as columns, at about half the cost of whole sheets."""
+    means = [F.expr(f"avg(value) FILTER (WHERE item = {item!r}) AS {quoted(item)}") for item in items]
+    panel = match_lines(documents, templates).groupBy(*_SHEET_KEY).agg(F.expr("count(value) > 0 AS has_values"), *means)
+    return _reported_years(panel).select("ticker", "statement", "year", *items)
+
+
+def _reported_years(years: DataFrame) -> DataFrame:
+    """Name each row's statement, and drop the balance years without any value, which are padding by the source."""
+    return years.withColumn("statement", statement_name()).where(f"statement <> '{BALANCE}' OR has_values")
 
 
 def statement_name() -> Column:

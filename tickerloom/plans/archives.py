@@ -1,5 +1,7 @@
 """Keeping raw documents: the quarterly income archive and each ticker's newest price document."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,12 @@ def merge_refetched_quarters(context: Context, responses: DataFrame | None = Non
     responses = context.landing.read(feeds.STATEMENT_RESPONSES) if responses is None else responses
     asked = quarterly.quarterly_responses(responses)
     allowed = F.coalesce(within("year", context.settings.years) & within("quarter", QUARTERS), F.lit(False))
-    batch = quarterly.archive_rows(keep_last(usable(asked.where(allowed)), QUARTERLY.key))
+    newest = quarterly.archive_rows(keep_last(usable(asked.where(allowed)), QUARTERLY.key))
     refused = usable(asked.where(~allowed)).withColumn("problem", F.lit("period_out_of_range"))
-    with context.warehouse.change() as change:
+    with context.warehouse.change() as change, staged(newest) as batch:
         merged, _ = run_together(
             context.spark,
-            lambda: change.merge(QUARTERLY, batch, lambda stored, source: upsert(stored, source, QUARTERLY.key)),
+            lambda: change.merge(QUARTERLY, batch, partial(upsert, keys=QUARTERLY.key)),
             lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, refused),
         )
     return JobResult(merged.fillna({"action": KEPT}))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tickerloom.operators import cleaning, prices, quarterly, ratio_inputs, statements, wide_feeds
 from tickerloom.operators.frames import union_tagged
 from tickerloom.operators.ratios import Input
-from tickerloom.operators.sheets import from_panel, to_panel
+from tickerloom.operators.sheets import from_panel
 from tickerloom.operators.statements import ANNUAL_STATEMENTS
 from tickerloom.operators.tickers import distinct_tickers, exchange_tickers, only_tickers
 from tickerloom.plans.context import Context
@@ -78,8 +78,9 @@ def statement_sheets(
 def statement_panel(
     context: Context, names: Sequence[str], items: Sequence[str], tickers: DataFrame | None = None
 ) -> DataFrame:
-    """Some items of those sheets as columns."""
-    return to_panel(statement_sheets(context, names, tickers), context.landing.templates, items)
+    """A few items of those sheets as columns."""
+    panel = statements.pick_items(statement_documents(context, names, tickers), context.landing.templates, items)
+    return (statements.prefer_indirect(panel) if CASH_DIRECT in names else panel).drop("statement")
 
 
 def income_panel(context: Context, tickers: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
 """Training and applying the models. Each job saves what it learned under a new ``model_path``."""
 
+import json
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import functions as F
 
+from tickerloom.filesystem import Folder
 from tickerloom.models import anomalies, losses, peers
 from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.plans import datasets
@@ -36,11 +39,13 @@ def cluster_peers(context: Context, model_path: str, clusters: int = 8) -> JobRe
 
 
 def find_ratio_anomalies(context: Context, model_path: str) -> JobResult:
-    """Score every stored company-year for likely data errors. The industry profiles are saved as Parquet."""
+    """Score every stored company-year for likely data errors. The scales and industry profiles are saved."""
     industries = datasets.clean_companies(context).select("ticker", "industry_name")
     named = datasets.clean_ratios(context).where("ticker IS NOT NULL")
     ratios = materialize(named.join(industries, "ticker", "left"), "ratios-by-industry")
     scales = anomalies.market_scales(ratios, RATIO_NAMES)
     standardised = anomalies.standardise(ratios, scales)
-    profiles = save(anomalies.learn_profiles(standardised), model_path)
+    model = Folder(context.spark, model_path)
+    profiles = save(anomalies.learn_profiles(standardised), model.path("profiles"))
+    model.write_new_text("scales.json", json.dumps({name: asdict(scale) for name, scale in scales.items()}, indent=1))
     return JobResult(anomalies.score(standardised, profiles, scales))

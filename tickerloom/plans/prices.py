@@ -6,6 +6,7 @@ that they touch, so the daily cost does not grow with the length of the history.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,12 +98,9 @@ def merge_bars(
     change: Change, table: Table, bars: DataFrame, update: Sequence[str] | None = None, version: str | None = None
 ) -> DataFrame:
     """Upsert one bar per key into a table of bars. Returns the table; ``action`` is null in untouched periods."""
-
-    def combine(stored: DataFrame, source: DataFrame) -> DataFrame:
-        earliest = source.agg(F.min("date")).first()[0] or date.max
-        return upsert_bars(stored, source, earliest, update, version)
-
-    return change.merge(table, bars, combine)
+    with staged(bars) as batch:
+        earliest = batch.agg(F.min("date")).first()[0] or date.max
+        return change.merge(table, batch, partial(upsert_bars, since=earliest, update=update, version=version))
 
 
 def last_stored_day(snapshot: Snapshot) -> date | None:

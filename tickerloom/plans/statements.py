@@ -110,9 +110,7 @@ def _with_items(context: Context, table: Table) -> Table:
 
 
 def _panel_of(context: Context, table: Table, sheets: DataFrame) -> DataFrame:
-    templates = context.landing.templates
-    own = admissible_years(context, table, sheets.where(F.col("statement") == table.label))
-    return to_panel(own, templates, templates.items(table.label))
+    return to_panel(admissible_years(context, table, sheets), context.landing.templates, table.label)
 
 
 def _append_sheets(context: Context, change: Change, table: Table, sheets: DataFrame) -> DataFrame:

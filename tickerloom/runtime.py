@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A megabyte of compressed JSON is a second of parsing, so small shuffles are still worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A body can have 200 KB, so the default batches of several thousand rows could take a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
     # Split a hot key of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and the rebuild run the same plans again and again; the default of 100 would evict their code.

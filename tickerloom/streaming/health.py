@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import clock_hour
 from tickerloom.operators.frames import union_all
-from tickerloom.operators.merge import absent_from, drop_redeliveries
+from tickerloom.operators.merge import absent_from
 from tickerloom.operators.responses import with_problem
 from tickerloom.plans.context import Context
-from tickerloom.runtime import staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.warehouse.tables import Table
@@ -45,12 +44,12 @@ COUNTED_RESPONSES = Table(
 def count_responses(context: Context, responses: DataFrame) -> None:
     """Add the responses of a batch that have not been counted before to the counts of their own hours."""
     counts = [F.expr(count).alias(name) for name, count in _COUNTS.items()]
-    hour_start = clock_hour("fetched_at").alias("hour_start")
-    outcomes = with_problem(responses).select("ingest_seq", hour_start, "request", *counts)
-    with context.warehouse.change() as change, staged(drop_redeliveries(outcomes)) as batch:
+    timed = responses.withColumn("hour_start", clock_hour("fetched_at"))
+    outcomes = with_problem(timed).select(*COUNTED_RESPONSES.columns, "request", *counts).distinct()
+    with context.warehouse.change() as change:
         change.compact(COUNTED_RESPONSES)
-        counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, batch))
-        new = change.append(COUNTED_RESPONSES, absent_from(counted, batch, COUNTED_RESPONSES.key))
+        counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, timed))
+        new = change.append(COUNTED_RESPONSES, absent_from(counted, outcomes, COUNTED_RESPONSES.key))
         change.merge(FEED_HEALTH, _add_up(new), _add_up)
 
 

@@ -9,9 +9,10 @@ from tickerloom.operators.responses import inspect
 from tickerloom.operators.sheets import to_lines
 from tickerloom.plans.context import Context
 from tickerloom.plans.quarantine import quarantine_responses
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import cached, run_together, staged
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.streaming.runner import StreamJob
+from tickerloom.templates import Templates
 from tickerloom.warehouse.tables import BY_TICKER_SHARD, FAILED_STATEMENT_RESPONSES, Table
 
 # All years of a statement are one row, so a newer response replaces them together. A response without any year keeps
@@ -32,24 +33,28 @@ CURRENT_STATEMENTS = Table(
 
 def refresh_statements(context: Context, responses: DataFrame) -> None:
     """Replace each statement for which a batch has a newer usable response, and quarantine its failed responses."""
+    with context.warehouse.change() as change, cached(inspect(responses)) as inspected:
+        usable = statements.annual_responses(inspected.where("problem IS NULL"))
+        with staged(_as_stored(statements.newest_documents(usable), context.landing.templates)) as fresh:
+            run_together(
+                context.spark,
+                lambda: change.merge(CURRENT_STATEMENTS, fresh, _newer_of),
+                lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
+            )
+
+
+def _as_stored(documents: DataFrame, templates: Templates) -> DataFrame:
     key = [*CURRENT_STATEMENTS.key, "ingest_seq"]
+    years = (
+        statements.fit_to_templates(documents, templates)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("year", "amounts")).alias("sheets"))
+    )
+    return documents.withColumn("statement", statements.statement_name()).select(*key).join(years, key, "left")
 
-    def newer_of(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(fresh), CURRENT_STATEMENTS.key)
 
-    with context.warehouse.change() as change, cached(inspect(responses)) as inspected:
-        documents = statements.newest_documents(statements.annual_responses(inspected.where("problem IS NULL")))
-        years = (
-            statements.fit_to_templates(documents, context.landing.templates)
-            .groupBy(*key)
-            .agg(F.collect_list(F.struct("year", "amounts")).alias("sheets"))
-        )
-        fresh = documents.withColumn("statement", statements.statement_name()).select(*key).join(years, key, "left")
-        run_together(
-            context.spark,
-            lambda: change.merge(CURRENT_STATEMENTS, fresh, newer_of),
-            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
-        )
+def _newer_of(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return keep_last(stored.unionByName(fresh), CURRENT_STATEMENTS.key)
 
 
 def read_statements(context: Context) -> DataFrame:

@@ -72,13 +72,6 @@ class Templates:
     def items(self, statement: str) -> list[str]:
         return [line.item for line in self.lines(statement)]
 
-    def lines_of_item(self, item: str) -> list[TemplateLine]:
-        """The lines of an item in all statements that have it. Raises ``KeyError`` if none does."""
-        lines = [line for line in self._lines if line.item == item]
-        if not lines:
-            raise KeyError(f"no template has the item {item}")
-        return lines
-
     def label(self, statement: str, item: str) -> str:
         return {line.item: line.label for line in self.lines(statement)}[item]
 

@@ -20,7 +20,6 @@ from tickerloom.filesystem import Folder
 from tickerloom.functions import quoted
 from tickerloom.operators.checks import require_rules
 from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
-from tickerloom.runtime import staged
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
 from tickerloom.warehouse.tables import BY_TICKER_SHARD, COMPANIES, CORE_TABLES, Table
 
@@ -134,13 +133,13 @@ class Change(Snapshot):
     def merge(self, table: Table, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the partitions that ``source`` touches as ``combine(their rows, source)``. Returns the whole table.
 
-        Other partitions are neither read nor written, and an empty source writes nothing.
+        Other partitions are neither read nor written, and an empty source writes nothing. The source is evaluated
+        twice, so stage it first if it is costly.
         """
-        with staged(source) as batch:
-            touched = self.partitions_touched(table, batch)
-            others = _select_partitions(self._stored(table), touched, wanted=False)
-            merged = combine(self.read_partitions(table, touched), batch)
-            written = self._write(table, others, merged) if touched else merged.where("false")
+        touched = self.partitions_touched(table, source)
+        others = _select_partitions(self._stored(table), touched, wanted=False)
+        merged = combine(self.read_partitions(table, touched), source)
+        written = self._write(table, others, merged) if touched else merged.where("false")
         return union_all([self._rows(table, others), written])
 
     def compact(self, table: Table, most_folders: int = 16) -> None:
