@@ -93,7 +93,7 @@ class Snapshot:
         if stored := self.tables.get(table.name):
             added = {name: sql_type for name, sql_type in table.columns.items() if name not in stored.columns}
             return replace(stored, columns={**stored.columns, **added})
-        new = StoredTable(dict(table.columns), list(table.key), _new_partitioning(self.spark, table))
+        new = _new_table(self.spark, table)
         if self._is_untouched_in_base(table):
             return replace(new, columns=dict(self.base.read(table).dtypes), rules=self.rules(table), inherited="true")
         return new
@@ -163,9 +163,9 @@ class Change(Snapshot):
         # Sorting by key lets a reader of one ticker skip most row groups.
         if stored.partition_by:
             placed = rows.withColumn(_PARTITION, F.expr(stored.partition_by))
-            if table.partition_by == BY_TICKER_SHARD:
+            if stored.shards:
                 # There may be thousands of shards, and without this every task would write a file to each.
-                placed = placed.hint("rebalance", _PARTITION)
+                placed = placed.repartitionById(stored.shards, F.col(_PARTITION).cast("int"))
             writer = placed.sortWithinPartitions(_PARTITION, *stored.key).write.partitionBy(_PARTITION)
             writer.parquet(self.root.path(folder))
             folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{_PARTITION}=*")]
@@ -241,12 +241,16 @@ class Warehouse:
                     return save_manifest(self.root, replace(update(latest), version=latest.version + 1))
 
 
-def _new_partitioning(spark: SparkSession, table: Table) -> str:
-    shards = int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
+def _new_table(spark: SparkSession, table: Table) -> StoredTable:
+    """An empty table, partitioned at the grain that the session asks for."""
+    shards = 0
+    if table.partition_by == BY_TICKER_SHARD:
+        shards = int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
     period = spark.conf.get(PRICE_PERIOD_SETTING, PRICE_PERIODS[0])
     if period not in PRICE_PERIODS:
         raise ValueError(f"{PRICE_PERIOD_SETTING} must be one of {', '.join(PRICE_PERIODS)}")
-    return (table.partition_by or "").format(shards=shards, period=period)
+    partition_by = (table.partition_by or "").format(shards=shards, period=period)
+    return StoredTable(dict(table.columns), list(table.key), partition_by, shards)
 
 
 def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
