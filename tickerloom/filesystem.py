@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new_bytes(name, text.encode("utf-8"))
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft, final = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
