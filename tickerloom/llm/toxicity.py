@@ -4,13 +4,13 @@ Group names are frequent in abuse, so a plain classifier learns to flag any text
 labelled sentence with an identity term is paired with versions about other groups, and training pays for any
 difference in their scores. See Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019.
 
-The model is a logistic regression on words and their stems. Weights cannot be negative, so no choice of friendly words
-cancels an insult.
+The model is a logistic regression on the rates of words and their stems. Weights cannot be negative, so no choice of
+friendly words cancels an insult, and a long text gets the score of its worst window, so no amount of them hides one.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from tickerloom.llm.fitting import Adam, sigmoid
 from tickerloom.llm.identities import IDENTITY_TERMS, counterfactuals
 from tickerloom.llm.tasks import labelled_sample, map_batches, text_function, text_slices
-from tickerloom.llm.words import Words, hash_spans, run_bounds, segment_sums, split_terms
+from tickerloom.llm.words import Words, hash_spans, ranges, run_bounds, segment_sums, split_terms
 from tickerloom.runtime import staged
 
-STEM_BYTES = (4, 6)
-# Evidence counts for less in a long text, where a suspect word turns up by chance, but not in proportion to its length.
-_TYPICAL_WORDS, _LENGTH_POWER = 200, 0.5
+STEM_BYTES = (5, 7)
+WINDOW_WORDS = 1000
+# A feature's value is its count per _RATE_WORDS words, with _PRIOR_WORDS added to the length to steady short texts.
+_RATE_WORDS, _PRIOR_WORDS, _MAX_RATE = 200, 100, 4
 _OWNER_BITS = 16
 _BITMAP_MASK = (1 << 18) - 1
 
@@ -37,14 +38,14 @@ _BITMAP_MASK = (1 << 18) - 1
 class ToxicityTraining:
     """At most ``sample_size`` labelled documents are used, and at most ``max_features`` features are kept of them.
 
-    A feature must be more frequent in toxic texts with a G-statistic of ``min_evidence``. ``sparsity`` is the price
-    of a unit of weight, and ``fairness`` that of a squared change of the logit between a sentence and its ``swaps``.
+    A feature must be more frequent in toxic texts with a G-statistic of ``min_evidence``. ``shrinkage`` is the price
+    of a squared weight, and ``fairness`` that of a squared change of the logit between a sentence and its ``swaps``.
     """
 
     sample_size: int = 20_000
     max_features: int = 2048
     min_evidence: float = 8.0
-    sparsity: float = 0.05
+    shrinkage: float = 0.01
     fairness: float = 1.0
     swaps: int = 3
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
@@ -78,7 +79,14 @@ class ToxicityModel:
         return text_function(self.probabilities, "double", text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(self.bias + feature_values(texts, self.features).times(self.weights, len(texts))))
+        """Each text is cut into equal windows of at most ``WINDOW_WORDS``."""
+        terms = split_terms(texts)
+        windows = np.maximum(-(-terms.counts // WINDOW_WORDS), 1)
+        owners, numbers = np.repeat(np.arange(len(texts)), windows), ranges(np.zeros_like(windows), windows)
+        starts = terms.bounds[owners] + numbers * terms.counts[owners] // windows[owners]
+        rates = feature_rates(replace(terms, bounds=np.append(starts, terms.bounds[-1])), self.features)
+        worst = np.maximum.reduceat(rates.times(self.weights, len(starts)), np.flatnonzero(numbers == 0))
+        return pa.array(sigmoid(self.bias + worst))
 
 
 def learn_toxicity(
@@ -117,9 +125,8 @@ def drop_toxic(
     return documents.where(model.score(text_column) < threshold)
 
 
-def feature_values(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """``[text, feature]``: the logarithm of one plus its count, damped by the length of the text."""
-    terms = split_terms(texts)
+def feature_rates(terms: Words, features: np.ndarray) -> SparseRows:
+    """``[text, feature]``: how often the feature occurs, for the length of the text."""
     hashes, owners = _occurrences(terms)
     bitmap = np.zeros(_BITMAP_MASK + 1, bool)
     bitmap[features & _BITMAP_MASK] = True
@@ -127,8 +134,8 @@ def feature_values(texts: pa.Array, features: np.ndarray) -> SparseRows:
     columns = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
     found = features[columns] == hashes[likely]
     cells, counts = np.unique(owners[likely[found]] << 32 | columns[found], return_counts=True)
-    damping = (2 * _TYPICAL_WORDS / (_TYPICAL_WORDS + terms.counts)) ** _LENGTH_POWER
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts) * damping[cells >> 32])
+    rates = counts * _RATE_WORDS / (_PRIOR_WORDS + terms.counts[cells >> 32])
+    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.minimum(rates, _MAX_RATE))
 
 
 def _occurrences(terms: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +180,12 @@ def _describe_examples(
     """Each text's feature values as version -1, and how they change with each of its counterfactual versions."""
     mention = "|".join(re.escape(term) for row in training.identity_terms for term in row[1:])
     for batch in text_slices(batches):
-        rows, columns, values = feature_values(batch["text"], features)
+        rows, columns, values = feature_rates(split_terms(batch["text"]), features)
         yield batch["example"].take(rows), np.full(len(rows), -1), columns, values
         for example in batch.filter(pc.match_substring_regex(batch["text"], mention, ignore_case=True)).to_pylist():
             original, *swapped = counterfactuals(example["text"], training.identity_terms, training.swaps) or [""]
             for version, sentences in enumerate(swapped):
-                is_swapped, columns, values = feature_values(pa.array([original, sentences]), features)
+                is_swapped, columns, values = feature_rates(split_terms(pa.array([original, sentences])), features)
                 signed = np.where(is_swapped, values, -values)
                 yield np.full(len(columns), example["example"]), np.full(len(columns), version), columns, signed
 
@@ -192,7 +199,7 @@ def _fit(
     for step in range(training.steps):
         errors = sigmoid(bias + texts.times(weights, len(is_toxic))) - is_toxic
         gaps = changes.times(weights, len(is_toxic) * training.swaps)
-        gradient = texts.transposed_times(errors, width) + training.sparsity * (1 + weights / 5)
+        gradient = texts.transposed_times(errors, width) + 2 * training.shrinkage * weights
         gradient += 2 * training.fairness * changes.transposed_times(gaps, width)
         optimiser.step([gradient, errors.sum(keepdims=True)], 0.3 * (1 - step / training.steps))
         np.maximum(weights, 0, out=weights)
