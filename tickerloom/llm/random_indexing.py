@@ -5,7 +5,7 @@ its neighbours wherever it occurs. Sums need one pass and add up across tasks, s
 See Sahlgren, "An Introduction to Random Indexing", 2005.
 
 The table has a fixed size: a word is hashed to one row, and its last three bytes to another that it shares with all
-words that end alike. The second row speaks for rare words, whose first is mostly filled by others.
+words that end alike. Its vector is the sum of both; the second speaks for rare words, whose first is mostly others'.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ WINDOW = 2
 WORD_ROWS, ENDING_ROWS = 1 << 14, 1 << 13
 _SIGNS = (1, -1, 1, -1)
 _ENDING_BYTES = 3
+_WORDS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,21 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """The mean and the standard deviation of each text's vectors, side by side. Zeros if it has no word."""
+        """The mean of each text's word vectors, and their mean absolute change from one word to the next.
+
+        The second half shows stuttering, which a mean cannot. A text without a word gets zeros.
+        """
         words = split_words(texts)
-        rows = table_rows(words)
-        pooled = np.zeros((len(texts), 2, DIMENSIONS), np.float32)
-        for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
-            distinct, counts = np.unique(rows[:, start:end], return_counts=True)
-            shares, vectors = (counts / max(counts.sum(), 1)).astype(np.float32), self.table[distinct]
-            mean = shares @ vectors
-            pooled[text] = mean, np.sqrt(shares @ (vectors - mean) ** 2)
-        return pooled.reshape(len(texts), POOLED_DIMENSIONS)
+        own_rows, ending_rows = table_rows(words)
+        sums = np.zeros((len(texts), 2, DIMENSIONS))
+        for text, (first, last) in enumerate(pairwise(words.bounds.tolist())):
+            previous = np.zeros((1, DIMENSIONS), np.float32)
+            for start in range(first, last, _WORDS_AT_ONCE):
+                some = slice(start, min(start + _WORDS_AT_ONCE, last))
+                vectors = self.table[own_rows[some]] + self.table[ending_rows[some]]
+                sums[text] += vectors.sum(axis=0), np.abs(np.diff(vectors, axis=0, prepend=previous)).sum(axis=0)
+                previous = vectors[-1:]
+        return (sums.reshape(len(texts), POOLED_DIMENSIONS) / np.maximum(words.counts, 1)[:, None]).astype(np.float32)
 
 
 def learn_word_vectors(documents: DataFrame, text_column: str = "text") -> WordVectors:
