@@ -38,8 +38,8 @@ class Repeats:
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 7
-    seed_window: int = 14
-    gap_cost: float = 0.1
+    seed_window: int = 10
+    gap_cost: float = 0.02
 
     @property
     def edit_cost(self) -> float:
@@ -142,7 +142,7 @@ def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Itera
         matches = list(map(Match, x[first].tolist(), y[first].tolist(), (x[last] - x[first]).tolist()))
         rows, chains = [], []
         for row, (start, end) in enumerate(pairwise(run_bounds(pairs[first]).tolist())):
-            for chain in best_chains(matches[start:end], repeats.seed_words, repeats.gap_cost, 2 * repeats.min_words):
+            for chain in best_chains(matches[start:end], repeats.seed_words, repeats.gap_cost, _BLOCK_WORDS):
                 rows.append(row)
                 chains.append(chain)
         yield batch["doc_id"].take(rows), batch["source_doc_id"].take(rows), chains
