@@ -95,6 +95,7 @@ class Tokens:
             (digits, numeric, cue),
             (card,),
             (card, pattern),
+            (card, digits, numeric),
             (total(self._at_signs), spaces),
             (np.minimum(total(self._capitalised), 4), np.minimum(total(self._lettered) - total(self._capitalised), 2)),
             (cue, cue_distance, self._shapes[starts]),

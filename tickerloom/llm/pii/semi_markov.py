@@ -103,7 +103,7 @@ def expectations(
     return probabilities, (np.tensordot(forward / totals, onward, axes=((0, 1), (0, 1))) * steps)[1:, 1:]
 
 
-def fit_semi_markov(examples: Sequence[Example], epochs: int = 4, rate: float = 0.3) -> SemiMarkovModel:
+def fit_semi_markov(examples: Sequence[Example], epochs: int = 2, rate: float = 0.5) -> SemiMarkovModel:
     """Maximise the conditional likelihood of short annotated texts with AdaGrad.
 
     An annotated span that is no candidate segment cannot be found later either, and counts as plain text.

@@ -58,8 +58,7 @@ FORMATS = {
 
 # Text that resembles personal data and is none.
 LOOK_ALIKES = (
-    "{not_a_card}",
-    "{not_a_card}",
+    *["{not_a_card}"] * 6,
     "{digits}",
     "order {digits}",
     "{octet}",
@@ -69,8 +68,7 @@ LOOK_ALIKES = (
     "version #.#.#",
     "CC BY-NC #.0.",
     "{octet}.{octet}.{octet}",
-    "{not_an_address}",
-    "{not_an_address}",
+    *["{not_an_address}"] * 4,
     "$#,###.##",
     "#,###,###",
     "## ## ## ##",
