@@ -23,6 +23,27 @@ from tickerloom.llm.toxicity import learn_toxicity
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+# What ``benchmark_leaks`` returns, stated a second time in plain DuckDB SQL. The tests compare the two.
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), worded AS (
+    SELECT doc_id, item_id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words FROM texts
+), shingled AS (
+    SELECT doc_id, item_id,
+        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingles
+    FROM worded
+), shingles AS (
+    SELECT doc_id, item_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
+)
+SELECT doc.doc_id, item.item_id, count(*) AS shared_shingles, item.size AS item_shingles,
+    count(*) / item.size AS containment
+FROM shingles AS doc JOIN shingles AS item USING (shingle)
+WHERE doc.doc_id IS NOT NULL AND item.item_id IS NOT NULL
+GROUP BY doc.doc_id, item.item_id, item.size
+HAVING containment >= 0.8
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
