@@ -40,10 +40,12 @@ def compare_all(spark, folder: Path, queries: dict[str, Callable], statements: d
 def _sorted_rows(table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     exact = [index for index, kind in enumerate(table.schema.types) if "double" not in str(kind)]
-    return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in exact])
+    return sorted(rows, key=lambda row: ([(row[index] is not None, row[index]) for index in exact], repr(row)))
 
 
 def _close(one, other) -> bool:
+    if isinstance(one, list) and isinstance(other, list):
+        return len(one) == len(other) and all(map(_close, one, other))
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-12) or math.isnan(one) and math.isnan(other)
+        return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-14) or math.isnan(one) and math.isnan(other)
     return one == other

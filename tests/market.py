@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -23,6 +25,7 @@ from tickerloom.warehouse import tables
 SETTINGS = Settings(run_date=date(2025, 11, 4))
 ALL_FEEDS = [value for value in vars(feeds).values() if isinstance(value, feeds.Feed)]
 
+_FUNDING_ITEMS = ("total_funding", "long_term_assets", "liabilities", "cash_and_equivalents")
 _INCOME_SOURCES = {
     "net_revenue": "net_sales",
     "cogs": "cogs",
@@ -35,10 +38,10 @@ _INCOME_SOURCES = {
 }
 
 
-def _lines(statement: str, items: Iterable[str]) -> list[TemplateLine]:
+def _lines(statement: str, items: Iterable[str], first: int = 1) -> list[TemplateLine]:
     return [
         TemplateLine(statement, ordinal, item, item, source_column=_INCOME_SOURCES.get(item, ""))
-        for ordinal, item in enumerate(items, 1)
+        for ordinal, item in enumerate(items, first)
     ]
 
 
@@ -47,9 +50,14 @@ TEMPLATE_LINES = [
     *_lines("balance", BALANCE_ITEMS),
     TemplateLine("balance", len(BALANCE_ITEMS) + 1, "tangible_cost", "cost", occurrence=0),
     TemplateLine("balance", len(BALANCE_ITEMS) + 2, "leased_cost", "cost", occurrence=1),
+    *_lines("balance", _FUNDING_ITEMS, first=len(BALANCE_ITEMS) + 3),
     *_lines("income", _INCOME_SOURCES),
-    *_lines("cash_indirect", ["adjustments", "cfo"]),
+    *_lines("cash_indirect", ["adjustments", "cfo", "cfi", "cff", "net_cash_flow", "closing_cash"]),
     *_lines("cash_direct", ["sales_receipts", "cfo"]),
+    TemplateLine("ratio", 1, "valuation", "Định giá", is_heading=True),
+    TemplateLine("ratio", 2, "pe", "P/E"),
+    TemplateLine("ratio", 3, "returns", "Sinh lời", is_heading=True),
+    TemplateLine("ratio", 4, "roaa", "ROAA, %"),
 ]
 TEMPLATES = Templates(TEMPLATE_LINES)
 
@@ -109,6 +117,16 @@ def bar(ticker: str, day: str, close: float | None) -> dict:
     return {"ticker": ticker, "date": date.fromisoformat(day), **dict.fromkeys(("open", "high", "low", "close"), close)}
 
 
+def tick(ticker: str | None, time: str | None, close: float | None, **fields) -> dict:
+    return {"ticker": ticker, "time": time and datetime.fromisoformat(time), "close": close, **fields}
+
+
+def explained(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 class Market:
     """A landing area in which every feed starts empty, and an empty warehouse."""
 
@@ -138,3 +156,6 @@ class Market:
 
     def stored(self, table: tables.Table, *columns: str) -> list[tuple]:
         return rows_of(self.warehouse.read(table), *columns)
+
+    def folders(self, table: tables.Table) -> set[str]:
+        return set(self.warehouse.snapshot().tables[table.name].folders)

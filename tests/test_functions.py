@@ -1,6 +1,8 @@
 """Column expressions at their edges. The broken numbers, dates and JSON texts are made up for the test."""
 
+import json
 import math
+import random
 from datetime import date, datetime
 
 import numpy as np
@@ -111,3 +113,17 @@ def test_repeated_keys_get_the_mean_of_their_values(spark):
     pairs = [{"k": k, "value": value} for k, value in [(1, 10.0), (2, None), (1, None), (1, 20.0), (2, None), (3, 0.0)]]
     means = frame(spark, "x array<struct<k:int,value:double>>", [(pairs,)]).select(mean_by_key("x", "k")).first()[0]
     assert list(map(tuple, means)) == [(1, 15.0), (2, None), (3, 0.0)]
+
+
+def test_generated_bodies_are_json_exactly_if_a_strict_parser_takes_them(check):
+    def is_strict_json(body: str) -> bool:
+        try:
+            json.loads(body, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    draw = random.Random(1)
+    pieces = ['[{"a":1}]', '[{"a":1}]', '{"b":[]}', ',"k":', '"size":9', "1", "null", "NaN", "'x'", '"é"', *' \n[]{},:"']
+    bodies = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(20_000)] + ['[{"a":1}],"k":[{"a":1}]']
+    check(documents.is_json("x"), {body: is_strict_json(body) for body in bodies})

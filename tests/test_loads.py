@@ -6,9 +6,10 @@ import pytest
 
 from tests.market import Market, annual, bar, quarter, quote, quotes, rows_of, statement
 from tickerloom.operators.checks import RuleViolationError
-from tickerloom.plans import archives, cleaning, companies, constraints, datasets, pending, rebuild, statements
+from tickerloom.plans import archives, cleaning, companies, constraints, datasets, pending, rebuild, statements, updates
 from tickerloom.queries import quarterly
 from tickerloom.sources import feeds
+from tickerloom.streaming.prices import NEWEST_POLLS
 from tickerloom.warehouse import tables
 
 
@@ -47,7 +48,14 @@ def test_removing_a_company_removes_its_facts_and_nothing_else(market, monkeypat
     market.store(tables.PRICES, bar(" aaa", "2025-01-02", 1.0), bar("GONE", "2024-01-02", 1.0))
     market.store(tables.QUARTERLY, {"ticker": "GONE", "year": 2024, "quarter": 1})
     market.store(tables.RATIOS, *[{"ticker": ticker, "year": 2020} for ticker in ("GONE", "gone", None)])
+    market.store(tables.INCOME, {"ticker": " aaa", "year": 2020})
+    for table in (tables.PRICE_DOCUMENTS, NEWEST_POLLS):
+        market.store(table, {"ticker": "GONE"}, {"ticker": "AAA"})
+    before = market.folders(tables.PRICES) | market.folders(tables.INCOME)
+
     assert companies.remove_delisted(market.context).counts == {"removed_companies": 1}
+    assert market.folders(tables.PRICES) | market.folders(tables.INCOME) < before
+    assert market.stored(tables.PRICE_DOCUMENTS, "ticker") == market.stored(NEWEST_POLLS, "ticker") == [("AAA",)]
     assert market.stored(tables.COMPANIES, "ticker") == market.stored(tables.PRICES, "ticker") == [(" aaa",)]
     assert market.stored(tables.QUARTERLY) == []
     assert market.stored(tables.RATIOS, "ticker") == [(None,), ("gone",)]
@@ -81,12 +89,52 @@ def test_pending_tickers_are_broadcast_only_if_few_and_loaded_either_way(market,
     assert rows_of(statements.load_income_statements(market.context).rows, "ticker") == [("AAA",)]
 
 
-def test_a_year_that_the_rules_refuse_does_not_block_a_load(market):
+def land_fundamentals(market: Market, ticker: str, *years: int) -> None:
+    body = statement(("inventory", dict.fromkeys(years, 1)), ("cfo", dict.fromkeys(years, 2)))
+    market.land(feeds.STATEMENT_RESPONSES, *[annual(ticker, report_type, body) for report_type in (1, 3)])
+    for feed in (feeds.INCOME_WIDE, feeds.VENDOR_RATIOS):
+        market.land(feed, *[{"ticker": ticker, "year": year, "pe": 1.0} for year in years])
+
+
+def test_with_rules_in_force_a_bad_ticker_is_refused_whole_and_the_others_load(market):
+    market.list_companies("GOOD", "OLD", "TAB\t", "MIXED")
+    constraints.apply_constraints(market.context)
+    for ticker, years in {"GOOD": (2019, 2020), "OLD": (2012, 2020), "TAB": (2020,), "MIXED": (2020,)}.items():
+        land_fundamentals(market, ticker, *years)
+    market.land(feeds.STATEMENT_RESPONSES, annual("MIXED", 4, statement(("cfo", {2018: 1, 2020: 1}))))
+
+    account = {row[:2]: row[2:] for row in rows_of(updates.update_fundamentals(market.context).rows)}
+    assert {ticker: [account[loader, ticker] for loader in updates.ANNUAL_LOADERS] for _, ticker in account} == {
+        "GOOD": [("loaded", 2)] * 4,
+        "OLD": [("year_range", 0), ("loaded", 1), ("year_range", 0), ("year_range", 0)],
+        "TAB": [("foreign_key", 0)] * 4,
+        "MIXED": [("loaded", 1), ("loaded", 1), ("year_range", 0), ("loaded", 1)],
+    }
+    assert market.stored(tables.failed_tickers("load_balance_sheets"), "ticker", "error") == [
+        ("OLD", "the year 2012 is outside 2019 to 2025"),
+        ("TAB", "no company is spelled exactly so"),
+    ]
+
+
+def test_a_refresh_leaves_all_other_rows_as_they_are(market):
+    market.list_companies("AAA", "BBB")
+    keys = [(" aaa\t", 2020), ("AAA", 2019), ("BBB", 2018), ("BBB", 2018), ("bbb ", None), (None, 2020)]
+    market.store(tables.BALANCE, *[{"row_seq": n, "ticker": ticker, "year": year} for n, (ticker, year) in enumerate(keys)])
+    before = market.stored(tables.BALANCE)
+    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 1, statement(("inventory", {2018: 7}))))
+    statements.refresh_balance_sheets(market.context)
+    *others, fresh = market.stored(tables.BALANCE, "row_seq", "ticker", "year", "inventory")
+    assert others == [(*row, None) for row in before[2:]] and fresh[1:] == ("AAA", 2018, 7)
+
+
+def test_a_refused_refresh_keeps_the_companys_old_rows(market):
     market.list_companies("AAA")
+    market.store(tables.CASH_DIRECT, {"row_seq": 1, "ticker": "AAA", "year": 2020})
     constraints.apply_constraints(market.context)
-    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 1, statement(("inventory", {2018: 1, 2019: 2}))))
-    statements.load_balance_sheets(market.context)
-    assert market.stored(tables.BALANCE, "year", "inventory") == [(2019, 2)]
+    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 4, statement(("cfo", {2018: 1, 2021: 1}))))
+    result = statements.refresh_cash_flows(market.context)
+    assert rows_of(result.rows, "statement", "year", "origin") == [("cash_direct", 2020, "stored")]
+    assert result.counts == {"failed_tickers": 1}
 
 
 def test_a_company_is_in_one_cash_flow_table_and_moves_with_its_method(market):
@@ -180,7 +228,7 @@ def test_validation_finds_an_orphan_in_any_table(market):
         constraints.validate_warehouse(market.context)
 
 
-def test_a_stopped_rebuild_resumes_without_redoing_finished_jobs(market, monkeypatch):
+def test_a_stopped_rebuild_resumes_and_the_next_update_adds_only_what_is_new(market, monkeypatch):
     list_on_exchange(market, "AAA")
     market.land(feeds.LISTING, {"symbol": "AAA"})
     market.land(feeds.INCOME_WIDE, {"ticker": "AAA", "year": 2020, "net_sales": 1.0})
@@ -214,3 +262,16 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_jobs(market, monkeyp
         ("quarterly", 1, 1, 2021, 2021),
         ("ratio", 1, 1, 2020, 2020),
     ]
+
+    before = rows_of(datasets.annual_keys(market.warehouse), "row_seq", "ticker")
+    list_on_exchange(market, "BBB")
+    market.land(feeds.LISTING, {"symbol": "BBB"})
+    land_fundamentals(market, "BBB", 2020, 2021)
+    account = updates.update_fundamentals(market.context).rows
+    assert rows_of(account.groupBy("ticker", "outcome").count()) == [
+        ("AAA", "no_data", 1),
+        ("AAA", "present", 3),
+        ("BBB", "loaded", 4),
+    ]
+    after = rows_of(datasets.annual_keys(market.warehouse), "row_seq", "ticker")
+    assert after[:3] == before and len(dict(after)) == len(after) == 11

@@ -101,6 +101,18 @@ def test_planted_errors_are_found_and_named(spark, market):
     assert rows_of(scored.where("ticker = 'BLANK'"), "ratios_known", "score", "suspect_ratio") == [(0, 0, None)]
 
 
+def test_long_tails_without_errors_raise_few_alarms_and_hide_no_slip_of_the_unit(spark, market):
+    """The ratios are made up: Student's t with three degrees of freedom around 0 and 100, and log-normal ones."""
+    rng = np.random.default_rng(6)
+    tailed = rng.standard_t(3, size=(2000, 20)) + rng.standard_t(3, size=(2000, 1))
+    values = np.hstack([tailed[:, :10], 100 + tailed[:, 10:], rng.lognormal(sigma=1.5, size=(2000, 10))])
+    values[:20, 12] *= 1000
+    rows = [{"row_seq": n, "ticker": f"T{n}", **dict(zip(RATIO_NAMES, row))} for n, row in enumerate(values)]
+    market.store(tables.RATIOS, *[{"year": 2020, **row} for row in rows])
+    flagged = {int(row.ticker[1:]) for row in industries.ratio_anomalies(spark, market.context).collect() if row.likely_error}
+    assert set(range(20)) <= flagged and len(flagged) - 20 <= 0.005 * 2000
+
+
 def test_an_empty_ratio_table_has_no_anomalies(spark, market):
     assert industries.ratio_anomalies(spark, market.context).count() == 0
 

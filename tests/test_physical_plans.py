@@ -1,11 +1,11 @@
 """What the physical plans must look like for the queries to hold up on a large cluster."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
+from tests.market import explained
+from tickerloom.queries import industries
 from tickerloom.queries.index import all_queries
 
 REPORTS = """
@@ -15,7 +15,7 @@ REPORTS = """
     pending_tickers preview_quotes price_gaps price_high_water_mark price_source_reconciliation quarter_grid
     quarterly_annual_reconciliation quote_lookup ratio_report_layout route_cash_flow serialize_statements
     statement_hierarchy statement_matrix statement_restatements statement_rollup suspect_bars trailing_four_quarters
-    unknown_labels vendor_ratio_reconciliation
+    unknown_labels vendor_ratio_reconciliation price_risk industry_price_index ratio_backtest
 """.split()
 
 
@@ -27,10 +27,7 @@ def plan_of(spark, data_root):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
 
     def explain(name: str, condition: str = "true") -> str:
-        result = all_queries()[name](session, str(data_root / "sf0.01")).where(condition)
-        with redirect_stdout(StringIO()) as text:
-            result.explain("formatted")
-        return text.getvalue()
+        return explained(all_queries()[name](session, str(data_root / "sf0.01")).where(condition))
 
     return explain
 
@@ -59,9 +56,17 @@ def test_each_body_is_validated_once(plan_of):
     assert plan_of("conform_statements").count("from_json(StructField(size") == 1
 
 
-def test_only_the_templates_are_broadcast_for_the_ratios(plan_of):
+def test_the_ratios_read_each_feed_once_and_broadcast_only_the_templates(plan_of):
     plan = plan_of("financial_ratios")
-    assert count_nodes(plan, "BroadcastExchange") == count_nodes(plan, "LocalTableScan") == 2
+    assert count_nodes(plan, "BroadcastExchange") == count_nodes(plan, "LocalTableScan") == 1
+    assert count_nodes(plan, "Scan parquet") == 4 and plan.count("statement_payloads.parquet") == 1
+
+
+def test_benchmarks_read_the_stored_ratios_once(plan_of, monkeypatch):
+    plans, materialize = [], industries.materialize
+    monkeypatch.setattr(industries, "materialize", lambda rows, name: plans.append(explained(rows)) or materialize(rows, name))
+    plans.append(plan_of("industry_ratio_benchmarks"))
+    assert "".join(plans).count("stored_ratios.parquet") == 1
 
 
 def test_a_ratio_family_reads_only_its_own_feeds(plan_of):

@@ -4,8 +4,10 @@ import math
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from tests.market import bar, quote, quotes, rows_of
-from tickerloom.plans import archives, prices, quarantine
+from tickerloom.plans import archives, cleaning, ledger, prices, quarantine, setup
 from tickerloom.queries import prices as queries
 from tickerloom.settings import Settings
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
@@ -52,7 +54,7 @@ def test_catch_up_starts_at_the_mark_and_leaves_low_alone(market):
         ("LAG", "2024-10-01"): (1, 1, None, "kept"),
     }
     surviving = set(folders_before) & set(market.warehouse.snapshot().tables[tables.PRICES.name].folders)
-    assert [folder.rpartition("=")[2] for folder in surviving] == ["2024-01-01"]
+    assert [folder.rpartition("=")[2] for folder in surviving] == ["2024-10-01"]
 
     after_one_run = market.stored(tables.PRICES)
     prices.catch_up_prices(market.context)
@@ -63,14 +65,14 @@ def test_catch_up_starts_at_the_mark_and_leaves_low_alone(market):
 
 def test_a_price_table_keeps_the_period_that_it_was_created_with(spark, market):
     market.list_companies("AAA")
-    spark.conf.set(PRICE_PERIOD_SETTING, "month")
+    spark.conf.set(PRICE_PERIOD_SETTING, "quarter")
     try:
         market.store(tables.PRICES, bar("AAA", "2025-09-30", 1.0), bar("AAA", "2025-10-24", 1.0))
     finally:
         spark.conf.unset(PRICE_PERIOD_SETTING)
     market.land(QUOTE_RESPONSES, quotes("AAA", "catch_up", quote("2025-10-23", 9), quote("2025-11-03", 2)))
     assert rows_of(prices.catch_up_prices(market.context).rows, "close") == [(1,), (1,), (2,)]
-    assert market.warehouse.snapshot().partitions(tables.PRICES) == {"2025-09-01", "2025-10-01", "2025-11-01"}
+    assert market.warehouse.snapshot().partitions(tables.PRICES) == {"2025-07-01", "2025-10-24", "2025-11-03"}
 
 
 def test_catch_up_writes_nothing_to_an_empty_or_current_table(market):
@@ -99,13 +101,52 @@ def test_polls_refresh_only_close_and_volume(market):
         quotes("BBB", "today", incomplete, ingest_seq=102),
         quotes("STRANGER", "today", quote("2025-11-04", 9)),
     )
-    for _ in range(2):
-        result = prices.apply_polls(market.context)
-        assert rows_of(result.rows, "ticker", "open", "close", "volume", "polls") == [
-            ("AAA", 1, 2, 100, 1),
-            ("BBB", 3, None, 5, 2),
-        ]
-        assert result.counts == {"updated_tickers": 2}
+    result = prices.apply_polls(market.context)
+    assert rows_of(result.rows, "ticker", "open", "close", "volume", "polls") == [
+        ("AAA", 1, 2, 100, 1),
+        ("BBB", 3, None, 5, 2),
+    ]
+    assert result.counts == {"updated_tickers": 2, "new_responses": 4}
+    assert prices.apply_polls(market.context).counts == {"updated_tickers": 0, "new_responses": 0}
+    assert market.stored(tables.PRICES) == rows_of(result.rows, *tables.PRICES.columns)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 9])
+def test_a_days_update_parses_only_new_responses_and_rewrites_only_that_day(market, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_RESPONSES", broadcast_limit)
+    market.list_companies("AAA")
+    market.store(tables.PRICES, *[bar("AAA", day, 1.0) for day in ("2025-01-02", "2025-10-31", "2025-11-04")])
+    market.land(QUOTE_RESPONSES, quotes("NEW", "today", quote("2025-11-04", 4)), quotes("AAA", "today", quote("2025-11-03", 2)))
+    prices.apply_polls(market.context)
+    before = market.folders(tables.PRICES)
+
+    market.list_companies("NEW")
+    market.land(QUOTE_RESPONSES, quotes("AAA", "today", quote("2025-11-04", 3)))
+    result = prices.apply_polls(market.context)
+    assert result.counts["new_responses"] == 2 and rows_of(result.rows.where("polls > 0"), "close") == [(3,), (4,)]
+    assert [folder.rpartition("=")[2] for folder in before ^ market.folders(tables.PRICES)] == ["2025-11-04"] * 2
+
+
+def test_a_quote_from_after_the_run_date_waits_for_its_day(market):
+    market.list_companies("AAA")
+    market.store(tables.PRICES, bar("AAA", "2025-10-31", 1.0))
+    market.land(QUOTE_RESPONSES, quotes("AAA", "catch_up", quote("2025-11-05", 3), quote("2025-11-03", 2)))
+    assert rows_of(prices.catch_up_prices(market.context).rows, "close") == [(1,), (2,)]
+    later = replace(market.context, settings=Settings(date(2025, 11, 6)))
+    assert rows_of(prices.catch_up_prices(later).rows, "close") == [(1,), (2,), (3,)]
+    assert prices.catch_up_prices(later).counts == {"new_responses": 0}
+
+
+def test_a_misspelled_company_blocks_no_price_job_and_gets_its_bars_once_cleaned(market):
+    setup.set_up_warehouse(market.context)
+    market.list_companies(" aaa", "BBB")
+    market.store(tables.PRICES, bar(" aaa", "2025-01-02", 1.0))
+    market.land(QUOTE_RESPONSES, *[quotes(ticker, "today", quote("2025-11-04", 2)) for ticker in ("AAA", "BBB")])
+    assert rows_of(prices.apply_polls(market.context).rows, "ticker") == [(" aaa",), ("BBB",)]
+    assert market.stored(tables.failed_tickers("apply_polls"), "ticker", "problem") == [("AAA", "foreign_key")]
+
+    cleaning.clean_tables(market.context)
+    assert rows_of(prices.apply_polls(market.context).rows, "ticker", "close") == [("AAA", 1), ("AAA", 2), ("BBB", 2)]
 
 
 def test_filling_holes_never_touches_a_stored_bar(market):

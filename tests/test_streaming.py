@@ -6,12 +6,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.market import annual, bar, quote, quotes, rows_of, statement
+from tests.market import annual, bar, quote, quotes, rows_of, statement, tick
+from tickerloom.plans import maintenance
+from tickerloom.plans.context import Context
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES, STATEMENT_RESPONSES
+from tickerloom.sources.landing import LandingArea
 from tickerloom.streaming.health import HOURLY_HEALTH
 from tickerloom.streaming.prices import LATEST_QUOTE, PRICE_UPSERT, YEAR_END_CLOSE
 from tickerloom.streaming.runner import replay
-from tickerloom.streaming.statements import STATEMENT_REFRESH
+from tickerloom.streaming.statements import CURRENT_STATEMENTS, STATEMENT_REFRESH
 from tickerloom.warehouse import tables
 
 
@@ -50,12 +53,9 @@ def test_the_board_keeps_the_two_newest_days(market):
 
 
 def test_a_correction_to_null_brings_back_the_earlier_close(market):
-    def tick(day, close):
-        return {"ticker": "AAA", "time": datetime.fromisoformat(day), "close": close}
-
-    market.land(PRICE_FEED, tick("2023-12-28", 1.0), tick("2023-12-29", 2.0))
+    market.land(PRICE_FEED, tick("AAA", "2023-03-28", 1.0), tick("AAA", "2023-12-29", 2.0))
     assert rows_of(YEAR_END_CLOSE.catch_up(market.context), "close", "finished") == [(2, False)]
-    market.land(PRICE_FEED, tick("2023-12-29", None), tick("2024-01-02", None))
+    market.land(PRICE_FEED, tick("AAA", "2023-12-29", None), tick("AAA", "2024-01-02", None))
     assert rows_of(YEAR_END_CLOSE.catch_up(market.context), "close", "finished") == [(1, True)]
     assert_replay_changes_nothing(market, YEAR_END_CLOSE)
 
@@ -106,9 +106,23 @@ def test_a_restart_reads_only_new_files(market):
     assert sizes == [3, 2]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(market):
-    market.land(QUOTE_RESPONSES, *[quotes("AAA", "today")] * 100)
+def test_a_replay_streams_a_folder_in_place_and_splits_a_single_file(spark, market, data_root):
+    for _ in range(5):
+        market.land(QUOTE_RESPONSES, *[quotes("AAA", "today")] * 20)
+    for landing, in_place in [(market.context.landing, True), (LandingArea(spark, str(data_root / "sf0.001")), False)]:
+        batches = []
+        listing = replace(LATEST_QUOTE, apply_batch=lambda _, batch, seen=batches: seen.append(batch.collect()))
+        files = replay(landing, QUOTE_RESPONSES, batches=3).select("_metadata.file_path")
+        listing.catch_up(Context.trial(landing, None, market.context.settings), files)
+        assert len(batches) == 3 and sum(map(len, batches)) == landing.scan(QUOTE_RESPONSES).count()
+        assert (landing.root.location in batches[-1][0].file_path) == in_place
+
+
+def test_a_batch_of_statements_rewrites_nothing_until_the_versions_are_folded(market, monkeypatch):
+    monkeypatch.setattr(maintenance, "MOST_BATCHES", 2)
     sizes = []
-    counting = replace(LATEST_QUOTE, apply_batch=lambda _, batch: sizes.append(batch.count()))
-    counting.catch_up(market.context, replay(market.context.landing, QUOTE_RESPONSES, batches=3))
-    assert len(sizes) == 3 and sum(sizes) == 100
+    for value in range(3):
+        market.land(STATEMENT_RESPONSES, annual("AAA", 4, statement(("cfo", {2020: value}))))
+        assert rows_of(STATEMENT_REFRESH.catch_up(market.context).dropna(), "value") == [(value,)]
+        sizes.append((len(market.folders(CURRENT_STATEMENTS)), market.warehouse.read(CURRENT_STATEMENTS).count()))
+    assert sizes == [(1, 1), (2, 2), (1, 1)]

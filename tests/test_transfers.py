@@ -2,21 +2,25 @@
 
 import math
 import random
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, frame, quote, quotes, rows_of, statement
+from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, explained, frame, quote, quotes, rows_of, statement, tick
+from tickerloom.operators import bundles
 from tickerloom.plans import delivery, fetching, prices, setup
 from tickerloom.sources import feeds, text_files
 from tickerloom.sources.database import SETTINGS_PREFIX, Database, configured_database, embedded_database
 from tickerloom.sources.fetchers import calling_fetcher, recorded_fetcher
-from tickerloom.sources.labelled_database import LabelledDatabase
-from tickerloom.sources.landing import LandingArea
+from tickerloom.sources.labelled_database import LabelledDatabase, with_item_names
+from tickerloom.sources.landing import FORMATS, LandingArea
+from tickerloom.streaming.prices import LATEST_QUOTE
 from tickerloom.templates import TemplateLine, Templates
 from tickerloom.warehouse import tables
+from tickerloom.warehouse.store import SHARDS_SETTING, Warehouse
 
 
 def test_csv_keeps_every_character_and_tells_null_from_empty(spark, tmp_path):
@@ -27,7 +31,7 @@ def test_csv_keeps_every_character_and_tells_null_from_empty(spark, tmp_path):
     columns = {"number": "bigint", "first": "string", "last": "string"}
     rows = frame(spark, columns, [(number, text, texts[number - 1]) for number, text in enumerate(texts)])
     text_files.write_csv(rows, str(tmp_path / "rows"))
-    assert rows_of(text_files.read_csv(spark, str(tmp_path / "rows"), columns)) == rows_of(rows)
+    assert rows_of(text_files.read_csv(spark.read, str(tmp_path / "rows"), columns)) == rows_of(rows)
 
 
 def test_json_landing_keeps_microseconds_and_reads_only_the_folders_asked_for(spark, market, tmp_path):
@@ -64,6 +68,46 @@ def test_a_two_level_file_without_its_header_fails_the_read(spark, tmp_path):
         text_files.read_two_level_csv(spark, str(tmp_path), columns).collect()
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_a_metric_in_the_two_hundredth_column_survives(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(text_files, "MAX_BROADCAST_FILES", broadcast_limit)
+    (tmp_path / "a.csv").write_text(f'Groups\ningest_seq,ticker,year,{"x," * 195}"y, z",pe\n1,AAA,2020,{"0," * 196}7.5\n')
+    columns = {"ingest_seq": "bigint", "ticker": "string", "year": "int", "pe": "double"}
+    assert rows_of(text_files.read_two_level_csv(spark, str(tmp_path), columns)) == [(1, "AAA", 2020, 7.5)]
+
+
+@pytest.mark.parametrize("cells, name", [("2021.5,1", "year"), ("2021,n/a", "pe")])
+def test_an_unreadable_number_fails_the_read(spark, tmp_path, cells, name):
+    (tmp_path / "a.csv").write_text(f"Groups\ningest_seq,ticker,year,pe\n1,AAA,{cells}\n")
+    columns = {"ingest_seq": "bigint", "ticker": "string", "year": "int", "pe": "double"}
+    with pytest.raises(PySparkException, match=f"unreadable {name}"):
+        text_files.read_two_level_csv(spark, str(tmp_path), columns).collect()
+
+
+def test_a_feed_landed_in_several_formats_is_read_whole(spark, market):
+    landing, feed = market.context.landing, feeds.QUOTE_RESPONSES
+    for number, file_format in enumerate(FORMATS):
+        poll = quotes(file_format, "today", quote("2025-11-04", 1), ingest_seq=number, status=200)
+        landing.land(feed, frame(spark, feed.columns, [poll]), file_format)
+    assert rows_of(landing.read(feed), "ingest_seq", "ticker") == list(enumerate(FORMATS))
+    assert LATEST_QUOTE.catch_up(market.context).count() == 3
+
+
+def test_a_table_without_dates_is_read_in_ranges_of_tickers(market, tmp_path):
+    tickers = [None, "", "AAA", "G", "MMM", "ZZZ", "đá"]
+    market.store(tables.RATIOS, *[{"ticker": ticker} for ticker in tickers])
+    database = embedded_database(market.spark, str(tmp_path / "database"))
+    published = delivery.publish_table(market.context, database, tables.RATIOS).rows
+    assert rows_of(published, "ticker") == list(zip(tickers))
+    assert published.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_a_cut_label_that_fits_two_items_is_refused(spark):
+    templates = Templates(TemplateLine("balance", n, f"item_{n}", "x" * 63 + str(n)) for n in (1, 2))
+    with pytest.raises(ValueError, match="item_1, item_2"):
+        with_item_names(spark.range(1).toDF("x" * 63), templates, "balance")
+
+
 def test_the_database_gives_back_exactly_what_was_published(spark, market, tmp_path):
     odd = {**bar(" a\N{ROCKET}" * 3, "2025-03-09", 0.1 + 0.2), "high": math.inf, "low": None, "volume": 2**62}
     market.store(tables.PRICES, odd, bar("AAA", "2020-01-01", math.nan), bar("AAA ", "2020-01-01", -math.inf))
@@ -90,7 +134,8 @@ def test_a_database_with_labelled_columns_is_taken_over(spark, market, tmp_path)
         tables.BALANCE.name: {"year": "2020", "cost_1": 2.0, long_label[:33]: 3.0, "Other": 4.0, "Ticker": "AAA"},
     }
     for name, row in dumped.items():
-        database.replace_table(name, spark.range(1).select(*[F.lit(value).alias(key) for key, value in row.items()]))
+        values = spark.range(1).select(*[F.lit(value).alias(key) for key, value in row.items()])
+        database.replace_table(name, values, {"Ticker": "VARCHAR(10)"})
 
     source = LabelledDatabase(spark, database, templates, [tables.COMPANIES, tables.BALANCE])
     setup.import_tables(source, market.warehouse)
@@ -125,10 +170,56 @@ def test_an_export_is_replaced_by_its_rerun_and_read_by_company(spark, market, t
         ("cash_flow", "2020", "sales_receipts", None),
         ("prices", "02-01-2025", None, None),
     ]
-    assert set(bundle.inputFiles()) < set(everything.inputFiles())
+    assert re.search(r"PartitionFilters: \[.*part#\d+ = \d+", explained(bundle)) and everything.count() == 5
     assert all("/2025-11-04/" in path for path in bundle.inputFiles())
 
 
+def test_a_shard_is_written_by_more_tasks_as_it_grows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set(SHARDS_SETTING, "1")
+
+    def files_for(size: int) -> int:
+        rows = session.range(size, numPartitions=16).selectExpr("md5(string(id)) AS ticker")
+        with Warehouse(session, str(tmp_path), SETTINGS).change() as change:
+            return len(change.replace(delivery.BUNDLES, rows).inputFiles())
+
+    assert files_for(100) == 1 and files_for(50_000) == 16
+
+
+def test_an_export_is_restored_with_items_and_real_dates(spark, market, tmp_path):
+    market.list_companies("AAA", "BBB")
+    market.land(feeds.PRICE_FEED, tick("AAA", "2021-04-03 23:30", 1.5))
+    body = statement(("cfo", {2020: 0.1}))
+    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 3, body), annual("BBB", 4, body))
+    exported, templates = delivery.export_bundles(market.context, str(tmp_path)).rows, market.context.landing.templates
+    restored = delivery.import_bundles(spark, str(tmp_path), SETTINGS.run_date, templates)
+    assert rows_of(restored.dropna("all", subset=["value", "close"]), "ticker", "table_name", "item", "year", "date") == [
+        ("AAA", "cash_direct", "cfo", 2020, None),
+        ("AAA", "prices", None, 2021, date(2021, 4, 3)),
+        ("BBB", "cash_indirect", "cfo", 2020, None),
+    ]
+    padded = exported.withColumns({name: F.format_string("\t%s\xa0", name) for name in ("label", "period")})
+    assert rows_of(bundles.from_sections(padded, templates)) == rows_of(restored)
+    for period, wrong, what in [("03-04-2021", "31-04-2021", "date"), ("2020", "FY2020", "year")]:
+        with pytest.raises(PySparkException, match=f"unreadable {what}"):
+            bundles.from_sections(exported.replace(period, wrong), templates).collect()
+
+
+def test_ratio_reports_are_imported_by_their_labels(market, tmp_path):
+    folder = tmp_path / "reports"
+    folder.mkdir()
+    header = "ticker,label,2019,2020,2021,2022,2023,2024,2025\n"
+    (folder / "a.csv").write_text(f'{header}"","ROAA, %",0.0,,,,,,\n aa,Định giá,9,,,,,,\n aa,\xa0P/E ,,1.234,,,,,\n')
+    imported = delivery.import_ratio_reports(market.context, str(folder)).rows
+    assert rows_of(imported, "ticker", "year", "pe", "roaa") == [("", 2019, None, 0), (" aa", 2020, 1.234, None)]
+
+    (folder / "b.csv").write_text(f"{header}AAA,p/e,1,,,,,,\n")
+    with pytest.raises(PySparkException, match="unknown ratio label p/e"):
+        delivery.import_ratio_reports(market.context, str(folder))
+    assert len(market.stored(tables.RATIOS)) == 2
+
+
 @pytest.mark.parametrize("connections", [1, 3])
 def test_a_failing_call_affects_no_other_ticker(spark, connections):
     def call(ticker):

@@ -1,5 +1,6 @@
 """All-or-nothing writes, rules in force, branches and the catalog."""
 
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,11 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.market import bar, frame, rows_of
+from tests.market import bar, explained, frame, quarter, rows_of, tick
 from tickerloom.operators.checks import RuleViolationError
-from tickerloom.plans import constraints, maintenance, setup
+from tickerloom.plans import constraints, inserts, maintenance, setup
 from tickerloom.plans.context import Context
 from tickerloom.runtime import scratch_folder, staged
+from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.catalog import publish_views
 from tickerloom.warehouse.store import ConcurrentChangeError
@@ -117,6 +119,62 @@ def test_rules_in_force_refuse_later_writes(spark, market):
     assert market.stored(tables.INCOME, "year") == [(2020,), (2021,)]
 
 
+def test_setup_puts_the_keys_references_lengths_and_ranges_of_the_fixed_tables_in_force(market):
+    setup.set_up_warehouse(market.context)
+    market.list_companies("AAA")
+    market.store(tables.PRICES, bar("AAA", "2025-01-02", 1.0))
+    for rule, table, row in [
+        ("primary_key", tables.PRICES, bar("AAA", "2025-01-02", 2.0)),
+        ("foreign_key", tables.PRICES, bar("BBB", "2025-11-03", 1.0)),
+        ("year_range", tables.QUARTERLY, {"ticker": "AAA", "year": 1900, "quarter": 1}),
+        ("text_length", tables.COMPANIES, {"ticker": "X" * 30}),
+        ("primary_key", tables.COMPANIES, {"ticker": "AAA"}),
+    ]:
+        with pytest.raises(RuleViolationError, match=rule):
+            market.store(table, row)
+    assert market.stored(tables.PRICES, "close") == [(1,)]
+
+
+def test_an_import_refuses_overlong_text(market):
+    market.store(tables.COMPANIES, {"ticker": "AAA", "industry_name": "x" * 201})
+    target = Context.trial(market.context.landing, None, market.context.settings).warehouse
+    with pytest.raises(RuleViolationError, match="text_length"):
+        setup.import_tables(market.warehouse, target)
+    assert not target.exists(tables.COMPANIES)
+
+
+def test_landed_rows_are_inserted_or_refused_one_by_one(market):
+    market.list_companies("AAA")
+    market.store(tables.PRICES, bar("AAA", "2025-01-02", 1.0))
+    symbols = [{"symbol": "new", "organ_name": "x" * 301}, *({"symbol": name} for name in ("new", "new", "AAA", None, ""))]
+    market.land(feeds.LISTING, *symbols)
+    ticks = [("AAA", "2025-01-02 15:00"), ("new", "2025-01-02"), ("new", "2025-01-02 09:00"), ("NEW", "2025-01-02")]
+    market.land(feeds.PRICE_FEED, *[tick(*key, float(n)) for n, key in enumerate([*ticks, ("X" * 11, None)], 2)])
+    periods = [("AAA", 2018, 1), ("ZZZ", 2020, 5), ("new", 2019, 4)]
+    market.land(feeds.STATEMENT_RESPONSES, *[quarter(*key) for key in periods], quarter("AAA", 2020, 1, status=500))
+
+    outcomes = [outcome for _, outcome in rows_of(inserts.insert_landed_rows(market.context).rows, "ingest_seq", "outcome")]
+    assert outcomes == [
+        *("too_long", "inserted", "duplicate", "duplicate", "required", "inserted"),
+        *("duplicate", "inserted", "duplicate", "foreign_key", "required"),
+        *("out_of_range", "out_of_range", "inserted"),
+    ]
+    assert len(market.stored(tables.REFUSED_INSERTS)) == 10
+    assert inserts.insert_landed_rows(market.context).rows.where("outcome = 'inserted'").count() == 0
+    assert market.stored(tables.PRICES, "ticker", "close") == [("AAA", 1), ("new", 3)]
+    with pytest.raises(RuleViolationError, match="primary_key"):
+        market.store(tables.QUARTERLY, {"ticker": "new", "year": 2019, "quarter": 4})
+
+
+def test_a_filter_for_one_day_prunes_partitions(spark, market):
+    market.store(tables.PRICES, *[bar("AAA", day, 1.0) for day in ("2024-03-05", "2025-11-03", "2025-11-04")])
+    publish_views(market.warehouse.snapshot(), prefix="pruned_")
+    for prices in (market.warehouse.read(tables.PRICES), spark.table("pruned_raw.daily_price_history")):
+        for day, partition in [("2024-03-05", "2024-03-01"), ("2025-11-03", "2025-11-03")]:
+            one_day = prices.where(f"date = DATE '{day}'")
+            assert re.search(rf"PartitionFilters: \[.*part#\d+ = {partition}", explained(one_day)) and one_day.count() == 1
+
+
 def test_a_branch_combines_its_own_writes_with_what_it_inherits(spark, market):
     market.store(tables.PRICES, bar("AAA", "2023-01-02", 1.0), bar("AAA", "2024-01-02", 2.0))
     branch = Context.trial(market.context.landing, market.warehouse.snapshot(), market.context.settings).warehouse

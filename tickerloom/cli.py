@@ -18,6 +18,7 @@ from tickerloom.plans import (
     constraints,
     delivery,
     fetching,
+    inserts,
     learning,
     maintenance,
     prices,
@@ -26,6 +27,7 @@ from tickerloom.plans import (
     rebuild,
     setup,
     statements,
+    updates,
 )
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.queries.index import all_queries
@@ -49,6 +51,8 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 
 
 JOBS = _by_name(
+    updates.update_fundamentals,
+    inserts.insert_landed_rows,
     companies.update_companies,
     companies.remove_delisted,
     statements.load_balance_sheets,
@@ -127,6 +131,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("sql", _sql, shows_rows=True).add_argument("statement")
     add("learn", _learn, MODELS, shows_rows=True).add_argument("model_path", help="new folder for the model")
     add("export", _export).add_argument("folder")
+    add("restore", _restore, shows_rows=True).add_argument("folder")
+    add("export-ratios", _export_ratios).add_argument("folder")
+    add("import-ratios", _import_ratios).add_argument("folder")
     add("publish", _publish).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
     add("compact", _compact)
     add("status", _status)
@@ -196,6 +203,22 @@ def _export(context: Context, arguments: argparse.Namespace) -> None:
     delivery.export_bundles(context, arguments.folder)
 
 
+def _restore(context: Context, arguments: argparse.Namespace) -> None:
+    """read the run date's export back as typed statement lines and bars"""
+    run_date, templates = context.settings.run_date, context.landing.templates
+    _deliver(delivery.import_bundles(context.spark, arguments.folder, run_date, templates), arguments)
+
+
+def _export_ratios(context: Context, arguments: argparse.Namespace) -> None:
+    """write each company's ratios as a CSV report under their display labels"""
+    delivery.export_ratio_reports(context, arguments.folder)
+
+
+def _import_ratios(context: Context, arguments: argparse.Namespace) -> None:
+    """replace the ratio table by a folder of such reports"""
+    delivery.import_ratio_reports(context, arguments.folder)
+
+
 def _publish(context: Context, arguments: argparse.Namespace) -> None:
     """replace tables of the configured database by those of the warehouse"""
     database = _database(context)

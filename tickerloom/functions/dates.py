@@ -22,6 +22,12 @@ def parse_day(timestamp_text: ColumnOrName) -> Column:
     return F.when(well_formed, day_text(timestamp_text).try_cast("date"))
 
 
+def parse_export_day(text: ColumnOrName) -> Column:
+    """The day of text in the ``EXPORT_DAY_FORMAT``, so that 03-04-2021 is 3 April; null unless it is a real day."""
+    parts = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z"
+    return F.when(as_column(text).rlike(parts), parse_day(F.regexp_replace(text, parts, "$3-$2-$1")))
+
+
 def clock_hour(timestamp: ColumnOrName) -> Column:
     """The start of the hour of a timestamp without zone.
 

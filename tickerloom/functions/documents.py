@@ -23,8 +23,7 @@ def is_json(text: ColumnOrName) -> Column:
     reaches_end = F.from_json(envelope, "size int", _STRICT)["size"] == size
     # Text such as [1],"a":2 would pass as two fields of the envelope, but not as one element of an array.
     is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    has_usual_form = text.startswith("[{") & text.endswith("}]")
-    return F.coalesce(reaches_end & (has_usual_form | is_one_element), F.lit(False))
+    return F.coalesce(reaches_end & is_one_element, F.lit(False))
 
 
 def opens_array(json_text: ColumnOrName) -> Column:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.tasks import ship_library
 from tickerloom.llm.tokens import load_tokenizer
+from tickerloom.operators.frames import lookup_join
+from tickerloom.runtime import materialize
 
 UNKNOWN_SPEAKER = "unknown"
+MAX_BROADCAST_RANGES = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,10 +62,14 @@ def rotate_perspectives(
         _defused(F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)), chat_format).alias("speaker"),
         _defused(F.coalesce(F.col(text_column).cast("string"), F.lit("")), chat_format).alias("content"),
     ).where("conv_id IS NOT NULL")
-
-    participants = turns.where(~F.col("speaker").isin(*chat_format.system_speakers))
-    participants = participants.select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    views = _parts(turns, chat_format.turns_per_part).join(participants, "conv_id")
+    turns = _with_parts(turns, chat_format.turns_per_part)
+
+    # Participants meet their parts on narrow rows, so that the texts are shuffled only once.
+    speakers = turns.where(~F.col("speaker").isin(*chat_format.system_speakers))
+    participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    wanted = turns.select("conv_id", "part").distinct().join(participants, "conv_id")
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "content")))
+    views = turns.groupBy("conv_id", "part").agg(ordered.alias("turns")).join(wanted, ["conv_id", "part"])
     views = views.withColumn("messages", F.transform("turns", lambda turn: _message(turn, chat_format)))
     rendered = F.transform("messages", lambda message: F.concat(*_header_and_body(message, chat_format), F.lit("\n")))
     return views.select(
@@ -102,8 +109,8 @@ def _overlaps(offsets: np.ndarray, spans: list[dict]) -> np.ndarray:
     return started > np.searchsorted([span["end"] for span in spans], offsets[:, 0], side="right")
 
 
-def _parts(turns: DataFrame, size: int) -> DataFrame:
-    """``conv_id``, ``part`` and its ordered ``turns``.
+def _with_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``, and the hash ``tie`` that orders turns of the same number.
 
     A part is normally ``(first turn number of its range, 0)``. If ties crowd more than twice ``size`` rows into one
     range, each turn number there is cut into slices of its hash order, and the parts are ``(turn, slice)``.
@@ -115,13 +122,14 @@ def _parts(turns: DataFrame, size: int) -> DataFrame:
         }
     )
     crowded = turns.groupBy(F.struct("conv_id", "first_turn").alias("range")).count().where(F.col("count") > 2 * size)
-    turns = turns.distinct().withColumn("range", F.struct("conv_id", "first_turn")).join(crowded, "range", "left")
+    crowded = materialize(crowded, "crowded-ranges")
+    turns = turns.withColumn("range", F.struct("conv_id", "first_turn"))
+    turns = lookup_join(turns, crowded, "range", "left", ["turn", "tie"], crowded.count() <= MAX_BROADCAST_RANGES)
     part = F.struct(
         F.nvl2("count", "turn", "first_turn").alias("first_turn"),
         F.coalesce(F.shiftright(F.col("tie") * F.ceil(F.col("count") / size), 31), F.lit(0)).alias("slice"),
     )
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "tie", "speaker", "content")))
-    return turns.groupBy("conv_id", part.alias("part")).agg(ordered.alias("turns"))
+    return turns.withColumn("part", part)
 
 
 def _message(turn: Column, chat_format: ChatFormat) -> Column:

@@ -8,7 +8,6 @@ See Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing", 2016.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -5,6 +5,9 @@
    million documents thus makes a million matches, not a million squared.
 3. The matches of a pair of documents are chained in order, with a cost for gaps.
 4. The blocks of words around each chain are fetched and aligned.
+5. First occurrences can hide a repeat, if each of its seeds first occurs in some text that has only a piece of it. So
+   where a long stretch of shared seeds is left without a passage, steps 2 to 4 are repeated with every run of
+   ``min_words`` words around those seeds as a seed of its own.
 """
 
 from collections.abc import Iterator
@@ -14,17 +17,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, align_chain, best_chains
 from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, text_slices
-from tickerloom.llm.words import Words, fold_case, ranges, run_bounds, split_words
+from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
 from tickerloom.runtime import materialize
 
 PASSAGES = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, edits int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>"
+_SEEDS = "seed long, doc_id long, position int, is_new boolean"
 _BLOCK_WORDS = 256
+MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -52,20 +57,32 @@ def find_repeated_passages(
 ) -> DataFrame:
     """The columns of ``PASSAGES``, with ``n_words`` and ``identity``, for each passage that repeats an earlier text.
 
-    Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. The source is the
+    Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. Every exact repeat
+    of ``min_words`` is reported, at worst short of a few words where it adjoins another passage. The source is the
     document of smallest id that has one of the passage's seeds; passages from different sources may overlap. Repeats
-    within one document are not reported. Words are aligned by 16 bits of their hash, so one change in 65,536 is
-    not counted among the ``edits``.
+    within one document are not reported. Words are aligned by 16 bits of their hash, so one change in 65,536 is not
+    counted among the ``edits``.
 
     Null and empty texts have no passage, rows without an id are ignored, and repeated rows count once. An empty table
     gives no rows. Different texts must have different ids.
     """
     texts = id_and_text(documents, id_column, text_column).dropna()
-    chains = map_batches(_anchors(texts, repeats), partial(_chain_anchors, repeats=repeats), _CHAINS)
-    aligned = map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
+    shared = _shared_occurrences(map_batches(texts, partial(_minimizer_seeds, repeats=repeats), _SEEDS))
+    passages = materialize(_chain_and_align(shared, texts, repeats), "passages")
+
+    doubtful = materialize(_doubtful_positions(shared, passages, repeats), "doubtful-positions")
+    if count := doubtful.agg(F.sum(F.size("positions"))).first()[0]:
+        places = F.broadcast(doubtful) if count <= MAX_BROADCAST_POSITIONS else doubtful
+        reread = materialize(texts.join(places, "doc_id"), "doubtful-texts")
+        shared = _shared_occurrences(map_batches(reread, partial(_full_length_seeds, repeats=repeats), _SEEDS))
+        passages = passages.unionByName(_chain_and_align(shared, reread, repeats))
+
+    longest_first = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), *passages.columns)
+    reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = passages.withColumn("reached", reached).where("end > coalesce(reached, 0)").drop("reached")
     length, source_length = F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start")
     identity = 1 - F.col("edits") / F.greatest(length, source_length)
-    return aligned.distinct().withColumns({"n_words": length, "identity": identity})
+    return outermost.withColumns({"n_words": length, "identity": identity})
 
 
 def remove_passages(
@@ -73,11 +90,10 @@ def remove_passages(
 ) -> DataFrame:
     """``documents`` without the words of ``passages`` and the white space after them. Other texts are unchanged."""
     ship_library(documents.sparkSession)
-    cuts = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"))
     shortened = F.arrow_udf(_cut_spans, "string")(F.col("row")[text_column], "spans")
-    rows = rows.join(cuts, "doc_id", "left").select(F.col("row").withField(text_column, shortened).alias("row"))
-    return rows.select("row.*")
+    rows = rows.join(_spans_by_document(passages), "doc_id", "left")
+    return rows.select(F.col("row").withField(text_column, shortened).alias("row")).select("row.*")
 
 
 def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +117,8 @@ def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
     return first[chosen[kept]], seeds[chosen[kept]].view(np.int64) + turns[kept]
 
 
-def _anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each document and source, the positions of their shared seeds, as ``position << 32 | source_position``."""
-    seeds = map_batches(texts, partial(_seeds, repeats=repeats), "seed long, doc_id long, position int, is_new boolean")
+def _shared_occurrences(seeds: DataFrame) -> DataFrame:
+    """Each occurrence of a seed that several documents have, with the document and position of its first. Saved."""
     firsts = (
         seeds.where("is_new")
         .groupBy("seed")
@@ -115,21 +130,67 @@ def _anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
         .where("last_doc_id > source_doc_id")
         .drop("last_doc_id")
     )
-    matches = seeds.drop("is_new").join(materialize(firsts, "shared-seeds"), "seed").where("doc_id > source_doc_id")
+    return materialize(seeds.drop("is_new").join(materialize(firsts, "shared-seeds"), "seed"), "shared-occurrences")
+
+
+def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """An anchor is ``position << 32 | source_position``. A document has at most one for each of its words."""
     anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
-    return matches.groupBy("doc_id", "source_doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+    pairs = shared.where("doc_id > source_doc_id").groupBy("doc_id", "source_doc_id")
+    anchors = pairs.agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+    chains = map_batches(anchors, partial(_chain_anchors, repeats=repeats), _CHAINS)
+    return map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    """``is_new`` marks the first occurrence of a seed in its text."""
+def _doubtful_positions(shared: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per document, the ``positions`` of seeds around which an exact repeat may have gone unseen.
+
+    Such a repeat is, in both its texts, a stretch of shared seeds that are at most ``seed_window`` apart, and in the
+    later text it has a seed outside all passages.
+    """
+    in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
+    breaks = F.col("position") - F.lag("position").over(in_order) > repeats.seed_window
+    least_extent = repeats.min_words - repeats.seed_words - 2 * (repeats.seed_window - 1)
+    stretches = (
+        shared.withColumn("stretch", F.count_if(breaks).over(in_order))
+        .withColumn("extent", F.max("position").over(stretch) - F.min("position").over(stretch))
+        .where(F.col("extent") >= least_extent)
+    )
+    covers = f"span -> span[0] <= position AND position + {repeats.seed_words} <= span[1]"
+    is_open = f"doc_id > source_doc_id AND exists(spans, {covers}) IS NOT TRUE AS is_open"
+    judged = stretches.join(_spans_by_document(passages), "doc_id", "left").selectExpr("seed", "doc_id", "position", is_open)
+    judged = materialize(judged, "stretches")
+    doubtful = judged.join(materialize(judged.where("is_open").select("seed").distinct(), "open-seeds"), "seed")
+    return doubtful.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+
+
+def _spans_by_document(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+
+
+def _minimizer_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
     for batch in text_slices(batches):
         words = split_words(fold_case(batch["text"]))
-        first, seeds = minimizers(words, repeats)
-        owners = words.owners[first]
-        order = np.argsort(seeds, kind="stable")
-        is_new = np.zeros(len(seeds), bool)
-        is_new[order[run_bounds(seeds[order], owners[order])[:-1]]] = True
-        yield seeds, batch["doc_id"].take(owners), first - words.bounds[owners], is_new
+        yield _seed_columns(batch["doc_id"], words, *minimizers(words, repeats))
+
+
+def _full_length_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    """Every run of ``min_words`` that holds one of the text's ``positions``."""
+    for batch in text_slices(batches):
+        words, positions = split_words(fold_case(batch["text"])), batch["positions"]
+        marked = np.repeat(words.bounds[:-1], positions.value_lengths()) + positions.flatten()
+        marks_before = offsets_of(np.bincount(marked, minlength=len(words.starts)))
+        first, seeds = words.shingles(repeats.min_words)
+        near = marks_before[first + repeats.min_words] > marks_before[first]
+        yield _seed_columns(batch["doc_id"], words, first[near], seeds[near].view(np.int64))
+
+
+def _seed_columns(ids: pa.Array, words: Words, first: np.ndarray, seeds: np.ndarray) -> tuple:
+    """``is_new`` marks the first occurrence of a seed in its text."""
+    owners, order = words.owners[first], np.argsort(seeds, kind="stable")
+    is_new = np.zeros(len(seeds), bool)
+    is_new[order[run_bounds(seeds[order], owners[order])[:-1]]] = True
+    return seeds, ids.take(owners), first - words.bounds[owners], is_new
 
 
 def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:

@@ -23,27 +23,43 @@ _TRUSTED_DEVIATION = 4.0
 _MARKET_WEIGHT = 200.0
 _SMALLEST_VARIANCE = 0.05
 _ERROR_DEVIATION = 6.0
-_QUARTILE_RANGE_OF_NORMAL = 1.349
+_NORMAL_QUARTILE, _NORMAL_95_PERCENT = 0.6745, 1.96
+_TAILS = np.linspace(0.01, 2, 200)
 _ROWS_PER_SOLVE = 1024
 
 
 @dataclass(frozen=True)
 class Scale:
-    """Standardises one ratio as ``(asinh(value / unit) - centre) / spread``, which tames long tails on both sides."""
+    """Standardises one ratio in two steps, so that what is merely long-tailed does not look like an error.
+
+    The first is ``z = (asinh(value / unit) - centre) / spread``. The second, ``asinh(tail * z) / tail``, pulls in what
+    is left of the tails, and does nearly nothing for the small ``tail`` of a ratio that is normal already.
+    """
 
     unit: float
     centre: float
     spread: float
+    tail: float
+
+    def standard(self, value: str) -> str:
+        return f"asinh({self.tail}D * (asinh({value} / {self.unit}D) - {self.centre}D) / {self.spread}D) / {self.tail}D"
+
+    def original(self, standard: str) -> str:
+        return f"sinh(sinh({standard} * {self.tail}D) / {self.tail}D * {self.spread}D + {self.centre}D) * {self.unit}D"
 
 
 def market_scales(ratios: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each ratio, from its market-wide quartiles."""
-    quartiles = ratios.agg(*[F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75))") for name in names]).first()
+    """The scale of each ratio, from the market-wide ranges of its middle half and its middle 95 percent."""
+    fractions = "array(0.025, 0.25, 0.5, 0.75, 0.975)"
+    quantiles = ratios.agg(*[F.expr(f"percentile_approx({name}, {fractions})") for name in names]).first()
+    widening = np.sinh(_TAILS * _NORMAL_95_PERCENT) / np.sinh(_TAILS * _NORMAL_QUARTILE)
     scales = {}
-    for name, found in zip(names, quartiles):
-        unit = max(map(abs, found or [0.0])) or 1.0
-        low, centre, high = (math.asinh(value / unit) for value in found or [0.0] * 3)
-        scales[name] = Scale(unit, centre, (high - low) / _QUARTILE_RANGE_OF_NORMAL or 1.0)
+    for name, found in zip(names, quantiles):
+        found = found or [0.0] * 5
+        unit = max(map(abs, found[1:4])) or 1.0
+        lowest, low, centre, high, highest = (math.asinh(value / unit) for value in found)
+        tail = float(np.interp((highest - lowest) / (high - low or math.inf), widening, _TAILS))
+        scales[name] = Scale(unit, centre, (high - low) / 2 * tail / math.sinh(tail * _NORMAL_QUARTILE) or 1.0, tail)
     return scales
 
 
@@ -52,7 +68,7 @@ def standardise(ratios: DataFrame, scales: dict[str, Scale]) -> DataFrame:
 
     Companies of unknown industry share the ``peer_group`` with the empty name.
     """
-    standard = [f"(asinh({name} / {s.unit}D) - {s.centre}D) / {s.spread}D" for name, s in scales.items()]
+    standard = [scale.standard(name) for name, scale in scales.items()]
     return ratios.selectExpr(
         *("ticker", "year", "industry_name"),
         "coalesce(industry_name, '') AS peer_group",
@@ -130,7 +146,7 @@ def score(standardised: DataFrame, profiles: DataFrame, scales: dict[str, Scale]
         "ticker string, year int, industry_name string, values array<double>,"
         " ratios_known int, score double, worst int, deviation double, expected double",
     )
-    expected_values = [f"sinh(expected * {s.spread}D + {s.centre}D) * {s.unit}D" for s in scales.values()]
+    expected_values = [scale.original("expected") for scale in scales.values()]
     return scored.selectExpr(
         *("ticker", "year", "industry_name", "ratios_known", "score"),
         f"IF(ratios_known > 0, array({', '.join(map(repr, scales))})[worst], NULL) AS suspect_ratio",

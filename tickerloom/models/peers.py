@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.merge import keep_last
-from tickerloom.operators.ordering import value_ranks
+from tickerloom.operators.ordering import with_ranks
 from tickerloom.operators.sheets import ANNUAL_KEY
 
 FEATURE_RATIOS = ("roaa", "debt_to_assets_ratio", "total_asset_turnover", "pb")
@@ -25,7 +25,7 @@ def rank_features(ratios: DataFrame) -> DataFrame:
     values = newest.unpivot(list(ANNUAL_KEY), list(FEATURE_RATIOS), "ratio", "value")
     shares = ", ".join(f"max(below / total) FILTER (WHERE ratio = {name!r})" for name in FEATURE_RATIOS)
     return (
-        values.join(value_ranks(values, ["ratio"]), ["ratio", "value"])
+        with_ranks(values, ["ratio"], spread_by=["ticker"])
         .groupBy(*ANNUAL_KEY)
         .agg(F.expr(f"array({shares}) AS features"))
     )

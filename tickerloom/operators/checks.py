@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import all_that_apply
@@ -15,8 +15,11 @@ FOREIGN_KEY = "foreign_key"
 YEAR_RANGE = "year_range"
 YEAR_UNREADABLE = "year_unreadable"
 QUARTER_RANGE = "quarter_range"
+TEXT_LENGTH = "text_length"
 
 QUARTERS = range(1, 5)
+# The most code points that a stored column of each of these names may have.
+LENGTH_LIMITS = {"ticker": 10, "company_name": 300, "industry_name": 200}
 
 
 class RuleViolationError(Exception):
@@ -90,12 +93,39 @@ def violating_rows(rows: DataFrame, key: Sequence[str], companies: DataFrame, ye
     return union_tagged("rule", {rule: broken.select(*rows.columns) for rule, broken in by_rule.items()})
 
 
-def require_rules(name: str, keys: DataFrame, rules: Collection[str], companies: DataFrame, years: range) -> None:
-    """Raise ``RuleViolationError``, with an example, if the key columns of the table ``name`` break a rule."""
+def has_long_text(rows: DataFrame) -> Column:
+    """Whether any text of a row exceeds its ``LENGTH_LIMITS``."""
+    limits = {name: limit for name, limit in LENGTH_LIMITS.items() if name in rows.columns}
+    return F.expr(" OR ".join(f"length({name}) > {limit}" for name, limit in limits.items()))
+
+
+def offending_tickers(rows: DataFrame, rules: Collection[str], companies: DataFrame, years: range) -> DataFrame:
+    """Each ticker of which a row would break the foreign key or year range, with the first such ``problem``.
+
+    Only those among ``rules`` count. ``error`` says the same in words.
+    """
+    bad_year = F.when(~within("year", years), F.col("year")) if YEAR_RANGE in rules else F.lit(None).cast("int")
+    tickers = rows.groupBy("ticker").agg(F.min(bad_year).alias("bad_year"))
+    known = tickers.join(companies.selectExpr("ticker", "true AS is_company").distinct(), "ticker", "left")
+    is_stranger = F.isnull("is_company") & (FOREIGN_KEY in rules)
+    year_error = F.format_string(f"the year %d is outside {years.start} to {years.stop - 1}", "bad_year")
+    return known.where(is_stranger | F.isnotnull("bad_year")).select(
+        "ticker",
+        F.when(is_stranger, FOREIGN_KEY).otherwise(YEAR_RANGE).alias("problem"),
+        F.when(is_stranger, "no company is spelled exactly so").otherwise(year_error).alias("error"),
+    )
+
+
+def require_rules(
+    name: str, rows: DataFrame, key: Sequence[str], rules: Collection[str], companies: DataFrame, years: range
+) -> None:
+    """Raise ``RuleViolationError``, with an example, if these rows of the table ``name`` break a rule."""
+    keys = rows.select(*key)
     finders = {
-        PRIMARY_KEY: lambda: bad_keys(keys, keys.columns),
+        PRIMARY_KEY: lambda: bad_keys(keys, key),
         FOREIGN_KEY: lambda: keys.select("ticker").distinct().dropna().join(companies, "ticker", "left_anti"),
         YEAR_RANGE: lambda: periods_out_of_range(keys, years),
+        TEXT_LENGTH: lambda: rows.where(has_long_text(rows)).select(*key),
     }
     examples = {rule: finders[rule]().selectExpr("to_json(struct(*)) AS example") for rule in rules}
     if found := union_tagged("rule", examples).agg(F.min(F.struct("rule", "example"))).first()[0]:

@@ -3,6 +3,7 @@
 Every operator here gives the same result when it is applied twice.
 """
 
+from collections.abc import Sequence
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
@@ -64,19 +65,20 @@ def clean_ticker() -> Column:
     return F.upper(F.trim("ticker"))
 
 
-def clean_companies(companies: DataFrame) -> DataFrame:
-    """Upper-case tickers and lower-case names and industries, all without surrounding spaces.
+def is_misspelled() -> Column:
+    return F.col("ticker") != clean_ticker()
 
-    Of rows that end up with the same ticker, the one already spelled so wins, else the smallest spelling.
-    """
-    respelled = companies.select(
-        clean_ticker().alias("ticker"),
-        F.lower(F.trim("company_name")).alias("company_name"),
-        F.lower(F.trim("industry_name")).alias("industry_name"),
-        (F.col("ticker") != clean_ticker()).alias("was_respelled"),
-        F.col("ticker").alias("spelling"),
-    )
-    return keep_first(respelled, ["ticker"], ["was_respelled", "spelling"]).drop("was_respelled", "spelling")
+
+def respell_tickers(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows that end up with the same ``key``, the one already spelled so wins, else the smallest spelling."""
+    respelled = rows.withColumns({"ticker": clean_ticker(), "was_respelled": is_misspelled(), "spelling": F.col("ticker")})
+    return keep_first(respelled, key, ["was_respelled", "spelling"]).select(rows.columns)
+
+
+def clean_companies(companies: DataFrame) -> DataFrame:
+    """``respell_tickers``, with names and industries in lower case and without surrounding spaces."""
+    names = {name: F.lower(F.trim(name)) for name in ("company_name", "industry_name")}
+    return respell_tickers(companies.select("ticker", *names).withColumns(names), ["ticker"])
 
 
 def with_clean_key(rows: DataFrame, years: range) -> DataFrame:

@@ -11,6 +11,8 @@ from tickerloom.functions import quoted
 Columns = Mapping[str, str]
 """A schema: column names and their SQL types, in order."""
 
+SALTS = 64
+
 
 def ddl(columns: Columns) -> str:
     """A schema in the text form that readers take."""
@@ -42,13 +44,25 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def salt(spread_by: Sequence[str], salts: int = SALTS) -> Column:
+    """A number below ``salts`` that tells the rows of a hot key apart, if the columns ``spread_by`` vary among them."""
+    return F.pmod(F.hash(*spread_by), F.lit(salts))
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: int
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str, spread_by: Sequence[str], salts: int = SALTS
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, sending the rows of each key to ``salts`` tasks.
 
     The columns ``spread_by`` must vary among the rows of a hot key. The lookup is repeated once per salt.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    keys = [key] if isinstance(key, str) else key
+    return rows.withColumn("salt", salt(spread_by, salts)).join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], is_small: bool
+) -> DataFrame:
+    """A join that no hot key can skew: by broadcast if the caller has found that ``lookup`` is small, else salted."""
+    return rows.join(F.broadcast(lookup), key, how) if is_small else salted_join(rows, lookup, key, how, spread_by)

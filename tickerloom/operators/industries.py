@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.frames import salted_join
 from tickerloom.operators.merge import keep_last
-from tickerloom.operators.ordering import medians, value_ranks
+from tickerloom.operators.ordering import medians, with_ranks
 from tickerloom.operators.sheets import ANNUAL_KEY
 from tickerloom.operators.tickers import with_normal_ticker
 
 # The industry classification, from coarse to fine.
 INDUSTRY_LEVELS = ("icb_name2", "icb_name3", "icb_name4")
 
+_PEERS = ["industry_name", "year", "ratio"]
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 10_000
@@ -23,12 +25,19 @@ def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return rows.join(companies.where("industry_name IS NOT NULL").select("ticker", "industry_name"), "ticker")
 
 
-def peer_benchmarks(ratios: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each known ratio of each company with the number, exact median and its rank among that year's industry peers."""
-    peers = ["industry_name", "year", "ratio"]
-    values = ratios.unpivot([*ANNUAL_KEY, "industry_name"], list(names), "ratio", "value").where("value IS NOT NULL")
-    ranks = value_ranks(values, peers)
-    return values.join(ranks.join(medians(ranks, peers), peers), [*peers, "value"]).selectExpr(
+def known_values(ratios: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row of ``keys``, ``ratio`` and ``value`` for each of the named ratios that is not null."""
+    return ratios.unpivot(list(keys), list(names), "ratio", "value").where("value IS NOT NULL")
+
+
+def rank_among_peers(values: DataFrame) -> DataFrame:
+    """``known_values`` with their ranks among those of the same industry, year and ratio."""
+    return with_ranks(values, _PEERS, spread_by=["ticker"])
+
+
+def peer_benchmarks(ranked: DataFrame) -> DataFrame:
+    """Each row of ``rank_among_peers`` with the number of its peers, their exact median and its rank from the top."""
+    return salted_join(ranked, medians(ranked, _PEERS), _PEERS, "inner", spread_by=["ticker"]).selectExpr(
         *(*ANNUAL_KEY, "ratio", "industry_name", "value"),
         "total AS peers",
         "median AS peer_median",

@@ -1,4 +1,4 @@
-"""Keyed writes as set operations: deduplication, upsert, insert-if-absent and replacement by group."""
+"""Keyed writes as set operations: deduplication, upsert, insert-if-absent and replacement by company."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
+from tickerloom.functions.text import normal_ticker
+from tickerloom.operators.frames import salted_join
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -75,9 +77,9 @@ def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return source.join(target.select(*keys), list(keys), "left_anti")
 
 
-def replace_groups(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], groups: DataFrame | None = None
-) -> DataFrame:
-    """Drop every row of ``target`` whose group occurs in ``groups`` (by default ``source``), then add ``source``."""
-    replaced = (source if groups is None else groups).select(*keys).distinct()
-    return absent_from(replaced, target, keys).unionByName(source, allowMissingColumns=True)
+def replace_companies(target: DataFrame, source: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Drop every row of ``target`` that has one of the normal ``tickers`` in any spelling, then add ``source``."""
+    replaced = tickers.selectExpr("ticker AS company").distinct()
+    named = target.withColumn("company", normal_ticker("ticker"))
+    others = salted_join(named, replaced, "company", "left_anti", spread_by=["row_seq"]).select(target.columns)
+    return others.unionByName(source, allowMissingColumns=True)

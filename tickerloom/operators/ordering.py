@@ -10,25 +10,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import signed_log
+from tickerloom.operators.frames import salt
 
 # Bands are about 1.6 percent wide, so the whole range of doubles has fewer than 100,000.
 _BANDS_PER_LOG_UNIT = 64
 _SEQUENCE_BLOCKS = 512
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Exact ranks: one row per group and distinct value.
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str = "value", apart: Sequence[str] = ()) -> DataFrame:
+    """Exact ranks: one row per group and distinct value, or per combination of that with the columns ``apart``.
 
     ``below`` counts the group's rows with a smaller value, ``ties`` those with this value and ``total`` all of them.
     Neither keys nor values may be null.
     """
     band = F.floor(signed_log(value) * _BANDS_PER_LOG_UNIT)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("ties")).withColumn("band", band)
+    counts = rows.groupBy(*keys, value, *apart).agg(F.count("*").alias("size")).withColumn("band", band)
 
     group = Window.partitionBy(*keys)
     bands = (
         counts.groupBy(*keys, "band")
-        .agg(F.sum("ties").alias("size"))
+        .agg(F.sum("size").alias("size"))
         .select(
             *keys,
             "band",
@@ -36,16 +37,28 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str = "value") -> D
             F.sum("size").over(group).alias("total"),
         )
     )
-    below_in_band = F.sum("ties").over(Window.partitionBy(*keys, "band").orderBy(value)) - F.col("ties")
+    in_band = Window.partitionBy(*keys, "band").orderBy(value)
+    ties = F.sum("size").over(in_band.rangeBetween(Window.currentRow, Window.currentRow))
+    below = F.col("below_band") + F.sum("size").over(in_band) - ties
     return counts.join(bands, [*keys, "band"]).select(
-        *keys, value, (F.col("below_band") + below_in_band).alias("below"), "ties", "total"
+        *keys, value, *apart, below.alias("below"), ties.alias("ties"), "total"
     )
 
 
+def with_ranks(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``value_ranks`` of their ``value``. They are read three times, so pass a stored table.
+
+    A frequent value such as zero would be a hot key of the join. So it is salted by the columns ``spread_by``, and
+    only the salts that occur get a row of ranks.
+    """
+    salted = rows.withColumn("salt", salt(spread_by))
+    return salted.join(value_ranks(salted, keys, apart=["salt"]), [*keys, "value", "salt"]).drop("salt")
+
+
 def medians(ranks: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """The exact ``median`` of each group of ``value_ranks``: the middle value, or the mean of the two middle ones."""
+    """The exact ``median`` of each group of ranked rows: the middle value, or the mean of the two middle ones."""
     middle = ranks.where("2 * below <= total AND 2 * (below + ties) >= total")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, carried: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import all_that_apply
+from tickerloom.functions.numbers import is_finite
 from tickerloom.operators.prices import BAR_KEY, BAR_VALUES
 from tickerloom.operators.timeseries import join_as_of
 
@@ -24,6 +25,11 @@ def suspect_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def sound_bars(bars: DataFrame) -> DataFrame:
+    """The bars that have a finite close and are not suspect."""
+    return bars.where(is_finite("close")).where(f"({' OR '.join(_BAR_PROBLEMS.values())}) IS NOT TRUE")
+
+
 def trading_calendar(bars: DataFrame) -> DataFrame:
     """The days on which any ticker has a bar, each with its ``day_number`` and the trading days around it.
 

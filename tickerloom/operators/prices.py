@@ -1,6 +1,5 @@
 """Daily bars: reducing the raw feed, merging into the stored history, and resampling."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies
 from tickerloom.functions.numbers import change_factor
-from tickerloom.operators.merge import KEPT, upsert
 from tickerloom.operators.tickers import with_normal_ticker
 
 BAR_KEY = ("ticker", "date")
@@ -42,15 +40,6 @@ def daily_bars(feed: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def upsert_bars(
-    stored: DataFrame, bars: DataFrame, since: date, update: Sequence[str] | None = None, version: str | None = None
-) -> DataFrame:
-    """``upsert`` for bars none of which is older than ``since``. Older stored rows bypass the join and its shuffle."""
-    recent = F.col("date") >= since
-    merged = upsert(stored.where(recent), bars, BAR_KEY, update, version)
-    return merged.unionByName(stored.where(~recent).withColumn("action", F.lit(KEPT)), allowMissingColumns=True)
-
-
 def last_dates(bars: DataFrame) -> DataFrame:
     """Each ticker's ``last_date``."""
     return bars.groupBy("ticker").agg(F.max("date").alias("last_date"))

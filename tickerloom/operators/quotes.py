@@ -31,9 +31,12 @@ def of_request(responses: DataFrame, request: str) -> DataFrame:
     return responses.where(F.col("request") == request)
 
 
-def parse_quotes(usable_responses: DataFrame, volume_key: str = VOLUME_KEY) -> DataFrame:
-    """One typed row per quote. A quote without a valid day has a null ``date`` and keeps its text in ``quote``."""
-    quotes = _elements(usable_responses, "data", ["date", *PRICE_KEYS.values(), volume_key])
+def parse_quotes(usable_responses: DataFrame, volume_key: str = VOLUME_KEY, first: int | None = None) -> DataFrame:
+    """One typed row per quote, or per one of each response's ``first`` few.
+
+    A quote without a valid day has a null ``date`` and keeps its text in ``quote``.
+    """
+    quotes = _elements(usable_responses, "data", ["date", *PRICE_KEYS.values(), volume_key], first)
     return quotes.withColumn("date", parse_day("quote.date")).select(
         "ingest_seq",
         "position",
@@ -107,7 +110,7 @@ def polled_bars(responses: DataFrame, complete_only: bool = False) -> DataFrame:
     if complete_only:
         present = F.json_object_keys(F.get_json_object("data", "$[0]"))
         polls = polls.where(F.array_size(F.array_except(F.lit([*PRICE_KEYS.values(), VOLUME_KEY]), present)) == 0)
-    return dated(parse_quotes(polls)).where("position = 1")
+    return dated(parse_quotes(polls, first=1))
 
 
 def fold_polls(polls: DataFrame) -> DataFrame:
@@ -134,9 +137,9 @@ def look_up_day(responses: DataFrame, day: date) -> DataFrame:
 def preview(documents: DataFrame, quotes: int = 5) -> DataFrame:
     """The first quotes of each document, with volume and date formatted for reading."""
     return (
-        _elements(documents, "data", ["date", *PRICE_KEYS.values(), VOLUME_KEY])
+        _elements(documents, "data", ["date", *PRICE_KEYS.values(), VOLUME_KEY], first=quotes)
         .withColumn("date", parse_day("quote.date"))
-        .where((F.col("position") <= quotes) & F.isnotnull("date"))
+        .where("date IS NOT NULL")
         .select(
             "ticker",
             "position",
@@ -147,9 +150,10 @@ def preview(documents: DataFrame, quotes: int = 5) -> DataFrame:
     )
 
 
-def _elements(responses: DataFrame, body: ColumnOrName, keys: Sequence[str]) -> DataFrame:
+def _elements(responses: DataFrame, body: ColumnOrName, keys: Sequence[str], first: int | None = None) -> DataFrame:
     """One row per array element: its ``position`` from 1 and its text fields in the struct ``quote``."""
-    elements = F.posexplode(parse_objects(body, keys)).alias("index", "quote")
+    parsed = parse_objects(body, keys)
+    elements = F.posexplode(parsed if first is None else F.slice(parsed, 1, first)).alias("index", "quote")
     return responses.select("ingest_seq", "ticker", "request", elements).selectExpr("*", "index + 1 AS position")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import nan_to_null
 from tickerloom.operators.sheets import ANNUAL_KEY
 from tickerloom.operators.timeseries import with_average_balances, with_growth
+from tickerloom.templates import BALANCE
 
 AVERAGED_ITEMS = ("total_assets", "total_equity", "current_liabilities", "payables")
 DEBT_ITEMS = ("st_debt", "current_lt_debt", "lt_debt", "convertible_bonds")
@@ -18,13 +19,21 @@ INCOME_ITEMS = ("net_revenue", "cogs", "interest_expense", "pretax_profit", "net
 CASH_FLOW_ITEMS = ("cfo",)
 
 
-def balance_inputs(balance: DataFrame, par_value: float) -> DataFrame:
-    """Balance items with their averages, the number of ``shares`` and the interest-bearing ``debt``."""
-    return with_average_balances(balance.select(*ANNUAL_KEY, *BALANCE_ITEMS), AVERAGED_ITEMS).withColumns(
+def statement_inputs(panel: DataFrame, par_value: float) -> DataFrame:
+    """One row per ticker and year from a panel of balance sheets and cash flows, which thus need only one pass.
+
+    It has their items, the averages over the balance years, the number of ``shares`` and the interest-bearing ``debt``.
+    """
+    is_balance = f"statement = '{BALANCE}'"
+    years = panel.groupBy(*ANNUAL_KEY).agg(
+        F.expr(f"bool_or(true) FILTER (WHERE {is_balance}) AS has_balance"),
+        *[F.expr(f"max({item}) FILTER (WHERE {is_balance}) AS {item}") for item in BALANCE_ITEMS],
+        *[F.expr(f"max({item}) FILTER (WHERE NOT {is_balance}) AS {item}") for item in CASH_FLOW_ITEMS],
+    )
+    return with_average_balances(years, AVERAGED_ITEMS, series=["ticker", "has_balance"]).withColumns(
         {
             "shares": F.col("charter_capital") / par_value,
             "debt": F.expr("(st_debt + current_lt_debt) + (lt_debt + convertible_bonds)"),
-            "has_balance": F.lit(True),
         }
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import first_that_applies, reusable
 from tickerloom.functions.documents import is_empty_array, is_json, opens_array
 from tickerloom.functions.text import has_content, normal_ticker
-from tickerloom.operators.frames import with_costly_column
+from tickerloom.operators.frames import salted_join, with_costly_column
 from tickerloom.operators.merge import drop_redeliveries
 from tickerloom.operators.tickers import with_normal_ticker
 
@@ -65,11 +65,14 @@ def failures_with_recovery(inspected: DataFrame, request: Sequence[str]) -> Data
     The request columns are compared as one struct, in which nulls match nulls.
     """
     keyed = inspected.select("ingest_seq", "problem", F.struct("ticker", *request).alias("asked"))
-    successes = keyed.where("problem IS NULL").groupBy("asked").agg(F.max("ingest_seq").alias("last_success"))
+    failures = keyed.where("problem IS NOT NULL").distinct()
+    retried = (
+        keyed.groupBy("asked")
+        .agg(F.expr("max(ingest_seq) FILTER (WHERE problem IS NULL) AS last_success"), F.count("problem").alias("failed"))
+        .where("failed > 0 AND last_success IS NOT NULL")
+    )
     return (
-        keyed.where("problem IS NOT NULL")
-        .distinct()
-        .join(successes, "asked", "left")
+        salted_join(failures, retried, "asked", "left", spread_by=["ingest_seq"])
         .selectExpr(
             "ingest_seq", "asked.ticker", "problem AS reason", "coalesce(last_success > ingest_seq, false) AS recovered"
         )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies
 from tickerloom.functions.text import has_content, normal_ticker
+from tickerloom.operators.checks import LENGTH_LIMITS
 from tickerloom.operators.frames import union_all, union_tagged
 from tickerloom.operators.merge import keep_last
 
-# The longest text that the company list takes from each listing column.
-LISTING_LENGTH_LIMITS = {"symbol": 10, "organ_name": 300, "icb_name3": 200}
+# The listing columns that the company list takes, and the longest text that it takes from each.
+LISTING_COLUMNS = {"symbol": "ticker", "organ_name": "company_name", "icb_name3": "industry_name"}
+LISTING_LENGTH_LIMITS = {source: LENGTH_LIMITS[name] for source, name in LISTING_COLUMNS.items()}
 
 # Tickers have at most ten characters, so this many make a broadcast of a few dozen megabytes.
 MAX_BROADCAST_TICKERS = 500_000
@@ -72,9 +74,7 @@ def eligible_listing(listing: DataFrame, listed: DataFrame, excluded_types: Sequ
     too_long = {f"{name}_too_long": F.length(name) > limit for name, limit in LISTING_LENGTH_LIMITS.items()}
     candidates = with_normal_ticker(listing.where(~excluded), "symbol").select(
         "ingest_seq",
-        F.col("symbol").alias("ticker"),
-        F.col("organ_name").alias("company_name"),
-        F.col("icb_name3").alias("industry_name"),
+        *[F.col(source).alias(name) for source, name in LISTING_COLUMNS.items()],
         first_that_applies(too_long).alias("problem"),
     )
     newest_sound = keep_last(candidates.where("problem IS NULL"), ["ticker"])

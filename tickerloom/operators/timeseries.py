@@ -9,12 +9,12 @@ from tickerloom.functions.numbers import divide
 from tickerloom.operators.frames import union_all
 
 
-def with_average_balances(panel: DataFrame, items: Sequence[str]) -> DataFrame:
+def with_average_balances(panel: DataFrame, items: Sequence[str], series: Sequence[str] = ("ticker",)) -> DataFrame:
     """Add ``previous_year`` and, per item, ``avg_<item>``: the mean of that year's and this year's balance.
 
-    The previous year is the nearest one that the ticker reported. A null on either side gives null.
+    The previous year is the nearest one that the ``series`` has. A null on either side gives null.
     """
-    years = Window.partitionBy("ticker").orderBy("year")
+    years = Window.partitionBy(*series).orderBy("year")
     averages = {f"avg_{item}": (F.lag(item).over(years) + F.col(item)) / 2 for item in items}
     return panel.withColumns({"previous_year": F.lag("year").over(years), **averages})
 

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import within
 from tickerloom.operators import quarterly, quotes
 from tickerloom.operators.checks import QUARTERS
-from tickerloom.operators.merge import KEPT, absent_from, keep_last, upsert
+from tickerloom.operators.merge import KEPT, keep_last, upsert
 from tickerloom.operators.responses import distinct_usable, usable
+from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
+from tickerloom.plans.ledger import Backlog
+from tickerloom.plans.maintenance import append_versions
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import quarantine_responses, record_failed_tickers
 from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
-from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, MERGED_PRICE_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
+from tickerloom.warehouse.store import Tables
+from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
 
 
 def archive_quarters(context: Context) -> JobResult:
@@ -25,27 +29,36 @@ def archive_quarters(context: Context) -> JobResult:
     """
     with context.warehouse.change() as change, find_pending(context, change, QUARTERLY) as pending:
         responses = pending.context.landing.read(feeds.STATEMENT_RESPONSES)
-        with staged(quarterly.screen_quarters(responses, pending.tickers, context.settings.quarterly_years)) as last:
-            change.append(QUARTERLY, quarterly.accepted_quarters(last))
-            failed_count = record_failed_tickers(context, change, "archive_quarters", quarterly.rejected_tickers(last))
+        with (
+            staged(quarterly.screen_quarters(responses, pending.tickers, context.settings.quarterly_years)) as last,
+            screened(change, QUARTERLY, quarterly.accepted_quarters(last)) as (accepted, refused),
+        ):
+            change.append(QUARTERLY, accepted)
+            failed_count = record_failed_tickers(change, "archive_quarters", quarterly.rejected_tickers(last), refused)
     return pending.result(context.warehouse.read(QUARTERLY), failed_tickers=failed_count)
 
 
 def merge_refetched_quarters(context: Context, responses: DataFrame | None = None) -> JobResult:
     """Upsert usable quarterly ``responses`` (by default all landed) into the archive, with their new load time.
 
-    Responses for periods that the archive does not allow are quarantined. Returns the archive with each ``action``.
+    Responses for periods that the archive does not allow are quarantined, and tickers that its rules refuse are
+    listed. Returns the archive with each ``action``.
     """
     responses = context.landing.read(feeds.STATEMENT_RESPONSES) if responses is None else responses
     asked = quarterly.quarterly_responses(responses)
     allowed = F.coalesce(within("year", context.settings.years) & within("quarter", QUARTERS), F.lit(False))
     newest = quarterly.archive_rows(keep_last(usable(asked.where(allowed)), QUARTERLY.key))
-    refused = usable(asked.where(~allowed)).withColumn("problem", F.lit("period_out_of_range"))
-    with context.warehouse.change() as change, staged(newest) as batch:
-        merged, _ = run_together(
+    misplaced = usable(asked.where(~allowed)).withColumn("problem", F.lit("period_out_of_range"))
+    with (
+        context.warehouse.change() as change,
+        staged(newest) as batch,
+        screened(change, QUARTERLY, batch) as (accepted, refused),
+    ):
+        merged, *_ = run_together(
             context.spark,
-            lambda: change.merge(QUARTERLY, batch, partial(upsert, keys=QUARTERLY.key)),
-            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, refused),
+            lambda: change.merge(QUARTERLY, accepted, partial(upsert, keys=QUARTERLY.key)),
+            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, misplaced),
+            lambda: record_failed_tickers(change, "merge_refetched_quarters", refused),
         )
     return JobResult(merged.fillna({"action": KEPT}))
 
@@ -58,11 +71,17 @@ def merge_price_documents(context: Context, responses: DataFrame | None = None)
     """
     responses = context.landing.scan(feeds.QUOTE_RESPONSES) if responses is None else responses
     with context.warehouse.change() as change:
-        backfills = distinct_usable(quotes.of_request(responses, quotes.BACKFILL))
-        with staged(absent_from(change.read(MERGED_PRICE_RESPONSES), backfills, ["ingest_seq"])) as unseen:
-            run_together(
-                context.spark,
-                lambda: change.merge(PRICE_DOCUMENTS, quotes.document_versions(unseen), quotes.merge_document_versions),
-                lambda: change.append(MERGED_PRICE_RESPONSES, unseen.select("ingest_seq").hint("rebalance")),
-            )
-    return JobResult(context.warehouse.read(PRICE_DOCUMENTS))
+        backfills = quotes.of_request(responses, quotes.BACKFILL)
+        backlog = Backlog(change, "merge_price_documents", backfills)
+        versions = quotes.document_versions(distinct_usable(backlog.select(backfills)))
+        run_together(
+            context.spark,
+            lambda: append_versions(change, PRICE_DOCUMENTS, versions, quotes.merge_document_versions),
+            backlog.mark_applied,
+        )
+    return JobResult(read_price_documents(context.warehouse), {"new_responses": backlog.count})
+
+
+def read_price_documents(stored: Tables) -> DataFrame:
+    """One row per ticker: its newest price document, the load time of its first, and the number of versions."""
+    return quotes.merge_document_versions(stored.read(PRICE_DOCUMENTS))

@@ -12,7 +12,7 @@ from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
 from tickerloom.warehouse.store import Snapshot
-from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, RATIOS, Table
+from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, PRICES, QUARTERLY, RATIOS, Table
 
 CLEANED_TABLES = (COMPANIES, *ANNUAL_TABLES)
 
@@ -29,10 +29,19 @@ def cleaned(table: Table, rows: DataFrame, years: range) -> DataFrame:
 
 
 def clean_tables(context: Context, tables: Sequence[Table] = CLEANED_TABLES) -> None:
-    """Write some tables back cleaned, all or none. Tables that do not exist are skipped."""
+    """Write some tables back cleaned, all or none. Tables that do not exist are skipped.
+
+    Where their foreign key is in force, bars and archived quarters follow a company to its new spelling.
+    """
 
     def clean(table: Table) -> None:
-        change.replace(table, cleaned(table, change.read(table), context.settings.years))
+        stored = change.read(table)
+        change.replace(table, cleaned(table, stored, context.settings.years))
+        followers = [facts for facts in (QUARTERLY, PRICES) if table == COMPANIES and change.rules(facts)]
+        if followers and not stored.where(cleaning.is_misspelled()).isEmpty():
+            for facts in followers:
+                misspelled = change.read(facts).where(cleaning.is_misspelled())
+                change.merge(facts, misspelled, lambda rows, _, key=facts.key: cleaning.respell_tickers(rows, key))
 
     with context.warehouse.change() as change:
         run_together(context.spark, *[partial(clean, table) for table in tables if change.exists(table)])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.frames import salted_join, union_all
+from tickerloom.operators.frames import lookup_join, union_all
 from tickerloom.operators.merge import upsert
 from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, delisted_companies, eligible_listing
 from tickerloom.plans import datasets
@@ -16,8 +16,6 @@ from tickerloom.sources import feeds
 from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, REJECTED_LISTING, Table
 
-_SALTS = 64
-
 
 def update_companies(context: Context) -> JobResult:
     """Upsert the non-financial companies of the main exchanges into the company list. Nothing is deleted.
@@ -37,15 +35,16 @@ def update_companies(context: Context) -> JobResult:
 
 
 def remove_delisted(context: Context) -> JobResult:
-    """Remove the companies that left the main exchanges together with all their facts, in one change.
+    """Remove the companies that left the main exchanges together with all their facts and documents, in one change.
 
-    Returns, per table and ticker, its number of rows before and after.
+    Only the partitions that hold such a company are rewritten. The ``ops`` tables are a log and keep their rows.
+    Returns, per core table and ticker, its number of rows before and after.
     """
     with context.warehouse.change() as change:
         before = context.warehouse.snapshot()
         with staged(delisted_companies(before.read(COMPANIES), datasets.listed_tickers(context))) as removed:
             count = removed.count()
-            affected = [table for table in CORE_TABLES if count and before.exists(table)]
+            affected = filter(_holds_facts, before.all_tables()) if count else []
             run_together(context.spark, *[partial(_remove, change, table, removed, count) for table in affected])
 
     both = _tickers_of(before, "before").unionByName(_tickers_of(context.warehouse.snapshot(), "after"))
@@ -55,14 +54,18 @@ def remove_delisted(context: Context) -> JobResult:
     return JobResult(account, {"removed_companies": count})
 
 
+def _holds_facts(table: Table) -> bool:
+    return "ticker" in table.columns and table.namespace != "ops"
+
+
 def _remove(change: Change, table: Table, tickers: DataFrame, count: int) -> None:
     """A table that is not cleaned yet may repeat one ticker, or none, in a large part of its rows."""
-    rows = change.read(table)
-    if count <= MAX_BROADCAST_TICKERS:
-        kept = rows.join(F.broadcast(tickers), "ticker", "left_anti")
-    else:
-        kept = salted_join(rows, tickers, "ticker", "left_anti", spread_by=rows.columns, salts=_SALTS)
-    change.replace(table, kept)
+
+    def join(rows: DataFrame, how: str) -> DataFrame:
+        spread_by = ["row_seq"] if "row_seq" in rows.columns else table.key
+        return lookup_join(rows, tickers, "ticker", how, spread_by, is_small=count <= MAX_BROADCAST_TICKERS)
+
+    change.merge(table, join(change.read(table), "left_semi"), lambda stored, _: join(stored, "left_anti"))
 
 
 def _tickers_of(snapshot: Snapshot, moment: str) -> DataFrame:

@@ -1,19 +1,29 @@
 """Validating the stored tables, and putting their rules in force."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import parse_year, within
-from tickerloom.operators.checks import FOREIGN_KEY, PRIMARY_KEY, YEAR_RANGE, require_rules, violating_rows
-from tickerloom.operators.frames import union_tagged
+from tickerloom.functions.numbers import parse_year
+from tickerloom.operators.checks import offending_tickers, require_rules, violating_rows
+from tickerloom.operators.frames import empty_frame, union_tagged
+from tickerloom.operators.merge import absent_from
 from tickerloom.plans import datasets
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.runtime import run_together
-from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, RULE_VIOLATIONS, Table
+from tickerloom.runtime import run_together, staged
+from tickerloom.warehouse.store import Snapshot
+from tickerloom.warehouse.tables import ANNUAL_RULES, ANNUAL_TABLES, COMPANIES, CORE_TABLES, RULE_VIOLATIONS, Table
 
-ANNUAL_RULES = (PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE)
+
+class Screened(NamedTuple):
+    """The rows that a table can take, and the ``ticker``, ``problem`` and ``error`` of those that it cannot."""
+
+    accepted: DataFrame
+    refused: DataFrame
 
 
 def apply_constraints(context: Context) -> JobResult:
@@ -45,22 +55,30 @@ def apply_constraints(context: Context) -> JobResult:
     return JobResult(report, {"violations": violation_count})
 
 
-def admissible_years(context: Context, table: Table, rows: DataFrame) -> DataFrame:
-    """``rows`` without the years that a rule in force refuses, so that one company's old year cannot block a load."""
-    in_force = YEAR_RANGE in context.warehouse.snapshot().rules(table)
-    return rows.where(within("year", context.settings.years)) if in_force else rows
+@contextmanager
+def screened(snapshot: Snapshot, table: Table, rows: DataFrame) -> Iterator[Screened]:
+    """Refuse all ``rows`` of any ticker that would break a rule in force, so that it cannot block the others.
 
+    The rows have one row per key. Without rules in force, all are accepted and nothing is staged.
+    """
+    if not (rules := snapshot.rules(table)):
+        yield Screened(rows, empty_frame(snapshot.spark, dict.fromkeys(("ticker", "problem", "error"), "string")))
+        return
+    with (
+        staged(rows) as offered,
+        staged(offending_tickers(offered, rules, snapshot.read(COMPANIES), snapshot.settings.years)) as refused,
+    ):
+        yield Screened(offered if refused.isEmpty() else absent_from(refused, offered, ["ticker"]), refused)
 
-def validate_warehouse(context: Context) -> None:
-    """Raise ``RuleViolationError`` unless every table has unique keys, known companies and periods in range.
 
-    Tables with rules in force have been checked on every write and are not checked again.
-    """
-    snapshot, checks = context.warehouse.snapshot(), []
-    companies = snapshot.read(COMPANIES)
-    for table in filter(snapshot.exists, CORE_TABLES):
-        if not snapshot.rules(table):
-            rules = ANNUAL_RULES if "year" in table.key else (PRIMARY_KEY, FOREIGN_KEY)
-            keys = snapshot.read(table, table.key)
-            checks.append(partial(require_rules, table.name, keys, rules, companies, context.settings.years))
-    run_together(context.spark, *checks)
+def validate_table(snapshot: Snapshot, table: Table) -> None:
+    """Raise ``RuleViolationError`` unless a table keeps its rules. Those in force were checked on every write."""
+    if snapshot.exists(table) and (rules := [rule for rule in table.rules if rule not in snapshot.rules(table)]):
+        companies, years = snapshot.read(COMPANIES), snapshot.settings.years
+        require_rules(table.name, snapshot.read(table), table.key, rules, companies, years)
+
+
+def validate_warehouse(context: Context) -> None:
+    """Raise ``RuleViolationError`` unless every table has unique keys, known companies and periods in range."""
+    snapshot = context.warehouse.snapshot()
+    run_together(context.spark, *[partial(validate_table, snapshot, table) for table in CORE_TABLES])

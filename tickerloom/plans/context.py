@@ -21,13 +21,13 @@ class Context:
     @classmethod
     def open(cls, spark: SparkSession, landing: str, warehouse: str, settings: Settings) -> "Context":
         """A context for the landing area and the warehouse at these locations."""
-        return cls(LandingArea(spark, landing), Warehouse(spark, warehouse, settings.years), settings)
+        return cls(LandingArea(spark, landing), Warehouse(spark, warehouse, settings), settings)
 
     @classmethod
     def trial(cls, landing: LandingArea, base: Tables | None, settings: Settings) -> "Context":
         """A context whose warehouse is a new branch of ``base`` in scratch space, or an empty one for None."""
         spark = landing.spark
-        return cls(landing, Warehouse(spark, scratch_folder(spark, "trial"), settings.years, base), settings)
+        return cls(landing, Warehouse(spark, scratch_folder(spark, "trial"), settings, base), settings)
 
     @property
     def spark(self) -> SparkSession:

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from tickerloom.operators import cleaning, prices, quarterly, ratio_inputs, statements, wide_feeds
 from tickerloom.operators.frames import union_tagged
 from tickerloom.operators.ratios import Input
-from tickerloom.operators.sheets import from_panel
+from tickerloom.operators.sheets import from_panel, to_matrix
 from tickerloom.operators.statements import ANNUAL_STATEMENTS
 from tickerloom.operators.tickers import distinct_tickers, exchange_tickers, only_tickers
 from tickerloom.plans.context import Context
 from tickerloom.sources import feeds
-from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, INCOME
+from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, INCOME, RATIO
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Tables
 
@@ -40,6 +40,13 @@ def clean_ratios(context: Context) -> DataFrame:
     return cleaning.clean_ratios(context.warehouse.read(tables.RATIOS), context.settings.years)
 
 
+def ratio_reports(context: Context) -> DataFrame:
+    """Each ticker's cleaned ratios under their headings, with a column per year."""
+    templates = context.landing.templates
+    sheets = from_panel(clean_ratios(context).where("ticker IS NOT NULL"), templates, RATIO)
+    return to_matrix(sheets, templates, context.settings.years).drop("statement")
+
+
 def annual_keys(stored: Tables) -> DataFrame:
     """``table_name, row_seq, ticker, year`` of every row of the five annual tables, with the year as text."""
 
@@ -78,9 +85,9 @@ def statement_sheets(
 def statement_panel(
     context: Context, names: Sequence[str], items: Sequence[str], tickers: DataFrame | None = None
 ) -> DataFrame:
-    """A few items of those sheets as columns."""
+    """A few items of those sheets as columns, with one row per ticker, ``statement`` and year."""
     panel = statements.pick_items(statement_documents(context, names, tickers), context.landing.templates, items)
-    return (statements.prefer_indirect(panel) if CASH_DIRECT in names else panel).drop("statement")
+    return statements.prefer_indirect(panel) if CASH_DIRECT in names else panel
 
 
 def income_panel(context: Context, tickers: DataFrame | None = None) -> DataFrame:
@@ -112,11 +119,9 @@ def aligned_inputs(context: Context, needed: Input = Input.ALL, tickers: DataFra
     settings, panels = context.settings, []
     if Input.INCOME in needed:
         panels.append(ratio_inputs.income_inputs(income_panel(context, tickers)))
-    if Input.BALANCE in needed:
-        balance = statement_panel(context, [BALANCE], ratio_inputs.BALANCE_ITEMS, tickers)
-        panels.append(ratio_inputs.balance_inputs(balance, settings.par_value))
-    if Input.CASH_FLOW in needed:
-        panels.append(statement_panel(context, CASH_FLOWS, ratio_inputs.CASH_FLOW_ITEMS, tickers))
+    if names := [BALANCE] * (Input.BALANCE in needed) + [*CASH_FLOWS] * (Input.CASH_FLOW in needed):
+        reported = statement_panel(context, names, ratio_inputs.BALANCE_ITEMS + ratio_inputs.CASH_FLOW_ITEMS, tickers)
+        panels.append(ratio_inputs.statement_inputs(reported, settings.par_value))
     if Input.PRICES in needed:
         closes = only_tickers(prices.year_end_closes(price_history(context)), tickers)
         panels.append(ratio_inputs.price_inputs(closes, settings.price_unit))

@@ -1,14 +1,20 @@
 """Housekeeping of the warehouse's folders."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from tickerloom.plans.context import Context
-from tickerloom.warehouse.store import Snapshot
+from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import Table
 
+MOST_BATCHES = 256
+
 
 def compact_tables(context: Context, most_folders: int = 8) -> None:
     """Gather the folders that many appends have left in any table, so that reading it stays cheap. No row changes."""
     with context.warehouse.change() as change:
-        for table in _published_tables(change):
+        for table in change.all_tables():
             change.compact(table, most_folders)
 
 
@@ -18,13 +24,18 @@ def superseded_folders(snapshot: Snapshot) -> list[str]:
     The library never deletes them. A retention policy may, once they are older than any job or reader still running.
     """
     superseded = []
-    for table in _published_tables(snapshot):
-        home = f"{table.namespace}/{table.short_name}"
-        used = {folder.removeprefix(f"{home}/").partition("/")[0] for folder in snapshot.tables[table.name].folders}
-        unused = [name for name in snapshot.root.names(f"{home}/*") if name not in used]
-        superseded += [snapshot.root.path(f"{home}/{name}") for name in unused]
+    for table in snapshot.all_tables():
+        used = {folder.split("/")[2] for folder in snapshot.tables[table.name].folders}
+        unused = [name for name in snapshot.root.names(f"{table.home}/*") if name not in used]
+        superseded += [snapshot.root.path(f"{table.home}/{name}") for name in unused]
     return superseded
 
 
-def _published_tables(snapshot: Snapshot) -> list[Table]:
-    return [Table(name, name, stored.columns, tuple(stored.key)) for name, stored in snapshot.tables.items()]
+def append_versions(change: Change, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch to a table whose readers ``combine`` the versions of a key, so that a batch costs only its own size.
+
+    Once in ``MOST_BATCHES`` the combination is stored instead, which bounds what readers have to do.
+    """
+    change.append(table, rows)
+    if len(change.tables[table.name].folders) > MOST_BATCHES:
+        change.replace(table, combine(change.read(table)))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.frames import union_all
+from tickerloom.operators.frames import lookup_join, union_all
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, missing_tickers, pending_by_loader
 from tickerloom.plans.context import Context, JobResult
@@ -32,9 +32,14 @@ class Pending:
     count: int
     context: Context
 
-    def without(self, loaded: DataFrame) -> DataFrame:
-        """The pending tickers that have no row in ``loaded``."""
-        return absent_from(loaded.select("ticker").distinct(), self.tickers, ["ticker"])
+    def without(self, *dealt_with: DataFrame) -> DataFrame:
+        """The pending tickers that have no row in any of ``dealt_with``."""
+        return absent_from(union_all(rows.select("ticker") for rows in dealt_with).distinct(), self.tickers, ["ticker"])
+
+    def only_theirs(self, responses: DataFrame) -> DataFrame:
+        """The responses with a pending ticker, however many one of them has."""
+        is_small = self.count <= MAX_BROADCAST_TICKERS
+        return lookup_join(responses, self.tickers, "ticker", "left_semi", ["ingest_seq"], is_small)
 
     def result(self, rows: DataFrame, **counts: int) -> JobResult:
         """The outcome of a load, with the number of pending tickers among its counts."""

@@ -1,10 +1,12 @@
 """Keeping the price table complete and current.
 
-Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the periods
-that they touch, so the daily cost does not grow with the length of the history.
+Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the days or
+older periods that they touch. The daily jobs parse only responses that they have not applied before. With the foreign
+key in force, the bars of a ticker that the company list spells otherwise are refused, listed and left for a later run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -12,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import quotes
-from tickerloom.operators.merge import KEPT, absent_from, keep_first, keep_last
-from tickerloom.operators.prices import BAR_KEY, BAR_VALUES, last_dates, upsert_bars
-from tickerloom.operators.responses import explain_failures, inspect
+from tickerloom.operators.frames import salted_join
+from tickerloom.operators.merge import KEPT, absent_from, keep_first, keep_last, upsert
+from tickerloom.operators.prices import BAR_KEY, BAR_VALUES, last_dates
+from tickerloom.operators.responses import answered, explain_failures, inspect
 from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
+from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
+from tickerloom.plans.ledger import Backlog
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import quarantine, record_failed_tickers
-from tickerloom.runtime import run_together, staged
+from tickerloom.runtime import cached, run_together, staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
 from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_QUOTES, Table
@@ -29,20 +34,24 @@ from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_
 def backfill_prices(context: Context) -> JobResult:
     """Load the history of companies without any bar from their newest usable document. ``added`` marks new rows."""
     in_range = F.col("date").between(context.settings.backfill_start, context.settings.run_date)
-    with context.warehouse.change() as change, find_pending(context, change, PRICES) as pending:
+    with (
+        context.warehouse.change() as change,
+        find_pending(context, change, PRICES) as pending,
+        screened(change, PRICES, pending.tickers) as (accepted, refused),
+    ):
         stored = change.read(PRICES)
         responses = quotes.of_request(pending.context.landing.read(QUOTE_RESPONSES), quotes.BACKFILL)
-        failed_responses = only_tickers(inspect(responses).where("problem IS NOT NULL"), pending.tickers)
-        documents = only_tickers(quotes.history_documents(responses), pending.tickers)
-        with staged(quotes.first_of_each_day(quotes.parse_quotes(documents))) as parsed:
+        failed_responses = pending.only_theirs(inspect(responses).where("problem IS NOT NULL"))
+        documents = only_tickers(quotes.history_documents(responses), accepted)
+        with cached(quotes.first_of_each_day(quotes.parse_quotes(documents))) as parsed:
             added, *_ = run_together(
                 context.spark,
                 lambda: change.append(PRICES, parsed.where(in_range).select(*PRICES.columns)),
                 lambda: quarantine(change, UNDATED_QUOTES, quotes.undated(parsed)),
                 lambda: quarantine(change, FAILED_QUOTE_RESPONSES, failed_responses),
             )
-        errors = explain_failures(pending.without(added), responses)
-        failed_count = record_failed_tickers(context, change, "backfill_prices", errors)
+        errors = explain_failures(pending.without(added, refused), responses)
+        failed_count = record_failed_tickers(change, "backfill_prices", errors, refused)
     return pending.result(_mark_added(stored, added), failed_tickers=failed_count)
 
 
@@ -50,9 +59,9 @@ def fill_price_holes(context: Context) -> JobResult:
     """Insert the first landed quote of every company and day that the table lacks. ``added`` marks new rows."""
     quoted = quotes.quoted_bars(context.landing.read(QUOTE_RESPONSES))
     first_quotes = keep_first(quoted, BAR_KEY, quotes.LANDING_ORDER)
-    with context.warehouse.change() as change:
+    with context.warehouse.change() as change, priced_companies(context, change, "fill_price_holes") as companies:
         stored = change.read(PRICES)
-        holes = only_tickers(absent_from(stored, first_quotes, BAR_KEY), datasets.company_tickers(context))
+        holes = only_tickers(absent_from(stored, first_quotes, BAR_KEY), companies)
         added = change.append(PRICES, holes.select(*PRICES.columns))
     return JobResult(_mark_added(stored, added))
 
@@ -68,39 +77,51 @@ def catch_up_prices(context: Context) -> JobResult:
         mark = last_stored_day(change)
         if mark is None or mark >= run_date:
             return JobResult(change.read(PRICES).withColumn("action", F.lit(KEPT)))
-        quoted = _catch_up_quotes(context, quotes.CATCH_UP_VOLUME_KEY).where(F.col("date") >= mark)
-        bars = only_tickers(quoted, datasets.company_tickers(context)).drop("low")
-        return JobResult(merge_bars(change, PRICES, bars).fillna({"action": KEPT}))
+        with priced_companies(context, change, "catch_up_prices") as companies:
+            due = companies.withColumn("last_date", F.lit(mark))
+            values = [name for name in BAR_VALUES if name != "low"]
+            return _catch_up(context, change, "catch_up_prices", due, values, quotes.CATCH_UP_VOLUME_KEY)
 
 
 def catch_up_each_ticker(context: Context) -> JobResult:
     """Upsert whole bars from each ticker's own last day, so that a company which lags behind the rest loses nothing."""
     with context.warehouse.change() as change:
         due = last_dates(change.read(PRICES)).where(F.col("last_date") < context.settings.run_date)
-        bars = _catch_up_quotes(context, quotes.VOLUME_KEY).join(due, "ticker").where("date >= last_date")
-        return JobResult(merge_bars(change, PRICES, bars.drop("last_date")).fillna({"action": KEPT}))
+        with staged(due) as marks:
+            return _catch_up(context, change, "catch_up_each_ticker", marks, BAR_VALUES, quotes.VOLUME_KEY)
 
 
 def apply_polls(context: Context) -> JobResult:
     """Apply same-day polls: a new day gets a whole bar, a known day only its close and volume.
 
-    ``polls`` counts the responses applied to each row.
+    ``polls`` counts the responses that this run applied to each row.
     """
-    polls = quotes.fold_polls(quotes.polled_bars(context.landing.read(QUOTE_RESPONSES), complete_only=True))
-    with context.warehouse.change() as change:
-        bars = only_tickers(polls, datasets.company_tickers(context))
-        merged = merge_bars(change, PRICES, bars, update=["close", "volume", "polls"])
-    updated_count = merged.where("polls > 0").select("ticker").distinct().count()
-    return JobResult(merged.fillna({"polls": 0}), {"updated_tickers": updated_count})
+    with context.warehouse.change() as change, priced_companies(context, change, "apply_polls") as companies:
+        backlog = _backlog(context, change, "apply_polls", quotes.TODAY, companies)
+        polled = quotes.polled_bars(backlog.select(context.landing.read(QUOTE_RESPONSES)), complete_only=True)
+        with staged(quotes.fold_polls(polled)) as bars:
+            merged, updated_count, _ = run_together(
+                context.spark,
+                lambda: change.merge(PRICES, bars, partial(upsert, keys=BAR_KEY, update=["close", "volume", "polls"])),
+                bars.select("ticker").distinct().count,
+                backlog.mark_applied,
+            )
+    return JobResult(merged.fillna({"polls": 0}), {"updated_tickers": updated_count, "new_responses": backlog.count})
+
 
+@contextmanager
+def priced_companies(context: Context, change: Change, job: str) -> Iterator[DataFrame]:
+    """The companies' normal tickers that the price table takes. The others become the failure list of the ``job``."""
+    with screened(change, PRICES, datasets.company_tickers(context)) as (accepted, refused):
+        if change.rules(PRICES):
+            record_failed_tickers(change, job, refused)
+        yield accepted
 
-def merge_bars(
-    change: Change, table: Table, bars: DataFrame, update: Sequence[str] | None = None, version: str | None = None
-) -> DataFrame:
-    """Upsert one bar per key into a table of bars. Returns the table; ``action`` is null in untouched periods."""
+
+def merge_newer_bars(change: Change, table: Table, bars: DataFrame) -> DataFrame:
+    """Upsert one bar per key unless the stored one has a greater ``ingest_seq``. Returns the table with ``action``."""
     with staged(bars) as batch:
-        earliest = batch.agg(F.min("date")).first()[0] or date.max
-        return change.merge(table, batch, partial(upsert_bars, since=earliest, update=update, version=version))
+        return change.merge(table, batch, partial(upsert, keys=BAR_KEY, version="ingest_seq"))
 
 
 def last_stored_day(snapshot: Snapshot) -> date | None:
@@ -109,11 +130,30 @@ def last_stored_day(snapshot: Snapshot) -> date | None:
     return snapshot.read_partitions(PRICES, last_period).agg(F.max("date")).first()[0]
 
 
-def _catch_up_quotes(context: Context, volume_key: str) -> DataFrame:
-    """The last catch-up quote of each ticker and day up to the run date."""
-    responses = quotes.of_request(context.landing.read(QUOTE_RESPONSES), quotes.CATCH_UP)
-    bars = quotes.quoted_bars(responses, volume_key).where(F.col("date") <= context.settings.run_date)
-    return keep_last(bars, BAR_KEY, quotes.LANDING_ORDER).select(*BAR_KEY, *BAR_VALUES)
+def _backlog(context: Context, change: Change, job: str, request: str, tickers: DataFrame) -> Backlog:
+    """Responses for other tickers are not due, and stay unapplied until they are."""
+    asked = answered(quotes.of_request(context.landing.scan(QUOTE_RESPONSES), request)).select("ticker", "ingest_seq")
+    return Backlog(change, job, salted_join(asked, tickers.select("ticker"), "ticker", "left_semi", ["ingest_seq"]))
+
+
+def _catch_up(
+    context: Context, change: Change, job: str, due: DataFrame, values: Sequence[str], volume_key: str
+) -> JobResult:
+    """Upsert the last new catch-up quote of each day from the ``last_date`` of the ``due`` tickers to the run date.
+
+    A response with a day after the run date is applied up to there, and looked at again by the next run.
+    """
+    backlog = _backlog(context, change, job, quotes.CATCH_UP, due)
+    quoted = quotes.quoted_bars(backlog.select(context.landing.read(QUOTE_RESPONSES)), volume_key)
+    newest = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).join(due, "ticker").where("date >= last_date")
+    with staged(newest.select("ingest_seq", *BAR_KEY, *values)) as bars:
+        is_early = F.col("date") > context.settings.run_date
+        merged, _ = run_together(
+            context.spark,
+            lambda: change.merge(PRICES, bars.where(~is_early).drop("ingest_seq"), partial(upsert, keys=BAR_KEY)),
+            lambda: backlog.mark_applied(unfinished=bars.where(is_early)),
+        )
+    return JobResult(merged.fillna({"action": KEPT}), {"new_responses": backlog.count})
 
 
 def _mark_added(stored: DataFrame, added: DataFrame) -> DataFrame:

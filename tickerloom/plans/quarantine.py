@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import quotes
-from tickerloom.operators.frames import union_tagged
+from tickerloom.operators.frames import union_all, union_tagged
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.responses import distinct_usable, failures_with_recovery, inspect
 from tickerloom.plans.context import Context, JobResult
@@ -15,6 +15,8 @@ from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Change
 
+NO_DATA = "no_data"
+
 
 def quarantine(change: Change, table: tables.Table, rows: DataFrame) -> DataFrame:
     """Add those rows to a quarantine table that it does not hold yet, so that reruns add nothing. Returns them."""
@@ -28,9 +30,13 @@ def quarantine_responses(change: Change, table: tables.Table, inspected: DataFra
     return quarantine(change, table, inspected.where("problem IS NOT NULL"))
 
 
-def record_failed_tickers(context: Context, change: Change, job: str, errors: DataFrame) -> int:
-    """Make ``ticker, error`` rows the current failure list of a job, and count them."""
-    rows = errors.withColumn("run_date", F.lit(context.settings.run_date))
+def record_failed_tickers(change: Change, job: str, *errors: DataFrame) -> int:
+    """Make rows of ``ticker`` and ``error`` the current failure list of a job, and count them.
+
+    Their ``problem`` is the rule that refused the ticker, or ``NO_DATA`` if they name none.
+    """
+    rows = union_all(part if "problem" in part.columns else part.withColumn("problem", F.lit(NO_DATA)) for part in errors)
+    rows = rows.withColumn("run_date", F.lit(change.settings.run_date))
     return change.replace(tables.failed_tickers(job), rows.hint("rebalance")).count()
 
 

@@ -7,7 +7,7 @@ from tickerloom.operators.checks import require_rules
 from tickerloom.operators.cleaning import clean_ratio_values
 from tickerloom.operators.ratios import compute_ratios
 from tickerloom.plans import datasets
-from tickerloom.plans.constraints import ANNUAL_RULES, admissible_years
+from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import record_failed_tickers
@@ -17,13 +17,15 @@ from tickerloom.warehouse.tables import RATIOS
 def load_ratios(context: Context) -> JobResult:
     """Add the 30 ratios of companies that have none, uncleaned. Returns the added rows.
 
-    A missing statement or price only makes the ratios that need it null. A company fails if the vendor has no year.
+    A missing statement or price only makes the ratios that need it null. A company fails if the vendor has no year,
+    or if any of its rows would break a rule in force.
     """
     with context.warehouse.change() as change, find_pending(context, change, RATIOS) as pending:
         ratios = compute_ratios(datasets.aligned_inputs(pending.context, tickers=pending.tickers))
-        added = change.append(RATIOS, admissible_years(context, RATIOS, ratios))
-        errors = pending.without(added).withColumn("error", F.lit("the vendor supplies no usable year"))
-        failed_count = record_failed_tickers(context, change, "load_ratios", errors)
+        with screened(change, RATIOS, ratios) as (accepted, refused):
+            added = change.append(RATIOS, accepted)
+            errors = pending.without(added, refused).withColumn("error", F.lit("the vendor supplies no usable year"))
+            failed_count = record_failed_tickers(change, "load_ratios", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
@@ -35,5 +37,5 @@ def refresh_ratios(context: Context) -> JobResult:
         inputs = datasets.aligned_inputs(context, tickers=companies)
         ratios = compute_ratios(inputs.where(within("year", settings.years)))
         written = change.replace(RATIOS, clean_ratio_values(ratios, settings.first_year))
-        require_rules(RATIOS.name, written.select(*RATIOS.key), ANNUAL_RULES, companies, settings.years)
+        require_rules(RATIOS.name, written, RATIOS.key, RATIOS.rules, companies, settings.years)
     return JobResult(written)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.frames import union_tagged
-from tickerloom.plans import archives, cleaning, companies, constraints, prices, ratios, setup, statements
+from tickerloom.plans import archives, cleaning, companies, constraints, prices, setup, updates
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
 from tickerloom.warehouse.store import Snapshot
@@ -21,10 +21,7 @@ Job = Callable[[Context], JobResult]
 _FIRST = (setup.set_up_warehouse, companies.update_companies)
 # Each chain of loaders needs only the company list and writes tables of its own, so the chains can overlap.
 _LOADER_CHAINS = (
-    (statements.load_balance_sheets,),
-    (statements.load_income_statements,),
-    (statements.load_indirect_cash_flows, statements.load_direct_cash_flows),
-    (ratios.load_ratios,),
+    *updates.ANNUAL_LOADERS.values(),
     (archives.archive_quarters,),
     (prices.backfill_prices, prices.catch_up_prices, prices.apply_polls),
 )

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tickerloom.operators.frames import union_all
+from tickerloom.plans.constraints import validate_table
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.runtime import run_together
-from tickerloom.warehouse.store import Tables, Warehouse
+from tickerloom.warehouse.store import Change, Tables, Warehouse
 from tickerloom.warehouse.tables import COMPANIES, CORE_TABLES, PRICES, QUARTERLY, Table
 
 # The annual tables are created by their first load, because their columns come from the templates.
@@ -16,13 +17,12 @@ FIXED_TABLES = (COMPANIES, QUARTERLY, PRICES)
 
 
 def set_up_warehouse(context: Context) -> JobResult:
-    """Create the tables with a fixed schema where they are absent; existing rows are not touched.
+    """Create the tables with a fixed schema where they are absent and put their rules in force.
 
-    Returns one row per table with its columns, key and number of rows.
+    Existing rows are not touched. Returns one row per table with its columns, key and number of rows.
     """
     with context.warehouse.change() as change:
-        for table in FIXED_TABLES:
-            change.create(table)
+        enforce_fixed_rules(change, FIXED_TABLES)
 
     snapshot = context.warehouse.snapshot()
     return JobResult(
@@ -39,12 +39,24 @@ def set_up_warehouse(context: Context) -> JobResult:
     )
 
 
+def enforce_fixed_rules(change: Change, tables: Sequence[Table]) -> None:
+    """Put the rules of some ``FIXED_TABLES`` in force. Raises ``RuleViolationError`` if their rows break one."""
+    run_together(change.spark, *[partial(validate_table, change, table) for table in tables])
+    for table in tables:
+        change.enforce(table, table.rules)
+
+
 def import_tables(source: Tables, target: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> None:
-    """Copy the ``tables`` that ``source`` has into a warehouse unchanged, all or none, replacing earlier content."""
+    """Copy the ``tables`` that ``source`` has into a warehouse unchanged, all or none, replacing earlier content.
+
+    The ``FIXED_TABLES`` among them must keep their rules, which are in force afterwards.
+    """
 
     def copy(table: Table) -> None:
         rows = source.read(table)
         change.replace(table.with_columns(dict(rows.dtypes)), rows)
 
+    present = list(filter(source.exists, tables))
     with target.change() as change:
-        run_together(target.spark, *[partial(copy, table) for table in tables if source.exists(table)])
+        run_together(target.spark, *[partial(copy, table) for table in present])
+        enforce_fixed_rules(change, [table for table in present if table in FIXED_TABLES])

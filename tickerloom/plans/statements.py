@@ -2,7 +2,8 @@
 
 A load adds the companies that have no rows yet and returns the added rows. It publishes them together with its failure
 list, so after a stop no company is half-written and a rerun finds exactly the companies still missing. A refresh
-replaces the rows of every company for which the feeds have a statement.
+replaces the rows of every company for which the feeds have a statement, and leaves all other rows as they are.
+Either way, a company of which any row would break a rule in force is refused whole and listed, and the others go in.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.cleaning import clean_statement
-from tickerloom.operators.frames import union_all
-from tickerloom.operators.merge import replace_groups
+from tickerloom.operators.frames import union_tagged
+from tickerloom.operators.merge import replace_companies
 from tickerloom.operators.responses import explain_failures
 from tickerloom.operators.sheets import to_panel
 from tickerloom.operators.statements import annual_responses
 from tickerloom.plans import datasets
-from tickerloom.plans.constraints import admissible_years
+from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import record_failed_tickers
@@ -32,9 +32,10 @@ def load_balance_sheets(context: Context) -> JobResult:
     """Add the balance sheets of companies that have none."""
     with context.warehouse.change() as change, find_pending(context, change, BALANCE) as pending:
         sheets = datasets.statement_sheets(pending.context, [BALANCE.label], pending.tickers)
-        added = _append_sheets(pending.context, change, BALANCE, sheets)
-        errors = _explain(context, pending.without(added), [BALANCE.label])
-        failed_count = record_failed_tickers(context, change, "load_balance_sheets", errors)
+        with screened(change, BALANCE, sheets) as (accepted, refused):
+            added = _append_sheets(pending.context, change, BALANCE, accepted)
+            errors = _explain(context, pending.without(added, refused), [BALANCE.label])
+            failed_count = record_failed_tickers(change, "load_balance_sheets", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
@@ -43,89 +44,84 @@ def load_income_statements(context: Context) -> JobResult:
     years = context.settings.finished_years
     error = F.lit(f"the income feed has no year from {years.start} to {years.stop - 1}")
     with context.warehouse.change() as change, find_pending(context, change, INCOME) as pending:
-        panel = datasets.income_panel(pending.context, pending.tickers)
-        added = change.append(_with_items(pending.context, INCOME), panel)
-        errors = pending.without(added).withColumn("error", error)
-        failed_count = record_failed_tickers(context, change, "load_income_statements", errors)
+        with screened(change, INCOME, datasets.income_panel(pending.context, pending.tickers)) as (accepted, refused):
+            added = change.append(_with_items(pending.context, INCOME), accepted)
+            errors = pending.without(added, refused).withColumn("error", error)
+            failed_count = record_failed_tickers(change, "load_income_statements", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
 def load_indirect_cash_flows(context: Context) -> JobResult:
-    """Add the indirect cash flows of companies that have no cash flow. The others are left to the direct load."""
+    """Add the indirect cash flows of companies that have no cash flow. Those without one are left to the direct load."""
     with context.warehouse.change() as change, find_pending(context, change, *CASH_FLOW_TABLES) as pending:
         sheets = datasets.statement_sheets(pending.context, [CASH_INDIRECT.label], pending.tickers)
-        return pending.result(_append_sheets(pending.context, change, CASH_INDIRECT, sheets))
+        with screened(change, CASH_INDIRECT, sheets) as (accepted, refused):
+            added = _append_sheets(pending.context, change, CASH_INDIRECT, accepted)
+            failed_count = record_failed_tickers(change, "load_indirect_cash_flows", refused)
+    return pending.result(added, failed_tickers=failed_count)
 
 
 def load_direct_cash_flows(context: Context) -> JobResult:
     """Add the direct cash flows of companies that have no cash flow and no usable indirect report.
 
-    It gives the same rows before and after the indirect load. A company fails only if both reports do.
+    It gives the same rows before and after the indirect load, so it never steps in for a refused indirect report.
     """
     with (
         context.warehouse.change() as change,
         find_pending(context, change, *CASH_FLOW_TABLES) as pending,
         staged(datasets.statement_sheets(pending.context, CASH_FLOWS, pending.tickers)) as sheets,
+        screened(change, CASH_DIRECT, sheets.where(F.col("statement") == CASH_DIRECT.label)) as (accepted, refused),
     ):
-        added = _append_sheets(pending.context, change, CASH_DIRECT, sheets)
+        added = _append_sheets(pending.context, change, CASH_DIRECT, accepted)
         errors = _explain(context, pending.without(sheets), CASH_FLOWS)
-        failed_count = record_failed_tickers(context, change, "load_direct_cash_flows", errors)
+        failed_count = record_failed_tickers(change, "load_direct_cash_flows", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
 def refresh_income_statements(context: Context) -> JobResult:
-    """Replace all income rows of each company that the feed has. Returns the table with each row's ``origin``."""
-    with context.warehouse.change() as change:
-        fresh = datasets.income_panel(context, datasets.company_tickers(context))
-        return JobResult(_replace_companies(context, change, INCOME, fresh))
+    """Replace all income rows of each company that the feed has."""
+    sheets = datasets.income_sheets(context, datasets.company_tickers(context))
+    return _refresh(context, "refresh_income_statements", [INCOME], sheets)
 
 
 def refresh_balance_sheets(context: Context) -> JobResult:
     """Replace all balance rows of each company that has a usable response, which picks up restatements."""
-    with (
-        context.warehouse.change() as change,
-        staged(datasets.statement_sheets(context, [BALANCE.label], datasets.company_tickers(context))) as sheets,
-    ):
-        return JobResult(_replace_companies(context, change, BALANCE, _panel_of(context, BALANCE, sheets)))
+    sheets = datasets.statement_sheets(context, [BALANCE.label], datasets.company_tickers(context))
+    return _refresh(context, "refresh_balance_sheets", [BALANCE], sheets)
 
 
 def refresh_cash_flows(context: Context) -> JobResult:
-    """Replace the cash flow of each company that has a usable response, moving it if its method has changed.
+    """Replace the cash flow of each company that has a usable response, moving it if its method has changed."""
+    sheets = datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))
+    return _refresh(context, "refresh_cash_flows", CASH_FLOW_TABLES, sheets)
 
-    Returns the ``statement``, key and ``origin`` of every row of both tables.
-    """
-    refreshed = []
+
+def _refresh(context: Context, job: str, tables: Sequence[Table], sheets: DataFrame) -> JobResult:
+    """Returns the ``statement``, key, ``amounts`` and ``origin`` of every row of the ``tables`` afterwards."""
+    refreshed = {}
     with (
         context.warehouse.change() as change,
-        staged(datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))) as sheets,
+        staged(sheets) as offered,
+        screened(change, tables[0], offered) as (accepted, refused),
     ):
-        for table in CASH_FLOW_TABLES:
-            rows = _replace_companies(context, change, table, _panel_of(context, table, sheets), companies=sheets)
-            refreshed.append(rows.select(F.lit(table.label).alias("statement"), *table.key, "origin"))
-    return JobResult(union_all(refreshed))
+        for table in tables:
+            stored, templates = change.read(table).withColumn("origin", F.lit("stored")), context.landing.templates
+            as_stored = {"year": F.col("year").cast(stored.schema["year"].dataType), "origin": F.lit("feed")}
+            fresh = change.with_row_seq(table, to_panel(accepted, templates, table.label)).withColumns(as_stored)
+            rows = change.replace(_with_items(context, table), replace_companies(stored, fresh, accepted))
+            amounts = F.array(*templates.items(table.label)).alias("amounts")
+            refreshed[table.label] = rows.select(*table.key, amounts, "origin")
+        failed_count = record_failed_tickers(change, job, refused)
+    return JobResult(union_tagged("statement", refreshed), {"failed_tickers": failed_count})
 
 
 def _with_items(context: Context, table: Table) -> Table:
     return table.with_columns(dict.fromkeys(context.landing.templates.items(table.label), "double"))
 
 
-def _panel_of(context: Context, table: Table, sheets: DataFrame) -> DataFrame:
-    return to_panel(admissible_years(context, table, sheets), context.landing.templates, table.label)
-
-
 def _append_sheets(context: Context, change: Change, table: Table, sheets: DataFrame) -> DataFrame:
-    return change.append(_with_items(context, table), _panel_of(context, table, sheets))
+    return change.append(_with_items(context, table), to_panel(sheets, context.landing.templates, table.label))
 
 
 def _explain(context: Context, failed: DataFrame, statements: Sequence[str]) -> DataFrame:
     return explain_failures(failed, annual_responses(context.landing.scan(feeds.STATEMENT_RESPONSES), statements))
-
-
-def _replace_companies(
-    context: Context, change: Change, table: Table, fresh: DataFrame, companies: DataFrame | None = None
-) -> DataFrame:
-    """Stored rows are cleaned on the way, because a row under another spelling of its ticker would outlive the rest."""
-    stored = clean_statement(change.read(table), context.settings.years).where("ticker IS NOT NULL")
-    fresh = fresh.withColumns({"row_seq": F.expr(table.defaults["row_seq"]), "origin": F.lit("feed")})
-    merged = replace_groups(stored.withColumn("origin", F.lit("stored")), fresh, ["ticker"], companies)
-    return change.replace(_with_items(context, table), merged)

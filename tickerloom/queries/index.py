@@ -5,9 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickerloom.queries import checks, industries, prices, quarterly, ratios, statements, streams, transfers, warehouse
+from tickerloom.queries import (
+    checks,
+    industries,
+    prices,
+    quarterly,
+    ratios,
+    returns,
+    statements,
+    streams,
+    transfers,
+    warehouse,
+)
 
-_MODULES = (warehouse, statements, quarterly, ratios, prices, checks, industries, transfers, streams)
+_MODULES = (warehouse, statements, quarterly, ratios, prices, returns, checks, industries, transfers, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

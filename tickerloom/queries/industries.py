@@ -6,6 +6,7 @@ from tickerloom.operators import industries
 from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.operators.ratio_inputs import market_cap
 from tickerloom.operators.ratios import Input
+from tickerloom.operators.sheets import ANNUAL_KEY
 from tickerloom.plans import datasets, learning
 from tickerloom.queries.data import Data, open_data
 from tickerloom.runtime import materialize, scratch_folder
@@ -16,7 +17,8 @@ def industry_ratio_benchmarks(spark: SparkSession, data: Data) -> DataFrame:
     """Each company's stored ratios with the median of its industry peers and its rank among them, per year."""
     context = open_data(spark, data)
     ratios = industries.with_industry(datasets.clean_ratios(context), datasets.clean_companies(context))
-    return industries.peer_benchmarks(ratios, RATIO_NAMES)
+    values = materialize(industries.known_values(ratios, [*ANNUAL_KEY, "industry_name"], RATIO_NAMES), "ratio-values")
+    return industries.peer_benchmarks(materialize(industries.rank_among_peers(values), "ratio-ranks"))
 
 
 def industry_leaders(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:

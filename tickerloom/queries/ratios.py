@@ -9,7 +9,7 @@ from tickerloom.plans import datasets
 from tickerloom.plans import ratios as jobs
 from tickerloom.queries.data import Data, added_rows, open_data
 from tickerloom.sources.feeds import VENDOR_RATIOS
-from tickerloom.templates import BALANCE, RATIO
+from tickerloom.templates import BALANCE
 from tickerloom.warehouse import tables
 
 
@@ -88,10 +88,7 @@ def ratio_refresh(spark: SparkSession, data: Data) -> DataFrame:
 
 def ratio_report_layout(spark: SparkSession, data: Data) -> DataFrame:
     """Each ticker's stored ratios, cleaned, as a report: ratios under their headings, years across."""
-    context = open_data(spark, data)
-    templates = context.landing.templates
-    stored = sheets.from_panel(datasets.clean_ratios(context).where("ticker IS NOT NULL"), templates, RATIO)
-    return sheets.to_matrix(stored, templates, context.settings.years).drop("statement")
+    return datasets.ratio_reports(open_data(spark, data))
 
 
 def vendor_ratio_reconciliation(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,6 +1,6 @@
--- uses: clean_statements, conform_statements, company_tickers
+-- uses: conform_statements, company_tickers
 WITH fresh AS (
-    SELECT ticker, year, list(value ORDER BY ordinal) AS amounts
+    SELECT ticker, year::VARCHAR AS year, list(value ORDER BY ordinal) AS amounts
     FROM conform_statements SEMI JOIN company_tickers USING (ticker)
     WHERE statement = 'balance'
     GROUP BY ALL
@@ -8,5 +8,6 @@ WITH fresh AS (
 SELECT *, 'feed' AS origin FROM fresh
 UNION ALL
 SELECT ticker, year, amounts, 'stored'
-FROM clean_statements ANTI JOIN fresh USING (ticker)
-WHERE statement = 'balance' AND ticker IS NOT NULL
+FROM stored_statements s
+ANTI JOIN fresh ON fresh.ticker = upper(regexp_replace(s.ticker, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
+WHERE statement = 'balance'

@@ -1,16 +1,16 @@
 """Annual statements: from responses to lines, templates and tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.operators import hierarchy, labels, sheets, statement_quality, statements
 from tickerloom.operators.frames import union_all
-from tickerloom.plans import datasets
+from tickerloom.plans import cleaning, datasets
 from tickerloom.plans import statements as jobs
 from tickerloom.queries.data import Data, added_rows, open_data
 from tickerloom.runtime import materialize
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.templates import BALANCE, INCOME
+from tickerloom.warehouse import tables
 
 
 def flatten_statements(spark: SparkSession, data: Data) -> DataFrame:
@@ -114,19 +114,17 @@ def cash_flow_direct_load(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def replace_by_ticker(spark: SparkSession, data: Data) -> DataFrame:
-    """Trial refresh of the income table: all its rows afterwards, each with its amounts and where they came from."""
+    """Trial cleaning and refresh of the income table: the companies' rows afterwards, and where they came from."""
     trial = open_data(spark, data)
-    amounts = F.array(*trial.landing.templates.items(INCOME)).alias("amounts")
-    return jobs.refresh_income_statements(trial).rows.select("ticker", "year", amounts, "origin")
+    cleaning.clean_tables(trial, [tables.INCOME])
+    return jobs.refresh_income_statements(trial).rows.where("ticker IS NOT NULL").drop("statement")
 
 
 def balance_sheet_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Trial refresh of the balance table: all its rows afterwards, each with its amounts and where they came from."""
-    trial = open_data(spark, data)
-    amounts = F.array(*trial.landing.templates.items(BALANCE)).alias("amounts")
-    return jobs.refresh_balance_sheets(trial).rows.select("ticker", "year", amounts, "origin")
+    return jobs.refresh_balance_sheets(open_data(spark, data)).rows.drop("statement")
 
 
 def cash_flow_refresh(spark: SparkSession, data: Data) -> DataFrame:
-    """Trial refresh of both cash-flow tables: the keys that each holds afterwards, and where they came from."""
+    """Trial refresh of both cash-flow tables: all their rows afterwards, with the amounts and where they came from."""
     return jobs.refresh_cash_flows(open_data(spark, data)).rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
 from tickerloom.operators.frames import union_all
-from tickerloom.plans import cleaning, companies, constraints, pending, rebuild, setup
+from tickerloom.plans import cleaning, companies, constraints, inserts, pending, rebuild, setup
 from tickerloom.queries.data import Data, open_data, open_feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.catalog import publish_views
@@ -40,6 +40,11 @@ def cascade_delete(spark: SparkSession, data: Data) -> DataFrame:
     return companies.remove_delisted(open_data(spark, data)).rows
 
 
+def guarded_insert(spark: SparkSession, data: Data) -> DataFrame:
+    """Trial insert of the landed listing, bars and quarters as they are: each row's outcome under the tables' rules."""
+    return inserts.insert_landed_rows(open_data(spark, data)).rows
+
+
 def pending_tickers(spark: SparkSession, data: Data) -> DataFrame:
     """Per loader, the companies that have no rows yet."""
     return pending.plan_next_run(open_data(spark, data))

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +50,30 @@ class Database:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
 
-    def read_table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
-        """Read a table, in parallel ranges of the number or date column ``split_by`` if one is given."""
-        reader = spark.read.format("jdbc").options(**self._connection(), dbtable=name, fetchsize=self.batch_size)
-        if split_by:
-            column = f"{self.quote}{split_by}{self.quote}"
+    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read a table over several connections: in ranges of its date if it has one, else in ranges of its ticker."""
+        options = {**self._connection(), "dbtable": name, "fetchsize": str(self.batch_size)}
+        rows = spark.read.load(format="jdbc", **options)
+        spellings = {column.lower(): column for column in rows.columns}
+        if day := spellings.get("date"):
+            column = self._identifier(day)
             low, high = self._ask(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}")
             if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=self.connections
-                )
-        return _restore_non_finite(reader.load())
+                ranges = {"partitionColumn": day, "lowerBound": str(low), "upperBound": str(high)}
+                rows = spark.read.load(format="jdbc", **options, **ranges, numPartitions=self.connections)
+        elif ticker := spellings.get("ticker"):
+            rows = spark.read.jdbc(self.url, name, predicates=self._letter_ranges(ticker), properties=options)
+        return _restore_non_finite(rows)
+
+    def _letter_ranges(self, name: str) -> list[str]:
+        """Conditions that cut a text column at capital letters. Each row meets exactly one; nulls meet the first."""
+        column, parts = self._identifier(name), min(self.connections, len(ascii_uppercase))
+        cuts = [ascii_uppercase[len(ascii_uppercase) * part // parts] for part in range(1, parts)]
+        below = ["1 = 0", *(f"{column} IS NULL OR {column} < '{cut}'" for cut in cuts), "1 = 1"]
+        return [f"NOT ({lower}) AND ({upper})" for lower, upper in pairwise(below)]
+
+    def _identifier(self, name: str) -> str:
+        return f"{self.quote}{name}{self.quote}"
 
     def _ask(self, spark: SparkSession, aggregate_query: str) -> Row:
         """The one row of a query that the database answers itself."""

@@ -31,7 +31,7 @@ class Extract:
         self._folder = folder
 
     def exists(self, table: Table) -> bool:
-        return table.name in _DUMPS and self._folder.format_of(_DUMPS[table.name]) is not None
+        return table.name in _DUMPS and bool(self._folder.formats_of(_DUMPS[table.name]))
 
     def read(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """A table, or some of its columns. A table that was not dumped reads as empty."""

@@ -1,5 +1,6 @@
 """Taking over a warehouse that lives in a relational database and names its columns by their display labels."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import quoted
 from tickerloom.sources.database import Database
 from tickerloom.templates import Templates
+from tickerloom.warehouse.row_order import new_row_seq
 from tickerloom.warehouse.tables import STATEMENT_TABLES, Table
 
 # Display names that do not become a column's name by lower-casing them and putting underscores for spaces.
@@ -34,21 +36,32 @@ class LabelledDatabase:
 
         A year keeps its stored type until the table is cleaned. ``row_seq`` is the order in which the rows come.
         """
-        rows = self._database.read_table(self._spark, table.name, split_by="date" if "date" in table.key else None)
+        rows = self._database.read_table(self._spark, table.name)
         rows = with_item_names(rows, self._templates, table.label)
         items = self._templates.items(table.label) if table in STATEMENT_TABLES else []
         stored_types, types = dict(rows.dtypes), {**table.columns, **dict.fromkeys(items, "double")}
         if stored_types.get("year") == "string":
             types["year"] = "string"
-        values = {"row_seq": F.monotonically_increasing_id(), **{name: F.col(quoted(name)) for name in stored_types}}
+        values = {name: F.col(quoted(name)) for name in stored_types}
+        if "row_seq" in table.columns:
+            values.setdefault("row_seq", new_row_seq(table, after=F.lit(0)))
         return rows.select(*[values.get(name, F.lit(None)).cast(types[name]).alias(name) for name in columns or types])
 
 
 def with_item_names(rows: DataFrame, templates: Templates, statement: str) -> DataFrame:
-    """Rename columns from the labels of a statement to its items. A repeated label is numbered, as in ``cost_1``."""
-    repeated, names = templates.repeated_labels(statement), dict(_IRREGULAR_NAMES)
+    """Rename columns from the labels of a statement to its items. A repeated label is numbered, as in ``cost_1``.
+
+    A label may have been cut to the database's length. Raises ``ValueError`` if a column could be one of several.
+    """
+    repeated, items = templates.repeated_labels(statement), defaultdict(set)
     for line in templates.lines(statement):
         label = f"{line.label}_{line.occurrence}" if line.label in repeated else line.label
-        names[label] = line.item
-        names.setdefault(label.encode()[:_IDENTIFIER_BYTES].decode(errors="ignore"), line.item)
-    return rows.toDF(*[names.get(name, name.lower().replace(" ", "_")) for name in rows.columns])
+        for spelling in (label, label.encode()[:_IDENTIFIER_BYTES].decode(errors="ignore")):
+            items[spelling].add(line.item)
+
+    def item_of(name: str) -> str:
+        if len(items[name]) > 1:
+            raise ValueError(f"the column {name!r} could be any of {', '.join(sorted(items[name]))}")
+        return min(items[name], default=_IRREGULAR_NAMES.get(name, name.lower().replace(" ", "_")))
+
+    return rows.toDF(*map(item_of, rows.columns))

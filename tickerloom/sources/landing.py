@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
 from tickerloom.functions.text import normal_ticker
-from tickerloom.operators.frames import ddl
+from tickerloom.operators.frames import ddl, union_all
 from tickerloom.sources import text_files
 from tickerloom.sources.feeds import LINE_TEMPLATES, VENDOR_RATIOS, Feed
 from tickerloom.templates import Templates
@@ -18,7 +18,7 @@ FILES_PER_BATCH = 2_000
 
 
 class LandingArea:
-    """Feeds under one location, each a file or folder named like ``listing.parquet``, ``.json`` or ``.csv``."""
+    """Feeds under one location. A feed is all of its files or folders ``name.parquet``, ``.json`` and ``.csv``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -39,22 +39,13 @@ class LandingArea:
     def path(self, feed: Feed, file_format: str = "parquet") -> str:
         return self.root.path(f"{feed.name}.{file_format}")
 
-    def format_of(self, feed: Feed) -> str | None:
-        """The format in which a feed has landed, or None if it has not."""
-        return next((name for name in FORMATS if self.root.exists(f"{feed.name}.{name}")), None)
+    def formats_of(self, feed: Feed) -> list[str]:
+        """The formats in which a feed has landed."""
+        return [name for name in FORMATS if self.root.exists(f"{feed.name}.{name}")]
 
     def scan(self, feed: Feed) -> DataFrame:
-        """A feed with its declared schema, partitioned as its files are."""
-        file_format = self.format_of(feed)
-        if file_format is None:
-            raise FileNotFoundError(f"the feed {feed.name} has not landed in {self.root.location}")
-        path = self.path(feed, file_format)
-        if file_format == "parquet":
-            return self.spark.read.schema(ddl(feed.columns)).parquet(path)
-        if file_format == "json":
-            return text_files.read_json(self.spark, path, feed.columns)
-        read_csv = text_files.read_two_level_csv if feed == VENDOR_RATIOS else text_files.read_csv
-        return read_csv(self.spark, path, feed.columns)
+        """A feed in all its formats with its declared schema, partitioned as its files are."""
+        return union_all(self._open(self.spark.read, feed, name) for name in self._landed_formats(feed))
 
     def read(self, feed: Feed) -> DataFrame:
         """A feed with its declared schema, ready for parallel work.
@@ -70,9 +61,11 @@ class LandingArea:
         return rows.repartition(cores) if has_few_splits else rows
 
     def stream(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The files that appear in a feed's Parquet folder, as a stream. A backlog is worked off in several batches."""
-        reader = self.spark.readStream.schema(ddl(feed.columns)).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(feed))
+        """The files that appear in a feed's folders, as a stream. A backlog is worked off in several batches."""
+        return union_all(
+            self._open(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), feed, name)
+            for name in self._landed_formats(feed)
+        )
 
     def land(self, feed: Feed, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add rows to a feed. As JSON, statement responses get one folder per report type."""
@@ -86,6 +79,21 @@ class LandingArea:
 
     def last_ingest_seq(self, feed: Feed) -> int:
         """The greatest landing number of a feed, or 0 if nothing has landed."""
-        if self.format_of(feed) is None:
+        if not self.formats_of(feed):
             return 0
         return self.scan(feed).agg(F.max("ingest_seq")).first()[0] or 0
+
+    def _landed_formats(self, feed: Feed) -> list[str]:
+        if formats := self.formats_of(feed):
+            return formats
+        raise FileNotFoundError(f"the feed {feed.name} has not landed in {self.root.location}")
+
+    def _open(self, reader: text_files.Reader, feed: Feed, file_format: str) -> DataFrame:
+        path = self.path(feed, file_format)
+        if file_format == "parquet":
+            return reader.schema(ddl(feed.columns)).parquet(path)
+        if file_format == "json":
+            return text_files.read_json(reader, path, feed.columns)
+        if feed == VENDOR_RATIOS:
+            return text_files.read_two_level_csv(self.spark, path, feed.columns)
+        return text_files.read_csv(reader, path, feed.columns)

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickerloom.functions import quoted
 from tickerloom.functions.text import strip_white_space
-from tickerloom.operators.frames import Columns, ddl
+from tickerloom.operators.frames import Columns, ddl, lookup_join
+from tickerloom.runtime import materialize
+
+Reader = DataFrameReader | DataStreamReader
 
 # A code point that Unicode reserves for never occurring in text. It switches off options that cannot be left empty.
 _NONCHARACTER = chr(0xFDD0)
@@ -27,8 +31,8 @@ _CSV_READING = {**_LOSSLESS_CSV, "multiLine": True, "nullValue": _NONCHARACTER}
 
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-# A vendor's file may hold this many columns besides the declared ones.
-_SPARE_COLUMNS = 32
+# The paths and column places of this many files make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_FILES = 100_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -36,9 +40,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").options(**_LOSSLESS_CSV).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+def read_csv(reader: Reader, folder: str, columns: Columns) -> DataFrame:
     """Read CSV files with declared columns. A wrong header or an unreadable row fails the read."""
-    reader = spark.read.schema(ddl(columns)).options(**_CSV_READING)
+    reader = reader.schema(ddl(columns)).options(**_CSV_READING)
     return reader.csv(folder, enforceSchema=False, mode="FAILFAST")
 
 
@@ -47,36 +51,49 @@ def write_json(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     rows.write.mode("append").options(**_LOSSLESS_JSON).partitionBy(*partition_by).json(folder)
 
 
-def read_json(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+def read_json(reader: Reader, folder: str, columns: Columns) -> DataFrame:
     """Read JSON lines with declared columns. A filter on a subfolder's column leaves the other subfolders unread."""
-    return spark.read.schema(ddl(columns)).options(**_LOSSLESS_JSON).json(folder, mode="FAILFAST").select(*columns)
+    return reader.schema(ddl(columns)).options(**_LOSSLESS_JSON).json(folder, mode="FAILFAST").select(*columns)
 
 
 def read_two_level_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """Read CSV files whose first line has group names and whose second has the column names, perhaps padded.
 
-    Each file is read by its own header, so files may order their columns differently, add some or lack some. The
-    header is recognised by holding the first three declared names. Integers may be written like ``2021.0``.
+    Each file is read by its own header, so files may order their columns differently, add any number or lack some.
+    The header is the line that holds the first three declared names. Integers may be written like ``2021.0``. A file
+    without a header, or a number that cannot be read, fails the read.
     """
-    cells = {f"cell_{index}": "string" for index in range(len(columns) + _SPARE_COLUMNS)}
-    reader = spark.read.schema(ddl(cells)).options(**_CSV_READING)
-    lines = reader.csv(folder).selectExpr("_metadata.file_path AS file", f"array({', '.join(cells)}) AS cells")
-    names = F.transform("cells", lambda cell: strip_white_space(cell))
     markers = list(columns)[:3]
-    is_header = F.array_join("cells", ",").contains(markers[0]) & (F.size(F.array_except(F.lit(markers), names)) == 0)
+    is_header = F.size(F.array_except(F.lit(markers), F.transform("cells", lambda cell: strip_white_space(cell)))) == 0
+
+    # A text search finds the headers without parsing the files, and their commas bound the width.
+    suspects = spark.read.text(folder).where(" AND ".join(f"contains(value, {marker!r})" for marker in markers))
+    suspects = materialize(suspects.selectExpr("_metadata.file_path AS file", "value AS line"), "csv-headers")
+    count, width = suspects.agg(F.count("*"), F.max(F.size(F.split("line", ",")))).first()
+    cells = {f"cell_{index}": "string" for index in range(width or 1)}
+    as_array = f"array({', '.join(cells)}) AS cells"
     places = ", ".join(f"int(array_position(names, {name!r})) - 1" for name in columns)
     layouts = (
-        lines.where(is_header)
-        .select("file", names.alias("names"))
-        .dropDuplicates(["file"])
-        .selectExpr("file", f"array({places}) AS places")
+        suspects.select("file", F.inline(F.array(F.from_csv("line", ddl(cells), {"escape": '"'}))))
+        .selectExpr("file", as_array)
+        .where(is_header)
+        .select("file", F.transform("cells", lambda cell: strip_white_space(cell)).alias("names"))
+        .groupBy("file")
+        .agg(F.expr(f"min(array({places})) AS places"))
     )
 
-    def typed(index: int, name: str, sql_type: str) -> str:
-        text = f"get(cells, places[{index}])"
-        number = f"try_cast({text} AS decimal(38, 0))" if sql_type in ("int", "bigint") else text
-        return f"try_cast({number} AS {sql_type}) AS {quoted(name)}"
-
-    data = lines.where(~is_header).join(layouts, "file", "left")
-    headed = data.withColumn("places", F.expr("coalesce(places, raise_error(concat('no header line in ', file)))"))
-    return headed.selectExpr(*[typed(index, *column) for index, column in enumerate(columns.items())])
+    lines = spark.read.schema(ddl(cells)).options(**_CSV_READING).csv(folder)
+    lines = lines.selectExpr("_metadata.file_path AS file", as_array)
+    data = lines.where(~(F.array_join("cells", ",").contains(markers[0]) & is_header))
+    placed = lookup_join(data, layouts, "file", "left", spread_by=["cells"], is_small=count <= MAX_BROADCAST_FILES)
+    headed = placed.withColumn("places", F.expr("coalesce(places, raise_error(concat('no header line in ', file)))"))
+    return headed.selectExpr(*[_typed_cell(index, *column) for index, column in enumerate(columns.items())])
+
+
+def _typed_cell(index: int, name: str, sql_type: str) -> str:
+    text = f"get(cells, places[{index}])"
+    if sql_type == "string":
+        return f"{text} AS {quoted(name)}"
+    number = f"regexp_replace({text}, '[.]0* *$', '')" if sql_type in ("int", "bigint") else text
+    refusal = f"raise_error(concat('unreadable ', {name!r}, ' in ', file, ': ', {text}))"
+    return f"coalesce(try_cast({number} AS {sql_type}), IF({text} RLIKE '[^ \\t\\r]', {refusal}, NULL)) AS {quoted(name)}"

@@ -1,21 +1,24 @@
 """Streams that keep prices current: the price table, a board of the latest quotes, and the yearly closes."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import prices, quotes
-from tickerloom.operators.merge import keep_last
+from tickerloom.operators.frames import union_all
+from tickerloom.operators.merge import KEPT, absent_from, keep_last, upsert
 from tickerloom.operators.prices import BAR_KEY, BAR_VALUES
 from tickerloom.operators.responses import inspect
 from tickerloom.operators.tickers import only_tickers
-from tickerloom.plans import datasets
 from tickerloom.plans.context import Context
-from tickerloom.plans.prices import merge_bars
+from tickerloom.plans.prices import merge_newer_bars, priced_companies
 from tickerloom.plans.quarantine import quarantine_responses
-from tickerloom.runtime import cached, run_together
+from tickerloom.runtime import cached, run_together, staged
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.streaming.runner import StreamJob
-from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, Table
+from tickerloom.warehouse.tables import BY_PRICE_PERIOD, FAILED_QUOTE_RESPONSES, PRICES, Table
 
 # The price table with the response that each bar came from, which is null for bars of the batch jobs.
 TRACED_PRICES = PRICES.with_columns({"ingest_seq": "bigint"})
@@ -30,7 +33,7 @@ DAILY_CLOSES = Table(
     "daily_closes",
     {"ticker": "string", "date": "date", "close": "double", "ingest_seq": "bigint"},
     key=BAR_KEY,
-    partition_by="year(date)",
+    partition_by=BY_PRICE_PERIOD,
 )
 YEARLY_CLOSES = Table(
     "live.yearly_closes",
@@ -43,13 +46,16 @@ YEARLY_CLOSES = Table(
 
 def merge_quotes(context: Context, responses: DataFrame) -> None:
     """Upsert the companies' bars of a batch into the price table, and quarantine its failed responses."""
-    with context.warehouse.change() as change, cached(inspect(responses)) as inspected:
+    with (
+        context.warehouse.change() as change,
+        cached(inspect(responses)) as inspected,
+        priced_companies(context, change, "price_upsert") as companies,
+    ):
         quoted = quotes.dated(quotes.parse_quotes(inspected.where("problem IS NULL")))
         newest = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).select(*TRACED_PRICES.columns)
-        bars = only_tickers(newest, datasets.company_tickers(context))
         run_together(
             context.spark,
-            lambda: merge_bars(change, TRACED_PRICES, bars, version="ingest_seq"),
+            lambda: merge_newer_bars(change, TRACED_PRICES, only_tickers(newest, companies)),
             lambda: quarantine_responses(change, FAILED_QUOTE_RESPONSES, inspected),
         )
 
@@ -75,12 +81,23 @@ def read_board(context: Context) -> DataFrame:
 
 
 def update_yearly_closes(context: Context, feed: DataFrame) -> None:
-    """Apply a batch of bars and corrections to the daily closes, and recompute the years that it touches."""
+    """Apply a batch of bars and corrections to the daily closes, and update the yearly closes of its tickers.
+
+    Older days are read only for a ticker whose yearly close has just been corrected to null.
+    """
     settings = context.settings
     closes = prices.daily_bars(feed, settings.history_start, settings.run_date).select(*DAILY_CLOSES.columns)
     with context.warehouse.change() as change:
-        touched_years = merge_bars(change, DAILY_CLOSES, closes, version="ingest_seq").where("action IS NOT NULL")
-        change.merge(YEARLY_CLOSES, prices.last_closes(touched_years), lambda _, recomputed: recomputed)
+        merged = merge_newer_bars(change, DAILY_CLOSES, closes)
+        changed = merged.where(F.col("action") != KEPT).select(*BAR_KEY, "close", F.year("date").alias("year"))
+        stored = change.read(YEARLY_CLOSES).dropna().join(changed, list(YEARLY_CLOSES.key), "left_semi")
+        candidates = [changed, absent_from(changed, stored, BAR_KEY)]
+        retracted = stored.join(changed.where("close IS NULL"), list(BAR_KEY), "left_semi")
+        if years := change.partitions_touched(YEARLY_CLOSES, retracted):
+            days = change.read(DAILY_CLOSES).where(F.col("date") >= date(int(min(years)), 1, 1))
+            candidates.append(days.withColumn("year", F.year("date")).join(retracted, ["ticker", "year"], "left_semi"))
+        with staged(prices.last_closes(union_all(candidates))) as updated:
+            change.merge(YEARLY_CLOSES, updated, partial(upsert, keys=YEARLY_CLOSES.key))
 
 
 def read_yearly_closes(context: Context) -> DataFrame:

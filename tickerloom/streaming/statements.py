@@ -8,15 +8,17 @@ from tickerloom.operators.merge import keep_last
 from tickerloom.operators.responses import inspect
 from tickerloom.operators.sheets import to_lines
 from tickerloom.plans.context import Context
+from tickerloom.plans.maintenance import append_versions
 from tickerloom.plans.quarantine import quarantine_responses
-from tickerloom.runtime import cached, run_together, staged
+from tickerloom.runtime import cached, run_together
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
 from tickerloom.streaming.runner import StreamJob
 from tickerloom.templates import Templates
-from tickerloom.warehouse.tables import BY_TICKER_SHARD, FAILED_STATEMENT_RESPONSES, Table
+from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, Table
 
 # All years of a statement are one row, so a newer response replaces them together. A response without any year keeps
 # its row to hold off older ones, and a direct cash flow is kept in case a later indirect one comes without figures.
+# Each batch adds its rows, and readers take the newest.
 CURRENT_STATEMENTS = Table(
     "live.statements",
     "current_statements",
@@ -26,8 +28,7 @@ CURRENT_STATEMENTS = Table(
         "ingest_seq": "bigint",
         "sheets": "array<struct<year:int,amounts:map<int,double>>>",
     },
-    key=("ticker", "statement"),
-    partition_by=BY_TICKER_SHARD,
+    key=("ticker", "statement", "ingest_seq"),
 )
 
 
@@ -35,16 +36,16 @@ def refresh_statements(context: Context, responses: DataFrame) -> None:
     """Replace each statement for which a batch has a newer usable response, and quarantine its failed responses."""
     with context.warehouse.change() as change, cached(inspect(responses)) as inspected:
         usable = statements.annual_responses(inspected.where("problem IS NULL"))
-        with staged(_as_stored(statements.newest_documents(usable), context.landing.templates)) as fresh:
-            run_together(
-                context.spark,
-                lambda: change.merge(CURRENT_STATEMENTS, fresh, _newer_of),
-                lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
-            )
+        fresh = _as_stored(statements.newest_documents(usable), context.landing.templates)
+        run_together(
+            context.spark,
+            lambda: append_versions(change, CURRENT_STATEMENTS, fresh, _newest),
+            lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
+        )
 
 
 def _as_stored(documents: DataFrame, templates: Templates) -> DataFrame:
-    key = [*CURRENT_STATEMENTS.key, "ingest_seq"]
+    key = list(CURRENT_STATEMENTS.key)
     years = (
         statements.fit_to_templates(documents, templates)
         .groupBy(*key)
@@ -53,13 +54,13 @@ def _as_stored(documents: DataFrame, templates: Templates) -> DataFrame:
     return documents.withColumn("statement", statements.statement_name()).select(*key).join(years, key, "left")
 
 
-def _newer_of(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return keep_last(stored.unionByName(fresh), CURRENT_STATEMENTS.key)
+def _newest(versions: DataFrame) -> DataFrame:
+    return keep_last(versions, ["ticker", "statement"])
 
 
 def read_statements(context: Context) -> DataFrame:
     """Every template line of the current statements, with the ``ingest_seq`` of the response that it came from."""
-    stored = context.warehouse.read(CURRENT_STATEMENTS).where("sheets IS NOT NULL")
+    stored = _newest(context.warehouse.read(CURRENT_STATEMENTS)).where("sheets IS NOT NULL")
     sheets = statements.prefer_indirect(stored).select("ticker", "statement", "ingest_seq", F.inline("sheets"))
     lines = to_lines(sheets, context.landing.templates)
     return lines.select("ticker", "statement", "year", "ordinal", "item", "value", "ingest_seq")

@@ -88,12 +88,27 @@ class Templates:
             rows.append(vars(line) | {"report_type": REPORT_TYPES.get(line.statement), "repeated": repeated})
         return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _LOOKUP_SCHEMA)))
 
-    def explode_lines(self) -> Column:
-        """A generator of the lines of each row's ``statement``, each with the item of the ``heading`` above it."""
+    def item_at(self, statement: Column, ordinal: Column, label: Column) -> Column:
+        """The item of the line with that ordinal, or null if the statement has none there with that label."""
+        by_ordinal = defaultdict(dict)
+        for line in self._lines:
+            by_ordinal[line.statement][line.ordinal] = vars(line)
+        slots = {name: [lines.get(number) for number in range(max(lines) + 1)] for name, lines in by_ordinal.items()}
+        found = F.get(_constant_lines(slots)[statement], ordinal)
+        return F.when(found["label"] == label, found["item"])
+
+    def explode_lines(self, keep_others: bool = False) -> Column:
+        """A generator of the lines of each row's ``statement``, each with the item of the ``heading`` above it.
+
+        With ``keep_others``, a row without a statement stays as one row with nulls.
+        """
         by_statement, headings = defaultdict(list), {}
         for line in self._lines:
             if line.is_heading:
                 headings[line.statement] = line.item
             by_statement[line.statement].append(vars(line) | {"heading": headings.get(line.statement)})
-        constant = F.from_json(F.lit(json.dumps(by_statement)), f"map<string, array<{_LINE_TYPE}>>")
-        return F.inline(constant[F.col("statement")])
+        return (F.inline_outer if keep_others else F.inline)(_constant_lines(by_statement)[F.col("statement")])
+
+
+def _constant_lines(by_statement: dict[str, list]) -> Column:
+    return F.from_json(F.lit(json.dumps(by_statement)), f"map<string, array<{_LINE_TYPE}>>")

@@ -1,26 +1,40 @@
 """Making the warehouse available to SQL through Spark's catalog."""
 
 from tickerloom.functions import quoted
+from tickerloom.operators.frames import ddl, empty_frame
 from tickerloom.warehouse.manifest import StoredTable
-from tickerloom.warehouse.store import Snapshot
+from tickerloom.warehouse.store import PARTITION, WRITE, Snapshot
 
 
 def publish_views(snapshot: Snapshot, prefix: str = "") -> None:
     """Create the namespaces where absent and point one view per table, such as ``raw.ic_quarter``, at ``snapshot``.
 
-    They are views so that nobody can write past the audit. A ``prefix`` for the namespaces lets several warehouses
-    share one catalog.
+    Under each view lies an external table such as ``raw.ic_quarter_files`` with declared columns and the published
+    folders as its partitions. A filter for one day, year or ticker prunes them through the view, and any filter on the
+    table's ``part`` does. A ``prefix`` for the namespaces lets several warehouses share one catalog.
     """
     for name, stored in snapshot.tables.items():
         namespace, _, table = name.partition(".")
         in_catalog = quoted(prefix + namespace)
         snapshot.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {in_catalog} LOCATION {snapshot.root.path(namespace)!r}")
-        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {in_catalog}.{quoted(table)} AS {_select(snapshot, stored)}")
+        files = f"{in_catalog}.{quoted(f'{table}_files')}"
+        _register_folders(snapshot, files, snapshot.root.path(f"{namespace}/{table}"), stored)
+        placed = f"{PARTITION} = {stored.partition_by}" if stored.partition_by else "true"
+        select = f"SELECT {', '.join(map(quoted, stored.columns))} FROM {files} WHERE {placed}"
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {in_catalog}.{quoted(table)} AS {select}")
 
 
-def _select(snapshot: Snapshot, stored: StoredTable) -> str:
-    if not stored.folders:
-        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in stored.columns.items())
-        return f"SELECT {nulls} WHERE false"
-    folders = snapshot.root.path("{" + ",".join(stored.folders) + "}")
-    return f"SELECT {', '.join(map(quoted, stored.columns))} FROM parquet.{quoted(folders)} WITH (mergeSchema true)"
+def _register_folders(snapshot: Snapshot, name: str, location: str, stored: StoredTable) -> None:
+    """Dropping an external table removes its entry in the catalog and no file."""
+    spark, partitioning = snapshot.spark, {WRITE: "string"}
+    if stored.partition_by:
+        partitioning |= empty_frame(spark, stored.columns).selectExpr(f"{stored.partition_by} AS {PARTITION}").dtypes
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE EXTERNAL TABLE {name} ({ddl(stored.columns | partitioning)}) USING parquet"
+        f" PARTITIONED BY ({', '.join(partitioning)}) LOCATION {location!r}"
+    )
+    levels = [[level.partition("=") for level in folder.split("/")[2:]] for folder in stored.folders]
+    specs = [", ".join(f"{column} = {value!r}" for column, _, value in folder) for folder in levels]
+    if specs:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")

@@ -18,7 +18,6 @@ class StoredTable:
     columns: dict[str, str]
     key: list[str]
     partition_by: str = ""
-    shards: int = 0
     folders: list[str] = field(default_factory=list)
     rules: list[str] = field(default_factory=list)
     inherited: str = ""

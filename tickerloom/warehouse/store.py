@@ -9,8 +9,10 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +20,27 @@ from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
 from tickerloom.functions import quoted
-from tickerloom.operators.checks import require_rules
+from tickerloom.operators.checks import FOREIGN_KEY, require_rules
 from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
+from tickerloom.runtime import run_together
+from tickerloom.settings import Settings
 from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
-from tickerloom.warehouse.tables import BY_TICKER_SHARD, COMPANIES, CORE_TABLES, Table
+from tickerloom.warehouse.row_order import new_row_seq
+from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, Table
 
-# The number of shards of a new table that is partitioned by ticker; by default, one per core.
+# The number of folders of a new table that is partitioned by ticker. How many files and tasks each has follows its size.
 SHARDS_SETTING = "spark.tickerloom.shards"
-# The span of one partition of a new price table, which is what a daily update rewrites; by default, the first.
+DEFAULT_SHARDS = 16
+# The span of one partition of a new price table's older history; by default, the first.
 PRICE_PERIOD_SETTING = "spark.tickerloom.pricePeriod"
-PRICE_PERIODS = ("year", "quarter", "month", "week")
+PRICE_PERIODS = ("month", "week", "quarter", "year")
 
-_PARTITION = "part"
+# Spark's partition columns of every table: the write that made a folder, and the value of ``Table.partition_by``.
+WRITE, PARTITION = "write", "part"
 
 
 class ConcurrentChangeError(Exception):
-    """Another job changed the same table first; nothing of this change was published, and it can be run again."""
+    """Another job published first; nothing of this change was published, and it can be run again."""
 
 
 class Tables(Protocol):
@@ -51,6 +58,7 @@ class Snapshot:
         self.spark = warehouse.spark
         self.root = warehouse.root
         self.base = warehouse.base
+        self.settings = warehouse.settings
         self.tables = tables
 
     def exists(self, table: Table) -> bool:
@@ -73,6 +81,12 @@ class Snapshot:
             return self.tables[table.name].rules
         return self.base.rules(table) if isinstance(self.base, Snapshot) else []
 
+    def all_tables(self) -> list[Table]:
+        """Every table that has been written, here or in the warehouse that this is a branch of."""
+        own = [Table(name, name, stored.columns, tuple(stored.key)) for name, stored in self.tables.items()]
+        inherited = self.base.all_tables() if isinstance(self.base, Snapshot) else []
+        return list({table.name: table for table in [*inherited, *own, *filter(self.exists, CORE_TABLES)]}.values())
+
     def partitions(self, table: Table) -> set[str]:
         """The partitions of a table that hold rows."""
         stored = self._stored(table)
@@ -81,8 +95,8 @@ class Snapshot:
         return set(map(_partition_of, stored.folders))
 
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[str]:
-        """The partitions of a table that ``rows`` belong in: at most one value per period or shard."""
-        values = rows.selectExpr(f"string({self._stored(table).partition_by})").distinct()
+        """The partitions that ``rows`` belong in: one value per period or shard, or empty text for a whole table."""
+        values = rows.selectExpr(f"string({self._stored(table).partition_by or repr('')})").distinct()
         return {value for (value,) in values.collect()}
 
     def _is_untouched_in_base(self, table: Table) -> bool:
@@ -93,19 +107,22 @@ class Snapshot:
         if stored := self.tables.get(table.name):
             added = {name: sql_type for name, sql_type in table.columns.items() if name not in stored.columns}
             return replace(stored, columns={**stored.columns, **added})
-        new = _new_table(self.spark, table)
+        new = _new_table(self.spark, table, self.settings.run_date)
         if self._is_untouched_in_base(table):
             return replace(new, columns=dict(self.base.read(table).dtypes), rules=self.rules(table), inherited="true")
         return new
 
     def _rows(self, table: Table, stored: StoredTable) -> DataFrame:
-        own = self._scan(stored.columns, stored.folders)
+        own = self._scan(table, stored.columns, stored)
         return union_all([own, self.base.read(table).where(stored.inherited)]) if stored.inherited else own
 
-    def _scan(self, columns: Columns, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, table: Table, columns: Columns, stored: StoredTable) -> DataFrame:
+        """Stating what the partition column holds lets Spark turn a filter on a day or ticker into one on partitions."""
+        if not stored.folders:
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*map(self.root.path, folders))
+        reader = self.spark.read.schema(ddl({**columns, WRITE: "string"})).option("basePath", self.root.path(table.home))
+        rows = reader.parquet(*map(self.root.path, stored.folders))
+        return (rows.where(f"{PARTITION} = {stored.partition_by}") if stored.partition_by else rows).drop(WRITE, PARTITION)
 
 
 class Change(Snapshot):
@@ -116,19 +133,18 @@ class Change(Snapshot):
     from different threads.
     """
 
-    def create(self, table: Table) -> None:
-        """Add an empty table unless it exists."""
-        self.tables[table.name] = self._stored(table)
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, cast to the stored types, creating the table if need be. Returns the added rows."""
         return self._write(table, self._stored(table), rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows."""
+    def replace(self, table: Table, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows.
+
+        With ``expand``, the rows are a compact form that is turned into the table's rows only after the shuffle.
+        """
         stored, types = self._stored(table), dict(rows.dtypes)
         columns = {name: types.get(name, sql_type) for name, sql_type in stored.columns.items()}
-        return self._write(table, replace(stored, columns=columns, folders=[], inherited=""), rows)
+        return self._write(table, replace(stored, columns=columns, folders=[], inherited=""), rows, expand)
 
     def merge(self, table: Table, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the partitions that ``source`` touches as ``combine(their rows, source)``. Returns the whole table.
@@ -149,45 +165,53 @@ class Change(Snapshot):
         crowded = [folder for folder in stored.folders if sizes[_partition_of(folder)] > most_folders]
         if crowded:
             others = replace(stored, folders=[folder for folder in stored.folders if folder not in crowded])
-            self._write(table, others, self._scan(stored.columns, crowded))
+            self._write(table, others, self._scan(table, stored.columns, replace(stored, folders=crowded)))
 
     def enforce(self, table: Table, rules: Collection[str]) -> None:
         """Put rules in force for all later changes. The caller has checked that the table keeps them."""
         stored = self._stored(table)
         self.tables[table.name] = replace(stored, rules=sorted({*stored.rules, *rules}))
 
-    def _write(self, table: Table, stored: StoredTable, rows: DataFrame) -> DataFrame:
+    def with_row_seq(self, table: Table, rows: DataFrame) -> DataFrame:
+        """New rows of an annual table, numbered as stored after all rows so far."""
+        stored = union_all(self.read(annual, ["row_seq"]) for annual in ANNUAL_TABLES)
+        return rows.withColumn("row_seq", new_row_seq(table, stored.selectExpr("coalesce(max(row_seq), 0)").scalar()))
+
+    def _write(self, table: Table, stored: StoredTable, rows: DataFrame, expand: Callable | None = None) -> DataFrame:
         """Write ``rows`` to a new folder and make the table ``stored`` plus that folder."""
+        if stored.partition_by:
+            # Spark gathers small partitions and splits large ones by size, so tasks and files follow the data.
+            rows = rows.withColumn(PARTITION, F.expr(stored.partition_by)).hint("rebalance", PARTITION).drop(PARTITION)
+        rows = expand(rows) if expand else rows
+        if "row_seq" in table.columns and "row_seq" not in rows.columns:
+            rows = self.with_row_seq(table, rows)
         rows = _conform(rows, table, stored.columns)
-        folder = f"{table.namespace}/{table.short_name}/{uuid.uuid4().hex}"
+        folder = f"{table.home}/{WRITE}={uuid.uuid4().hex}"
         # Sorting by key lets a reader of one ticker skip most row groups.
         if stored.partition_by:
-            placed = rows.withColumn(_PARTITION, F.expr(stored.partition_by))
-            if stored.shards:
-                # There may be thousands of shards, and without this every task would write a file to each.
-                placed = placed.repartitionById(stored.shards, F.col(_PARTITION).cast("int"))
-            writer = placed.sortWithinPartitions(_PARTITION, *stored.key).write.partitionBy(_PARTITION)
+            placed = rows.withColumn(PARTITION, F.expr(stored.partition_by))
+            writer = placed.sortWithinPartitions(PARTITION, *stored.key).write.partitionBy(PARTITION)
             writer.parquet(self.root.path(folder))
-            folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{_PARTITION}=*")]
+            folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{PARTITION}=*")]
         else:
             rows.sortWithinPartitions(*stored.key).write.parquet(self.root.path(folder))
             folders = [folder]
         self.tables[table.name] = replace(stored, folders=stored.folders + folders)
-        return self._scan(dict(rows.dtypes), folders)
+        return self._scan(table, dict(rows.dtypes), replace(stored, folders=folders))
 
 
 class Warehouse:
-    """The tables under one location. ``years`` is the range that a year rule allows at the time of this run.
+    """The tables under one location. The run's ``settings`` say which years a year rule allows.
 
     With a ``base``, the warehouse is a branch for trial runs: its tables start out as those of the base, which is only
     ever read, and the location receives just what jobs write.
     """
 
-    def __init__(self, spark: SparkSession, location: str, years: range, base: Tables | None = None):
+    def __init__(self, spark: SparkSession, location: str, settings: Settings, base: Tables | None = None):
         self.spark = spark
         self.root = Folder(spark, location)
         self.base = base
-        self._years = years
+        self.settings = settings
         self._publishing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
@@ -226,31 +250,41 @@ class Warehouse:
         self._publish(lambda latest: replace(latest, finished_jobs={**latest.finished_jobs, job: run_date}))
 
     def _audit(self, change: Change, before: dict[str, StoredTable]) -> None:
-        """Check the rules that were in force on each changed table. A new company list can break those of any."""
-        for table in CORE_TABLES:
-            rules = Snapshot(self, before).rules(table)
-            if rules and any(change.tables.get(name) != before.get(name) for name in (table.name, COMPANIES.name)):
-                require_rules(table.name, change.read(table, table.key), rules, change.read(COMPANIES), self._years)
+        """Check the rules that were in force on the partitions that got new files.
+
+        Whole tables are read only for their foreign key, if the company list has lost a ticker.
+        """
+        previous, companies, checks = Snapshot(self, before), change.read(COMPANIES), []
+        lost_companies = previous.read(COMPANIES).join(companies, "ticker", "left_anti")
+        list_has_changed = change.tables.get(COMPANIES.name) != before.get(COMPANIES.name)
+        referring = [table for table in CORE_TABLES if FOREIGN_KEY in previous.rules(table)]
+        if list_has_changed and referring and not lost_companies.isEmpty():
+            checks += [(table.name, change.read(table), table.key, [FOREIGN_KEY]) for table in referring]
+        for table in filter(previous.rules, CORE_TABLES):
+            if written := _folders_of(change.tables, table) - _folders_of(before, table):
+                rows = change.read_partitions(table, set(map(_partition_of, written)))
+                checks.append((table.name, rows, table.key, previous.rules(table)))
+        run_together(self.spark, *[partial(require_rules, *check, companies, self.settings.years) for check in checks])
 
     def _publish(self, update: Callable[[Manifest], Manifest]) -> None:
-        """Save ``update(newest manifest)`` as the next version, starting over if another process was faster."""
+        """Save ``update(newest manifest)`` as the next version."""
         with self._publishing:
-            while True:
-                latest = load_manifest(self.root)
-                with suppress(FileExistsError):
-                    return save_manifest(self.root, replace(update(latest), version=latest.version + 1))
+            latest = load_manifest(self.root)
+            try:
+                save_manifest(self.root, replace(update(latest), version=latest.version + 1))
+            except FileExistsError as error:
+                raise ConcurrentChangeError("another process published at the same moment") from error
 
 
-def _new_table(spark: SparkSession, table: Table) -> StoredTable:
-    """An empty table, partitioned at the grain that the session asks for."""
-    shards = 0
-    if table.partition_by == BY_TICKER_SHARD:
-        shards = int(spark.conf.get(SHARDS_SETTING, None) or spark.sparkContext.defaultParallelism)
+def _new_table(spark: SparkSession, table: Table, run_date: date) -> StoredTable:
+    """An empty table, partitioned at the grain that the session asks for, and by day from the month before the run."""
+    shards = int(spark.conf.get(SHARDS_SETTING, None) or DEFAULT_SHARDS)
     period = spark.conf.get(PRICE_PERIOD_SETTING, PRICE_PERIODS[0])
     if period not in PRICE_PERIODS:
         raise ValueError(f"{PRICE_PERIOD_SETTING} must be one of {', '.join(PRICE_PERIODS)}")
-    partition_by = (table.partition_by or "").format(shards=shards, period=period)
-    return StoredTable(dict(table.columns), list(table.key), partition_by, shards)
+    daily_from = (run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
+    partition_by = (table.partition_by or "").format(shards=shards, period=period, daily_from=daily_from)
+    return StoredTable(dict(table.columns), list(table.key), partition_by)
 
 
 def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
@@ -268,14 +302,18 @@ def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
     return conformed.withColumn(table.key[0], F.when(F.expr(table.row_check), F.col(table.key[0])).otherwise(refusal))
 
 
+def _folders_of(tables: dict[str, StoredTable], table: Table) -> set[str]:
+    return set(tables[table.name].folders) if table.name in tables else set()
+
+
 def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PARTITION}=")[2]
+    return folder.partition(f"/{PARTITION}=")[2]
 
 
 def _select_partitions(stored: StoredTable, partitions: Collection[str], wanted: bool) -> StoredTable:
     """The part of a table that lies in some ``partitions`` or, if they are not ``wanted``, outside them."""
     folders = [folder for folder in stored.folders if (_partition_of(folder) in partitions) == wanted]
     listed = ", ".join(map(repr, sorted(partitions)))
-    inside = f"array_contains(array({listed}), string({stored.partition_by}))"
+    inside = f"array_contains(array({listed}), string({stored.partition_by or repr('')}))"
     inherited = stored.inherited and f"{stored.inherited} AND {inside} = {wanted}"
     return replace(stored, folders=folders, inherited=inherited)

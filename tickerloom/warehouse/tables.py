@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from tickerloom import templates
+from tickerloom.operators.checks import FOREIGN_KEY, PRIMARY_KEY, TEXT_LENGTH, YEAR_RANGE
 from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.operators.frames import Columns
 
@@ -14,7 +15,7 @@ class Table:
 
     ``label`` is its short name in reports. ``partition_by`` is a SQL expression; a merge rewrites only the partitions
     that it touches. ``defaults`` are SQL expressions for columns that a writer leaves out. ``row_check`` is a SQL
-    condition that every row must meet as it is written.
+    condition that every row must meet as it is written. ``rules`` are the constraints that can be put in force for it.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     row_check: str | None = None
+    rules: tuple[str, ...] = ()
 
     @property
     def namespace(self) -> str:
@@ -33,14 +35,22 @@ class Table:
     def short_name(self) -> str:
         return self.name.partition(".")[2]
 
+    @property
+    def home(self) -> str:
+        """Its folder within the warehouse."""
+        return f"{self.namespace}/{self.short_name}"
+
     def with_columns(self, columns: Columns) -> "Table":
         """The same table with more columns, or with other types for some."""
         return replace(self, columns={**self.columns, **columns})
 
 
-# Partitionings whose grain the warehouse takes from the session when it creates the table, and keeps from then on.
+# Partitionings whose grain the warehouse fixes when it creates the table. Prices get a partition per day, so that a
+# daily update rewrites no other day. The history from before the table's creation comes in bulk and is cut coarser.
 BY_TICKER_SHARD = "pmod(xxhash64(ticker), {shards})"
-BY_PRICE_PERIOD = "trunc(date, '{period}')"
+BY_PRICE_PERIOD = "IF(date < DATE '{daily_from}', trunc(date, '{period}'), date)"
+
+ANNUAL_RULES = (PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE)
 
 _BAR = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
 
@@ -48,7 +58,7 @@ _BAR = {"open": "double", "high": "double", "low": "double", "close": "double",
 def _annual(name: str, label: str) -> Table:
     """A table with a row per ticker and year. ``row_seq`` is the order of storing; greater is later."""
     columns = {"row_seq": "bigint", "ticker": "string", "year": "int"}
-    return Table(name, label, columns, ("ticker", "year"), defaults={"row_seq": "unix_micros(current_timestamp())"})
+    return Table(name, label, columns, ("ticker", "year"), rules=ANNUAL_RULES)
 
 
 COMPANIES = Table(
@@ -57,6 +67,7 @@ COMPANIES = Table(
     {"ticker": "string", "company_name": "string", "industry_name": "string"},
     key=("ticker",),
     row_check="ticker IS NOT NULL",
+    rules=(PRIMARY_KEY, TEXT_LENGTH),
 )
 
 # The statement tables get one more column per template item when they are first written.
@@ -74,6 +85,7 @@ QUARTERLY = Table(
     partition_by="year",
     defaults={"inserted_at": "localtimestamp()"},
     row_check="ticker IS NOT NULL AND year IS NOT NULL AND quarter BETWEEN 1 AND 4",
+    rules=(PRIMARY_KEY, FOREIGN_KEY, YEAR_RANGE, TEXT_LENGTH),
 )
 PRICES = Table(
     "raw.daily_price_history",
@@ -82,6 +94,7 @@ PRICES = Table(
     key=("ticker", "date"),
     partition_by=BY_PRICE_PERIOD,
     row_check="ticker IS NOT NULL AND date IS NOT NULL",
+    rules=(PRIMARY_KEY, FOREIGN_KEY, TEXT_LENGTH),
 )
 
 CASH_FLOW_TABLES = (CASH_INDIRECT, CASH_DIRECT)
@@ -90,7 +103,7 @@ ANNUAL_TABLES = (*STATEMENT_TABLES, RATIOS)
 FACT_TABLES = (*ANNUAL_TABLES, QUARTERLY, PRICES)
 CORE_TABLES = (COMPANIES, *FACT_TABLES)
 
-# Each ticker's newest price document, and the responses that have been merged into it.
+# Each ticker's newest price document of each batch. Readers combine them.
 PRICE_DOCUMENTS = Table(
     "raw.daily_price_documents",
     "price_documents",
@@ -102,17 +115,18 @@ PRICE_DOCUMENTS = Table(
         "first_seq": "bigint",
         "last_seq": "bigint",
     },
-    key=("ticker",),
-    partition_by=BY_TICKER_SHARD,
-)
-MERGED_PRICE_RESPONSES = Table(
-    "ops.merged_price_responses", "merged_price_responses", {"ingest_seq": "bigint"}, key=("ingest_seq",)
+    key=("ticker", "last_seq"),
 )
 
 
+def applied_responses(job: str) -> Table:
+    """The responses that a job has dealt with, and will not parse again."""
+    return Table(f"ops.applied_by_{job}", f"applied_by_{job}", {"ingest_seq": "bigint"}, key=("ingest_seq",))
+
+
 def failed_tickers(job: str) -> Table:
     """The tickers that a job could not load in its last run. Each job has its own, so that jobs never contend."""
-    columns = {"ticker": "string", "error": "string", "run_date": "date"}
+    columns = {"ticker": "string", "problem": "string", "error": "string", "run_date": "date"}
     return Table(f"ops.failures_of_{job}", f"failures_of_{job}", columns, key=("ticker",))
 
 
@@ -143,6 +157,12 @@ REJECTED_LISTING = Table(
     {"ingest_seq": "bigint", **COMPANIES.columns, "problem": "string"},
     key=("ingest_seq",),
 )
+REFUSED_INSERTS = Table(
+    "ops.refused_inserts",
+    "refused_inserts",
+    {"table_name": "string", "ingest_seq": "bigint", "ticker": "string", "outcome": "string"},
+    key=("table_name", "ingest_seq"),
+)
 RULE_VIOLATIONS = Table(
     "ops.rule_violations",
     "rule_violations",
