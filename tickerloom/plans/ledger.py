@@ -29,5 +29,6 @@ class Backlog:
 
     def mark_applied(self, unfinished: DataFrame | None = None) -> None:
         """Record the backlog as part of the change, except for responses that a later run must look at again."""
-        done = self._numbers if unfinished is None else absent_from(unfinished, self._numbers, ["ingest_seq"])
-        self._change.append(self._ledger, done)
+        if self.count:
+            done = self._numbers if unfinished is None else absent_from(unfinished, self._numbers, ["ingest_seq"])
+            self._change.append(self._ledger, done)
