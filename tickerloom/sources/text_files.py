@@ -66,8 +66,9 @@ def read_two_level_csv(spark: SparkSession, folder: str, columns: Columns) -> Da
     markers = list(columns)[:3]
     is_header = F.size(F.array_except(F.lit(markers), F.transform("cells", lambda cell: strip_white_space(cell)))) == 0
 
-    # A text search finds the headers without parsing the files, and their commas bound the width.
-    suspects = spark.read.text(folder).where(" AND ".join(f"contains(value, {marker!r})" for marker in markers))
+    # A search of whole lines below the group names finds the headers, and their commas bound the width.
+    unsplit = spark.read.csv(folder, "value string", sep=_NONCHARACTER, quote="", header=True)
+    suspects = unsplit.where(" AND ".join(f"contains(value, {marker!r})" for marker in markers))
     suspects = materialize(suspects.selectExpr("_metadata.file_path AS file", "value AS line"), "csv-headers")
     count, width = suspects.agg(F.count("*"), F.max(F.size(F.split("line", ",")))).first()
     cells = {f"cell_{index}": "string" for index in range(width or 1)}
