@@ -38,14 +38,20 @@ class Database:
         Each task commits its own rows, so one that is lost just after committing would insert them twice. The table is
         therefore counted afterwards, and written again if the count is wrong.
         """
-        writer = _set_aside_non_finite(rows).write.format("jdbc").mode("overwrite").options(**self._connection())
-        writer = writer.options(dbtable=name, batchsize=self.batch_size, numPartitions=self.connections)
+        column_types, stored = column_types or {}, _set_aside_non_finite(rows)
+        options = self._connection() | {"dbtable": name, "batchsize": self.batch_size, "numPartitions": self.connections}
         if column_types:
-            declared = ", ".join(f"{quoted(column)} {sql_type}" for column, sql_type in column_types.items())
-            writer = writer.option("createTableColumnTypes", declared)
-        expected = rows.count()
+            declared = (f"{quoted(column)} {sql_type}" for column, sql_type in column_types.items())
+            options["createTableColumnTypes"] = ", ".join(declared)
+
+        # Spark sends a null in the column's default type, which a database may refuse, so such cells are left out.
+        nulls = F.array_compact(F.array(*(F.when(F.isnull(quoted(column)), column) for column in column_types)))
+        counts = rows.groupBy(nulls).count().collect()
+        expected = sum(count for _, count in counts)
         for _ in range(_WRITE_ATTEMPTS):
-            writer.save()
+            stored.where(F.size(nulls) == 0).write.save(format="jdbc", mode="overwrite", **options)
+            for absent in (columns for columns, _ in counts if columns):
+                stored.where(nulls == F.lit(absent)).drop(*absent).write.save(format="jdbc", mode="append", **options)
             if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS total FROM {name}")[0] == expected:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
