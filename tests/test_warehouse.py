@@ -75,12 +75,13 @@ def test_overlapping_changes_conflict_only_on_the_same_table(spark, market):
 
 def test_setup_can_be_repeated_and_fills_in_the_load_time(market):
     setup.set_up_warehouse(market.context)
+    market.list_companies("AAA")
     with market.warehouse.change() as change:
         change.append(tables.QUARTERLY, frame(market.spark, "ticker string, year int, quarter int", [("AAA", 2024, 1)]))
     before = market.warehouse.snapshot().tables
     described = setup.set_up_warehouse(market.context).rows
     assert market.warehouse.snapshot().tables == before
-    assert rows_of(described.where("row_count > 0"), "table_name") == [("ic_quarter",)]
+    assert rows_of(described.where("row_count > 0"), "table_name") == [("companies_list",), ("ic_quarter",)]
     assert market.stored(tables.QUARTERLY, "inserted_at")[0][0].year >= 2025
 
 
@@ -189,6 +190,7 @@ def test_a_branch_combines_its_own_writes_with_what_it_inherits(spark, market):
 
 def test_tables_can_be_queried_in_sql(spark, market):
     setup.set_up_warehouse(market.context)
+    market.list_companies("AAA")
     market.store(tables.PRICES, bar("AAA", "2024-01-02", 1.0), bar("AAA", "2025-01-02", 2.0))
     market.store(
         tables.PRICES.with_columns({"ingest_seq": "bigint"}), {**bar("AAA", "2025-01-03", 3.0), "ingest_seq": 7}
@@ -196,7 +198,8 @@ def test_tables_can_be_queried_in_sql(spark, market):
     publish_views(market.warehouse.snapshot(), prefix="test_")
     newest = "SELECT date, ingest_seq FROM test_raw.daily_price_history WHERE ticker = 'AAA' ORDER BY date DESC LIMIT 2"
     assert rows_of(spark.sql(newest)) == [(date(2025, 1, 2), None), (date(2025, 1, 3), 7)]
-    assert spark.table("test_analysis_data.companies_list").count() == 0
+    assert spark.table("test_analysis_data.companies_list").count() == 1
+    assert spark.table("test_raw.ic_quarter").count() == 0
 
 
 def test_compaction_keeps_the_rows_and_leaves_old_folders_to_retention(market):
