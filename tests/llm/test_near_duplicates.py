@@ -9,7 +9,7 @@ import xxhash
 
 from tests.llm.corpus import documents_of, odd_rows, prose, words_of
 from tests.market import frame, rows_of
-from tickerloom.llm import hamming
+from tickerloom.llm import hamming, hot_keys
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -39,7 +39,9 @@ def near_copies(count: int) -> list[str]:
     return texts
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("rows_per_salt", [hot_keys.ROWS_PER_SALT, 2])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", rows_per_salt)
     rows = [*odd_rows(), *enumerate(near_copies(80), 100)]
     prints = [plain_fingerprint(text) for _, text in rows]
     links = [(i, j) for i, j in combinations(range(len(rows)), 2) if (prints[i] ^ prints[j]).bit_count() <= 2]

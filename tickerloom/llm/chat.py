@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.hot_keys import spread_join
 from tickerloom.llm.tasks import ship_library
 from tickerloom.llm.tokens import load_tokenizer
 from tickerloom.operators.frames import lookup_join
@@ -53,7 +54,7 @@ def rotate_perspectives(
     A null text is empty, and a null or blank speaker is ``UNKNOWN_SPEAKER``. Repeated rows count once. Turns with the
     same number follow a hash of their content, and turns without one come first, in parts of their own. Rows without
     a conversation belong to no dialogue and are left out. A conversation of system turns alone has no perspective,
-    and an empty table gives no rows.
+    and an empty table gives no rows. Very long texts are kept whole. Other columns are ignored, whatever their names.
     """
     name = F.trim(F.regexp_replace(F.col(speaker_column).cast("string"), r"\s+", " "))
     turns = conversations.select(
@@ -67,7 +68,8 @@ def rotate_perspectives(
     # Participants meet their parts on narrow rows, so that the texts are shuffled only once.
     speakers = turns.where(~F.col("speaker").isin(*chat_format.system_speakers))
     participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    wanted = turns.select("conv_id", "part").distinct().join(participants, "conv_id")
+    parts = materialize(turns.select("conv_id", "part").distinct(), "conversation-parts")
+    wanted = spread_join(parts, participants, ["conv_id"], spread_by=["part"])
     ordered = F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "content")))
     views = turns.groupBy("conv_id", "part").agg(ordered.alias("turns")).join(wanted, ["conv_id", "part"])
     views = views.withColumn("messages", F.transform("turns", lambda turn: _message(turn, chat_format)))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.hot_keys import spread_join
 from tickerloom.llm.tasks import map_batches
 from tickerloom.runtime import materialize
 
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     ``links`` has the long columns ``node`` and ``neighbour``, the smaller of the two. In each round the links are
     dealt out by their larger end, and each task replaces its share by links to the smallest node that it can reach.
     Those links then jump to their target's target. A node gets at most one link from each task, so even the root of a
-    huge component is a hot key only in the join, which Spark splits. Every round is saved in shared scratch space.
+    huge component is a hot key only in the join, which is salted. Every round is saved in shared scratch space.
     """
     links = materialize(links.select("node", "neighbour", F.lit(True).alias("moved")), "links")
     count = links.count()
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         if not moved:
             return merged.select("node", F.col("neighbour").alias("root"))
         onward = merged.where("at_home").select(F.col("node").alias("neighbour"), F.col("neighbour").alias("beyond"))
-        links = merged.join(onward, "neighbour", "left").selectExpr(
+        links = spread_join(merged, onward, ["neighbour"], spread_by=["node"], how="left").selectExpr(
             "node", "coalesce(beyond, neighbour) AS neighbour", "beyond IS NOT NULL OR NOT at_home AS moved"
         )
 

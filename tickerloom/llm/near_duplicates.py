@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.hamming import hamming_links
-from tickerloom.llm.tasks import id_and_text, text_function
+from tickerloom.llm.hot_keys import spread_join
+from tickerloom.llm.tasks import id_and_text, shared_ids, text_function
 from tickerloom.llm.words import offsets_of, ranges, split_words
 from tickerloom.runtime import materialize
 
@@ -43,12 +44,15 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``documents``.
 
     ``component_id`` is the smallest id reachable through fingerprints at most ``max_distance`` bits apart. Only
-    distinct fingerprints are searched, so copies cost nothing however many they are. Texts without words are copies
-    of each other. Repeated rows stay repeated. A row without an id links others like any row; its ``component_id`` is
-    null if its group has no id at all. An empty table gives no rows.
+    distinct fingerprints are searched, so copies cost nothing however many they are.
+
+    Null and empty texts are copies of each other, and a very long text is fingerprinted whole. Repeated rows stay
+    repeated. A row without an id links others like any row; its ``component_id`` is null if its group has no id at
+    all. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
-    rows, classes, leaders = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
-    return rows.join(classes.join(leaders, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows, classes = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
+    grouped = spread_join(rows, classes.drop("count"), ["fingerprint"], spread_by=["doc_id"], sizes=classes)
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -60,39 +64,42 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns: the one with the smallest id.
 
-    Where ids are repeated or missing, the row that sorts first by all its columns stands for the group.
+    Where ids are repeated or missing, the row that sorts first by all its columns stands for the group. So one of
+    several equal rows stays, and one of all null and empty texts. Other columns may have any name.
     """
-    rows, classes, leaders = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
-    own_id = documents[id_column].cast("long")
-    shared_ids = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
-    shared_ids = materialize(shared_ids, "shared-ids")
+    rows, classes = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
+    own_id, leaders = documents[id_column].cast("long"), classes.where("first_id <=> component_id")
     kept = documents.join(leaders, own_id == leaders["component_id"], "left_semi")
-    if shared_ids.isEmpty():
+    if (shared := shared_ids(rows)).isEmpty():
         return kept
 
-    is_shared = own_id.eqNullSafe(shared_ids["doc_id"])
-    whole_row = F.struct(documents["*"])
-    contenders = documents.join(shared_ids, is_shared, "left_semi").select(
-        own_id.alias("doc_id"), simhash(text_column, shingle_words).alias("fingerprint"), whole_row.alias("row")
+    is_shared, first_row = own_id.eqNullSafe(shared["doc_id"]), F.min_by("row", F.to_json("row")).alias("row")
+    contenders = documents.join(shared, is_shared, "left_semi").select(
+        own_id.alias("doc_id"),
+        simhash(text_column, shingle_words).alias("fingerprint"),
+        F.struct(documents["*"]).alias("row"),
     )
-    contenders = contenders.join(classes, "fingerprint").join(leaders, "root").where("doc_id <=> component_id")
-    winners = contenders.groupBy("root").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return kept.join(shared_ids, is_shared, "left_anti").union(winners)
+    contenders = contenders.groupBy("doc_id", "fingerprint").agg(first_row).join(leaders, "fingerprint")
+    winners = contenders.where("doc_id <=> component_id").groupBy("root").agg(first_row).select("row.*")
+    return kept.join(shared, is_shared, "left_anti").union(winners)
 
 
 def _find_groups(
     documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three saved tables: (doc_id, fingerprint) per row, (fingerprint, root), and (root, component_id)."""
+) -> tuple[DataFrame, DataFrame]:
+    """Two saved tables: the ``doc_id`` and ``fingerprint`` of each row, and for each distinct ``fingerprint`` the
+    ``count`` and ``first_id`` of its rows and the ``root`` fingerprint and ``component_id`` of its group."""
     texts = id_and_text(documents, id_column, text_column)
     rows = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    distinct = rows.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min("doc_id").alias("first_id"))
+    distinct = materialize(distinct, "distinct-fingerprints")
 
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    classes = materialize(classes, "fingerprint-classes")
-    leaders = materialize(classes.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-leaders")
-    return rows, classes.drop("first_id"), leaders
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = materialize(rooted, "rooted-fingerprints")
+    groups = rooted.groupBy("root").agg(F.count("*").alias("count"), F.min("first_id").alias("component_id"))
+    classes = spread_join(rooted, groups.drop("count"), ["root"], spread_by=["fingerprint"], sizes=groups)
+    return rows, materialize(classes, "fingerprint-classes")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, align_chain, best_chains
-from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, text_slices
+from tickerloom.llm.hot_keys import spread_join
+from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, shared_ids, ship_library, text_slices
 from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
 from tickerloom.runtime import materialize
 
 PASSAGES = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, edits int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>"
-_SEEDS = "seed long, doc_id long, position int, is_new boolean"
+_SEEDS = "seed long, doc_id long, position int, count int"
 _BLOCK_WORDS = 256
 MAX_BROADCAST_POSITIONS = 1_000_000
 
@@ -63,10 +64,11 @@ def find_repeated_passages(
     within one document are not reported. Words are aligned by 16 bits of their hash, so one change in 65,536 is not
     counted among the ``edits``.
 
-    Null and empty texts have no passage, rows without an id are ignored, and repeated rows count once. An empty table
-    gives no rows. Different texts must have different ids.
+    Null and empty texts have no passage, and a very long text is searched whole. Rows without an id are ignored.
+    Repeated rows count once, and of different texts with one id the greatest stands for it. An empty table gives no
+    rows. Other columns are ignored, whatever their names.
     """
-    texts = id_and_text(documents, id_column, text_column).dropna()
+    texts = _one_text_per_id(id_and_text(documents, id_column, text_column)).dropna()
     shared = _shared_occurrences(map_batches(texts, partial(_minimizer_seeds, repeats=repeats), _SEEDS))
     passages = materialize(_chain_and_align(shared, texts, repeats), "passages")
 
@@ -117,12 +119,20 @@ def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
     return first[chosen[kept]], seeds[chosen[kept]].view(np.int64) + turns[kept]
 
 
+def _one_text_per_id(texts: DataFrame) -> DataFrame:
+    if (shared := shared_ids(texts).dropna()).isEmpty():
+        return texts
+    greatest = texts.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    return materialize(texts.dropna().join(shared, "doc_id", "left_anti").unionByName(greatest), "distinct-ids")
+
+
 def _shared_occurrences(seeds: DataFrame) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the document and position of its first. Saved."""
     firsts = (
-        seeds.where("is_new")
+        seeds.where("count > 0")
         .groupBy("seed")
         .agg(
+            F.sum("count").alias("count"),
             F.min("doc_id").alias("source_doc_id"),
             F.min_by("position", "doc_id").alias("source_position"),
             F.max("doc_id").alias("last_doc_id"),
@@ -130,7 +140,9 @@ def _shared_occurrences(seeds: DataFrame) -> DataFrame:
         .where("last_doc_id > source_doc_id")
         .drop("last_doc_id")
     )
-    return materialize(seeds.drop("is_new").join(materialize(firsts, "shared-seeds"), "seed"), "shared-occurrences")
+    firsts = materialize(firsts, "shared-seeds")
+    shared = spread_join(seeds.drop("count"), firsts.drop("count"), ["seed"], ["doc_id", "position"], sizes=firsts)
+    return materialize(shared, "shared-occurrences")
 
 
 def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -138,7 +150,7 @@ def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats) -> D
     anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
     pairs = shared.where("doc_id > source_doc_id").groupBy("doc_id", "source_doc_id")
     anchors = pairs.agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    chains = map_batches(anchors, partial(_chain_anchors, repeats=repeats), _CHAINS)
+    chains = materialize(map_batches(anchors, partial(_chain_anchors, repeats=repeats), _CHAINS), "chains")
     return map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
 
 
@@ -158,9 +170,11 @@ def _doubtful_positions(shared: DataFrame, passages: DataFrame, repeats: Repeats
     )
     covers = f"span -> span[0] <= position AND position + {repeats.seed_words} <= span[1]"
     is_open = f"doc_id > source_doc_id AND exists(spans, {covers}) IS NOT TRUE AS is_open"
-    judged = stretches.join(_spans_by_document(passages), "doc_id", "left").selectExpr("seed", "doc_id", "position", is_open)
-    judged = materialize(judged, "stretches")
-    doubtful = judged.join(materialize(judged.where("is_open").select("seed").distinct(), "open-seeds"), "seed")
+    judged = stretches.join(_spans_by_document(passages), "doc_id", "left")
+    judged = materialize(judged.selectExpr("seed", "doc_id", "position", is_open), "stretches")
+    seeds = judged.groupBy("seed").agg(F.count("*").alias("count"), F.bool_or("is_open").alias("is_open"))
+    open_seeds = materialize(seeds.where("is_open"), "open-seeds")
+    doubtful = spread_join(judged, open_seeds.select("seed"), ["seed"], ["doc_id", "position"], sizes=open_seeds)
     return doubtful.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
 
 
@@ -186,11 +200,11 @@ def _full_length_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> I
 
 
 def _seed_columns(ids: pa.Array, words: Words, first: np.ndarray, seeds: np.ndarray) -> tuple:
-    """``is_new`` marks the first occurrence of a seed in its text."""
+    """The first occurrence of a seed in its text has the ``count`` of all there, and the others have zero."""
     owners, order = words.owners[first], np.argsort(seeds, kind="stable")
-    is_new = np.zeros(len(seeds), bool)
-    is_new[order[run_bounds(seeds[order], owners[order])[:-1]]] = True
-    return seeds, ids.take(owners), first - words.bounds[owners], is_new
+    runs, counts = run_bounds(seeds[order], owners[order]), np.zeros(len(seeds), np.int32)
+    counts[order[runs[:-1]]] = np.diff(runs)
+    return seeds, ids.take(owners), first - words.bounds[owners], counts
 
 
 def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
@@ -229,7 +243,7 @@ def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
         return F.sort_array(F.collect_set(F.when(F.col("owner") == F.col(owner), F.struct("block", "words"))))
 
     return (
-        wanted.join(blocks, ["owner", "block"])
+        spread_join(wanted, blocks, ["owner", "block"], spread_by=["doc_id", "chain"])
         .groupBy("doc_id", "source_doc_id", "chain")
         .agg(
             F.max("matches").alias("matches"),
@@ -265,8 +279,7 @@ def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
 
 def _joined_blocks(blocks: list[dict]) -> tuple[int, memoryview]:
     """The position of the first word, and the words. Slices of a memory view copy nothing."""
-    by_number = {block["block"]: block["words"] for block in blocks}
-    return blocks[0]["block"] * _BLOCK_WORDS, memoryview(b"".join(by_number.values())).cast("H")
+    return blocks[0]["block"] * _BLOCK_WORDS, memoryview(b"".join(block["words"] for block in blocks)).cast("H")
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from tickerloom.filesystem import Folder
 from tickerloom.llm.words import offsets_of, run_bounds
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import materialize, scratch_folder
 
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
@@ -89,6 +89,12 @@ def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataF
     )
 
 
+def shared_ids(rows: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that does not name exactly one row: those of several rows, and null. Saved."""
+    shared = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    return materialize(shared.select("doc_id"), "shared-ids")
+
+
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for the numbers between each two neighbouring ``bounds``, without copying them."""
     offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
