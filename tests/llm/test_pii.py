@@ -58,6 +58,7 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("We met Dr. Alice Wonder at 12 Rabbit Lane today", "We met Dr. [NAME] at [ADDRESS] today"),
         ("write to jane [at] example [dot] com soon", "write to [MAILBOX] soon"),
         ('set token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"!! now', 'set token = "[SECRET]"!! now'),
+        (f"so AKIA{'MADEUP27' * 2} and AKIA{'MADEUPAB' * 2}, then ghp_{'madeUp123' * 4}.", "so [SECRET] and [SECRET], then [SECRET]."),
         ("she was born on 3 May 1980, SSN 078-05-1120", "she was born on [BIRTHDATE], SSN [IDENTIFIER]"),
     ],
 )
@@ -71,6 +72,7 @@ def test_look_alikes_and_odd_rows_are_left_alone(spark, detector):
         "In 1999 about 1,250,000 people paid $12.50 on 2020-01-15 at 10:30 in New York",
         "the number 4111111111111112 and the address 300.1.2.3 are invalid",
         "The key to the house is the name of the rose",
+        "ALL OF ASIA LIKES ASIAN FOOD AND INTERNATIONALISATION",
     ]
     documents = documents_of(spark, [*odd_rows(), *enumerate(clean, 100)])
     assert rows_of(mask_personal_data(documents, detector)) == rows_of(documents)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.pii.patterns import Span, base_spans
-from tickerloom.llm.pii.segments import CUES
+from tickerloom.llm.pii.segments import CUES, KEY_PREFIXES
 from tickerloom.llm.pii.semi_markov import Example, SemiMarkovModel, fit_semi_markov
 from tickerloom.llm.pii.surrogates import annotated_lines
 from tickerloom.llm.tasks import text_function
@@ -20,7 +20,7 @@ SPANS = "array<struct<kind string, start long, end long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _ANNOUNCING = "|".join(word for name in ("title", "naming", "secret") for word in CUES[name].split())
 # A text without any of this matches no base pattern and has no candidate segment.
-_WORTH_READING = rf"(?i)[0-9@]|[(\[]\s*(?:at|dot)\b|(?:^|[^a-z])(?:{_ANNOUNCING})[^a-z]"
+_WORTH_READING = "|".join([*KEY_PREFIXES, rf"(?i:[0-9@]|[(\[]\s*(?:at|dot)\b|(?:^|[^a-z])(?:{_ANNOUNCING})[^a-z])"])
 _LINE_CHARACTERS = (20, 300)
 
 
@@ -33,7 +33,8 @@ class Detector:
     def spans(self, text: Column | str) -> Column:
         """The ``SPANS`` of a text by start: all ``base_spans``, and the model's spans that those do not cover.
 
-        The model's kinds differ from the base kinds. A null or empty text has no spans.
+        The model's kinds differ from the base kinds. Of spans with the same start, the base ones come first. A null or
+        empty text has no spans, a very long one is searched whole, and equal texts get equal spans.
         """
         detector = SparkSession.active().sparkContext.broadcast(self)
         return text_function(lambda texts: pa.array(detector.value.find(texts), _SPANS_TYPE), SPANS, text)
@@ -83,7 +84,7 @@ def learn_detector(
 
 
 def mask_personal_data(documents: DataFrame, detector: Detector, text_column: str = "text") -> DataFrame:
-    """All rows and columns of ``documents``, with the text ``Detector.masked``."""
+    """All rows, repeated ones too, and all columns of any name, with the text ``Detector.masked``."""
     return documents.withColumn(text_column, detector.masked(text_column))
 
 

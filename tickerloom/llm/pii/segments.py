@@ -23,6 +23,8 @@ CUES = {
     "month": "january february march april may june july august september october november december",
     "spelled": "at dot",
 }
+# The first four characters by which services mark their access keys and tokens.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk_l", "xoxb")
 _CUE_REACH = 4
 _CUE_NUMBERS = {name: number for number, name in enumerate(CUES, 1)}
 _SEPARATOR = "\n" * _CUE_REACH
@@ -50,13 +52,15 @@ class Tokens:
         self._spaced = np.append(True, self.starts[1:] > self.ends[:-1]) | (self._initials == ord("\n"))
         self._spaced[1:] |= self._initials[:-1] == ord("\n")
         self._words = _word_hashes(points, self.starts, self.ends)
+        self._key_prefixes = _key_prefixes(points, self.starts)
         self._describe_shapes(points, kinds)
         self._find_cues()
 
     def candidates(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """First token and end of every segment that starts in a range of tokens and could be an entity.
 
-        It must hold a digit, an @ or a spelled one, or follow a cue for a name or secret. All else is plain text.
+        It must hold a digit, an @, a spelled one or the prefix of a key, or follow a cue for a name or secret. All else
+        is plain text.
         """
         starts = np.arange(first, min(last, len(self.starts) - MAX_TOKENS))
         opens = self._is_run[starts] | np.isin(self._initials[starts], code_points("+("))
@@ -102,6 +106,8 @@ class Tokens:
             (cue, self._words[starts - 1]),
             (self._cues[starts], self._shapes[starts]),
             (self._cues[ends - 1], self._shapes[ends - 1]),
+            (self._key_prefixes[starts], spaces, self._spaced[ends]),
+            (self._key_prefixes[starts], spaces, np.minimum(self.ends[ends - 1] - self.starts[starts], 64)),
             (total(self._spelled), self._cues[starts + 1], self._cues[ends - 2]),
             before,
             after,
@@ -155,6 +161,7 @@ class Tokens:
             | spelled & np.isin(np.roll(self._initials, 1), code_points("(["))
             | named & (np.diff(self._capitalised) > 0)
             | (self._cue_before == _CUE_NUMBERS["secret"]) & assigned
+            | (self._key_prefixes > 0)
         )
 
     def _signature(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -179,6 +186,16 @@ def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return hash_spans((points.astype(np.uint8) | 0x20).tobytes(), starts, ends)
 
 
+def _key_prefixes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each token the number, from 1, of the one of the ``KEY_PREFIXES`` that the text has there, or else 0."""
+    numbers = np.zeros(len(starts), np.int64)
+    likely = np.flatnonzero(np.isin(points[starts], [ord(prefix[0]) for prefix in KEY_PREFIXES]))
+    beginnings = points[starts[likely, None] + np.arange(4)].view("<U4").ravel()
+    for number, prefix in enumerate(KEY_PREFIXES, 1):
+        numbers[likely[beginnings == prefix]] = number
+    return numbers
+
+
 def _cue_table() -> tuple[np.ndarray, np.ndarray]:
     cues = {word: _CUE_NUMBERS[name] for name, words in CUES.items() for word in words.split()}
     offsets = offsets_of([len(word) for word in cues])

@@ -50,6 +50,8 @@ FORMATS = {
         '"{secret}": "<{code}>"',
         "{secret}: <{code}>",
         "Bearer <{code}>",
+        *["<{access_key}>"] * 3,
+        *["<{service_token}>"] * 3,
     ),
     "name": ("{title}. <{person}>", "{title} <{person}>", "my name is <{person}>", "{naming}{link}<{person}>"),
     "address": ("<{octet} {proper} {street}>", "<#### {proper} {street}>", "<{octet} {proper} {proper} {street}>"),
@@ -80,6 +82,7 @@ LOOK_ALIKES = (
     "on {date}",
     "commit {code}",
     "{code}",
+    "{shouted}",
     '{word} = "{code}"',
     "@{word}",
     "{word}@{word}",
@@ -180,5 +183,15 @@ class _Writer(random.Random):
     def code(self) -> str:
         return self._any_of("~" * 32, "~" * 40, "*" * 20 + "#", "*" * 35 + "#", "{word}##{word}", "{proper}####")
 
+    def access_key(self) -> str:
+        return self.choice(("AKIA", "ASIA")) + "".join(self.choices(string.ascii_uppercase + "234567", k=16))
+
+    def service_token(self) -> str:
+        stems = {"AIza": 35, "ghp_": 36, "gho_": 36, "sk_live_": 24, "xoxb-############-": 24}
+        return self._any_of(*(stem + "*" * length for stem, length in stems.items()))
+
+    def shouted(self) -> str:
+        return self._any_of("ASIA", "ASIAN", "AKIA{word}", "{word}{word}{word}##").upper()
+
     def date(self) -> str:
         return self._any_of("19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "# {month} 19##", "{month} 1#, 19##", "1# {month} 20##")
