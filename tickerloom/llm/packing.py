@@ -14,12 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.bm25 import ShardIndex, corpus_statistics, topics_of
-from tickerloom.llm.tasks import ROW_BYTES, binary_array, id_and_text, map_batches, text_function, text_slices
-from tickerloom.llm.tokens import TextEncoder
+from tickerloom.llm.tasks import (
+    ROW_BYTES,
+    binary_array,
+    id_and_text,
+    map_batches,
+    shuffle_partitions,
+    text_function,
+    text_slices,
+)
+from tickerloom.llm.tokens import TextEncoder, worker_encoder
 from tickerloom.llm.words import offsets_of, run_bounds, split_terms
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-_SHARDS_PER_TASK = 32
+_MOST_SHARDS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,7 @@ def pack_documents(
 
     total_bytes = max(int(statistics.value.topic_offsets[-1]), 1)
     shards = math.ceil(total_bytes / packing.shard_bytes)
-    tasks = min(shards, max(context.defaultParallelism, math.ceil(shards / _SHARDS_PER_TASK)))
+    tasks = min(shards, max(shuffle_partitions(documents), math.ceil(shards / _MOST_SHARDS_PER_TASK)))
     sharded = (
         texts.withColumn("shard", F.floor(_corpus_position(statistics) / math.ceil(total_bytes / shards)))
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
@@ -111,7 +119,7 @@ def _corpus_position(statistics: Broadcast) -> Column:
 def _pack_shards(
     batches: Iterator[pa.RecordBatch], statistics: Broadcast, tokenizer: Broadcast, packing: Packing
 ) -> Iterator[tuple]:
-    encoder = TextEncoder(tokenizer.value)
+    encoder = worker_encoder(tokenizer.value)
     slices = (
         batch[start:end] for batch in text_slices(batches) for start, end in pairwise(run_bounds(np.asarray(batch["shard"])))
     )

@@ -82,6 +82,11 @@ def map_batches(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], I
     return rows.mapInArrow(as_batches, schema)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just the two columns, as ``doc_id`` and ``text``."""
     return documents.select(

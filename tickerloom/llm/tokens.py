@@ -1,6 +1,7 @@
 """Token ids of batches of texts, by a ``tokenizers`` definition."""
 
 import string
+from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -122,3 +123,9 @@ class TextEncoder:
         classes = dict.fromkeys(WHITE_SPACE, _SPACE) | dict.fromkeys(string.ascii_letters, _LETTER)
         classes |= dict.fromkeys(set(string.punctuation) - set(special), _MARK)
         return bytes(classes.get(chr(byte), _OTHER) for byte in range(256))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> TextEncoder:
+    """This process's encoder, so that a task starts with the words that earlier tasks have seen."""
+    return TextEncoder(definition)
