@@ -140,13 +140,13 @@ def _message(turn: Column, chat_format: ChatFormat) -> Column:
         .when(turn["speaker"].isin(*chat_format.system_speakers), "system")
         .otherwise("user")
     )
-    name = F.when(role == "user", turn["speaker"])
-    return F.struct(turn["turn"].alias("turn"), role.alias("role"), name.alias("name"), turn["content"].alias("content"))
+    name = F.when(role == "user", turn["speaker"]).alias("name")
+    return F.struct(turn["turn"].alias("turn"), role.alias("role"), name, turn["content"].alias("content"))
 
 
 def _header_and_body(message: Column, chat_format: ChatFormat) -> tuple[Column, Column]:
-    speaker = F.concat_ws(" name=", message["role"], message["name"])
-    return F.concat(F.lit(chat_format.start), speaker, F.lit("\n")), F.concat(message["content"], F.lit(chat_format.end))
+    header = F.concat(F.lit(chat_format.start), F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))
+    return header, F.concat(message["content"], F.lit(chat_format.end))
 
 
 def _loss_spans(messages: Column, chat_format: ChatFormat) -> Column:

@@ -56,8 +56,9 @@ def find_leaks(
     """``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment`` of every leak.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case. A null or empty text,
-    or one with fewer words than a shingle, matches nothing on either side. Repeated items count once; a repeated
-    document is reported each time, and null ids are reported as such. An empty table gives no rows.
+    or one with fewer words than a shingle, matches nothing on either side, and a very long one is searched whole. An
+    item right at the threshold has leaked. Repeated items count once; a repeated document is reported each time, and
+    null ids are reported as such. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     texts = id_and_text(documents, id_column, text_column)
     found = []
@@ -135,15 +136,16 @@ class ItemIndex:
         }
         self._votes_needed = np.zeros(len(sets), np.int64)
         for size in np.unique(lower_bounds).tolist():
-            self._votes_needed[usable[lower_bounds == size]] = votes_needed(size, min(size, LARGEST_WINDOW), containment)
+            needed = votes_needed(size, min(size, LARGEST_WINDOW), containment)
+            self._votes_needed[usable[lower_bounds == size]] = needed
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified leaks of each text, as ``LEAKS``."""
         shingles, bounds = self._shingles_of(texts)
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, items in self._candidates(shingles, bounds):
-            sizes = self._sizes[items]
-            present = np.isin(self._shingles[ranges(self._starts[items], sizes)], shingles[bounds[text] : bounds[text + 1]])
+            sizes, own = self._sizes[items], shingles[bounds[text] : bounds[text + 1]]
+            present = np.isin(self._shingles[ranges(self._starts[items], sizes)], own)
             shared = segment_sums(present, offsets_of(sizes))
             leaked = shared / sizes >= self._containment.threshold
             leaks[text] += zip(self._item_ids.take(items[leaked]).to_pylist(), shared[leaked], sizes[leaked])
@@ -199,7 +201,8 @@ def _searches(benchmark: DataFrame, containment: Containment, text: Column) -> I
 
     A block's index is released when the next one is asked for, so all but the last must have been used by then.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = items.dropna(subset="text").distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 1
     blocks = math.ceil(total_bytes / containment.block_bytes)
     for block in range(blocks):

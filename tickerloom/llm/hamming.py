@@ -53,7 +53,7 @@ class BitLayout:
 
 
 def hamming_links(fingerprints: DataFrame, distance: int, bucket_rows: int = 4096) -> DataFrame:
-    """``node`` and ``neighbour``, the smaller, for all pairs of the distinct ``fingerprint`` values within ``distance``.
+    """``node`` and ``neighbour``, the smaller, for all pairs of distinct ``fingerprint`` values within ``distance``.
 
     A pair may come once for each part that finds it. No bucket of over ``bucket_rows`` rows is compared all against
     all; it is split by further bits first, which loses no pair. ``fingerprints`` is read several times.

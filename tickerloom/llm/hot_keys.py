@@ -27,7 +27,8 @@ def spread_join(
     """
     sizes = rows.groupBy(*key).count() if sizes is None else sizes
     largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
-    hot = materialize(largest.select(*key, F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("salts")), "hot-keys")
+    salts = F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("salts")
+    hot = materialize(largest.select(*key, salts), "hot-keys")
     if hot.isEmpty():
         return rows.join(lookup, [*key], how)
 

@@ -39,7 +39,8 @@ class LanguageProfiles:
         """A struct of ``language`` and ``score``, the cosine with its prototype or zero if that is negative.
 
         A text that is null or has no letter is ``UNDETERMINED`` with score zero, and so is any text if no language
-        was learned. Ties go to the language that sorts first.
+        was learned. Ties go to the language that sorts first. A very long text is profiled whole, and equal texts get
+        equal results. No other column is read.
         """
         profiles = SparkSession.active().sparkContext.broadcast(self)
         return text_function(lambda texts: profiles.value.nearest(texts), "language string, score double", text)
@@ -57,21 +58,21 @@ class LanguageProfiles:
 def learn_languages(documents: DataFrame, language_column: str = "lang", text_column: str = "text") -> LanguageProfiles:
     """Prototypes from every row that has a language and a letter. All such rows weigh the same, repeated ones too.
 
-    Raises ``ValueError`` beyond ``MAX_LANGUAGES``, which bounds what is collected and broadcast.
+    An empty table gives no language. Other columns are ignored, whatever their names. Raises ``ValueError`` beyond
+    ``MAX_LANGUAGES``, which bounds what a task holds and what is collected and broadcast.
     """
     labelled = documents.select(
         F.col(language_column).cast("string").alias("language"), F.col(text_column).cast("string").alias("text")
     )
+    if labelled.select("language").dropna().distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
     totals = (
         map_batches(labelled.dropna(), _bundle_by_language, "language string, dimension int, total long")
         .groupBy("language", "dimension")
         .agg(F.sum("total").alias("total"))
-        .orderBy("language", "dimension")
-        .limit(MAX_LANGUAGES * DIMENSIONS + 1)
         .toArrow()
+        .sort_by([("language", "ascending"), ("dimension", "ascending")])
     )
-    if len(totals) > MAX_LANGUAGES * DIMENSIONS:
-        raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
     prototypes = totals["total"].to_numpy().reshape(-1, DIMENSIONS).astype(float)
     prototypes /= np.linalg.norm(prototypes, axis=1, keepdims=True)
     return LanguageProfiles(totals["language"].to_pylist()[::DIMENSIONS], prototypes.astype(np.float32))

@@ -57,8 +57,9 @@ def pack_documents(
     seed, and its best unused BM25 neighbours follow it. The one that overflows is cut, and its rest seeds the next
     sequence. So only the last sequence of a shard is short. Sequence ids are unique but not consecutive.
 
-    Every row is packed, also repeated rows and rows without an id. A null or empty text is the separator alone.
-    An empty table gives no pieces. Ties in score go to the smaller id.
+    Every row is packed, also repeated rows and rows without an id. A null or empty text is the separator alone, and a
+    very long one fills as many sequences as it needs. Ties in score go to the smaller id. An empty table gives no
+    pieces. Other columns are ignored, whatever their names.
     """
     context = documents.sparkSession.sparkContext
     texts = id_and_text(documents, id_column, text_column)
@@ -121,7 +122,9 @@ def _pack_shards(
 ) -> Iterator[tuple]:
     encoder = worker_encoder(tokenizer.value)
     slices = (
-        batch[start:end] for batch in text_slices(batches) for start, end in pairwise(run_bounds(np.asarray(batch["shard"])))
+        batch[start:end]
+        for batch in text_slices(batches)
+        for start, end in pairwise(run_bounds(np.asarray(batch["shard"])))
     )
     for shard, shard_slices in groupby(slices, lambda batch: batch["shard"][0].as_py()):
         next_sequence = shard << 32

@@ -125,7 +125,8 @@ class Tokens:
         digits = np.diff(self._digits)
         is_number, is_word = digits == lengths, self._is_run & (digits == 0)
         capitalised = kinds[self.starts] == CAPITAL_LETTER
-        self._classes = np.select([is_number, is_word, self._is_run], [_NUMBER, _WORD, _CODE], self._initials.astype(int))
+        marks = self._initials.astype(int)
+        self._classes = np.select([is_number, is_word, self._is_run], [_NUMBER, _WORD, _CODE], marks)
         case = capitalised * (1 + (kinds[self.ends - 1] == CAPITAL_LETTER) + (lengths == 1))
         size = np.digitize(lengths, (5, 8, 16, 28))
         self._shapes = self._classes * 32 + np.select([is_number, is_word], [np.minimum(lengths, 20), case], size)

@@ -194,4 +194,5 @@ class _Writer(random.Random):
         return self._any_of("ASIA", "ASIAN", "AKIA{word}", "{word}{word}{word}##").upper()
 
     def date(self) -> str:
-        return self._any_of("19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "# {month} 19##", "{month} 1#, 19##", "1# {month} 20##")
+        in_figures = ("19##-0#-1#", "1#/0#/19##", "2#.0#.19##")
+        return self._any_of(*in_figures, "# {month} 19##", "{month} 1#, 19##", "1# {month} 20##")

@@ -20,7 +20,10 @@ class QualityClassifier:
     network: Network
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good. One that is null or has no word scores zero."""
+        """The probability that a text is good. One that is null or has no word scores zero.
+
+        A very long text is pooled whole, and equal texts get equal scores. No other column is read.
+        """
         classifier = SparkSession.active().sparkContext.broadcast(self)
         return text_function(lambda texts: classifier.value.probabilities(texts), "double", text)
 
@@ -40,7 +43,9 @@ def learn_quality_classifier(
 ) -> QualityClassifier:
     """Word vectors from all ``documents``, and a network from a ``labelled_sample`` of at most ``sample_size``.
 
-    Label 1 means good. Without any labelled document, every text with a word scores one half.
+    Label 1 means good. For the network, repeated rows count once and rows with a null id or label not at all. Without
+    any labelled document, as in an empty table, every text with a word scores one half. Other columns are ignored,
+    whatever their names.
     """
     vectors = documents.sparkSession.sparkContext.broadcast(learn_word_vectors(documents, text_column))
     sample = labelled_sample(documents, labels, label_column, sample_size, id_column, text_column)

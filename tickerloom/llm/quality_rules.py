@@ -44,6 +44,7 @@ class QualityRules:
 
         A text fails the base rules if it has fewer than ``MIN_WORDS`` words, as a null or empty one does, or if more
         than ``MAX_REPEAT_PERCENT`` of them are repeats. It is kept if it passes those and scores at least one half.
+        A very long text is counted whole, and equal texts get equal verdicts. No other column is read.
         """
         counts = ", ".join(f"{name} long" for name in COUNTS)
         return text_function(self._verdicts, f"{counts}, base_failed boolean, kept boolean, score double", text)
@@ -68,7 +69,8 @@ def learn_quality_rules(
 ) -> QualityRules:
     """Fit the trees on a ``labelled_sample`` of at most ``sample_size`` documents; label 1 means good.
 
-    Without any labelled document the trees keep everything, so that only the base rules apply.
+    Repeated rows count once, and rows with a null id or label not at all. Without any labelled document, as in an empty
+    table, the trees keep everything, so that only the base rules apply. Other columns may have any name.
     """
     sample = labelled_sample(documents, labels, label_column, sample_size, id_column, text_column)
     features = text_function(lambda texts: row_lists(_feature_matrix(text_statistics(texts))), "array<double>", "text")

@@ -75,7 +75,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic. A null or empty one scores like any without a suspect word."""
+        """The probability that a text is toxic. A null or empty one scores like any without a suspect word.
+
+        Every window of a very long text is scored, and equal texts get equal scores. No other column is read.
+        """
         return text_function(self.probabilities, "double", text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
@@ -99,7 +102,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit the model on a ``labelled_sample``; label 1 means toxic. Copies of a text with one label count once.
 
-    A text without a suspect word always scores below one half, so without toxic examples nothing is toxic.
+    Rows with a null id or label are not used, and a null text is an empty one. A text without a suspect word always
+    scores below one half, so without toxic examples, as in an empty table, nothing is toxic. Other columns are ignored,
+    whatever their names.
     """
     sample = labelled_sample(documents, labels, label_column, training.sample_size, id_column, text_column)
     distinct = sample.select(F.coalesce("text", F.lit("")).alias("text"), "label").distinct()
@@ -121,7 +126,7 @@ def learn_toxicity(
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
+    """The rows that score below ``threshold``, repeated ones too, with all their columns of any name. A tie goes."""
     return documents.where(model.score(text_column) < threshold)
 
 

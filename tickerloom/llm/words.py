@@ -19,7 +19,7 @@ _LONGEST_VECTORISED_SPAN = 64
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``j`` is ``data[starts[j]:ends[j]]``; text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """Word ``j`` is ``data[starts[j]:ends[j]]``; text ``i`` has the words ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     data: bytes
     starts: np.ndarray
