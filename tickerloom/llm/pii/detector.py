@@ -14,7 +14,7 @@ from tickerloom.llm.pii.patterns import Span, base_spans
 from tickerloom.llm.pii.segments import CUES, KEY_PREFIXES
 from tickerloom.llm.pii.semi_markov import Example, SemiMarkovModel, fit_semi_markov
 from tickerloom.llm.pii.surrogates import annotated_lines
-from tickerloom.llm.tasks import text_function
+from tickerloom.llm.tasks import is_drawn, text_function
 
 SPANS = "array<struct<kind string, start long, end long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -72,13 +72,16 @@ def learn_detector(
     """Train on ``surrogates`` made-up entities and look-alikes, and on any short ``examples`` annotated by hand.
 
     The surrogates are planted in at most ``sample_lines`` short lines, drawn from all ``documents`` by a hash, so the
-    model learns what ordinary text is like there. Lines that could hold personal data are not used. An empty table
-    gives a model too.
+    model learns what ordinary text is like there. Lines that could hold personal data are not used. Repeated lines
+    count once, and an empty table gives a model too. Other columns are ignored, whatever their names.
     """
-    lines = documents.select(F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("number", "line"))
-    drawn = lines.where(F.length("line").between(*_LINE_CHARACTERS)).withColumn("draw", F.xxhash64("line", "number"))
-    sample = dict.fromkeys(row.line for row in drawn.orderBy("draw", "line").limit(sample_lines).collect())
-    training = [*annotated_lines([line for line in sample if not re.search(_WORTH_READING, line)], surrogates), *examples]
+    texts = documents.select(F.col(text_column).cast("string").alias("text"))
+    drawn = texts.where(is_drawn("text", sample_lines, texts.count()))
+    lines = drawn.select(F.explode(F.split("text", "\n")).alias("line"))
+    short = lines.where(F.length("line").between(*_LINE_CHARACTERS)).distinct()
+    sample = short.orderBy(F.xxhash64("line"), "line").limit(sample_lines).collect()
+    plain = [line for (line,) in sample if not re.search(_WORTH_READING, line)]
+    training = [*annotated_lines(plain, surrogates), *examples]
     order = np.random.default_rng(1).permutation(len(training))
     return Detector(fit_semi_markov([training[number] for number in order]))
 

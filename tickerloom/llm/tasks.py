@@ -147,6 +147,14 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield [start], [total.tobytes()]
 
 
+def is_drawn(column: str, at_least: int, total: int) -> Column:
+    """Picks by hash about ``at_least`` to twice as many of a column's ``total`` values, or all if they are fewer.
+
+    A top-k sends every task's own k best to one place, so the rows for a sample are thinned by this first.
+    """
+    return F.pmod(F.xxhash64(column), F.lit(max(total // at_least, 1))) == 0
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label_column: str, size: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -155,9 +163,10 @@ def labelled_sample(
     Null ids and null labels are left out. An id with several labels has the greatest. The chosen ids are broadcast,
     so the documents are not shuffled; repeated documents stay repeated.
     """
+    typed = labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("int"))
+    known = typed.toDF("doc_id", "label").dropna()
     chosen = (
-        labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
-        .dropna()
+        known.where(is_drawn("doc_id", 2 * size, known.agg(F.approx_count_distinct("doc_id")).first()[0]))
         .groupBy("doc_id")
         .agg((F.max("label") > 0).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
