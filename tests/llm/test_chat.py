@@ -8,7 +8,13 @@ from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.market import frame, rows_of
 from tickerloom.llm.chat import ChatFormat, rotate_perspectives, with_token_masks
 
-PARTY = [(1, 3, "ann", "Bye \N{ROCKET}"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bo", "Yo"), (1, 4, "cy", "?")]
+PARTY = [
+    (1, 3, "ann", "Bye \N{ROCKET}"),
+    (1, 0, "system", "Be kind"),
+    (1, 1, "ann", "Hi"),
+    (1, 2, "bo", "Yo"),
+    (1, 4, "cy", "?"),
+]
 
 
 def conversations(spark, rows):
@@ -21,7 +27,8 @@ def learned(view) -> list[str]:
 
 def test_each_participant_is_the_assistant_once(spark):
     views = {view.perspective: view for view in rotate_perspectives(conversations(spark, PARTY)).collect()}
-    assert {name: learned(view) for name, view in views.items()} == {"ann": ["Hi", "Bye \N{ROCKET}"], "bo": ["Yo"], "cy": ["?"]}
+    spoken = {"ann": ["Hi", "Bye \N{ROCKET}"], "bo": ["Yo"], "cy": ["?"]}
+    assert {name: learned(view) for name, view in views.items()} == spoken
     assert views["bo"].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n"
         "<|im_start|>user name=ann\nHi<|im_end|>\n"
@@ -61,7 +68,8 @@ def test_a_long_conversation_with_many_ties_comes_in_bounded_parts_that_join_up(
 
 def test_the_token_mask_covers_the_assistants_words_and_end_markers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer, views = Tokenizer.from_file(path), with_token_masks(rotate_perspectives(conversations(spark, PARTY)), path)
+    tokenizer = Tokenizer.from_file(path)
+    views = with_token_masks(rotate_perspectives(conversations(spark, PARTY)), path)
     ((text, ids, mask),) = rows_of(views.where("perspective = 'ann'"), "text", "token_ids", "loss_mask")
     assert tokenizer.decode(ids, skip_special_tokens=False) == text
     with_loss = [token for token, has_loss in zip(ids, mask) if has_loss]

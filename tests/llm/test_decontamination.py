@@ -21,7 +21,8 @@ def shingles(text: str | None) -> set:
 
 def plain_leaks(rows, items) -> list[tuple]:
     sets = [(item_id, shingles(text)) for item_id, text in items]
-    found = [(doc_id, i, len(item & own), len(item)) for doc_id, text in rows for own in [shingles(text)] for i, item in sets]
+    texts = [(doc_id, shingles(text)) for doc_id, text in rows]
+    found = [(doc_id, item_id, len(item & own), len(item)) for doc_id, own in texts for item_id, item in sets]
     return [leak for leak in found if leak[3] and 5 * leak[2] >= 4 * leak[3]]
 
 
@@ -38,7 +39,7 @@ def planted_texts() -> list[str]:
             [*words[:middle], "changed", *words[middle + 1 :]],
             [*words[:middle], prose(500, size), *words[middle:]],
         ]
-        texts += [" ".join([prose(37 * number, number), *version, prose(90, size)]) for number, version in enumerate(versions)]
+        texts += [" ".join([prose(37 * n, n), *version, prose(90, size)]) for n, version in enumerate(versions)]
     return [*texts, f"{prose(160_000, seed=2)} {ITEMS[1][1]}"]
 
 

@@ -24,7 +24,7 @@ def profiles(spark) -> language.LanguageProfiles:
 
 
 def test_unseen_short_texts_get_their_language_even_if_only_the_order_of_letters_differs(spark, profiles):
-    rows = [(name, prose(4, seed, syllables).upper()) for name, syllables in LANGUAGES.items() for seed in range(50, 90)]
+    rows = [(name, prose(4, n, syllables).upper()) for name, syllables in LANGUAGES.items() for n in range(50, 90)]
     guesses = rows_of(labelled(spark, rows).select("lang", profiles.identify("text")))
     assert profiles.languages == list(LANGUAGES)
     assert all(guess.language == name and 0 < guess.score <= 1 for name, guess in guesses)

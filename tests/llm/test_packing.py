@@ -98,6 +98,7 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     def score(term: str, bag: Counter) -> float:
         frequency = sum(term in other for other in bags)
         damping = bm25.K1 * (1 - bm25.B + bm25.B * bag.total() * 40 / sum(map(Counter.total, bags)))
-        return math.log1p((40 - frequency + 0.5) / (frequency + 0.5)) * bag[term] * (bm25.K1 + 1) / (bag[term] + damping)
+        idf = math.log1p((40 - frequency + 0.5) / (frequency + 0.5))
+        return idf * bag[term] * (bm25.K1 + 1) / (bag[term] + damping)
 
     assert index.scores(0)[1:] == pytest.approx([sum(score(term, bag) for term in bags[0]) for bag in bags[1:10]])

@@ -58,7 +58,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("We met Dr. Alice Wonder at 12 Rabbit Lane today", "We met Dr. [NAME] at [ADDRESS] today"),
         ("write to jane [at] example [dot] com soon", "write to [MAILBOX] soon"),
         ('set token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"!! now', 'set token = "[SECRET]"!! now'),
-        (f"so AKIA{'MADEUP27' * 2} and AKIA{'MADEUPAB' * 2}, then ghp_{'madeUp123' * 4}.", "so [SECRET] and [SECRET], then [SECRET]."),
+        (f"so AKIA{'MADEUP27' * 2} and AKIA{'MADEUPAB' * 2}, then", "so [SECRET] and [SECRET], then"),
+        (f"and then ghp_{'madeUp123' * 4}.", "and then [SECRET]."),
         ("she was born on 3 May 1980, SSN 078-05-1120", "she was born on [BIRTHDATE], SSN [IDENTIFIER]"),
     ],
 )
@@ -85,7 +86,10 @@ def test_data_at_the_end_of_a_long_text_full_of_numbers_is_found(detector):
 
 def test_unseen_examples_get_their_exact_boundaries_and_kinds(detector):
     texts, annotated = zip(*annotated_lines([prose(12, seed) for seed in range(50)], 1500, seed=2))
-    found, wanted = ({(n, *span) for n, spans in enumerate(each) for span in spans} for each in (detector.model.find(texts), annotated))
+    found, wanted = (
+        {(number, *span) for number, spans in enumerate(each) for span in spans}
+        for each in (detector.model.find(texts), annotated)
+    )
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
 
@@ -97,13 +101,17 @@ def test_the_dynamic_programmes_agree_with_listing_all_segmentations(seed):
     entities = [(end, start, kind, scores[n, kind]) for n, (start, end) in enumerate(segments) for kind in (0, 1)]
 
     def segmentations(first_token: int) -> list[list[tuple]]:
-        return [[], *([entity, *rest] for entity in entities if entity[1] >= first_token for rest in segmentations(entity[0]))]
+        later = [entity for entity in entities if entity[1] >= first_token]
+        return [[], *([entity, *rest] for entity in later for rest in segmentations(entity[0]))]
 
     def touching(path: list[tuple]) -> list[tuple]:
         return [(one[2], other[2]) for one, other in pairwise(path) if one[0] == other[1]]
 
+    def score_of(path: list[tuple]) -> float:
+        return sum(entity[3] for entity in path) + sum(transitions[pair] for pair in touching(path))
+
     paths = segmentations(0)
-    weights = np.exp([sum(entity[3] for entity in path) + sum(transitions[pair] for pair in touching(path)) for path in paths])
+    weights = np.exp([score_of(path) for path in paths])
     weights /= weights.sum()
     probabilities, steps = expectations(np.zeros(len(segments), int), *np.array(segments).T, scores, transitions)
     assert probabilities.ravel() == pytest.approx([weights @ [entity in path for path in paths] for entity in entities])

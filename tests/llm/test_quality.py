@@ -34,7 +34,8 @@ def documents(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return labels_of(spark, "quality", [(0, 0), (4, None), (None, 1), *((n, 1 - n % 2) for n in [100, *range(100, 200)])])
+    odd = [(0, 0), (4, None), (None, 1)]
+    return labels_of(spark, "quality", [*odd, *((n, 1 - n % 2) for n in [100, *range(100, 200)])])
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -47,7 +48,9 @@ def plain_counts(text: str | None) -> tuple:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a b c ", "é\n", "\n", "#", "\r", "\x1c", "日"])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(["a ", "a b c ", "é\n", "\n", "#", "\r", "\x1c", "日"])).map("".join), min_size=1)
+)
 def test_statistics_equal_their_plain_definitions(texts):
     statistics = text_statistics(pa.array(texts))
     assert list(zip(*(statistics[name] for name in COUNTS))) == list(map(plain_counts, texts))

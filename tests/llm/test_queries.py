@@ -15,6 +15,8 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, prose
 from tests.market import rows_of
 from tickerloom.llm import queries
+from tickerloom.llm.__main__ import QUERIES, main
+from tickerloom.llm.tasks import labelled_sample
 
 TABLES = ("documents", "labels", "benchmark", "conversations")
 
@@ -85,22 +87,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == {doc_id: [*tokenizer.encode(text or "").ids, 1] for doc_id, text in expected.items()}
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.personal_data,
-        queries.simhash_groups,
-        queries.document_languages,
-        queries.quality_verdicts,
-        queries.packed_pieces,
-        queries.toxicity_scores,
-        queries.quality_scores,
-        queries.repeated_passages,
-        queries.chat_perspectives,
-        queries.benchmark_leaks,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
     empty = {name: pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table() for name in TABLES}
     assert query(spark, write_tables(tmp_path, **empty)).collect() == []
+
+
+def test_the_command_line_saves_a_whole_result(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.llm.__main__.build_session", lambda: spark)
+    folder, output = str(data_root / "sf0.001"), str(tmp_path / "leaks")
+    main(["benchmark_leaks", folder, output])
+    assert rows_of(spark.read.parquet(output)) == rows_of(queries.benchmark_leaks(spark, folder)) != []
+
+
+def test_a_labelled_sample_has_its_full_size_however_the_labels_are_split(spark):
+    labels = spark.range(50_000).selectExpr("id % 25000 AS doc_id", "int(id % 2) AS toxic")
+    documents = spark.range(25_000).selectExpr("id AS doc_id", "'' AS text")
+    one, other = (labelled_sample(documents, labels.repartition(n), "toxic", 300, "doc_id", "text") for n in (1, 5))
+    assert rows_of(one) == rows_of(other) and one.count() == 300
