@@ -38,7 +38,8 @@ def from_sections(bundles: DataFrame, templates: Templates) -> DataFrame:
     A cash flow is of the kind whose labels its section holds. A period or line that cannot be read fails the read.
     """
     period = strip_white_space("period")
-    bars = bundles.where(F.col("section") == PRICE_SECTION).withColumn("date", _or_fail(parse_export_day(period), "date"))
+    day = _or_fail(parse_export_day(period), "date")
+    bars = bundles.where(F.col("section") == PRICE_SECTION).withColumn("date", day)
     bars = bars.select(*BAR_KEY, F.col("section").alias("table_name"), F.year("date").alias("year"), *BAR_VALUES)
 
     def item_in(statement: Column) -> Column:
@@ -77,5 +78,6 @@ def from_ratio_reports(reports: DataFrame, templates: Templates) -> DataFrame:
 
 
 def _or_fail(value: Column, what: str) -> Column:
-    place = F.format_string(f"unreadable {what} in %s of %s: line %s, period %s", "section", "ticker", "label", "period")
+    message = f"unreadable {what} in %s of %s: line %s, period %s"
+    place = F.format_string(message, "section", "ticker", "label", "period")
     return F.coalesce(value, F.raise_error(place))

@@ -71,7 +71,9 @@ def is_misspelled() -> Column:
 
 def respell_tickers(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of rows that end up with the same ``key``, the one already spelled so wins, else the smallest spelling."""
-    respelled = rows.withColumns({"ticker": clean_ticker(), "was_respelled": is_misspelled(), "spelling": F.col("ticker")})
+    respelled = rows.withColumns(
+        {"ticker": clean_ticker(), "was_respelled": is_misspelled(), "spelling": F.col("ticker")}
+    )
     return keep_first(respelled, key, ["was_respelled", "spelling"]).select(rows.columns)
 
 

@@ -66,9 +66,10 @@ def failures_with_recovery(inspected: DataFrame, request: Sequence[str]) -> Data
     """
     keyed = inspected.select("ingest_seq", "problem", F.struct("ticker", *request).alias("asked"))
     failures = keyed.where("problem IS NOT NULL").distinct()
+    last_success = F.expr("max(ingest_seq) FILTER (WHERE problem IS NULL) AS last_success")
     retried = (
         keyed.groupBy("asked")
-        .agg(F.expr("max(ingest_seq) FILTER (WHERE problem IS NULL) AS last_success"), F.count("problem").alias("failed"))
+        .agg(last_success, F.count("problem").alias("failed"))
         .where("failed > 0 AND last_success IS NOT NULL")
     )
     return (

@@ -59,7 +59,8 @@ def industry_index(bars: DataFrame, shares: DataFrame, price_unit: float) -> Dat
     delistings and share issues do not move the ``level``.
     """
     calendar, in_order = trading_calendar(bars), Window.partitionBy("ticker").orderBy("day_number")
-    histories = shares.groupBy("ticker", "industry_name").agg(F.collect_list(F.struct("year", "shares")).alias("history"))
+    history = F.collect_list(F.struct("year", "shares")).alias("history")
+    histories = shares.groupBy("ticker", "industry_name").agg(history)
     steps = bars.join(calendar, "date").select(
         *("ticker", "close", F.col("day_number").alias("last_day")),
         (F.lag("day_number").over(in_order) + 1).alias("first_day"),
@@ -75,7 +76,9 @@ def industry_index(bars: DataFrame, shares: DataFrame, price_unit: float) -> Dat
     )
     value, previous_value = (F.sum(F.col(price) * price_unit * F.col("shares")) for price in ("price", "previous"))
     days = member_days.groupBy("industry_name", "date").agg(
-        F.count("shares").alias("members"), value.alias("market_cap"), F.try_divide(value, previous_value).alias("factor")
+        F.count("shares").alias("members"),
+        value.alias("market_cap"),
+        F.try_divide(value, previous_value).alias("factor"),
     )
     level = INDEX_BASE * F.product("factor").over(Window.partitionBy("industry_name").orderBy("date"))
     return days.where("members > 0").withColumn("level", level)
@@ -83,8 +86,8 @@ def industry_index(bars: DataFrame, shares: DataFrame, price_unit: float) -> Dat
 
 def returns_after_publication(bars: DataFrame) -> DataFrame:
     """Per ticker and fiscal ``year``, the ``factor`` by which the price changed in the year after it was public."""
-    published = bars.where(F.month("date") <= _PUBLISHED_BY_MONTH)
-    prices = published.groupBy("ticker", (F.year("date") - 1).alias("year")).agg(F.max_by("close", "date").alias("price"))
+    published = bars.where(F.month("date") <= _PUBLISHED_BY_MONTH).withColumn("year", F.year("date") - 1)
+    prices = published.groupBy(*ANNUAL_KEY).agg(F.max_by("close", "date").alias("price"))
     next_price = F.first("price").over(Window.partitionBy("ticker").orderBy("year").rangeBetween(1, 1))
     return prices.select(*ANNUAL_KEY, (next_price / F.col("price")).alias("factor")).dropna()
 

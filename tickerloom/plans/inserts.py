@@ -68,6 +68,7 @@ def _with_broken_rule(change: Change, table: Table, rows: DataFrame) -> DataFram
         rules["out_of_range"] = ~(within("year", change.settings.years) & within("quarter", QUARTERS))
     if FOREIGN_KEY in table.rules:
         companies = change.read(COMPANIES).selectExpr("ticker", "true AS is_company")
-        rows = lookup_join(rows, companies, "ticker", "left", ["ingest_seq"], companies.count() <= MAX_BROADCAST_TICKERS)
+        is_small = companies.count() <= MAX_BROADCAST_TICKERS
+        rows = lookup_join(rows, companies, "ticker", "left", ["ingest_seq"], is_small)
         rules[FOREIGN_KEY] = F.isnull("is_company")
     return rows.withColumn("broken_rule", first_that_applies(rules))

@@ -35,7 +35,9 @@ def record_failed_tickers(change: Change, job: str, *errors: DataFrame) -> int:
 
     Their ``problem`` is the rule that refused the ticker, or ``NO_DATA`` if they name none.
     """
-    rows = union_all(part if "problem" in part.columns else part.withColumn("problem", F.lit(NO_DATA)) for part in errors)
+    rows = union_all(
+        part if "problem" in part.columns else part.withColumn("problem", F.lit(NO_DATA)) for part in errors
+    )
     rows = rows.withColumn("run_date", F.lit(change.settings.run_date))
     return change.replace(tables.failed_tickers(job), rows.hint("rebalance")).count()
 

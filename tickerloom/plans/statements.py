@@ -52,7 +52,7 @@ def load_income_statements(context: Context) -> JobResult:
 
 
 def load_indirect_cash_flows(context: Context) -> JobResult:
-    """Add the indirect cash flows of companies that have no cash flow. Those without one are left to the direct load."""
+    """Add the indirect cash flows of companies that have no cash flow. The rest are left to the direct load."""
     with context.warehouse.change() as change, find_pending(context, change, *CASH_FLOW_TABLES) as pending:
         sheets = datasets.statement_sheets(pending.context, [CASH_INDIRECT.label], pending.tickers)
         with screened(change, CASH_INDIRECT, sheets) as (accepted, refused):

@@ -39,7 +39,7 @@ class Database:
         therefore counted afterwards, and written again if the count is wrong.
         """
         column_types, stored = column_types or {}, _set_aside_non_finite(rows)
-        options = self._connection() | {"dbtable": name, "batchsize": self.batch_size, "numPartitions": self.connections}
+        options = dict(self._connection(), dbtable=name, batchsize=self.batch_size, numPartitions=self.connections)
         if column_types:
             declared = (f"{quoted(column)} {sql_type}" for column, sql_type in column_types.items())
             options["createTableColumnTypes"] = ", ".join(declared)

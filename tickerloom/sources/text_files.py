@@ -97,4 +97,5 @@ def _typed_cell(index: int, name: str, sql_type: str) -> str:
         return f"{text} AS {quoted(name)}"
     number = f"regexp_replace({text}, '[.]0* *$', '')" if sql_type in ("int", "bigint") else text
     refusal = f"raise_error(concat('unreadable ', {name!r}, ' in ', file, ': ', {text}))"
-    return f"coalesce(try_cast({number} AS {sql_type}), IF({text} RLIKE '[^ \\t\\r]', {refusal}, NULL)) AS {quoted(name)}"
+    null_if_blank = f"IF({text} RLIKE '[^ \\t\\r]', {refusal}, NULL)"
+    return f"coalesce(try_cast({number} AS {sql_type}), {null_if_blank}) AS {quoted(name)}"

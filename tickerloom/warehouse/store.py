@@ -28,7 +28,7 @@ from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest,
 from tickerloom.warehouse.row_order import new_row_seq
 from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, Table
 
-# The number of folders of a new table that is partitioned by ticker. How many files and tasks each has follows its size.
+# The number of folders of a new table that is partitioned by ticker. The files and tasks of each follow its size.
 SHARDS_SETTING = "spark.tickerloom.shards"
 DEFAULT_SHARDS = 16
 # The span of one partition of a new price table's older history; by default, the first.
@@ -117,12 +117,13 @@ class Snapshot:
         return union_all([own, self.base.read(table).where(stored.inherited)]) if stored.inherited else own
 
     def _scan(self, table: Table, columns: Columns, stored: StoredTable) -> DataFrame:
-        """Stating what the partition column holds lets Spark turn a filter on a day or ticker into one on partitions."""
+        """Stating what the partition column holds lets Spark prune partitions by a filter on a day or ticker."""
         if not stored.folders:
             return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl({**columns, WRITE: "string"})).option("basePath", self.root.path(table.home))
-        rows = reader.parquet(*map(self.root.path, stored.folders))
-        return (rows.where(f"{PARTITION} = {stored.partition_by}") if stored.partition_by else rows).drop(WRITE, PARTITION)
+        reader = self.spark.read.schema(ddl({**columns, WRITE: "string"}))
+        rows = reader.option("basePath", self.root.path(table.home)).parquet(*map(self.root.path, stored.folders))
+        placed = rows.where(f"{PARTITION} = {stored.partition_by}") if stored.partition_by else rows
+        return placed.drop(WRITE, PARTITION)
 
 
 class Change(Snapshot):
@@ -137,7 +138,9 @@ class Change(Snapshot):
         """Add rows, cast to the stored types, creating the table if need be. Returns the added rows."""
         return self._write(table, self._stored(table), rows)
 
-    def replace(self, table: Table, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows.
 
         With ``expand``, the rows are a compact form that is turned into the table's rows only after the shuffle.
