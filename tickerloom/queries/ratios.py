@@ -21,7 +21,7 @@ def supplied_ratios(spark: SparkSession, data: Data) -> DataFrame:
 def average_balances(spark: SparkSession, data: Data) -> DataFrame:
     """The means of opening and closing balances that the return and turnover ratios divide by."""
     balance = datasets.statement_panel(open_data(spark, data), [BALANCE], AVERAGED_ITEMS)
-    return with_average_balances(balance, AVERAGED_ITEMS).drop(*AVERAGED_ITEMS)
+    return with_average_balances(balance, AVERAGED_ITEMS).drop("statement", *AVERAGED_ITEMS)
 
 
 def ratio_inputs(spark: SparkSession, data: Data) -> DataFrame:
