@@ -77,9 +77,12 @@ def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return source.join(target.select(*keys), list(keys), "left_anti")
 
 
-def replace_companies(target: DataFrame, source: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Drop every row of ``target`` that has one of the normal ``tickers`` in any spelling, then add ``source``."""
+def replace_companies(target: DataFrame, source: DataFrame, tickers: DataFrame, any_spelling: bool = True) -> DataFrame:
+    """Drop every row of ``target`` that has one of the normal ``tickers``, then add ``source``.
+
+    Without ``any_spelling``, a stored ticker that differs in case or white space is another company's.
+    """
     replaced = tickers.selectExpr("ticker AS company").distinct()
-    named = target.withColumn("company", normal_ticker("ticker"))
+    named = target.withColumn("company", normal_ticker("ticker") if any_spelling else F.col("ticker"))
     others = salted_join(named, replaced, "company", "left_anti", spread_by=["row_seq"]).select(target.columns)
     return others.unionByName(source, allowMissingColumns=True)

@@ -78,10 +78,10 @@ def load_direct_cash_flows(context: Context) -> JobResult:
     return pending.result(added, failed_tickers=failed_count)
 
 
-def refresh_income_statements(context: Context) -> JobResult:
-    """Replace all income rows of each company that the feed has."""
+def refresh_income_statements(context: Context, any_spelling: bool = True) -> JobResult:
+    """Replace all income rows of each company that the feed has, stored under ``any_spelling`` or the normal one."""
     sheets = datasets.income_sheets(context, datasets.company_tickers(context))
-    return _refresh(context, "refresh_income_statements", [INCOME], sheets)
+    return _refresh(context, "refresh_income_statements", [INCOME], sheets, any_spelling)
 
 
 def refresh_balance_sheets(context: Context) -> JobResult:
@@ -96,7 +96,9 @@ def refresh_cash_flows(context: Context) -> JobResult:
     return _refresh(context, "refresh_cash_flows", CASH_FLOW_TABLES, sheets)
 
 
-def _refresh(context: Context, job: str, tables: Sequence[Table], sheets: DataFrame) -> JobResult:
+def _refresh(
+    context: Context, job: str, tables: Sequence[Table], sheets: DataFrame, any_spelling: bool = True
+) -> JobResult:
     """Returns the ``statement``, key, ``amounts`` and ``origin`` of every row of the ``tables`` afterwards."""
     refreshed = {}
     with (
@@ -108,7 +110,7 @@ def _refresh(context: Context, job: str, tables: Sequence[Table], sheets: DataFr
             stored, templates = change.read(table).withColumn("origin", F.lit("stored")), context.landing.templates
             as_stored = {"year": F.col("year").cast(stored.schema["year"].dataType), "origin": F.lit("feed")}
             fresh = change.with_row_seq(table, to_panel(accepted, templates, table.label)).withColumns(as_stored)
-            rows = change.replace(_with_items(context, table), replace_companies(stored, fresh, accepted))
+            rows = change.replace(_with_items(context, table), replace_companies(stored, fresh, accepted, any_spelling))
             amounts = F.array(*templates.items(table.label)).alias("amounts")
             refreshed[table.label] = rows.select(*table.key, amounts, "origin")
         failed_count = record_failed_tickers(change, job, refused)

@@ -117,7 +117,7 @@ def replace_by_ticker(spark: SparkSession, data: Data) -> DataFrame:
     """Trial cleaning and refresh of the income table: the companies' rows afterwards, and where they came from."""
     trial = open_data(spark, data)
     cleaning.clean_tables(trial, [tables.INCOME])
-    return jobs.refresh_income_statements(trial).rows.where("ticker IS NOT NULL").drop("statement")
+    return jobs.refresh_income_statements(trial, any_spelling=False).rows.where("ticker IS NOT NULL").drop("statement")
 
 
 def balance_sheet_refresh(spark: SparkSession, data: Data) -> DataFrame:
