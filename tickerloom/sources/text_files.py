@@ -95,7 +95,8 @@ def _typed_cell(index: int, name: str, sql_type: str) -> str:
     text = f"get(cells, places[{index}])"
     if sql_type == "string":
         return f"{text} AS {quoted(name)}"
-    number = f"regexp_replace({text}, '[.]0* *$', '')" if sql_type in ("int", "bigint") else text
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    number = f"IF({exact} % 1 = 0, {exact}, NULL)" if sql_type in ("int", "bigint") else text
     refusal = f"raise_error(concat('unreadable ', {name!r}, ' in ', file, ': ', {text}))"
     null_if_blank = f"IF({text} RLIKE '[^ \\t\\r]', {refusal}, NULL)"
     return f"coalesce(try_cast({number} AS {sql_type}), {null_if_blank}) AS {quoted(name)}"
