@@ -117,6 +117,7 @@ def test_cleaning_twice_equals_cleaning_once(spark, rows):
 @few_examples
 @given(rows=st.dictionaries(st.tuples(tickers, st.integers(2019, 2025)), st.tuples(cells, cells), max_size=8))
 def test_panels_survive_the_trip_through_sheets(spark, rows):
-    panel = frame(spark, "ticker string, year int, adjustments double, cfo double", [(*k, *v) for k, v in rows.items()])
-    back = sheets.to_panel(sheets.from_panel(panel, TEMPLATES, "cash_indirect"), TEMPLATES, "cash_indirect")
+    columns = "ticker string, year int, sales_receipts double, cfo double"
+    panel = frame(spark, columns, [(*key, *values) for key, values in rows.items()])
+    back = sheets.to_panel(sheets.from_panel(panel, TEMPLATES, "cash_direct"), TEMPLATES, "cash_direct")
     assert rows_of(back) == rows_of(panel)

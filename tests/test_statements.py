@@ -77,7 +77,7 @@ def test_only_balance_sheets_drop_years_without_values(spark, market):
     market.land(STATEMENT_RESPONSES, annual("AAA", 1, body), annual("AAA", 4, body))
     sizes = queries.conform_statements(spark, market.context).groupBy("statement", "year").count()
     balance_lines = len(TEMPLATES.lines("balance"))
-    assert rows_of(sizes) == [("balance", 2020, balance_lines), ("cash_indirect", 2019, 2), ("cash_indirect", 2020, 2)]
+    assert rows_of(sizes) == [("balance", 2020, balance_lines), ("cash_indirect", 2019, 6), ("cash_indirect", 2020, 6)]
 
 
 def test_the_direct_cash_flow_steps_in_only_without_indirect_rows(spark, market):
