@@ -1,11 +1,12 @@
 """Perspective rotation. All conversations are made up for the test."""
 
 import os
+import re
 
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.market import frame, rows_of
+from tests.market import explained, frame, rows_of
 from tickerloom.llm.chat import ChatFormat, rotate_perspectives, with_token_masks
 
 PARTY = [
@@ -66,6 +67,14 @@ def test_a_long_conversation_with_many_ties_comes_in_bounded_parts_that_join_up(
     assert sum(len(view.messages) for view in parts) == len(turns) and max(len(view.messages) for view in parts) <= 32
 
 
+def test_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = explained(rotate_perspectives(conversations(session, PARTY)))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum(bool(re.search("buf#|turns#|content#", columns)) for columns in shuffled) == 1
+
+
 def test_the_token_mask_covers_the_assistants_words_and_end_markers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -131,7 +131,8 @@ def _with_parts(turns: DataFrame, size: int) -> DataFrame:
         F.nvl2("count", "turn", "first_turn").alias("first_turn"),
         F.coalesce(F.shiftright(F.col("tie") * F.ceil(F.col("count") / size), 31), F.lit(0)).alias("slice"),
     )
-    return turns.withColumn("part", part)
+    # In the type that it has when read back from Parquet; a cast in the join would shuffle the texts again.
+    return turns.withColumn("part", part.cast("struct<first_turn: long, slice: long>"))
 
 
 def _message(turn: Column, chat_format: ChatFormat) -> Column:
