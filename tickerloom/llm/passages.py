@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, align_chain, best_chains
 from tickerloom.llm.hot_keys import spread_join
-from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, shared_ids, ship_library, text_slices
+from tickerloom.llm.tasks import (
+    binary_array,
+    id_and_text,
+    map_batches,
+    shared_ids,
+    ship_library,
+    shuffle_partitions,
+    text_slices,
+)
 from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
 from tickerloom.runtime import materialize
 
@@ -242,8 +250,10 @@ def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
     def blocks_of(owner: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("owner") == F.col(owner), F.struct("block", "words"))))
 
+    # Repeated words compress so well that tasks sized by their bytes would each get far too many alignments.
     return (
         spread_join(wanted, blocks, ["owner", "block"], spread_by=["doc_id", "chain"])
+        .repartition(shuffle_partitions(texts), "doc_id", "source_doc_id", "chain")
         .groupBy("doc_id", "source_doc_id", "chain")
         .agg(
             F.max("matches").alias("matches"),
