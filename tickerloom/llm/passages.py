@@ -274,12 +274,15 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
     for batch in batches:
+        matches = batch["matches"].flatten(recursive=True).to_numpy().reshape(-1, 3).tolist()
+        chains = (matches[start:end] for start, end in pairwise(offsets_of(batch["matches"].value_lengths()).tolist()))
+        later = _excerpts(batch["doc_id"], batch["blocks"])
+        earlier = _excerpts(batch["source_doc_id"], batch["source_blocks"])
         found = []
-        for row in batch.to_pylist():
-            (x0, words), (y0, source) = _joined_blocks(row["blocks"]), _joined_blocks(row["source_blocks"])
-            chain = [Match(x - x0, y - y0, reach) for x, y, reach in row["matches"]]
+        for placed, (doc_id, x0, words), (source_doc_id, y0, source) in zip(chains, later, earlier):
+            chain = [Match(x - x0, y - y0, reach) for x, y, reach in placed]
             found += [
-                (row["doc_id"], x + x0, x_end + x0, row["source_doc_id"], y + y0, y_end + y0, edits)
+                (doc_id, x + x0, x_end + x0, source_doc_id, y + y0, y_end + y0, edits)
                 for x, x_end, y, y_end, edits in align_chain(words, source, chain, repeats.edit_cost)
                 if x_end - x >= repeats.min_words
             ]
@@ -287,9 +290,11 @@ def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
             yield tuple(zip(*found))
 
 
-def _joined_blocks(blocks: list[dict]) -> tuple[int, memoryview]:
-    """The position of the first word, and the words. Slices of a memory view copy nothing."""
-    return blocks[0]["block"] * _BLOCK_WORDS, memoryview(b"".join(block["words"] for block in blocks)).cast("H")
+def _excerpts(ids: pa.Array, blocks: pa.Array) -> Iterator[tuple[int, int, memoryview]]:
+    """For each row its id, the position of its first word, and its words. Slices of a memory view copy nothing."""
+    numbers, contents = (field.to_numpy(zero_copy_only=False).tolist() for field in blocks.flatten().flatten())
+    for doc_id, (first, last) in zip(ids.to_numpy().tolist(), pairwise(offsets_of(blocks.value_lengths()).tolist())):
+        yield doc_id, numbers[first] * _BLOCK_WORDS, memoryview(b"".join(contents[first:last])).cast("H")
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
