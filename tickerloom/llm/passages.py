@@ -6,11 +6,11 @@
 3. The matches of a pair of documents are chained in order, with a cost for gaps.
 4. The blocks of words around each chain are fetched and aligned.
 5. First occurrences can hide a repeat, if each of its seeds first occurs in some text that has only a piece of it. So
-   where a long stretch of shared seeds is left without a passage, steps 2 to 4 are repeated with every run of
-   ``min_words`` words around those seeds as a seed of its own.
+   where a long stretch of shared seeds is left without a passage, every run of ``min_words`` words around those seeds
+   is joined as a seed of its own. Each such match is a passage already, and just enough to cover them all are aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.chaining import Match, align_chain, best_chains
+from tickerloom.llm.chaining import Match, align_chain, best_chains, covering_matches
 from tickerloom.llm.hot_keys import spread_join
 from tickerloom.llm.tasks import (
     binary_array,
@@ -40,6 +40,8 @@ _SEEDS = "seed long, doc_id long, position int, count int"
 _BLOCK_WORDS = 256
 MAX_BROADCAST_POSITIONS = 1_000_000
 
+Chains = Iterable[list[Match]]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -67,10 +69,10 @@ def find_repeated_passages(
     """The columns of ``PASSAGES``, with ``n_words`` and ``identity``, for each passage that repeats an earlier text.
 
     Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. Every exact repeat
-    of ``min_words`` is reported, at worst short of a few words where it adjoins another passage. The source is the
-    document of smallest id that has one of the passage's seeds; passages from different sources may overlap. Repeats
-    within one document are not reported. Words are aligned by 16 bits of their hash, so one change in 65,536 is not
-    counted among the ``edits``.
+    of ``min_words`` is reported; where it sticks out of another passage, fewer than ``seed_words + seed_window - 1``
+    of its words may be left. The source is the document of smallest id that has one of the passage's seeds. Passages
+    may overlap, and a stutter longer than its source takes several. Repeats within one document are not reported.
+    Words are aligned by 16 bits of their hash, so one change in 65,536 is not counted among the ``edits``.
 
     Null and empty texts have no passage, and a very long text is searched whole. Rows without an id are ignored.
     Repeated rows count once, and of different texts with one id the greatest stands for it. An empty table gives no
@@ -78,14 +80,14 @@ def find_repeated_passages(
     """
     texts = _one_text_per_id(id_and_text(documents, id_column, text_column)).dropna()
     shared = _shared_occurrences(map_batches(texts, partial(_minimizer_seeds, repeats=repeats), _SEEDS))
-    passages = materialize(_chain_and_align(shared, texts, repeats), "passages")
+    passages = materialize(_chain_and_align(shared, texts, repeats, _collinear_chains), "passages")
 
     doubtful = materialize(_doubtful_positions(shared, passages, repeats), "doubtful-positions")
     if count := doubtful.agg(F.sum(F.size("positions"))).first()[0]:
         places = F.broadcast(doubtful) if count <= MAX_BROADCAST_POSITIONS else doubtful
         reread = materialize(texts.join(places, "doc_id"), "doubtful-texts")
         shared = _shared_occurrences(map_batches(reread, partial(_full_length_seeds, repeats=repeats), _SEEDS))
-        passages = passages.unionByName(_chain_and_align(shared, reread, repeats))
+        passages = passages.unionByName(_chain_and_align(shared, reread, repeats, _covering_chains))
 
     longest_first = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), *passages.columns)
     reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -118,13 +120,20 @@ def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
     owners = words.owners[first]
     chosen = (least[owners[: len(least)] == owners[width - 1 :]] & 0xFFFFFFFF).view(np.int64)
     chosen = chosen[run_bounds(chosen)[:-1]]
+    chosen = _thin_stutters(chosen, run_bounds(seeds[chosen], owners[chosen]), width)
+    return first[chosen], seeds[chosen].view(np.int64)
+
 
-    # A stutter such as "ha ha ha" picks one seed over and over. Numbering those keeps its matches on one diagonal.
-    runs = run_bounds(seeds[chosen], owners[chosen])
-    run_starts = np.repeat(chosen[runs[:-1]], np.diff(runs))
-    turns = (chosen - run_starts) // width
-    kept = run_bounds(run_starts, turns)[:-1]
-    return first[chosen[kept]], seeds[chosen[kept]].view(np.int64) + turns[kept]
+def _thin_stutters(positions: np.ndarray, runs: np.ndarray, widest_gap: int) -> np.ndarray:
+    """A stutter such as "ha ha ha" picks one seed over and over. Keep its ends, and one in every ``widest_gap``."""
+    starts, sizes = runs[:-1], np.diff(runs)
+    gaps = np.diff(positions, prepend=0)
+    gaps[starts] = 0
+    strides = widest_gap + 1 - np.maximum.reduceat(gaps, starts)
+    turns = (positions - np.repeat(positions[starts], sizes)) // np.repeat(strides, sizes)
+    kept = np.diff(turns, prepend=0) > 0
+    kept[starts] = kept[runs[1:] - 1] = True
+    return positions[kept]
 
 
 def _one_text_per_id(texts: DataFrame) -> DataFrame:
@@ -153,12 +162,13 @@ def _shared_occurrences(seeds: DataFrame) -> DataFrame:
     return materialize(shared, "shared-occurrences")
 
 
-def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats, chaining: Callable) -> DataFrame:
     """An anchor is ``position << 32 | source_position``. A document has at most one for each of its words."""
     anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
     pairs = shared.where("doc_id > source_doc_id").groupBy("doc_id", "source_doc_id")
     anchors = pairs.agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    chains = materialize(map_batches(anchors, partial(_chain_anchors, repeats=repeats), _CHAINS), "chains")
+    chain = partial(_chain_anchors, repeats=repeats, chaining=chaining)
+    chains = materialize(map_batches(anchors, chain, _CHAINS), "chains")
     return map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
 
 
@@ -215,22 +225,39 @@ def _seed_columns(ids: pa.Array, words: Words, first: np.ndarray, seeds: np.ndar
     return seeds, ids.take(owners), first - words.bounds[owners], counts
 
 
-def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats, chaining: Callable) -> Iterator[tuple]:
     for batch in batches:
         anchors, pairs = batch["anchors"].flatten().to_numpy(), batch["anchors"].value_parent_indices().to_numpy()
-        x, y = anchors >> 32, anchors & 0xFFFFFFFF
-        stretches = np.cumsum(np.diff(x, prepend=0) > repeats.seed_window)
-        bounds = run_bounds(pairs, y - x, stretches)
-        first, last = bounds[:-1], bounds[1:] - 1
-        matches = list(map(Match, x[first].tolist(), y[first].tolist(), (x[last] - x[first]).tolist()))
         rows, chains = [], []
-        for row, (start, end) in enumerate(pairwise(run_bounds(pairs[first]).tolist())):
-            for chain in best_chains(matches[start:end], repeats.seed_words, repeats.gap_cost, _BLOCK_WORDS):
+        for row, own_chains in enumerate(chaining(pairs, anchors >> 32, anchors & 0xFFFFFFFF, repeats)):
+            for chain in own_chains:
                 rows.append(row)
                 chains.append(chain)
         yield batch["doc_id"].take(rows), batch["source_doc_id"].take(rows), chains
 
 
+def _collinear_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[Chains]:
+    """Each pair's chains of minimizers. The seeds of a stutter share one ``y``; they take the first one's diagonal."""
+    stutters = run_bounds(pairs, y, np.cumsum(np.diff(x, prepend=0) > repeats.seed_window))
+    y = y + x - np.repeat(x[stutters[:-1]], np.diff(stutters))
+    for matches in _matches_by_pair(pairs, x, y, repeats.seed_window):
+        yield best_chains(matches, repeats.seed_words, repeats.gap_cost, _BLOCK_WORDS)
+
+
+def _covering_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[Chains]:
+    """Each pair's full-length seeds as chains of one match, so that no alignment cuts the next one short."""
+    for matches in _matches_by_pair(pairs, x, y, repeats.min_words):
+        yield [[match] for match in covering_matches(matches, repeats.min_words)]
+
+
+def _matches_by_pair(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, widest_gap: int) -> Iterator[list[Match]]:
+    """Consecutive anchors of a pair are one match while they keep to a diagonal, at most ``widest_gap`` apart."""
+    bounds = run_bounds(pairs, y - x, np.cumsum(np.diff(x, prepend=0) > widest_gap))
+    first, last = bounds[:-1], bounds[1:] - 1
+    matches = list(map(Match, x[first].tolist(), y[first].tolist(), (x[last] - x[first]).tolist()))
+    return (matches[start:end] for start, end in pairwise(run_bounds(pairs[first]).tolist()))
+
+
 def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Each chain with the blocks of both documents that hold it and ``min_words`` more on either side."""
 
