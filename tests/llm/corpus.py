@@ -11,7 +11,7 @@ from tests.market import frame
 # Names that the operators use inside their own plans.
 CLASHING_COLUMNS = """
     score label count row root node fingerprint component_id shard seed position block words spans language
-    item_id start part turns perspective messages line example
+    item_id start part turns perspective messages line example copy number
 """.split()
 
 

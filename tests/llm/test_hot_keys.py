@@ -1,11 +1,12 @@
-"""The salted join against the plain one."""
+"""The salted join and the split by id against plain ones."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.market import rows_of
 from tickerloom.llm import hot_keys
-from tickerloom.llm.hot_keys import spread_join
+from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
 
 
 @pytest.fixture
@@ -26,8 +27,30 @@ def test_the_result_is_that_of_the_plain_join(skewed, monkeypatch, how, most_key
     assert rows_of(spread_join(rows, lookup, ["key"], ["id"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_no_task_gets_most_rows_of_a_hot_key(skewed, monkeypatch):
+def largest_share(rows: DataFrame, condition: str) -> float:
+    """The greatest share of the rows that meet ``condition`` which any one task has."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr(condition))).collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.mark.parametrize("how, hot", [("inner", "key = 0"), ("left", "key IS NULL")])
+def test_no_task_gets_most_rows_of_a_hot_key(skewed, monkeypatch, how, hot):
     monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 50)
-    joined = spread_join(*skewed, ["key"], ["id"])
-    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
-    assert max(count for _, count in hot_rows) < 2000 / 3
+    assert largest_share(spread_join(*skewed, ["key"], ["id"], how), hot) < 1 / 3
+
+
+@pytest.mark.parametrize("most_keys", [2, 1000])
+def test_rows_are_split_by_id_without_gathering_a_hot_one(skewed, monkeypatch, most_keys):
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", most_keys)
+    doc_id = "CASE WHEN id % 3 = 0 THEN 0 WHEN id < 300 THEN id div 3 WHEN id % 11 > 0 THEN id END AS doc_id"
+    rows = skewed[0].sparkSession.range(0, 6000, numPartitions=6).selectExpr("id", doc_id, "'extra' AS count")
+    unique, ambiguous = split_by_id(rows, "doc_id", shared_ids(rows))
+    assert rows_of(unique) == rows_of(rows.where("doc_id >= 300"))
+    assert rows_of(ambiguous) == rows_of(rows.where("doc_id < 300 OR doc_id IS NULL"))
+    assert largest_share(ambiguous, "doc_id = 0") < 1 / 3
+
+
+def test_only_the_rows_of_hot_ids_get_copy_numbers(skewed):
+    numbered = with_copy_numbers(skewed[0].selectExpr("key AS doc_id"))
+    assert numbered.count() == 6000
+    assert rows_of(numbered.dropna(subset="copy").groupBy("doc_id").agg(F.count_distinct("copy"))) == [(0, 2000)]

@@ -54,7 +54,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, rows_per_
     assert sorted(((i, value & ALL_BITS, leader) for i, value, leader in found), key=str) == sorted(expected, key=str)
 
 
-def test_one_row_of_each_group_stays_even_with_repeated_and_missing_ids(spark):
+@pytest.mark.parametrize("most_keys", [hot_keys.MAX_HOT_KEYS, 1])
+def test_one_row_of_each_group_stays_even_with_repeated_and_missing_ids(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", most_keys)
     a, b, c, d = (prose(50, seed) for seed in range(4))
     rows = [(7, a), (3, a.upper()), (3, a.upper()), (None, a), (3, b), (None, c), (None, c), (9, d), (7, d), (1, None)]
     documents = documents_of(spark, [*rows, (2, "")])

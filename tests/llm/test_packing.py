@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.market import rows_of
-from tickerloom.llm import bm25, tokens
+from tickerloom.llm import bm25, hot_keys, tokens
 from tickerloom.llm.packing import Packing, assemble_sequences, pack_documents
 from tickerloom.llm.queries import tokenizer_file
 
@@ -90,6 +90,16 @@ def test_copies_are_packed_in_bounded_portions(spark, ids):
     assert 3 <= sum(size < 2048 for size in sizes.values()) <= 6
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_equal_rows_are_dealt_over_all_shards(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 50)
+    rows = [(hot_id, prose(100, seed=1))] * 600 + [(number, prose(20, number)) for number in range(100, 120)]
+    pieces = pack_documents(documents_of(spark, rows), tokenizer_file(), Packing(shard_bytes=80_000))
+    openings = rows_of(pieces.where("start = 0"), "doc_id", "sequence_id")
+    assert Counter(doc_id for doc_id, _ in openings) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(sequence_id >> 32 for _, sequence_id in openings).values()) < len(rows) / 4
+
+
 def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(10 + number, number, "ka lo mi") for number in range(40)]
     index = bm25.ShardIndex([pa.array(texts[:10])], bm25.corpus_statistics(documents_of(spark, enumerate(texts))))

@@ -1,4 +1,4 @@
-"""Joins in which one key may have a large share of all rows."""
+"""Joins and splits in which one key or id may have a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -24,9 +24,10 @@ def spread_join(
 
     Only the ``lookup`` rows of hot keys are repeated, once per salt. The columns ``spread_by`` must vary among the rows
     of a key. ``sizes`` has the ``count`` of rows of each key; without it, ``rows`` is read once more to count them.
+    Rows with a null key match nothing, so any task may take them.
     """
     sizes = rows.groupBy(*key).count() if sizes is None else sizes
-    largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
+    largest = _most_frequent(sizes.where(F.col("count") > ROWS_PER_SALT), key)
     salts = F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("salts")
     hot = materialize(largest.select(*key, salts), "hot-keys")
     if hot.isEmpty():
@@ -35,6 +36,46 @@ def spread_join(
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), [*key], "left").fillna({"salts": 1})
 
-    dealt = with_salt_count(rows).withColumn("salt", F.pmod(F.hash(*spread_by), "salts"))
+    has_key, draw = F.least(F.lit(True), *map(F.isnotnull, key)), F.hash(*spread_by)
+    dealt = with_salt_count(rows).withColumn("salt", F.when(has_key, F.pmod(draw, "salts")).otherwise(draw))
     repeated = with_salt_count(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return dealt.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")
+
+
+def shared_ids(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each ``doc_id`` that does not name exactly one row: those of several rows, and null. Saved."""
+    return materialize(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"), "shared-ids")
+
+
+def split_by_id(rows: DataFrame, id_column: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is not among the ``listed`` ``shared_ids``, and those whose id is.
+
+    The most frequent ids are told apart by a broadcast, so their rows never enter a shuffle by id.
+    """
+
+    def split(side: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_listed = side[id_column].cast("long").eqNullSafe(ids["doc_id"])
+        return side.join(ids, is_listed, "left_anti"), side.join(ids, is_listed, "left_semi")
+
+    if listed.count() <= MAX_HOT_KEYS:
+        return split(rows, F.broadcast(listed))
+    rest, frequent = split(rows, F.broadcast(materialize(_most_frequent(listed, ["doc_id"]), "hot-keys")))
+    others, rare = split(rest, listed)
+    return others, frequent.union(rare)
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``: a different number for each row of a hot ``doc_id``, and null for all other rows.
+
+    No hash can deal equal rows over tasks, but these numbers can. They are saved, so a rerun task finds the same ones.
+    """
+    hot = shared_ids(rows).where(F.col("count") > ROWS_PER_SALT)
+    if hot.isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("long"))
+    others, copies = split_by_id(rows, "doc_id", hot)
+    numbered = materialize(copies.withColumn("copy", F.monotonically_increasing_id()), "numbered-copies")
+    return others.unionByName(numbered, allowMissingColumns=True)
+
+
+def _most_frequent(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return sizes.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)

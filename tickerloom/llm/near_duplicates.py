@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.hamming import hamming_links
-from tickerloom.llm.hot_keys import spread_join
-from tickerloom.llm.tasks import id_and_text, shared_ids, text_function
+from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join
+from tickerloom.llm.tasks import id_and_text, text_function
 from tickerloom.llm.words import offsets_of, ranges, split_words
 from tickerloom.runtime import materialize
 
@@ -51,7 +51,7 @@ def near_duplicate_groups(
     all. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     rows, classes = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
-    grouped = spread_join(rows, classes.drop("count"), ["fingerprint"], spread_by=["doc_id"], sizes=classes)
+    grouped = spread_join(rows, classes.drop("count"), ["fingerprint"], spread_by=["number"], sizes=classes)
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -68,29 +68,34 @@ def drop_near_duplicates(
     several equal rows stays, and one of all null and empty texts. Other columns may have any name.
     """
     rows, classes = _find_groups(documents, shingle_words, max_distance, id_column, text_column)
-    own_id, leaders = documents[id_column].cast("long"), classes.where("first_id <=> component_id")
-    kept = documents.join(leaders, own_id == leaders["component_id"], "left_semi")
+    leaders = classes.where("first_id <=> component_id")
+
+    def leading(named: DataFrame) -> DataFrame:
+        return named.join(leaders, named[id_column].cast("long") == leaders["component_id"], "left_semi")
+
     if (shared := shared_ids(rows)).isEmpty():
-        return kept
+        return leading(documents)
 
-    is_shared, first_row = own_id.eqNullSafe(shared["doc_id"]), F.min_by("row", F.to_json("row")).alias("row")
-    contenders = documents.join(shared, is_shared, "left_semi").select(
-        own_id.alias("doc_id"),
+    unique, ambiguous = split_by_id(documents, id_column, shared)
+    first_row = F.min_by("row", F.to_json("row")).alias("row")
+    contenders = ambiguous.select(
+        F.col(id_column).cast("long").alias("doc_id"),
         simhash(text_column, shingle_words).alias("fingerprint"),
-        F.struct(documents["*"]).alias("row"),
+        F.struct("*").alias("row"),
     )
     contenders = contenders.groupBy("doc_id", "fingerprint").agg(first_row).join(leaders, "fingerprint")
     winners = contenders.where("doc_id <=> component_id").groupBy("root").agg(first_row).select("row.*")
-    return kept.join(shared, is_shared, "left_anti").union(winners)
+    return leading(unique).union(winners)
 
 
 def _find_groups(
     documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Two saved tables: the ``doc_id`` and ``fingerprint`` of each row, and for each distinct ``fingerprint`` the
+    """Two saved tables: each row's ``doc_id``, ``fingerprint`` and own ``number``, and for each ``fingerprint`` the
     ``count`` and ``first_id`` of its rows and the ``root`` fingerprint and ``component_id`` of its group."""
     texts = id_and_text(documents, id_column, text_column)
-    rows = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
+    rows = texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
+    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min("doc_id").alias("first_id"))
     distinct = materialize(distinct, "distinct-fingerprints")
 

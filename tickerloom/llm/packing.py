@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.bm25 import ShardIndex, corpus_statistics, topics_of
+from tickerloom.llm.hot_keys import with_copy_numbers
 from tickerloom.llm.tasks import (
     ROW_BYTES,
     binary_array,
@@ -70,7 +71,9 @@ def pack_documents(
     shards = math.ceil(total_bytes / packing.shard_bytes)
     tasks = min(shards, max(shuffle_partitions(documents), math.ceil(shards / _MOST_SHARDS_PER_TASK)))
     sharded = (
-        texts.withColumn("shard", F.floor(_corpus_position(statistics) / math.ceil(total_bytes / shards)))
+        with_copy_numbers(texts)
+        .withColumn("shard", F.floor(_corpus_position(statistics) / math.ceil(total_bytes / shards)))
+        .drop("copy")
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "doc_id", "text")
     )
@@ -114,7 +117,7 @@ def _corpus_position(statistics: Broadcast) -> Column:
         return pa.StructArray.from_arrays([offsets[topics], offsets[topics + 1] - offsets[topics]], ["first", "size"])
 
     topic = text_function(topic_range, "first long, size long", "text")
-    return topic["first"] + F.pmod(F.xxhash64("doc_id", "text"), F.greatest(topic["size"], F.lit(1)))
+    return topic["first"] + F.pmod(F.xxhash64("doc_id", "text", "copy"), F.greatest(topic["size"], F.lit(1)))
 
 
 def _pack_shards(
@@ -138,7 +141,7 @@ def _pack_shards(
 
 
 def _loads(slices: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """Normally the whole shard. Identical rows cannot be dealt over shards, so very many are packed in turns."""
+    """Normally the whole shard. One that very long texts have overfilled is packed in turns."""
     load, size = [], 0
     for batch in slices:
         load.append(batch)

@@ -21,16 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, align_chain, best_chains, covering_matches
-from tickerloom.llm.hot_keys import spread_join
-from tickerloom.llm.tasks import (
-    binary_array,
-    id_and_text,
-    map_batches,
-    shared_ids,
-    ship_library,
-    shuffle_partitions,
-    text_slices,
-)
+from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
+from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, shuffle_partitions, text_slices
 from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
 from tickerloom.runtime import materialize
 
@@ -104,7 +96,7 @@ def remove_passages(
     ship_library(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"))
     shortened = F.arrow_udf(_cut_spans, "string")(F.col("row")[text_column], "spans")
-    rows = rows.join(_spans_by_document(passages), "doc_id", "left")
+    rows = spread_join(with_copy_numbers(rows), _spans_by_document(passages), ["doc_id"], ["copy"], how="left")
     return rows.select(F.col("row").withField(text_column, shortened).alias("row")).select("row.*")
 
 
@@ -139,8 +131,9 @@ def _thin_stutters(positions: np.ndarray, runs: np.ndarray, widest_gap: int) ->
 def _one_text_per_id(texts: DataFrame) -> DataFrame:
     if (shared := shared_ids(texts).dropna()).isEmpty():
         return texts
-    greatest = texts.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    return materialize(texts.dropna().join(shared, "doc_id", "left_anti").unionByName(greatest), "distinct-ids")
+    unique, ambiguous = split_by_id(texts.dropna(), "doc_id", shared)
+    greatest = ambiguous.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return materialize(unique.unionByName(greatest), "distinct-ids")
 
 
 def _shared_occurrences(seeds: DataFrame) -> DataFrame:
