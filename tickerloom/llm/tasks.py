@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -24,6 +25,7 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
 _BLOCK_CELLS = 4096
+_TABLES_PER_SUBTOTAL = 1024
 _equipped_contexts = weakref.WeakSet()
 
 
@@ -103,12 +105,15 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def count_over_batches(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], cells: int) -> np.ndarray:
     """A table of ``cells`` integers to which ``add(table, batch)`` has added every row.
 
-    Each task fills a table of its own. These are summed block by block in a shuffle, so only the total is collected.
+    Each task fills a table of its own. These are summed block by block, first within groups of tasks and then across
+    the groups. So even a million tasks send only about a thousand blocks to one key, and only the total is collected.
     """
     schema = "start long, counts binary"
-    partials = map_batches(rows, partial(_fill_table, add=add, cells=cells), schema)
+    fill = partial(_fill_table, add=add, cells=cells, group_size=_TABLES_PER_SUBTOTAL)
+    partials = map_batches(rows, fill, f"task_group int, {schema}")
+    subtotals = map_batches(partials.repartition("task_group", "start"), _sum_blocks, schema)
     table = np.zeros(cells, np.int64)
-    for start, counts in map_batches(partials.repartition("start"), _sum_blocks, schema).collect():
+    for start, counts in map_batches(subtotals.repartition("start"), _sum_blocks, schema).collect():
         table[start : start + _BLOCK_CELLS] = np.frombuffer(counts, np.int64)
     return table
 
@@ -123,13 +128,13 @@ def count_over_texts(texts: DataFrame, add: Callable[[np.ndarray, pa.Array], Non
     return count_over_batches(texts.select("text"), add_slices, cells)
 
 
-def _fill_table(batches: Iterator[pa.RecordBatch], add: Callable, cells: int) -> Iterator[tuple]:
-    table = np.zeros(cells, np.int64)
+def _fill_table(batches: Iterator[pa.RecordBatch], add: Callable, cells: int, group_size: int) -> Iterator[tuple]:
+    table, task_group = np.zeros(cells, np.int64), TaskContext.get().partitionId() // group_size
     for batch in batches:
         add(table, batch)
     for start in range(0, cells, _BLOCK_CELLS):
         if (block := table[start : start + _BLOCK_CELLS]).any():
-            yield [start], [block.tobytes()]
+            yield [task_group], [start], [block.tobytes()]
 
 
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
