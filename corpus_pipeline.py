@@ -2,21 +2,26 @@
 
 Toxic documents go first, then all but one of each group of near duplicates, then documents that hold a benchmark item.
 Personal data is masked in the rest, which is then packed. Each stage is saved as Parquet and read back by the next, so
-a lost executor costs at most part of one stage.
+a lost executor costs at most part of one stage, and a stopped run can be resumed after its last finished stage.
 
 A stage takes the session, the documents so far, and the folder that has ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.filesystem import Folder
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.near_duplicates import drop_near_duplicates
-from tickerloom.llm.packing import pack_documents
+from tickerloom.llm.packing import assemble_sequences, pack_documents
 from tickerloom.llm.pii import learn_detector, mask_personal_data
 from tickerloom.llm.queries import read_table, tokenizer_file
 from tickerloom.llm.toxicity import drop_toxic, learn_toxicity
-from tickerloom.runtime import materialize
+from tickerloom.runtime import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the folder's documents and return the packed pieces.
+
+    Stages are saved in ``work_folder``, by default a new folder in scratch space. Those that an earlier run finished
+    there are not run again, so a work folder serves one version of one corpus. A half-written stage is never read.
+    """
+    work = Folder(spark, work_folder or scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        marker = f"{name}.finished"
+        if not work.exists(marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(work.path(attempt))
+            work.write_new_text(marker, attempt)
+        docs = spark.read.parquet(work.path(work.read_text(marker)))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("tables", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume a stopped run")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), arguments.tables, arguments.work)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -87,6 +87,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == {doc_id: [*tokenizer.encode(text or "").ids, 1] for doc_id, text in expected.items()}
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, documents={"doc_id": range(4), "text": ["one", "two", "three", "four"]})
+    work, output, calls = str(tmp_path / "work"), str(tmp_path / "sequences"), []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs.where("doc_id > 0")
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.when(F.col("doc_id") < 3, "").otherwise(F.raise_error("stopped")))
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", drop_first), ("last", fail_while_writing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, output, "--work", work])
+    corpus_pipeline.STAGES[-1] = "last", corpus_pipeline.pack_sequences
+    corpus_pipeline.main([folder, output, "--work", work])
+
+    (sequence,) = spark.read.parquet(output).collect()
+    assert (sequence.doc_ids, len(sequence.token_ids), len(calls)) == ([1, 2, 3], 4 * 2048, 1)
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
     empty = {name: pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table() for name in TABLES}
