@@ -41,6 +41,8 @@ class Repeats:
 
     One seed is kept of every ``seed_window`` consecutive ones, so any ``seed_words + seed_window - 1`` words that two
     texts have in common hold a shared seed. ``gap_cost`` is the price of a skipped word when a matched one earns 1.
+    A short passage with many edits may share no seed and is then not found; shorter, denser seeds find more of those
+    for a larger shuffle.
     """
 
     min_words: int = 50
