@@ -10,6 +10,7 @@
    is joined as a seed of its own. Each such match is a passage already, and just enough to cover them all are aligned.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.chaining import Match, align_chain, best_chains, covering_matches
+from tickerloom.llm.chaining import Match, Threshold, align_chain, best_chains, covering_matches
 from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
 from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, shuffle_partitions, text_slices
 from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
@@ -41,14 +42,14 @@ class Repeats:
 
     One seed is kept of every ``seed_window`` consecutive ones, so any ``seed_words + seed_window - 1`` words that two
     texts have in common hold a shared seed. ``gap_cost`` is the price of a skipped word when a matched one earns 1.
-    A short passage with many edits may share no seed and is then not found; shorter, denser seeds find more of those
-    for a larger shuffle.
+    At an identity of 0.8 every passage has four equal words in a row, so by default none is without a seed. Longer or
+    fewer seeds make a smaller shuffle and lose passages whose edits are evenly spread.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 7
-    seed_window: int = 10
+    seed_words: int = 4
+    seed_window: int = 1
     gap_cost: float = 0.02
 
     @property
@@ -56,6 +57,11 @@ class Repeats:
         """The cost at which an alignment of just ``min_identity`` scores zero."""
         return round(self.min_identity / max(1 - self.min_identity, 1e-9), 6)
 
+    @property
+    def reach(self) -> int:
+        """The most words that the source of a shortest passage can have."""
+        return math.ceil(self.min_words / self.min_identity)
+
 
 def find_repeated_passages(
     documents: DataFrame, repeats: Repeats = Repeats(), id_column: str = "doc_id", text_column: str = "text"
@@ -66,6 +72,7 @@ def find_repeated_passages(
     of ``min_words`` is reported; where it sticks out of another passage, fewer than ``seed_words + seed_window - 1``
     of its words may be left. The source is the document of smallest id that has one of the passage's seeds. Passages
     may overlap, and a stutter longer than its source takes several. Repeats within one document are not reported.
+    A passage starts and ends with equal words, and neither end has more edits than equal words.
     Words are aligned by 16 bits of their hash, so one change in 65,536 is not counted among the ``edits``.
 
     Null and empty texts have no passage, and a very long text is searched whole. Rows without an id are ignored.
@@ -86,9 +93,11 @@ def find_repeated_passages(
     longest_first = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), *passages.columns)
     reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     outermost = passages.withColumn("reached", reached).where("end > coalesce(reached, 0)").drop("reached")
+    source_rank = F.rank().over(Window.partitionBy("doc_id", "start", "end").orderBy("source_doc_id"))
+    earliest = outermost.withColumn("rank", source_rank).where("rank = 1").drop("rank")
     length, source_length = F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start")
     identity = 1 - F.col("edits") / F.greatest(length, source_length)
-    return outermost.withColumns({"n_words": length, "identity": identity})
+    return earliest.withColumns({"n_words": length, "identity": identity})
 
 
 def remove_passages(
@@ -254,12 +263,12 @@ def _matches_by_pair(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, widest_gap
 
 
 def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each chain with the blocks of both documents that hold it and ``min_words`` more on either side."""
+    """Each chain with the blocks of both documents that hold it and ``reach`` words more on either side."""
 
     def requests(owner: str, side: int) -> Column:
         first, last = F.col("matches")[0], F.element_at("matches", -1)
-        start = F.greatest(first[side] - repeats.min_words, F.lit(0))
-        end = last[side] + last[2] + repeats.seed_words + repeats.min_words
+        start = F.greatest(first[side] - repeats.reach, F.lit(0))
+        end = last[side] + last[2] + repeats.seed_words + repeats.reach
         numbers = F.sequence(F.floor(start / _BLOCK_WORDS), F.floor(end / _BLOCK_WORDS))
         return F.transform(numbers, lambda number: F.struct(F.col(owner).alias("owner"), number.alias("block")))
 
@@ -295,6 +304,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    edit_cost, threshold = repeats.edit_cost, Threshold(repeats.min_words, 1 - repeats.min_identity)
     for batch in batches:
         matches = batch["matches"].flatten(recursive=True).to_numpy().reshape(-1, 3).tolist()
         chains = (matches[start:end] for start, end in pairwise(offsets_of(batch["matches"].value_lengths()).tolist()))
@@ -305,8 +315,7 @@ def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
             chain = [Match(x - x0, y - y0, reach) for x, y, reach in placed]
             found += [
                 (doc_id, x + x0, x_end + x0, source_doc_id, y + y0, y_end + y0, edits)
-                for x, x_end, y, y_end, edits in align_chain(words, source, chain, repeats.edit_cost)
-                if x_end - x >= repeats.min_words
+                for x, x_end, y, y_end, edits in align_chain(words, source, chain, edit_cost, threshold)
             ]
         if found:
             yield tuple(zip(*found))
