@@ -8,13 +8,16 @@
 5. First occurrences can hide a repeat, if each of its seeds first occurs in some text that has only a piece of it. So
    where a long stretch of shared seeds is left without a passage, every run of ``min_words`` words around those seeds
    is joined as a seed of its own. Each such match is a passage already, and just enough to cover them all are aligned.
+6. An edited repeat has no such run. Two seeds at least half a passage apart, one of them outside all passages, are
+   joined to the first document that has both. Where ``min_words`` of such seeds are still without a passage, the
+   further documents that have them are tried, earliest first, until one fits or none is left.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,16 @@ from pyspark.sql import functions as F
 from tickerloom.llm.chaining import Match, Threshold, align_chain, best_chains, covering_matches
 from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
 from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, shuffle_partitions, text_slices
-from tickerloom.llm.words import Words, fold_case, offsets_of, ranges, run_bounds, split_words
+from tickerloom.llm.words import Words, fold_case, mix, offsets_of, ranges, run_bounds, split_words
 from tickerloom.runtime import materialize
 
 PASSAGES = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, edits int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>"
 _SEEDS = "seed long, doc_id long, position int, count int"
 _BLOCK_WORDS = 256
+_SEEDS_AT_ONCE = 1 << 13
+# Each turn of the search for further sources goes this many times as far down a seed's documents.
+_SOURCES_GROWTH = 32
 MAX_BROADCAST_POSITIONS = 1_000_000
 
 Chains = Iterable[list[Match]]
@@ -62,6 +68,11 @@ class Repeats:
         """The most words that the source of a shortest passage can have."""
         return math.ceil(self.min_words / self.min_identity)
 
+    @property
+    def pair_distance(self) -> int:
+        """The least distance between two seeds that are looked up together. Closer ones may be just a common line."""
+        return self.min_words // 2
+
 
 def find_repeated_passages(
     documents: DataFrame, repeats: Repeats = Repeats(), id_column: str = "doc_id", text_column: str = "text"
@@ -70,7 +81,7 @@ def find_repeated_passages(
 
     Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. Every exact repeat
     of ``min_words`` is reported; where it sticks out of another passage, fewer than ``seed_words + seed_window - 1``
-    of its words may be left. The source is the document of smallest id that has one of the passage's seeds. Passages
+    of its words may be left. The source is the document of smallest id among those tried that has it. Passages
     may overlap, and a stutter longer than its source takes several. Repeats within one document are not reported.
     A passage starts and ends with equal words, and neither end has more edits than equal words.
     Words are aligned by 16 bits of their hash, so one change in 65,536 is not counted among the ``edits``.
@@ -83,12 +94,17 @@ def find_repeated_passages(
     shared = _shared_occurrences(map_batches(texts, partial(_minimizer_seeds, repeats=repeats), _SEEDS))
     passages = materialize(_chain_and_align(shared, texts, repeats, _collinear_chains), "passages")
 
-    doubtful = materialize(_doubtful_positions(shared, passages, repeats), "doubtful-positions")
+    occurrences = _doubtful_occurrences(shared, passages, repeats)
+    doubtful = occurrences.where("may_be_exact").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    doubtful = materialize(doubtful, "doubtful-positions")
     if count := doubtful.agg(F.sum(F.size("positions"))).first()[0]:
         places = F.broadcast(doubtful) if count <= MAX_BROADCAST_POSITIONS else doubtful
         reread = materialize(texts.join(places, "doc_id"), "doubtful-texts")
         shared = _shared_occurrences(map_batches(reread, partial(_full_length_seeds, repeats=repeats), _SEEDS))
         passages = passages.unionByName(_chain_and_align(shared, reread, repeats, _covering_chains))
+        passages = materialize(passages, "passages")
+    if not occurrences.isEmpty():
+        passages = _with_hidden_edited_repeats(passages, occurrences, texts, repeats)
 
     longest_first = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), *passages.columns)
     reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -148,7 +164,7 @@ def _one_text_per_id(texts: DataFrame) -> DataFrame:
 
 
 def _shared_occurrences(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with the document and position of its first. Saved."""
+    """Each occurrence of a seed that several documents have, with their ``count`` and the place of the first. Saved."""
     firsts = (
         seeds.where("count > 0")
         .groupBy("seed")
@@ -162,42 +178,90 @@ def _shared_occurrences(seeds: DataFrame) -> DataFrame:
         .drop("last_doc_id")
     )
     firsts = materialize(firsts, "shared-seeds")
-    shared = spread_join(seeds.drop("count"), firsts.drop("count"), ["seed"], ["doc_id", "position"], sizes=firsts)
+    shared = spread_join(seeds.drop("count"), firsts, ["seed"], ["doc_id", "position"], sizes=firsts)
     return materialize(shared, "shared-occurrences")
 
 
 def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats, chaining: Callable) -> DataFrame:
-    """An anchor is ``position << 32 | source_position``. A document has at most one for each of its words."""
+    """An anchor is ``position << 32 | source_position``. No two rows of ``shared`` may give a pair the same one."""
     anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
     pairs = shared.where("doc_id > source_doc_id").groupBy("doc_id", "source_doc_id")
-    anchors = pairs.agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+    # Not a set: the anchors of a whole copy have equal halves, so the JVM gives them all one hash code.
+    anchors = pairs.agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
     chain = partial(_chain_anchors, repeats=repeats, chaining=chaining)
     chains = materialize(map_batches(anchors, chain, _CHAINS), "chains")
     return map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
 
 
-def _doubtful_positions(shared: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document, the ``positions`` of seeds around which an exact repeat may have gone unseen.
+def _doubtful_occurrences(shared: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
+    """All occurrences of the seeds around which a repeat may have gone unseen, and if it ``may_be_exact``. Saved."""
+    later = _seeds_by_document(shared.where("doc_id > source_doc_id"), passages)
+    seeds = map_batches(later, partial(_doubtful_seeds, repeats=repeats), "seed long, count long, may_be_exact boolean")
+    seeds = seeds.groupBy("seed", "count").agg(F.bool_or("may_be_exact").alias("may_be_exact"))
+    seeds = materialize(seeds, "doubtful-seeds")
+    places = shared.select("seed", "doc_id", "position")
+    return materialize(spread_join(places, seeds, ["seed"], ["doc_id", "position"], sizes=seeds), "doubtful-places")
 
-    Such a repeat is, in both its texts, a stretch of shared seeds that are at most ``seed_window`` apart, and in the
-    later text it has a seed outside all passages.
-    """
+
+def _with_hidden_edited_repeats(
+    passages: DataFrame, occurrences: DataFrame, texts: DataFrame, repeats: Repeats
+) -> DataFrame:
+    """Add the passages whose source has a pair of their seeds, though it is not the first to have either."""
+    by_document = _seeds_by_document(occurrences, passages)
+    pairs = materialize(map_batches(by_document, partial(_paired_seeds, repeats=repeats), _SEEDS), "paired-seeds")
+    shared = _shared_occurrences(pairs)
+    anchors = unmatched = materialize(_outside(shared.where("doc_id > source_doc_id"), passages, repeats), "anchors")
+    tried = 1
+    while not anchors.isEmpty():
+        ids = anchors.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+        ids = materialize(ids, "anchored-ids")
+        anchored = texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_POSITIONS else ids, "doc_id")
+        anchors = anchors.select("doc_id", "position", "source_doc_id", "source_position").distinct()
+        found = materialize(_chain_and_align(anchors, anchored, repeats, _collinear_chains), "passages")
+        passages = passages.unionByName(found)
+        unmatched = materialize(_in_long_stretches(_outside(unmatched, found, repeats), repeats), "unmatched")
+        if unmatched.isEmpty():
+            break
+        anchors = materialize(_with_further_sources(unmatched, shared, tried, tried * _SOURCES_GROWTH), "anchors")
+        tried *= _SOURCES_GROWTH
+    return passages
+
+
+def _with_further_sources(unmatched: DataFrame, shared: DataFrame, tried: int, last: int) -> DataFrame:
+    """Each of ``unmatched`` with the earlier documents that have its seed, past the first ``tried``, up to ``last``."""
+    sources = (
+        shared.groupBy("seed", F.col("doc_id").alias("source_doc_id"))
+        .agg(F.min("position").alias("source_position"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("seed").orderBy("source_doc_id")))
+        .where(F.col("rank").between(tried + 1, last))
+        .drop("rank")
+    )
+    anchors = spread_join(unmatched.select("seed", "doc_id", "position"), sources, ["seed"], ["doc_id", "position"])
+    return anchors.where("doc_id > source_doc_id").drop("seed")
+
+
+def _outside(occurrences: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
+    covers = f"span -> span[0] <= position AND position + {repeats.seed_words} <= span[1]"
+    spanned = occurrences.join(_spans_by_document(passages), "doc_id", "left")
+    return spanned.where(f"exists(spans, {covers}) IS NOT TRUE").drop("spans")
+
+
+def _in_long_stretches(occurrences: DataFrame, repeats: Repeats) -> DataFrame:
+    """The occurrences that span ``min_words`` together with others, each at most ``pair_distance`` from the next."""
     in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
-    breaks = F.col("position") - F.lag("position").over(in_order) > repeats.seed_window
-    least_extent = repeats.min_words - repeats.seed_words - 2 * (repeats.seed_window - 1)
-    stretches = (
-        shared.withColumn("stretch", F.count_if(breaks).over(in_order))
+    breaks = F.col("position") - F.lag("position").over(in_order) > repeats.pair_distance
+    return (
+        occurrences.withColumn("stretch", F.count_if(breaks).over(in_order))
         .withColumn("extent", F.max("position").over(stretch) - F.min("position").over(stretch))
-        .where(F.col("extent") >= least_extent)
+        .where(F.col("extent") + repeats.seed_words >= repeats.min_words)
+        .drop("stretch", "extent")
     )
-    covers = f"span -> span[0] <= position AND position + {repeats.seed_words} <= span[1]"
-    is_open = f"doc_id > source_doc_id AND exists(spans, {covers}) IS NOT TRUE AS is_open"
-    judged = stretches.join(_spans_by_document(passages), "doc_id", "left")
-    judged = materialize(judged.selectExpr("seed", "doc_id", "position", is_open), "stretches")
-    seeds = judged.groupBy("seed").agg(F.count("*").alias("count"), F.bool_or("is_open").alias("is_open"))
-    open_seeds = materialize(seeds.where("is_open"), "open-seeds")
-    doubtful = spread_join(judged, open_seeds.select("seed"), ["seed"], ["doc_id", "position"], sizes=open_seeds)
-    return doubtful.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+
+
+def _seeds_by_document(occurrences: DataFrame, passages: DataFrame) -> DataFrame:
+    seeds = F.collect_list(F.struct("position", "seed", "count")).alias("seeds")
+    by_document = occurrences.repartition(shuffle_partitions(occurrences), "doc_id").groupBy("doc_id").agg(seeds)
+    return by_document.join(_spans_by_document(passages), "doc_id", "left")
 
 
 def _spans_by_document(passages: DataFrame) -> DataFrame:
@@ -221,6 +285,65 @@ def _full_length_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> I
         yield _seed_columns(batch["doc_id"], words, first[near], seeds[near].view(np.int64))
 
 
+def _placed_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    """For a few documents at a time: their ids, and each seed's place, hash, count and whether no passage holds it.
+
+    A place is ``row << 32 | position``. They ascend.
+    """
+    for batch in batches:
+        turns = offsets_of(batch["seeds"].value_lengths())[:-1] // _SEEDS_AT_ONCE
+        for start, end in pairwise(run_bounds(turns).tolist()):
+            rows = batch[start:end]
+            positions, seeds, counts = (field.to_numpy() for field in rows["seeds"].flatten().flatten())
+            places = np.repeat(np.arange(len(rows)), rows["seeds"].value_lengths()) << 32 | positions
+            order = np.argsort(places)
+            places, is_open = places[order], np.ones(len(places), bool)
+            spans = rows["spans"].flatten(recursive=True).to_numpy().reshape(-1, 2) - [0, repeats.seed_words - 1]
+            owners = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().fill_null(0))
+            for first, last in np.searchsorted(places, (owners[:, None] << 32) + spans).tolist():
+                is_open[first:last] = False
+            yield rows["doc_id"], places, seeds[order], counts[order], is_open
+
+
+def _partner_ranges(places: np.ndarray, repeats: Repeats) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``places`` the range of those that it pairs with, first before it and then after it."""
+    distances = (-repeats.reach, -repeats.pair_distance), (repeats.pair_distance, repeats.reach)
+    return [(places.searchsorted(places + low), places.searchsorted(places + high + 1)) for low, high in distances]
+
+
+def _doubtful_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    """Both seeds of each pair that has an open one, and the open seeds of stretches as dense as an exact repeat's."""
+    least_extent = repeats.min_words - repeats.seed_words - 2 * (repeats.seed_window - 1)
+    for _, places, seeds, counts, is_open in _placed_seeds(batches, repeats):
+        bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > repeats.seed_window))
+        extents = np.repeat(places[bounds[1:] - 1] - places[bounds[:-1]], np.diff(bounds))
+        doubtful = may_be_exact = is_open & (extents >= least_extent)
+        open_before = offsets_of(is_open)
+        for first, last in _partner_ranges(places, repeats):
+            doubtful = doubtful | is_open & (last > first) | (open_before[last] > open_before[first])
+        yield seeds[doubtful], counts[doubtful], may_be_exact[doubtful]
+
+
+def _paired_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    """Each seed hashed together with each of its partners. Inside passages, a pair need not be listed twice."""
+    for ids, places, seeds, _, is_open in _placed_seeds(batches, repeats):
+        hashes, partner_ranges = seeds.view(np.uint64), enumerate(_partner_ranges(places, repeats))
+        for (side, (first, last)), start in product(partner_ranges, range(0, len(places), _SEEDS_AT_ONCE)):
+            some = np.arange(start, min(start + _SEEDS_AT_ONCE, len(places)))
+            sizes = last[some] - first[some]
+            own = np.repeat(some, sizes)
+            pairs = (np.repeat(mix(hashes[some] + side), sizes) + hashes[ranges(first[some], sizes)]).view(np.int64)
+            order = np.argsort(pairs, kind="stable")
+            order = order[run_bounds(pairs[order], own[order])[:-1]]
+            pairs, own = pairs[order], own[order]
+            kept = is_open[own]
+            kept[run_bounds(pairs, places[own] >> 32)[:-1]] = True
+            pairs, (rows, positions) = pairs[kept], np.divmod(places[own[kept]], 1 << 32)
+            runs, counts = run_bounds(pairs, rows), np.zeros(len(pairs), np.int32)
+            counts[runs[:-1]] = np.diff(runs)
+            yield pairs, ids.take(rows), positions, counts
+
+
 def _seed_columns(ids: pa.Array, words: Words, first: np.ndarray, seeds: np.ndarray) -> tuple:
     """The first occurrence of a seed in its text has the ``count`` of all there, and the others have zero."""
     owners, order = words.owners[first], np.argsort(seeds, kind="stable")
