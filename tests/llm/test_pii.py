@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.market import rows_of
 from tickerloom.llm.pii import Detector, learn_detector, mask_personal_data
-from tickerloom.llm.pii.patterns import base_spans
+from tickerloom.llm.pii.patterns import Span, base_spans
 from tickerloom.llm.pii.semi_markov import best_segmentation, expectations
 from tickerloom.llm.pii.surrogates import annotated_lines
 
@@ -79,6 +79,17 @@ def test_look_alikes_and_odd_rows_are_left_alone(spark, detector):
     assert rows_of(mask_personal_data(documents, detector)) == rows_of(documents)
 
 
+def test_examples_teach_names_that_no_listed_cue_announces(spark):
+    examples = []
+    for seed in range(100):
+        name, lead = prose(2, seed).title(), f"{prose(seed % 3, seed + 100)} ".lstrip()
+        examples.append((f"{lead}{name} wrote {prose(2, seed + 200)}", [Span("name", len(lead), len(lead + name))]))
+        examples.append((f"{lead}{prose(2, seed + 300).title()} {prose(3, seed + 400)}", []))
+    taught = learn_detector(documents_of(spark, [(1, prose(20, 1))]), surrogates=512, examples=examples)
+    texts = pa.array(["Alice Wonder wrote", "New York grew", "", None])
+    assert taught.find(texts) == [[("name", 0, 12)], [], [], []]
+
+
 def test_data_at_the_end_of_a_long_text_full_of_numbers_is_found(detector):
     text = "row 12 of 345\n" * 5000 + "Dear Ann Other"
     assert detector.find(pa.array([text])) == [[("name", len(text) - 9, len(text))]]

@@ -39,7 +39,8 @@ class Tokens:
     ``ends`` are code points of that row of texts, in which text ``i`` begins at ``text_starts[i]``.
     """
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], gated: bool = True):
+        self._gated = gated
         self.text_starts = offsets_of([len(text) + len(_SEPARATOR) for text in texts]) + len(_SEPARATOR)
         points = code_points(_SEPARATOR + _SEPARATOR.join(texts) + "\n" * (MAX_TOKENS + _CUE_REACH))
         kinds = character_kinds().take(points)
@@ -59,8 +60,8 @@ class Tokens:
     def candidates(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """First token and end of every segment that starts in a range of tokens and could be an entity.
 
-        It must hold a digit, an @, a spelled one or the prefix of a key, or follow a cue for a name or secret. All else
-        is plain text.
+        If the tokens are ``gated``, it must hold a digit, an @, a spelled one or the prefix of a key, or follow a cue
+        for a name or secret, and all else is plain text.
         """
         starts = np.arange(first, min(last, len(self.starts) - MAX_TOKENS))
         opens = self._is_run[starts] | np.isin(self._initials[starts], code_points("+("))
@@ -115,6 +116,10 @@ class Tokens:
             (*before, self._spaced[starts - 1], self._classes[starts - 2]),
             (*after, self._spaced[ends + 1], self._classes[ends + 1]),
         ]
+        if not self._gated:
+            # Without a listed cue, only the words in and around a segment can tell a person from a place.
+            templates += [(self._words[place],) for place in (starts, ends - 1)]
+            templates += [(self._words[place], pattern) for place in (starts - 1, ends)]
         return np.column_stack([_hash_together(number, parts) for number, parts in enumerate(templates, 1)])
 
     def _describe_shapes(self, points: np.ndarray, kinds: np.ndarray) -> None:
@@ -163,6 +168,7 @@ class Tokens:
             | named & (np.diff(self._capitalised) > 0)
             | (self._cue_before == _CUE_NUMBERS["secret"]) & assigned
             | (self._key_prefixes > 0)
+            | (not self._gated)
         )
 
     def _signature(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -23,16 +23,20 @@ _EXAMPLES_PER_STEP = 64
 
 @dataclass(frozen=True)
 class SemiMarkovModel:
-    """``weights[i]`` has a weight per kind for ``features[i]``, and a last row of zeros for unknown features."""
+    """``weights[i]`` has a weight per kind for ``features[i]``, and a last row of zeros for unknown features.
+
+    A ``gated`` model scores only the segments that have a hint of personal data; see ``Tokens.candidates``.
+    """
 
     kinds: list[str]
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    gated: bool = True
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of the best segmentation of each text."""
-        tokens, entities = Tokens(texts), []
+        tokens, entities = Tokens(texts, self.gated), []
         # Below this score an entity loses to plain tokens even with the best transition on both sides.
         hopeless = -2 * self.transitions.max(initial=0)
         for first in range(0, len(tokens.starts), _TOKENS_AT_ONCE):
@@ -103,17 +107,28 @@ def expectations(
     return probabilities, (np.tensordot(forward / totals, onward, axes=((0, 1), (0, 1))) * steps)[1:, 1:]
 
 
-def fit_semi_markov(examples: Sequence[Example], epochs: int = 2, rate: float = 0.5) -> SemiMarkovModel:
+def pass_the_gate(examples: Sequence[Example]) -> bool:
+    """Whether a gated model can find as many of the annotated spans as one that scores every segment."""
+    kinds = sorted({span.kind for _, spans in examples for span in spans})
+    return all(
+        _Batch(some, kinds, gated=True).annotated.sum() == _Batch(some, kinds, gated=False).annotated.sum()
+        for some in batched(examples, _EXAMPLES_PER_STEP)
+    )
+
+
+def fit_semi_markov(
+    examples: Sequence[Example], epochs: int = 2, rate: float = 0.5, gated: bool = True
+) -> SemiMarkovModel:
     """Maximise the conditional likelihood of short annotated texts with AdaGrad.
 
     An annotated span that is no candidate segment cannot be found later either, and counts as plain text.
     """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
-    batches = [_Batch(some, kinds) for some in batched(examples, _EXAMPLES_PER_STEP)]
+    batches = [_Batch(some, kinds, gated) for some in batched(examples, _EXAMPLES_PER_STEP)]
     hashes, batch_counts = np.unique(np.concatenate([batch.hashes for batch in batches]), return_counts=True)
     features = hashes[batch_counts >= min(2, len(batches))]
     weights, transitions = np.zeros((len(features) + 1, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds)))
-    model = SemiMarkovModel(kinds, features, weights, transitions)
+    model = SemiMarkovModel(kinds, features, weights, transitions, gated)
 
     squares, transition_squares = np.full_like(weights, 0.1), np.ones_like(transitions)
     for batch in batches * epochs:
@@ -132,8 +147,8 @@ def fit_semi_markov(examples: Sequence[Example], epochs: int = 2, rate: float =
 class _Batch:
     """The candidate segments of some examples, their features as ``hashes[cells]``, and what is annotated."""
 
-    def __init__(self, examples: Sequence[Example], kinds: list[str]):
-        tokens = Tokens([text for text, _ in examples])
+    def __init__(self, examples: Sequence[Example], kinds: list[str], gated: bool):
+        tokens = Tokens([text for text, _ in examples], gated)
         starts, ends = tokens.candidates(0, len(tokens.starts))
         lines = np.searchsorted(tokens.text_starts, tokens.starts[starts], side="right") - 1
         origins = starts[np.searchsorted(lines, lines)]

@@ -45,5 +45,7 @@ def _named_arrays(value: Any, name: str) -> Iterator[tuple[str, np.ndarray]]:
 
 def _rebuilt(kind: type, name: str, arrays: Mapping[str, np.ndarray]) -> Any:
     if is_dataclass(kind):
-        return kind(*(_rebuilt(field.type, f"{name}.{field.name}", arrays) for field in fields(kind)))
+        # A field that is newer than the file keeps its default.
+        saved = [field for field in fields(kind) if is_dataclass(field.type) or f"{name}.{field.name}" in arrays]
+        return kind(**{field.name: _rebuilt(field.type, f"{name}.{field.name}", arrays) for field in saved})
     return arrays[name] if kind is np.ndarray else arrays[name].tolist()
