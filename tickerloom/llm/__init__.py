@@ -1,7 +1,8 @@
 """Operators that turn raw text into training data for language models.
 
 Filters: ``toxicity``, ``quality_rules``, ``quality_classifier`` and ``language``. Duplicates and leaks:
-``near_duplicates``, ``passages`` and ``decontamination``. Rewriting and layout: ``pii``, ``chat`` and ``packing``.
+``near_duplicates``, ``jaccard``, ``passages`` and ``decontamination``. Rewriting and layout: ``pii``, ``chat`` and
+``packing``. Vocabulary: ``collocations`` and ``spelling``.
 
 Each operator reads only the columns that it is told to, so other columns may have any name. Texts are processed whole;
 a task's memory is a fixed amount plus a multiple of its longest text. Nothing else in the library imports this package.

@@ -17,6 +17,9 @@ QUERIES = (
     queries.repeated_passages,
     queries.chat_perspectives,
     queries.benchmark_leaks,
+    queries.jaccard_groups,
+    queries.phrase_collocations,
+    queries.word_variants,
 )
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.chat import rotate_perspectives
+from tickerloom.llm.collocations import mine_collocations
 from tickerloom.llm.decontamination import find_leaks
+from tickerloom.llm.jaccard import similar_groups
 from tickerloom.llm.language import learn_languages
 from tickerloom.llm.near_duplicates import near_duplicate_groups
 from tickerloom.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from tickerloom.llm.passages import find_repeated_passages
 from tickerloom.llm.pii import BASE_KINDS, learn_detector
 from tickerloom.llm.quality_classifier import learn_quality_classifier
 from tickerloom.llm.quality_rules import learn_quality_rules
+from tickerloom.llm.spelling import spelling_variants
 from tickerloom.llm.toxicity import learn_toxicity
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -44,6 +47,73 @@ GROUP BY doc.doc_id, item.item_id, item.size
 HAVING containment >= 0.8
 """
 
+# The same for ``jaccard_groups``.
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS last FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(last - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles AS a JOIN shingles AS b USING (shingle) GROUP BY ALL
+    )
+    JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.size + b.size - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sizes
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+# The same for ``phrase_collocations``.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+    )
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 30
+), insides AS (
+    SELECT lang, a, len(words) AS size, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS inside
+    FROM candidates
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates AS own
+    ANTI JOIN insides ON insides.lang = own.lang AND inside = words AND size > len(words)
+        AND 100 * insides.a >= 80 * own.a
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -131,6 +201,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of three-word shingles, and the smallest id that it reaches by 90 percent similarity."""
+    return similar_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the corpus with its more frequent spelling one edit away, and the root of its group."""
+    return spelling_variants(read_table(spark, folder, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

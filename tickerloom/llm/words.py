@@ -61,6 +61,24 @@ def split_words(texts: pa.Array) -> Words:
     return _split(texts, _NOT_SPACE)
 
 
+def split_at(texts: pa.Array, separators: str) -> Words:
+    """The runs of anything but some ASCII ``separators``, of which the space must be one. A null text has none."""
+    return _split(texts, bytes(chr(byte) not in separators for byte in range(256)))
+
+
+def number_words(words: Words, separators: str = WHITE_SPACE) -> tuple[np.ndarray, pa.Array]:
+    """For words split at ``separators``: the place of each among the distinct ones, and those. No two share a place."""
+    offsets = pa.py_buffer(offsets_of(words.ends - words.starts).astype(np.int32))
+    letters = pa.py_buffer(words.data.translate(None, separators.encode()))
+    encoded = pa.StringArray.from_buffers(len(words.starts), offsets, letters).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def number_values(values: np.ndarray) -> np.ndarray:
+    """Numbers from zero without gaps, equal exactly where the integer ``values`` are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits, in folded case. A null text has none."""
     plain = pc.replace_substring_regex(fold_case(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
