@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents_of, odd_rows, prose, words_of
 from tests.market import frame, rows_of
-from tickerloom.llm import hot_keys, queries
+from tickerloom.llm import hot_keys, prefilter, queries
 from tickerloom.llm.jaccard import join, similar_groups, verification
 
 
@@ -76,7 +76,9 @@ def test_pairs_at_the_threshold_link_and_those_just_below_do_not_at_every_size(s
     assert components == {doc_id: doc_id - (doc_id % 4 == 1) for doc_id, _ in rows}
 
 
-def test_odd_rows(spark):
+def test_odd_rows_where_copies_and_candidates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(join, "MAX_BROADCAST_COPIES", 0)
+    monkeypatch.setattr(prefilter, "MAX_CELLS", 1)
     rows = odd_rows()
     longest = max((text or "" for _, text in rows), key=len)
     rows += [(20, longest + " more"), (21, "two words"), (22, "école naïve"), (23, "ÉCOLE naïve"), (None, "ha ha ha")]

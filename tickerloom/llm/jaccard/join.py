@@ -13,10 +13,13 @@ from tickerloom.llm.components import connected_components
 from tickerloom.llm.hot_keys import spread_join
 from tickerloom.llm.jaccard.segments import DESCRIPTION, ENTRIES, Similarity, describe, index_entries
 from tickerloom.llm.jaccard.verification import verified_links
+from tickerloom.llm.prefilter import probably_among
 from tickerloom.llm.tasks import id_and_text, map_batches, shuffle_partitions, text_function
 from tickerloom.runtime import materialize, staged
 
 BLOCK_BYTES = 2 << 20
+# Row numbers have eight bytes, so this many make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_COPIES = 2_000_000
 
 
 def similar_groups(
@@ -47,7 +50,9 @@ def similar_groups(
         rows = materialize(sets.selectExpr("source.doc_id", "size AS n_shingles", "digest", "node"), "set-rows")
         firsts = [F.count("*").alias("count"), F.min("doc_id").alias("first_id"), F.min("node").alias("node")]
         classes = materialize(rows.groupBy("digest").agg(*firsts), "distinct-sets")
-        suspects = _suspects(sets.join(classes.select("node"), "node", "left_semi"))
+        copies = materialize(rows.select("node").join(classes, "node", "left_anti"), "equal-sets")
+        copies = F.broadcast(copies) if copies.count() <= MAX_BROADCAST_COPIES else copies
+        suspects = _suspects(sets.join(copies, "node", "left_anti"))
         suspects = _with_texts(suspects, texts, sizes=sets.groupBy("source").count())
 
     entries = map_batches(suspects, partial(index_entries, similarity=similarity), ENTRIES)
@@ -76,13 +81,15 @@ def _suspects(sets: DataFrame) -> DataFrame:
 
 
 def _with_texts(suspects: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    dealt = texts.withColumn("split", F.spark_partition_id())
+    dealt = probably_among(texts, suspects, "source").withColumn("split", F.spark_partition_id())
     found = spread_join(dealt, suspects, ["source"], spread_by=["split"], sizes=sizes).select("node", "bands", "text")
     return materialize(found.distinct().repartition(shuffle_partitions(found), "node"), "suspect-texts")
 
 
 def _look_up(entries: DataFrame) -> DataFrame:
     """The entries that meet another, with the numbers of ``wholes`` and ``shorts`` that have their signature."""
+    wholes = materialize(entries.where("NOT shortened").select("signature"), "whole-subsets")
+    entries = probably_among(entries, wholes, "signature")
     lists = entries.groupBy("signature").agg(F.count("*").alias("count"), F.count_if("shortened").alias("shorts"))
     lists = materialize(lists.where("count > greatest(shorts, 1)"), "index-lists")
     lengths = lists.selectExpr("signature", "count - shorts AS wholes", "shorts")
