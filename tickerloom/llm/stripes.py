@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.tasks import map_batches, shuffle_partitions
+from tickerloom.llm.tasks import binary_array, map_batches, shuffle_partitions
 from tickerloom.llm.words import (
     hash_spans,
     joined_bytes,
@@ -45,6 +45,8 @@ _PREFIXES_PER_CELL = 4
 _UNSHARDED = -1
 _KEY = ["lang", "prefix", "shard"]
 _STRIPE = "lang string, prefix string, shard int, next map<string, long>"
+# Between tasks a counter travels as its words, joined by spaces, and their 32-bit counts. A map is twice that size.
+_PACKED_STRIPE = "lang string, prefix string, shard int, words string, counts binary"
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def frequent_stripes(texts: DataFrame, longest: int, min_count: int) -> DataFram
     prefixes, found = _Prefixes(0, everything, nothing, nothing, usual_shards=tasks), None
     for length in range(longest):
         shared = context.broadcast(prefixes)
-        partial_stripes = map_batches(texts, partial(_build, prefixes=shared), _STRIPE)
+        partial_stripes = map_batches(texts, partial(_build, prefixes=shared), _PACKED_STRIPE)
         gathered = partial_stripes.repartition(tasks, *_KEY).sortWithinPartitions("prefix", "lang", "shard")
         merged = map_batches(gathered, partial(_merge, min_count=min_count), f"{_STRIPE}, total long, most long")
         stripes = materialize(merged.where(f"total >= {min_count} OR shard <> {_UNSHARDED} OR prefix = ''"), "stripes")
@@ -151,13 +153,15 @@ def _summarise(phrases: DataFrame, length: int) -> _Prefixes:
 
 
 def _build(batches: Iterator[pa.RecordBatch], prefixes: Broadcast) -> Iterator[tuple]:
-    for batch in batches:
+    for batch in filter(len, batches):
         offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        for start, end in pairwise(run_bounds(offsets[:-1] // _CHUNK_BYTES).tolist()):
-            yield _stripes_of(_Chunk(batch[start:end]), prefixes.value)
+        chunks = pairwise(run_bounds(offsets[:-1] // _CHUNK_BYTES).tolist())
+        stripes = pa.concat_batches([_stripes_of(_Chunk(batch[start:end]), prefixes.value) for start, end in chunks])
+        if len(stripes):
+            yield _pack(_add_up(stripes))
 
 
-def _stripes_of(chunk: _Chunk, prefixes: _Prefixes) -> tuple:
+def _stripes_of(chunk: _Chunk, prefixes: _Prefixes) -> pa.RecordBatch:
     """The empty word stands for the end of a piece and for every continuation that cannot be frequent."""
     length, no_word = prefixes.length, len(chunk.vocabulary)
     starts = np.flatnonzero(chunk.room >= length)
@@ -181,37 +185,51 @@ def _stripes_of(chunk: _Chunk, prefixes: _Prefixes) -> tuple:
     owners, words = np.divmod(entries, no_word + 1)
     bounds = run_bounds(owners)
     examples = examples[owners[bounds[:-1]]]
-    return (
+    columns = [
         chunk.languages.take(chunk.language_numbers[starts[examples]]),
         chunk.phrases(starts[examples], length),
         np.where(shard_counts[examples] > 1, shards[examples], _UNSHARDED).astype(np.int32),
         pa.MapArray.from_arrays(bounds, pa.concat_arrays([chunk.vocabulary, pa.array([""])]).take(words), counts),
-    )
+    ]
+    return pa.record_batch(columns, [*_KEY, "next"])
+
+
+def _pack(stripes: pa.RecordBatch) -> tuple:
+    bounds, words, counts = _entries(stripes["next"])
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")
+    return *stripes.select(_KEY).columns, joined, binary_array(counts.astype("<i4"), bounds)
+
+
+def _unpack(packed: pa.RecordBatch) -> pa.RecordBatch:
+    words = pc.split_pattern(packed["words"], " ")
+    counts = np.frombuffer(b"".join(packed["counts"].to_numpy(zero_copy_only=False)), "<i4").astype(np.int64)
+    return packed.select(_KEY).append_column("next", pa.MapArray.from_arrays(words.offsets, words.values, counts))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[tuple]:
     """Stripes arrive sorted by their key, so only the last one of a batch is held over."""
     held = []
     for batch in filter(len, batches):
-        merged = _add_up(pa.concat_batches([*held, batch]))
+        merged = _add_up(pa.concat_batches([*held, _unpack(batch)]))
         held = [merged[-1:]]
         yield _finish(merged[:-1], min_count)
     yield from (_finish(last, min_count) for last in held)
 
 
 def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """The elementwise sum of each run of stripes with one key."""
-    runs = run_bounds(*(stripes[name].dictionary_encode().indices.to_numpy() for name in _KEY))
+    """The elementwise sum of the stripes of each key, in the order in which the keys first appear."""
+    keys = 0
+    for name in _KEY:
+        keys = number_values(keys * len(stripes) + stripes[name].dictionary_encode().indices.to_numpy())
     bounds, words, counts = _entries(stripes["next"])
     words = words.dictionary_encode()
-    owners = np.repeat(np.arange(len(runs) - 1), np.diff(bounds[runs]))
-    # Numbers go by first appearance, so the sums stay in the order of their stripes.
-    slots = number_values(owners * len(words.dictionary) + words.indices.to_numpy())
-    sums, examples = np.zeros((2, slots.max() + 1), np.int64)
-    np.add.at(sums, slots, counts)
-    examples[slots] = np.arange(len(slots))
-    summed = pa.MapArray.from_arrays(run_bounds(owners[examples]), words.take(examples).dictionary_decode(), sums)
-    return pa.record_batch([*stripes.select(_KEY).take(runs[:-1]).columns, summed], schema=stripes.schema)
+    slots = np.repeat(keys, np.diff(bounds)) * len(words.dictionary) + words.indices.to_numpy()
+    order = np.argsort(slots)
+    firsts = run_bounds(slots[order])[:-1]
+    owners, numbers = np.divmod(slots[order[firsts]], len(words.dictionary))
+    sums = np.add.reduceat(counts[order], firsts)
+    summed = pa.MapArray.from_arrays(run_bounds(owners), words.dictionary.take(numbers), sums)
+    return stripes.select(_KEY).take(np.unique(keys, return_index=True)[1]).append_column("next", summed)
 
 
 def _finish(stripes: pa.RecordBatch, min_count: int) -> tuple:
