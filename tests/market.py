@@ -1,6 +1,8 @@
 """A tiny market that a test fills by hand. All tickers, labels, figures and broken bodies are made up."""
 
 import json
+import os
+import uuid
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import date, datetime
@@ -127,6 +129,13 @@ def explained(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Make a file unreadable but keep its size and time, so that only a job that opens it can fail."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Market:
     """A landing area in which every feed starts empty, and an empty warehouse."""
 
@@ -157,5 +166,10 @@ class Market:
     def stored(self, table: tables.Table, *columns: str) -> list[tuple]:
         return rows_of(self.warehouse.read(table), *columns)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL in which ``@`` stands for this market's own prefix of the namespaces."""
+        catalog = self.warehouse.catalog or self.warehouse.attach(f"test_{uuid.uuid4().hex}_")
+        return self.spark.sql(statement.replace("@", catalog.prefix))
+
     def folders(self, table: tables.Table) -> set[str]:
         return set(self.warehouse.snapshot().tables[table.name].folders)

@@ -26,13 +26,20 @@ def test_a_warehouse_is_set_up_filled_updated_and_queried(spark, run, data_root,
     assert counts["inserted"] >= counts["updated_tickers"] > 0
     assert "2025-11-04" in run("sql", "SELECT max(date) FROM raw.daily_price_history")
     assert "cash_indirect" in run("status")
-    assert [path.rpartition("/")[2] for path in run("compact").split()] == ["000000000001.json", "000000000002.json"]
+    run("sql", "INSERT INTO raw.ic_quarter (ticker, year, quarter) VALUES ('NOBODY', 2024, 1)")
+    assert json.loads(run("run", "review_sql_inserts")) == {"quarantined_rows": 1}
 
     ticker = spark.table("raw.daily_price_history").first().ticker
     run("query", "latest_prices", "--ticker", ticker, "--output", tmp_path / "latest")
     assert {row.ticker for row in spark.read.parquet(str(tmp_path / "latest")).collect()} == {ticker}
 
 
+def test_stored_documents_answer_a_question_from_the_command_line(spark, run, tmp_path):
+    run("run", "store_price_documents")
+    run("ask", "prices", "totalVolume", "--where", "totalVolume", ">=", "5e4", "--where", "date", "--output", tmp_path / "a")
+    assert spark.read.parquet(str(tmp_path / "a")).selectExpr("min(number_value)").first()[0] >= 50_000
+
+
 def test_publishing_needs_a_database(run):
     with pytest.raises(SystemExit, match="jdbc.url"):
         run("publish")

@@ -6,7 +6,18 @@ import pytest
 
 from tests.market import Market, annual, bar, quarter, quote, quotes, rows_of, statement
 from tickerloom.operators.checks import RuleViolationError
-from tickerloom.plans import archives, cleaning, companies, constraints, datasets, pending, rebuild, statements, updates
+from tickerloom.plans import (
+    archives,
+    cleaning,
+    companies,
+    constraints,
+    datasets,
+    documents,
+    pending,
+    rebuild,
+    statements,
+    updates,
+)
 from tickerloom.queries import quarterly
 from tickerloom.sources import feeds
 from tickerloom.streaming.prices import NEWEST_POLLS
@@ -61,6 +72,25 @@ def test_removing_a_company_removes_its_facts_and_nothing_else(market, monkeypat
     assert market.stored(tables.RATIOS, "ticker") == [(None,), ("gone",)]
 
 
+def test_removing_a_company_takes_its_documents_and_leaves_the_others_as_they_were(market):
+    market.list_companies("AAA", "GONE")
+    list_on_exchange(market, "AAA")
+    first, second = datetime(2025, 1, 1), datetime(2025, 2, 2)
+    for close, fetched_at in enumerate((first, second)):
+        for ticker in ("AAA", "GONE"):
+            market.land(feeds.QUOTE_RESPONSES, quotes(ticker, "backfill", {"priceClose": close}, fetched_at=fetched_at))
+            market.land(feeds.STATEMENT_RESPONSES, quarter(ticker, 2024, 1, data=f"[{close}]", fetched_at=fetched_at))
+        archives.merge_price_documents(market.context)
+    archives.merge_refetched_quarters(market.context)
+    documents.store_quarterly_documents(market.context)
+
+    companies.remove_delisted(market.context)
+    left = archives.read_price_documents(market.warehouse)
+    assert rows_of(left, "ticker", "data", "inserted_at") == [("AAA", '[{"priceClose": 1}]', first)]
+    assert market.stored(tables.QUARTERLY) == [("AAA", 2024, 1, "[1]", second)]
+    assert rows_of(market.sql("SELECT ticker, to_json(document) FROM @documents.quarterly")) == [("AAA", "[1]")]
+
+
 def test_a_failed_ticker_is_recorded_and_loaded_by_a_later_run(market):
     market.list_companies("AAA", "BBB", "CCC")
     body = statement(("inventory", {2020: 1}))

@@ -15,7 +15,8 @@ REPORTS = """
     pending_tickers preview_quotes price_gaps price_high_water_mark price_source_reconciliation quarter_grid
     quarterly_annual_reconciliation quote_lookup ratio_report_layout route_cash_flow serialize_statements
     statement_hierarchy statement_matrix statement_restatements statement_rollup suspect_bars trailing_four_quarters
-    unknown_labels vendor_ratio_reconciliation price_risk industry_price_index ratio_backtest
+    unknown_labels vendor_ratio_reconciliation price_risk industry_price_index ratio_backtest price_indicators
+    strength_screen
 """.split()
 
 

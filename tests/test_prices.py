@@ -6,13 +6,13 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.market import bar, quote, quotes, rows_of
+from tests.market import bar, quote, quotes, rows_of, spoil_unnoticed
 from tickerloom.plans import archives, cleaning, ledger, prices, quarantine, setup
 from tickerloom.queries import prices as queries
 from tickerloom.settings import Settings
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.warehouse import tables
-from tickerloom.warehouse.store import PRICE_PERIOD_SETTING
+from tickerloom.warehouse.tables import PRICE_PERIOD_SETTING
 
 
 def by_day(rows, *columns) -> dict:
@@ -106,24 +106,24 @@ def test_polls_refresh_only_close_and_volume(market):
         ("AAA", 1, 2, 100, 1),
         ("BBB", 3, None, 5, 2),
     ]
-    assert result.counts == {"updated_tickers": 2, "new_responses": 4}
-    assert prices.apply_polls(market.context).counts == {"updated_tickers": 0, "new_responses": 0}
-    assert market.stored(tables.PRICES) == rows_of(result.rows, *tables.PRICES.columns)
+    assert result.counts == {"updated_tickers": 2, "new_files": 2}
+    assert prices.apply_polls(market.context).counts == {"updated_tickers": 0, "new_files": 0}
+    assert market.stored(tables.PRICES) == rows_of(result.rows, *tables.TRACED_PRICES.columns)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 9])
-def test_a_days_update_parses_only_new_responses_and_rewrites_only_that_day(market, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(ledger, "MAX_BROADCAST_RESPONSES", broadcast_limit)
+def test_a_days_update_opens_only_new_files_and_rewrites_only_that_day(market):
     market.list_companies("AAA")
     market.store(tables.PRICES, *[bar("AAA", day, 1.0) for day in ("2025-01-02", "2025-10-31", "2025-11-04")])
     market.land(QUOTE_RESPONSES, quotes("NEW", "today", quote("2025-11-04", 4)), quotes("AAA", "today", quote("2025-11-03", 2)))
     prices.apply_polls(market.context)
     before = market.folders(tables.PRICES)
+    for path in market.folder.glob("quote_payloads.parquet/*"):
+        spoil_unnoticed(path)
 
     market.list_companies("NEW")
     market.land(QUOTE_RESPONSES, quotes("AAA", "today", quote("2025-11-04", 3)))
     result = prices.apply_polls(market.context)
-    assert result.counts["new_responses"] == 2 and rows_of(result.rows.where("polls > 0"), "close") == [(3,), (4,)]
+    assert result.counts["new_files"] == 1 and rows_of(result.rows.where("polls > 0"), "close") == [(3,), (4,)]
     assert [folder.rpartition("=")[2] for folder in before ^ market.folders(tables.PRICES)] == ["2025-11-04"] * 2
 
 
@@ -134,7 +134,7 @@ def test_a_quote_from_after_the_run_date_waits_for_its_day(market):
     assert rows_of(prices.catch_up_prices(market.context).rows, "close") == [(1,), (2,)]
     later = replace(market.context, settings=Settings(date(2025, 11, 6)))
     assert rows_of(prices.catch_up_prices(later).rows, "close") == [(1,), (2,), (3,)]
-    assert prices.catch_up_prices(later).counts == {"new_responses": 0}
+    assert prices.catch_up_prices(later).counts == {"new_files": 0}
 
 
 def test_a_misspelled_company_blocks_no_price_job_and_gets_its_bars_once_cleaned(market):
@@ -161,7 +161,9 @@ def test_filling_holes_never_touches_a_stored_bar(market):
     assert prices.fill_price_holes(market.context).rows.where("added").count() == 0
 
 
-def test_price_documents_do_not_depend_on_batching(market):
+@pytest.mark.parametrize("broadcast_limit", [0, 9])
+def test_price_documents_do_not_depend_on_batching(market, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_RESPONSES", broadcast_limit)
     responses = [
         quotes("AAA", "backfill", quote("2025-01-02", seq), ingest_seq=seq, fetched_at=datetime(2025, 10, 9 - seq))
         for seq in (1, 2, 2, 3)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.market import annual, bar, quote, quotes, rows_of, statement, tick
-from tickerloom.plans import maintenance
+from tickerloom.plans import archives
 from tickerloom.plans.context import Context
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES, STATEMENT_RESPONSES
 from tickerloom.sources.landing import LandingArea
@@ -119,7 +119,7 @@ def test_a_replay_streams_a_folder_in_place_and_splits_a_single_file(spark, mark
 
 
 def test_a_batch_of_statements_rewrites_nothing_until_the_versions_are_folded(market, monkeypatch):
-    monkeypatch.setattr(maintenance, "MOST_BATCHES", 2)
+    monkeypatch.setattr(archives, "MOST_BATCHES", 2)
     sizes = []
     for value in range(3):
         market.land(STATEMENT_RESPONSES, annual("AAA", 4, statement(("cfo", {2020: value}))))

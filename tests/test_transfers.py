@@ -2,16 +2,15 @@
 
 import math
 import random
-import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, explained, frame, quote, quotes, rows_of, statement, tick
+from tests.market import SETTINGS, TEMPLATE_LINES, annual, bar, frame, quote, quotes, rows_of, statement, tick
 from tickerloom.operators import bundles
-from tickerloom.plans import delivery, fetching, prices, setup
+from tickerloom.plans import delivery, documents, fetching, prices, setup
 from tickerloom.sources import feeds, text_files
 from tickerloom.sources.database import SETTINGS_PREFIX, Database, configured_database, embedded_database
 from tickerloom.sources.fetchers import calling_fetcher, recorded_fetcher
@@ -20,7 +19,7 @@ from tickerloom.sources.landing import FORMATS, LandingArea
 from tickerloom.streaming.prices import LATEST_QUOTE
 from tickerloom.templates import TemplateLine, Templates
 from tickerloom.warehouse import tables
-from tickerloom.warehouse.store import SHARDS_SETTING, Warehouse
+from tickerloom.warehouse.store import Warehouse
 
 
 def test_csv_keeps_every_character_and_tells_null_from_empty(spark, tmp_path):
@@ -154,35 +153,15 @@ def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     assert "made-up" not in repr(database)
 
 
-def test_an_export_is_replaced_by_its_rerun_and_read_by_company(spark, market, tmp_path):
-    market.list_companies("AAA", "BBB", "CCC")
-    market.land(
-        feeds.PRICE_FEED, *[{"ticker": t, "time": datetime(2025, 1, 2), "close": 1.0} for t in ("AAA", "BBB", "CCC")]
-    )
-    location = str(tmp_path / "export")
-    delivery.export_bundles(market.context, location)
-    market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 3, statement(("cfo", {2020: 0.1}))))
-    everything = delivery.export_bundles(market.context, location).rows
-
-    bundle = delivery.read_bundle(spark, location, SETTINGS.run_date, "AAA")
-    assert rows_of(bundle, "section", "period", "label", "value") == [
-        ("cash_flow", "2020", "cfo", 0.1),
-        ("cash_flow", "2020", "sales_receipts", None),
-        ("prices", "02-01-2025", None, None),
-    ]
-    assert re.search(r"PartitionFilters: \[.*part#\d+ = \d+", explained(bundle)) and everything.count() == 5
-    assert all("/2025-11-04/" in path for path in bundle.inputFiles())
-
-
 def test_a_shard_is_written_by_more_tasks_as_it_grows(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    session.conf.set(SHARDS_SETTING, "1")
+    session.conf.set(tables.SHARDS_SETTING, "1")
 
     def files_for(size: int) -> int:
         rows = session.range(size, numPartitions=16).selectExpr("md5(string(id)) AS ticker")
         with Warehouse(session, str(tmp_path), SETTINGS).change() as change:
-            return len(change.replace(delivery.BUNDLES, rows).inputFiles())
+            return len(change.replace(documents.PRICE_JSON, rows).inputFiles())
 
     assert files_for(100) == 1 and files_for(50_000) == 16
 

@@ -1,4 +1,4 @@
-"""All-or-nothing writes, rules in force, branches and the catalog."""
+"""All-or-nothing writes, rules in force and trial warehouses."""
 
 import re
 from datetime import date
@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.market import bar, explained, frame, quarter, rows_of, tick
 from tickerloom.operators.checks import RuleViolationError
-from tickerloom.plans import constraints, inserts, maintenance, setup
+from tickerloom.plans import constraints, inserts, setup
 from tickerloom.plans.context import Context
-from tickerloom.runtime import scratch_folder, staged
+from tickerloom.runtime import scratch_folder, session_settings, staged
 from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
-from tickerloom.warehouse.catalog import publish_views
-from tickerloom.warehouse.store import ConcurrentChangeError
 
 
 def test_a_missing_table_reads_as_empty_with_its_declared_columns(market):
@@ -62,14 +60,11 @@ def test_a_reader_keeps_the_version_that_it_opened(market):
     assert (rows_of(opened), market.stored(tables.COMPANIES, "ticker")) == ([("AAA",)], [("aaa",)])
 
 
-def test_overlapping_changes_conflict_only_on_the_same_table(spark, market):
+def test_changes_of_different_tables_may_overlap(spark, market):
     with market.warehouse.change() as change:
         change.append(tables.COMPANIES, frame(spark, "ticker string", [("AAA",)]))
         market.store(tables.PRICES, bar("AAA", "2025-01-02", 1.0))
-    with pytest.raises(ConcurrentChangeError), market.warehouse.change() as change:
-        change.append(tables.COMPANIES, frame(spark, "ticker string", [("LOSER",)]))
-        market.list_companies("BBB")
-    assert market.stored(tables.COMPANIES, "ticker") == [("AAA",), ("BBB",)]
+    assert market.stored(tables.COMPANIES, "ticker") == [("AAA",)]
     assert len(market.stored(tables.PRICES)) == 1
 
 
@@ -169,48 +164,53 @@ def test_landed_rows_are_inserted_or_refused_one_by_one(market):
 
 def test_a_filter_for_one_day_prunes_partitions(spark, market):
     market.store(tables.PRICES, *[bar("AAA", day, 1.0) for day in ("2024-03-05", "2025-11-03", "2025-11-04")])
-    publish_views(market.warehouse.snapshot(), prefix="pruned_")
-    for prices in (market.warehouse.read(tables.PRICES), spark.table("pruned_raw.daily_price_history")):
+    for prices in (market.warehouse.read(tables.PRICES), market.sql("TABLE @raw.daily_price_history_pruned")):
         for day, partition in [("2024-03-05", "2024-03-01"), ("2025-11-03", "2025-11-03")]:
             one_day = prices.where(f"date = DATE '{day}'")
             assert re.search(rf"PartitionFilters: \[.*part#\d+ = {partition}", explained(one_day)) and one_day.count() == 1
 
 
-def test_a_branch_combines_its_own_writes_with_what_it_inherits(spark, market):
+def test_a_trial_starts_with_the_rows_of_its_seed_and_never_changes_it(spark, market):
     market.store(tables.PRICES, bar("AAA", "2023-01-02", 1.0), bar("AAA", "2024-01-02", 2.0))
-    branch = Context.trial(market.context.landing, market.warehouse.snapshot(), market.context.settings).warehouse
-    with branch.change() as change:
+    trial = Context.trial(market.context.landing, market.warehouse.snapshot(), market.context.settings).warehouse
+    with trial.change() as change:
         change.append(tables.PRICES, frame(spark, tables.PRICES.columns, [bar("BBB", "2023-01-02", 3.0)]))
-        change.merge(
-            tables.PRICES, frame(spark, tables.PRICES.columns, [bar("CCC", "2024-01-02", 4.0)]), lambda _, new: new
-        )
-    assert rows_of(branch.read(tables.PRICES), "close") == [(1,), (3,), (4,)]
+    assert rows_of(trial.read(tables.PRICES), "close") == [(1,), (2,), (3,)]
+    with trial.change() as change:
+        newer = frame(spark, tables.PRICES.columns, [bar("CCC", "2024-01-02", 4.0)])
+        change.merge(tables.PRICES, newer, lambda stored, new: stored.where("close <> 2").unionByName(new))
+    assert rows_of(trial.read(tables.PRICES), "close") == [(1,), (3,), (4,)]
     assert market.stored(tables.PRICES, "close") == [(1,), (2,)]
 
 
-def test_tables_can_be_queried_in_sql(spark, market):
+def test_tables_can_be_queried_in_sql(market):
     setup.set_up_warehouse(market.context)
     market.list_companies("AAA")
     market.store(tables.PRICES, bar("AAA", "2024-01-02", 1.0), bar("AAA", "2025-01-02", 2.0))
     market.store(
         tables.PRICES.with_columns({"ingest_seq": "bigint"}), {**bar("AAA", "2025-01-03", 3.0), "ingest_seq": 7}
     )
-    publish_views(market.warehouse.snapshot(), prefix="test_")
-    newest = "SELECT date, ingest_seq FROM test_raw.daily_price_history WHERE ticker = 'AAA' ORDER BY date DESC LIMIT 2"
-    assert rows_of(spark.sql(newest)) == [(date(2025, 1, 2), None), (date(2025, 1, 3), 7)]
-    assert spark.table("test_analysis_data.companies_list").count() == 1
-    assert spark.table("test_raw.ic_quarter").count() == 0
-
-
-def test_compaction_keeps_the_rows_and_leaves_old_folders_to_retention(market):
-    for day in ("2024-01-02", "2025-01-02", "2025-01-03", "2025-01-06"):
-        market.store(tables.PRICES, bar("AAA", day, 1.0))
-    before = market.stored(tables.PRICES)
-    maintenance.compact_tables(market.context, most_folders=2)
-    snapshot = market.warehouse.snapshot()
-    assert market.stored(tables.PRICES) == before
-    assert len(snapshot.tables[tables.PRICES.name].folders) == 2
-    assert len(maintenance.superseded_folders(snapshot)) == 3
+    newest = "SELECT date, ingest_seq FROM @raw.daily_price_history WHERE ticker = 'AAA' ORDER BY date DESC LIMIT 2"
+    assert rows_of(market.sql(newest)) == [(date(2025, 1, 2), None), (date(2025, 1, 3), 7)]
+    assert market.sql("TABLE @analysis_data.companies_list").count() == 1
+    assert market.sql("TABLE @raw.ic_quarter").count() == 0
+
+
+def test_an_annual_append_numbers_its_rows_without_reading_any_table(spark, market):
+    market.store(tables.BALANCE, {"row_seq": 7000, "ticker": "AAA", "year": 2020})
+    with market.warehouse.change() as change:
+        numbered = change.with_row_seq(tables.INCOME, spark.range(1))
+    assert "Scan parquet" not in explained(numbered) and numbered.first().row_seq > 7000
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    name = "spark.sql.variant.allowDuplicateKeys"
+    first, second = (session_settings(spark, {name: "true"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
 
 
 def test_staged_rows_are_gone_after_their_block_even_if_it_fails(spark):

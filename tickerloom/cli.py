@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.documents import Condition, Question
 from tickerloom.operators.merge import KEPT
 from tickerloom.plans import (
     archives,
@@ -17,10 +18,11 @@ from tickerloom.plans import (
     companies,
     constraints,
     delivery,
+    documents,
     fetching,
     inserts,
     learning,
-    maintenance,
+    onboarding,
     prices,
     quarantine,
     ratios,
@@ -41,8 +43,6 @@ from tickerloom.sources.landing import FILES_PER_BATCH, LandingArea
 from tickerloom.streaming.health import HOURLY_HEALTH
 from tickerloom.streaming.prices import LATEST_QUOTE, PRICE_UPSERT, YEAR_END_CLOSE
 from tickerloom.streaming.statements import STATEMENT_REFRESH
-from tickerloom.warehouse.catalog import publish_views
-from tickerloom.warehouse.manifest import old_manifests
 from tickerloom.warehouse.tables import CORE_TABLES
 
 
@@ -53,6 +53,8 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 JOBS = _by_name(
     updates.update_fundamentals,
     inserts.insert_landed_rows,
+    inserts.review_sql_inserts,
+    onboarding.onboard_symbols,
     companies.update_companies,
     companies.remove_delisted,
     statements.load_balance_sheets,
@@ -64,9 +66,13 @@ JOBS = _by_name(
     statements.refresh_cash_flows,
     ratios.load_ratios,
     ratios.refresh_ratios,
+    ratios.store_panels,
+    ratios.reprice_ratios,
     archives.archive_quarters,
     archives.merge_refetched_quarters,
     archives.merge_price_documents,
+    documents.store_price_documents,
+    documents.store_quarterly_documents,
     prices.backfill_prices,
     prices.fill_price_holes,
     prices.catch_up_prices,
@@ -88,6 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
     context = Context.open(build_session(), arguments.landing, arguments.warehouse, Settings(arguments.run_date))
+    context.warehouse.attach(arguments.prefix)
     arguments.command(context, arguments)
 
 
@@ -97,6 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", required=True, help="folder of the landed feeds")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    parser.add_argument("--prefix", default="", help="for the namespaces, where warehouses share one catalog")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, choices: Mapping[str, Callable] | None = None, shows_rows: bool = False):
@@ -129,13 +137,21 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--pause", type=float, default=0.0, help="seconds that a connection waits between requests")
     add("query", _query, all_queries(), shows_rows=True)
     add("sql", _sql, shows_rows=True).add_argument("statement")
+    ask = add("ask", _ask, shows_rows=True)
+    ask.add_argument("table", choices=documents.DOCUMENT_TABLES)
+    ask.add_argument("paths", nargs="+", help="what to return of each element, such as values[0].value")
+    ask.add_argument(
+        "--where", nargs="+", action="append", default=[], help='a path, then "missing" or a comparison with a JSON value'
+    )
     add("learn", _learn, MODELS, shows_rows=True).add_argument("model_path", help="new folder for the model")
     add("export", _export).add_argument("folder")
     add("restore", _restore, shows_rows=True).add_argument("folder")
+    changes = add("changes", _changes, shows_rows=True)
+    changes.add_argument("folder")
+    changes.add_argument("--since", required=True, type=date.fromisoformat, help="the run date of the earlier export")
     add("export-ratios", _export_ratios).add_argument("folder")
     add("import-ratios", _import_ratios).add_argument("folder")
     add("publish", _publish).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
-    add("compact", _compact)
     add("status", _status)
     return parser
 
@@ -143,7 +159,6 @@ def build_parser() -> argparse.ArgumentParser:
 def _set_up(context: Context, _: argparse.Namespace) -> None:
     """create the namespaces and tables; safe to repeat"""
     setup.set_up_warehouse(context).rows.show(truncate=False)
-    publish_views(context.warehouse.snapshot())
 
 
 def _import(context: Context, arguments: argparse.Namespace) -> None:
@@ -188,11 +203,17 @@ def _query(context: Context, arguments: argparse.Namespace) -> None:
 
 
 def _sql(context: Context, arguments: argparse.Namespace) -> None:
-    """run Spark SQL over the current tables"""
-    publish_views(context.warehouse.snapshot())
+    """run a Spark SQL query or insert on the tables"""
     _deliver(context.spark.sql(arguments.statement), arguments)
 
 
+def _ask(context: Context, arguments: argparse.Namespace) -> None:
+    """return any paths of the matching elements of the stored JSON documents"""
+    conditions = [Condition(*words[:2], *map(json.loads, words[2:])) for words in arguments.where]
+    table = documents.DOCUMENT_TABLES[arguments.table]
+    _deliver(documents.ask(context.warehouse, table, Question(arguments.paths, conditions)), arguments)
+
+
 def _learn(context: Context, arguments: argparse.Namespace) -> None:
     """train a model, save it and apply it"""
     _deliver(_report(MODELS[arguments.name](context, arguments.model_path)), arguments)
@@ -200,7 +221,13 @@ def _learn(context: Context, arguments: argparse.Namespace) -> None:
 
 def _export(context: Context, arguments: argparse.Namespace) -> None:
     """export each company's statements and prices"""
-    delivery.export_bundles(context, arguments.folder)
+    _report(delivery.export_bundles(context, arguments.folder))
+
+
+def _changes(context: Context, arguments: argparse.Namespace) -> None:
+    """list the rows that differ between an earlier export and that of the run date"""
+    dates = arguments.since, context.settings.run_date
+    _deliver(delivery.export_changes(context.spark, arguments.folder, *dates), arguments)
 
 
 def _restore(context: Context, arguments: argparse.Namespace) -> None:
@@ -226,13 +253,6 @@ def _publish(context: Context, arguments: argparse.Namespace) -> None:
         delivery.publish_table(context, database, TABLES[label])
 
 
-def _compact(context: Context, _: argparse.Namespace) -> None:
-    """gather small folders, and list the folders and manifests that are no longer used"""
-    maintenance.compact_tables(context)
-    snapshot = context.warehouse.snapshot()
-    print(*maintenance.superseded_folders(snapshot), *old_manifests(snapshot.root), sep="\n")
-
-
 def _status(context: Context, _: argparse.Namespace) -> None:
     """show the size of each table"""
     rebuild.summarize(context.warehouse.snapshot()).show()

@@ -16,6 +16,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """A path with its scheme and from the root, for readers that would resolve it otherwise than Spark's do."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
@@ -23,6 +27,11 @@ class Folder:
         """The last components of the paths that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def relative_paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder."""
+        levels = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-levels:]) for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of ``names(pattern)``, without fetching the others."""
         matches = self._matches(pattern)
@@ -53,6 +62,13 @@ class Folder:
             error = FileExistsError if self._files.exists(final) else OSError
             raise error(f"could not create {self.path(name)}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._resolve(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
+            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+
     def remove(self) -> None:
         """Delete the folder with all its content. Only for scratch folders that the caller has just made."""
         self._files.delete(self._hadoop_path(self.location), True)

@@ -140,8 +140,8 @@ def score(standardised: DataFrame, profiles: DataFrame, scales: dict[str, Scale]
             for _, rows in batch.groupby(["peer_group", np.arange(len(batch)) // rows_per_solve]):
                 yield score_group(rows)
 
-    cores = standardised.sparkSession.sparkContext.defaultParallelism
-    scored = salted_join(standardised, profiles, "peer_group", "inner", spread_by=["ticker"], salts=cores).mapInPandas(
+    dealt = salted_join(standardised, profiles, "peer_group", "inner", ["ticker"], rows_per_salt=rows_per_solve)
+    scored = dealt.mapInPandas(
         score_batches,
         "ticker string, year int, industry_name string, values array<double>,"
         " ratios_known int, score double, worst int, deviation double, expected double",

@@ -17,6 +17,13 @@ from tickerloom.templates import CASH_DIRECT, CASH_FLOWS, CASH_INDIRECT, RATIO,
 
 CASH_FLOW_SECTION, PRICE_SECTION = "cash_flow", "prices"
 
+BUNDLE_KEY = ("ticker", "section", "ordinal", "period")
+BUNDLE_COLUMNS = {
+    **{"ticker": "string", "section": "string", "ordinal": "int", "period": "string", "label": "string"},
+    **dict.fromkeys(("value", "open", "high", "low", "close"), "double"),
+    "volume": "bigint",
+}
+
 
 def to_sections(sheets_and_bars: DataFrame, templates: Templates) -> DataFrame:
     """Bundle rows from a mix of sheets, which give one for each template line, and bars, which have no statement."""
@@ -57,6 +64,25 @@ def from_sections(bundles: DataFrame, templates: Templates) -> DataFrame:
     return union_all([lines, bars]).select("ticker", "table_name", "item", "year", "date", "value", *BAR_VALUES)
 
 
+def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The bundle rows that were added, removed or changed, with their old and new label and value (or close).
+
+    Any differing column makes a change, and null equals only null.
+    """
+    content = F.struct(*[name for name in BUNDLE_COLUMNS if name not in BUNDLE_KEY])
+    old, new = (rows.select(*BUNDLE_KEY, content.alias(side)) for rows, side in ((earlier, "old"), (later, "new")))
+    return (
+        old.join(new, list(BUNDLE_KEY), "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            *BUNDLE_KEY,
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            *[f"{side}.label AS {side}_label" for side in ("old", "new")],
+            *[f"IF(section = '{PRICE_SECTION}', {side}.close, {side}.value) AS {side}_value" for side in ("old", "new")],
+        )
+    )
+
+
 def from_ratio_reports(reports: DataFrame, templates: Templates) -> DataFrame:
     """One row per ticker and year with any ratio, and a column per ratio. Lines are known by their label alone.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import all_that_apply
 from tickerloom.functions.numbers import is_digits, parse_year, within
 from tickerloom.functions.text import normal_ticker
-from tickerloom.operators.frames import union_tagged
+from tickerloom.operators.frames import salted_join, union_tagged
 
 PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key"
@@ -85,9 +85,10 @@ def rejected_values(feed: DataFrame, required: Collection[str], length_limits: M
 def violating_rows(rows: DataFrame, key: Sequence[str], companies: DataFrame, years: range) -> DataFrame:
     """One row per row and ``rule`` that it breaks: the primary ``key``, the company list or the year range."""
     whole_key = F.struct(*key).alias("whole_key")
+    keyed, named = rows.select("*", whole_key), rows.where("ticker IS NOT NULL")
     by_rule = {
-        PRIMARY_KEY: rows.select("*", whole_key).join(bad_keys(rows, key).select(whole_key), "whole_key", "left_semi"),
-        FOREIGN_KEY: rows.where("ticker IS NOT NULL").join(companies, "ticker", "left_anti"),
+        PRIMARY_KEY: salted_join(keyed, bad_keys(rows, key).select(whole_key), "whole_key", "left_semi", rows.columns),
+        FOREIGN_KEY: salted_join(named, companies.select("ticker"), "ticker", "left_anti", rows.columns),
         YEAR_RANGE: rows.where(~within("year", years)),
     }
     return union_tagged("rule", {rule: broken.select(*rows.columns) for rule, broken in by_rule.items()})
@@ -117,12 +118,22 @@ def offending_tickers(rows: DataFrame, rules: Collection[str], companies: DataFr
 
 
 def require_rules(
-    name: str, rows: DataFrame, key: Sequence[str], rules: Collection[str], companies: DataFrame, years: range
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    rules: Collection[str],
+    companies: DataFrame,
+    years: range,
+    others: DataFrame | None = None,
 ) -> None:
-    """Raise ``RuleViolationError``, with an example, if these rows of the table ``name`` break a rule."""
+    """Raise ``RuleViolationError``, with an example, if these rows of the table ``name`` break a rule.
+
+    The table's ``others`` are not checked again, only searched for the keys of these rows.
+    """
     keys = rows.select(*key)
+    taken = keys.limit(0) if others is None else others.select(*key).join(keys, list(key), "left_semi")
     finders = {
-        PRIMARY_KEY: lambda: bad_keys(keys, key),
+        PRIMARY_KEY: lambda: bad_keys(keys.union(taken), key),
         FOREIGN_KEY: lambda: keys.select("ticker").distinct().dropna().join(companies, "ticker", "left_anti"),
         YEAR_RANGE: lambda: periods_out_of_range(keys, years),
         TEXT_LENGTH: lambda: rows.where(has_long_text(rows)).select(*key),

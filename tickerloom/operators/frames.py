@@ -12,6 +12,20 @@ Columns = Mapping[str, str]
 """A schema: column names and their SQL types, in order."""
 
 SALTS = 64
+ROWS_PER_SALT = 100_000
+# The broadcast of hot keys has at most this many. A key that is not among them has at most one in this many rows.
+MAX_HOT_KEYS = 50_000
+
+# Make Spark put a Bloom filter of a join's smaller side on the scan of the other, whatever their sizes. The filter has
+# 8 MB. It lets about one stranger in fifty pass at eight million keys, more beyond, and the join itself stays exact.
+RUNTIME_FILTER_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(8 * 8 << 20),
+}
 
 
 def ddl(columns: Columns) -> str:
@@ -44,21 +58,52 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def on_all_cores(documents: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``documents`` out if the ``scan`` that they come from has fewer splits than the cluster has cores.
+
+    JSON bodies compress about twentyfold, so a few splits can hide minutes of parsing. A large feed is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if scan.rdd.getNumPartitions() < cores else documents
+
+
 def salt(spread_by: Sequence[str], salts: int = SALTS) -> Column:
     """A number below ``salts`` that tells the rows of a hot key apart, if the columns ``spread_by`` vary among them."""
     return F.pmod(F.hash(*spread_by), F.lit(salts))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str, spread_by: Sequence[str], salts: int = SALTS
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, sending the rows of each key to ``salts`` tasks.
+def salted_sides(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    sizes: DataFrame | None = None,
+    rows_per_salt: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt``, of which a key gets as many as its ``rows`` call for. Null is a key too.
 
-    The columns ``spread_by`` must vary among the rows of a hot key. The lookup is repeated once per salt.
+    Only the ``lookup`` rows of hot keys are repeated. The columns ``spread_by`` must vary among the rows of such a key.
+    ``sizes`` has each key's ``count`` of rows; without it, the keys of ``rows`` are read once more.
     """
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    share, whole_key = rows_per_salt or ROWS_PER_SALT, F.struct(*keys)
+    large = (rows.groupBy(*keys).count() if sizes is None else sizes).where(F.col("count") > share)
+    hot = large.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hot.select(whole_key.alias("hot_key"), F.ceil(F.col("count") / share).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, whole_key == F.col("hot_key"), "left").withColumn("salt", value).drop("hot_key", "salts")
+
+    return salted(rows, F.pmod(F.hash(*spread_by), salts)), salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str, spread_by: Sequence[str], **sizing
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per key, dealing hot keys over tasks as ``salted_sides`` does."""
     keys = [key] if isinstance(key, str) else key
-    return rows.withColumn("salt", salt(spread_by, salts)).join(repeated, [*keys, "salt"], how).drop("salt")
+    dealt, repeated = salted_sides(rows, lookup, keys, spread_by, **sizing)
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def lookup_join(

@@ -1,6 +1,6 @@
 """Keyed writes as set operations: deduplication, upsert, insert-if-absent and replacement by company."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,14 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str] | None = None,
     version: str | None = None,
+    only_if: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target``; both have one row per key. ``action`` tells what happened to each row.
 
     A new key is inserted whole, with nulls in columns that the source lacks. A known key takes the ``update`` columns
-    (by default all that the source has), nulls included. With a ``version`` column it does so only if the source's
-    version is greater or the target has none, which makes late and repeated batches harmless.
+    (by default all that the source has), nulls included. With a ``version`` column it does so unless the target's
+    version is greater, which makes late and repeated batches harmless. The columns of ``only_if`` instead follow their
+    own SQL conditions on the ``old`` and the ``new`` row.
     """
     stored = [name for name in target.columns if name not in keys]
     offered = [name for name in source.columns if name not in keys]
@@ -55,13 +57,15 @@ def upsert(
 
     applies = "new IS NOT NULL"
     if version:
-        applies += f" AND (old.{quoted(version)} IS NULL OR new.{quoted(version)} > old.{quoted(version)})"
+        applies += f" AND (old.{quoted(version)} IS NULL OR new.{quoted(version)} >= old.{quoted(version)})"
     action = f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN {applies} THEN '{UPDATED}' ELSE '{KEPT}' END AS action"
 
     def merged(name: str) -> str:
         old = f"old.{quoted(name)}" if name in stored else "NULL"
         new = f"new.{quoted(name)}" if name in offered else "NULL"
         takes_new = f"action <> '{KEPT}'" if name in update else f"action = '{INSERTED}'"
+        if only_if and name in only_if:
+            takes_new = f"old IS NULL OR {only_if[name]}"
         return f"IF({takes_new}, {new}, {old}) AS {quoted(name)}"
 
     return (

@@ -10,7 +10,6 @@ from tickerloom.functions import ColumnOrName
 from tickerloom.functions.dates import PREVIEW_DAY_FORMAT, day_text, parse_day
 from tickerloom.functions.documents import keep_number_spelling, parse_objects, to_document
 from tickerloom.functions.numbers import format_volume, parse_decimal, parse_volume
-from tickerloom.operators.frames import union_all
 from tickerloom.operators.merge import keep_first, keep_last
 from tickerloom.operators.responses import distinct_usable, usable
 
@@ -25,6 +24,15 @@ BACKFILL, CATCH_UP, TODAY = "backfill", "catch_up", "today"
 # The order in which quotes landed: by response, then by place in the response.
 LANDING_ORDER = ("ingest_seq", "position")
 
+# How versions of a ticker's document make one: the newest body, with the load time of the first.
+COMBINED_VERSIONS = {
+    "data": "max_by(data, last_seq)",
+    "inserted_at": "min_by(inserted_at, first_seq)",
+    "versions": "sum(versions)",
+    "first_seq": "min(first_seq)",
+    "last_seq": "max(last_seq)",
+}
+
 
 def of_request(responses: DataFrame, request: str) -> DataFrame:
     """The responses to one kind of request."""
@@ -78,27 +86,11 @@ def history_documents(responses: DataFrame) -> DataFrame:
 
 def document_versions(responses: DataFrame) -> DataFrame:
     """Per ticker the newest body of distinct ``responses``, the fetch time of the oldest, and their number."""
-    return merge_document_versions(
-        responses.selectExpr(
-            *("ticker", "data", "fetched_at AS inserted_at", "1L AS versions"),
-            *("ingest_seq AS first_seq", "ingest_seq AS last_seq"),
-        )
-    )
-
-
-def merge_document_versions(*parts: DataFrame) -> DataFrame:
-    """Combine the ``document_versions`` of disjoint sets of responses. The order of the parts does not matter."""
-    return (
-        union_all(parts)
-        .groupBy("ticker")
-        .agg(
-            F.max_by("data", "last_seq").alias("data"),
-            F.min_by("inserted_at", "first_seq").alias("inserted_at"),
-            F.sum("versions").alias("versions"),
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-        )
+    versions = responses.selectExpr(
+        *("ticker", "data", "fetched_at AS inserted_at", "1L AS versions"),
+        *("ingest_seq AS first_seq", "ingest_seq AS last_seq"),
     )
+    return versions.groupBy("ticker").agg(*[F.expr(value).alias(name) for name, value in COMBINED_VERSIONS.items()])
 
 
 def polled_bars(responses: DataFrame, complete_only: bool = False) -> DataFrame:
@@ -114,14 +106,22 @@ def polled_bars(responses: DataFrame, complete_only: bool = False) -> DataFrame:
 
 
 def fold_polls(polls: DataFrame) -> DataFrame:
-    """One bar per ticker and day: open, high and low of the first poll, close and volume of the last."""
+    """One bar per ticker and day: open, high and low of the poll it was ``opened_by``, the rest of the last."""
     return polls.distinct().groupBy("ticker", "date").agg(
         *[F.min_by(name, "ingest_seq").alias(name) for name in ("open", "high", "low")],
         *[F.max_by(name, "ingest_seq").alias(name) for name in ("close", "volume")],
+        F.max("ingest_seq").alias("ingest_seq"),
+        F.min("ingest_seq").alias("opened_by"),
         F.count("*").alias("polls"),
     )
 
 
+def deciding_polls(folded: DataFrame) -> DataFrame:
+    """Stand-ins for the first and the last poll of each folded bar. With any further polls, they fold as all would."""
+    both = folded.withColumn("ingest_seq", F.explode(F.array_distinct(F.array("opened_by", "ingest_seq"))))
+    return both.withColumn("position", F.lit(1)).drop("opened_by", "polls")
+
+
 def look_up_day(responses: DataFrame, day: date) -> DataFrame:
     """Every quote of one day, with its fields exactly as the source wrote them."""
     fields = {"date": "date", **{name: PRICE_KEYS[name] for name in ("low", "high", "open")}}

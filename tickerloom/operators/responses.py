@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies, reusable
@@ -62,21 +62,21 @@ def inspect(responses: DataFrame) -> DataFrame:
 def failures_with_recovery(inspected: DataFrame, request: Sequence[str]) -> DataFrame:
     """Each failed response once, with its ``reason`` and whether the same ``request`` was ``recovered`` later.
 
-    The request columns are compared as one struct, in which nulls match nulls.
+    The request columns are compared as one struct, in which nulls match nulls. ``first_of_ticker`` marks one failure
+    of each ticker, so that a plain count of those is a count of tickers.
     """
     keyed = inspected.select("ingest_seq", "problem", F.struct("ticker", *request).alias("asked"))
     failures = keyed.where("problem IS NOT NULL").distinct()
-    last_success = F.expr("max(ingest_seq) FILTER (WHERE problem IS NULL) AS last_success")
-    retried = (
-        keyed.groupBy("asked")
-        .agg(last_success, F.count("problem").alias("failed"))
-        .where("failed > 0 AND last_success IS NOT NULL")
+    requests = keyed.groupBy("asked").agg(
+        F.count("problem").alias("count"),
+        F.expr("min(ingest_seq) FILTER (WHERE problem IS NOT NULL) AS first_failure"),
+        F.expr("max(ingest_seq) FILTER (WHERE problem IS NULL) AS last_success"),
     )
-    return (
-        salted_join(failures, retried, "asked", "left", spread_by=["ingest_seq"])
-        .selectExpr(
-            "ingest_seq", "asked.ticker", "problem AS reason", "coalesce(last_success > ingest_seq, false) AS recovered"
-        )
+    of_ticker = F.min("first_failure").over(Window.partitionBy("asked.ticker"))
+    troubled = requests.where("count > 0").withColumn("first_failure", of_ticker)
+    return salted_join(failures, troubled, "asked", "left", spread_by=["ingest_seq"], sizes=requests).selectExpr(
+        *("ingest_seq", "asked.ticker", "problem AS reason", "coalesce(last_success > ingest_seq, false) AS recovered"),
+        "asked.ticker IS NOT NULL AND ingest_seq = first_failure AS first_of_ticker",
     )
 
 

@@ -26,9 +26,8 @@ _SHEET_KEY = ("ticker", "report_type", "ingest_seq", "year")
 def annual_responses(responses: DataFrame, statements: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:
     """The responses to requests for some annual statements, usable or not."""
     report_types = [REPORT_TYPES[statement] for statement in statements]
-    return responses.where(F.col("report_type").isin(report_types) & (F.col("quarter") == 0)).select(
-        "ticker", "report_type", "ingest_seq", "status", "data"
-    )
+    asked = responses.where(F.col("report_type").isin(report_types) & (F.col("quarter") == 0))
+    return asked.drop("year", "quarter", "fetched_at")
 
 
 def newest_documents(usable_responses: DataFrame, statements: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:

@@ -32,9 +32,10 @@ def distinct_tickers(rows: DataFrame) -> DataFrame:
 def only_tickers(rows: DataFrame, tickers: DataFrame | None) -> DataFrame:
     """The rows of some tickers, or all rows for None.
 
-    Apply it after a feed is reduced to its keys, so that a hot ticker cannot skew the join.
+    Apply it after a feed is reduced to its keys, so that a hot ticker cannot skew the join. Spark can still drop most
+    other tickers at the scan, by a runtime Bloom filter, which it builds only from a side that has a predicate.
     """
-    return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")
+    return rows if tickers is None else rows.join(tickers.where("ticker >= ''"), "ticker", "left_semi")
 
 
 def missing_tickers(companies: DataFrame, *loaded: DataFrame) -> DataFrame:

@@ -13,13 +13,14 @@ from tickerloom.operators.responses import distinct_usable, usable
 from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.ledger import Backlog
-from tickerloom.plans.maintenance import append_versions
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import quarantine_responses, record_failed_tickers
 from tickerloom.runtime import run_together, staged
 from tickerloom.sources import feeds
-from tickerloom.warehouse.store import Tables
-from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, PRICE_DOCUMENTS, QUARTERLY
+from tickerloom.warehouse.store import Change, Tables
+from tickerloom.warehouse.tables import FAILED_STATEMENT_RESPONSES, PRICE_DOCUMENTS, QUARTERLY, Table
+
+MOST_BATCHES = 256
 
 
 def archive_quarters(context: Context) -> JobResult:
@@ -74,14 +75,20 @@ def merge_price_documents(context: Context, responses: DataFrame | None = None)
         backfills = quotes.of_request(responses, quotes.BACKFILL)
         backlog = Backlog(change, "merge_price_documents", backfills)
         versions = quotes.document_versions(distinct_usable(backlog.select(backfills)))
-        run_together(
-            context.spark,
-            lambda: append_versions(change, PRICE_DOCUMENTS, versions, quotes.merge_document_versions),
-            backlog.mark_applied,
-        )
+        run_together(context.spark, lambda: append_versions(change, PRICE_DOCUMENTS, versions), backlog.mark_applied)
     return JobResult(read_price_documents(context.warehouse), {"new_responses": backlog.count})
 
 
 def read_price_documents(stored: Tables) -> DataFrame:
     """One row per ticker: its newest price document, the load time of its first, and the number of versions."""
-    return quotes.merge_document_versions(stored.read(PRICE_DOCUMENTS))
+    return PRICE_DOCUMENTS.combined(stored.read(PRICE_DOCUMENTS))
+
+
+def append_versions(change: Change, table: Table, rows: DataFrame) -> None:
+    """Add a batch to a table whose readers combine the versions of a key, so that a batch costs only its own size.
+
+    Once in ``MOST_BATCHES`` the combination is stored instead, which drops the superseded versions.
+    """
+    change.append(table, rows)
+    if len(change.tables[table.name].folders) > MOST_BATCHES:
+        change.replace(table, table.combined(change.read(table)))

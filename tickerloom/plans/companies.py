@@ -29,7 +29,7 @@ def update_companies(context: Context) -> JobResult:
         merged, rejected = run_together(
             context.spark,
             lambda: change.replace(COMPANIES, upsert(change.read(COMPANIES), incoming, COMPANIES.key)),
-            lambda: quarantine(change, REJECTED_LISTING, eligible.where("problem IS NOT NULL")).count(),
+            lambda: quarantine(change, REJECTED_LISTING, eligible.where("problem IS NOT NULL")),
         )
     return JobResult(merged, {"quarantined_rows": rejected})
 

@@ -24,10 +24,10 @@ class Context:
         return cls(LandingArea(spark, landing), Warehouse(spark, warehouse, settings), settings)
 
     @classmethod
-    def trial(cls, landing: LandingArea, base: Tables | None, settings: Settings) -> "Context":
-        """A context whose warehouse is a new branch of ``base`` in scratch space, or an empty one for None."""
+    def trial(cls, landing: LandingArea, seed: Tables | None, settings: Settings) -> "Context":
+        """A context whose warehouse lies in scratch space and starts with the rows of ``seed``, or empty for None."""
         spark = landing.spark
-        return cls(landing, Warehouse(spark, scratch_folder(spark, "trial"), settings, base), settings)
+        return cls(landing, Warehouse(spark, scratch_folder(spark, "trial"), settings, seed), settings)
 
     @property
     def spark(self) -> SparkSession:

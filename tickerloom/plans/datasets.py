@@ -3,7 +3,8 @@
 Those that take ``tickers`` are restricted to them before any document is flattened.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,14 @@ from tickerloom.operators.sheets import from_panel, to_matrix
 from tickerloom.operators.statements import ANNUAL_STATEMENTS
 from tickerloom.operators.tickers import distinct_tickers, exchange_tickers, only_tickers
 from tickerloom.plans.context import Context
+from tickerloom.plans.newest import newest_candidates
 from tickerloom.sources import feeds
 from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, INCOME, RATIO
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Tables
 
+PANELS = ("supplied", "income", "statements", "prices")
+
 
 def company_tickers(context: Context) -> DataFrame:
     """Each company of the stored list once, spelled as feeds are matched."""
@@ -78,7 +82,28 @@ def statement_sheets(
     context: Context, names: Sequence[str] = ANNUAL_STATEMENTS, tickers: DataFrame | None = None
 ) -> DataFrame:
     """Those responses fitted to their templates. A direct cash flow counts only where there is no indirect one."""
-    sheets = statements.fit_to_templates(statement_documents(context, names, tickers), context.landing.templates)
+    return _fitted(context, statement_documents(context, names, tickers), names)
+
+
+@contextmanager
+def statement_candidates(
+    context: Context, names: Sequence[str] = ANNUAL_STATEMENTS, tickers: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The ``newest_candidates`` for the named annual statements."""
+    located = statements.annual_responses(context.landing.locate(feeds.STATEMENT_RESPONSES), names)
+    with newest_candidates(located, ["ticker", "report_type"], tickers) as candidates:
+        yield candidates
+
+
+@contextmanager
+def newest_sheets(context: Context, names: Sequence[str], tickers: DataFrame) -> Iterator[DataFrame]:
+    """``statement_sheets`` for the length of a block, at a cost that follows the tickers and not their refetches."""
+    with statement_candidates(context, names, tickers) as candidates:
+        yield _fitted(context, statements.newest_documents(candidates, names), names)
+
+
+def _fitted(context: Context, documents: DataFrame, names: Sequence[str]) -> DataFrame:
+    sheets = statements.fit_to_templates(documents, context.landing.templates)
     return statements.prefer_indirect(sheets) if CASH_DIRECT in names else sheets
 
 
@@ -116,13 +141,18 @@ def supplied_ratios(context: Context, tickers: DataFrame | None = None) -> DataF
 
 def aligned_inputs(context: Context, needed: Input = Input.ALL, tickers: DataFrame | None = None) -> DataFrame:
     """The supplied ratios with the ``needed`` inputs of the same ticker and year. Other feeds are not read."""
-    settings, panels = context.settings, []
+    return ratio_inputs.align_on_year(*input_panels(context, needed, tickers).values())
+
+
+def input_panels(context: Context, needed: Input = Input.ALL, tickers: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The supplied ratios and then the ``needed`` inputs, by their names in ``PANELS``."""
+    settings, panels = context.settings, {"supplied": supplied_ratios(context, tickers)}
     if Input.INCOME in needed:
-        panels.append(ratio_inputs.income_inputs(income_panel(context, tickers)))
+        panels["income"] = ratio_inputs.income_inputs(income_panel(context, tickers))
     if names := [BALANCE] * (Input.BALANCE in needed) + [*CASH_FLOWS] * (Input.CASH_FLOW in needed):
         reported = statement_panel(context, names, ratio_inputs.BALANCE_ITEMS + ratio_inputs.CASH_FLOW_ITEMS, tickers)
-        panels.append(ratio_inputs.statement_inputs(reported, settings.par_value))
+        panels["statements"] = ratio_inputs.statement_inputs(reported, settings.par_value)
     if Input.PRICES in needed:
         closes = only_tickers(prices.year_end_closes(price_history(context)), tickers)
-        panels.append(ratio_inputs.price_inputs(closes, settings.price_unit))
-    return ratio_inputs.align_on_year(supplied_ratios(context, tickers), *panels)
+        panels["prices"] = ratio_inputs.price_inputs(closes, settings.price_unit)
+    return panels

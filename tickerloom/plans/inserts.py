@@ -1,4 +1,4 @@
-"""Inserting landed rows as they are, and refusing one by one those that would break a rule of their table."""
+"""Taking landed or SQL-inserted rows as they are, and refusing one by one those that break a rule of their table."""
 
 from functools import partial
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import first_that_applies
+from tickerloom.functions.documents import to_document
 from tickerloom.functions.numbers import within
 from tickerloom.operators.checks import FOREIGN_KEY, QUARTERS, YEAR_RANGE, has_long_text
-from tickerloom.operators.frames import lookup_join, union_all
+from tickerloom.operators.frames import empty_frame, lookup_join, union_all
 from tickerloom.operators.merge import absent_from, drop_redeliveries
 from tickerloom.operators.quarterly import quarterly_responses
 from tickerloom.operators.responses import without_problem
@@ -19,7 +20,15 @@ from tickerloom.plans.setup import FIXED_TABLES, enforce_fixed_rules
 from tickerloom.runtime import materialize, run_together
 from tickerloom.sources import feeds
 from tickerloom.warehouse.store import Change
-from tickerloom.warehouse.tables import COMPANIES, PRICES, QUARTERLY, REFUSED_INSERTS, Table
+from tickerloom.warehouse.tables import (
+    COMPANIES,
+    CORE_TABLES,
+    PRICES,
+    QUARTERLY,
+    REFUSED_INSERTS,
+    REFUSED_SQL_ROWS,
+    Table,
+)
 
 INSERTED, DUPLICATE = "inserted", "duplicate"
 
@@ -44,28 +53,54 @@ def insert_landed_rows(context: Context) -> JobResult:
         )
         outcomes = union_all([of_companies, *of_facts])
         quarantined = quarantine(change, REFUSED_INSERTS, outcomes.where(F.col("outcome") != INSERTED))
-    return JobResult(outcomes, {"quarantined_rows": quarantined.count()})
+    return JobResult(outcomes, {"quarantined_rows": quarantined})
+
+
+def review_sql_inserts(context: Context) -> JobResult:
+    """Hold the rows that SQL has inserted to the rules in force, which Spark cannot check, and quarantine offenders.
+
+    The others are filed into their partitions. Of several rows with one key, a stored one wins, then the first to be
+    inserted. Returns the refused rows as JSON, each with its ``outcome``.
+    """
+    refused = [empty_frame(context.spark, REFUSED_SQL_ROWS.columns)]
+    with context.warehouse.change() as change:
+        for table in filter(change.rules, CORE_TABLES):
+            stored, loose = change.read_apart(table)
+            for inserted in loose:
+                arrival = F.expr("struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index)")
+                judged = _judged(change, table, inserted.withColumn("arrival", arrival), stored, "arrival")
+                accepted = judged.where(F.col("outcome") == INSERTED).select(inserted.columns).drop("row_seq")
+                change.append(table, accepted, for_loose_rows=True)
+                content = to_document(F.struct(inserted.columns)).alias("content")
+                place = [F.col("arrival.file_name").alias("file"), "arrival.row_index"]
+                offenders = judged.where(F.col("outcome") != INSERTED)
+                refused.append(offenders.select(*place, F.lit(table.label).alias("table_name"), "outcome", content))
+        quarantined = quarantine(change, REFUSED_SQL_ROWS, union_all(refused))
+    return JobResult(union_all(refused), {"quarantined_rows": quarantined})
 
 
 def _insert(change: Change, table: Table, landed: DataFrame) -> DataFrame:
     offered = drop_redeliveries(landed.select("ingest_seq", *table.columns))
-    judged = materialize(_with_broken_rule(change, table, offered), "offered-rows")
-    firsts = judged.where("broken_rule IS NULL").groupBy(*table.key).agg(F.min("ingest_seq").alias("ingest_seq"))
-    winners = materialize(absent_from(change.read(table), firsts, table.key).select("ingest_seq"), "new-keys")
-    change.append(table, judged.join(winners, "ingest_seq", "left_semi").select(*table.columns))
-    return judged.join(winners.withColumn("won", F.lit(INSERTED)), "ingest_seq", "left").select(
-        F.lit(table.label).alias("table_name"),
-        "ingest_seq",
-        "ticker",
-        F.coalesce("broken_rule", "won", F.lit(DUPLICATE)).alias("outcome"),
-    )
+    judged = _judged(change, table, offered, change.read(table), "ingest_seq")
+    change.append(table, judged.where(F.col("outcome") == INSERTED).select(*table.columns))
+    return judged.select(F.lit(table.label).alias("table_name"), "ingest_seq", "ticker", "outcome")
+
+
+def _judged(change: Change, table: Table, offered: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+    """The ``offered`` rows with their ``outcome``. No two of them have the same ``order``."""
+    checked = materialize(_with_broken_rule(change, table, offered), "offered-rows")
+    firsts = checked.where("broken_rule IS NULL").groupBy(*table.key).agg(F.min(order).alias(order))
+    winners = materialize(absent_from(stored, firsts, table.key).select(order), "new-keys")
+    marked = checked.join(winners.withColumn("won", F.lit(INSERTED)), order, "left")
+    return marked.withColumn("outcome", F.coalesce("broken_rule", "won", F.lit(DUPLICATE)))
 
 
 def _with_broken_rule(change: Change, table: Table, rows: DataFrame) -> DataFrame:
     """The first rule that a row breaks by itself, whatever other rows there are."""
     rules = {"required": F.expr(" OR ".join(f"{name} IS NULL" for name in table.key)), "too_long": has_long_text(rows)}
     if YEAR_RANGE in table.rules:
-        rules["out_of_range"] = ~(within("year", change.settings.years) & within("quarter", QUARTERS))
+        has_quarter = within("quarter", QUARTERS) if "quarter" in table.key else F.lit(True)
+        rules["out_of_range"] = ~(within("year", change.settings.years) & has_quarter)
     if FOREIGN_KEY in table.rules:
         companies = change.read(COMPANIES).selectExpr("ticker", "true AS is_company")
         is_small = companies.count() <= MAX_BROADCAST_TICKERS

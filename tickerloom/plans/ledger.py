@@ -1,17 +1,43 @@
 """Remembering the quote responses that a job has applied, so that its daily cost follows what is new."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.merge import absent_from
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, run_together
+from tickerloom.sources.feeds import QUOTE_RESPONSES
+from tickerloom.sources.landing import LandingArea
 from tickerloom.warehouse.store import Change
-from tickerloom.warehouse.tables import applied_responses
+from tickerloom.warehouse.tables import PRICES, applied_responses, files_read, waiting_bars
 
 # Landing numbers have eight bytes, so this many make a broadcast of a few dozen megabytes.
 MAX_BROADCAST_RESPONSES = 2_000_000
 
 
+class Inbox:
+    """What a price job has to look at: the ``responses`` of the files that are new to it, and its ``waiting`` bars.
+
+    A file is new again if it has changed, or if the price table has been replaced since the job read it.
+    """
+
+    def __init__(self, change: Change, landing: LandingArea, job: str):
+        self._change, self._job = change, job
+        origin = change.tables[PRICES.name].origin if PRICES.name in change.tables else ""
+        self._landed = landing.files(QUOTE_RESPONSES).withColumn("origin", F.lit(origin))
+        new = absent_from(change.read(files_read(job)), self._landed, self._landed.columns).select("file")
+        self.files = [file for (file,) in new.collect()]
+        self.responses = landing.read(QUOTE_RESPONSES, self.files)
+        self.waiting = change.read(waiting_bars(job))
+
+    def close(self, waiting: DataFrame) -> None:
+        """Record, as part of the change, that the files have been read and which bars are left for a later run."""
+        records = {files_read: self._landed, waiting_bars: waiting.select(self.waiting.columns).hint("rebalance")}
+        writes = [partial(self._change.replace, table(self._job), rows) for table, rows in records.items()]
+        run_together(self._change.spark, *writes)
+
+
 class Backlog:
     """The responses among the ``due`` ones that a job has not applied yet. Only their landing numbers are read."""
 

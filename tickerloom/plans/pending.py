@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.frames import lookup_join, union_all
+from tickerloom.operators.frames import RUNTIME_FILTER_SETTINGS, salted_sides, union_all
 from tickerloom.operators.merge import absent_from
-from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, missing_tickers, pending_by_loader
+from tickerloom.operators.tickers import MAX_BROADCAST_TICKERS, missing_tickers, pending_by_loader, with_normal_ticker
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.runtime import staged
+from tickerloom.runtime import counting, materialize, session_settings, staged
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Snapshot
 
@@ -37,9 +37,13 @@ class Pending:
         return absent_from(union_all(rows.select("ticker") for rows in dealt_with).distinct(), self.tickers, ["ticker"])
 
     def only_theirs(self, responses: DataFrame) -> DataFrame:
-        """The responses with a pending ticker, however many one of them has."""
-        is_small = self.count <= MAX_BROADCAST_TICKERS
-        return lookup_join(responses, self.tickers, "ticker", "left_semi", ["ingest_seq"], is_small)
+        """The responses with a pending ticker, however many one of them has, of those read from the ``context``."""
+        if self.count <= MAX_BROADCAST_TICKERS:
+            return responses
+        dealt, repeated = salted_sides(with_normal_ticker(responses), self.tickers, ["ticker"], ["ingest_seq"])
+        # Spark builds a runtime filter only from a plain scan with a predicate.
+        saved = materialize(repeated, "salted-tickers").where("ticker >= ''")
+        return dealt.join(saved, ["ticker", "salt"], "left_semi").drop("salt")
 
     def result(self, rows: DataFrame, **counts: int) -> JobResult:
         """The outcome of a load, with the number of pending tickers among its counts."""
@@ -50,14 +54,18 @@ class Pending:
 def find_pending(context: Context, snapshot: Snapshot, *targets: tables.Table) -> Iterator[Pending]:
     """The companies without a row in any of the ``targets``.
 
-    If they are few, as on most days, they are broadcast into the feed scans, and the responses of all other tickers are
-    neither parsed nor shuffled. Otherwise the load's own join with ``tickers`` drops those after the first aggregation.
+    Within the block, the responses of other tickers are dropped at the scan, before they are parsed or shuffled. Few
+    pending tickers, as on most days, are broadcast there. Of many, Spark builds a Bloom filter of fixed size, and the
+    load's own join with ``tickers`` drops the few others that pass it.
     """
     loaded = [snapshot.read(table, ["ticker"]) for table in targets]
-    with staged(missing_tickers(snapshot.read(tables.COMPANIES), *loaded)) as tickers:
-        count = tickers.count()
-        landing = context.landing.narrowed_to(tickers) if count <= MAX_BROADCAST_TICKERS else context.landing
-        yield Pending(tickers, count, replace(context, landing=landing))
+    missing, counts = counting(missing_tickers(snapshot.read(tables.COMPANIES), *loaded))
+    with staged(missing) as tickers:
+        if (count := counts.get["rows"]) <= MAX_BROADCAST_TICKERS:
+            yield Pending(tickers, count, replace(context, landing=context.landing.narrowed_to(tickers)))
+        else:
+            with session_settings(context.spark, RUNTIME_FILTER_SETTINGS):
+                yield Pending(tickers, count, context)
 
 
 def plan_next_run(context: Context) -> DataFrame:

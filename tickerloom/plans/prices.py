@@ -1,8 +1,9 @@
 """Keeping the price table complete and current.
 
 Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the days or
-older periods that they touch. The daily jobs parse only responses that they have not applied before. With the foreign
-key in force, the bars of a ticker that the company list spells otherwise are refused, listed and left for a later run.
+older periods that they touch. The daily jobs open only the files that are new to them, and note on each bar the response
+that it came from, so that an older response never overwrites a newer one. With the foreign key in force, the bars of a
+ticker that the company list spells otherwise are refused, listed and left for a later run.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,21 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import quotes
-from tickerloom.operators.frames import salted_join
 from tickerloom.operators.merge import KEPT, absent_from, keep_first, keep_last, upsert
 from tickerloom.operators.prices import BAR_KEY, BAR_VALUES, last_dates
-from tickerloom.operators.responses import answered, explain_failures, inspect
+from tickerloom.operators.responses import explain_failures, inspect
 from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
 from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.plans.ledger import Backlog
+from tickerloom.plans.ledger import Inbox
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import quarantine, record_failed_tickers
 from tickerloom.runtime import cached, run_together, staged
 from tickerloom.sources.feeds import QUOTE_RESPONSES
 from tickerloom.warehouse.store import Change, Snapshot
-from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, UNDATED_QUOTES, Table
+from tickerloom.warehouse.tables import FAILED_QUOTE_RESPONSES, PRICES, TRACED_PRICES, UNDATED_QUOTES, Table
 
 
 def backfill_prices(context: Context) -> JobResult:
@@ -41,7 +41,7 @@ def backfill_prices(context: Context) -> JobResult:
     ):
         stored = change.read(PRICES)
         responses = quotes.of_request(pending.context.landing.read(QUOTE_RESPONSES), quotes.BACKFILL)
-        failed_responses = pending.only_theirs(inspect(responses).where("problem IS NOT NULL"))
+        failed_responses = inspect(pending.only_theirs(responses)).where("problem IS NOT NULL")
         documents = only_tickers(quotes.history_documents(responses), accepted)
         with cached(quotes.first_of_each_day(quotes.parse_quotes(documents))) as parsed:
             added, *_ = run_together(
@@ -78,35 +78,40 @@ def catch_up_prices(context: Context) -> JobResult:
         if mark is None or mark >= run_date:
             return JobResult(change.read(PRICES).withColumn("action", F.lit(KEPT)))
         with priced_companies(context, change, "catch_up_prices") as companies:
-            due = companies.withColumn("last_date", F.lit(mark))
+            marks = companies.withColumn("last_date", F.lit(mark))
             values = [name for name in BAR_VALUES if name != "low"]
-            return _catch_up(context, change, "catch_up_prices", due, values, quotes.CATCH_UP_VOLUME_KEY)
+            return _catch_up(context, change, "catch_up_prices", marks, values, quotes.CATCH_UP_VOLUME_KEY, mark)
 
 
 def catch_up_each_ticker(context: Context) -> JobResult:
     """Upsert whole bars from each ticker's own last day, so that a company which lags behind the rest loses nothing."""
-    with context.warehouse.change() as change:
-        due = last_dates(change.read(PRICES)).where(F.col("last_date") < context.settings.run_date)
-        with staged(due) as marks:
-            return _catch_up(context, change, "catch_up_each_ticker", marks, BAR_VALUES, quotes.VOLUME_KEY)
+    with context.warehouse.change() as change, staged(last_dates(change.read(PRICES))) as marks:
+        if marks.where(F.col("last_date") < context.settings.run_date).isEmpty():
+            return JobResult(change.read(PRICES).withColumn("action", F.lit(KEPT)))
+        return _catch_up(context, change, "catch_up_each_ticker", marks, BAR_VALUES, quotes.VOLUME_KEY)
 
 
 def apply_polls(context: Context) -> JobResult:
     """Apply same-day polls: a new day gets a whole bar, a known day only its close and volume.
 
+    Polls may land in any order: open, high and low are those of the earliest, and close and volume those of the latest.
     ``polls`` counts the responses that this run applied to each row.
     """
+    from_the_earliest = dict.fromkeys(("open", "high", "low", "opened_by"), "new.opened_by < old.opened_by")
+    apply = partial(upsert, keys=BAR_KEY, version="ingest_seq", only_if={**from_the_earliest, "polls": "true"})
     with context.warehouse.change() as change, priced_companies(context, change, "apply_polls") as companies:
-        backlog = _backlog(context, change, "apply_polls", quotes.TODAY, companies)
-        polled = quotes.polled_bars(backlog.select(context.landing.read(QUOTE_RESPONSES)), complete_only=True)
-        with staged(quotes.fold_polls(polled)) as bars:
+        inbox = Inbox(change, context.landing, "apply_polls")
+        polled = quotes.polled_bars(inbox.responses, complete_only=True).select(inbox.waiting.columns)
+        days = quotes.fold_polls(polled.union(inbox.waiting))
+        with staged(days.join(companies.withColumn("is_due", F.lit(True)), "ticker", "left")) as offered:
+            bars = offered.where("is_due").drop("is_due")
             merged, updated_count, _ = run_together(
                 context.spark,
-                lambda: change.merge(PRICES, bars, partial(upsert, keys=BAR_KEY, update=["close", "volume", "polls"])),
+                lambda: change.merge(TRACED_PRICES, bars, apply),
                 bars.select("ticker").distinct().count,
-                backlog.mark_applied,
+                lambda: inbox.close(quotes.deciding_polls(offered.where("is_due IS NULL"))),
             )
-    return JobResult(merged.fillna({"polls": 0}), {"updated_tickers": updated_count, "new_responses": backlog.count})
+    return JobResult(merged.fillna({"polls": 0}), {"updated_tickers": updated_count, "new_files": len(inbox.files)})
 
 
 @contextmanager
@@ -130,30 +135,32 @@ def last_stored_day(snapshot: Snapshot) -> date | None:
     return snapshot.read_partitions(PRICES, last_period).agg(F.max("date")).first()[0]
 
 
-def _backlog(context: Context, change: Change, job: str, request: str, tickers: DataFrame) -> Backlog:
-    """Responses for other tickers are not due, and stay unapplied until they are."""
-    asked = answered(quotes.of_request(context.landing.scan(QUOTE_RESPONSES), request)).select("ticker", "ingest_seq")
-    return Backlog(change, job, salted_join(asked, tickers.select("ticker"), "ticker", "left_semi", ["ingest_seq"]))
-
-
 def _catch_up(
-    context: Context, change: Change, job: str, due: DataFrame, values: Sequence[str], volume_key: str
+    context: Context,
+    change: Change,
+    job: str,
+    marks: DataFrame,
+    values: Sequence[str],
+    volume_key: str,
+    since: date = date.min,
 ) -> JobResult:
-    """Upsert the last new catch-up quote of each day from the ``last_date`` of the ``due`` tickers to the run date.
+    """Upsert the last catch-up quote of each day from a ticker's ``last_date`` in ``marks`` to the run date.
 
-    A response with a day after the run date is applied up to there, and looked at again by the next run.
+    Later days wait, as do those of tickers that are current or have no mark, unless they lie before ``since``.
     """
-    backlog = _backlog(context, change, job, quotes.CATCH_UP, due)
-    quoted = quotes.quoted_bars(backlog.select(context.landing.read(QUOTE_RESPONSES)), volume_key)
-    newest = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).join(due, "ticker").where("date >= last_date")
-    with staged(newest.select("ingest_seq", *BAR_KEY, *values)) as bars:
-        is_early = F.col("date") > context.settings.run_date
+    inbox, run_date = Inbox(change, context.landing, job), context.settings.run_date
+    quoted = quotes.quoted_bars(quotes.of_request(inbox.responses, quotes.CATCH_UP), volume_key)
+    offered = quoted.select(inbox.waiting.columns).union(inbox.waiting).where(f"date >= DATE '{since}'")
+    newest = keep_last(offered, BAR_KEY, quotes.LANDING_ORDER).join(marks, "ticker", "left")
+    is_due = ((F.col("last_date") < run_date) & (F.col("date") <= run_date)).eqNullSafe(True)
+    with staged(newest.where("date >= last_date OR last_date IS NULL")) as bars:
+        due = bars.where(is_due).select(*BAR_KEY, *values, "ingest_seq", F.lit(None).cast("long").alias("opened_by"))
         merged, _ = run_together(
             context.spark,
-            lambda: change.merge(PRICES, bars.where(~is_early).drop("ingest_seq"), partial(upsert, keys=BAR_KEY)),
-            lambda: backlog.mark_applied(unfinished=bars.where(is_early)),
+            lambda: change.merge(TRACED_PRICES, due, partial(upsert, keys=BAR_KEY, version="ingest_seq")),
+            lambda: inbox.close(bars.where(~is_due)),
         )
-    return JobResult(merged.fillna({"action": KEPT}), {"new_responses": backlog.count})
+    return JobResult(merged.fillna({"action": KEPT}), {"new_files": len(inbox.files)})
 
 
 def _mark_added(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tickerloom.operators.frames import union_all, union_tagged
 from tickerloom.operators.merge import absent_from
 from tickerloom.operators.responses import distinct_usable, failures_with_recovery, inspect
 from tickerloom.plans.context import Context, JobResult
-from tickerloom.runtime import cached, materialize, run_together
+from tickerloom.runtime import cached, counting, materialize, run_together
 from tickerloom.sources import feeds
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Change
@@ -18,14 +18,15 @@ from tickerloom.warehouse.store import Change
 NO_DATA = "no_data"
 
 
-def quarantine(change: Change, table: tables.Table, rows: DataFrame) -> DataFrame:
-    """Add those rows to a quarantine table that it does not hold yet, so that reruns add nothing. Returns them."""
-    change.compact(table)
+def quarantine(change: Change, table: tables.Table, rows: DataFrame) -> int:
+    """Add those rows to a quarantine table that it does not hold yet, so that reruns add nothing. Counts them."""
     distinct = rows.select(*table.columns).dropDuplicates(list(table.key))
-    return change.append(table, absent_from(change.read(table), distinct, table.key))
+    new, counts = counting(absent_from(change.read(table), distinct, table.key))
+    change.append(table, new)
+    return counts.get["rows"]
 
 
-def quarantine_responses(change: Change, table: tables.Table, inspected: DataFrame) -> DataFrame:
+def quarantine_responses(change: Change, table: tables.Table, inspected: DataFrame) -> int:
     """Keep the ``inspected`` responses that have a problem, with their bodies."""
     return quarantine(change, table, inspected.where("problem IS NOT NULL"))
 
@@ -38,14 +39,16 @@ def record_failed_tickers(change: Change, job: str, *errors: DataFrame) -> int:
     rows = union_all(
         part if "problem" in part.columns else part.withColumn("problem", F.lit(NO_DATA)) for part in errors
     )
-    rows = rows.withColumn("run_date", F.lit(change.settings.run_date))
-    return change.replace(tables.failed_tickers(job), rows.hint("rebalance")).count()
+    rows, counts = counting(rows.withColumn("run_date", F.lit(change.settings.run_date)).hint("rebalance"))
+    change.replace(tables.failed_tickers(job), rows)
+    return counts.get["rows"]
 
 
 def quarantine_failed_responses(context: Context) -> JobResult:
     """Quarantine every unusable response of both sources, and report whether a retry made up for it.
 
-    Each body is parsed once and the sound ones are not kept. Counts the tickers with a failed response per source.
+    Each body is parsed once and the sound ones are not kept. The write of the report counts the tickers with a failed
+    response per source, so no further job has to.
     """
 
     def verdicts(feed: feeds.Feed) -> DataFrame:
@@ -60,14 +63,15 @@ def quarantine_failed_responses(context: Context) -> JobResult:
             "statements": failures_with_recovery(of_statements, ["report_type", "year", "quarter"]),
             "quotes": failures_with_recovery(of_quotes, ["request", "end_date"]),
         }
+        firsts = {f"failed_tickers_in_{feed}": F.expr(f"feed = '{feed}' AND first_of_ticker") for feed in failures}
+        failed, counts = counting(union_tagged("feed", failures), **firsts)
         report, *_ = run_together(
             context.spark,
-            partial(change.replace, tables.FAILURE_REPORT, union_tagged("feed", failures)),
+            partial(change.replace, tables.FAILURE_REPORT, failed.drop("first_of_ticker")),
             partial(quarantine_responses, change, tables.FAILED_STATEMENT_RESPONSES, of_statements),
             partial(quarantine_responses, change, tables.FAILED_QUOTE_RESPONSES, of_quotes),
         )
-    failed_tickers = dict(report.groupBy("feed").agg(F.count_distinct("ticker")).collect())
-    return JobResult(report, {f"failed_tickers_in_{feed}": failed_tickers.get(feed, 0) for feed in failures})
+    return JobResult(report, {name: counts.get[name] for name in firsts})
 
 
 def screen_quotes(context: Context) -> JobResult:
@@ -76,4 +80,4 @@ def screen_quotes(context: Context) -> JobResult:
     parsed = materialize(quotes.parse_quotes(responses), "parsed-quotes")
     with context.warehouse.change() as change:
         undated = quarantine(change, tables.UNDATED_QUOTES, quotes.undated(parsed))
-    return JobResult(quotes.dated(parsed), {"quarantined_quotes": undated.count()})
+    return JobResult(quotes.dated(parsed), {"quarantined_quotes": undated})

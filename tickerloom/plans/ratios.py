@@ -1,16 +1,24 @@
-"""Loading and refreshing the ratio table. Statements and prices come from the feeds, not from the stored tables."""
+"""Loading and refreshing the ratio table. Statements and prices come from the feeds, or from stored panels of them."""
 
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import within
 from tickerloom.operators.checks import require_rules
 from tickerloom.operators.cleaning import clean_ratio_values
+from tickerloom.operators.ratio_inputs import align_on_year
 from tickerloom.operators.ratios import compute_ratios
+from tickerloom.operators.tickers import only_tickers
 from tickerloom.plans import datasets
 from tickerloom.plans.constraints import screened
 from tickerloom.plans.context import Context, JobResult
 from tickerloom.plans.pending import find_pending
 from tickerloom.plans.quarantine import record_failed_tickers
+from tickerloom.runtime import run_together
+from tickerloom.warehouse.panels import Panels
 from tickerloom.warehouse.tables import RATIOS
 
 
@@ -31,11 +39,35 @@ def load_ratios(context: Context) -> JobResult:
 
 def refresh_ratios(context: Context) -> JobResult:
     """Recompute and clean the ratios of all companies, and replace the table if its keys are sound. Returns it."""
+    return _replace_ratios(context, datasets.aligned_inputs(context, tickers=datasets.company_tickers(context)))
+
+
+def store_panels(context: Context, names: Sequence[str] = datasets.PANELS) -> JobResult:
+    """Store the inputs of the ratios as bucketed panels, by default all. Returns the stored panels, aligned."""
+    fresh, panels = datasets.input_panels(context), _panels_of(context)
+    run_together(context.spark, *[partial(panels.write, name, fresh[name]) for name in names])
+    return JobResult(aligned_panels(context))
+
+
+def aligned_panels(context: Context) -> DataFrame:
+    """The stored panels joined on ticker and year, bucket by bucket. No feed is read and no row is shuffled."""
+    return align_on_year(*[_panels_of(context).read(name).hint("merge") for name in datasets.PANELS])
+
+
+def reprice_ratios(context: Context) -> JobResult:
+    """Refresh the ratio table with new prices and the stored panels of all else, so that no statement is parsed."""
+    inputs = store_panels(context, ["prices"]).rows
+    return _replace_ratios(context, only_tickers(inputs, datasets.company_tickers(context)))
+
+
+def _panels_of(context: Context) -> Panels:
+    return Panels(context.spark, context.warehouse.root.path("panels"))
+
+
+def _replace_ratios(context: Context, inputs: DataFrame) -> JobResult:
     settings = context.settings
     with context.warehouse.change() as change:
-        companies = datasets.company_tickers(context)
-        inputs = datasets.aligned_inputs(context, tickers=companies)
         ratios = compute_ratios(inputs.where(within("year", settings.years)))
         written = change.replace(RATIOS, clean_ratio_values(ratios, settings.first_year))
-        require_rules(RATIOS.name, written, RATIOS.key, RATIOS.rules, companies, settings.years)
+        require_rules(RATIOS.name, written, RATIOS.key, RATIOS.rules, datasets.company_tickers(context), settings.years)
     return JobResult(written)

@@ -1,5 +1,6 @@
 """Building the whole warehouse from the landed feeds."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -45,11 +46,12 @@ def _run_in_order(context: Context, jobs: Sequence[Job]) -> dict[str, float | No
     run_date, counts = context.settings.run_date.isoformat(), {}
     for job in jobs:
         name = job.__name__
-        if context.warehouse.finished_jobs().get(name) == run_date:
+        marker = f"_finished/{run_date}/{name}"
+        if context.warehouse.root.exists(marker):
             log.info("%s has already finished for %s", name, run_date)
             continue
         result = job(context)
-        context.warehouse.mark_finished(name, run_date)
+        context.warehouse.root.write_new_text(marker, json.dumps(result.counts))
         log.info("%s finished: %s", name, result.counts)
         counts |= {f"{name}.{what}": count for what, count in result.counts.items()}
     return counts

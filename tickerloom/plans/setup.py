@@ -30,8 +30,8 @@ def set_up_warehouse(context: Context) -> JobResult:
             snapshot.read(table).agg(
                 F.lit(table.namespace).alias("namespace"),
                 F.lit(table.short_name).alias("table_name"),
-                F.lit(",".join(snapshot.tables[table.name].columns)).alias("column_names"),
-                F.lit(",".join(snapshot.tables[table.name].key)).alias("key_columns"),
+                F.lit(",".join(snapshot.tables[table.name].table.columns)).alias("column_names"),
+                F.lit(",".join(table.key)).alias("key_columns"),
                 F.count("*").alias("row_count"),
             )
             for table in FIXED_TABLES

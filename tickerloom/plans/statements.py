@@ -30,12 +30,15 @@ from tickerloom.warehouse.tables import BALANCE, CASH_DIRECT, CASH_FLOW_TABLES,
 
 def load_balance_sheets(context: Context) -> JobResult:
     """Add the balance sheets of companies that have none."""
-    with context.warehouse.change() as change, find_pending(context, change, BALANCE) as pending:
-        sheets = datasets.statement_sheets(pending.context, [BALANCE.label], pending.tickers)
-        with screened(change, BALANCE, sheets) as (accepted, refused):
-            added = _append_sheets(pending.context, change, BALANCE, accepted)
-            errors = _explain(context, pending.without(added, refused), [BALANCE.label])
-            failed_count = record_failed_tickers(change, "load_balance_sheets", errors, refused)
+    with (
+        context.warehouse.change() as change,
+        find_pending(context, change, BALANCE) as pending,
+        datasets.newest_sheets(context, [BALANCE.label], pending.tickers) as sheets,
+        screened(change, BALANCE, sheets) as (accepted, refused),
+    ):
+        added = _append_sheets(context, change, BALANCE, accepted)
+        errors = _explain(context, pending.without(added, refused), [BALANCE.label])
+        failed_count = record_failed_tickers(change, "load_balance_sheets", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
@@ -53,11 +56,14 @@ def load_income_statements(context: Context) -> JobResult:
 
 def load_indirect_cash_flows(context: Context) -> JobResult:
     """Add the indirect cash flows of companies that have no cash flow. The rest are left to the direct load."""
-    with context.warehouse.change() as change, find_pending(context, change, *CASH_FLOW_TABLES) as pending:
-        sheets = datasets.statement_sheets(pending.context, [CASH_INDIRECT.label], pending.tickers)
-        with screened(change, CASH_INDIRECT, sheets) as (accepted, refused):
-            added = _append_sheets(pending.context, change, CASH_INDIRECT, accepted)
-            failed_count = record_failed_tickers(change, "load_indirect_cash_flows", refused)
+    with (
+        context.warehouse.change() as change,
+        find_pending(context, change, *CASH_FLOW_TABLES) as pending,
+        datasets.newest_sheets(context, [CASH_INDIRECT.label], pending.tickers) as sheets,
+        screened(change, CASH_INDIRECT, sheets) as (accepted, refused),
+    ):
+        added = _append_sheets(context, change, CASH_INDIRECT, accepted)
+        failed_count = record_failed_tickers(change, "load_indirect_cash_flows", refused)
     return pending.result(added, failed_tickers=failed_count)
 
 
@@ -69,10 +75,11 @@ def load_direct_cash_flows(context: Context) -> JobResult:
     with (
         context.warehouse.change() as change,
         find_pending(context, change, *CASH_FLOW_TABLES) as pending,
-        staged(datasets.statement_sheets(pending.context, CASH_FLOWS, pending.tickers)) as sheets,
+        datasets.newest_sheets(context, CASH_FLOWS, pending.tickers) as newest,
+        staged(newest) as sheets,
         screened(change, CASH_DIRECT, sheets.where(F.col("statement") == CASH_DIRECT.label)) as (accepted, refused),
     ):
-        added = _append_sheets(pending.context, change, CASH_DIRECT, accepted)
+        added = _append_sheets(context, change, CASH_DIRECT, accepted)
         errors = _explain(context, pending.without(sheets), CASH_FLOWS)
         failed_count = record_failed_tickers(change, "load_direct_cash_flows", errors, refused)
     return pending.result(added, failed_tickers=failed_count)
@@ -86,14 +93,14 @@ def refresh_income_statements(context: Context, any_spelling: bool = True) -> Jo
 
 def refresh_balance_sheets(context: Context) -> JobResult:
     """Replace all balance rows of each company that has a usable response, which picks up restatements."""
-    sheets = datasets.statement_sheets(context, [BALANCE.label], datasets.company_tickers(context))
-    return _refresh(context, "refresh_balance_sheets", [BALANCE], sheets)
+    with datasets.newest_sheets(context, [BALANCE.label], datasets.company_tickers(context)) as sheets:
+        return _refresh(context, "refresh_balance_sheets", [BALANCE], sheets)
 
 
 def refresh_cash_flows(context: Context) -> JobResult:
     """Replace the cash flow of each company that has a usable response, moving it if its method has changed."""
-    sheets = datasets.statement_sheets(context, CASH_FLOWS, datasets.company_tickers(context))
-    return _refresh(context, "refresh_cash_flows", CASH_FLOW_TABLES, sheets)
+    with datasets.newest_sheets(context, CASH_FLOWS, datasets.company_tickers(context)) as sheets:
+        return _refresh(context, "refresh_cash_flows", CASH_FLOW_TABLES, sheets)
 
 
 def _refresh(

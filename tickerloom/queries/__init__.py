@@ -1,6 +1,6 @@
 """Every report and job as a function ``(spark, data) -> DataFrame``.
 
 ``data`` is a folder that holds the landed feeds and an extract of the stored tables, or a ``Context`` for a live
-warehouse or other settings. A query never changes it: a job runs as a trial, on a branch of the warehouse in scratch
-space, and the query returns what the job wrote there.
+warehouse or other settings. A query never changes it: a job runs as a trial, in a warehouse in scratch space
+that starts with the same rows, and the query returns what the job wrote there.
 """

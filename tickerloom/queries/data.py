@@ -1,5 +1,8 @@
 """What the queries share: opening their data, and shaping the outcome of trial runs."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,7 @@ PREVIOUS_LOAD = date(2025, 10, 24)
 
 
 def open_data(spark: SparkSession, data: Data) -> Context:
-    """The feeds of ``data`` and a branch of its stored tables, which jobs may change freely."""
+    """The feeds of ``data`` and a scratch warehouse that starts with its stored rows, for jobs to change."""
     if isinstance(data, Context):
         return Context.trial(data.landing, data.warehouse.snapshot(), data.settings)
     landing = LandingArea(spark, data)
@@ -32,6 +35,18 @@ def open_feeds(spark: SparkSession, data: Data) -> Context:
     return Context.trial(context.landing, None, context.settings)
 
 
+@contextmanager
+def in_catalog(trial: Context) -> Iterator[Context]:
+    """A trial whose tables SQL can reach for the length of a block, in new namespaces of their own."""
+    prefix = f"trial_{uuid.uuid4().hex}_"
+    trial.warehouse.attach(prefix)
+    try:
+        yield trial
+    finally:
+        for (namespace,) in trial.spark.sql(f"SHOW NAMESPACES LIKE '{prefix}*'").collect():
+            trial.spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
 def split_by_fetch_day(responses: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The responses fetched before a day began, and those fetched since."""
     before = f"fetched_at < TIMESTAMP_NTZ '{day.isoformat()}'"

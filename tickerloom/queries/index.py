@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.queries import (
     checks,
+    documents,
     industries,
     prices,
     quarterly,
@@ -18,7 +19,10 @@ from tickerloom.queries import (
     warehouse,
 )
 
-_MODULES = (warehouse, statements, quarterly, ratios, prices, returns, checks, industries, transfers, streams)
+_MODULES = (
+    *(warehouse, statements, quarterly, ratios, prices, returns),
+    *(documents, checks, industries, transfers, streams),
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import EXPORT_DAY_FORMAT
-from tickerloom.operators import price_quality, prices, quotes
+from tickerloom.operators import indicators, price_quality, prices, quotes
 from tickerloom.operators.prices import BAR_KEY, BAR_VALUES
 from tickerloom.plans import archives, datasets, quarantine
 from tickerloom.plans import prices as jobs
@@ -36,6 +36,11 @@ def latest_prices(spark: SparkSession, data: Data, count: int = 2000) -> DataFra
     return prices.newest_bars(stored, count).select("ticker", "position", "date", "open")
 
 
+def price_indicators(spark: SparkSession, data: Data) -> DataFrame:
+    """Moving averages, relative strength and the 52-week range for every stored trading day."""
+    return indicators.with_indicators(open_data(spark, data).warehouse.read(PRICES))
+
+
 def price_history(spark: SparkSession, data: Data, start: date | None = None, end: date | None = None) -> DataFrame:
     """The price feed as one bar per ticker and day, by default from the first year to the run date."""
     context = open_data(spark, data)

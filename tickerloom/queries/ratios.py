@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import ratios, sheets, wide_feeds
 from tickerloom.operators.ratio_inputs import AVERAGED_ITEMS, is_reported, market_cap
+from tickerloom.operators.strength import strength_tests
 from tickerloom.operators.timeseries import with_average_balances
 from tickerloom.plans import datasets
 from tickerloom.plans import ratios as jobs
-from tickerloom.queries.data import Data, added_rows, open_data
+from tickerloom.queries.data import Data, added_rows, open_data, open_feeds
 from tickerloom.sources.feeds import VENDOR_RATIOS
 from tickerloom.templates import BALANCE
 from tickerloom.warehouse import tables
@@ -26,14 +27,18 @@ def average_balances(spark: SparkSession, data: Data) -> DataFrame:
 
 def ratio_inputs(spark: SparkSession, data: Data) -> DataFrame:
     """Statement items and year-end prices aligned on ticker and year, with the quantities that the ratios share."""
-    return datasets.aligned_inputs(open_data(spark, data)).select(
-        *("ticker", "year"),
-        *("charter_capital", "owners_equity", "total_assets", "current_assets", "inventory", "current_liabilities"),
-        *("net_revenue", "cogs", "pretax_profit", "net_profit", "parent_profit", "cfo", "close", "shares"),
-        market_cap().alias("market_cap"),
-        *("interest", "ebit", "debt"),
-        is_reported().alias("reported"),
-    )
+    return _shared_quantities(datasets.aligned_inputs(open_data(spark, data)))
+
+
+def stored_ratio_inputs(spark: SparkSession, data: Data) -> DataFrame:
+    """Trial storing of the ratios' inputs as bucketed panels: the rows of ``ratio_inputs``, joined without a shuffle."""
+    return _shared_quantities(jobs.store_panels(open_feeds(spark, data)).rows)
+
+
+def strength_screen(spark: SparkSession, data: Data) -> DataFrame:
+    """Nine pass-or-fail tests of financial strength for every ticker and year, and how many it passes."""
+    statements = ratios.Input.INCOME | ratios.Input.BALANCE | ratios.Input.CASH_FLOW
+    return strength_tests(datasets.aligned_inputs(open_data(spark, data), statements))
 
 
 def valuation_ratios(spark: SparkSession, data: Data) -> DataFrame:
@@ -107,5 +112,16 @@ def daily_valuation(spark: SparkSession, data: Data) -> DataFrame:
     return ratios.daily_valuation(bars, figures, settings.par_value, settings.price_unit)
 
 
+def _shared_quantities(aligned: DataFrame) -> DataFrame:
+    return aligned.select(
+        *("ticker", "year"),
+        *("charter_capital", "owners_equity", "total_assets", "current_assets", "inventory", "current_liabilities"),
+        *("net_revenue", "cogs", "pretax_profit", "net_profit", "parent_profit", "cfo", "close", "shares"),
+        market_cap().alias("market_cap"),
+        *("interest", "ebit", "debt"),
+        is_reported().alias("reported"),
+    )
+
+
 def _family(spark: SparkSession, data: Data, family: ratios.Family) -> DataFrame:
     return ratios.compute_ratios(datasets.aligned_inputs(open_data(spark, data), family.inputs), [family])

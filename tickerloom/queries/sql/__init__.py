@@ -1,12 +1,14 @@
 """What the queries return, stated a second time in plain DuckDB SQL. The tests compare the two.
 
 Each file is one SELECT over the input tables. A line ``-- uses: a, b`` names the other files that it selects from.
+``<a>`` stands for the whole of another definition, for use under tables that have been redefined.
 """
 
 import re
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDED = re.compile(r"(?<=\()<(\w+)>(?=\))")
 
 
 def names() -> list[str]:
@@ -23,7 +25,7 @@ def definition(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
-        texts.setdefault(part, text)
+        texts.setdefault(part, _INCLUDED.sub(lambda included: definition(included[1]), text))
 
     add(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items()) + f"\nSELECT * FROM {name}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import hierarchy, labels, sheets, statement_quality, statements
 from tickerloom.operators.frames import union_all
+from tickerloom.operators.merge import keep_last
 from tickerloom.plans import cleaning, datasets
 from tickerloom.plans import statements as jobs
 from tickerloom.queries.data import Data, added_rows, open_data
@@ -19,6 +20,13 @@ def flatten_statements(spark: SparkSession, data: Data) -> DataFrame:
     return lines.select("ticker", "report_type", "position", "year", "label", "occurrence", "value")
 
 
+def current_responses(spark: SparkSession, data: Data) -> DataFrame:
+    """The response that each annual statement comes from, its number of lines, and whether a newer body was unusable."""
+    with datasets.statement_candidates(open_data(spark, data)) as candidates:
+        sized = candidates.selectExpr("ticker", "report_type", "ingest_seq", "json_array_length(data) AS lines", "fell_back")
+        return materialize(keep_last(sized, ["ticker", "report_type"]), "current-responses")
+
+
 def conform_statements(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticker's balance sheet and cash flow as one row per year and template line, null where a line is absent."""
     context = open_data(spark, data)

@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
 from tickerloom.operators.frames import union_all
-from tickerloom.plans import cleaning, companies, constraints, inserts, pending, rebuild, setup
-from tickerloom.queries.data import Data, open_data, open_feeds
+from tickerloom.plans import cleaning, companies, constraints, inserts, onboarding, pending, rebuild, setup
+from tickerloom.plans.context import Context
+from tickerloom.queries.data import PREVIOUS_LOAD, Data, in_catalog, open_data, open_feeds
 from tickerloom.warehouse import tables
-from tickerloom.warehouse.catalog import publish_views
 
 
 def warehouse_setup(spark: SparkSession, data: Data) -> DataFrame:
-    """Trial setup: create the tables, import companies and prices, and create again. Returns the tables as they are.
+    """Trial setup: create the tables, import companies and prices, and create again. Returns the tables as they are."""
+    with in_catalog(open_feeds(spark, data)) as trial:
+        return _set_up(trial, open_data(spark, data))
 
-    They appear in the catalog under ``trial_raw`` and ``trial_analysis_data``, apart from any real warehouse.
-    """
-    source = open_data(spark, data)
-    trial = open_feeds(spark, source)
-    setup.set_up_warehouse(trial)
-    setup.import_tables(source.warehouse, trial.warehouse, [tables.COMPANIES, tables.PRICES])
-    described = setup.set_up_warehouse(trial).rows
-    publish_views(trial.warehouse.snapshot(), prefix="trial_")
-    return described
+
+def sql_onboarding(spark: SparkSession, data: Data) -> DataFrame:
+    """Trial of adding the listed symbols by SQL inserts: which were stored, and with how many quarters and bars."""
+    with in_catalog(open_feeds(spark, data)) as trial:
+        _set_up(trial, open_data(spark, data))
+        return onboarding.onboard_symbols(trial, PREVIOUS_LOAD).rows
 
 
 def warehouse_rebuild(spark: SparkSession, data: Data) -> DataFrame:
@@ -87,3 +86,9 @@ def _clean(spark: SparkSession, data: Data, *chosen: tables.Table) -> list[DataF
     trial = open_data(spark, data)
     cleaning.clean_tables(trial, chosen)
     return [trial.warehouse.read(table) for table in chosen]
+
+
+def _set_up(trial: Context, source: Context) -> DataFrame:
+    setup.set_up_warehouse(trial)
+    setup.import_tables(source.warehouse, trial.warehouse, [tables.COMPANIES, tables.PRICES])
+    return setup.set_up_warehouse(trial).rows

@@ -1,14 +1,21 @@
 """Helpers for running jobs: the session, shared scratch space, caching and concurrent writes."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
 
@@ -30,12 +37,34 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_equipped_contexts = weakref.WeakSet()
+_settings_lock, _setting_users, _former_settings = threading.Lock(), Counter(), {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SESSION_SETTINGS`` and any other ``settings``. Master and sizing come from ``spark-submit``."""
     return SparkSession.builder.appName("tickerloom").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block. Blocks that ask for the same values may overlap, in any threads."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _former_settings.setdefault((spark, name), spark.conf.get(name))
+            _setting_users[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.set(name, _former_settings.pop((spark, name)))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the session's checkpoint folder, which every executor can reach.
 
@@ -51,6 +80,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed. The archive lies in shared scratch space."""
+    if spark.sparkContext in _equipped_contexts:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        pending = [("tickerloom", resources.files("tickerloom"))]
+        while pending:
+            name, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    root, _, name = f"{scratch_folder(spark, 'library')}.zip".rpartition("/")
+    Folder(spark, root).write_new_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{root}/{name}")
+    _equipped_contexts.add(spark.sparkContext)
+
+
+def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
+    """``rows`` for one write, and what that write will have counted: all ``rows``, and those that meet each condition.
+
+    Apply it after the last shuffle. Spark counts each task of a job's last stage once, however often it is retried.
+    """
+    counts, metrics = Observation(), [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return rows.observe(counts, F.count("*").alias("rows"), *metrics), counts
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them read back."""
     rows.write.parquet(folder)

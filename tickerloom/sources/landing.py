@@ -1,6 +1,8 @@
 """The landing area: one folder that holds every feed as it was received."""
 
+from collections.abc import Sequence
 from copy import copy
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
 from tickerloom.functions.text import normal_ticker
-from tickerloom.operators.frames import ddl, union_all
+from tickerloom.operators.frames import ddl, on_all_cores, union_all
 from tickerloom.sources import text_files
 from tickerloom.sources.feeds import LINE_TEMPLATES, VENDOR_RATIOS, Feed
 from tickerloom.templates import Templates
@@ -24,6 +26,7 @@ class LandingArea:
         self.spark = spark
         self.root = Folder(spark, location)
         self._wanted: DataFrame | None = None
+        self._last_day: date | None = None
 
     def narrowed_to(self, tickers: DataFrame) -> "LandingArea":
         """The same area, where ``read`` drops all other tickers at the scan. The caller checks that they are few."""
@@ -31,6 +34,12 @@ class LandingArea:
         narrowed._wanted = F.broadcast(tickers.selectExpr("ticker AS wanted"))
         return narrowed
 
+    def as_of(self, day: date) -> "LandingArea":
+        """The same area without the responses that were fetched after a day."""
+        earlier = copy(self)
+        earlier._last_day = day
+        return earlier
+
     @cached_property
     def templates(self) -> Templates:
         """The landed templates, read once."""
@@ -45,20 +54,35 @@ class LandingArea:
 
     def scan(self, feed: Feed) -> DataFrame:
         """A feed in all its formats with its declared schema, partitioned as its files are."""
-        return union_all(self._open(self.spark.read, feed, name) for name in self._landed_formats(feed))
+        return union_all(self._scan(feed, name) for name in self._landed_formats(feed))
 
-    def read(self, feed: Feed) -> DataFrame:
-        """A feed with its declared schema, ready for parallel work.
+    def locate(self, feed: Feed) -> DataFrame:
+        """``scan`` with each row's ``file`` and ``row``. A filter on the file leaves all others unopened.
 
-        JSON bodies compress about twentyfold, so a few file splits can hide minutes of parsing. A feed of documents
-        is spread out only if it has fewer splits than the cluster has cores; a large one is never shuffled here.
+        Text files have no row index, so there the landing number stands in for it.
         """
-        rows = self.scan(feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        has_few_splits = feed.has_documents and rows.rdd.getNumPartitions() < cores
+
+        def located(file_format: str) -> DataFrame:
+            row = "_metadata.row_index" if file_format == "parquet" else "ingest_seq"
+            return self._scan(feed, file_format).selectExpr("*", "_metadata.file_path AS file", f"{row} AS row")
+
+        return union_all(map(located, self._landed_formats(feed)))
+
+    def files(self, feed: Feed) -> DataFrame:
+        """``file``, ``size`` and ``modified`` of each file that a feed has now. None is opened."""
+        folders = [self.path(feed, name) for name in self._landed_formats(feed)]
+        listed = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("_metadata.file_path AS file", "length AS size", "modificationTime AS modified")
+
+    def read(self, feed: Feed, files: Sequence[str] | None = None) -> DataFrame:
+        """A feed, or some of its ``files``, with its declared schema and ready for parallel work."""
+        if files is None:
+            rows = scan = self.scan(feed)
+        else:
+            rows = scan = self.locate(feed).where(F.col("file").isin(files)).drop("file", "row")
         if self._wanted is not None and "ticker" in feed.columns:
             rows = rows.join(self._wanted, normal_ticker("ticker") == F.col("wanted"), "left_semi")
-        return rows.repartition(cores) if has_few_splits else rows
+        return on_all_cores(rows, scan) if feed.has_documents else rows
 
     def stream(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files that appear in a feed's folders, as a stream. A backlog is worked off in several batches."""
@@ -83,6 +107,12 @@ class LandingArea:
             return 0
         return self.scan(feed).agg(F.max("ingest_seq")).first()[0] or 0
 
+    def _scan(self, feed: Feed, file_format: str) -> DataFrame:
+        rows = self._open(self.spark.read, feed, file_format)
+        if self._last_day and "fetched_at" in feed.columns:
+            return rows.where(f"fetched_at < TIMESTAMP_NTZ '{self._last_day + timedelta(days=1)}'")
+        return rows
+
     def _landed_formats(self, feed: Feed) -> list[str]:
         if formats := self.formats_of(feed):
             return formats

@@ -47,7 +47,6 @@ def count_responses(context: Context, responses: DataFrame) -> None:
     timed = responses.withColumn("hour_start", clock_hour("fetched_at"))
     outcomes = with_problem(timed).select(*COUNTED_RESPONSES.columns, "request", *counts).distinct()
     with context.warehouse.change() as change:
-        change.compact(COUNTED_RESPONSES)
         counted = change.read_partitions(COUNTED_RESPONSES, change.partitions_touched(COUNTED_RESPONSES, timed))
         new = change.append(COUNTED_RESPONSES, absent_from(counted, outcomes, COUNTED_RESPONSES.key))
         change.merge(FEED_HEALTH, _add_up(new), _add_up)

@@ -18,10 +18,7 @@ from tickerloom.plans.quarantine import quarantine_responses
 from tickerloom.runtime import cached, run_together, staged
 from tickerloom.sources.feeds import PRICE_FEED, QUOTE_RESPONSES
 from tickerloom.streaming.runner import StreamJob
-from tickerloom.warehouse.tables import BY_PRICE_PERIOD, FAILED_QUOTE_RESPONSES, PRICES, Table
-
-# The price table with the response that each bar came from, which is null for bars of the batch jobs.
-TRACED_PRICES = PRICES.with_columns({"ingest_seq": "bigint"})
+from tickerloom.warehouse.tables import BY_PRICE_PERIOD, FAILED_QUOTE_RESPONSES, TRACED_PRICES, Table
 
 # The winning poll of each ticker's two newest polled days. No older poll can ever reach the board.
 _POLL = {"ticker": "string", "date": "date", "close": "double", "volume": "bigint", "ingest_seq": "bigint"}
@@ -52,7 +49,8 @@ def merge_quotes(context: Context, responses: DataFrame) -> None:
         priced_companies(context, change, "price_upsert") as companies,
     ):
         quoted = quotes.dated(quotes.parse_quotes(inspected.where("problem IS NULL")))
-        newest = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).select(*TRACED_PRICES.columns)
+        whole = keep_last(quoted, BAR_KEY, quotes.LANDING_ORDER).withColumn("opened_by", F.lit(None).cast("long"))
+        newest = whole.select(*TRACED_PRICES.columns)
         run_together(
             context.spark,
             lambda: merge_newer_bars(change, TRACED_PRICES, only_tickers(newest, companies)),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import statements
-from tickerloom.operators.merge import keep_last
 from tickerloom.operators.responses import inspect
 from tickerloom.operators.sheets import to_lines
+from tickerloom.plans.archives import append_versions
 from tickerloom.plans.context import Context
-from tickerloom.plans.maintenance import append_versions
 from tickerloom.plans.quarantine import quarantine_responses
 from tickerloom.runtime import cached, run_together
 from tickerloom.sources.feeds import STATEMENT_RESPONSES
@@ -29,6 +28,7 @@ CURRENT_STATEMENTS = Table(
         "sheets": "array<struct<year:int,amounts:map<int,double>>>",
     },
     key=("ticker", "statement", "ingest_seq"),
+    combine={"ingest_seq": "max(ingest_seq)", "sheets": "max_by(sheets, ingest_seq)"},
 )
 
 
@@ -39,7 +39,7 @@ def refresh_statements(context: Context, responses: DataFrame) -> None:
         fresh = _as_stored(statements.newest_documents(usable), context.landing.templates)
         run_together(
             context.spark,
-            lambda: append_versions(change, CURRENT_STATEMENTS, fresh, _newest),
+            lambda: append_versions(change, CURRENT_STATEMENTS, fresh),
             lambda: quarantine_responses(change, FAILED_STATEMENT_RESPONSES, inspected),
         )
 
@@ -54,13 +54,9 @@ def _as_stored(documents: DataFrame, templates: Templates) -> DataFrame:
     return documents.withColumn("statement", statements.statement_name()).select(*key).join(years, key, "left")
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return keep_last(versions, ["ticker", "statement"])
-
-
 def read_statements(context: Context) -> DataFrame:
     """Every template line of the current statements, with the ``ingest_seq`` of the response that it came from."""
-    stored = _newest(context.warehouse.read(CURRENT_STATEMENTS)).where("sheets IS NOT NULL")
+    stored = CURRENT_STATEMENTS.combined(context.warehouse.read(CURRENT_STATEMENTS)).where("sheets IS NOT NULL")
     sheets = statements.prefer_indirect(stored).select("ticker", "statement", "ingest_seq", F.inline("sheets"))
     lines = to_lines(sheets, context.landing.templates)
     return lines.select("ticker", "statement", "year", "ordinal", "item", "value", "ingest_seq")

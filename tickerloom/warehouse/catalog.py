@@ -1,40 +1,87 @@
-"""Making the warehouse available to SQL through Spark's catalog."""
+"""The warehouse's tables in Spark's catalog, where plain SQL reads them and inserts into them.
 
+Each is an external Parquet table whose partitions are its published folders. Spark itself refuses text beyond a
+``VARCHAR`` limit and fills in each ``DEFAULT``. An insert names its columns and leaves out the partition columns, whose
+defaults send its rows to a folder that the jobs read too.
+"""
+
+import hashlib
+
+from pyspark.sql import SparkSession
+
+from tickerloom.filesystem import Folder
 from tickerloom.functions import quoted
+from tickerloom.operators.checks import LENGTH_LIMITS, TEXT_LENGTH
 from tickerloom.operators.frames import ddl, empty_frame
 from tickerloom.warehouse.manifest import StoredTable
-from tickerloom.warehouse.store import PARTITION, WRITE, Snapshot
-
-
-def publish_views(snapshot: Snapshot, prefix: str = "") -> None:
-    """Create the namespaces where absent and point one view per table, such as ``raw.ic_quarter``, at ``snapshot``.
-
-    Under each view lies an external table such as ``raw.ic_quarter_files`` with declared columns and the published
-    folders as its partitions. A filter for one day, year or ticker prunes them through the view, and any filter on the
-    table's ``part`` does. A ``prefix`` for the namespaces lets several warehouses share one catalog.
-    """
-    for name, stored in snapshot.tables.items():
-        namespace, _, table = name.partition(".")
-        in_catalog = quoted(prefix + namespace)
-        snapshot.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {in_catalog} LOCATION {snapshot.root.path(namespace)!r}")
-        files = f"{in_catalog}.{quoted(f'{table}_files')}"
-        _register_folders(snapshot, files, snapshot.root.path(f"{namespace}/{table}"), stored)
-        placed = f"{PARTITION} = {stored.partition_by}" if stored.partition_by else "true"
-        select = f"SELECT {', '.join(map(quoted, stored.columns))} FROM {files} WHERE {placed}"
-        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {in_catalog}.{quoted(table)} AS {select}")
-
-
-def _register_folders(snapshot: Snapshot, name: str, location: str, stored: StoredTable) -> None:
-    """Dropping an external table removes its entry in the catalog and no file."""
-    spark, partitioning = snapshot.spark, {WRITE: "string"}
-    if stored.partition_by:
-        partitioning |= empty_frame(spark, stored.columns).selectExpr(f"{stored.partition_by} AS {PARTITION}").dtypes
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE EXTERNAL TABLE {name} ({ddl(stored.columns | partitioning)}) USING parquet"
-        f" PARTITIONED BY ({', '.join(partitioning)}) LOCATION {location!r}"
-    )
-    levels = [[level.partition("=") for level in folder.split("/")[2:]] for folder in stored.folders]
-    specs = [", ".join(f"{column} = {value!r}" for column, _, value in folder) for folder in levels]
-    if specs:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")
+from tickerloom.warehouse.tables import Table
+
+# Spark's partition columns of every table: the write that made a folder, and the value of ``Table.partition_by``.
+LOAD, PARTITION = "load_id", "part"
+
+
+class Catalog:
+    """Declares tables under their own names. A ``prefix`` for the namespaces lets warehouses share one catalog."""
+
+    def __init__(self, spark: SparkSession, root: Folder, prefix: str = ""):
+        self.spark, self.root, self.prefix = spark, root, prefix
+
+    def name_of(self, table: Table, suffix: str = "") -> str:
+        return f"{quoted(self.prefix + table.namespace)}.{quoted(table.short_name + suffix)}"
+
+    def declare(self, stored: StoredTable) -> None:
+        """Bring one table's entry up to date. It is built under another name, so no reader sees half of its folders.
+
+        A table whose rows are versions is declared as ``name_versions``, under a view ``name`` that combines them.
+        Through the view ``name_pruned`` of a partitioned table, a filter on a day, year or ticker prunes partitions.
+        """
+        table, sql = stored.table, self.spark.sql
+        name, draft = self.name_of(table, "_versions" if table.combine else ""), self.name_of(table, "_draft")
+        state = hashlib.sha256(repr((self.root.location, stored)).encode()).hexdigest()
+        if self.spark.catalog.tableExists(name) and sql(f"SHOW TBLPROPERTIES {name} (state)").first().value == state:
+            return
+
+        # Once a job has taken in the inserted rows, later ones go to a new folder.
+        open_load = f"sql-{len(stored.taken_in)}"
+        partitioning = {LOAD: f"string DEFAULT {open_load!r}"}
+        if table.partition_by:
+            placed = empty_frame(self.spark, table.columns).selectExpr(f"{table.partition_by} AS {PARTITION}")
+            partitioning |= placed.dtypes
+        # The namespace has a folder of its own, so that dropping it from the catalog deletes no table's files.
+        namespace_folder = self.root.uri(f"_namespaces/{self.prefix}{table.namespace}")
+        sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.prefix + table.namespace)} LOCATION {namespace_folder!r}")
+        sql(f"DROP TABLE IF EXISTS {draft}")
+        sql(
+            f"CREATE EXTERNAL TABLE {draft} ({ddl(_declared_columns(table) | partitioning)}) USING parquet"
+            f" PARTITIONED BY ({', '.join(partitioning)}) LOCATION {self.root.uri(table.home)!r}"
+            f" TBLPROPERTIES (key = {','.join(table.key)!r}, state = {state!r})"
+        )
+        inserted = {file.rpartition("/")[0] for file in inserted_files(self.root, table, open_load)}
+        if folders := [*stored.folders, *inserted]:
+            sql(f"ALTER TABLE {draft} ADD {' '.join(map(_partition_spec, folders))}")
+        sql(f"DROP TABLE IF EXISTS {name}")
+        sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        if table.combine:
+            columns = ", ".join(f"{table.combine.get(column, column)} AS {column}" for column in table.columns)
+            sql(f"CREATE OR REPLACE VIEW {self.name_of(table)} AS SELECT {columns} FROM {name} GROUP BY ALL")
+        elif table.partition_by:
+            rows = f"SELECT {', '.join(map(quoted, table.columns))} FROM {name} WHERE {PARTITION}"
+            both = f"{rows} = {table.partition_by} UNION ALL {rows} IS NULL"
+            sql(f"CREATE OR REPLACE VIEW {self.name_of(table, '_pruned')} AS {both}")
+
+
+def inserted_files(root: Folder, table: Table, load: str = "sql-*") -> list[str]:
+    """The files that SQL inserts have added to a table, relative to the warehouse."""
+    return root.relative_paths(f"{table.home}/{LOAD}={load}/{f'{PARTITION}=*/' if table.partition_by else ''}part-*")
+
+
+def _declared_columns(table: Table) -> dict[str, str]:
+    limits = LENGTH_LIMITS if TEXT_LENGTH in table.rules else {}
+    types = {name: f"varchar({limits[name]})" if name in limits else kind for name, kind in table.columns.items()}
+    return types | {name: f"{types[name]} DEFAULT {value}" for name, value in table.defaults.items()}
+
+
+def _partition_spec(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/")[2:])
+    values = (f"{name} = {'NULL' if value == '__HIVE_DEFAULT_PARTITION__' else repr(value)}" for name, value in levels)
+    return f"PARTITION ({', '.join(values)})"

@@ -1,52 +1,38 @@
-"""The manifest: one small JSON file that says which Parquet folders make up each table right now."""
+"""The one file whose appearance publishes a change: it says which folders make up each table."""
 
 import json
 from dataclasses import asdict, dataclass, field
 
 from tickerloom.filesystem import Folder
+from tickerloom.warehouse.tables import Table
 
 _MANIFESTS = "_manifests"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as published. ``folders`` are relative to the warehouse; ``rules`` are the constraints in force.
+    """A table as published, with the ``rules`` in force. Paths are relative to the warehouse.
 
-    In a branch, ``inherited`` is a SQL condition for the rows of the base's table that are still part of this one.
+    ``taken_in`` are the inputs from outside any job whose rows are in the ``folders`` by now. ``origin`` changes
+    whenever the table is replaced as a whole.
     """
 
-    columns: dict[str, str]
-    key: list[str]
-    partition_by: str = ""
+    table: Table
     folders: list[str] = field(default_factory=list)
     rules: list[str] = field(default_factory=list)
-    inherited: str = ""
+    taken_in: list[str] = field(default_factory=list)
+    origin: str = ""
+    last_row_seq: int = 0
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of the warehouse. ``finished_jobs`` has the run date for which each job last finished."""
-
-    version: int = 0
-    tables: dict[str, StoredTable] = field(default_factory=dict)
-    finished_jobs: dict[str, str] = field(default_factory=dict)
-
-
-def load_manifest(root: Folder) -> Manifest:
-    """The newest manifest, or an empty one for a warehouse that has never been written."""
+def load_manifest(root: Folder) -> dict[str, StoredTable]:
+    """The published tables by name; none for a warehouse that has never been written."""
     name = root.last_name(f"{_MANIFESTS}/*.json")
-    if name is None:
-        return Manifest()
-    content = json.loads(root.read_text(f"{_MANIFESTS}/{name}"))
-    tables = {table: StoredTable(**stored) for table, stored in content["tables"].items()}
-    return Manifest(content["version"], tables, content["finished_jobs"])
-
-
-def old_manifests(root: Folder) -> list[str]:
-    """The paths of all manifests but the newest."""
-    return [root.path(f"{_MANIFESTS}/{name}") for name in root.names(f"{_MANIFESTS}/*.json")[:-1]]
+    content = json.loads(root.read_text(f"{_MANIFESTS}/{name}")) if name else []
+    return {entry["table"]["name"]: StoredTable(**entry | {"table": Table(**entry["table"])}) for entry in content}
 
 
-def save_manifest(root: Folder, manifest: Manifest) -> None:
-    """Publish a version. Raises ``FileExistsError`` if another writer has taken its number."""
-    root.write_new_text(f"{_MANIFESTS}/{manifest.version:012d}.json", json.dumps(asdict(manifest), indent=1))
+def save_manifest(root: Folder, tables: dict[str, StoredTable]) -> None:
+    """Publish the tables. The file appears whole or not at all."""
+    number = int((root.last_name(f"{_MANIFESTS}/*.json") or "0").removesuffix(".json")) + 1
+    root.write_new_text(f"{_MANIFESTS}/{number:012d}.json", json.dumps([*map(asdict, tables.values())], indent=1))

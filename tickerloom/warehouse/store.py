@@ -1,46 +1,32 @@
 """Write, audit, publish: how jobs change plain Parquet tables all or nothing.
 
-A job writes its output to new folders, the rules in force are checked on the result, and one new manifest then makes
-all of it visible together. Published files are never changed or removed. So a job can read the table that it
-replaces, a job that stops at any point leaves the tables as they were, and a DataFrame keeps the version it read.
+A job writes its output to new folders, the rules in force are checked on it, and one new manifest then makes all of it
+visible together. Published files are never changed or removed, so a job can read the table that it replaces, and one
+that stops at any point leaves the tables as they were. As with any Parquet table, one job at a time may write a table.
 """
 
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.filesystem import Folder
-from tickerloom.functions import quoted
 from tickerloom.operators.checks import FOREIGN_KEY, require_rules
-from tickerloom.operators.frames import Columns, ddl, empty_frame, union_all
+from tickerloom.operators.frames import ddl, empty_frame, union_all
 from tickerloom.runtime import run_together
 from tickerloom.settings import Settings
-from tickerloom.warehouse.manifest import Manifest, StoredTable, load_manifest, save_manifest
+from tickerloom.warehouse.catalog import LOAD, PARTITION, Catalog, inserted_files
+from tickerloom.warehouse.manifest import StoredTable, load_manifest, save_manifest
 from tickerloom.warehouse.row_order import new_row_seq
 from tickerloom.warehouse.tables import ANNUAL_TABLES, COMPANIES, CORE_TABLES, Table
 
-# The number of folders of a new table that is partitioned by ticker. The files and tasks of each follow its size.
-SHARDS_SETTING = "spark.tickerloom.shards"
-DEFAULT_SHARDS = 16
-# The span of one partition of a new price table's older history; by default, the first.
-PRICE_PERIOD_SETTING = "spark.tickerloom.pricePeriod"
-PRICE_PERIODS = ("month", "week", "quarter", "year")
-
-# Spark's partition columns of every table: the write that made a folder, and the value of ``Table.partition_by``.
-WRITE, PARTITION = "write", "part"
-
-
-class ConcurrentChangeError(Exception):
-    """Another job published first; nothing of this change was published, and it can be run again."""
+_SEED = "seed"
 
 
 class Tables(Protocol):
@@ -52,123 +38,111 @@ class Tables(Protocol):
 
 
 class Snapshot:
-    """The tables of one manifest."""
+    """The tables of one manifest, each with its loose rows: those that came by SQL or from the seed, not by a job."""
 
     def __init__(self, warehouse: "Warehouse", tables: dict[str, StoredTable]):
-        self.spark = warehouse.spark
-        self.root = warehouse.root
-        self.base = warehouse.base
-        self.settings = warehouse.settings
-        self.tables = tables
+        self.spark, self.root, self.settings = warehouse.spark, warehouse.root, warehouse.settings
+        self.seed, self.tables = warehouse.seed, tables
+        self._inserted = cache(lambda name: inserted_files(self.root, self.tables[name].table))
 
     def exists(self, table: Table) -> bool:
-        return table.name in self.tables or self._is_untouched_in_base(table)
+        return table.name in self.tables or bool(self._loose_inputs(table))
 
     def read(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """A table, or some of its columns. A table that does not exist reads as empty."""
-        if self._is_untouched_in_base(table):
-            return self.base.read(table, columns)
-        rows = self._rows(table, self._stored(table))
+        if table.name not in self.tables and self.exists(table):
+            return self.seed.read(table, columns)
+        rows = union_all([self._scan(self._stored(table)), *self._loose_rows(table)])
         return rows.select(*columns) if columns else rows
 
     def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
-        """Some partitions of a table; the folders of the others are not opened."""
-        return self._rows(table, _select_partitions(self._stored(table), partitions, wanted=True))
+        """Some partitions of a table, and all its loose rows. The folders of the others are not opened."""
+        chosen = _with_partitions(self._stored(table), partitions, wanted=True)
+        return union_all([self._scan(chosen), *self._loose_rows(table)])
+
+    def read_apart(self, table: Table) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows of a table that jobs have written, and the loose ones."""
+        return self._scan(self._stored(table)), self._loose_rows(table)
 
     def rules(self, table: Table) -> list[str]:
-        """The rules in force for a table. A branch of a warehouse has those of its base."""
+        """The rules in force for a table."""
         if table.name in self.tables:
             return self.tables[table.name].rules
-        return self.base.rules(table) if isinstance(self.base, Snapshot) else []
+        return self.seed.rules(table) if isinstance(self.seed, Snapshot) else []
 
     def all_tables(self) -> list[Table]:
-        """Every table that has been written, here or in the warehouse that this is a branch of."""
-        own = [Table(name, name, stored.columns, tuple(stored.key)) for name, stored in self.tables.items()]
-        inherited = self.base.all_tables() if isinstance(self.base, Snapshot) else []
-        return list({table.name: table for table in [*inherited, *own, *filter(self.exists, CORE_TABLES)]}.values())
+        written = {name: stored.table for name, stored in self.tables.items()}
+        return [*(written | {table.name: table for table in CORE_TABLES if self.exists(table)}).values()]
 
     def partitions(self, table: Table) -> set[str]:
-        """The partitions of a table that hold rows."""
-        stored = self._stored(table)
-        if stored.inherited:
-            return self.partitions_touched(table, self.read(table))
-        return set(map(_partition_of, stored.folders))
+        """The partitions of a table that jobs have written."""
+        return set(map(_partition_of, self._stored(table).folders))
 
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: one value per period or shard, or empty text for a whole table."""
-        values = rows.selectExpr(f"string({self._stored(table).partition_by or repr('')})").distinct()
+        values = rows.selectExpr(f"string({self._stored(table).table.partition_by or repr('')})").distinct()
         return {value for (value,) in values.collect()}
 
-    def _is_untouched_in_base(self, table: Table) -> bool:
-        return table.name not in self.tables and self.base is not None and self.base.exists(table)
-
     def _stored(self, table: Table) -> StoredTable:
         """The table as published or as it would be created. Newly declared columns are null in older folders."""
         if stored := self.tables.get(table.name):
-            added = {name: sql_type for name, sql_type in table.columns.items() if name not in stored.columns}
-            return replace(stored, columns={**stored.columns, **added})
-        new = _new_table(self.spark, table, self.settings.run_date)
-        if self._is_untouched_in_base(table):
-            return replace(new, columns=dict(self.base.read(table).dtypes), rules=self.rules(table), inherited="true")
-        return new
-
-    def _rows(self, table: Table, stored: StoredTable) -> DataFrame:
-        own = self._scan(table, stored.columns, stored)
-        return union_all([own, self.base.read(table).where(stored.inherited)]) if stored.inherited else own
-
-    def _scan(self, table: Table, columns: Columns, stored: StoredTable) -> DataFrame:
+            return replace(stored, table=stored.table.with_columns({**table.columns, **stored.table.columns}))
+        seeded = dict(self.seed.read(table).dtypes) if self.exists(table) else {}
+        new = table.with_columns(seeded).at_session_grain(self.spark, self.settings.run_date)
+        return StoredTable(new, rules=self.rules(table))
+
+    def _loose_inputs(self, table: Table) -> list[str]:
+        seeds = [_SEED] if self.seed is not None and self.seed.exists(table) else []
+        if stored := self.tables.get(table.name):
+            return sorted({*seeds, *self._inserted(table.name)} - {*stored.taken_in})
+        return seeds
+
+    def _loose_rows(self, table: Table) -> list[DataFrame]:
+        inputs = self._loose_inputs(table)
+        parts = [self.seed.read(table)] if _SEED in inputs else []
+        if files := [self.root.path(name) for name in inputs if name != _SEED]:
+            parts.append(self.spark.read.schema(ddl(self._stored(table).table.columns)).parquet(*files))
+        return parts
+
+    def _scan(self, stored: StoredTable) -> DataFrame:
         """Stating what the partition column holds lets Spark prune partitions by a filter on a day or ticker."""
+        table = stored.table
         if not stored.folders:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl({**columns, WRITE: "string"}))
+            return empty_frame(self.spark, table.columns)
+        reader = self.spark.read.schema(ddl({**table.columns, LOAD: "string"}))
         rows = reader.option("basePath", self.root.path(table.home)).parquet(*map(self.root.path, stored.folders))
-        placed = rows.where(f"{PARTITION} = {stored.partition_by}") if stored.partition_by else rows
-        return placed.drop(WRITE, PARTITION)
+        placed = rows.where(f"{PARTITION} = {table.partition_by}") if table.partition_by else rows
+        return placed.drop(LOAD, PARTITION)
 
 
 class Change(Snapshot):
     """Writes that will be published together. Reading from a change shows its own writes.
 
     Each write returns rows read back from its files. Columns that the table does not have, such as the ``action`` of
-    an upsert, are kept in those returned rows but do not become part of the table. Different tables may be written
-    from different threads.
+    an upsert, are kept in those rows but do not become part of the table. Threads may write different tables.
     """
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, cast to the stored types, creating the table if need be. Returns the added rows."""
-        return self._write(table, self._stored(table), rows)
+    def append(self, table: Table, rows: DataFrame, for_loose_rows: bool = False) -> DataFrame:
+        """Add rows, cast to the stored types, perhaps in place of the loose ones. Returns the added rows."""
+        return self._write(self._without_loose_rows(table) if for_loose_rows else self._stored(table), rows)
 
-    def replace(
-        self, table: Table, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows.
-
-        With ``expand``, the rows are a compact form that is turned into the table's rows only after the shuffle.
-        """
-        stored, types = self._stored(table), dict(rows.dtypes)
-        columns = {name: types.get(name, sql_type) for name, sql_type in stored.columns.items()}
-        return self._write(table, replace(stored, columns=columns, folders=[], inherited=""), rows, expand)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table. Its columns take their types from the rows. Returns the new rows."""
+        stored = self._without_loose_rows(table)
+        retyped = stored.table.with_columns({name: kind for name, kind in rows.dtypes if name in stored.table.columns})
+        return self._write(replace(stored, table=retyped, folders=[], origin=uuid.uuid4().hex), rows)
 
     def merge(self, table: Table, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the partitions that ``source`` touches as ``combine(their rows, source)``. Returns the whole table.
 
-        Other partitions are neither read nor written, and an empty source writes nothing. The source is evaluated
-        twice, so stage it first if it is costly.
+        Loose rows are put into their partitions on the way. Other partitions are neither read nor written, and an empty
+        source writes nothing. The source is evaluated twice, so stage it first if it is costly.
         """
-        touched = self.partitions_touched(table, source)
-        others = _select_partitions(self._stored(table), touched, wanted=False)
+        if not (touched := self.partitions_touched(table, source)):
+            return union_all([rows := self.read(table), combine(rows, source).where("false")])
         merged = combine(self.read_partitions(table, touched), source)
-        written = self._write(table, others, merged) if touched else merged.where("false")
-        return union_all([self._rows(table, others), written])
-
-    def compact(self, table: Table, most_folders: int = 16) -> None:
-        """Rewrite each partition that appends have spread over more than ``most_folders`` folders."""
-        stored = self._stored(table)
-        sizes = Counter(map(_partition_of, stored.folders))
-        crowded = [folder for folder in stored.folders if sizes[_partition_of(folder)] > most_folders]
-        if crowded:
-            others = replace(stored, folders=[folder for folder in stored.folders if folder not in crowded])
-            self._write(table, others, self._scan(table, stored.columns, replace(stored, folders=crowded)))
+        others = _with_partitions(self._without_loose_rows(table), touched, wanted=False)
+        return union_all([self._scan(others), self._write(others, merged)])
 
     def enforce(self, table: Table, rules: Collection[str]) -> None:
         """Put rules in force for all later changes. The caller has checked that the table keeps them."""
@@ -176,50 +150,80 @@ class Change(Snapshot):
         self.tables[table.name] = replace(stored, rules=sorted({*stored.rules, *rules}))
 
     def with_row_seq(self, table: Table, rows: DataFrame) -> DataFrame:
-        """New rows of an annual table, numbered as stored after all rows so far."""
-        stored = union_all(self.read(annual, ["row_seq"]) for annual in ANNUAL_TABLES)
-        return rows.withColumn("row_seq", new_row_seq(table, stored.selectExpr("coalesce(max(row_seq), 0)").scalar()))
+        """New rows of an annual table, numbered as stored after all so far. Only tables with loose rows are read."""
+        last = F.lit(max((stored.last_row_seq for stored in [*self.tables.values()]), default=0))
+        if loose := [self.read(annual, ["row_seq"]) for annual in ANNUAL_TABLES if self._loose_inputs(annual)]:
+            last = F.greatest(last, union_all(loose).selectExpr("max(row_seq)").scalar())
+        return rows.withColumn("row_seq", new_row_seq(table, last))
 
-    def _write(self, table: Table, stored: StoredTable, rows: DataFrame, expand: Callable | None = None) -> DataFrame:
+    def audit(self, before: Snapshot) -> None:
+        """Check the rules that were in force on the new files. Of the stored rows, only keys are looked up.
+
+        Whole tables are read only for their foreign key, if the company list has lost a ticker.
+        """
+        companies, checks = self.read(COMPANIES), []
+        require = partial(require_rules, companies=companies, years=self.settings.years)
+        referring = [table for table in CORE_TABLES if FOREIGN_KEY in before.rules(table)]
+        if referring and self.tables.get(COMPANIES.name) != before.tables.get(COMPANIES.name):
+            if not before.read(COMPANIES).join(companies, "ticker", "left_anti").isEmpty():
+                checks += [partial(require, each.name, self.read(each), each.key, [FOREIGN_KEY]) for each in referring]
+        for table in filter(before.rules, CORE_TABLES):
+            stored, known = self._stored(table), {*before._stored(table).folders}
+            if written := sorted({*stored.folders} - known):
+                kept = replace(stored, folders=sorted({*stored.folders} & known))
+                nearby = self._scan(_with_partitions(kept, {*map(_partition_of, written)}, wanted=True))
+                new, others = self._scan(replace(stored, folders=written)), union_all([nearby, *self._loose_rows(table)])
+                checks.append(partial(require, table.name, new, table.key, before.rules(table), others=others))
+        run_together(self.spark, *checks)
+
+    def _without_loose_rows(self, table: Table) -> StoredTable:
+        stored = self._stored(table)
+        return replace(stored, taken_in=stored.taken_in + self._loose_inputs(table))
+
+    def _write(self, stored: StoredTable, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a new folder and make the table ``stored`` plus that folder."""
-        if stored.partition_by:
+        table, numbers = stored.table, Observation()
+        if table.partition_by:
             # Spark gathers small partitions and splits large ones by size, so tasks and files follow the data.
-            rows = rows.withColumn(PARTITION, F.expr(stored.partition_by)).hint("rebalance", PARTITION).drop(PARTITION)
-        rows = expand(rows) if expand else rows
-        if "row_seq" in table.columns and "row_seq" not in rows.columns:
-            rows = self.with_row_seq(table, rows)
-        rows = _conform(rows, table, stored.columns)
-        folder = f"{table.home}/{WRITE}={uuid.uuid4().hex}"
+            rows = rows.withColumn(PARTITION, F.expr(table.partition_by)).hint("rebalance", PARTITION).drop(PARTITION)
+        if is_numbered := "row_seq" in table.columns:
+            rows = rows if "row_seq" in rows.columns else self.with_row_seq(table, rows)
+            rows = rows.observe(numbers, F.greatest(F.max("row_seq"), F.lit(stored.last_row_seq)).alias("last_row_seq"))
+        rows, folder = table.conform(rows), f"{table.home}/{LOAD}={uuid.uuid4().hex}"
         # Sorting by key lets a reader of one ticker skip most row groups.
-        if stored.partition_by:
-            placed = rows.withColumn(PARTITION, F.expr(stored.partition_by))
-            writer = placed.sortWithinPartitions(PARTITION, *stored.key).write.partitionBy(PARTITION)
-            writer.parquet(self.root.path(folder))
+        if table.partition_by:
+            placed = rows.withColumn(PARTITION, F.expr(table.partition_by)).sortWithinPartitions(PARTITION, *table.key)
+            placed.write.partitionBy(PARTITION).parquet(self.root.path(folder))
             folders = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{PARTITION}=*")]
         else:
-            rows.sortWithinPartitions(*stored.key).write.parquet(self.root.path(folder))
+            rows.sortWithinPartitions(*table.key).write.parquet(self.root.path(folder))
             folders = [folder]
-        self.tables[table.name] = replace(stored, folders=stored.folders + folders)
-        return self._scan(table, dict(rows.dtypes), replace(stored, folders=folders))
+        observed = numbers.get if is_numbered else {}
+        self.tables[table.name] = replace(stored, folders=stored.folders + folders, **observed)
+        return self._scan(StoredTable(table.with_columns(dict(rows.dtypes)), folders))
 
 
 class Warehouse:
     """The tables under one location. The run's ``settings`` say which years a year rule allows.
 
-    With a ``base``, the warehouse is a branch for trial runs: its tables start out as those of the base, which is only
-    ever read, and the location receives just what jobs write.
+    For a trial run, the tables start with the rows of a ``seed``, which is only ever read.
     """
 
-    def __init__(self, spark: SparkSession, location: str, settings: Settings, base: Tables | None = None):
-        self.spark = spark
-        self.root = Folder(spark, location)
-        self.base = base
-        self.settings = settings
+    def __init__(self, spark: SparkSession, location: str, settings: Settings, seed: Tables | None = None):
+        self.spark, self.root, self.settings, self.seed = spark, Folder(spark, location), settings, seed
+        self.catalog: Catalog | None = None
         self._publishing = threading.Lock()
 
+    def attach(self, prefix: str = "") -> Catalog:
+        """Declare the tables in Spark's catalog. From then on, SQL and the jobs see each other's rows."""
+        self.catalog = Catalog(self.spark, self.root, prefix)
+        for stored in load_manifest(self.root).values():
+            self.catalog.declare(stored)
+        return self.catalog
+
     def snapshot(self) -> Snapshot:
-        """The tables as they are now. Later changes do not show in it."""
-        return Snapshot(self, load_manifest(self.root).tables)
+        """The tables as they are now. Later changes by jobs do not show in it."""
+        return Snapshot(self, load_manifest(self.root))
 
     def exists(self, table: Table) -> bool:
         return self.snapshot().exists(table)
@@ -230,93 +234,21 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """A block whose writes are audited and published together when it ends without an error."""
-        before = load_manifest(self.root).tables
-        change = Change(self, dict(before))
+        before = self.snapshot()
+        change = Change(self, dict(before.tables))
         yield change
-        changed = {name: stored for name, stored in change.tables.items() if stored != before.get(name)}
-
-        def with_changes(latest: Manifest) -> Manifest:
-            if conflicts := [name for name in changed if latest.tables.get(name) != before.get(name)]:
-                raise ConcurrentChangeError(f"changed meanwhile by another job: {', '.join(conflicts)}")
-            return replace(latest, tables={**latest.tables, **changed})
-
-        if changed:
-            self._audit(change, before)
-            self._publish(with_changes)
-
-    def finished_jobs(self) -> dict[str, str]:
-        """The run date, in ISO form, for which each job last finished."""
-        return load_manifest(self.root).finished_jobs
-
-    def mark_finished(self, job: str, run_date: str) -> None:
-        """Remember that a job has finished for a run date."""
-        self._publish(lambda latest: replace(latest, finished_jobs={**latest.finished_jobs, job: run_date}))
-
-    def _audit(self, change: Change, before: dict[str, StoredTable]) -> None:
-        """Check the rules that were in force on the partitions that got new files.
-
-        Whole tables are read only for their foreign key, if the company list has lost a ticker.
-        """
-        previous, companies, checks = Snapshot(self, before), change.read(COMPANIES), []
-        lost_companies = previous.read(COMPANIES).join(companies, "ticker", "left_anti")
-        list_has_changed = change.tables.get(COMPANIES.name) != before.get(COMPANIES.name)
-        referring = [table for table in CORE_TABLES if FOREIGN_KEY in previous.rules(table)]
-        if list_has_changed and referring and not lost_companies.isEmpty():
-            checks += [(table.name, change.read(table), table.key, [FOREIGN_KEY]) for table in referring]
-        for table in filter(previous.rules, CORE_TABLES):
-            if written := _folders_of(change.tables, table) - _folders_of(before, table):
-                rows = change.read_partitions(table, set(map(_partition_of, written)))
-                checks.append((table.name, rows, table.key, previous.rules(table)))
-        run_together(self.spark, *[partial(require_rules, *check, companies, self.settings.years) for check in checks])
-
-    def _publish(self, update: Callable[[Manifest], Manifest]) -> None:
-        """Save ``update(newest manifest)`` as the next version."""
-        with self._publishing:
-            latest = load_manifest(self.root)
-            try:
-                save_manifest(self.root, replace(update(latest), version=latest.version + 1))
-            except FileExistsError as error:
-                raise ConcurrentChangeError("another process published at the same moment") from error
-
-
-def _new_table(spark: SparkSession, table: Table, run_date: date) -> StoredTable:
-    """An empty table, partitioned at the grain that the session asks for, and by day from the month before the run."""
-    shards = int(spark.conf.get(SHARDS_SETTING, None) or DEFAULT_SHARDS)
-    period = spark.conf.get(PRICE_PERIOD_SETTING, PRICE_PERIODS[0])
-    if period not in PRICE_PERIODS:
-        raise ValueError(f"{PRICE_PERIOD_SETTING} must be one of {', '.join(PRICE_PERIODS)}")
-    daily_from = (run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
-    partition_by = (table.partition_by or "").format(shards=shards, period=period, daily_from=daily_from)
-    return StoredTable(dict(table.columns), list(table.key), partition_by)
-
-
-def _conform(rows: DataFrame, table: Table, columns: Columns) -> DataFrame:
-    """``rows`` with all ``columns`` in their types and then their own others; a row that fails the check raises."""
-    given = rows.columns
-    values = {name: quoted(name) if name in given else table.defaults.get(name, "NULL") for name in columns}
-    conformed = rows.selectExpr(
-        *[f"CAST({values[name]} AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items()],
-        *[quoted(name) for name in given if name not in columns],
-    )
-    if not table.row_check:
-        return conformed
-    # As a filter, the check could be pushed down to rows that are never written.
-    refusal = F.raise_error(f"a row of {table.name} fails the check {table.row_check}")
-    return conformed.withColumn(table.key[0], F.when(F.expr(table.row_check), F.col(table.key[0])).otherwise(refusal))
-
-
-def _folders_of(tables: dict[str, StoredTable], table: Table) -> set[str]:
-    return set(tables[table.name].folders) if table.name in tables else set()
+        if changed := {name: stored for name, stored in change.tables.items() if stored != before.tables.get(name)}:
+            change.audit(before)
+            with self._publishing:
+                save_manifest(self.root, load_manifest(self.root) | changed)
+                for stored in changed.values() if self.catalog else ():
+                    self.catalog.declare(stored)
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{PARTITION}=")[2]
 
 
-def _select_partitions(stored: StoredTable, partitions: Collection[str], wanted: bool) -> StoredTable:
-    """The part of a table that lies in some ``partitions`` or, if they are not ``wanted``, outside them."""
-    folders = [folder for folder in stored.folders if (_partition_of(folder) in partitions) == wanted]
-    listed = ", ".join(map(repr, sorted(partitions)))
-    inside = f"array_contains(array({listed}), string({stored.partition_by or repr('')}))"
-    inherited = stored.inherited and f"{stored.inherited} AND {inside} = {wanted}"
-    return replace(stored, folders=folders, inherited=inherited)
+def _with_partitions(stored: StoredTable, partitions: Collection[str], wanted: bool) -> StoredTable:
+    """The folders of a table that lie in some ``partitions`` or, if they are not ``wanted``, outside them."""
+    return replace(stored, folders=[name for name in stored.folders if (_partition_of(name) in partitions) == wanted])

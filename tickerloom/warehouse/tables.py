@@ -2,11 +2,24 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import templates
+from tickerloom.functions import quoted
 from tickerloom.operators.checks import FOREIGN_KEY, PRIMARY_KEY, TEXT_LENGTH, YEAR_RANGE
 from tickerloom.operators.cleaning import RATIO_NAMES
 from tickerloom.operators.frames import Columns
+from tickerloom.operators.quotes import COMBINED_VERSIONS
+
+# The number of folders of a new table that is partitioned by ticker. The files and tasks of each follow its size.
+SHARDS_SETTING = "spark.tickerloom.shards"
+DEFAULT_SHARDS = 16
+# The span of one partition of a new price table's older history; by default, the first.
+PRICE_PERIOD_SETTING = "spark.tickerloom.pricePeriod"
+PRICE_PERIODS = ("month", "week", "quarter", "year")
 
 
 @dataclass(frozen=True)
@@ -16,6 +29,7 @@ class Table:
     ``label`` is its short name in reports. ``partition_by`` is a SQL expression; a merge rewrites only the partitions
     that it touches. ``defaults`` are SQL expressions for columns that a writer leaves out. ``row_check`` is a SQL
     condition that every row must meet as it is written. ``rules`` are the constraints that can be put in force for it.
+    With ``combine``, the rows are versions that batches append: readers apply these aggregates and group by the rest.
     """
 
     name: str
@@ -26,6 +40,11 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     row_check: str | None = None
     rules: tuple[str, ...] = ()
+    combine: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in ("key", "rules"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
     @property
     def namespace(self) -> str:
@@ -44,6 +63,35 @@ class Table:
         """The same table with more columns, or with other types for some."""
         return replace(self, columns={**self.columns, **columns})
 
+    def at_session_grain(self, spark: SparkSession, run_date: date) -> "Table":
+        """The table partitioned at the grain that the session asks for, and by day from the month before the run."""
+        shards = int(spark.conf.get(SHARDS_SETTING, None) or DEFAULT_SHARDS)
+        period = spark.conf.get(PRICE_PERIOD_SETTING, PRICE_PERIODS[0])
+        if period not in PRICE_PERIODS:
+            raise ValueError(f"{PRICE_PERIOD_SETTING} must be one of {', '.join(PRICE_PERIODS)}")
+        daily_from = (run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
+        grain = {"shards": shards, "period": period, "daily_from": daily_from}
+        return replace(self, partition_by=self.partition_by and self.partition_by.format(**grain))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns and types, and then their own others. A row that fails the check raises."""
+        given = rows.columns
+        values = {name: quoted(name) if name in given else self.defaults.get(name, "NULL") for name in self.columns}
+        conformed = rows.selectExpr(
+            *[f"CAST({values[name]} AS {sql_type}) AS {quoted(name)}" for name, sql_type in self.columns.items()],
+            *[quoted(name) for name in given if name not in self.columns],
+        )
+        if not self.row_check:
+            return conformed
+        # As a filter, the check could be pushed down to rows that are never written.
+        refusal = F.raise_error(f"a row of {self.name} fails the check {self.row_check}")
+        return conformed.withColumn(self.key[0], F.when(F.expr(self.row_check), F.col(self.key[0])).otherwise(refusal))
+
+    def combined(self, versions: DataFrame) -> DataFrame:
+        """What readers make of the rows of a table with ``combine``."""
+        grouped = versions.groupBy(*[name for name in self.columns if name not in self.combine])
+        return grouped.agg(*[F.expr(value).alias(name) for name, value in self.combine.items()])
+
 
 # Partitionings whose grain the warehouse fixes when it creates the table. Prices get a partition per day, so that a
 # daily update rewrites no other day. The history from before the table's creation comes in bulk and is cut coarser.
@@ -96,6 +144,9 @@ PRICES = Table(
     row_check="ticker IS NOT NULL AND date IS NOT NULL",
     rules=(PRIMARY_KEY, FOREIGN_KEY, TEXT_LENGTH),
 )
+# The price table as the daily jobs extend it. ``ingest_seq`` is the newest response applied to a bar, and ``opened_by``
+# the poll that gave its open, high and low. Either is null for a bar that came some other way.
+TRACED_PRICES = PRICES.with_columns({"ingest_seq": "bigint", "opened_by": "bigint"})
 
 CASH_FLOW_TABLES = (CASH_INDIRECT, CASH_DIRECT)
 STATEMENT_TABLES = (BALANCE, INCOME, *CASH_FLOW_TABLES)
@@ -116,6 +167,7 @@ PRICE_DOCUMENTS = Table(
         "last_seq": "bigint",
     },
     key=("ticker", "last_seq"),
+    combine=COMBINED_VERSIONS,
 )
 
 
@@ -124,6 +176,18 @@ def applied_responses(job: str) -> Table:
     return Table(f"ops.applied_by_{job}", f"applied_by_{job}", {"ingest_seq": "bigint"}, key=("ingest_seq",))
 
 
+def files_read(job: str) -> Table:
+    """The landed files that a price job has read, and the ``origin`` of the price table that it applied them to."""
+    columns = {"file": "string", "size": "bigint", "modified": "timestamp", "origin": "string"}
+    return Table(f"ops.files_read_by_{job}", f"files_read_by_{job}", columns, key=("file",))
+
+
+def waiting_bars(job: str) -> Table:
+    """The bars that a price job has read but could not apply yet."""
+    columns = {**PRICES.columns, "ingest_seq": "bigint", "position": "int"}
+    return Table(f"ops.waiting_for_{job}", f"waiting_for_{job}", columns, key=("ticker", "date", "ingest_seq"))
+
+
 def failed_tickers(job: str) -> Table:
     """The tickers that a job could not load in its last run. Each job has its own, so that jobs never contend."""
     columns = {"ticker": "string", "problem": "string", "error": "string", "run_date": "date"}
@@ -163,6 +227,12 @@ REFUSED_INSERTS = Table(
     {"table_name": "string", "ingest_seq": "bigint", "ticker": "string", "outcome": "string"},
     key=("table_name", "ingest_seq"),
 )
+REFUSED_SQL_ROWS = Table(
+    "ops.refused_sql_rows",
+    "refused_sql_rows",
+    {"file": "string", "row_index": "bigint", "table_name": "string", "outcome": "string", "content": "string"},
+    key=("file", "row_index"),
+)
 RULE_VIOLATIONS = Table(
     "ops.rule_violations",
     "rule_violations",
