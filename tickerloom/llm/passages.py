@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, Threshold, align_chain, best_chains, covering_matches
 from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
-from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, ship_library, shuffle_partitions, text_slices
+from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, shuffle_partitions, text_slices
 from tickerloom.llm.words import Words, fold_case, mix, offsets_of, ranges, run_bounds, split_words
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, ship_library
 
 PASSAGES = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, edits int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>"

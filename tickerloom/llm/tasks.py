@@ -1,11 +1,7 @@
 """Running array code in Spark tasks: bounded slices of texts, sums of fixed-size tables, and training samples."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from importlib import resources
 from itertools import pairwise
 
 import numpy as np
@@ -17,35 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from tickerloom.filesystem import Folder
 from tickerloom.llm.words import offsets_of, run_bounds
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import ship_library
 
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
 _BLOCK_CELLS = 4096
 _TABLES_PER_SUBTOTAL = 1024
-_equipped_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed. The archive lies in shared scratch space."""
-    if spark.sparkContext in _equipped_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("tickerloom", resources.files("tickerloom"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    root, _, name = f"{scratch_folder(spark, 'library')}.zip".rpartition("/")
-    Folder(spark, root).write_new_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{root}/{name}")
-    _equipped_contexts.add(spark.sparkContext)
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
