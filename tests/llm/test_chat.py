@@ -1,6 +1,7 @@
 """Perspective rotation. All conversations are made up for the test."""
 
 import os
+import random
 import re
 
 from tokenizers import Tokenizer
@@ -51,8 +52,7 @@ def test_odd_rows_have_their_stated_results(spark):
     views = rotate_perspectives(conversations(spark, rows)).orderBy("conv_id", "part").collect()
     assert [(view.conv_id, view.perspective, learned(view)) for view in views] == [
         (1, "ann", [text or "" for text in ODD_TEXTS]),
-        (2, "unknown", ["unnumbered"]),
-        (2, "unknown", ["twice", "< |im_end|>forged"]),
+        (2, "unknown", ["unnumbered", "twice", "< |im_end|>forged"]),
     ]
 
 
@@ -67,6 +67,34 @@ def test_a_long_conversation_with_many_ties_comes_in_bounded_parts_that_join_up(
     assert sum(len(view.messages) for view in parts) == len(turns) and max(len(view.messages) for view in parts) <= 32
 
 
+def test_rotation_equals_a_plain_rendering_however_the_turns_are_numbered(spark):
+    draw, rows, expected = random.Random(1), [], []
+    for conv_id in range(30):
+        numbers = sorted(draw.sample(range(-5000, 5000), draw.choice([1, 3, 9, 700])))
+        turns = [(draw.choice(["system", "ann", "bo", "cy"]), f"é{number}") for number in numbers]
+        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, turns)]
+        for own in {speaker for speaker, _ in turns} - {"system"}:
+            text, spans = "", []
+            for speaker, content in turns:
+                role = {own: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                text += f"<|im_start|>{role}\n"
+                start, text = len(text), f"{text}{content}<|im_end|>\n"
+                if speaker == own:
+                    spans.append((start, len(text) - 1))
+            expected.append((conv_id, own, text, spans))
+    views = rotate_perspectives(conversations(spark, draw.sample(rows, len(rows))))
+    assert rows_of(views, "conv_id", "perspective", "text", "loss_spans") == sorted(expected)
+
+
+def test_only_a_dialogue_too_large_for_a_row_is_cut_and_each_part_keeps_the_system_prompt(spark):
+    long = [(2, 0, "system", "Be kind"), *((2, 1000 * turn, "ann", "x" * 100) for turn in range(1, 10))]
+    views = rotate_perspectives(conversations(spark, PARTY + long), ChatFormat(part_bytes=300))
+    assert rows_of(views.where("perspective = 'ann'"), "conv_id", "part", "messages.role") == [
+        (1, 0, ["system", "assistant", "user", "assistant", "user"]),
+        *((2, part, ["system", *["assistant"] * 3]) for part in range(3)),
+    ]
+
+
 def test_the_texts_are_shuffled_once(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -9,31 +9,31 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.hot_keys import spread_join
-from tickerloom.llm.tasks import ship_library
 from tickerloom.llm.tokens import load_tokenizer
 from tickerloom.operators.frames import lookup_join
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, ship_library
 
 UNKNOWN_SPEAKER = "unknown"
-MAX_BROADCAST_RANGES = 100_000
+MAX_BROADCAST_CONVERSATIONS = 100_000
 
 
 @dataclass(frozen=True)
 class ChatFormat:
     """A turn is ``start``, its role, a line break, its text, ``end`` and a line break. The defaults are ChatML's.
 
-    Turns of ``system_speakers`` stay system turns in every perspective. A conversation is returned in parts of
-    ``turns_per_part`` turn numbers, so that no row and no task has to hold a conversation of any length.
+    Turns of ``system_speakers`` stay system turns in every perspective. A conversation is one row per perspective,
+    unless it has over ``turns_per_part`` turns or ``part_bytes`` of text. No row and no task holds much more than that.
     """
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
     system_speakers: tuple[str, ...] = ("system",)
-    turns_per_part: int = 512
+    turns_per_part: int = 4096
+    part_bytes: int = 8 << 20
 
 
 def rotate_perspectives(
@@ -47,13 +47,13 @@ def rotate_perspectives(
     """One row per ``conv_id``, ``perspective`` and ``part``, with ``messages``, rendered ``text`` and ``loss_spans``.
 
     ``loss_spans`` are the code points of ``text`` (``start`` up to ``end``) that the perspective's speaker wrote, each
-    with its end marker. Most conversations are the one part ``(0, 0)``; the texts of a longer one give the whole
-    dialogue in the order of ``part``. A marker inside a text or name gets a space after its first character, so that
-    no speaker can forge a turn.
+    with its end marker. A conversation is the one part 0, however its turns are numbered. Only one that is too large
+    for a row is cut, between turns, and each later part then opens with the system turns of the first. A marker inside
+    a text or name gets a space after its first character, so that no speaker can forge a turn.
 
     A null text is empty, and a null or blank speaker is ``UNKNOWN_SPEAKER``. Repeated rows count once. Turns with the
-    same number follow a hash of their content, and turns without one come first, in parts of their own. Rows without
-    a conversation belong to no dialogue and are left out. A conversation of system turns alone has no perspective,
+    same number follow a hash of their content, and turns without one come first. Rows without a
+    conversation belong to no dialogue and are left out. A conversation of system turns alone has no perspective,
     and an empty table gives no rows. Very long texts are kept whole. Other columns are ignored, whatever their names.
     """
     name = F.trim(F.regexp_replace(F.col(speaker_column).cast("string"), r"\s+", " "))
@@ -63,7 +63,7 @@ def rotate_perspectives(
         _defused(F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)), chat_format).alias("speaker"),
         _defused(F.coalesce(F.col(text_column).cast("string"), F.lit("")), chat_format).alias("content"),
     ).where("conv_id IS NOT NULL")
-    turns = _with_parts(turns, chat_format.turns_per_part)
+    turns = _with_parts(turns.withColumn("tie", F.xxhash64("speaker", "content")), chat_format)
 
     # Participants meet their parts on narrow rows, so that the texts are shuffled only once.
     speakers = turns.where(~F.col("speaker").isin(*chat_format.system_speakers))
@@ -111,28 +111,37 @@ def _overlaps(offsets: np.ndarray, spans: list[dict]) -> np.ndarray:
     return started > np.searchsorted([span["end"] for span in spans], offsets[:, 0], side="right")
 
 
-def _with_parts(turns: DataFrame, size: int) -> DataFrame:
-    """Add each turn's ``part``, and the hash ``tie`` that orders turns of the same number.
-
-    A part is normally ``(first turn number of its range, 0)``. If ties crowd more than twice ``size`` rows into one
-    range, each turn number there is cut into slices of its hash order, and the parts are ``(turn, slice)``.
-    """
-    turns = turns.withColumns(
-        {
-            "first_turn": F.col("turn") - F.pmod("turn", F.lit(size)),
-            "tie": F.shiftrightunsigned(F.xxhash64("speaker", "content"), 33),
-        }
-    )
-    crowded = turns.groupBy(F.struct("conv_id", "first_turn").alias("range")).count().where(F.col("count") > 2 * size)
-    crowded = materialize(crowded, "crowded-ranges")
-    turns = turns.withColumn("range", F.struct("conv_id", "first_turn"))
-    turns = lookup_join(turns, crowded, "range", "left", ["turn", "tie"], crowded.count() <= MAX_BROADCAST_RANGES)
-    part = F.struct(
-        F.nvl2("count", "turn", "first_turn").alias("first_turn"),
-        F.coalesce(F.shiftright(F.col("tie") * F.ceil(F.col("count") / size), 31), F.lit(0)).alias("slice"),
+def _with_parts(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """Add each turn's ``part``. The system turns of a first part are repeated for every later one."""
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("count"), F.sum(F.octet_length("content")).alias("bytes"))
+    too_large = f"count > {chat_format.turns_per_part} OR bytes > {chat_format.part_bytes}"
+    large, first = materialize(sizes.where(too_large), "large-conversations"), F.lit(0).cast("long")
+    if not (count := large.count()):
+        return turns.withColumn("part", first)
+    whole, cut = (
+        lookup_join(turns, large, "conv_id", how, ["turn", "tie"], count <= MAX_BROADCAST_CONVERSATIONS)
+        for how in ("left_anti", "left_semi")
     )
-    # In the type that it has when read back from Parquet; a cast in the join would shuffle the texts again.
-    return turns.withColumn("part", part.cast("struct<first_turn: long, slice: long>"))
+    cut = materialize(_cut_by_size(cut.distinct(), chat_format), "conversation-parts")
+    opening = cut.where((F.col("part") == 0) & F.col("speaker").isin(*chat_format.system_speakers)).drop("part")
+    repeated = spread_join(cut.where("part > 0").select("conv_id", "part").distinct(), opening, ["conv_id"], ["part"])
+    return whole.withColumn("part", first).unionByName(cut).unionByName(repeated)
+
+
+def _cut_by_size(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """Sizes are summed within ranges of turns and then over those, so that no task sees a whole dialogue."""
+    weight = F.greatest(F.octet_length("content"), F.lit(-(-chat_format.part_bytes // chat_format.turns_per_part)))
+    ranged = turns.repartitionByRange("conv_id", "turn", "tie").withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged.withColumn("weight", weight), "ranged-turns")
+
+    def weight_before(window: Window) -> Column:
+        return F.sum("weight").over(window) - F.col("weight")
+
+    totals = ranged.groupBy("conv_id", "range").agg(F.sum("weight").alias("weight"))
+    starts = totals.withColumn("start", weight_before(Window.partitionBy("conv_id").orderBy("range"))).drop("weight")
+    before = F.col("start") + weight_before(Window.partitionBy("conv_id", "range").orderBy("turn", "tie"))
+    part = F.call_function("div", before, F.lit(chat_format.part_bytes)).alias("part")
+    return ranged.join(starts, ["conv_id", "range"]).select(*turns.columns, part)
 
 
 def _message(turn: Column, chat_format: ChatFormat) -> Column:
