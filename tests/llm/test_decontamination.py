@@ -14,14 +14,17 @@ from tickerloom.llm.decontamination import Containment, ItemIndex, drop_contamin
 ITEMS = [(size, prose(size, seed=1000 + size)) for size in (3, 5, 6, 9, 14, 24, 54, 104, 404)]
 
 
-def shingles(text: str | None) -> set:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(words[start:] for start in range(5))))
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(words: list[str], length: int) -> set:
+    return set(zip(*(words[start:] for start in range(length))))
 
 
 def plain_leaks(rows, items) -> list[tuple]:
-    sets = [(item_id, shingles(text)) for item_id, text in items]
-    texts = [(doc_id, shingles(text)) for doc_id, text in rows]
+    sets = [(item_id, shingles(terms(text), min(len(terms(text)), 5))) for item_id, text in items]
+    texts = [(doc_id, set().union(*(shingles(terms(text), length) for length in range(1, 6)))) for doc_id, text in rows]
     found = [(doc_id, item_id, len(item & own), len(item)) for doc_id, own in texts for item_id, item in sets]
     return [leak for leak in found if leak[3] and 5 * leak[2] >= 4 * leak[3]]
 
@@ -70,3 +73,11 @@ def test_missing_ids_are_reported_and_an_empty_benchmark_matches_nothing(spark):
     benchmark = frame(spark, "item_id long, text string", [(None, ITEMS[3][1])])
     assert rows_of(find_leaks(documents, benchmark)) == [(None, None, 5, 5, 1.0)] * 2
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 2
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    chinese = "一个长方形的长是十二厘米宽是五厘米请问它的对角线有多长面积又是多少平方厘米"
+    benchmark = frame(spark, "item_id long, text string", [(1, "Who wrote Moby Dick?"), (2, f"{chinese}？"), ITEMS[5]])
+    texts = ["Quiz: who wrote MOBY DICK, and when?", "Who wrote Moby", f"今天的题目如下{chinese[:-2]}请回答", chinese[:15]]
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (2, 2)]

@@ -14,17 +14,20 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.tasks import id_and_text, text_function
-from tickerloom.llm.words import offsets_of, ranges, run_bounds, segment_sums, split_terms
+from tickerloom.llm.words import Words, offsets_of, ranges, run_bounds, segment_sums, split_terms
 from tickerloom.runtime import materialize
 
 LEAKS = "array<struct<item_id long, shared_shingles long, item_shingles long>>"
 HASH_FUNCTIONS = 64
 LARGEST_WINDOW = 64
+# A character of a script that is written without spaces.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _MULTIPLIERS, _INCREMENTS = np.random.default_rng(10).integers(1 << 32, size=(2, HASH_FUNCTIONS), dtype=np.uint32) | 1
 # An item's sketch takes this much room besides its text.
@@ -36,6 +39,8 @@ _VOTES_AT_ONCE = 1 << 21
 class Containment:
     """An item has leaked into a text that holds at least ``threshold`` of its distinct shingles of ``shingle_words``.
 
+    An item of fewer words is one shingle, and has leaked wherever it stands whole.
+
     ``miss_rate`` is the chance, with ideal hash functions, that the search passes over an item right at the threshold.
     At most about ``block_bytes`` of the benchmark are broadcast at once; a larger one takes a pass per block.
     """
@@ -55,8 +60,8 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment`` of every leak.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case. A null or empty text,
-    or one with fewer words than a shingle, matches nothing on either side, and a very long one is searched whole. An
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case, or single characters
+    of a script without spaces. A null or empty text matches nothing, and a very long one is searched whole. An
     item right at the threshold has leaked. Repeated items count once; a repeated document is reported each time, and
     null ids are reported as such. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
@@ -118,7 +123,10 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, containment: Containment):
         self._containment, self._item_ids = containment, items["item_id"].combine_chunks()
-        shingles, bounds = self._shingles_of(items["text"].combine_chunks())
+        terms = _terms_of(items["text"].combine_chunks())
+        own_lengths = np.clip(terms.counts, 1, containment.shingle_words)
+        self._lengths = np.unique(own_lengths[terms.counts > 0]).tolist() or [containment.shingle_words]
+        shingles, bounds = self._shingles_of(terms, own_lengths)
         sets = [np.unique(shingles[start:end]) for start, end in pairwise(bounds)]
         self._sizes = np.array([len(distinct) for distinct in sets], np.int64)
         self._shingles, self._starts = np.concatenate([shingles[:0], *sets]), offsets_of(self._sizes)[:-1]
@@ -141,7 +149,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified leaks of each text, as ``LEAKS``."""
-        shingles, bounds = self._shingles_of(texts)
+        shingles, bounds = self._shingles_of(_terms_of(texts))
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, items in self._candidates(shingles, bounds):
             sizes, own = self._sizes[items], shingles[bounds[text] : bounds[text + 1]]
@@ -152,10 +160,16 @@ class ItemIndex:
         fields = dict.fromkeys(("item_id", "shared_shingles", "item_shingles"), pa.int64())
         return pa.array(leaks, pa.list_(pa.struct(fields)))
 
-    def _shingles_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        terms = split_terms(texts)
-        first_words, shingles = terms.shingles(self._containment.shingle_words)
-        return shingles, np.searchsorted(first_words, terms.bounds)
+    def _shingles_of(self, terms: Words, own_lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shingles, end to end, and their bounds: those of its own length, or of any that an item has."""
+        found = []
+        for length in self._lengths:
+            first_words, shingles = terms.shingles(length)
+            wanted = slice(None) if own_lengths is None else own_lengths[terms.owners[first_words]] == length
+            found.append((first_words[wanted], shingles[wanted]))
+        first_words, shingles = map(np.concatenate, zip(*found))
+        order = np.argsort(first_words, kind="stable")
+        return shingles[order], np.searchsorted(first_words[order], terms.bounds)
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Texts, each with the items of one partition that got enough votes from it."""
@@ -182,6 +196,10 @@ class ItemIndex:
         return {window: np.unique(np.hstack(agreements), axis=1) for window, agreements in found.items()}
 
 
+def _terms_of(texts: pa.Array) -> Words:
+    return split_terms(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+
+
 def _permute(values: np.ndarray, function: int) -> np.ndarray:
     permuted = values * _MULTIPLIERS[function]
     permuted += _INCREMENTS[function]

@@ -31,11 +31,17 @@ BENCHMARK_LEAKS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
 ), worded AS (
-    SELECT doc_id, item_id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pM\pN]+') AS words FROM texts
+    SELECT doc_id, item_id, regexp_extract_all(regexp_replace(
+        replace(lower(text), 'ß', 'ss'),
+        '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]', ' \0 ', 'g'
+    ), '[\pL\pM\pN]+') AS words
+    FROM texts
 ), shingled AS (
     SELECT doc_id, item_id,
-        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingles
+        list_distinct([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS shingles
     FROM worded
+    JOIN (SELECT DISTINCT least(len(words), 5) AS n FROM worded WHERE item_id IS NOT NULL AND len(words) > 0)
+        ON item_id IS NULL OR n = least(len(words), 5)
 ), shingles AS (
     SELECT doc_id, item_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
 )
