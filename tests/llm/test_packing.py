@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.market import rows_of
 from tickerloom.llm import bm25, hot_keys, tokens
-from tickerloom.llm.packing import Packing, assemble_sequences, pack_documents
+from tickerloom.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
 from tickerloom.llm.queries import tokenizer_file
 
 PIECES_OF_TEXT = st.sampled_from(["<|endoftext|>", "it's", "A", "b", "İ", "́", "7", " ", "\n", " ", *".,'|<"])
@@ -100,15 +100,31 @@ def test_equal_rows_are_dealt_over_all_shards(spark, monkeypatch, hot_id):
     assert max(Counter(sequence_id >> 32 for _, sequence_id in openings).values()) < len(rows) / 4
 
 
-def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
-    texts = [prose(10 + number, number, "ka lo mi") for number in range(40)]
-    index = bm25.ShardIndex([pa.array(texts[:10])], bm25.corpus_statistics(documents_of(spark, enumerate(texts))))
+def plain_bm25(texts: list[str]) -> list[list[float]]:
+    """``[seed][document]``: the document's score for all terms of the seed."""
     bags = [Counter(text.split()) for text in texts]
+    frequencies, mean = Counter(term for bag in bags for term in bag), sum(map(Counter.total, bags)) / len(bags)
 
     def score(term: str, bag: Counter) -> float:
-        frequency = sum(term in other for other in bags)
-        damping = bm25.K1 * (1 - bm25.B + bm25.B * bag.total() * 40 / sum(map(Counter.total, bags)))
-        idf = math.log1p((40 - frequency + 0.5) / (frequency + 0.5))
+        damping = bm25.K1 * (1 - bm25.B + bm25.B * bag.total() / mean)
+        idf = math.log1p((len(bags) - frequencies[term] + 0.5) / (frequencies[term] + 0.5))
         return idf * bag[term] * (bm25.K1 + 1) / (bag[term] + damping)
 
-    assert index.scores(0)[1:] == pytest.approx([sum(score(term, bag) for term in bags[0]) for bag in bags[1:10]])
+    return [[sum(score(term, bag) for term in seed if term in bag) for bag in bags] for seed in bags]
+
+
+def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
+    texts = [prose(10 + number, number, "ka lo mi") for number in range(40)]
+    index = bm25.ShardIndex([pa.array(texts[:10])], bm25.corpus_statistics(documents_of(spark, enumerate(texts))))
+    assert index.scores(0)[1:] == pytest.approx(plain_bm25(texts)[0][1:10])
+
+
+def test_the_order_is_that_of_a_plain_greedy_search_with_ties_to_the_first(spark):
+    texts = [prose(100 + number % 70, number % 70, "ka lo mi ru") for number in range(100)]
+    index = bm25.ShardIndex([pa.array(texts)], bm25.corpus_statistics(documents_of(spark, enumerate(texts))))
+    scores, order, seed = plain_bm25(texts), [0], 0
+    while unused := [number for number in range(100) if number not in order]:
+        order.append(max(unused, key=scores[seed].__getitem__))
+        # Each text has 101 tokens, and the one that reaches into a new window is its seed.
+        seed = order[-1] if 101 * len(order) % 400 <= 101 else seed
+    assert retrieval_order(index, [101] * 100, Packing(window=400)) == order

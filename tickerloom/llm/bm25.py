@@ -17,6 +17,7 @@ TOPICS = 1 << 16
 # A posting is one integer: the upper bits of the term's hash, then the document's number.
 _DOCUMENT_BITS = 22
 _DOCUMENT_MASK = (1 << _DOCUMENT_BITS) - 1
+_DENSE_FROM_ONE_IN = 24
 
 
 @dataclass(frozen=True)
@@ -90,25 +91,23 @@ class ShardIndex:
         self._by_document = np.sort(self._documents << 32 | np.arange(len(postings))).astype(np.int32)
         self._document_starts = offsets_of(np.bincount(self._documents, minlength=self.size))
 
-    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
-        """Every document's BM25 score for the distinct terms of ``seed``, or for its weightiest ``query_terms``."""
-        own = self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]
-        if query_terms and len(own) > query_terms:
-            own = own[np.argpartition(self._weights[own], -query_terms)[-query_terms:]]
-        terms = self._terms[own]
-        found = ranges(self._list_starts[terms], self._list_sizes[terms])
-        return np.bincount(self._documents[found], self._weights[found], self.size)
-
-    def neighbours(self, seed: int, unused: np.ndarray, query_terms: int | None) -> Iterator[int]:
-        """All documents flagged ``unused``, best first. Each loses its flag as it is returned.
-
-        Those that match the seed's weightiest terms come first, then those that match any term, then the rest.
-        """
-        for terms in (query_terms, None):
-            scores = self.scores(seed, terms) * unused
-            while scores[best := int(scores.argmax())] > 0:
-                scores[best], unused[best] = 0, False
-                yield best
-        while unused[first := int(unused.argmax())]:
-            unused[first] = False
-            yield first
+        # The longest lists are also kept as dense rows, which add up far faster than their postings.
+        is_common = list_sizes * _DENSE_FROM_ONE_IN > self.size
+        self._rows = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self._dense, common = np.zeros((is_common.sum(), self.size), np.float32), is_common[self._terms]
+        self._dense[self._rows[self._terms[common]], self._documents[common]] = self._weights[common]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for all the distinct terms of ``seed``."""
+        terms = self._terms[self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]]
+        rows = self._rows[terms]
+        found = ranges(self._list_starts[terms[rows < 0]], self._list_sizes[terms[rows < 0]])
+        of_rare_terms = np.bincount(self._documents[found], self._weights[found], self.size)
+        return of_rare_terms + self._dense[rows[rows >= 0]].sum(axis=0)
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """All documents flagged ``unused``, best first and ties by number. Each loses its flag as it is returned."""
+        scores = np.where(unused, self.scores(seed), -1)
+        while unused[best := int(scores.argmax())]:
+            scores[best], unused[best] = -1, False
+            yield best

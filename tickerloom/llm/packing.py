@@ -33,15 +33,11 @@ _MOST_SHARDS_PER_TASK = 32
 
 @dataclass(frozen=True)
 class Packing:
-    """``window`` tokens per sequence, ``separator`` after each document, about ``shard_bytes`` of text per index.
-
-    A search tries the seed's ``query_terms`` weightiest terms before all of them; ``None`` starts with all.
-    """
+    """``window`` tokens per sequence, ``separator`` after each document, about ``shard_bytes`` of text per index."""
 
     window: int = 2048
     separator: int = 1
     shard_bytes: int = 8 << 20
-    query_terms: int | None = 64
 
 
 def pack_documents(
@@ -101,7 +97,7 @@ def retrieval_order(index: ShardIndex, lengths: list[int], packing: Packing) ->
     order, filled = [0], lengths[0]
     while len(order) < index.size:
         filled %= packing.window
-        for neighbour in index.neighbours(order[-1], unused, packing.query_terms):
+        for neighbour in index.neighbours(order[-1], unused):
             order.append(neighbour)
             opens_window, filled = filled == 0, filled + lengths[neighbour]
             if opens_window or filled >= packing.window:
