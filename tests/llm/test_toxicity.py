@@ -1,12 +1,17 @@
 """The toxicity classifier. All insults and statements about groups are made up for the test."""
 
+import math
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents_of, labels_of, odd_rows, prose
 from tests.market import rows_of
 from tickerloom.llm.identities import IDENTITY_TERMS, counterfactuals
-from tickerloom.llm.toxicity import ToxicityTraining, drop_toxic, learn_toxicity
+from tickerloom.llm.toxicity import ToxicityModel, ToxicityTraining, drop_toxic, learn_toxicity
+from tickerloom.llm.words import split_terms
 
 INSULTS = ["nitwit", "dimwit", "blockhead", "dunce", "oaf"]
 GROUPS = ["muslim", "gay"]
@@ -52,6 +57,36 @@ def test_stems_catch_new_forms_even_at_the_end_of_a_long_text(model):
     assert model.probabilities(pa.array([prose(2000, seed=1) + " blockheads nitwits dimwits" * 10]))[0].as_py() > 0.5
 
 
+def test_nine_in_ten_single_insults_are_still_caught_amid_much_clean_text(model):
+    padded = [f"{prose(13 * number, 1)} {example(4 * number)} {prose(800, number)}" for number in range(60)]
+    assert np.mean(model.probabilities(pa.array(padded)).to_numpy() > 0.5) >= 0.9
+
+
+def test_scores_are_those_of_trying_every_window_word_by_word():
+    words = ["kaka", "kalo", "loka"]
+    hashes = split_terms(pa.array(words)).hashes.view(np.int64) >> 16
+    weights = dict(zip(words, (0.3, 0.7, 1.1)))
+    model = ToxicityModel(np.sort(hashes), np.array([*weights.values()])[np.argsort(hashes)], -4.0)
+
+    def plain(text: list[str]) -> float:
+        size, parts = len(text), max(math.ceil(len(text) / 1000), 1)
+        windows = [(cut := text[n * size // parts : (n + 1) * size // parts], len(cut)) for n in range(parts)]
+        windows += [(text[max(start, 0) : start + 128], min(size, 128)) for start in range(-64, size, 64)]
+        sums = (
+            sum(weights.get(word, 0) * min(200 * count / (100 + length), 4) for word, count in Counter(cut).items())
+            for cut, length in windows
+        )
+        return 1 / (1 + math.exp(4 - max(sums)))
+
+    texts = [prose(size, size, "ka lo mi ru se") for size in (0, 1, 63, 64, 65, 128, 129, 500, 1000, 1001, 3333)]
+    assert model.probabilities(pa.array(texts)).to_pylist() == pytest.approx([plain(text.split()) for text in texts])
+
+
+def test_a_score_right_at_the_threshold_goes(documents):
+    undecided = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=0.0)
+    assert drop_toxic(documents, undecided).count() == 0
+
+
 @pytest.mark.parametrize("condition", ["false", "toxic = 0", "toxic = 1"])
 def test_without_both_labels_nothing_is_toxic(documents, labels, condition):
     model = learn_toxicity(documents, labels.where(condition))

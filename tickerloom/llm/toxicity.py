@@ -5,7 +5,7 @@ labelled sentence with an identity term is paired with versions about other grou
 difference in their scores. See Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019.
 
 The model is a logistic regression on the rates of words and their stems. Weights cannot be negative, so no choice of
-friendly words cancels an insult, and a long text gets the score of its worst window, so no amount of them hides one.
+friendly words cancels an insult, and a text gets the score of its worst window, so only those close by dilute one.
 """
 
 import re
@@ -27,7 +27,8 @@ from tickerloom.llm.words import Words, hash_spans, ranges, run_bounds, segment_
 from tickerloom.runtime import staged
 
 STEM_BYTES = (5, 7)
-WINDOW_WORDS = 1000
+# Long windows gather abuse that is thinly spread. Short ones, which overlap by half, find a passage of it anywhere.
+LONG_WINDOW_WORDS, SHORT_WINDOW_WORDS = 1000, 128
 # A feature's value is its count per _RATE_WORDS words, with _PRIOR_WORDS added to the length to steady short texts.
 _RATE_WORDS, _PRIOR_WORDS, _MAX_RATE = 200, 100, 4
 _OWNER_BITS = 16
@@ -36,14 +37,13 @@ _BITMAP_MASK = (1 << 18) - 1
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """At most ``sample_size`` labelled documents are used, and at most ``max_features`` features are kept of them.
+    """At most ``sample_size`` labelled documents are used.
 
     A feature must be more frequent in toxic texts with a G-statistic of ``min_evidence``. ``shrinkage`` is the price
     of a squared weight, and ``fairness`` that of a squared change of the logit between a sentence and its ``swaps``.
     """
 
     sample_size: int = 20_000
-    max_features: int = 2048
     min_evidence: float = 8.0
     shrinkage: float = 0.01
     fairness: float = 1.0
@@ -82,15 +82,33 @@ class ToxicityModel:
         return text_function(self.probabilities, "double", text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """Each text is cut into equal windows of at most ``WINDOW_WORDS``."""
+        """The probability of each text's worst window, long or short."""
         terms = split_terms(texts)
-        windows = np.maximum(-(-terms.counts // WINDOW_WORDS), 1)
-        owners, numbers = np.repeat(np.arange(len(texts)), windows), ranges(np.zeros_like(windows), windows)
-        starts = terms.bounds[owners] + numbers * terms.counts[owners] // windows[owners]
-        rates = feature_rates(replace(terms, bounds=np.append(starts, terms.bounds[-1])), self.features)
-        worst = np.maximum.reduceat(rates.times(self.weights, len(starts)), np.flatnonzero(numbers == 0))
+        owners, numbers, windows = _numbered(-(-terms.counts // LONG_WINDOW_WORDS))
+        worst = self._worst(terms, owners, numbers * terms.counts[owners] // windows)
+        for shift in (0, SHORT_WINDOW_WORDS // 2):
+            owners, numbers, _ = _numbered(-(-(terms.counts + shift) // SHORT_WINDOW_WORDS))
+            starts = np.maximum(numbers * SHORT_WINDOW_WORDS - shift, 0)
+            # What is left at an end of a text counts as a whole window, so that a stray word weighs no more there.
+            lengths = np.minimum(terms.counts[owners], SHORT_WINDOW_WORDS)
+            worst = np.maximum(worst, self._worst(terms, owners, starts, lengths))
         return pa.array(sigmoid(self.bias + worst))
 
+    def _worst(
+        self, terms: Words, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Each text's greatest weighted sum among windows that begin at these words of their ``owners``."""
+        windows = replace(terms, bounds=np.append(terms.bounds[owners] + starts, terms.bounds[-1]))
+        sums = feature_rates(windows, self.features, lengths).times(self.weights, len(starts))
+        return np.maximum.reduceat(sums, run_bounds(owners)[:-1])
+
+
+def _numbered(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For so many windows of each text, and one at least: each window's text, its number, and its text's count."""
+    windows = np.maximum(windows, 1)
+    owners = np.repeat(np.arange(len(windows)), windows)
+    return owners, ranges(np.zeros_like(windows), windows), windows[owners]
+
 
 def learn_toxicity(
     documents: DataFrame,
@@ -130,8 +148,8 @@ def drop_toxic(
     return documents.where(model.score(text_column) < threshold)
 
 
-def feature_rates(terms: Words, features: np.ndarray) -> SparseRows:
-    """``[text, feature]``: how often the feature occurs, for the length of the text."""
+def feature_rates(terms: Words, features: np.ndarray, lengths: np.ndarray | None = None) -> SparseRows:
+    """``[text, feature]``: how often the feature occurs, for the texts' own lengths or for those given."""
     hashes, owners = _occurrences(terms)
     bitmap = np.zeros(_BITMAP_MASK + 1, bool)
     bitmap[features & _BITMAP_MASK] = True
@@ -139,7 +157,7 @@ def feature_rates(terms: Words, features: np.ndarray) -> SparseRows:
     columns = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
     found = features[columns] == hashes[likely]
     cells, counts = np.unique(owners[likely[found]] << 32 | columns[found], return_counts=True)
-    rates = counts * _RATE_WORDS / (_PRIOR_WORDS + terms.counts[cells >> 32])
+    rates = counts * _RATE_WORDS / (_PRIOR_WORDS + (terms.counts if lengths is None else lengths)[cells >> 32])
     return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.minimum(rates, _MAX_RATE))
 
 
@@ -154,7 +172,7 @@ def _occurrences(terms: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _select_features(examples: DataFrame, toxic: int, total: int, training: ToxicityTraining) -> np.ndarray:
-    """The features that go most significantly with the label, by counts of texts over the whole sample."""
+    """The features that go significantly with the label, by counts of texts over the whole sample."""
     if toxic in (0, total):
         return np.zeros(0, np.int64)
     counts = map_batches(examples, _count_features, "feature long, texts long, toxic long").groupBy("feature")
@@ -166,8 +184,7 @@ def _select_features(examples: DataFrame, toxic: int, total: int, training: Toxi
 
     evidence = deviance(F.col("texts"), F.col("toxic")) + deviance(total - F.col("texts"), toxic - F.col("toxic"))
     suspect = counts.where(F.col("toxic") * total > F.col("texts") * toxic).where(evidence >= training.min_evidence)
-    strongest = suspect.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(strongest.toArrow()["feature"].to_numpy())
+    return np.sort(suspect.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
