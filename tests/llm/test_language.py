@@ -57,3 +57,22 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1"):
         language.learn_languages(labelled(spark, [("aa", "one"), ("bb", "two")]))
+
+
+def test_guesses_are_those_of_plain_cosines_with_summed_unit_weight_profiles(spark):
+    def profile(text: str) -> np.ndarray:
+        bits = {letter: language.letter_bits(np.array([ord(letter)])).view(np.uint8) for letter in f" {text}"}
+        vectors = {letter: 1 - 2 * np.unpackbits(own).astype(int) for letter, own in bits.items()}
+        counts = Counter(zip(f" {text}", text, f"{text[1:]} "))
+        bound = [np.roll(vectors[a], 128) * np.roll(vectors[b], 64) * vectors[c] for a, b, c in counts]
+        return np.sqrt([count / counts.total() for count in counts.values()]) @ bound
+
+    def cosine(one: np.ndarray, other: np.ndarray) -> float:
+        return one @ other / np.linalg.norm(one) / np.linalg.norm(other)
+
+    rows = [(name, prose(5 + 9 * n, n, syllables)) for name, syllables in LANGUAGES.items() for n in range(5)]
+    prototypes = {name: sum(profile(text) for own, text in rows if own == name) for name in LANGUAGES}
+    texts = [prose(6, seed, " ".join(LANGUAGES.values())) for seed in range(40)]
+    for text, guess in zip(texts, language.learn_languages(labelled(spark, rows)).nearest(pa.array(texts)).to_pylist()):
+        score, name = max((cosine(profile(text), prototype), name) for name, prototype in prototypes.items())
+        assert guess == {"language": name, "score": pytest.approx(score, abs=1e-3)}

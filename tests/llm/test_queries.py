@@ -41,12 +41,20 @@ def test_held_out_documents_of_every_class_are_predicted_well(spark, data_root,
     assert min(share for _, share in held_out.groupBy(column).agg(F.expr(f"avg(int({is_right}))")).collect()) >= least
 
 
-def test_held_out_labels_have_no_effect(spark, data_root, tmp_path):
+@pytest.mark.parametrize(
+    "query, truth, fold, folds, wrong",
+    [
+        (queries.document_languages, "documents.lang", 2, 4, lambda _: "xx"),
+        (queries.toxicity_scores, "labels.toxic", 0, 5, lambda label: 1 - label),
+        (queries.quality_scores, "labels.quality", 1, 3, lambda label: 1 - label),
+    ],
+)
+def test_held_out_labels_have_no_effect(spark, data_root, tmp_path, query, truth, fold, folds, wrong):
     tables = {name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pydict() for name in TABLES}
-    labels = tables["labels"]
-    labels["toxic"] = [label ^ (zlib.crc32(b"%d" % i) % 5 == 0) for i, label in zip(labels["doc_id"], labels["toxic"])]
-    changed = queries.toxicity_scores(spark, write_tables(tmp_path, **tables))
-    assert rows_of(changed) == rows_of(queries.toxicity_scores(spark, str(data_root / "sf0.001")))
+    name, column = truth.split(".")
+    rows = zip(tables[name]["doc_id"], tables[name][column])
+    tables[name][column] = [wrong(value) if zlib.crc32(b"%d" % i) % folds == fold else value for i, value in rows]
+    assert rows_of(query(spark, write_tables(tmp_path, **tables))) == rows_of(query(spark, str(data_root / "sf0.001")))
 
 
 def test_benchmark_leaks_match_their_sql(spark, data_root):

@@ -14,14 +14,17 @@ def by_every_edit(occurrences: list[str], min_length: int, min_count: int) -> li
     counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
     letters, near, forms = ["", *set("".join(counts))], {}, {}
     for word, n in counts.items():
-        edits = {word[:at] + new + word[at + gone :] for at in range(len(word) + 1) for new in letters for gone in (0, 1)}
+        places = range(len(word) + 1)
+        edits = {word[:at] + new + word[at + gone :] for at in places for new in letters for gone in (0, 1)}
         near[word] = sorted(edits & counts.keys() - {word}, key=lambda other: (-counts[other], other))
         forms[word] = near[word][0] if near[word] and counts[near[word][0]] >= 2 * n else None
 
     def root(word: str) -> str:
         return root(forms[word]) if forms[word] else word
 
-    return sorted((word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items())
+    return sorted(
+        (word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items()
+    )
 
 
 def grouped(spark, occurrences, **options) -> list[tuple]:
