@@ -25,28 +25,48 @@ from tickerloom.runtime import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a classifier trained on the folder's labelled documents rejects; a score of just one half goes.
+
+    Null and empty texts stay, a very long one is judged by its worst window, and repeated rows stay or go together.
+    An empty table gives no rows. Other columns pass through, whatever their names.
+    """
     return drop_toxic(docs, learn_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of smallest id in each SimHash group. Repeated rows are copies, and so are texts without words."""
+    """Keep the row of smallest id in each SimHash group; of rows that tie in it, the first by all columns.
+
+    Repeated rows are copies, and so are all null and empty texts. A very long text is fingerprinted whole. An empty
+    table gives no rows. Other columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark; just four fifths of one are enough.
+
+    Null and empty texts stay, a very long one is searched whole, and repeated rows stay or go together. An empty table
+    gives no rows. Other columns pass through, whatever their names.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays, and ``n_chars`` is counted again; it is null for a null text."""
+    """Replace personal data by tags, and count ``n_chars`` again; it is null for a null text.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, and a very long one is searched whole. An
+    empty table gives no rows. Other columns pass through, whatever their names.
+    """
     masked = mask_personal_data(docs, learn_detector(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, with their token ids and a checksum of those. A null text is an empty one."""
+    """The pieces of every row, repeated ones too, with their token ids and a checksum of those.
+
+    A null or empty text is the separator alone, and a very long one fills many sequences. Equally good neighbours go
+    by their id. An empty table gives no pieces. Other columns are dropped, whatever their names.
+    """
     return pack_documents(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

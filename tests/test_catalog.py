@@ -103,11 +103,13 @@ def test_onboarding_retries_with_what_fits_and_a_second_run_adds_nothing(market)
         {"symbol": " new\t", "organ_name": " fits ", "icb_name3": None},
         {"symbol": "ELEVENCHARS", "organ_name": "refused"},
     )
-    market.land(feeds.STATEMENT_RESPONSES, *[quarter(ticker, 2024, 1) for ticker in ("NEW", "new", "OLD", "ELEVENCHARS")])
-    market.land(feeds.PRICE_FEED, *[tick(ticker, f"2025-01-0{day}", 1.0) for ticker in ("NEW", "OLD") for day in (2, 3)])
+    for ticker in ("NEW", "new", "OLD", "ELEVENCHARS"):
+        market.land(feeds.STATEMENT_RESPONSES, quarter(ticker, 2024, 1))
+        market.land(feeds.PRICE_FEED, tick(ticker, "2025-01-02", 1.0), tick(ticker, "2025-01-03", 1.0))
 
     refused = ("ELEVENCHARS", False, True, None, None, 0, 0, 0)
-    assert rows_of(onboarding.onboard_symbols(market.context).rows) == [refused, ("NEW", True, True, "fits", None, 1, 1, 2)]
+    added = ("NEW", True, True, "fits", None, 1, 1, 2)
+    assert rows_of(onboarding.onboard_symbols(market.context).rows) == [refused, added]
     after = [market.stored(table) for table in setup.FIXED_TABLES]
     assert after[0] == [("NEW", "fits", None), ("OLD", "kept", None)]
     assert rows_of(onboarding.onboard_symbols(market.context).rows) == [refused]

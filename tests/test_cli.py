@@ -36,7 +36,8 @@ def test_a_warehouse_is_set_up_filled_updated_and_queried(spark, run, data_root,
 
 def test_stored_documents_answer_a_question_from_the_command_line(spark, run, tmp_path):
     run("run", "store_price_documents")
-    run("ask", "prices", "totalVolume", "--where", "totalVolume", ">=", "5e4", "--where", "date", "--output", tmp_path / "a")
+    conditions = ["--where", "totalVolume", ">=", "5e4", "--where", "date"]
+    run("ask", "prices", "totalVolume", *conditions, "--output", tmp_path / "a")
     assert spark.read.parquet(str(tmp_path / "a")).selectExpr("min(number_value)").first()[0] >= 50_000
 
 

@@ -67,7 +67,8 @@ def test_sql_sees_one_price_document_per_ticker_whatever_the_batches(market):
 
 def test_a_batch_replaces_a_quarters_document_and_load_time(market):
     for day, periods in [(1, [(2023, 4), (2024, 1), (2018, 1)]), (2, [(2024, 1), (2024, 5)])]:
-        market.land(STATEMENT_RESPONSES, *[quarter("AAA", *each, day, fetched_at=datetime(2025, 1, day)) for each in periods])
+        batch = [quarter("AAA", *period, day, fetched_at=datetime(2025, 1, day)) for period in periods]
+        market.land(STATEMENT_RESPONSES, *batch)
         documents.store_quarterly_documents(market.context)
     value = "variant_get(document, '$[0].values[0].value', 'int')"
     stored = market.sql(f"SELECT year, {value}, day(inserted_at), typeof(document) FROM @documents.quarterly")
@@ -92,7 +93,10 @@ def values_in(value, path: str = "$"):
 def test_the_profile_is_that_of_a_recursive_walk_at_any_depth(market):
     draw = random.Random(1)
     bodies = [json.dumps(random_json(draw, draw.randint(0, 12))) for _ in range(80)] + ['{"k": [1], "k": 2}', " 7 "]
-    sound = [quotes(None, "today", data=body, fetched_at=datetime(2000 + n, 1, 1), ingest_seq=n) for n, body in enumerate(bodies)]
+    sound = [
+        quotes(None, "today", data=body, fetched_at=datetime(2000 + number, 1, 1), ingest_seq=number)
+        for number, body in enumerate(bodies)
+    ]
     broken = [quotes("AAA", "today", data=body, ingest_seq=-n) for n, body in enumerate([None, "", "[1] x", "{"], 1)]
     market.land(QUOTE_RESPONSES, *sound, *sound[:9], *broken, quotes("AAA", "today", 1, status=500, ingest_seq=999))
     market.land(STATEMENT_RESPONSES, annual("AAA", 4, "null", fetched_at=datetime(2025, 1, 1), ingest_seq=1))

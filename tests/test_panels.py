@@ -20,7 +20,7 @@ def test_a_later_session_reads_the_last_finished_version_with_the_buckets_of_the
     panels, keys = Panels(session, str(tmp_path)), [(f"T{number}", 2020 + number % 3) for number in range(90)]
     for buckets, name, value in [(3, "left", 1), (5, "right", 2), (7, "right", 3)]:
         session.conf.set(BUCKETS_SETTING, buckets)
-        panels.write(name, frame(session, f"ticker string, year int, {name}_value int", [(*key, value) for key in keys]))
+        panels.write(name, frame(session, f"ticker string, year int, v{value} int", [(*key, value) for key in keys]))
     (tmp_path / "3-buckets" / "right" / "000009").mkdir()
     for table in session.catalog.listTables("panels"):
         if table.name.startswith(("left", "right")):

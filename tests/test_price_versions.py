@@ -68,7 +68,7 @@ def test_a_file_that_is_landed_again_under_its_name_is_read_again(market):
     [(prices.apply_polls, "today"), (prices.catch_up_prices, "catch_up"), (prices.catch_up_each_ticker, "catch_up")],
 )
 def test_any_split_into_runs_gives_the_table_of_one_run(market, job, request_kind):
-    """Each ticker has its own random order of landing, and is listed before a random run. A close names its response."""
+    """Responses land in random order, and tickers are listed before a random run. A price names its response."""
     draw, runs = random.Random(job.__name__), (4, 5, 6)
     is_poll, tickers = request_kind == "today", [f"T{number}" for number in range(60)]
     listed = {ticker: draw.choice(runs) if is_poll else runs[0] for ticker in tickers}

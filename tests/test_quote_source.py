@@ -59,6 +59,7 @@ def test_partitions_are_ranges_of_tickers_that_carry_the_pushed_dates(address):
 
 
 def test_the_source_can_answer_a_fetch(spark, market, address):
-    tickers, fetcher = frame(spark, "ticker string", [("T01",), ("NEW",)]), recorded_fetcher(read_source(spark, address))
-    landed = fetching.fetch_quotes(market.context.landing, tickers, date(2025, 1, 2), date(2025, 1, 9), fetcher, "today")
+    tickers, days = frame(spark, "ticker string", [("T01",), ("NEW",)]), (date(2025, 1, 2), date(2025, 1, 9))
+    fetcher = recorded_fetcher(read_source(spark, address))
+    landed = fetching.fetch_quotes(market.context.landing, tickers, *days, fetcher, "today")
     assert rows_of(landed, "ticker", "answered", "data") == [("NEW", False, None), ("T01", True, "[241]")]

@@ -33,7 +33,8 @@ def test_indicators_follow_their_recurrences_over_the_whole_history(spark):
     days = [date(2015, 1, 1) + timedelta(offset) for offset in sorted(draw.sample(range(3000), 1400))]
     closes = {"FLAT": [5.0] * 30, "MOVES": [draw.uniform(1, 90) for _ in days], "STALLS": [3.0, 9.0, 4.0] + [4.0] * 900}
     bars = [(ticker, day, close) for ticker, own in closes.items() for day, close in zip(days, own)]
-    unusable = [("MOVES", date(2014, 1, day), close) for day, close in enumerate([None, 0.0, -1.0, math.nan, math.inf], 1)]
+    no_prices = [None, 0.0, -1.0, math.nan, math.inf]
+    unusable = [("MOVES", date(2014, 1, day), close) for day, close in enumerate(no_prices, 1)]
     found = rows_of(with_indicators(frame(spark, "ticker string, date date, close double", bars + unusable)))
     expected = [row for own in closes.values() for row in by_recurrence([*zip(days, own)])]
     np.testing.assert_allclose(np.array([row[2:] for row in found], float), np.array(expected, float), rtol=1e-11)

@@ -140,9 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
     ask = add("ask", _ask, shows_rows=True)
     ask.add_argument("table", choices=documents.DOCUMENT_TABLES)
     ask.add_argument("paths", nargs="+", help="what to return of each element, such as values[0].value")
-    ask.add_argument(
-        "--where", nargs="+", action="append", default=[], help='a path, then "missing" or a comparison with a JSON value'
-    )
+    condition = 'a path that must exist, or a path and then "missing" or a comparison with a JSON value'
+    ask.add_argument("--where", nargs="+", action="append", default=[], help=condition)
     add("learn", _learn, MODELS, shows_rows=True).add_argument("model_path", help="new folder for the model")
     add("export", _export).add_argument("folder")
     add("restore", _restore, shows_rows=True).add_argument("folder")

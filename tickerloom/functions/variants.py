@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import ColumnOrName, as_column
 
-ABSENT, JSON_NULL, BOOLEAN, NUMBER, STRING, ARRAY, OBJECT = "absent json_null boolean number string array object".split()
+JSON_NULL, BOOLEAN, NUMBER, STRING, ARRAY, OBJECT = "json_null", "boolean", "number", "string", "array", "object"
+ABSENT = "absent"
 
 # Without this setting Spark refuses an object that repeats a key. With it, the last one counts. It must be in force
 # when the DataFrame that parses is built.

@@ -77,8 +77,9 @@ def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .selectExpr(
             *BUNDLE_KEY,
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
-            *[f"{side}.label AS {side}_label" for side in ("old", "new")],
-            *[f"IF(section = '{PRICE_SECTION}', {side}.close, {side}.value) AS {side}_value" for side in ("old", "new")],
+            *("old.label AS old_label", "new.label AS new_label"),
+            f"IF(section = '{PRICE_SECTION}', old.close, old.value) AS old_value",
+            f"IF(section = '{PRICE_SECTION}', new.close, new.value) AS new_value",
         )
     )
 

@@ -54,7 +54,7 @@ def answer(documents: DataFrame, key: Sequence[str], question: Question) -> Data
 
     ``position`` counts elements from 1. ``number_value`` has a number and ``text_value`` a string; else they are null.
     """
-    elements = documents.select(*key, F.posexplode(F.col("document").try_cast("array<variant>")).alias("index", "element"))
+    elements = documents.selectExpr(*key, "posexplode(try_cast(document AS array<variant>)) AS (index, element)")
     for condition in question.conditions:
         elements = elements.where(condition.holds_for("element"))
     paths = dict.fromkeys(question.paths)

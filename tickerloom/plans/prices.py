@@ -1,9 +1,9 @@
 """Keeping the price table complete and current.
 
 Every job returns the whole table with a note on each row. Inserts only add files, and upserts rewrite only the days or
-older periods that they touch. The daily jobs open only the files that are new to them, and note on each bar the response
-that it came from, so that an older response never overwrites a newer one. With the foreign key in force, the bars of a
-ticker that the company list spells otherwise are refused, listed and left for a later run.
+older periods that they touch. The daily jobs open only the files that are new to them, and note on each bar the
+response that it came from, so that an older response never overwrites a newer one. With the foreign key in force, the
+bars of a ticker that the company list spells otherwise are refused, listed and left for a later run.
 """
 
 from collections.abc import Iterator, Sequence

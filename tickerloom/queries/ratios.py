@@ -31,7 +31,7 @@ def ratio_inputs(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def stored_ratio_inputs(spark: SparkSession, data: Data) -> DataFrame:
-    """Trial storing of the ratios' inputs as bucketed panels: the rows of ``ratio_inputs``, joined without a shuffle."""
+    """Trial storing of bucketed panels: the rows of ``ratio_inputs``, joined from them without a shuffle."""
     return _shared_quantities(jobs.store_panels(open_feeds(spark, data)).rows)
 
 

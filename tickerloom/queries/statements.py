@@ -21,10 +21,11 @@ def flatten_statements(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def current_responses(spark: SparkSession, data: Data) -> DataFrame:
-    """The response that each annual statement comes from, its number of lines, and whether a newer body was unusable."""
+    """The response that each annual statement comes from, its number of lines, and whether a newer body failed."""
+    request = ["ticker", "report_type"]
     with datasets.statement_candidates(open_data(spark, data)) as candidates:
-        sized = candidates.selectExpr("ticker", "report_type", "ingest_seq", "json_array_length(data) AS lines", "fell_back")
-        return materialize(keep_last(sized, ["ticker", "report_type"]), "current-responses")
+        sized = candidates.selectExpr(*request, "ingest_seq", "json_array_length(data) AS lines", "fell_back")
+        return materialize(keep_last(sized, request), "current-responses")
 
 
 def conform_statements(spark: SparkSession, data: Data) -> DataFrame:

@@ -99,7 +99,7 @@ class Recordings:
 
 
 class QuoteSource(datasource.DataSource):
-    """The format ``quote_responses``. Its options are the ``client``, as ``module:Class``, and that one's ``address``."""
+    """The format ``quote_responses``. Its options are the ``client``, as ``module:Class``, and its ``address``."""
 
     @classmethod
     def name(cls) -> str:

@@ -45,8 +45,9 @@ class Panels:
             raise FileNotFoundError(f"{self.location} has no panel {name}")
         folder, key = versions.path(max(finished).partition("/")[0]), ", ".join(ANNUAL_KEY)
         if not self.spark.catalog.tableExists(table := self._table_at(folder)):
+            columns = ddl(dict(self.spark.read.parquet(folder).dtypes))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({ddl(dict(self.spark.read.parquet(folder).dtypes))}) USING parquet"
+                f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet"
                 f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION {folder!r}"
             )
         return self.spark.table(table)

@@ -172,7 +172,8 @@ class Change(Snapshot):
             if written := sorted({*stored.folders} - known):
                 kept = replace(stored, folders=sorted({*stored.folders} & known))
                 nearby = self._scan(_with_partitions(kept, {*map(_partition_of, written)}, wanted=True))
-                new, others = self._scan(replace(stored, folders=written)), union_all([nearby, *self._loose_rows(table)])
+                others = union_all([nearby, *self._loose_rows(table)])
+                new = self._scan(replace(stored, folders=written))
                 checks.append(partial(require, table.name, new, table.key, before.rules(table), others=others))
         run_together(self.spark, *checks)
 
