@@ -49,12 +49,15 @@ def chatter(seed: int) -> list[tuple]:
     draw = random.Random(seed)
     parts = ["the", "The", "of", "É", "é", "\U0001d4b3", "～", "new york", "new york city", "as soon as possible"]
     parts += [f"w{number}" for number in range(40)]
-    weights, gaps = [1 / rank for rank in range(1, len(parts) + 1)], [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\x0b", "?!"]
+    weights = [1 / rank for rank in range(1, len(parts) + 1)]
+    gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\x0b", "?!"]
     texts = ("".join(part + draw.choice(gaps) for part in draw.choices(parts, weights, k=80)) for _ in range(300))
     return [(draw.choice(["en", "en", "", "und", None, "two words"]), text.rstrip()) for text in texts]
 
 
-@pytest.mark.parametrize("options", [{"min_count": 5}, {"min_count": 1, "longest": 3, "top": 40, "subsumed_percent": 50}])
+@pytest.mark.parametrize(
+    "options", [{"min_count": 5}, {"min_count": 1, "longest": 3, "top": 40, "subsumed_percent": 50}]
+)
 def test_collocations_are_those_of_plain_counting(spark, options):
     rows = chatter(seed=1)
     assert mined(spark, rows, **options) == by_counting(rows, **options) != []
@@ -64,6 +67,7 @@ def test_a_full_filter_sharded_stripes_and_small_batches_change_nothing(spark, m
     monkeypatch.setattr(stripes, "MAX_FILTER_CELLS", 2)
     monkeypatch.setattr(stripes, "OCCURRENCES_PER_SHARD", 40)
     monkeypatch.setattr(stripes, "MAX_SHARDED_PREFIXES", 25)
+    monkeypatch.setattr(stripes, "WORDS_PER_BUCKET", 1000)
     monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 20)
     session, rows = spark.newSession(), chatter(seed=2)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")

@@ -7,7 +7,7 @@ prefix's frequent extensions, its own total, and the count of its most frequent
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,11 @@ _PREFIXES_PER_CELL = 4
 _UNSHARDED = -1
 _KEY = ["lang", "prefix", "shard"]
 _STRIPE = "lang string, prefix string, shard int, next map<string, long>"
-# Between tasks a counter travels as its words, joined by spaces, and their 32-bit counts. A map is twice that size.
-_PACKED_STRIPE = "lang string, prefix string, shard int, words string, counts binary"
+# Most stripes of a task have a few words, so those of one hash bucket travel together. Each has a line of ``prefixes``,
+# a line of ``words``, and two 32-bit ``numbers``: its place in ``languages`` and its shard. Each word has one count.
+_PARCEL = "bucket long, languages array<string>, prefixes string, numbers binary, words string, counts binary"
+# There is a bucket for every so many words of the corpus, which bounds the sums that a task holds at once.
+WORDS_PER_BUCKET = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -113,14 +116,16 @@ def frequent_stripes(texts: DataFrame, longest: int, min_count: int) -> DataFram
     """
     context, tasks = texts.sparkSession.sparkContext, shuffle_partitions(texts)
     nothing, everything = np.zeros(0, np.int64), ~np.zeros(1, np.uint64)
-    prefixes, found = _Prefixes(0, everything, nothing, nothing, usual_shards=tasks), None
+    prefixes, found, buckets = _Prefixes(0, everything, nothing, nothing, usual_shards=tasks), None, tasks
     for length in range(longest):
         shared = context.broadcast(prefixes)
-        partial_stripes = map_batches(texts, partial(_build, prefixes=shared), _PACKED_STRIPE)
-        gathered = partial_stripes.repartition(tasks, *_KEY).sortWithinPartitions("prefix", "lang", "shard")
+        parcels = map_batches(texts, partial(_build, prefixes=shared, buckets=buckets), _PARCEL)
+        gathered = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
         merged = map_batches(gathered, partial(_merge, min_count=min_count), f"{_STRIPE}, total long, most long")
         stripes = materialize(merged.where(f"total >= {min_count} OR shard <> {_UNSHARDED} OR prefix = ''"), "stripes")
         shared.destroy()
+        if not length:
+            buckets = max(tasks, (stripes.agg(F.sum("total")).first()[0] or 0) // WORDS_PER_BUCKET)
         found = stripes if found is None else found.union(stripes)
         if length + 1 < longest:
             prefixes = _summarise(extensions(stripes), length + 1)
@@ -152,13 +157,16 @@ def _summarise(phrases: DataFrame, length: int) -> _Prefixes:
     return _Prefixes(length, cells.view(np.uint64), hot["hash"].to_numpy(), shards)
 
 
-def _build(batches: Iterator[pa.RecordBatch], prefixes: Broadcast) -> Iterator[tuple]:
+def _build(batches: Iterator[pa.RecordBatch], prefixes: Broadcast, buckets: int) -> Iterator[tuple]:
     for batch in filter(len, batches):
-        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        chunks = pairwise(run_bounds(offsets[:-1] // _CHUNK_BYTES).tolist())
-        stripes = pa.concat_batches([_stripes_of(_Chunk(batch[start:end]), prefixes.value) for start, end in chunks])
+        stripes = pa.concat_batches([_stripes_of(_Chunk(rows), prefixes.value) for rows in _in_chunks(batch, "text")])
         if len(stripes):
-            yield _pack(_add_up(stripes))
+            yield _pack(_add_up(stripes), buckets)
+
+
+def _in_chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
+    return (batch[start:end] for start, end in pairwise(run_bounds(offsets[:-1] // _CHUNK_BYTES).tolist()))
 
 
 def _stripes_of(chunk: _Chunk, prefixes: _Prefixes) -> pa.RecordBatch:
@@ -194,30 +202,49 @@ def _stripes_of(chunk: _Chunk, prefixes: _Prefixes) -> pa.RecordBatch:
     return pa.record_batch(columns, [*_KEY, "next"])
 
 
-def _pack(stripes: pa.RecordBatch) -> tuple:
+def _pack(stripes: pa.RecordBatch, buckets: int) -> tuple:
+    places = ((_hashes(stripes["prefix"]) >> 2).astype(np.int64) + stripes["shard"].to_numpy()) % buckets
+    order = np.argsort(places)
+    stripes, parcels = stripes.take(order), run_bounds(places[order])
+    languages = stripes["lang"].dictionary_encode()
+    numbers = np.column_stack([languages.indices.to_numpy(), stripes["shard"].to_numpy()])
     bounds, words, counts = _entries(stripes["next"])
-    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")
-    return *stripes.select(_KEY).columns, joined, binary_array(counts.astype("<i4"), bounds)
+    return (
+        places[order[parcels[:-1]]],
+        [languages.dictionary.to_pylist()] * (len(parcels) - 1),
+        _joined(stripes["prefix"], parcels, "\n"),
+        binary_array(numbers.astype("<i4").ravel(), 2 * parcels),
+        _joined(_joined(words, bounds, " "), parcels, "\n"),
+        binary_array(counts.astype("<i4"), bounds[parcels]),
+    )
+
 
+def _joined(texts: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, texts), separator)
 
-def _unpack(packed: pa.RecordBatch) -> pa.RecordBatch:
-    words = pc.split_pattern(packed["words"], " ")
-    counts = np.frombuffer(b"".join(packed["counts"].to_numpy(zero_copy_only=False)), "<i4").astype(np.int64)
-    return packed.select(_KEY).append_column("next", pa.MapArray.from_arrays(words.offsets, words.values, counts))
+
+def _unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, counts = (np.frombuffer(b"".join(parcels[name].to_pylist()), "<i4") for name in ("numbers", "counts"))
+    prefixes = pc.split_pattern(parcels["prefixes"], "\n")
+    words = pc.split_pattern(pc.split_pattern(parcels["words"], "\n").values, " ")
+    counters = pa.MapArray.from_arrays(words.offsets, words.values, counts.astype(np.int64))
+    firsts = parcels["languages"].offsets.take(prefixes.value_parent_indices()).to_numpy()
+    languages = parcels["languages"].values.take(firsts + numbers[::2])
+    return pa.record_batch([languages, prefixes.values, numbers[1::2], counters], [*_KEY, "next"])
 
 
 def _merge(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[tuple]:
-    """Stripes arrive sorted by their key, so only the last one of a batch is held over."""
-    held = []
-    for batch in filter(len, batches):
-        merged = _add_up(pa.concat_batches([*held, _unpack(batch)]))
-        held = [merged[-1:]]
-        yield _finish(merged[:-1], min_count)
-    yield from (_finish(last, min_count) for last in held)
+    """Parcels arrive sorted by bucket, so a task holds the sums of one bucket at a time."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["bucket"].to_numpy())))
+    for _, bucket in groupby(runs, key=lambda parcels: parcels["bucket"][0].as_py()):
+        sums = []
+        for parcels in chain.from_iterable(_in_chunks(run, "words") for run in bucket):
+            sums = [_add_up(pa.concat_batches([*sums, _unpack(parcels)]))]
+        yield _finish(*sums, min_count)
 
 
 def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """The elementwise sum of the stripes of each key, in the order in which the keys first appear."""
+    """The elementwise sum of the stripes of each key."""
     keys = 0
     for name in _KEY:
         keys = number_values(keys * len(stripes) + stripes[name].dictionary_encode().indices.to_numpy())
