@@ -20,6 +20,8 @@ from tickerloom.runtime import materialize
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+# Up to this many dropped ids, a few dozen megabytes, are broadcast so that no text has to be shuffled.
+MAX_BROADCAST_COPIES = 2_000_000
 _SHINGLES_AT_ONCE = 1 << 16
 _BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -74,7 +76,9 @@ def drop_near_duplicates(
         return named.join(leaders, named[id_column].cast("long") == leaders["component_id"], "left_semi")
 
     if (shared := shared_ids(rows)).isEmpty():
-        return leading(documents)
+        copies = materialize(rows.join(leaders, F.col("doc_id") == F.col("component_id"), "left_anti"), "copies")
+        ids = F.broadcast(copies.select("doc_id")) if copies.count() <= MAX_BROADCAST_COPIES else copies
+        return documents.join(ids, documents[id_column].cast("long") == ids["doc_id"], "left_anti")
 
     unique, ambiguous = split_by_id(documents, id_column, shared)
     first_row = F.min_by("row", F.to_json("row")).alias("row")
