@@ -17,7 +17,7 @@ TOPICS = 1 << 16
 # A posting is one integer: the upper bits of the term's hash, then the document's number.
 _DOCUMENT_BITS = 22
 _DOCUMENT_MASK = (1 << _DOCUMENT_BITS) - 1
-_DENSE_FROM_ONE_IN = 24
+_DENSE_FROM_ONE_IN = 16
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class ShardIndex:
         terms = self._terms[self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]]
         rows = self._rows[terms]
         found = ranges(self._list_starts[terms[rows < 0]], self._list_sizes[terms[rows < 0]])
-        of_rare_terms = np.bincount(self._documents[found], self._weights[found], self.size)
+        of_rare_terms = np.bincount(self._documents.take(found), self._weights.take(found), self.size)
         return of_rare_terms + self._dense[rows[rows >= 0]].sum(axis=0)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
