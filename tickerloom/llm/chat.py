@@ -63,15 +63,11 @@ def rotate_perspectives(
         _defused(F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)), chat_format).alias("speaker"),
         _defused(F.coalesce(F.col(text_column).cast("string"), F.lit("")), chat_format).alias("content"),
     ).where("conv_id IS NOT NULL")
-    turns = _with_parts(turns.withColumn("tie", F.xxhash64("speaker", "content")), chat_format)
-
-    # Participants meet their parts on narrow rows, so that the texts are shuffled only once.
-    speakers = turns.where(~F.col("speaker").isin(*chat_format.system_speakers))
-    participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    parts = materialize(turns.select("conv_id", "part").distinct(), "conversation-parts")
-    wanted = spread_join(parts, participants, ["conv_id"], spread_by=["part"])
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "content")))
-    views = turns.groupBy("conv_id", "part").agg(ordered.alias("turns")).join(wanted, ["conv_id", "part"])
+    whole, large = _split_by_size(turns.withColumn("tie", F.xxhash64("speaker", "content")), chat_format)
+    speakers = F.array_except("turns.speaker", F.lit([*chat_format.system_speakers]))
+    views = _gathered(whole, "conv_id").select("*", F.expr("0L AS part"), F.explode(speakers).alias("perspective"))
+    if large is not None:
+        views = views.unionByName(_views_in_parts(large, chat_format))
     views = views.withColumn("messages", F.transform("turns", lambda turn: _message(turn, chat_format)))
     rendered = F.transform("messages", lambda message: F.concat(*_header_and_body(message, chat_format), F.lit("\n")))
     return views.select(
@@ -111,21 +107,31 @@ def _overlaps(offsets: np.ndarray, spans: list[dict]) -> np.ndarray:
     return started > np.searchsorted([span["end"] for span in spans], offsets[:, 0], side="right")
 
 
-def _with_parts(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
-    """Add each turn's ``part``. The system turns of a first part are repeated for every later one."""
+def _gathered(turns: DataFrame, *key: str) -> DataFrame:
+    return turns.groupBy(*key).agg(F.expr("sort_array(collect_set(struct(turn, tie, speaker, content))) AS turns"))
+
+
+def _split_by_size(turns: DataFrame, chat_format: ChatFormat) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that fit in a row, and those of the others if there are any."""
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("count"), F.sum(F.octet_length("content")).alias("bytes"))
     too_large = f"count > {chat_format.turns_per_part} OR bytes > {chat_format.part_bytes}"
-    large, first = materialize(sizes.where(too_large), "large-conversations"), F.lit(0).cast("long")
+    large = materialize(sizes.where(too_large), "large-conversations")
     if not (count := large.count()):
-        return turns.withColumn("part", first)
-    whole, cut = (
-        lookup_join(turns, large, "conv_id", how, ["turn", "tie"], count <= MAX_BROADCAST_CONVERSATIONS)
-        for how in ("left_anti", "left_semi")
-    )
-    cut = materialize(_cut_by_size(cut.distinct(), chat_format), "conversation-parts")
-    opening = cut.where((F.col("part") == 0) & F.col("speaker").isin(*chat_format.system_speakers)).drop("part")
-    repeated = spread_join(cut.where("part > 0").select("conv_id", "part").distinct(), opening, ["conv_id"], ["part"])
-    return whole.withColumn("part", first).unionByName(cut).unionByName(repeated)
+        return turns, None
+    is_small = count <= MAX_BROADCAST_CONVERSATIONS
+    whole, cut = (lookup_join(turns, large, "conv_id", how, ["turn", "tie"], is_small) for how in ("anti", "semi"))
+    return whole, cut
+
+
+def _views_in_parts(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """Each part with every participant of its conversation. They meet on narrow rows, apart from the texts."""
+    turns = materialize(_cut_by_size(turns.distinct(), chat_format), "cut-conversations")
+    is_system, parts = F.col("speaker").isin(*chat_format.system_speakers), turns.select("conv_id", "part").distinct()
+    opening = turns.where((F.col("part") == 0) & is_system).drop("part")
+    repeated = spread_join(parts.where("part > 0"), opening, ["conv_id"], spread_by=["part"])
+    participants = turns.where(~is_system).select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    wanted = spread_join(parts, participants, ["conv_id"], spread_by=["part"])
+    return _gathered(turns.unionByName(repeated), "conv_id", "part").join(wanted, ["conv_id", "part"])
 
 
 def _cut_by_size(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
