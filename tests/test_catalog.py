@@ -114,3 +114,11 @@ def test_onboarding_retries_with_what_fits_and_a_second_run_adds_nothing(market)
     assert after[0] == [("NEW", "fits", None), ("OLD", "kept", None)]
     assert rows_of(onboarding.onboard_symbols(market.context).rows) == [refused]
     assert [market.stored(table) for table in setup.FIXED_TABLES] == after
+
+
+def test_another_table_of_the_same_name_is_left_alone(spark, market):
+    spark.sql("CREATE NAMESPACE taken_raw")
+    spark.range(3).write.saveAsTable("taken_raw.ic_quarter")
+    with pytest.raises(ValueError, match="someone else's table"):
+        market.warehouse.attach("taken_")
+    assert spark.table("taken_raw.ic_quarter").count() == 3

@@ -78,7 +78,8 @@ def test_too_many_chosen_rows_to_broadcast_become_a_bloom_filter(large_market):
     large_market.land(feeds.STATEMENT_RESPONSES, annual("AAA", 1, SOUND))
     located = large_market.context.landing.locate(feeds.STATEMENT_RESPONSES).withColumn("file_hash", F.xxhash64("file"))
     with session_settings(large_market.spark, frames.RUNTIME_FILTER_SETTINGS):
-        assert "might_contain" in explained(newest._pick_up(located, materialize(located, "test"), count=1))
+        picked = newest._pick_up(located, materialize(located, "test"), count=1, files=[located.first().file])
+        assert "might_contain" in explained(picked) and picked.count() == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

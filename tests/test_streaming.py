@@ -106,16 +106,16 @@ def test_a_restart_reads_only_new_files(market):
     assert sizes == [3, 2]
 
 
-def test_a_replay_streams_a_folder_in_place_and_splits_a_single_file(spark, market, data_root):
+def test_a_replay_streams_a_folder_or_a_single_file_in_place(spark, market, data_root):
     for _ in range(5):
         market.land(QUOTE_RESPONSES, *[quotes("AAA", "today")] * 20)
-    for landing, in_place in [(market.context.landing, True), (LandingArea(spark, str(data_root / "sf0.001")), False)]:
+    for landing, count in [(market.context.landing, 3), (LandingArea(spark, str(data_root / "sf0.001")), 1)]:
         batches = []
         listing = replace(LATEST_QUOTE, apply_batch=lambda _, batch, seen=batches: seen.append(batch.collect()))
         files = replay(landing, QUOTE_RESPONSES, batches=3).select("_metadata.file_path")
         listing.catch_up(Context.trial(landing, None, market.context.settings), files)
-        assert len(batches) == 3 and sum(map(len, batches)) == landing.scan(QUOTE_RESPONSES).count()
-        assert (landing.root.location in batches[-1][0].file_path) == in_place
+        assert len(batches) == count and sum(map(len, batches)) == landing.scan(QUOTE_RESPONSES).count()
+        assert landing.root.location in batches[-1][0].file_path
 
 
 def test_a_batch_of_statements_rewrites_nothing_until_the_versions_are_folded(market, monkeypatch):

@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._resolve(name)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The last components of the paths that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

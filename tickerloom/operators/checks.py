@@ -85,10 +85,12 @@ def rejected_values(feed: DataFrame, required: Collection[str], length_limits: M
 def violating_rows(rows: DataFrame, key: Sequence[str], companies: DataFrame, years: range) -> DataFrame:
     """One row per row and ``rule`` that it breaks: the primary ``key``, the company list or the year range."""
     whole_key = F.struct(*key).alias("whole_key")
-    keyed, named = rows.select("*", whole_key), rows.where("ticker IS NOT NULL")
+    keyed, spread_by = rows.select("*", whole_key), rows.columns
+    repeated = bad_keys(rows, key).select(whole_key, F.col("row_count").alias("count"))
+    strangers = rows.groupBy("ticker").count().dropna().join(companies, "ticker", "left_anti")
     by_rule = {
-        PRIMARY_KEY: salted_join(keyed, bad_keys(rows, key).select(whole_key), "whole_key", "left_semi", rows.columns),
-        FOREIGN_KEY: salted_join(named, companies.select("ticker"), "ticker", "left_anti", rows.columns),
+        PRIMARY_KEY: salted_join(keyed, repeated, "whole_key", "left_semi", spread_by, sizes=repeated),
+        FOREIGN_KEY: salted_join(rows, strangers, "ticker", "left_semi", spread_by, sizes=strangers),
         YEAR_RANGE: rows.where(~within("year", years)),
     }
     return union_tagged("rule", {rule: broken.select(*rows.columns) for rule, broken in by_rule.items()})

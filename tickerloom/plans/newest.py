@@ -7,7 +7,7 @@ responses are looked at just for the requests whose newest turns out to be unusa
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerloom.operators.frames import RUNTIME_FILTER_SETTINGS, on_all_cores, salted_join
@@ -30,9 +30,10 @@ def newest_candidates(
     """
     responses = answered(located).withColumn("file_hash", F.xxhash64("file"))
     newest = keep_last(responses.select(*request, "ingest_seq", "file", "file_hash", "row"), request)
-    places, chosen = counting(only_tickers(newest, tickers).select("file", "file_hash", "row"))
+    chosen, summary = Observation(), [F.count("*").alias("count"), F.collect_set("file").alias("files")]
+    places = only_tickers(newest, tickers).select("file", "file_hash", "row").observe(chosen, *summary)
     with session_settings(located.sparkSession, RUNTIME_FILTER_SETTINGS), staged(places) as places:
-        bodies = _pick_up(responses, places, chosen.get["rows"]).select(*request, "ingest_seq", "status", "data")
+        bodies = _pick_up(responses, places, **chosen.get).select(*request, "ingest_seq", "status", "data")
         judged, verdicts = counting(with_problem(bodies), unusable=F.isnotnull("problem"))
         with staged(judged) as judged:
             candidates = judged.where("problem IS NULL").drop("problem").withColumn("fell_back", F.lit(False))
@@ -43,9 +44,9 @@ def newest_candidates(
             yield candidates
 
 
-def _pick_up(responses: DataFrame, places: DataFrame, count: int) -> DataFrame:
+def _pick_up(responses: DataFrame, places: DataFrame, count: int, files: Sequence[str]) -> DataFrame:
     """Files without a chosen row are not opened. In the others, unchosen bodies are dropped at the scan."""
-    opened = responses.where(F.col("file").isin([file for (file,) in places.select("file").distinct().collect()]))
+    opened = responses.where(F.col("file").isin(files))
     # Spark builds a runtime Bloom filter only from a side that has a predicate.
     wanted = places.where("file >= ''").select(F.struct("file_hash", "row").alias("place"))
     wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_REQUESTS else wanted

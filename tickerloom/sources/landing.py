@@ -52,6 +52,10 @@ class LandingArea:
         """The formats in which a feed has landed."""
         return [name for name in FORMATS if self.root.exists(f"{feed.name}.{name}")]
 
+    def is_bare_file(self, feed: Feed, file_format: str = "parquet") -> bool:
+        """Whether a feed is one file rather than a folder of them."""
+        return self.root.is_file(f"{feed.name}.{file_format}")
+
     def scan(self, feed: Feed) -> DataFrame:
         """A feed in all its formats with its declared schema, partitioned as its files are."""
         return union_all(self._scan(feed, name) for name in self._landed_formats(feed))
@@ -86,10 +90,14 @@ class LandingArea:
 
     def stream(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files that appear in a feed's folders, as a stream. A backlog is worked off in several batches."""
-        return union_all(
-            self._open(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), feed, name)
-            for name in self._landed_formats(feed)
-        )
+
+        def watched(file_format: str) -> DataFrame:
+            # Spark watches folders and patterns only, so a bare file is named by a pattern.
+            path = self.path(feed, f"{{{file_format}}}" if self.is_bare_file(feed, file_format) else file_format)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            return self._open(reader, feed, file_format, path)
+
+        return union_all(map(watched, self._landed_formats(feed)))
 
     def land(self, feed: Feed, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add rows to a feed. As JSON, statement responses get one folder per report type."""
@@ -108,7 +116,7 @@ class LandingArea:
         return self.scan(feed).agg(F.max("ingest_seq")).first()[0] or 0
 
     def _scan(self, feed: Feed, file_format: str) -> DataFrame:
-        rows = self._open(self.spark.read, feed, file_format)
+        rows = self._open(self.spark.read, feed, file_format, self.path(feed, file_format))
         if self._last_day and "fetched_at" in feed.columns:
             return rows.where(f"fetched_at < TIMESTAMP_NTZ '{self._last_day + timedelta(days=1)}'")
         return rows
@@ -118,8 +126,7 @@ class LandingArea:
             return formats
         raise FileNotFoundError(f"the feed {feed.name} has not landed in {self.root.location}")
 
-    def _open(self, reader: text_files.Reader, feed: Feed, file_format: str) -> DataFrame:
-        path = self.path(feed, file_format)
+    def _open(self, reader: text_files.Reader, feed: Feed, file_format: str, path: str) -> DataFrame:
         if file_format == "parquet":
             return reader.schema(ddl(feed.columns)).parquet(path)
         if file_format == "json":

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.plans.context import Context
-from tickerloom.runtime import scratch_folder
 from tickerloom.sources.feeds import Feed
 from tickerloom.sources.landing import LandingArea
 
@@ -44,14 +43,5 @@ class StreamJob:
 
 
 def replay(landing: LandingArea, feed: Feed, batches: int) -> DataFrame:
-    """A stream that delivers all landed rows of a feed, unchanged, in some ``batches`` and in no particular order.
-
-    Folders are streamed in place. Spark cannot cut a file into batches, so a feed that is one bare file is split first.
-    """
-    spark, rows = landing.spark, landing.scan(feed)
-    if all(landing.root.names(f"{feed.name}.{name}/*") for name in landing.formats_of(feed)):
-        return landing.stream(feed, max(math.ceil(len(rows.inputFiles()) / batches), 1))
-    files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), spark.sparkContext.defaultParallelism)
-    split = LandingArea(spark, scratch_folder(spark, "replay"))
-    split.land(feed, rows.repartition(files_per_batch * batches))
-    return split.stream(feed, files_per_batch)
+    """A stream of all landed files of a feed, in place, in so many ``batches`` if there are enough files."""
+    return landing.stream(feed, max(math.ceil(len(landing.scan(feed).inputFiles()) / batches), 1))

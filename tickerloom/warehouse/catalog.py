@@ -6,6 +6,7 @@ defaults send its rows to a folder that the jobs read too.
 """
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from tickerloom.warehouse.tables import Table
 
 # Spark's partition columns of every table: the write that made a folder, and the value of ``Table.partition_by``.
 LOAD, PARTITION = "load_id", "part"
+_STATE = "tickerloom_state"
 
 
 class Catalog:
@@ -34,12 +36,18 @@ class Catalog:
 
         A table whose rows are versions is declared as ``name_versions``, under a view ``name`` that combines them.
         Through the view ``name_pruned`` of a partitioned table, a filter on a day, year or ticker prunes partitions.
+        Raises ``ValueError`` if the name belongs to a table that was not declared here.
         """
         table, sql = stored.table, self.spark.sql
-        name, draft = self.name_of(table, "_versions" if table.combine else ""), self.name_of(table, "_draft")
+        name = self.name_of(table, "_versions" if table.combine else "")
+        draft = self.name_of(table, f"_{uuid.uuid4().hex}")
         state = hashlib.sha256(repr((self.root.location, stored)).encode()).hexdigest()
-        if self.spark.catalog.tableExists(name) and sql(f"SHOW TBLPROPERTIES {name} (state)").first().value == state:
-            return
+        if self.spark.catalog.tableExists(name):
+            declared = dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_STATE)
+            if declared is None:
+                raise ValueError(f"{name} is someone else's table; choose a prefix for the warehouse's namespaces")
+            if declared == state:
+                return
 
         # Once a job has taken in the inserted rows, later ones go to a new folder.
         open_load = f"sql-{len(stored.taken_in)}"
@@ -50,11 +58,10 @@ class Catalog:
         # The namespace has a folder of its own, so that dropping it from the catalog deletes no table's files.
         namespace_folder = self.root.uri(f"_namespaces/{self.prefix}{table.namespace}")
         sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.prefix + table.namespace)} LOCATION {namespace_folder!r}")
-        sql(f"DROP TABLE IF EXISTS {draft}")
         sql(
             f"CREATE EXTERNAL TABLE {draft} ({ddl(_declared_columns(table) | partitioning)}) USING parquet"
             f" PARTITIONED BY ({', '.join(partitioning)}) LOCATION {self.root.uri(table.home)!r}"
-            f" TBLPROPERTIES (key = {','.join(table.key)!r}, state = {state!r})"
+            f" TBLPROPERTIES (key = {','.join(table.key)!r}, {_STATE} = {state!r})"
         )
         inserted = {file.rpartition("/")[0] for file in inserted_files(self.root, table, open_load)}
         if folders := [*stored.folders, *inserted]:
