@@ -6,7 +6,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tickerloom.llm.words import WHITE_SPACE, hash_spans, joined_bytes, offsets_of, ranges
 
@@ -41,7 +41,7 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            self._byte_classes = self._classify_bytes()
+            self._byte_classes, self._bare = self._classify_bytes(), self._bare_tokenizer()
             self._forget()
             probe = pa.array([_PROBE])
             self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
@@ -85,8 +85,9 @@ class TextEncoder:
         entries = np.zeros(len(words), self._table.dtype)
         entries["hash"] = hashes
         plain = np.fromiter(map(str.isalpha, words), bool, len(words))
-        for letters_only in (True, False):
-            for group in batched(np.flatnonzero(plain == letters_only).tolist(), _WORDS_PER_CALL):
+        in_ascii = np.fromiter(map(str.isascii, words), bool, len(words))
+        for letters_only, chosen in ((True, plain & in_ascii), (True, plain & ~in_ascii), (False, ~plain)):
+            for group in batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL):
                 ids, bounds = self._encode_group([words[index] for index in group], letters_only)
                 places = np.array(group)
                 entries["start"][places], entries["length"][places] = self._store(ids) + bounds[:-1], np.diff(bounds)
@@ -95,15 +96,25 @@ class TextEncoder:
     def _encode_group(self, words: list[str], letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
         if letters_only:
             # Each of these words has at least one word end, so equal counts show where every word's ids stop.
-            ids = np.array(self._ids_of(" ".join(words)), np.uint32)
+            text = " ".join(words)
+            is_bare = self._bare is not None and text.isascii()
+            ids = np.array(self._ids_of(text.lower(), self._bare) if is_bare else self._ids_of(text), np.uint32)
             stops = np.flatnonzero(self._ends_word[ids]) + 1
             if len(stops) == len(words):
                 return ids, np.concatenate(([0], stops))
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids_of(self, text: str, tokenizer: Tokenizer | None = None) -> list[int]:
+        return (tokenizer or self._tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _bare_tokenizer(self) -> Tokenizer | None:
+        """The model without its patterns, if all that those do to words of ASCII letters is to lower their case."""
+        bare, probe = Tokenizer(self._tokenizer.model), " ".join([string.ascii_letters, *string.ascii_letters, "iPod"])
+        bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        agrees = self._ids_of(probe.lower(), bare) == self._ids_of(probe) and not any(map(str.isalpha, added))
+        return bare if agrees else None
 
     def _store(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
