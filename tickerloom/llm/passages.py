@@ -1,23 +1,21 @@
 """Substring deduplication: passages that repeat, exactly or nearly, what a document with a smaller id says.
 
-1. Seeds are the minimizers among a text's runs of ``seed_words`` words.
-2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus and to no other. A passage in a
-   million documents thus makes a million matches, not a million squared.
-3. The matches of a pair of documents are chained in order, with a cost for gaps.
-4. The blocks of words around each chain are fetched and aligned.
-5. First occurrences can hide a repeat, if each of its seeds first occurs in some text that has only a piece of it. So
-   where a long stretch of shared seeds is left without a passage, every run of ``min_words`` words around those seeds
-   is joined as a seed of its own. Each such match is a passage already, and just enough to cover them all are aligned.
-6. An edited repeat has no such run. Two seeds at least half a passage apart, one of them outside all passages, are
-   joined to the first document that has both. Where ``min_words`` of such seeds are still without a passage, the
-   further documents that have them are tried, earliest first, until one fits or none is left.
+1. Every word starts a few seeds, of shapes that no passage can avoid; see ``seeding``. Each is joined to its first
+   occurrence in the corpus. A passage in a million documents thus makes a million matches, not a million squared.
+2. The matches of a pair of documents are chained in order, with a cost for gaps.
+3. The blocks of words around each chain are fetched and aligned.
+4. First occurrences can hide a repeat, if its seeds first occur in texts that have only pieces of it. An exact one
+   still has a seed as long as a passage. Just enough of those to cover what is still open are aligned.
+5. An edited one shows as a stretch that is crowded with earlier seeds and yet no passage. The next few documents with
+   such a stretch are tried for each of its seeds. Only where earlier seeds cover ``min_identity`` of the words does the
+   search go on, earliest first, until one fits or none is left. Forms with too little in common are thus not paired.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,38 +24,48 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.chaining import Match, Threshold, align_chain, best_chains, covering_matches
 from tickerloom.llm.hot_keys import shared_ids, split_by_id, spread_join, with_copy_numbers
-from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, shuffle_partitions, text_slices
-from tickerloom.llm.words import Words, fold_case, mix, offsets_of, ranges, run_bounds, split_words
-from tickerloom.runtime import materialize, ship_library
+from tickerloom.llm.prefilter import probably_among
+from tickerloom.llm.seeding import Anchors, Bundle, SeedShapes, anchored_bundles, map_bundles
+from tickerloom.llm.tasks import binary_array, id_and_text, map_batches, shuffle_partitions
+from tickerloom.llm.words import offsets_of, ranges, run_bounds, split_words
+from tickerloom.runtime import materialize, session_settings, ship_library, staged
 
 PASSAGES = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, edits int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>"
-_SEEDS = "seed long, doc_id long, position int, count int"
+_ANCHOR = ["doc_id", "position", "source_doc_id", "source_position"]
+_DOUBTFUL_SEEDS = (
+    "seed long, doc_id long, position int, source_doc_id long, source_position int, "
+    "is_chained boolean, is_open boolean, is_dense boolean"
+)
 _BLOCK_WORDS = 256
-_SEEDS_AT_ONCE = 1 << 13
-# Each turn of the search for further sources goes this many times as far down a seed's documents.
-_SOURCES_GROWTH = 32
-MAX_BROADCAST_POSITIONS = 1_000_000
-
-Chains = Iterable[list[Match]]
+# The further documents that are tried for each seed of a crowded stretch.
+_FIRST_SOURCES = 3
+# Each turn of the search in dense stretches tries this many times as many.
+_SOURCES_GROWTH = 8
+# Up to this rank, Spark picks each key's first rows before the shuffle, so a hot seed does not gather in one task.
+_MOST_SOURCES_PER_TURN = 1000
+# Every step is saved, so Spark may free its shuffle files as soon as it has ended.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Repeats:
     """A passage has at least ``min_words`` words, and at least ``min_identity`` of its alignment are equal words.
 
-    One seed is kept of every ``seed_window`` consecutive ones, so any ``seed_words + seed_window - 1`` words that two
-    texts have in common hold a shared seed. ``gap_cost`` is the price of a skipped word when a matched one earns 1.
-    At an identity of 0.8 every passage has four equal words in a row, so by default none is without a seed. Longer or
-    fewer seeds make a smaller shuffle and lose passages whose edits are evenly spread.
+    ``gap_cost`` is the price of a skipped word when a matched one earns 1. With the defaults, the seeds that a passage
+    shares with its source span at least ``least_span`` words, however its edits lie. A lower identity needs a smaller
+    ``seed_words`` for that.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 4
-    seed_window: int = 1
+    seed_words: int = 6
     gap_cost: float = 0.02
 
+    @property
+    def shapes(self) -> SeedShapes:
+        return SeedShapes(self.seed_words, self.min_words)
+
     @property
     def edit_cost(self) -> float:
         """The cost at which an alignment of just ``min_identity`` scores zero."""
@@ -69,9 +77,14 @@ class Repeats:
         return math.ceil(self.min_words / self.min_identity)
 
     @property
-    def pair_distance(self) -> int:
-        """The least distance between two seeds that are looked up together. Closer ones may be just a common line."""
-        return self.min_words // 2
+    def least_span(self) -> int:
+        """Shared seeds that span fewer words are a common phrase."""
+        return min(2 * self.seed_words - 2, self.min_words)
+
+    @property
+    def crowd(self) -> float:
+        """A stretch of ``min_words`` is crowded if earlier seeds cover this many: half of a passage's equal words."""
+        return self.min_words * self.min_identity / 2
 
 
 def find_repeated_passages(
@@ -79,11 +92,10 @@ def find_repeated_passages(
 ) -> DataFrame:
     """The columns of ``PASSAGES``, with ``n_words`` and ``identity``, for each passage that repeats an earlier text.
 
-    Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. Every exact repeat
-    of ``min_words`` is reported; where it sticks out of another passage, fewer than ``seed_words + seed_window - 1``
-    of its words may be left. The source is the document of smallest id among those tried that has it. Passages
-    may overlap, and a stutter longer than its source takes several. Repeats within one document are not reported.
-    A passage starts and ends with equal words, and neither end has more edits than equal words.
+    Positions count the words between ASCII white space from zero, ends excluded. Case is ignored. Every word of an
+    exact repeat of ``min_words`` lies in a passage. The source is the document of smallest id among those tried that
+    has it. Passages may overlap, and a stutter longer than its source takes several. Repeats within one document are
+    not reported. A passage starts and ends with equal words, and neither end has more edits than equal words.
     Words are aligned by 16 bits of their hash, so one change in 65,536 is not counted among the ``edits``.
 
     Null and empty texts have no passage, and a very long text is searched whole. Rows without an id are ignored.
@@ -91,20 +103,12 @@ def find_repeated_passages(
     rows. Other columns are ignored, whatever their names.
     """
     texts = _one_text_per_id(id_and_text(documents, id_column, text_column)).dropna()
-    shared = _shared_occurrences(map_batches(texts, partial(_minimizer_seeds, repeats=repeats), _SEEDS))
-    passages = materialize(_chain_and_align(shared, texts, repeats, _collinear_chains), "passages")
-
-    occurrences = _doubtful_occurrences(shared, passages, repeats)
-    doubtful = occurrences.where("may_be_exact").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
-    doubtful = materialize(doubtful, "doubtful-positions")
-    if count := doubtful.agg(F.sum(F.size("positions"))).first()[0]:
-        places = F.broadcast(doubtful) if count <= MAX_BROADCAST_POSITIONS else doubtful
-        reread = materialize(texts.join(places, "doc_id"), "doubtful-texts")
-        shared = _shared_occurrences(map_batches(reread, partial(_full_length_seeds, repeats=repeats), _SEEDS))
-        passages = passages.unionByName(_chain_and_align(shared, reread, repeats, _covering_chains))
-        passages = materialize(passages, "passages")
-    if not occurrences.isEmpty():
-        passages = _with_hidden_edited_repeats(passages, occurrences, texts, repeats)
+    with session_settings(documents.sparkSession, _FREE_SHUFFLES):
+        bundles = anchored_bundles(texts, repeats.shapes)
+        chain = partial(_chains_to_first_sources, repeats=repeats)
+        with staged(map_batches(bundles.drop("vocabulary", "words"), chain, f"{_CHAINS}, exact boolean")) as chains:
+            passages = _aligned(chains.where("NOT exact").drop("exact"), bundles, repeats)
+            passages = _with_hidden_repeats(passages, chains.where("exact").drop("exact"), bundles, repeats)
 
     longest_first = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), *passages.columns)
     reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -127,34 +131,6 @@ def remove_passages(
     return rows.select(F.col("row").withField(text_column, shortened).alias("row")).select("row.*")
 
 
-def minimizers(words: Words, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every seed that is the least of ``seed_window`` consecutive ones of its text."""
-    first, seeds = words.shingles(repeats.seed_words)
-    # Seeds are ranked by their lower half, and the position settles ties to the left.
-    least = seeds << 32 | np.arange(len(seeds), dtype=np.uint64)
-    width = 1
-    while width < repeats.seed_window:
-        step = min(width, repeats.seed_window - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    owners = words.owners[first]
-    chosen = (least[owners[: len(least)] == owners[width - 1 :]] & 0xFFFFFFFF).view(np.int64)
-    chosen = chosen[run_bounds(chosen)[:-1]]
-    chosen = _thin_stutters(chosen, run_bounds(seeds[chosen], owners[chosen]), width)
-    return first[chosen], seeds[chosen].view(np.int64)
-
-
-def _thin_stutters(positions: np.ndarray, runs: np.ndarray, widest_gap: int) -> np.ndarray:
-    """A stutter such as "ha ha ha" picks one seed over and over. Keep its ends, and one in every ``widest_gap``."""
-    starts, sizes = runs[:-1], np.diff(runs)
-    gaps = np.diff(positions, prepend=0)
-    gaps[starts] = 0
-    strides = widest_gap + 1 - np.maximum.reduceat(gaps, starts)
-    turns = (positions - np.repeat(positions[starts], sizes)) // np.repeat(strides, sizes)
-    kept = np.diff(turns, prepend=0) > 0
-    kept[starts] = kept[runs[1:] - 1] = True
-    return positions[kept]
-
-
 def _one_text_per_id(texts: DataFrame) -> DataFrame:
     if (shared := shared_ids(texts).dropna()).isEmpty():
         return texts
@@ -163,93 +139,73 @@ def _one_text_per_id(texts: DataFrame) -> DataFrame:
     return materialize(unique.unionByName(greatest), "distinct-ids")
 
 
-def _shared_occurrences(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with their ``count`` and the place of the first. Saved."""
-    firsts = (
-        seeds.where("count > 0")
-        .groupBy("seed")
-        .agg(
-            F.sum("count").alias("count"),
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("position", "doc_id").alias("source_position"),
-            F.max("doc_id").alias("last_doc_id"),
-        )
-        .where("last_doc_id > source_doc_id")
-        .drop("last_doc_id")
-    )
-    firsts = materialize(firsts, "shared-seeds")
-    shared = spread_join(seeds.drop("count"), firsts, ["seed"], ["doc_id", "position"], sizes=firsts)
-    return materialize(shared, "shared-occurrences")
-
-
-def _chain_and_align(shared: DataFrame, texts: DataFrame, repeats: Repeats, chaining: Callable) -> DataFrame:
-    """An anchor is ``position << 32 | source_position``. No two rows of ``shared`` may give a pair the same one."""
+def _aligned(chains: DataFrame, bundles: DataFrame, repeats: Repeats) -> DataFrame:
+    """The passages along saved ``chains``. Saved."""
+    align = partial(_align_chains, repeats=repeats)
+    return materialize(map_batches(_with_words(chains, bundles, repeats), align, PASSAGES), "passages")
+
+
+def _with_hidden_repeats(passages: DataFrame, exact: DataFrame, bundles: DataFrame, repeats: Repeats) -> DataFrame:
+    """Add the passages along ``exact`` chains that none holds yet, and those with further sources."""
+    homes = bundles.select(F.col("bundle").alias("home"), F.explode("doc_ids").alias("doc_id"))
+    spans = passages.join(homes, "doc_id").select(F.col("home").alias("bundle"), "doc_id", "start", "end")
+    with staged(map_bundles(bundles, spans, partial(_doubtful_seeds, repeats=repeats), _DOUBTFUL_SEEDS)) as seeds:
+        unmatched, count = seeds.where("is_open"), _FIRST_SOURCES
+        sources = _earliest_holders(seeds, count)
+        anchors = _anchors_to(sources, unmatched).union(unmatched.where("NOT is_chained").select(_ANCHOR))
+        exact = _outside(exact, passages, "matches[0][0]", f"matches[0][2] + {repeats.min_words}")
+        with staged(exact.unionByName(_chained(anchors, repeats))) as chains:
+            found = _aligned(chains, bundles, repeats)
+
+        unmatched, untried = unmatched.where("is_dense"), seeds.where("is_dense")
+        while True:
+            passages = passages.unionByName(found)
+            still_open = _outside(unmatched, found, "position", str(repeats.seed_words))
+            unmatched = materialize(_in_long_stretches(still_open, repeats), "unmatched")
+            if unmatched.isEmpty():
+                return passages
+            untried = probably_among(untried, unmatched, "seed").join(sources, ["seed", "doc_id"], "left_anti")
+            untried, count = materialize(untried, "untried"), min(count * _SOURCES_GROWTH, _MOST_SOURCES_PER_TURN)
+            sources = _earliest_holders(untried, count)
+            with staged(_chained(_anchors_to(sources, unmatched), repeats)) as chains:
+                if chains.isEmpty():
+                    return passages
+                found = _aligned(chains, bundles, repeats)
+
+
+def _earliest_holders(seeds: DataFrame, count: int) -> DataFrame:
+    """For each seed, its first ``position`` in each of the first ``count`` documents that have it. Saved."""
+    rank = F.dense_rank().over(Window.partitionBy("seed").orderBy("doc_id"))
+    earliest = seeds.select("seed", "doc_id", "position", rank.alias("rank")).where(F.col("rank") <= count)
+    return materialize(earliest.groupBy("seed", "doc_id").agg(F.min("position").alias("position")), "sources")
+
+
+def _anchors_to(sources: DataFrame, seeds: DataFrame) -> DataFrame:
+    sources = sources.selectExpr("seed", "doc_id AS source_doc_id", "position AS source_position")
+    anchors = spread_join(seeds.select("seed", "doc_id", "position"), sources, ["seed"], ["doc_id", "position"])
+    return anchors.where("doc_id > source_doc_id").select(_ANCHOR)
+
+
+def _chained(anchors: DataFrame, repeats: Repeats) -> DataFrame:
+    """A pair's anchors travel as ``position << 32 | source_position``. They are a few for each word of one text."""
     anchor = F.shiftleft(F.col("position").cast("long"), 32) + F.col("source_position")
-    pairs = shared.where("doc_id > source_doc_id").groupBy("doc_id", "source_doc_id")
+    pairs = anchors.repartition(shuffle_partitions(anchors), "doc_id", "source_doc_id")
     # Not a set: the anchors of a whole copy have equal halves, so the JVM gives them all one hash code.
-    anchors = pairs.agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
-    chain = partial(_chain_anchors, repeats=repeats, chaining=chaining)
-    chains = materialize(map_batches(anchors, chain, _CHAINS), "chains")
-    return map_batches(_with_words(chains, texts, repeats), partial(_align_chains, repeats=repeats), PASSAGES)
-
-
-def _doubtful_occurrences(shared: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
-    """All occurrences of the seeds around which a repeat may have gone unseen, and if it ``may_be_exact``. Saved."""
-    later = _seeds_by_document(shared.where("doc_id > source_doc_id"), passages)
-    seeds = map_batches(later, partial(_doubtful_seeds, repeats=repeats), "seed long, count long, may_be_exact boolean")
-    seeds = seeds.groupBy("seed", "count").agg(F.bool_or("may_be_exact").alias("may_be_exact"))
-    seeds = materialize(seeds, "doubtful-seeds")
-    places = shared.select("seed", "doc_id", "position")
-    return materialize(spread_join(places, seeds, ["seed"], ["doc_id", "position"], sizes=seeds), "doubtful-places")
-
+    listed = pairs.groupBy("doc_id", "source_doc_id").agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
+    return map_batches(listed, partial(_chain_anchors, repeats=repeats), _CHAINS)
 
-def _with_hidden_edited_repeats(
-    passages: DataFrame, occurrences: DataFrame, texts: DataFrame, repeats: Repeats
-) -> DataFrame:
-    """Add the passages whose source has a pair of their seeds, though it is not the first to have either."""
-    by_document = _seeds_by_document(occurrences, passages)
-    pairs = materialize(map_batches(by_document, partial(_paired_seeds, repeats=repeats), _SEEDS), "paired-seeds")
-    shared = _shared_occurrences(pairs)
-    anchors = unmatched = materialize(_outside(shared.where("doc_id > source_doc_id"), passages, repeats), "anchors")
-    tried = 1
-    while not anchors.isEmpty():
-        ids = anchors.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-        ids = materialize(ids, "anchored-ids")
-        anchored = texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_POSITIONS else ids, "doc_id")
-        anchors = anchors.select("doc_id", "position", "source_doc_id", "source_position").distinct()
-        found = materialize(_chain_and_align(anchors, anchored, repeats, _collinear_chains), "passages")
-        passages = passages.unionByName(found)
-        unmatched = materialize(_in_long_stretches(_outside(unmatched, found, repeats), repeats), "unmatched")
-        if unmatched.isEmpty():
-            break
-        anchors = materialize(_with_further_sources(unmatched, shared, tried, tried * _SOURCES_GROWTH), "anchors")
-        tried *= _SOURCES_GROWTH
-    return passages
-
-
-def _with_further_sources(unmatched: DataFrame, shared: DataFrame, tried: int, last: int) -> DataFrame:
-    """Each of ``unmatched`` with the earlier documents that have its seed, past the first ``tried``, up to ``last``."""
-    sources = (
-        shared.groupBy("seed", F.col("doc_id").alias("source_doc_id"))
-        .agg(F.min("position").alias("source_position"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("seed").orderBy("source_doc_id")))
-        .where(F.col("rank").between(tried + 1, last))
-        .drop("rank")
-    )
-    anchors = spread_join(unmatched.select("seed", "doc_id", "position"), sources, ["seed"], ["doc_id", "position"])
-    return anchors.where("doc_id > source_doc_id").drop("seed")
 
-
-def _outside(occurrences: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
-    covers = f"span -> span[0] <= position AND position + {repeats.seed_words} <= span[1]"
-    spanned = occurrences.join(_spans_by_document(passages), "doc_id", "left")
+def _outside(rows: DataFrame, passages: DataFrame, start: str, length: str) -> DataFrame:
+    """The ``rows`` whose words, given by two SQL expressions, lie in no single passage of their document."""
+    covers = f"span -> span[0] <= {start} AND {start} + {length} <= span[1]"
+    spanned = rows.join(_spans_by_document(passages), "doc_id", "left")
     return spanned.where(f"exists(spans, {covers}) IS NOT TRUE").drop("spans")
 
 
 def _in_long_stretches(occurrences: DataFrame, repeats: Repeats) -> DataFrame:
-    """The occurrences that span ``min_words`` together with others, each at most ``pair_distance`` from the next."""
+    """The occurrences that span ``min_words`` together with others, each at most half of that from the next."""
     in_order, stretch = Window.partitionBy("doc_id").orderBy("position"), Window.partitionBy("doc_id", "stretch")
-    breaks = F.col("position") - F.lag("position").over(in_order) > repeats.pair_distance
+    breaks = F.col("position") - F.lag("position").over(in_order) > repeats.min_words // 2
     return (
         occurrences.withColumn("stretch", F.count_if(breaks).over(in_order))
         .withColumn("extent", F.max("position").over(stretch) - F.min("position").over(stretch))
@@ -258,134 +214,127 @@ def _in_long_stretches(occurrences: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _seeds_by_document(occurrences: DataFrame, passages: DataFrame) -> DataFrame:
-    seeds = F.collect_list(F.struct("position", "seed", "count")).alias("seeds")
-    by_document = occurrences.repartition(shuffle_partitions(occurrences), "doc_id").groupBy("doc_id").agg(seeds)
-    return by_document.join(_spans_by_document(passages), "doc_id", "left")
-
-
 def _spans_by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
 
-def _minimizer_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    for batch in text_slices(batches):
-        words = split_words(fold_case(batch["text"]))
-        yield _seed_columns(batch["doc_id"], words, *minimizers(words, repeats))
+def _chains_to_first_sources(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
+    """The chains of short seeds, and the ``exact`` ones: single matches, so that none cuts the next one short."""
+    for bundle in Bundle.each(batches):
+        short, pairs = _by_pair(bundle, bundle.anchors.shape > 0)
+        chained = _spans_enough(short, pairs, repeats)
+        long, long_pairs = _by_pair(bundle, bundle.anchors.shape == 0)
+        kinds = (short.take(chained), pairs[chained], _collinear_chains), (long, long_pairs, _covering_chains)
+        for anchors, numbers, chaining in kinds:
+            doc_ids, positions = bundle.places(anchors.word)
+            if found := [*chaining(numbers, positions, anchors.source_position, repeats)]:
+                rows, chains = map(list, zip(*found))
+                yield doc_ids[rows], anchors.source_doc_id[rows], chains, [anchors is long] * len(rows)
+
 
+def _by_pair(bundle: Bundle, wanted: np.ndarray) -> tuple[Anchors, np.ndarray]:
+    """The ``wanted`` anchors by source and word, and a number for each one's pair of documents."""
+    anchors = bundle.anchors.take(wanted)
+    anchors = anchors.take(np.lexsort((anchors.word, anchors.source_doc_id)))
+    sizes = np.diff(run_bounds(anchors.source_doc_id, bundle.owners[anchors.word]))
+    return anchors, np.repeat(np.arange(len(sizes)), sizes)
 
-def _full_length_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    """Every run of ``min_words`` that holds one of the text's ``positions``."""
-    for batch in text_slices(batches):
-        words, positions = split_words(fold_case(batch["text"])), batch["positions"]
-        marked = np.repeat(words.bounds[:-1], positions.value_lengths()) + positions.flatten()
-        marks_before = offsets_of(np.bincount(marked, minlength=len(words.starts)))
-        first, seeds = words.shingles(repeats.min_words)
-        near = marks_before[first + repeats.min_words] > marks_before[first]
-        yield _seed_columns(batch["doc_id"], words, first[near], seeds[near].view(np.int64))
 
+def _spans_enough(anchors: Anchors, pairs: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Whether each anchor spans ``least_span`` words together with those of its pair that lie near it."""
+    bounds = run_bounds(pairs, np.cumsum(np.diff(anchors.word, prepend=0) > 2 * repeats.reach))
+    spans = anchors.word[bounds[1:] - 1] - anchors.word[bounds[:-1]] + repeats.seed_words
+    return np.repeat(spans >= repeats.least_span, np.diff(bounds))
 
-def _placed_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    """For a few documents at a time: their ids, and each seed's place, hash, count and whether no passage holds it.
 
-    A place is ``row << 32 | position``. They ascend.
+def _doubtful_seeds(row: pa.Table, passages: pa.Table, repeats: Repeats) -> tuple:
+    """The short anchors of a bundle that lie in a crowded stretch for which no single one of its passages accounts.
+
+    An anchor ``is_open`` outside passages and exact repeats, and ``is_chained`` if its first source has been tried.
     """
-    for batch in batches:
-        turns = offsets_of(batch["seeds"].value_lengths())[:-1] // _SEEDS_AT_ONCE
-        for start, end in pairwise(run_bounds(turns).tolist()):
-            rows = batch[start:end]
-            positions, seeds, counts = (field.to_numpy() for field in rows["seeds"].flatten().flatten())
-            places = np.repeat(np.arange(len(rows)), rows["seeds"].value_lengths()) << 32 | positions
-            order = np.argsort(places)
-            places, is_open = places[order], np.ones(len(places), bool)
-            spans = rows["spans"].flatten(recursive=True).to_numpy().reshape(-1, 2) - [0, repeats.seed_words - 1]
-            owners = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().fill_null(0))
-            for first, last in np.searchsorted(places, (owners[:, None] << 32) + spans).tolist():
-                is_open[first:last] = False
-            yield rows["doc_id"], places, seeds[order], counts[order], is_open
-
-
-def _partner_ranges(places: np.ndarray, repeats: Repeats) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each of ``places`` the range of those that it pairs with, first before it and then after it."""
-    distances = (-repeats.reach, -repeats.pair_distance), (repeats.pair_distance, repeats.reach)
-    return [(places.searchsorted(places + low), places.searchsorted(places + high + 1)) for low, high in distances]
-
-
-def _doubtful_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    """Both seeds of each pair that has an open one, and the open seeds of stretches as dense as an exact repeat's."""
-    least_extent = repeats.min_words - repeats.seed_words - 2 * (repeats.seed_window - 1)
-    for _, places, seeds, counts, is_open in _placed_seeds(batches, repeats):
-        bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > repeats.seed_window))
-        extents = np.repeat(places[bounds[1:] - 1] - places[bounds[:-1]], np.diff(bounds))
-        doubtful = may_be_exact = is_open & (extents >= least_extent)
-        open_before = offsets_of(is_open)
-        for first, last in _partner_ranges(places, repeats):
-            doubtful = doubtful | is_open & (last > first) | (open_before[last] > open_before[first])
-        yield seeds[doubtful], counts[doubtful], may_be_exact[doubtful]
-
-
-def _paired_seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
-    """Each seed hashed together with each of its partners. Inside passages, a pair need not be listed twice."""
-    for ids, places, seeds, _, is_open in _placed_seeds(batches, repeats):
-        hashes, partner_ranges = seeds.view(np.uint64), enumerate(_partner_ranges(places, repeats))
-        for (side, (first, last)), start in product(partner_ranges, range(0, len(places), _SEEDS_AT_ONCE)):
-            some = np.arange(start, min(start + _SEEDS_AT_ONCE, len(places)))
-            sizes = last[some] - first[some]
-            own = np.repeat(some, sizes)
-            pairs = (np.repeat(mix(hashes[some] + side), sizes) + hashes[ranges(first[some], sizes)]).view(np.int64)
-            order = np.argsort(pairs, kind="stable")
-            order = order[run_bounds(pairs[order], own[order])[:-1]]
-            pairs, own = pairs[order], own[order]
-            kept = is_open[own]
-            kept[run_bounds(pairs, places[own] >> 32)[:-1]] = True
-            pairs, (rows, positions) = pairs[kept], np.divmod(places[own[kept]], 1 << 32)
-            runs, counts = run_bounds(pairs, rows), np.zeros(len(pairs), np.int32)
-            counts[runs[:-1]] = np.diff(runs)
-            yield pairs, ids.take(rows), positions, counts
-
-
-def _seed_columns(ids: pa.Array, words: Words, first: np.ndarray, seeds: np.ndarray) -> tuple:
-    """The first occurrence of a seed in its text has the ``count`` of all there, and the others have zero."""
-    owners, order = words.owners[first], np.argsort(seeds, kind="stable")
-    runs, counts = run_bounds(seeds[order], owners[order]), np.zeros(len(seeds), np.int32)
-    counts[order[runs[:-1]]] = np.diff(runs)
-    return seeds, ids.take(owners), first - words.bounds[owners], counts
-
-
-def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats, chaining: Callable) -> Iterator[tuple]:
+    bundle = Bundle(row)
+    anchors, pairs = _by_pair(bundle, bundle.anchors.shape > 0)
+    covered = np.zeros(len(bundle.owners), bool)
+    for shape, steps in enumerate(repeats.shapes.steps):
+        covered[anchors.word[anchors.shape == shape, None] + steps] = True
+    origins = bundle.bounds[bundle.doc_ids.searchsorted(passages["doc_id"].to_numpy())]
+    starts, ends = (origins + passages[name].to_numpy() for name in ("start", "end"))
+    crowded, dense = _unexplained_words(bundle, covered, starts, ends, repeats)
+
+    is_chained = _spans_enough(anchors, pairs, repeats)[crowded[anchors.word]]
+    shape, words, *first_place = anchors.take(crowded[anchors.word])
+    exact = bundle.anchors.word[bundle.anchors.shape == 0]
+    held = _within(starts, ends, len(covered)) | _within(exact, exact + repeats.min_words, len(covered))
+    is_open = ~(held[words] & held[words + repeats.seed_words - 1])
+    seeds = np.choose(shape, [hashes[words] for hashes in repeats.shapes.hashes(bundle.hashes)]).view(np.int64)
+    return seeds, *bundle.places(words), *first_place, is_chained, is_open, dense[words]
+
+
+def _unexplained_words(
+    bundle: Bundle, covered: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeats: Repeats
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, whether it lies in a crowded stretch, and whether in one that is ``covered`` like a passage.
+
+    A passage accounts for the stretches of which it leaves out fewer than ``least_span`` covered words.
+    """
+    before, text_ends = offsets_of(covered), bundle.bounds[1:][bundle.owners]
+    stops = np.minimum(np.arange(len(covered)) + repeats.min_words, text_ends)
+    counts = before[stops] - before[:-1]
+    is_crowded = counts >= repeats.crowd
+
+    earliest = np.maximum(starts - repeats.min_words + 1, bundle.bounds[bundle.owners[starts]])
+    near, (start, end) = ranges(earliest, ends - earliest), np.repeat([starts, ends], ends - earliest, axis=1)
+    inside = before[np.minimum(stops[near], end)] - before[np.maximum(near, start)]
+    is_crowded[near[counts[near] - inside < repeats.least_span]] = False
+
+    crowded = np.flatnonzero(is_crowded)
+    dense_ends = crowded.copy()
+    for length in range(repeats.min_words, repeats.reach + 1):
+        stop = np.minimum(crowded + length, text_ends[crowded])
+        is_whole = (stop == crowded + length) & covered[crowded] & covered[stop - 1]
+        is_dense = is_whole & (before[stop] - before[crowded] >= repeats.min_identity * length - 1e-9)
+        dense_ends[is_dense] = stop[is_dense]
+    return _within(crowded, stops[crowded], len(covered)), _within(crowded, dense_ends, len(covered))
+
+
+def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0
+
+
+def _chain_anchors(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
     for batch in batches:
         anchors, pairs = batch["anchors"].flatten().to_numpy(), batch["anchors"].value_parent_indices().to_numpy()
-        rows, chains = [], []
-        for row, own_chains in enumerate(chaining(pairs, anchors >> 32, anchors & 0xFFFFFFFF, repeats)):
-            for chain in own_chains:
-                rows.append(row)
-                chains.append(chain)
-        yield batch["doc_id"].take(rows), batch["source_doc_id"].take(rows), chains
+        if found := [*_collinear_chains(pairs, anchors >> 32, anchors & 0xFFFFFFFF, repeats)]:
+            rows, chains = map(list, zip(*found))
+            yield batch["doc_id"].take(pairs[rows]), batch["source_doc_id"].take(pairs[rows]), chains
 
 
-def _collinear_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[Chains]:
-    """Each pair's chains of minimizers. The seeds of a stutter share one ``y``; they take the first one's diagonal."""
-    stutters = run_bounds(pairs, y, np.cumsum(np.diff(x, prepend=0) > repeats.seed_window))
+def _collinear_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[tuple]:
+    """Each chain after an anchor of its pair. The seeds of a stutter share one ``y`` and take the first's diagonal."""
+    rows = run_bounds(pairs, x)[:-1]
+    pairs, x, y = pairs[rows], x[rows], y[rows]
+    stutters = run_bounds(pairs, y, np.cumsum(np.diff(x, prepend=0) > 1))
     y = y + x - np.repeat(x[stutters[:-1]], np.diff(stutters))
-    for matches in _matches_by_pair(pairs, x, y, repeats.seed_window):
-        yield best_chains(matches, repeats.seed_words, repeats.gap_cost, _BLOCK_WORDS)
+    for row, matches in _matches_by_pair(pairs, x, y, repeats.seed_words):
+        for chain in best_chains(matches, repeats.seed_words, repeats.gap_cost, _BLOCK_WORDS):
+            yield rows[row], chain
 
 
-def _covering_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[Chains]:
-    """Each pair's full-length seeds as chains of one match, so that no alignment cuts the next one short."""
-    for matches in _matches_by_pair(pairs, x, y, repeats.min_words):
-        yield [[match] for match in covering_matches(matches, repeats.min_words)]
+def _covering_chains(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, repeats: Repeats) -> Iterator[tuple]:
+    for row, matches in _matches_by_pair(pairs, x, y, repeats.min_words):
+        for match in covering_matches(matches, repeats.min_words):
+            yield row, [match]
 
 
-def _matches_by_pair(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, widest_gap: int) -> Iterator[list[Match]]:
-    """Consecutive anchors of a pair are one match while they keep to a diagonal, at most ``widest_gap`` apart."""
+def _matches_by_pair(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, widest_gap: int) -> Iterator[tuple]:
+    """Each pair's first anchor and its matches: runs of anchors on one diagonal, at most ``widest_gap`` apart."""
     bounds = run_bounds(pairs, y - x, np.cumsum(np.diff(x, prepend=0) > widest_gap))
     first, last = bounds[:-1], bounds[1:] - 1
     matches = list(map(Match, x[first].tolist(), y[first].tolist(), (x[last] - x[first]).tolist()))
-    return (matches[start:end] for start, end in pairwise(run_bounds(pairs[first]).tolist()))
+    return ((first[start], matches[start:end]) for start, end in pairwise(run_bounds(pairs[first]).tolist()))
 
 
-def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _with_words(chains: DataFrame, bundles: DataFrame, repeats: Repeats) -> DataFrame:
     """Each chain with the blocks of both documents that hold it and ``reach`` words more on either side."""
 
     def requests(owner: str, side: int) -> Column:
@@ -399,7 +348,9 @@ def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
     wanted = wanted.selectExpr(
         "doc_id", "source_doc_id", "matches[0] AS chain", "IF(pos = 0, matches, NULL) AS matches", "col.*"
     )
-    blocks = map_batches(texts, _word_blocks, "owner long, block long, words binary")
+    blocks = map_batches(bundles.drop("anchors"), _word_blocks, "owner long, block long, words binary")
+    keyed = (side.withColumn("key", F.xxhash64("owner", "block")) for side in (blocks, wanted))
+    blocks = probably_among(*keyed, "key").drop("key")
 
     def blocks_of(owner: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("owner") == F.col(owner), F.struct("block", "words"))))
@@ -407,7 +358,7 @@ def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
     # Repeated words compress so well that tasks sized by their bytes would each get far too many alignments.
     return (
         spread_join(wanted, blocks, ["owner", "block"], spread_by=["doc_id", "chain"])
-        .repartition(shuffle_partitions(texts), "doc_id", "source_doc_id", "chain")
+        .repartition(shuffle_partitions(chains), "doc_id", "source_doc_id", "chain")
         .groupBy("doc_id", "source_doc_id", "chain")
         .agg(
             F.max("matches").alias("matches"),
@@ -418,12 +369,11 @@ def _with_words(chains: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in text_slices(batches):
-        words = split_words(fold_case(batch["text"]))
-        counts = -(-words.counts // _BLOCK_WORDS)
+    for bundle in Bundle.each(batches):
+        counts = -(-np.diff(bundle.bounds) // _BLOCK_WORDS)
         owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-        bounds = np.append(words.bounds[owners] + numbers * _BLOCK_WORDS, words.bounds[-1])
-        yield batch["doc_id"].take(owners), numbers, binary_array(words.hashes.astype(np.uint16), bounds)
+        bounds = np.append(bundle.bounds[owners] + numbers * _BLOCK_WORDS, bundle.bounds[-1])
+        yield bundle.doc_ids[owners], numbers, binary_array(bundle.hashes.astype(np.uint16), bounds)
 
 
 def _align_chains(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[tuple]:
