@@ -116,3 +116,17 @@ def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(3)
     logits = draw.normal(0, 2, 20_000)
     assert fit_temperature(3 * logits, draw.random(20_000) < sigmoid(logits)) == pytest.approx(3, rel=0.05)
+
+
+def test_descending_all_trees_in_step_equals_walking_each_to_its_leaf():
+    rows = np.random.default_rng(1).integers(10, size=(300, 3)).astype(float)
+    forest = fit_forest(rows, (rows[:, 0] > rows[:, 1] + rows[:, 2] % 2).astype(int), np.array([1, -1, 0]))
+
+    def leaf_value(node: int, row: np.ndarray) -> float:
+        left, right = forest.children[node]
+        if left == node:
+            return forest.values[node]
+        return leaf_value(right if row[forest.features[node]] > forest.thresholds[node] else left, row)
+
+    logits = np.array([forest.prior + sum(leaf_value(root, row) for root in forest.roots) for row in rows])
+    assert forest.probabilities(rows) == pytest.approx(sigmoid(logits)) and np.ptp(logits) > 2
