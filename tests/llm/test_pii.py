@@ -1,6 +1,7 @@
 """Personal data. Every name, address, number and secret here is made up for the test."""
 
 import re
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -10,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents_of, odd_rows, prose
+from tests.llm.everyday_texts import CLEAN, MARKED, unmarked
 from tests.market import rows_of
-from tickerloom.llm.pii import Detector, learn_detector, mask_personal_data
+from tickerloom.llm.pii import Detector, learn_detector, mask_personal_data, semi_markov
 from tickerloom.llm.pii.patterns import Span, base_spans
+from tickerloom.llm.pii.segments import MAX_TOKENS, MAX_WORDS, Tokens
 from tickerloom.llm.pii.semi_markov import best_segmentation, expectations
 from tickerloom.llm.pii.surrogates import annotated_lines
 
@@ -79,6 +82,44 @@ def test_look_alikes_and_odd_rows_are_left_alone(spark, detector):
     assert rows_of(mask_personal_data(documents, detector)) == rows_of(documents)
 
 
+def test_bare_names_and_secrets_are_found_in_hand_written_text(detector):
+    texts, marked = zip(*map(unmarked, MARKED + CLEAN))
+    found = {(number, *span[1:]) for number, spans in enumerate(detector.find(pa.array(texts))) for span in spans}
+    wanted = {(number, *span) for number, spans in enumerate(marked) for span in spans}
+    assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
+
+
+@pytest.mark.parametrize("memo_bits", [2, 18])
+def test_score_bounds_lose_no_segment_that_scoring_all_of_them_keeps(detector, monkeypatch, memo_bits):
+    monkeypatch.setattr(semi_markov, "_MEMO_BITS", memo_bits)
+    model, lines = replace(detector.model), annotated_lines([prose(12, seed) for seed in range(50)], 600, seed=3)
+    tokens = Tokens([*(text for text, _ in lines), *(unmarked(line)[0] for line in MARKED + CLEAN)])
+    starts, ends = tokens.candidates(tokens.places)
+    segments, kinds = np.nonzero(model.scores_of(tokens.features(starts, ends)) > -2 * model.transitions.max(initial=0))
+    blocks = [tokens.places[first : first + 999] for first in range(0, len(tokens.places), 999)]
+    kept = [entity[:3] for block in blocks for entity in model.contenders(tokens, block)]
+    assert sorted(kept) == sorted(zip(ends[segments], starts[segments], kinds)) != []
+
+
+def test_every_short_run_of_words_on_a_line_is_a_candidate():
+    text = f"{prose(12, 1)}\n{prose(3, 2)} {'-'.join('abcdefghijklmno')} {prose(9, 3)}"
+    tokens, words = Tokens([text]), [word.span() for word in re.finditer(r"\w+", text)]
+    starts, ends = tokens.candidates(tokens.places)
+    runs = {(start, end): text[start:end] for start, _ in words for _, end in words if start < end}
+    expected = [
+        place
+        for place, run in runs.items()
+        if "\n" not in run and len(run.split()) <= MAX_WORDS and len(re.findall(r"\w+|-", run)) <= MAX_TOKENS
+    ]
+    offset = tokens.text_starts[0]
+    assert [*zip(tokens.starts[starts] - offset, tokens.ends[ends - 1] - offset)] == expected
+
+
+def test_a_model_of_other_features_is_refused(detector):
+    with pytest.raises(ValueError, match="train it again"):
+        replace(detector.model, feature_set=1)
+
+
 def test_examples_teach_names_that_no_listed_cue_announces(spark):
     examples = []
     for seed in range(100):

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.pii.patterns import Span, base_spans
 from tickerloom.llm.pii.segments import CUES, KEY_PREFIXES
-from tickerloom.llm.pii.semi_markov import Example, SemiMarkovModel, fit_semi_markov, pass_the_gate
+from tickerloom.llm.pii.semi_markov import Example, SemiMarkovModel, fit_semi_markov
 from tickerloom.llm.pii.surrogates import annotated_lines
 from tickerloom.llm.tasks import is_drawn, text_function
 
 SPANS = "array<struct<kind string, start long, end long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_ANNOUNCING = "|".join(word for name in ("title", "naming", "secret") for word in CUES[name].split())
-# A text without any of this matches no base pattern and has no candidate segment for a gated model.
-_WORTH_READING = "|".join([*KEY_PREFIXES, rf"(?i:[0-9@]|[(\[]\s*(?:at|dot)\b|(?:^|[^a-z])(?:{_ANNOUNCING})[^a-z])"])
+_ANNOUNCING = "|".join(word for name in ("title", "naming", "secret", "password") for word in CUES[name].split())
+# A line with any of this might hold personal data, and must not be taught as plain text.
+_DOUBTFUL = "|".join([*KEY_PREFIXES, r"[A-Z]\w+ [A-Z][a-z]", rf"(?i:[0-9@]|[(\[]\s*(?:at|dot)\b|\b(?:{_ANNOUNCING})\b)"])
 _LINE_CHARACTERS = (20, 300)
 
 
@@ -51,7 +51,7 @@ class Detector:
         return text_function(mask, "string", text)
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
-        rows = pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_READING if self.model.gated else r"\S"))
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\S"))
         contents, found = texts.take(rows).to_pylist(), [[] for _ in range(len(texts))]
         for row, content, proposed in zip(rows.to_pylist(), contents, self.model.find(contents)):
             base, covered = base_spans(content), np.zeros(len(content), bool)
@@ -66,7 +66,7 @@ def learn_detector(
     documents: DataFrame,
     text_column: str = "text",
     sample_lines: int = 2000,
-    surrogates: int = 4096,
+    surrogates: int = 6144,
     examples: Sequence[Example] = (),
 ) -> Detector:
     """Train on ``surrogates`` made-up entities and look-alikes, and on any short ``examples`` annotated by hand.
@@ -75,18 +75,17 @@ def learn_detector(
     model learns what ordinary text is like there. Lines that could hold personal data are not used. Repeated lines
     count once, and an empty table gives a model too. Other columns are ignored, whatever their names.
 
-    If an example marks a span that has no digit, @, key prefix or listed cue, such as a bare name, the model scores
-    every segment of every text and learns its cues from the examples. That is slower.
+    The words in and beside a span are features, so ``examples`` can teach the cues of any language.
     """
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
     drawn = texts.where(is_drawn("text", sample_lines, texts.count()))
     lines = drawn.select(F.explode(F.split("text", "\n")).alias("line"))
     short = lines.where(F.length("line").between(*_LINE_CHARACTERS)).distinct()
     sample = short.orderBy(F.xxhash64("line"), "line").limit(sample_lines).collect()
-    plain = [line for (line,) in sample if not re.search(_WORTH_READING, line)]
+    plain = [line for (line,) in sample if not re.search(_DOUBTFUL, line)]
     training = [*annotated_lines(plain, surrogates), *examples]
     order = np.random.default_rng(1).permutation(len(training))
-    return Detector(fit_semi_markov([training[number] for number in order], gated=pass_the_gate(examples)))
+    return Detector(fit_semi_markov([training[number] for number in order]))
 
 
 def mask_personal_data(documents: DataFrame, detector: Detector, text_column: str = "text") -> DataFrame:

@@ -1,37 +1,68 @@
 """Candidate segments of a text and the whole-span features that describe them."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from tickerloom.llm.characters import CAPITAL_LETTER, DIGIT, SPACE, character_kinds, code_points
-from tickerloom.llm.words import hash_spans, mix, offsets_of
+from tickerloom.llm.words import hash_spans, mix, offsets_of, ranges
 
 # An entity has at most this many tokens, in at most this many words, on one line.
-MAX_TOKENS, MAX_WORDS = 16, 7
+MAX_TOKENS, MAX_WORDS = 24, 7
+# Saved weights fit only the templates, shapes and cues that they were trained with. Raise this when those change.
+FEATURE_SET = 2
 
 # Words that announce personal data or are part of it, by what they hint at.
 CUES = {
     "title": "mr mrs ms miss dr prof herr frau mme monsieur madame señor señora",
     "naming": "name named dear signed regards sincerely",
-    "secret": "token password passwd pwd secret key apikey bearer",
+    "secret": "token secret key apikey bearer",
+    "password": "password passwd pwd passphrase passcode",
     "phone": "phone tel telephone mobile fax call",
     "account": "account iban card visa mastercard",
     "id": "ssn passport taxpayer",
     "birth": "born birth birthday dob",
     "street": "street avenue road lane drive boulevard ave rd blvd",
     "month": "january february march april may june july august september october november december",
+}
+# Words that tell something only about a segment that holds or touches them.
+CLOSE_CUES = {
     "spelled": "at dot",
+    "given": """james john robert michael david william richard thomas daniel paul peter george mary patricia jennifer
+        linda elizabeth susan sarah karen emily emma anna laura maria jane alice carlos juan luis pierre marie hans
+        ahmed mohammed fatima omar ivan olga priya rahul wei hiroshi""",
+    "addressing": "ask asked tell told meet met contact thank thanks invite invited hi hello by with from cc attn",
+    "reporting": "said says wrote writes replied explained argued added agreed joined lives works who",
+    "particle": "van von der bin",
+    "placing": "the a an in near across of",
+    "opening": """i we you he she they it this that these those my our your his her their all some no not and but or if
+        when then after before for to on as please yesterday today tomorrow""",
+    "quarter": "new san los las saint north south east west united great national general",
+    "thing": """city river lake island park bay valley states kingdom university college school hospital museum bank
+        company corp corporation inc ltd group foundation institute press software systems license licence public
+        commons rights reserved policy copyright monday tuesday wednesday thursday friday saturday sunday""",
 }
 # The first four characters by which services mark their access keys and tokens.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk_l", "xoxb")
 _CUE_REACH = 4
-_CUE_NUMBERS = {name: number for number, name in enumerate(CUES, 1)}
+_CUE_NUMBERS = {name: number for number, name in enumerate(CUES | CLOSE_CUES, 1)}
 _SEPARATOR = "\n" * _CUE_REACH
 _NUMBER, _WORD, _CODE = -1, -2, -3
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _DOUBLED_DIGITS = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9], np.uint8)
 
 
+class View(NamedTuple):
+    """Some templates for some rows. ``features(rows)`` are equal where ``seen`` is, which in prose is most of the time."""
+
+    name: str
+    seen: np.ndarray
+    features: Callable[[np.ndarray | slice], np.ndarray]
+
+
 class Tokens:
     """The tokens of several texts in a row: runs of letters and digits, line breaks, and single other characters.
 
@@ -39,8 +70,7 @@ class Tokens:
     ``ends`` are code points of that row of texts, in which text ``i`` begins at ``text_starts[i]``.
     """
 
-    def __init__(self, texts: Sequence[str], gated: bool = True):
-        self._gated = gated
+    def __init__(self, texts: Sequence[str]):
         self.text_starts = offsets_of([len(text) + len(_SEPARATOR) for text in texts]) + len(_SEPARATOR)
         points = code_points(_SEPARATOR + _SEPARATOR.join(texts) + "\n" * (MAX_TOKENS + _CUE_REACH))
         kinds = character_kinds().take(points)
@@ -55,30 +85,84 @@ class Tokens:
         self._words = _word_hashes(points, self.starts, self.ends)
         self._key_prefixes = _key_prefixes(points, self.starts)
         self._describe_shapes(points, kinds)
+        self._limit_segments()
         self._find_cues()
+        self._sum_up_forms()
 
-    def candidates(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """First token and end of every segment that starts in a range of tokens and could be an entity.
+    @property
+    def places(self) -> range:
+        """The tokens of the texts and between them."""
+        return range(_CUE_REACH, len(self.starts) - MAX_TOKENS - _CUE_REACH)
 
-        If the tokens are ``gated``, it must hold a digit, an @, a spelled one or the prefix of a key, or follow a cue
-        for a name or secret, and all else is plain text.
+    def candidates(self, places: range) -> tuple[np.ndarray, np.ndarray]:
+        """First token and end of every segment of an entity's size that starts at one of these ``places``.
+
+        Its first and last tokens are letters or digits, or stand inside quotes; it may also open with + or (.
         """
-        starts = np.arange(first, min(last, len(self.starts) - MAX_TOKENS))
-        opens = self._is_run[starts] | np.isin(self._initials[starts], code_points("+("))
-        starts = starts[opens & (self._triggers[starts + MAX_TOKENS] > self._triggers[starts])]
-        ends = (starts[:, None] + np.arange(1, MAX_TOKENS + 1)).ravel()
-        starts = np.repeat(starts, MAX_TOKENS)
-        possible = (
-            self._is_run[ends - 1]
-            & (self._triggers[ends] > self._triggers[starts])
-            & (self._line_breaks[ends] == self._line_breaks[starts])
-            & (self._spaces[ends] - self._spaces[starts + 1] < MAX_WORDS)
-        )
-        return starts[possible], ends[possible]
+        near = slice(places.start - 1, places.stop + MAX_TOKENS)
+        is_quote = np.isin(self._initials[near], code_points("\"'"))
+        is_joined, is_run = ~self._spaced[near], self._is_run[near]
+        opens = is_run | np.isin(self._initials[near], code_points("+(")) | np.roll(is_quote, 1) & is_joined
+        closes = is_run | np.roll(is_quote & is_joined, -1)
+        starts, ends = np.flatnonzero(opens[1 : len(places) + 1]), np.flatnonzero(closes) + places.start
+
+        closed_by = np.cumsum(closes)
+        counts = closed_by[self._farthest_ends[starts + places.start] - places.start] - closed_by[starts]
+        return np.repeat(starts + places.start, counts), ends[ranges(closed_by[starts], counts)]
 
     def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """``[segment, template]``: a hash of what each template sees in and around the segment."""
+        views = [*self.opening_views(starts), self.span_view(starts, ends), *self.closing_views(ends)]
+        return np.hstack([view.features(slice(None)) for view in views])
+
+    def opening_views(self, starts: np.ndarray) -> list[View]:
+        """What all segments with one start share: its surroundings, the word before it and the first word."""
+        cue, before = self._cue_before[starts], self._words[starts - 1]
+        seen = _hash_together(0, (self._forms(starts - 2, starts + 1), cue, self._cue_distance[starts], before * (cue > 0)))
+        surroundings = View("opening", seen, lambda rows: self._opening_features(starts[rows]))
+        return [surroundings, _word_view("before", before), _word_view("first", self._words[starts])]
+
+    def closing_views(self, ends: np.ndarray) -> list[View]:
+        """What all segments with one end share: its surroundings, the last word and the word after it."""
+        surroundings = View("closing", self._forms(ends - 1, ends + 2), lambda rows: self._closing_features(ends[rows]))
+        return [surroundings, _word_view("last", self._words[ends - 1]), _word_view("after", self._words[ends])]
+
+    def span_view(self, starts: np.ndarray, ends: np.ndarray) -> View:
+        """The segments as wholes, with the cues before them."""
+        seen = self._forms(starts, ends) + self._preludes[starts]
+        return View("span", seen, lambda rows: self._span_features(starts[rows], ends[rows]))
+
+    def _opening_features(self, starts: np.ndarray) -> np.ndarray:
+        shape, cue = self._shapes[starts], self._cue_before[starts]
+        border = self._spaced[starts], self._classes[starts - 1]
+        templates = [
+            border,
+            (*border, self._spaced[starts - 1], self._classes[starts - 2]),
+            (self._spaced[starts], self._shapes[starts - 1], self._cues[starts - 1], shape),
+            (cue, self._cue_distance[starts], shape),
+            (cue, self._classes[starts - 1]),
+            (cue, self._words[starts - 1] * (cue > 0)),
+            (self._cues[starts], shape),
+        ]
+        return _hash_templates("opening", templates)
 
+    def _closing_features(self, ends: np.ndarray) -> np.ndarray:
+        shape, border = self._shapes[ends - 1], (self._spaced[ends], self._classes[ends])
+        templates = [
+            border,
+            (*border, self._spaced[ends + 1], self._classes[ends + 1]),
+            (self._spaced[ends], self._spaced[ends + 1], self._is_run[ends + 1]),
+            (self._spaced[ends], self._shapes[ends], shape),
+            (self._cues[ends], self._shapes[ends], shape),
+            (self._cues[ends - 1], shape),
+        ]
+        return _hash_templates("closing", templates)
+
+    def _forms(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the shapes, spaces, cues and digits of each range of tokens."""
+        return (self._form_sums[ends] - self._form_sums[starts]) * self._steps_back[starts]
+
+    def _span_features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         def total(running: np.ndarray) -> np.ndarray:
             return running[ends] - running[starts]
 
@@ -86,41 +170,32 @@ class Tokens:
         digits, numeric = np.minimum(total(self._digits), 24), total(self._lettered) == 0
         luhn = self._luhn[self._digits[ends] % 2, self._digits[[starts, ends]]]
         card = numeric & (digits >= 13) & (digits <= 19) & ((luhn[1] - luhn[0]) % 10 == 0)
-        spaces = self._spaces[ends] - self._spaces[starts + 1]
-        cue, cue_distance = self._cue_before[starts], self._cue_distance[starts]
-        before, after = (self._spaced[starts], self._classes[starts - 1]), (self._spaced[ends], self._classes[ends])
+        spaces, capitalised = self._spaces[ends] - self._spaces[starts + 1], total(self._capitalised)
+        cue, key_prefix = self._cue_before[starts], self._key_prefixes[starts]
         templates = [
             (np.zeros_like(starts),),
             (pattern,),
+            (pattern, self._cues[starts - 1]),
+            (pattern, self._cues[starts], total(self._particles)),
             (outline,),
             (outline, total(self._above_255) > 0),
             (outline, cue),
             (ends - starts, spaces),
+            (cue, spaces, ends - starts > 1),
             (digits, numeric),
             (digits, numeric, cue),
             (card,),
             (card, pattern),
             (card, digits, numeric),
             (total(self._at_signs), spaces),
-            (np.minimum(total(self._capitalised), 4), np.minimum(total(self._lettered) - total(self._capitalised), 2)),
-            (cue, cue_distance, self._shapes[starts]),
-            (cue, self._words[starts - 1]),
-            (self._cues[starts], self._shapes[starts]),
-            (self._cues[ends - 1], self._shapes[ends - 1]),
-            (self._key_prefixes[starts], spaces, self._spaced[ends]),
-            (self._key_prefixes[starts], spaces, np.minimum(self.ends[ends - 1] - self.starts[starts], 64)),
-            (total(self._spelled), self._cues[starts + 1], self._cues[ends - 2]),
-            before,
-            after,
-            (self._spaced[ends], self._shapes[ends], self._shapes[ends - 1]),
-            (*before, self._spaced[starts - 1], self._classes[starts - 2]),
-            (*after, self._spaced[ends + 1], self._classes[ends + 1]),
+            (total(self._colons), spaces),
+            (np.minimum(capitalised, 4), np.minimum(total(self._lettered) - capitalised - total(self._particles), 2)),
+            (total(self._things) > 0,),
+            (key_prefix, spaces),
+            (key_prefix, spaces, np.minimum(self.ends[ends - 1] - self.starts[starts], 64) * (key_prefix > 0)),
+            (total(self._spelled), spaces),
         ]
-        if not self._gated:
-            # Without a listed cue, only the words in and around a segment can tell a person from a place.
-            templates += [(self._words[place],) for place in (starts, ends - 1)]
-            templates += [(self._words[place], pattern) for place in (starts - 1, ends)]
-        return np.column_stack([_hash_together(number, parts) for number, parts in enumerate(templates, 1)])
+        return _hash_templates("span", templates)
 
     def _describe_shapes(self, points: np.ndarray, kinds: np.ndarray) -> None:
         """A coarse class and a finer shape for each token, and running totals from which segments take theirs."""
@@ -133,6 +208,8 @@ class Tokens:
         marks = self._initials.astype(int)
         self._classes = np.select([is_number, is_word, self._is_run], [_NUMBER, _WORD, _CODE], marks)
         case = capitalised * (1 + (kinds[self.ends - 1] == CAPITAL_LETTER) + (lengths == 1))
+        capitals = np.diff(np.searchsorted(np.flatnonzero(kinds == CAPITAL_LETTER), np.append(self.starts, len(points))))
+        case += 4 * ((capitals > capitalised) & (capitals < lengths))
         size = np.digitize(lengths, (5, 8, 16, 28))
         self._shapes = self._classes * 32 + np.select([is_number, is_word], [np.minimum(lengths, 20), case], size)
 
@@ -145,31 +222,35 @@ class Tokens:
         self._lettered = offsets_of(self._is_run & ~is_number)
         self._capitalised = offsets_of(capitalised)
         self._at_signs = offsets_of(self._initials == ord("@"))
-        self._line_breaks = offsets_of(self._initials == ord("\n"))
+        self._colons = offsets_of(self._initials == ord(":"))
         self._spaces = offsets_of(self._spaced)
 
+    def _limit_segments(self) -> None:
+        """The farthest end of a segment from each token."""
+        positions, word_starts = np.arange(len(self.starts)), np.flatnonzero(self._spaced)
+        line_ends = np.minimum.accumulate(np.where(self._initials == ord("\n"), positions, len(positions))[::-1])[::-1]
+        word_ends = word_starts.take(self._spaces[1:] + MAX_WORDS - 1, mode="clip")
+        self._farthest_ends = np.minimum(np.minimum(line_ends, word_ends), positions + MAX_TOKENS)
+
     def _find_cues(self) -> None:
-        """Each token's own cue, the nearest one shortly before it, and the tokens that make a segment a candidate."""
+        """Each token's own cue, and the nearest of the ``CUES`` shortly before it."""
         place = np.minimum(np.searchsorted(_CUE_HASHES, self._words), len(_CUE_HASHES) - 1)
         self._cues = np.where(_CUE_HASHES[place] == self._words, _CUES_OF_HASHES[place], 0)
-        spelled = self._cues == _CUE_NUMBERS["spelled"]
-        self._spelled = offsets_of(spelled)
-
+        self._spelled, self._particles, self._things = (
+            offsets_of(self._cues == _CUE_NUMBERS[name]) for name in ("spelled", "particle", "thing")
+        )
         positions = np.arange(len(self._cues))
-        nearest = np.roll(np.maximum.accumulate(positions * ((self._cues > 0) & ~spelled)), 1)
-        within_reach = positions - nearest <= _CUE_REACH
+        nearest = np.roll(np.maximum.accumulate(positions * ((self._cues > 0) & (self._cues <= len(CUES)))), 1)
+        within_reach = (positions - nearest <= _CUE_REACH) & (nearest > 0)
         self._cue_before, self._cue_distance = self._cues[nearest] * within_reach, (positions - nearest) * within_reach
 
-        named = np.isin(self._cue_before, [_CUE_NUMBERS["title"], _CUE_NUMBERS["naming"]])
-        assigned = np.isin(np.roll(self._initials, 1), code_points("=:\"'"))
-        self._triggers = offsets_of(
-            (np.diff(self._digits) + np.diff(self._at_signs) > 0)
-            | spelled & np.isin(np.roll(self._initials, 1), code_points("(["))
-            | named & (np.diff(self._capitalised) > 0)
-            | (self._cue_before == _CUE_NUMBERS["secret"]) & assigned
-            | (self._key_prefixes > 0)
-            | (not self._gated)
-        )
+    def _sum_up_forms(self) -> None:
+        """Running sums for a rolling hash. A token whose digits or length matter is like no other."""
+        is_unique = (np.diff(self._digits) > 0) | (self._key_prefixes > 0)
+        forms = _hash_together(0, (self._shapes, self._spaced, self._cues, np.cumsum(is_unique) * is_unique))
+        steps, self._steps_back = (np.cumprod(np.full(len(forms), step)) for step in (_STEP, _STEP_BACK))
+        self._form_sums = np.append(np.uint64(0), np.cumsum(forms * steps))
+        self._preludes = _hash_together(0, (self._cue_before, np.roll(self._cues, 1)))
 
     def _signature(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the segment's sequence of ``symbols`` and of the spaces between them."""
@@ -181,11 +262,21 @@ class Tokens:
         return signatures
 
 
+def _word_view(name: str, words: np.ndarray) -> View:
+    return View(name, words, lambda rows: _hash_templates(name, [(words[rows],)]))
+
+
+def _hash_templates(view: str, templates: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
+    first_number = zlib.crc32(view.encode()) >> 17
+    return np.array([_hash_together(number, parts) for number, parts in enumerate(templates, first_number)]).T
+
+
 def _hash_together(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     hashes = np.full(len(parts[0]), template << 48, np.uint64)
     for part in parts:
-        hashes = mix(hashes + part.astype(np.uint64))
-    return hashes
+        hashes += part.astype(np.uint64)
+        hashes *= _STEP
+    return mix(hashes)
 
 
 def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -204,7 +295,7 @@ def _key_prefixes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _cue_table() -> tuple[np.ndarray, np.ndarray]:
-    cues = {word: _CUE_NUMBERS[name] for name, words in CUES.items() for word in words.split()}
+    cues = {word: _CUE_NUMBERS[name] for name, words in (CUES | CLOSE_CUES).items() for word in words.split()}
     offsets = offsets_of([len(word) for word in cues])
     hashes = _word_hashes(code_points("".join(cues)), offsets[:-1], offsets[1:])
     return np.sort(hashes), np.array([*cues.values()])[np.argsort(hashes)]

@@ -6,46 +6,50 @@ zero. Training raises the likelihood of the annotated segmentations against all
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 
 from tickerloom.llm.pii.patterns import Span
-from tickerloom.llm.pii.segments import MAX_TOKENS, Tokens
+from tickerloom.llm.pii.segments import FEATURE_SET, MAX_TOKENS, Tokens, View
+from tickerloom.llm.words import number_values
 
 Example = tuple[str, list[Span]]
 
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 32_768
+_MEMO_BITS = 18
+# Sums of the same weights in another order differ by less than this.
+_ROUNDING = 1e-3
 _EXAMPLES_PER_STEP = 64
+# A training segment whose probabilities are this close to its annotation moves no weight.
+_SETTLED = 1e-4
+# The untrained model sees entities everywhere. Unclipped, those first slopes would shrink all later steps.
+_STEEPEST = 2
 
 
 @dataclass(frozen=True)
 class SemiMarkovModel:
-    """``weights[i]`` has a weight per kind for ``features[i]``, and a last row of zeros for unknown features.
-
-    A ``gated`` model scores only the segments that have a hint of personal data; see ``Tokens.candidates``.
-    """
+    """``weights[i]`` has a weight per kind for ``features[i]``, and a last row of zeros for unknown features."""
 
     kinds: list[str]
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    gated: bool = True
+    feature_set: int = 1
+
+    def __post_init__(self):
+        if self.feature_set != FEATURE_SET:
+            raise ValueError("this model was trained on other features and would find nothing; train it again")
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities of the best segmentation of each text."""
-        tokens, entities = Tokens(texts, self.gated), []
-        # Below this score an entity loses to plain tokens even with the best transition on both sides.
-        hopeless = -2 * self.transitions.max(initial=0)
-        for first in range(0, len(tokens.starts), _TOKENS_AT_ONCE):
-            starts, ends = tokens.candidates(first, first + _TOKENS_AT_ONCE)
-            if len(starts):
-                scores = self.scores(_rows_of(self.features, tokens.features(starts, ends)))
-                segments, kinds = np.nonzero(scores > hopeless)
-                columns = ends[segments], starts[segments], kinds, scores[segments, kinds]
-                entities += zip(*(column.tolist() for column in columns))
+        """The entities of the best segmentation of each text. Every segment of every text competes."""
+        tokens, entities = Tokens(texts), []
+        for first in range(0, len(tokens.places), _TOKENS_AT_ONCE):
+            entities += self.contenders(tokens, tokens.places[first : first + _TOKENS_AT_ONCE])
 
         spans: list[list[Span]] = [[] for _ in texts]
         for end, start, kind, _ in best_segmentation(sorted(entities), self.transitions):
@@ -54,9 +58,49 @@ class SemiMarkovModel:
             spans[text].append(Span(self.kinds[kind], tokens.starts[start] - offset, tokens.ends[end - 1] - offset))
         return spans
 
+    def contenders(self, tokens: Tokens, places: range) -> Iterator[tuple[int, int, int, float]]:
+        """Those (end, start, kind, score) entities that start at ``places`` and can be part of a best segmentation.
+
+        A score is a sum over the views of a segment. The best kind in each view bounds it from above, and prose shows
+        the same few views again and again, so only a small share of the segments needs its features.
+        """
+        starts, ends = tokens.candidates(places)
+        near = np.arange(places.start, places.stop + MAX_TOKENS)
+        opening, closing = (sum(map(self._ceiling, views(near))) for views in (tokens.opening_views, tokens.closing_views))
+        ceilings = self._ceiling(tokens.span_view(starts, ends))
+        ceilings += opening.take(starts - places.start) + closing.take(ends - places.start)
+        # Below this score an entity loses to plain tokens even with the best transition on both sides.
+        hopeless = -2 * self.transitions.max(initial=0)
+        hopeful = np.flatnonzero(ceilings > hopeless - _ROUNDING)
+        starts, ends = starts[hopeful], ends[hopeful]
+        scores = self.scores_of(tokens.features(starts, ends))
+        segments, kinds = np.nonzero(scores > hopeless)
+        return zip(*(column.tolist() for column in (ends[segments], starts[segments], kinds, scores[segments, kinds])))
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """``[segment, kind]`` for the ``[segment, template]`` rows of ``weights``."""
-        return sum(self.weights[column] for column in rows.T)
+        return sum(self.weights.take(column, axis=0) for column in rows.T)
+
+    def scores_of(self, hashes: np.ndarray) -> np.ndarray:
+        """``scores`` for ``[segment, template]`` features."""
+        cells, distinct = _numbered(hashes.ravel())
+        return self.scores(_rows_of(self.features, hashes.ravel()[distinct])[cells].reshape(hashes.shape))
+
+    def _ceiling(self, view: View) -> np.ndarray:
+        """For each row of a view, the score of its best kind."""
+        seen, best = self._memos[view.name]
+        slots = (view.seen >> (64 - _MEMO_BITS)).view(np.int64)
+        ceilings, new = best.take(slots), np.flatnonzero(seen.take(slots) != view.seen)
+        numbers, examples = _numbered(view.seen[new])
+        scores = self.scores_of(view.features(new[examples])).max(axis=1)
+        free, chosen = np.unique(slots[new[examples]], return_index=True)
+        ceilings[new], seen[free], best[free] = scores[numbers], view.seen[new[examples[chosen]]], scores[chosen]
+        return ceilings
+
+    @cached_property
+    def _memos(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """For each view, a table of fixed size with what it has lately seen and the ceiling of that."""
+        return defaultdict(_empty_memo)
 
 
 def best_segmentation(entities: list[tuple[int, int, int, float]], transitions: np.ndarray) -> list[tuple]:
@@ -107,35 +151,27 @@ def expectations(
     return probabilities, (np.tensordot(forward / totals, onward, axes=((0, 1), (0, 1))) * steps)[1:, 1:]
 
 
-def pass_the_gate(examples: Sequence[Example]) -> bool:
-    """Whether a gated model can find as many of the annotated spans as one that scores every segment."""
-    kinds = sorted({span.kind for _, spans in examples for span in spans})
-    return all(
-        _Batch(some, kinds, gated=True).annotated.sum() == _Batch(some, kinds, gated=False).annotated.sum()
-        for some in batched(examples, _EXAMPLES_PER_STEP)
-    )
-
-
-def fit_semi_markov(
-    examples: Sequence[Example], epochs: int = 2, rate: float = 0.5, gated: bool = True
-) -> SemiMarkovModel:
+def fit_semi_markov(examples: Sequence[Example], epochs: int = 3, rate: float = 0.5) -> SemiMarkovModel:
     """Maximise the conditional likelihood of short annotated texts with AdaGrad.
 
     An annotated span that is no candidate segment cannot be found later either, and counts as plain text.
     """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
-    batches = [_Batch(some, kinds, gated) for some in batched(examples, _EXAMPLES_PER_STEP)]
+    batches = [_Batch(some, kinds) for some in batched(examples, _EXAMPLES_PER_STEP)]
     hashes, batch_counts = np.unique(np.concatenate([batch.hashes for batch in batches]), return_counts=True)
     features = hashes[batch_counts >= min(2, len(batches))]
     weights, transitions = np.zeros((len(features) + 1, len(kinds)), np.float32), np.zeros((len(kinds), len(kinds)))
-    model = SemiMarkovModel(kinds, features, weights, transitions, gated)
+    model = SemiMarkovModel(kinds, features, weights, transitions, FEATURE_SET)
 
     squares, transition_squares = np.full_like(weights, 0.1), np.ones_like(transitions)
     for batch in batches * epochs:
         rows = _rows_of(features, batch.hashes)
         probabilities, steps = expectations(*batch.segments, model.scores(rows[batch.cells]), transitions)
-        surprises = np.repeat(batch.annotated - probabilities, batch.cells.shape[1], axis=0)
-        slopes = np.column_stack([np.bincount(batch.cells.ravel(), kind, len(rows)) for kind in surprises.T])
+        misjudged = np.abs(batch.annotated - probabilities).max(axis=1) > _SETTLED
+        cells = batch.cells[misjudged]
+        surprises = np.repeat((batch.annotated - probabilities)[misjudged].T, cells.shape[1], axis=1)
+        slopes = np.column_stack([np.bincount(cells.ravel(), kind, len(rows)) for kind in surprises])
+        slopes = slopes.clip(-_STEEPEST, _STEEPEST)
         squares[rows] += slopes**2
         weights[rows] += rate * slopes / np.sqrt(squares[rows])
         weights[-1] = 0
@@ -147,13 +183,15 @@ def fit_semi_markov(
 class _Batch:
     """The candidate segments of some examples, their features as ``hashes[cells]``, and what is annotated."""
 
-    def __init__(self, examples: Sequence[Example], kinds: list[str], gated: bool):
-        tokens = Tokens([text for text, _ in examples], gated)
-        starts, ends = tokens.candidates(0, len(tokens.starts))
+    def __init__(self, examples: Sequence[Example], kinds: list[str]):
+        tokens = Tokens([text for text, _ in examples])
+        starts, ends = tokens.candidates(tokens.places)
         lines = np.searchsorted(tokens.text_starts, tokens.starts[starts], side="right") - 1
         origins = starts[np.searchsorted(lines, lines)]
         self.segments = lines, starts - origins, ends - origins
-        self.hashes, self.cells = np.unique(tokens.features(starts, ends), return_inverse=True)
+        hashes = tokens.features(starts, ends)
+        numbers, distinct = _numbered(hashes.ravel())
+        self.hashes, self.cells = hashes.ravel()[distinct], numbers.astype(np.int32).reshape(hashes.shape)
 
         annotations = {
             (offset + span.start, offset + span.end): kinds.index(span.kind)
@@ -168,6 +206,18 @@ class _Batch:
         np.add.at(self.transitions, (entity_kinds[:-1][touching], entity_kinds[1:][touching]), 1)
 
 
+def _empty_memo() -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros(1 << _MEMO_BITS, np.uint64), np.full(1 << _MEMO_BITS, np.inf, np.float32)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``number_values``, and for each number one place that has it."""
+    numbers = number_values(values)
+    examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
 def _rows_of(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The place of each hash among the ascending ``features``, or the place after the last if it is not there."""
     places = np.searchsorted(features, hashes)

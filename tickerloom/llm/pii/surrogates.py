@@ -10,7 +10,7 @@ import string
 from collections.abc import Sequence
 
 from tickerloom.llm.pii.patterns import Span, passes_luhn
-from tickerloom.llm.pii.segments import CUES
+from tickerloom.llm.pii.segments import CLOSE_CUES, CUES
 from tickerloom.llm.pii.semi_markov import Example
 
 FORMATS = {
@@ -22,7 +22,7 @@ FORMATS = {
         "<{user}(at){domain}>",
         "<{user} (at) {domain}>",
     ),
-    "host": ("<{octet}.{octet}.{octet}.{octet}>",) * 3 + ("<2001:db8:~~~~:~~~~:~~~:~~~~:~~:~~~~>",),
+    "host": ("<{octet}.{octet}.{octet}.{octet}>",) * 3 + ("<{long_address}>",) * 2,
     "account": (
         "<{card}>",
         "<{card}>",
@@ -52,8 +52,28 @@ FORMATS = {
         "Bearer <{code}>",
         *["<{access_key}>"] * 3,
         *["<{service_token}>"] * 3,
+        *["{password}{assignment}<{chosen_secret}>"] * 6,
+        '{password} = "<{chosen_secret}>"',
+        '{password}{assignment}"<{scramble}>"',
+        "{password}{assignment}'<{word}>'",
+        "{password}=<{word}>",
+        "{secret} is <{code}>",
+    ),
+    "name": (
+        "{title}. <{person}>",
+        "{title} <{person}>",
+        "my name is <{person}>",
+        "{naming}{link}<{person}>",
+        "{addressing} <{full_name}>",
+        "{addressing} <{given}>",
+        "{opening} <{full_name}>",
+        "{word} <{full_name}>",
+        "<{full_name}> {reporting}",
+        "<{given}> {reporting}",
+        "<{full_name}>",
+        "<{full_name}> {opening}",
+        "<{full_name}>'s",
     ),
-    "name": ("{title}. <{person}>", "{title} <{person}>", "my name is <{person}>", "{naming}{link}<{person}>"),
     "address": ("<{octet} {proper} {street}>", "<#### {proper} {street}>", "<{octet} {proper} {proper} {street}>"),
     "birthdate": ("born on <{date}>", "{birth}{link}<{date}>", "date of birth: <{date}>"),
 }
@@ -95,7 +115,28 @@ LOOK_ALIKES = (
     "{phone} {word} 20##",
     "{account} {octet}",
     "(at {word})",
+    *["{password}{assignment}{word} {word}"] * 2,
+    "{password} {word} {word} {octet} {word}",
+    *["{placing} {proper} {proper}"] * 3,
+    *["{quarter} {proper}", "{proper} {thing}", "{sentence_start} {proper}"] * 2,
+    "{addressing} {quarter} {proper}",
+    "{addressing} {proper} {thing}",
+    "{addressing} {word} {word}",
+    "{proper} {proper} {thing}",
+    "{proper} {thing} {proper}",
+    "{proper} {proper} {proper} {proper} {proper}",
+    "{proper}. {proper} {word}",
+    "{proper}, {proper}",
+    "{proper} {word} {proper}",
+    "^^^ {proper}",
+    "^^^^ ^^^^^",
+    "{word}{proper}",
+    "{scramble}",
 )
+_WORD_LISTS = CUES | CLOSE_CUES
+_CAPITALISED_LISTS = ("title", "street", "month", "given", "quarter", "thing")
+# Names and secrets have the most formats.
+_KINDS_TO_DRAW = (*FORMATS, "name", "name", "secret", *[None] * 9)
 _SYMBOLS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
@@ -114,10 +155,10 @@ def annotated_lines(plain_lines: Sequence[str], count: int, seed: int = 1) -> li
 class _Writer(random.Random):
     def example(self, contexts: list[list[str]]) -> Example:
         words = self.choice(contexts) if contexts and self.random() < 0.8 else [self.word() for _ in range(8)]
-        cut = self.randint(0, len(words))
+        cut = self.randint(0, len(words)) if self.random() < 0.85 else 0
         text, spans = " ".join(words[max(cut - 4, 0) : cut]), []
         for _ in range(self.choice((1, 1, 1, 2))):
-            kind = self.choice([*FORMATS, *[None] * 6])
+            kind = self.choice(_KINDS_TO_DRAW)
             insertion = self._fill(self.choice(FORMATS[kind] if kind else LOOK_ALIKES))
             text = f"{text} {insertion.upper() if self.random() < 0.04 and kind != 'name' else insertion}".lstrip()
             if kind:
@@ -130,7 +171,7 @@ class _Writer(random.Random):
     def _fill(self, form: str) -> str:
         def draw(field: re.Match) -> str:
             if name := field[1]:
-                return self._cue(name) if name in CUES else getattr(self, name)()
+                return self._cue(name) if name in _WORD_LISTS else getattr(self, name)()
             return self.choice(_SYMBOLS[field[0]])
 
         return re.sub(r"\{(\w+)\}|[#^~*]", draw, form)
@@ -139,8 +180,8 @@ class _Writer(random.Random):
         return self._fill(self.choice(forms))
 
     def _cue(self, name: str) -> str:
-        word = self.choice(CUES[name].split())
-        return word.capitalize() if name in ("title", "street", "month") or self.random() < 0.4 else word
+        word = self.choice(_WORD_LISTS[name].split())
+        return word.capitalize() if name in _CAPITALISED_LISTS or self.random() < 0.4 else word
 
     def word(self) -> str:
         return "".join(self.choice("bcdfghlmnprstv") + self.choice("aeiou") for _ in range(self.randint(1, 4)))
@@ -149,7 +190,30 @@ class _Writer(random.Random):
         return self.word().capitalize()
 
     def person(self) -> str:
-        return self._any_of("{proper}", "{proper} {proper}", "{proper} {proper}", "{proper} ^. {proper}")
+        return self._any_of("{proper}", "{full_name}", "{full_name}")
+
+    def full_name(self) -> str:
+        middle = self._any_of(*[""] * 7, "^. ", "{proper} ", f"{self._cue('particle').lower()} ")
+        family = self._any_of(*["{proper}"] * 9, "{proper}-{proper}", "O'{proper}", "Mc{proper}")
+        return f"{self._any_of('{given}', '{proper}', '{proper}')} {middle}{family}"
+
+    def sentence_start(self) -> str:
+        return self._any_of("{opening}", "{placing}").capitalize()
+
+    def assignment(self) -> str:
+        return self.choice((" is ", " is ", " was ", ": ", ": ", "=", " = ", " to ", " ", " is now "))
+
+    def chosen_secret(self) -> str:
+        joined = ("{word}{proper}", "{proper}{proper}", "{word}#", "{proper}##", "{word}_{word}#", "{word}-{word}-{word}")
+        return self._any_of(*joined, "{code}", "{scramble}", "{scramble}")
+
+    def scramble(self) -> str:
+        pieces = [self._any_of("*", "**", "{word}", "{proper}", "{word}#") for _ in range(self.choice((2, 2, 3, 6, 11)))]
+        return "".join(piece + self.choice("!@#$%^&*()_") for piece in pieces)[:-1]
+
+    def long_address(self) -> str:
+        groups = [self._any_of("~~~~", "~~~~", "~~~", "0000") for _ in range(8)]
+        return self.choice((":".join(groups), f"{':'.join(groups[: self.randint(1, 3)])}::{':'.join(groups[5:])}"))
 
     def link(self) -> str:
         return self.choice((" ", " ", ": ", ": ", ", ", " is ", " number "))
@@ -184,7 +248,8 @@ class _Writer(random.Random):
         return self._any_of("~" * 32, "~" * 40, "*" * 20 + "#", "*" * 35 + "#", "{word}##{word}", "{proper}####")
 
     def access_key(self) -> str:
-        return self.choice(("AKIA", "ASIA")) + "".join(self.choices(string.ascii_uppercase + "234567", k=16))
+        alphabet = string.ascii_uppercase + self.choice(("234567", "234567", ""))
+        return self.choice(("AKIA", "ASIA")) + "".join(self.choices(alphabet, k=16))
 
     def service_token(self) -> str:
         stems = {"AIza": 35, "ghp_": 36, "gho_": 36, "sk_live_": 24, "xoxb-############-": 24}
