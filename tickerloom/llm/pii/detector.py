@@ -19,8 +19,9 @@ from tickerloom.llm.tasks import is_drawn, text_function
 SPANS = "array<struct<kind string, start long, end long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _ANNOUNCING = "|".join(word for name in ("title", "naming", "secret", "password") for word in CUES[name].split())
+_TWO_CAPITALISED = r"[A-Z]\w+ [A-Z][a-z]"
 # A line with any of this might hold personal data, and must not be taught as plain text.
-_DOUBTFUL = "|".join([*KEY_PREFIXES, r"[A-Z]\w+ [A-Z][a-z]", rf"(?i:[0-9@]|[(\[]\s*(?:at|dot)\b|\b(?:{_ANNOUNCING})\b)"])
+_DOUBTFUL = "|".join([*KEY_PREFIXES, _TWO_CAPITALISED, rf"(?i:[0-9@]|[(\[]\s*(?:at|dot)\b|\b(?:{_ANNOUNCING})\b)"])
 _LINE_CHARACTERS = (20, 300)
 
 

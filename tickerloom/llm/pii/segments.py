@@ -56,7 +56,7 @@ _DOUBLED_DIGITS = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9], np.uint8)
 
 
 class View(NamedTuple):
-    """Some templates for some rows. ``features(rows)`` are equal where ``seen`` is, which in prose is most of the time."""
+    """Some templates for some rows. ``features(rows)`` are equal where ``seen`` is, as is common in prose."""
 
     name: str
     seen: np.ndarray
@@ -118,7 +118,8 @@ class Tokens:
     def opening_views(self, starts: np.ndarray) -> list[View]:
         """What all segments with one start share: its surroundings, the word before it and the first word."""
         cue, before = self._cue_before[starts], self._words[starts - 1]
-        seen = _hash_together(0, (self._forms(starts - 2, starts + 1), cue, self._cue_distance[starts], before * (cue > 0)))
+        form = self._forms(starts - 2, starts + 1)
+        seen = _hash_together(0, (form, cue, self._cue_distance[starts], before * (cue > 0)))
         surroundings = View("opening", seen, lambda rows: self._opening_features(starts[rows]))
         return [surroundings, _word_view("before", before), _word_view("first", self._words[starts])]
 
@@ -208,7 +209,7 @@ class Tokens:
         marks = self._initials.astype(int)
         self._classes = np.select([is_number, is_word, self._is_run], [_NUMBER, _WORD, _CODE], marks)
         case = capitalised * (1 + (kinds[self.ends - 1] == CAPITAL_LETTER) + (lengths == 1))
-        capitals = np.diff(np.searchsorted(np.flatnonzero(kinds == CAPITAL_LETTER), np.append(self.starts, len(points))))
+        capitals = np.add.reduceat(kinds == CAPITAL_LETTER, self.starts, dtype=np.int32)
         case += 4 * ((capitals > capitalised) & (capitals < lengths))
         size = np.digitize(lengths, (5, 8, 16, 28))
         self._shapes = self._classes * 32 + np.select([is_number, is_word], [np.minimum(lengths, 20), case], size)

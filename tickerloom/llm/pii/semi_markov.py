@@ -66,7 +66,8 @@ class SemiMarkovModel:
         """
         starts, ends = tokens.candidates(places)
         near = np.arange(places.start, places.stop + MAX_TOKENS)
-        opening, closing = (sum(map(self._ceiling, views(near))) for views in (tokens.opening_views, tokens.closing_views))
+        opening = sum(map(self._ceiling, tokens.opening_views(near)))
+        closing = sum(map(self._ceiling, tokens.closing_views(near)))
         ceilings = self._ceiling(tokens.span_view(starts, ends))
         ceilings += opening.take(starts - places.start) + closing.take(ends - places.start)
         # Below this score an entity loses to plain tokens even with the best transition on both sides.

@@ -204,11 +204,12 @@ class _Writer(random.Random):
         return self.choice((" is ", " is ", " was ", ": ", ": ", "=", " = ", " to ", " ", " is now "))
 
     def chosen_secret(self) -> str:
-        joined = ("{word}{proper}", "{proper}{proper}", "{word}#", "{proper}##", "{word}_{word}#", "{word}-{word}-{word}")
-        return self._any_of(*joined, "{code}", "{scramble}", "{scramble}")
+        joined = ("{word}{proper}", "{proper}{proper}", "{word}#", "{proper}##", "{word}_{word}#")
+        return self._any_of(*joined, "{word}-{word}-{word}", "{code}", "{scramble}", "{scramble}")
 
     def scramble(self) -> str:
-        pieces = [self._any_of("*", "**", "{word}", "{proper}", "{word}#") for _ in range(self.choice((2, 2, 3, 6, 11)))]
+        count = self.choice((2, 2, 3, 6, 11))
+        pieces = [self._any_of("*", "**", "{word}", "{proper}", "{word}#") for _ in range(count)]
         return "".join(piece + self.choice("!@#$%^&*()_") for piece in pieces)[:-1]
 
     def long_address(self) -> str:
