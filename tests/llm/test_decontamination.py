@@ -9,9 +9,12 @@ import pytest
 
 from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.market import frame, rows_of
-from tickerloom.llm.decontamination import Containment, ItemIndex, drop_contaminated, find_leaks
+from tickerloom.llm import decontamination, hot_keys, sketch_join
+from tickerloom.llm.containment import Containment, ItemIndex
+from tickerloom.llm.decontamination import drop_contaminated, find_leaks
 
 ITEMS = [(size, prose(size, seed=1000 + size)) for size in (3, 5, 6, 9, 14, 24, 54, 104, 404)]
+JOINED = Containment(block_bytes=0)
 
 
 def terms(text: str | None) -> list[str]:
@@ -81,3 +84,37 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     texts = ["Quiz: who wrote MOBY DICK, and when?", "Who wrote Moby", f"今天的题目如下{chinese[:-2]}请回答", chinese[:15]]
     leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark)
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (2, 2)]
+
+
+def test_a_joined_benchmark_never_reaches_one_process_and_misses_nothing_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ItemIndex", None)
+    draw = random.Random(2)
+    items = [prose(4 + 5 * draw.randint(1, 30), seed).split() for seed in range(500)]
+    texts = [" ".join([prose(draw.randrange(200), -900), *item[: 4 + (len(item) - 4) * 4 // 5]]) for item in items]
+    rows, listed = [*enumerate(texts), (None, texts[0])], [*enumerate(map(" ".join, items)), (None, " ".join(items[1]))]
+    found = find_leaks(documents_of(spark, rows), frame(spark, "item_id long, text string", listed), JOINED)
+    assert sorted(rows_of(found.drop("containment")), key=str) == sorted(plain_leaks(rows, listed), key=str)
+
+
+def test_a_stock_phrase_pairs_no_text_with_its_items_and_hot_copies_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(sketch_join, "STOCK_PHRASE_ITEMS", 10)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_DIGESTS", 0)
+    meetings, candidates = [], sketch_join._candidates
+
+    def counting(offers, sketches):
+        meetings.append(offers.join(sketches, ["window", "shingle"]).count())
+        return candidates(offers, sketches)
+
+    monkeypatch.setattr(sketch_join, "_candidates", counting)
+    items = [(n, f"which of the following is true {prose(40, n)}") for n in range(200)]
+    clean = [*((n, f"{prose(n, 500 + n)} which of the following is true") for n in range(200)), (200, None)]
+    documents = documents_of(spark, [*clean, *((n, items[7][1]) for n in range(300, 400))])
+    kept = drop_contaminated(documents, frame(spark, "item_id long, text string", items), JOINED)
+    assert kept.columns == documents.columns and rows_of(kept, "doc_id", "text") == clean
+    assert meetings[0] < len(clean)
+
+
+def test_joined_items_without_words_match_nothing(spark):
+    benchmark = frame(spark, "item_id long, text string", [(1, ""), (2, "?!")])
+    assert find_leaks(documents_of(spark, [(1, "?!"), (2, None)]), benchmark, JOINED).isEmpty()

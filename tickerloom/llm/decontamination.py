@@ -1,54 +1,27 @@
 """Benchmark decontamination: finding short test items inside long documents by MinHash containment search.
 
-MinHash estimates Jaccard similarity, which is tiny for a short item in a long text even when all of it is there. So
-items are partitioned by their number of shingles, and for each partition a text is sketched in windows of about that
-size. The size bounds turn the containment threshold into a chance that one hash function agrees, and thereby into the
-number of agreeing functions that makes a candidate. Candidates are verified against all shingles of the text.
+A small benchmark is broadcast as an index, so the corpus is not shuffled. The sketches of a large one stay on the
+executors and are joined. Both ways count the votes of ``containment``, and verify every candidate exactly.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate, pairwise
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.containment import HASH_FUNCTIONS, LEAKS, Containment, ItemIndex
+from tickerloom.llm.hot_keys import spread_join
+from tickerloom.llm.prefilter import probably_among
+from tickerloom.llm.sketch_join import digest_of, leaks_by_digest
 from tickerloom.llm.tasks import id_and_text, text_function
-from tickerloom.llm.words import Words, offsets_of, ranges, run_bounds, segment_sums, split_terms
 from tickerloom.runtime import materialize
 
-LEAKS = "array<struct<item_id long, shared_shingles long, item_shingles long>>"
-HASH_FUNCTIONS = 64
-LARGEST_WINDOW = 64
-# A character of a script that is written without spaces.
-UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-
-_MULTIPLIERS, _INCREMENTS = np.random.default_rng(10).integers(1 << 32, size=(2, HASH_FUNCTIONS), dtype=np.uint32) | 1
+# This many digests of contaminated texts make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_DIGESTS = 500_000
 # An item's sketch takes this much room besides its text.
 _SKETCH_BYTES = 8 * HASH_FUNCTIONS
-_VOTES_AT_ONCE = 1 << 21
-
-
-@dataclass(frozen=True)
-class Containment:
-    """An item has leaked into a text that holds at least ``threshold`` of its distinct shingles of ``shingle_words``.
-
-    An item of fewer words is one shingle, and has leaked wherever it stands whole.
-
-    ``miss_rate`` is the chance, with ideal hash functions, that the search passes over an item right at the threshold.
-    At most about ``block_bytes`` of the benchmark are broadcast at once; a larger one takes a pass per block.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-9
-    block_bytes: int = 64 << 20
 
 
 def find_leaks(
@@ -65,170 +38,49 @@ def find_leaks(
     item right at the threshold has leaked. Repeated items count once; a repeated document is reported each time, and
     null ids are reported as such. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
-    texts = id_and_text(documents, id_column, text_column)
-    found = []
-    for leaks, is_last in _searches(benchmark, containment, F.col("text")):
-        rows = texts.select("doc_id", F.inline(leaks))
-        found.append(rows if is_last else materialize(rows, "leaks"))
-    share = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.unionByName, found).withColumn("containment", share)
+    texts, items = id_and_text(documents, id_column, text_column), _distinct_items(benchmark)
+    if _is_small(items, containment):
+        found = texts.select("doc_id", F.inline(_searched(F.col("text"), items, containment)))
+    else:
+        leaks = leaks_by_digest(texts, items, containment)
+        holders = probably_among(texts.select("doc_id", digest_of("text").alias("digest")), leaks, "digest")
+        found = spread_join(materialize(holders, "contaminated"), leaks, ["digest"], ["doc_id"]).drop("digest")
+    return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, containment: Containment = Containment(), text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``documents`` for which ``find_leaks`` reports nothing, with all their columns. Needs no shuffle."""
-    for leaks, is_last in _searches(benchmark, containment, F.col(text_column)):
-        documents = documents.where(F.size(leaks) == 0)
-        documents = documents if is_last else materialize(documents, "decontaminated")
-    return documents
+    """The rows of ``documents`` for which ``find_leaks`` reports nothing, with all their columns.
 
-
-def votes_needed(smallest_item: int, window: int, containment: Containment) -> int:
-    """How many hash functions must agree with some window of a text, for items of at least that many shingles.
-
-    A function agrees if the least shingle among the item's and a window's is one of the item that the text holds.
-    That does not depend on where the shingles lie, so windows need not overlap and scattered items are found too.
-    """
-    chance = containment.threshold * smallest_item / (smallest_item + window - 1)
-    exactly = (
-        math.comb(HASH_FUNCTIONS, votes) * chance**votes * (1 - chance) ** (HASH_FUNCTIONS - votes)
-        for votes in range(HASH_FUNCTIONS)
-    )
-    return max(sum(at_most <= containment.miss_rate for at_most in accumulate(exactly)), 1)
-
-
-class SizePartition:
-    """The sketches of items of similar size, sorted for each hash function and guarded by a bitmap."""
-
-    def __init__(self, items: np.ndarray, sketches: np.ndarray):
-        order = np.argsort(sketches, axis=1)
-        self.items = items[order].astype(np.int32).ravel()
-        self._values = np.take_along_axis(sketches, order, axis=1)
-        self._mask = np.uint32((1 << min(len(items).bit_length() + 9, 18)) - 1)
-        self._present = np.zeros((HASH_FUNCTIONS, self._mask + 1), bool)
-        np.put_along_axis(self._present, sketches & self._mask, True, axis=1)
-
-    def probe(self, function: int, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places in ``minima`` that equal some item's value, and the start and length of those in ``items``."""
-        places = np.flatnonzero(self._present[function].take(minima & self._mask))
-        values = self._values[function]
-        first, last = (np.searchsorted(values, minima[places], side) for side in ("left", "right"))
-        agrees = last > first
-        return places[agrees], first[agrees] + function * len(values), (last - first)[agrees]
-
-
-class ItemIndex:
-    """A block of benchmark items: their distinct shingles, and their sketches by size partition."""
-
-    def __init__(self, items: pa.Table, containment: Containment):
-        self._containment, self._item_ids = containment, items["item_id"].combine_chunks()
-        terms = _terms_of(items["text"].combine_chunks())
-        own_lengths = np.clip(terms.counts, 1, containment.shingle_words)
-        self._lengths = np.unique(own_lengths[terms.counts > 0]).tolist() or [containment.shingle_words]
-        shingles, bounds = self._shingles_of(terms, own_lengths)
-        sets = [np.unique(shingles[start:end]) for start, end in pairwise(bounds)]
-        self._sizes = np.array([len(distinct) for distinct in sets], np.int64)
-        self._shingles, self._starts = np.concatenate([shingles[:0], *sets]), offsets_of(self._sizes)[:-1]
-
-        usable = np.flatnonzero(self._sizes)
-        short = self._shingles.astype(np.uint32)
-        sketches = np.array(
-            [np.minimum.reduceat(_permute(short, function), self._starts[usable]) for function in range(HASH_FUNCTIONS)]
-        )
-        lower_bounds = 1 << np.log2(self._sizes[usable]).astype(int)
-        windows = np.minimum(lower_bounds, LARGEST_WINDOW)
-        self._partitions = {
-            window: SizePartition(usable[windows == window], sketches[:, windows == window])
-            for window in np.unique(windows).tolist()
-        }
-        self._votes_needed = np.zeros(len(sets), np.int64)
-        for size in np.unique(lower_bounds).tolist():
-            needed = votes_needed(size, min(size, LARGEST_WINDOW), containment)
-            self._votes_needed[usable[lower_bounds == size]] = needed
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The verified leaks of each text, as ``LEAKS``."""
-        shingles, bounds = self._shingles_of(_terms_of(texts))
-        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, items in self._candidates(shingles, bounds):
-            sizes, own = self._sizes[items], shingles[bounds[text] : bounds[text + 1]]
-            present = np.isin(self._shingles[ranges(self._starts[items], sizes)], own)
-            shared = segment_sums(present, offsets_of(sizes))
-            leaked = shared / sizes >= self._containment.threshold
-            leaks[text] += zip(self._item_ids.take(items[leaked]).to_pylist(), shared[leaked], sizes[leaked])
-        fields = dict.fromkeys(("item_id", "shared_shingles", "item_shingles"), pa.int64())
-        return pa.array(leaks, pa.list_(pa.struct(fields)))
-
-    def _shingles_of(self, terms: Words, own_lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's shingles, end to end, and their bounds: those of its own length, or of any that an item has."""
-        found = []
-        for length in self._lengths:
-            first_words, shingles = terms.shingles(length)
-            wanted = slice(None) if own_lengths is None else own_lengths[terms.owners[first_words]] == length
-            found.append((first_words[wanted], shingles[wanted]))
-        first_words, shingles = map(np.concatenate, zip(*found))
-        order = np.argsort(first_words, kind="stable")
-        return shingles[order], np.searchsorted(first_words[order], terms.bounds)
-
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Texts, each with the items of one partition that got enough votes from it."""
-        for window, (texts, starts, lengths) in self._agreements(shingles, bounds).items():
-            items = self._partitions[window].items
-            for first, last in pairwise(run_bounds(texts).tolist()):
-                votes = np.zeros(len(self._sizes), np.int64)
-                for begin, end in pairwise(first + run_bounds(np.cumsum(lengths[first:last]) // _VOTES_AT_ONCE)):
-                    np.add.at(votes, items[ranges(starts[begin:end], lengths[begin:end])], 1)
-                if len(chosen := np.flatnonzero((votes >= self._votes_needed) & (votes > 0))):
-                    yield texts[first], chosen
-
-    def _agreements(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
-        """By partition, the distinct (text, start, length) for ranges of its items that agree with a window."""
-        columns, owners = _window_columns(shingles.astype(np.uint32), bounds)
-        found = {window: [] for window in self._partitions}
-        for function in range(HASH_FUNCTIONS):
-            minima = _permute(columns, function)
-            for window, partition in self._partitions.items():
-                while len(minima) * window > LARGEST_WINDOW:
-                    minima = np.minimum(minima[::2], minima[1::2])
-                places, starts, lengths = partition.probe(function, minima.ravel())
-                found[window].append((owners.take(places, mode="wrap"), starts, lengths))
-        return {window: np.unique(np.hstack(agreements), axis=1) for window, agreements in found.items()}
-
-
-def _terms_of(texts: pa.Array) -> Words:
-    return split_terms(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
-
-
-def _permute(values: np.ndarray, function: int) -> np.ndarray:
-    permuted = values * _MULTIPLIERS[function]
-    permuted += _INCREMENTS[function]
-    return permuted
-
-
-def _window_columns(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A column for every ``LARGEST_WINDOW`` shingles of a text, filled up with its last one, and each column's text."""
-    counts = -(-np.diff(bounds) // LARGEST_WINDOW)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    firsts = bounds[owners] + LARGEST_WINDOW * ranges(np.zeros_like(counts), counts)
-    return shingles[np.minimum(firsts + np.arange(LARGEST_WINDOW)[:, None], bounds[owners + 1] - 1)], owners
-
-
-def _searches(benchmark: DataFrame, containment: Containment, text: Column) -> Iterator[tuple[Column, bool]]:
-    """For each block of the benchmark, a column of its ``LEAKS`` and whether it is the last.
-
-    A block's index is released when the next one is asked for, so all but the last must have been used by then.
+    The rows are shuffled only if a large benchmark has leaked into more than ``MAX_BROADCAST_DIGESTS`` distinct texts.
     """
+    text, items = F.col(text_column).cast("string"), _distinct_items(benchmark)
+    if _is_small(items, containment):
+        return documents.where(F.size(_searched(text, items, containment)) == 0)
+    leaks = leaks_by_digest(documents.select(text.alias("text")), items, containment)
+    contaminated = leaks.selectExpr("digest", "true AS is_contaminated").distinct()
+    rows = documents.select(F.struct("*").alias("row"), digest_of(text).alias("digest"))
+    if contaminated.count() <= MAX_BROADCAST_DIGESTS:
+        return rows.join(F.broadcast(contaminated), "digest", "left_anti").select("row.*")
+    drawn = rows.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
+    marked = spread_join(drawn, contaminated, ["digest"], ["draw"], "left")
+    return marked.where("is_contaminated IS NULL").select("row.*")
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.dropna(subset="text").distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 1
-    blocks = math.ceil(total_bytes / containment.block_bytes)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(rows, containment))
-        yield text_function(partial(_search, index), LEAKS, text), block == blocks - 1
-        if block < blocks - 1:
-            index.destroy()
+    return items.dropna(subset="text").distinct()
+
+
+def _is_small(items: DataFrame, containment: Containment) -> bool:
+    return (items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 0) <= containment.block_bytes
+
+
+def _searched(text: Column, items: DataFrame, containment: Containment) -> Column:
+    """The ``LEAKS`` of a text among ``items`` that have been found to be small."""
+    index = items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), containment))
+    return text_function(partial(_search, index), LEAKS, text)
 
 
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
