@@ -59,6 +59,16 @@ def test_only_the_newest_body_is_validated_unless_it_fails(market, tripwire):
     assert rows_of(statements.load_balance_sheets(market.context).rows, "ticker") == [("AAA",), ("BBB",)]
 
 
+@pytest.mark.parametrize("job", [ratios.load_ratios, ratios.refresh_ratios, ratios.store_panels])
+def test_the_ratio_jobs_validate_no_superseded_body(market, tripwire, job):
+    market.list_companies("AAA", "BBB")
+    market.land(feeds.VENDOR_RATIOS, *[{"ticker": ticker, "year": 2020, "pe": 1.0} for ticker in ("AAA", "BBB")])
+    market.land(feeds.STATEMENT_RESPONSES, *[annual("AAA", kind, TRIPWIRE) for kind in (1, 4)], annual("BBB", 1, SOUND))
+    market.land(feeds.STATEMENT_RESPONSES, *[annual("AAA", kind, SOUND) for kind in (1, 4)], annual("BBB", 1, "[cut"))
+    figure = "owners_equity" if job is ratios.store_panels else "bvps"
+    assert rows_of(job(market.context).rows, "ticker", figure) == [("AAA", 5), ("BBB", 5)]
+
+
 @pytest.mark.parametrize("size", ["market", "large_market"])
 def test_picking_bodies_late_finds_what_validating_all_finds_in_any_format(request, size):
     market, draw, feed = request.getfixturevalue(size), random.Random(1), feeds.STATEMENT_RESPONSES

@@ -4,7 +4,7 @@ Those that take ``tickers`` are restricted to them before any document is flatte
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -111,7 +111,11 @@ def statement_panel(
     context: Context, names: Sequence[str], items: Sequence[str], tickers: DataFrame | None = None
 ) -> DataFrame:
     """A few items of those sheets as columns, with one row per ticker, ``statement`` and year."""
-    panel = statements.pick_items(statement_documents(context, names, tickers), context.landing.templates, items)
+    return _picked(context, statement_documents(context, names, tickers), names, items)
+
+
+def _picked(context: Context, documents: DataFrame, names: Sequence[str], items: Sequence[str]) -> DataFrame:
+    panel = statements.pick_items(documents, context.landing.templates, items)
     return statements.prefer_indirect(panel) if CASH_DIRECT in names else panel
 
 
@@ -150,9 +154,27 @@ def input_panels(context: Context, needed: Input = Input.ALL, tickers: DataFrame
     if Input.INCOME in needed:
         panels["income"] = ratio_inputs.income_inputs(income_panel(context, tickers))
     if names := [BALANCE] * (Input.BALANCE in needed) + [*CASH_FLOWS] * (Input.CASH_FLOW in needed):
-        reported = statement_panel(context, names, ratio_inputs.BALANCE_ITEMS + ratio_inputs.CASH_FLOW_ITEMS, tickers)
-        panels["statements"] = ratio_inputs.statement_inputs(reported, settings.par_value)
+        panels["statements"] = _statement_inputs(context, statement_documents(context, names, tickers), names)
     if Input.PRICES in needed:
         closes = only_tickers(prices.year_end_closes(price_history(context)), tickers)
         panels["prices"] = ratio_inputs.price_inputs(closes, settings.price_unit)
     return panels
+
+
+@contextmanager
+def newest_panels(
+    context: Context, names: Sequence[str] = PANELS, tickers: DataFrame | None = None
+) -> Iterator[dict[str, DataFrame]]:
+    """The named ``input_panels`` for the length of a block. Statement bodies that were superseded are not validated."""
+    panels = {name: panel for name, panel in input_panels(context, tickers=tickers).items() if name in names}
+    with ExitStack() as scratch:
+        if "statements" in names:
+            candidates = scratch.enter_context(statement_candidates(context, tickers=tickers))
+            documents = statements.newest_documents(candidates, ANNUAL_STATEMENTS)
+            panels["statements"] = _statement_inputs(context, documents, ANNUAL_STATEMENTS)
+        yield panels
+
+
+def _statement_inputs(context: Context, documents: DataFrame, names: Sequence[str]) -> DataFrame:
+    reported = _picked(context, documents, names, ratio_inputs.BALANCE_ITEMS + ratio_inputs.CASH_FLOW_ITEMS)
+    return ratio_inputs.statement_inputs(reported, context.settings.par_value)

@@ -29,8 +29,10 @@ def load_ratios(context: Context) -> JobResult:
     or if any of its rows would break a rule in force.
     """
     with context.warehouse.change() as change, find_pending(context, change, RATIOS) as pending:
-        ratios = compute_ratios(datasets.aligned_inputs(pending.context, tickers=pending.tickers))
-        with screened(change, RATIOS, ratios) as (accepted, refused):
+        with (
+            datasets.newest_panels(pending.context, tickers=pending.tickers) as panels,
+            screened(change, RATIOS, compute_ratios(align_on_year(*panels.values()))) as (accepted, refused),
+        ):
             added = change.append(RATIOS, accepted)
             errors = pending.without(added, refused).withColumn("error", F.lit("the vendor supplies no usable year"))
             failed_count = record_failed_tickers(change, "load_ratios", errors, refused)
@@ -39,13 +41,14 @@ def load_ratios(context: Context) -> JobResult:
 
 def refresh_ratios(context: Context) -> JobResult:
     """Recompute and clean the ratios of all companies, and replace the table if its keys are sound. Returns it."""
-    return _replace_ratios(context, datasets.aligned_inputs(context, tickers=datasets.company_tickers(context)))
+    with datasets.newest_panels(context, tickers=datasets.company_tickers(context)) as panels:
+        return _replace_ratios(context, align_on_year(*panels.values()))
 
 
 def store_panels(context: Context, names: Sequence[str] = datasets.PANELS) -> JobResult:
     """Store the inputs of the ratios as bucketed panels, by default all. Returns the stored panels, aligned."""
-    fresh, panels = datasets.input_panels(context), _panels_of(context)
-    run_together(context.spark, *[partial(panels.write, name, fresh[name]) for name in names])
+    with datasets.newest_panels(context, names) as fresh:
+        run_together(context.spark, *[partial(_panels_of(context).write, name, fresh[name]) for name in names])
     return JobResult(aligned_panels(context))
 
 
