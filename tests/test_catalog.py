@@ -66,7 +66,9 @@ def test_an_insert_during_a_job_is_not_lost_and_a_failed_job_shows_nothing(spark
     assert rows_of(market.sql("SELECT ticker FROM @analysis_data.companies_list")) == [("JOB",), ("LATE",)]
 
 
-def test_a_review_quarantines_the_inserted_rows_that_break_a_rule(market):
+@pytest.mark.parametrize("broadcast_tickers", [inserts.MAX_BROADCAST_TICKERS, 0])
+def test_a_review_quarantines_the_inserted_rows_that_break_a_rule(market, monkeypatch, broadcast_tickers):
+    monkeypatch.setattr(inserts, "MAX_BROADCAST_TICKERS", broadcast_tickers)
     market.list_companies("AAA")
     market.store(tables.PRICES, bar("AAA", "2025-01-02", 1.0))
     market.sql(NEW_COMPANY + "('AAA'), ('NEW')")
@@ -78,6 +80,10 @@ def test_a_review_quarantines_the_inserted_rows_that_break_a_rule(market):
         *((None, "duplicate"), ("2.0", "duplicate"), ("4.0", "required")),
         *(("5.0", "duplicate"), ("6.0", "foreign_key")),
     ]
+    assert rows_of(inserts.refusals_by_ticker(refused).where("ticker = 'AAA'"), "table_name", "refused_rows") == [
+        ("companies", 1),
+        ("daily_prices", 1),
+    ]
     assert rows_of(market.sql("SELECT close FROM @raw.daily_price_history WHERE part IS NOT NULL")) == [(1,), (3,)]
     assert inserts.review_sql_inserts(market.context).counts == {"quarantined_rows": 0}
     assert len(market.stored(tables.REFUSED_SQL_ROWS)) == 5 and len(market.stored(tables.PRICES)) == 2

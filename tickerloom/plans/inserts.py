@@ -79,6 +79,12 @@ def review_sql_inserts(context: Context) -> JobResult:
     return JobResult(union_all(refused), {"quarantined_rows": quarantined})
 
 
+def refusals_by_ticker(refused: DataFrame) -> DataFrame:
+    """How many of the rows that a review has refused belong to each table, ticker and ``outcome``."""
+    ticker = F.get_json_object("content", "$.ticker").alias("ticker")
+    return refused.groupBy("table_name", ticker, "outcome").agg(F.count("*").alias("refused_rows"))
+
+
 def _insert(change: Change, table: Table, landed: DataFrame) -> DataFrame:
     offered = drop_redeliveries(landed.select("ingest_seq", *table.columns))
     judged = _judged(change, table, offered, change.read(table), "ingest_seq")
@@ -88,14 +94,14 @@ def _insert(change: Change, table: Table, landed: DataFrame) -> DataFrame:
 
 def _judged(change: Change, table: Table, offered: DataFrame, stored: DataFrame, order: str) -> DataFrame:
     """The ``offered`` rows with their ``outcome``. No two of them have the same ``order``."""
-    checked = materialize(_with_broken_rule(change, table, offered), "offered-rows")
+    checked = materialize(_with_broken_rule(change, table, offered, order), "offered-rows")
     firsts = checked.where("broken_rule IS NULL").groupBy(*table.key).agg(F.min(order).alias(order))
     winners = materialize(absent_from(stored, firsts, table.key).select(order), "new-keys")
     marked = checked.join(winners.withColumn("won", F.lit(INSERTED)), order, "left")
     return marked.withColumn("outcome", F.coalesce("broken_rule", "won", F.lit(DUPLICATE)))
 
 
-def _with_broken_rule(change: Change, table: Table, rows: DataFrame) -> DataFrame:
+def _with_broken_rule(change: Change, table: Table, rows: DataFrame, order: str) -> DataFrame:
     """The first rule that a row breaks by itself, whatever other rows there are."""
     rules = {"required": F.expr(" OR ".join(f"{name} IS NULL" for name in table.key)), "too_long": has_long_text(rows)}
     if YEAR_RANGE in table.rules:
@@ -104,6 +110,6 @@ def _with_broken_rule(change: Change, table: Table, rows: DataFrame) -> DataFram
     if FOREIGN_KEY in table.rules:
         companies = change.read(COMPANIES).selectExpr("ticker", "true AS is_company")
         is_small = companies.count() <= MAX_BROADCAST_TICKERS
-        rows = lookup_join(rows, companies, "ticker", "left", ["ingest_seq"], is_small)
+        rows = lookup_join(rows, companies, "ticker", "left", [order], is_small)
         rules[FOREIGN_KEY] = F.isnull("is_company")
     return rows.withColumn("broken_rule", first_that_applies(rules))
