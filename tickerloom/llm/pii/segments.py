@@ -94,8 +94,8 @@ class Tokens:
         """The tokens of the texts and between them."""
         return range(_CUE_REACH, len(self.starts) - MAX_TOKENS - _CUE_REACH)
 
-    def candidates(self, places: range) -> tuple[np.ndarray, np.ndarray]:
-        """First token and end of every segment of an entity's size that starts at one of these ``places``.
+    def candidates(self, places: range, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """First token and end of every segment of an entity's size that starts at these ``places``, or some ``rows``.
 
         Its first and last tokens are letters or digits, or stand inside quotes; it may also open with + or (.
         """
@@ -104,12 +104,18 @@ class Tokens:
         is_joined, is_run = ~self._spaced[near], self._is_run[near]
         opens = is_run | np.isin(self._initials[near], code_points("+(")) | np.roll(is_quote, 1) & is_joined
         closes = is_run | np.roll(is_quote & is_joined, -1)
-        starts, ends = np.flatnonzero(opens[1 : len(places) + 1]), np.flatnonzero(closes) + places.start
+        rows = np.arange(len(places)) if rows is None else rows
+        starts, ends = rows[opens[rows + 1]], np.flatnonzero(closes) + places.start
 
         closed_by = np.cumsum(closes)
         counts = closed_by[self._farthest_ends[starts + places.start] - places.start] - closed_by[starts]
         return np.repeat(starts + places.start, counts), ends[ranges(closed_by[starts], counts)]
 
+    def reaches(self, places: range) -> np.ndarray:
+        """For each place, a hash of all that decides its ``candidates`` and their ``span_view``."""
+        starts = np.arange(places.start, places.stop)
+        return self._forms(starts - 1, self._farthest_ends[starts] + 1) + self._preludes[starts]
+
     def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """``[segment, template]``: a hash of what each template sees in and around the segment."""
         views = [*self.opening_views(starts), self.span_view(starts, ends), *self.closing_views(ends)]
@@ -118,14 +124,15 @@ class Tokens:
     def opening_views(self, starts: np.ndarray) -> list[View]:
         """What all segments with one start share: its surroundings, the word before it and the first word."""
         cue, before = self._cue_before[starts], self._words[starts - 1]
-        form = self._forms(starts - 2, starts + 1)
-        seen = _hash_together(0, (form, cue, self._cue_distance[starts], before * (cue > 0)))
+        form = self._forms(starts - 2, starts + 1) + self._preludes[starts]
+        seen = _hash_together(0, (form, self._cue_distance[starts], before * (cue > 0)))
         surroundings = View("opening", seen, lambda rows: self._opening_features(starts[rows]))
         return [surroundings, _word_view("before", before), _word_view("first", self._words[starts])]
 
     def closing_views(self, ends: np.ndarray) -> list[View]:
         """What all segments with one end share: its surroundings, the last word and the word after it."""
-        surroundings = View("closing", self._forms(ends - 1, ends + 2), lambda rows: self._closing_features(ends[rows]))
+        seen = self._forms(ends - 1, ends + 2) + self._preludes[ends]
+        surroundings = View("closing", seen, lambda rows: self._closing_features(ends[rows]))
         return [surroundings, _word_view("last", self._words[ends - 1]), _word_view("after", self._words[ends])]
 
     def span_view(self, starts: np.ndarray, ends: np.ndarray) -> View:
@@ -218,8 +225,9 @@ class Tokens:
         is_odd = np.arange(len(values)) % 2 == 1
         doubled = _DOUBLED_DIGITS[values]
         self._luhn = np.array([offsets_of(np.where(plain, values, doubled)) for plain in (is_odd, ~is_odd)])
-        leading = sum((points.take(self.starts + i, mode="clip") - ord("0")) * 10 ** (2 - i) for i in range(3))
-        self._above_255 = offsets_of(is_number & ((lengths > 3) | (lengths == 3) & (leading > 255)))
+        is_large, hundreds = is_number & (lengths > 3), np.flatnonzero(is_number & (lengths == 3))
+        is_large[hundreds] = (points[self.starts[hundreds, None] + np.arange(3)] - ord("0")) @ [100, 10, 1] > 255
+        self._above_255 = offsets_of(is_large)
         self._lettered = offsets_of(self._is_run & ~is_number)
         self._capitalised = offsets_of(capitalised)
         self._at_signs = offsets_of(self._initials == ord("@"))
@@ -235,8 +243,9 @@ class Tokens:
 
     def _find_cues(self) -> None:
         """Each token's own cue, and the nearest of the ``CUES`` shortly before it."""
-        place = np.minimum(np.searchsorted(_CUE_HASHES, self._words), len(_CUE_HASHES) - 1)
-        self._cues = np.where(_CUE_HASHES[place] == self._words, _CUES_OF_HASHES[place], 0)
+        likely, self._cues = np.flatnonzero(_MAY_BE_CUE[self._words.astype(np.uint16)]), np.zeros_like(self.starts)
+        place = np.minimum(np.searchsorted(_CUE_HASHES, self._words[likely]), len(_CUE_HASHES) - 1)
+        self._cues[likely] = np.where(_CUE_HASHES[place] == self._words[likely], _CUES_OF_HASHES[place], 0)
         self._spelled, self._particles, self._things = (
             offsets_of(self._cues == _CUE_NUMBERS[name]) for name in ("spelled", "particle", "thing")
         )
@@ -248,10 +257,11 @@ class Tokens:
     def _sum_up_forms(self) -> None:
         """Running sums for a rolling hash. A token whose digits or length matter is like no other."""
         is_unique = (np.diff(self._digits) > 0) | (self._key_prefixes > 0)
-        forms = _hash_together(0, (self._shapes, self._spaced, self._cues, np.cumsum(is_unique) * is_unique))
+        counted_cues = self._cues * (np.diff(self._spelled + self._particles + self._things) > 0)
+        forms = _hash_together(0, (self._shapes, self._spaced, counted_cues, np.cumsum(is_unique) * is_unique))
         steps, self._steps_back = (np.cumprod(np.full(len(forms), step)) for step in (_STEP, _STEP_BACK))
         self._form_sums = np.append(np.uint64(0), np.cumsum(forms * steps))
-        self._preludes = _hash_together(0, (self._cue_before, np.roll(self._cues, 1)))
+        self._preludes = _hash_together(0, (self._cue_before, np.roll(self._cues, 1), self._cues))
 
     def _signature(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the segment's sequence of ``symbols`` and of the spaces between them."""
@@ -303,3 +313,4 @@ def _cue_table() -> tuple[np.ndarray, np.ndarray]:
 
 
 _CUE_HASHES, _CUES_OF_HASHES = _cue_table()
+_MAY_BE_CUE = np.isin(np.arange(1 << 16), _CUE_HASHES.astype(np.uint16))

@@ -7,9 +7,9 @@ zero. Training raises the likelihood of the annotated segmentations against all
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
@@ -62,16 +62,18 @@ class SemiMarkovModel:
         """Those (end, start, kind, score) entities that start at ``places`` and can be part of a best segmentation.
 
         A score is a sum over the views of a segment. The best kind in each view bounds it from above, and prose shows
-        the same few views again and again, so only a small share of the segments needs its features.
+        the same few views again and again, so most starts are ruled out whole and few segments need their features.
         """
-        starts, ends = tokens.candidates(places)
+        # Below this score an entity loses to plain tokens even with the best transition on both sides.
+        hopeless = -2 * self.transitions.max(initial=0)
         near = np.arange(places.start, places.stop + MAX_TOKENS)
-        opening = sum(map(self._ceiling, tokens.opening_views(near)))
-        closing = sum(map(self._ceiling, tokens.closing_views(near)))
+        opening, closing = (self._edge_ceiling(*views(near)) for views in (tokens.opening_views, tokens.closing_views))
+        best_spans = self._remembered("reach", tokens.reaches(places), partial(self._best_spans, tokens, places))
+        of_starts = best_spans + (opening + _maxima_ahead(closing, MAX_TOKENS))[: len(places)]
+
+        starts, ends = tokens.candidates(places, np.flatnonzero(of_starts > hopeless - _ROUNDING))
         ceilings = self._ceiling(tokens.span_view(starts, ends))
         ceilings += opening.take(starts - places.start) + closing.take(ends - places.start)
-        # Below this score an entity loses to plain tokens even with the best transition on both sides.
-        hopeless = -2 * self.transitions.max(initial=0)
         hopeful = np.flatnonzero(ceilings > hopeless - _ROUNDING)
         starts, ends = starts[hopeful], ends[hopeful]
         scores = self.scores_of(tokens.features(starts, ends))
@@ -89,14 +91,34 @@ class SemiMarkovModel:
 
     def _ceiling(self, view: View) -> np.ndarray:
         """For each row of a view, the score of its best kind."""
-        seen, best = self._memos[view.name]
-        slots = (view.seen >> (64 - _MEMO_BITS)).view(np.int64)
-        ceilings, new = best.take(slots), np.flatnonzero(seen.take(slots) != view.seen)
-        numbers, examples = _numbered(view.seen[new])
-        scores = self.scores_of(view.features(new[examples])).max(axis=1)
+        return self._remembered(view.name, view.seen, lambda rows: self.scores_of(view.features(rows)).max(axis=1))
+
+    def _edge_ceiling(self, surroundings: View, *words: View) -> np.ndarray:
+        """Words are too many to remember, so each is bounded by the greatest weight among the features of its slot."""
+        of_words = (self._slot_maxima.take(_slots(view.features(slice(None)).ravel())) for view in words)
+        return self._ceiling(surroundings) + sum(of_words)
+
+    def _best_spans(self, tokens: Tokens, places: range, rows: np.ndarray) -> np.ndarray:
+        starts, ends = tokens.candidates(places, rows)
+        best = np.full(len(places), -np.inf, np.float32)
+        np.maximum.at(best, starts - places.start, self._ceiling(tokens.span_view(starts, ends)))
+        return best[rows]
+
+    def _remembered(self, name: str, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """A value for each of the ``keys``. ``compute`` gets one row for each key that the named memo lacks."""
+        (known, values), slots = self._memos[name], _slots(keys)
+        found, new = values.take(slots), np.flatnonzero(known.take(slots) != keys)
+        numbers, examples = _numbered(keys[new])
+        computed = compute(new[examples])
         free, chosen = np.unique(slots[new[examples]], return_index=True)
-        ceilings[new], seen[free], best[free] = scores[numbers], view.seen[new[examples[chosen]]], scores[chosen]
-        return ceilings
+        found[new], known[free], values[free] = computed[numbers], keys[new[examples[chosen]]], computed[chosen]
+        return found
+
+    @cached_property
+    def _slot_maxima(self) -> np.ndarray:
+        maxima = np.zeros(1 << _MEMO_BITS, np.float32)
+        np.maximum.at(maxima, _slots(self.features), self.weights[:-1].max(axis=1))
+        return maxima
 
     @cached_property
     def _memos(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -207,6 +229,18 @@ class _Batch:
         np.add.at(self.transitions, (entity_kinds[:-1][touching], entity_kinds[1:][touching]), 1)
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _MEMO_BITS)).view(np.int64)
+
+
+def _maxima_ahead(values: np.ndarray, count: int) -> np.ndarray:
+    """The greatest of each value and at least the next ``count``."""
+    maxima = values.copy()
+    for step in 1 << np.arange(count.bit_length()):
+        maxima[:-step] = np.maximum(maxima[:-step], maxima[step:])
+    return maxima
+
+
 def _empty_memo() -> tuple[np.ndarray, np.ndarray]:
     return np.zeros(1 << _MEMO_BITS, np.uint64), np.full(1 << _MEMO_BITS, np.inf, np.float32)
 
