@@ -132,6 +132,7 @@ LOOK_ALIKES = (
     "^^^^ ^^^^^",
     "{word}{proper}",
     "{scramble}",
+    *["{stutter}"] * 3,
 )
 _WORD_LISTS = CUES | CLOSE_CUES
 _CAPITALISED_LISTS = ("title", "street", "month", "given", "quarter", "thing")
@@ -200,6 +201,9 @@ class _Writer(random.Random):
     def sentence_start(self) -> str:
         return self._any_of("{opening}", "{placing}").capitalize()
 
+    def stutter(self) -> str:
+        return " ".join([self._any_of("{sentence_start}", "{proper}")] * self.randint(5, 8))
+
     def assignment(self) -> str:
         return self.choice((" is ", " is ", " was ", ": ", ": ", "=", " = ", " to ", " ", " is now "))
 
