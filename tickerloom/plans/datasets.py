@@ -1,4 +1,4 @@
-"""The datasets that jobs and reports share, each derived lazily from the landed feeds.
+"""The datasets that jobs and reports share, each derived from the landed feeds.
 
 Those that take ``tickers`` are restricted to them before any document is flattened.
 """
@@ -6,7 +6,8 @@ Those that take ``tickers`` are restricted to them before any document is flatte
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tickerloom.operators import cleaning, prices, quarterly, ratio_inputs, statements, wide_feeds
 from tickerloom.operators.frames import union_tagged
@@ -16,12 +17,15 @@ from tickerloom.operators.statements import ANNUAL_STATEMENTS
 from tickerloom.operators.tickers import distinct_tickers, exchange_tickers, only_tickers
 from tickerloom.plans.context import Context
 from tickerloom.plans.newest import newest_candidates
+from tickerloom.runtime import materialize
 from tickerloom.sources import feeds
 from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, INCOME, RATIO
 from tickerloom.warehouse import tables
 from tickerloom.warehouse.store import Tables
 
 PANELS = ("supplied", "income", "statements", "prices")
+# A task that flattens statements gets about this many bytes of JSON.
+BODY_BYTES_PER_TASK = 32 << 20
 
 
 def company_tickers(context: Context) -> DataFrame:
@@ -74,8 +78,21 @@ def statement_documents(
 
 
 def statement_lines(context: Context, names: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:
-    """The lines of those responses as they were sent, one row per line and year."""
-    return statements.flatten_documents(statement_documents(context, names))
+    """The lines of those responses as they were sent, one row per line and year.
+
+    Spark sizes tasks by compressed bytes, which would give each millions of lines to sort and group. So the responses
+    are saved, and dealt out by their real size.
+    """
+    size = Observation()
+    with statement_candidates(context, names) as newest:
+        measured = _documents(newest).observe(size, F.sum(F.octet_length("data")).alias("bytes"))
+        documents = materialize(measured, "statement-documents")
+    tasks = max((size.get["bytes"] or 0) // BODY_BYTES_PER_TASK + 1, context.spark.sparkContext.defaultParallelism)
+    return statements.flatten_documents(documents.repartition(tasks, "ticker"))
+
+
+def _documents(responses: DataFrame) -> DataFrame:
+    return responses.select("ticker", "report_type", "ingest_seq", "data")
 
 
 def statement_sheets(
@@ -99,7 +116,7 @@ def statement_candidates(
 def newest_sheets(context: Context, names: Sequence[str], tickers: DataFrame) -> Iterator[DataFrame]:
     """``statement_sheets`` for the length of a block, at a cost that follows the tickers and not their refetches."""
     with statement_candidates(context, names, tickers) as candidates:
-        yield _fitted(context, statements.newest_documents(candidates, names), names)
+        yield _fitted(context, _documents(candidates), names)
 
 
 def _fitted(context: Context, documents: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -170,8 +187,7 @@ def newest_panels(
     with ExitStack() as scratch:
         if "statements" in names:
             candidates = scratch.enter_context(statement_candidates(context, tickers=tickers))
-            documents = statements.newest_documents(candidates, ANNUAL_STATEMENTS)
-            panels["statements"] = _statement_inputs(context, documents, ANNUAL_STATEMENTS)
+            panels["statements"] = _statement_inputs(context, _documents(candidates), ANNUAL_STATEMENTS)
         yield panels
 
 

@@ -108,9 +108,9 @@ def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observat
     return rows.observe(counts, F.count("*").alias("rows"), *metrics), counts
 
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them read back."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -120,7 +120,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, after which the folder made for it is removed.
 
     Unlike a cache after a shuffle, staged rows have as many partitions as their size calls for, so that a small batch
@@ -128,7 +128,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
     try:
-        yield save(rows, folder.location)
+        yield save(rows, folder.location, compression)
     finally:
         folder.remove()
 
