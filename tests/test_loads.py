@@ -276,7 +276,7 @@ def test_a_stopped_rebuild_resumes_and_the_next_update_adds_only_what_is_new(mar
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(datasets, "aligned_inputs", stop)
+        patch.setattr(datasets, "newest_panels", stop)
         rebuild.rebuild_warehouse(market.context)
     assert not market.warehouse.exists(tables.RATIOS)
 

@@ -10,8 +10,12 @@ def mean_by_key(pairs: str, key: str) -> Column:
     Keys seldom repeat, and an array in which none does is passed on as it is. That is much cheaper than exploding every
     array and grouping the rows.
     """
-    return F.expr(
-        f"""
+    return F.expr(mean_by_key_sql(pairs, key))
+
+
+def mean_by_key_sql(pairs: str, key: str) -> str:
+    """``mean_by_key`` as SQL text, for use within a lambda."""
+    return f"""
         IF(size(array_distinct({pairs}.{key})) < size({pairs}),
            transform(array_distinct({pairs}.{key}), wanted -> struct(
                wanted AS {key},
@@ -21,5 +25,4 @@ def mean_by_key(pairs: str, key: str) -> Column:
                    (sums, pair) -> struct(sums.total + pair.value AS total, sums.count + 1 AS count),
                    sums -> try_divide(sums.total, sums.count)) AS value)),
            {pairs})
-        """
-    )
+    """

@@ -13,25 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import quoted
-from tickerloom.functions.arrays import mean_by_key
 from tickerloom.functions.documents import to_document
 from tickerloom.templates import Templates
 
 ANNUAL_KEY = ("ticker", "year")
 
 
-def collect_amounts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather rows of ``ordinal`` and ``value`` into one sheet per key, averaging the values of an ordinal.
-
-    Rows with a null ordinal add no amount, but they do make their sheet exist and count towards ``has_values``.
-    """
-    gathered = values.groupBy(*keys).agg(
-        F.expr("collect_list(struct(ordinal, value)) FILTER (WHERE ordinal IS NOT NULL) AS cells"),
-        F.expr("count(value) > 0 AS has_values"),
-    )
-    return gathered.select(*keys, F.map_from_entries(mean_by_key("cells", "ordinal")).alias("amounts"), "has_values")
-
-
 def to_panel(sheets: DataFrame, templates: Templates, statement: str) -> DataFrame:
     """The sheets of one ``statement``, with a column for each item of its template."""
     amounts = [f"amounts[{line.ordinal}] AS {quoted(line.item)}" for line in templates.lines(statement)]

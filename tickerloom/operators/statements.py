@@ -9,19 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions import ColumnOrName, first_that_applies, quoted
-from tickerloom.functions.arrays import mean_by_key
+from tickerloom.functions import ColumnOrName, first_that_applies
+from tickerloom.functions.arrays import mean_by_key, mean_by_key_sql
 from tickerloom.functions.documents import parse_array, parse_objects, python_literal_to_json
 from tickerloom.functions.text import strip_white_space
+from tickerloom.operators.frames import with_costly_column
 from tickerloom.operators.responses import usable
-from tickerloom.operators.sheets import collect_amounts
 from tickerloom.operators.tickers import distinct_tickers
 from tickerloom.templates import BALANCE, CASH_DIRECT, CASH_FLOWS, CASH_INDIRECT, REPORT_TYPES, Templates
 
 ANNUAL_STATEMENTS = tuple(REPORT_TYPES)
 
-_SHEET_KEY = ("ticker", "report_type", "ingest_seq", "year")
-
 
 def annual_responses(responses: DataFrame, statements: Sequence[str] = ANNUAL_STATEMENTS) -> DataFrame:
     """The responses to requests for some annual statements, usable or not."""
@@ -83,32 +81,53 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     return values_by_year(named.withColumn("occurrence", F.row_number().over(same_label) - 1))
 
 
-def match_lines(documents: DataFrame, templates: Templates) -> DataFrame:
-    """Every value of the documents with the ``ordinal`` and ``item`` of its template line, or nulls if there is none.
+def fit_to_templates(documents: DataFrame, templates: Templates, items: Sequence[str] | None = None) -> DataFrame:
+    """One sheet per document and year, with its ``ingest_seq`` and the amounts of some ``items`` or all.
 
-    A label that the template repeats matches by occurrence, and any other by itself.
+    A label that the template repeats matches by occurrence, and any other by itself. Lines that match the same item
+    are averaged. A document is fitted within its own row, so its values are never sorted, grouped or shuffled.
     """
-    line = flatten_documents(documents).alias("line")
-    template = templates.lookup(documents.sparkSession).alias("template")
-    matches = F.expr(
-        "line.report_type = template.report_type AND line.label = template.label"
-        " AND (NOT template.repeated OR line.occurrence = template.occurrence)"
-    )
-    keys = [f"line.{key}" for key in _SHEET_KEY]
-    return line.join(template, matches, "left").select(*keys, "ordinal", "item", "value")
 
-
-def fit_to_templates(documents: DataFrame, templates: Templates) -> DataFrame:
-    """One sheet per document and year, with its ``ingest_seq``. Lines that match the same item are averaged."""
-    sheets = _reported_years(collect_amounts(match_lines(documents, templates), _SHEET_KEY))
-    return sheets.select("ticker", "statement", "year", "ingest_seq", "amounts")
+    def parsed(line: Column) -> Column:
+        entries = parse_entries(line["values"], ["year"])
+        return F.struct(strip_white_space(line["name"]).alias("label"), entries.alias("entries"))
+
+    lines = F.transform(parse_objects("data", ["name", "values"]), parsed)
+    named = with_costly_column(documents, "lines", F.filter(lines, lambda line: line["label"].isNotNull()))
+    known = named.drop("data").join(templates.ordinals(documents.sparkSession, items), "report_type", "left")
+    ordinals = """
+        transform(lines, (line, index) -> coalesce(
+            by_label[line.label],
+            by_occurrence[line.label][index - size(array_remove(slice(lines.label, 1, index), line.label))]))
+    """
+    cells = f"""
+        flatten(zip_with(lines, {ordinals}, (line, ordinal) -> coalesce(
+            transform({mean_by_key_sql("line.entries", "year")}, entry ->
+                struct(entry.year AS year, ordinal AS ordinal, entry.value AS value)),
+            array())))
+    """
+    years = """
+        transform(array_distinct(cells.year), wanted -> struct(
+            wanted AS year,
+            exists(cells, cell -> cell.year <=> wanted AND cell.value IS NOT NULL) AS has_values,
+            transform(filter(cells, cell -> cell.year = wanted AND cell.ordinal IS NOT NULL), cell ->
+                struct(cell.ordinal AS ordinal, cell.value AS value)) AS matched))
+    """
+    by_year = with_costly_column(known, "cells", F.expr(cells)).select("*", F.inline_outer(F.expr(years)))
+    amounts = F.map_from_entries(mean_by_key("matched", "ordinal")).alias("amounts")
+    sheets = _reported_years(by_year.where("year IS NOT NULL"))
+    return sheets.select("ticker", "statement", "year", "ingest_seq", amounts)
 
 
 def pick_items(documents: DataFrame, templates: Templates, items: Sequence[str]) -> DataFrame:
-    """The rows of ``fit_to_templates`` with a few ``items`` as columns, at about half the cost of whole sheets."""
-    means = [F.expr(f"avg(value) FILTER (WHERE item = {item!r}) AS {quoted(item)}") for item in items]
-    panel = match_lines(documents, templates).groupBy(*_SHEET_KEY).agg(F.expr("count(value) > 0 AS has_values"), *means)
-    return _reported_years(panel).select("ticker", "statement", "year", *items)
+    """The rows of ``fit_to_templates`` with a few ``items`` as columns. Adding zero removes a negative zero."""
+
+    def amount(item: str) -> Column:
+        lines = [line for name in ANNUAL_STATEMENTS for line in templates.lines(name) if line.item == item]
+        stated = [F.when(F.col("statement") == line.statement, F.col("amounts")[line.ordinal]) for line in lines]
+        return (F.coalesce(*stated, F.lit(None).cast("double")) + 0.0).alias(item)
+
+    return fit_to_templates(documents, templates, items).select("ticker", "statement", "year", *map(amount, items))
 
 
 def _reported_years(years: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,6 +24,13 @@ QUARTERLY_REPORT_TYPE = 2
 # Templates are configuration: they name table columns and are broadcast, so their size is checked.
 MAX_TEMPLATE_LINES = 10_000
 
+_ORDINALS_SCHEMA = pa.schema(
+    {
+        "report_type": pa.int32(),
+        "by_label": pa.map_(pa.string(), pa.int32()),
+        "by_occurrence": pa.map_(pa.string(), pa.map_(pa.int32(), pa.int32())),
+    }
+)
 _LOOKUP_SCHEMA = pa.schema(
     {
         "statement": pa.string(),
@@ -88,6 +95,22 @@ class Templates:
             rows.append(vars(line) | {"report_type": REPORT_TYPES.get(line.statement), "repeated": repeated})
         return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _LOOKUP_SCHEMA)))
 
+    def ordinals(self, spark: SparkSession, items: Collection[str] | None = None) -> DataFrame:
+        """A broadcast table with the ordinals of each ``report_type``, for some ``items`` or all.
+
+        They are mapped ``by_label`` or, where a label is repeated, ``by_occurrence`` of that label.
+        """
+        rows = []
+        for statement, report_type in REPORT_TYPES.items():
+            lines = [line for line in self.lines(statement) if items is None or line.item in items]
+            by_occurrence = {
+                label: {line.occurrence: line.ordinal for line in lines if line.label == label}
+                for label in self.repeated_labels(statement)
+            }
+            by_label = {line.label: line.ordinal for line in lines if line.label not in by_occurrence}
+            rows.append({"report_type": report_type, "by_label": by_label, "by_occurrence": by_occurrence})
+        return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _ORDINALS_SCHEMA)))
+
     def item_at(self, statement: Column, ordinal: Column, label: Column) -> Column:
         """The item of the line with that ordinal, or null if the statement has none there with that label."""
         by_ordinal = defaultdict(dict)
