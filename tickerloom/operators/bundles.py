@@ -64,6 +64,23 @@ def from_sections(bundles: DataFrame, templates: Templates) -> DataFrame:
     return union_all([lines, bars]).select("ticker", "table_name", "item", "year", "date", "value", *BAR_VALUES)
 
 
+def block() -> Column:
+    """A number for the bundle rows of one ticker, section and year."""
+    return F.xxhash64("ticker", "section", F.substring("period", -4, 4))
+
+
+def differing_blocks(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each ``block`` whose rows differ in their number or in the sum of their 128-bit hashes. No row is shuffled."""
+    # A hash skips nulls, so it is also told where they are.
+    nulls = F.expr(" + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(BUNDLE_COLUMNS)))
+    hashes = [F.xxhash64(F.lit(name), nulls, *BUNDLE_COLUMNS).alias(name) for name in ("one", "two")]
+    sides = (earlier, -1), (later, 1)
+    signed = union_all(rows.select(block().alias("block"), F.lit(sign).alias("sign"), *hashes) for rows, sign in sides)
+    parts = ["1", *(f"{name} {half}" for name in ("one", "two") for half in (">> 32", f"& {(1 << 32) - 1}"))]
+    differs = F.expr(" OR ".join(f"sum(sign * ({part})) <> 0" for part in parts))
+    return signed.groupBy("block").agg(differs.alias("differs")).where("differs").select("block")
+
+
 def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The bundle rows that were added, removed or changed, with their old and new label and value (or close).
 
